@@ -1,0 +1,52 @@
+"""Intermediate results, kept where they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """This application's folder under the session's `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="windrun-"))
+    return context.getCheckpointDir()
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the frame once, for a plan that reads all of it several times."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute the frame once as Parquet, so that its readers prune columns and know its size."""
+    path = scratch_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep the frame on the executors for a block of actions. Lost parts are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

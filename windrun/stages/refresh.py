@@ -1,0 +1,79 @@
+"""Finding the rows of a stored game table that newly landed responses can change."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from windrun.functions.numbers import NEGLIGIBLE
+from windrun.operators.columns import union_all
+from windrun.sources.schemas import EVENT_TEXT, GAME_TABLE
+from windrun.stages.games import IS_ENRICHED
+from windrun.stages.matching import MEETING, candidate_games, with_meeting
+from windrun.stages.weather import READING, hourly_entries, needed_hours, with_start_hour
+
+
+def changed_events(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The ids of events that are new, gone, or now described by another entry."""
+    described = f"struct({', '.join(EVENT_TEXT)})"
+    before = stored.selectExpr("event_id", f"{described} AS before")
+    after = events.selectExpr("event_id", f"{described} AS after")
+    return before.join(after, "event_id", "full").where("NOT before <=> after").select("event_id")
+
+
+def repriced_events(stored: DataFrame, new_odds: DataFrame) -> DataFrame:
+    """The ids of games with a new decimal snapshot from before their start."""
+    decimal = new_odds.where("odds_format = 'decimal'")
+    earliest = decimal.groupBy("event_id").agg(F.expr("min(snapshot_ts) AS snapshot_ts"))
+    reached = stored.where(IS_ENRICHED).join(earliest, "event_id")
+    return reached.where("snapshot_ts <= commence_time").select("event_id")
+
+
+def reweathered_events(stored: DataFrame, new_weather: DataFrame) -> DataFrame:
+    """The ids of games with a new reading for one of their hours."""
+    needed = needed_hours(with_start_hour(stored.where(IS_ENRICHED), "commence_time"))
+    revised = hourly_entries(new_weather).select(*READING).distinct()
+    return needed.join(revised, READING).select("event_id")
+
+
+def rematched_events(stored: DataFrame, schedule: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    """The ids of events with a candidate game in seasons that are newly read, or no longer."""
+    meetings = candidate_games(schedule, seasons).select(*MEETING).distinct()
+    return with_meeting(stored, "commence_time").join(meetings, MEETING).select("event_id")
+
+
+def affected_events(
+    stored: DataFrame,
+    events: DataFrame,
+    schedule: DataFrame,
+    changed_seasons: Sequence[int],
+    new_odds: DataFrame,
+    new_weather: DataFrame,
+) -> DataFrame:
+    """The distinct ids whose rows must be built again or removed."""
+    causes = [
+        changed_events(stored, events),
+        repriced_events(stored, new_odds),
+        reweathered_events(stored, new_weather),
+    ]
+    if changed_seasons:
+        causes.append(rematched_events(stored, schedule, changed_seasons))
+    return union_all(causes).distinct()
+
+
+def label_changes(before: DataFrame, after: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The later table's compared columns, and `refresh`: `inserted`, `updated` or `unchanged`."""
+
+    def same(column: str) -> str:
+        equal = f"{column} <=> earlier.{column}"
+        close = f"abs({column} - earlier.{column}) <= {NEGLIGIBLE}"
+        return f"({equal} OR {close})" if GAME_TABLE[column] == "double" else equal
+
+    earlier = before.selectExpr("event_id", f"struct({', '.join(compared)}) AS earlier")
+    return after.join(earlier, "event_id", "left").selectExpr(
+        "event_id",
+        *compared,
+        f"""CASE WHEN earlier IS NULL THEN 'inserted'
+                 WHEN {" AND ".join(map(same, compared))} THEN 'unchanged'
+                 ELSE 'updated' END AS refresh""",
+    )
