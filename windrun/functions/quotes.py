@@ -1,77 +1,43 @@
 """The rules that pick a totals quote from an odds snapshot's nested bookmaker list.
 
-List order is feed order and decides between candidates. The rules work on the lists in place, so a
-snapshot stays one row and only its few chosen numbers ever reach a shuffle.
+A quote is a struct of `total_line`, `over_odds`, `under_odds` and `sportbook`, any of which may be
+null. List order is feed order and decides between candidates. The rules work on the lists in place,
+so a snapshot stays one row and only its few chosen numbers ever reach a shuffle.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HAS_OVER = "array_contains(market.outcomes.name, 'Over')"
+_QUOTE_TYPE = "struct<total_line: double, over_odds: double, under_odds: double, sportbook: string>"
+_IS_TOTALS = "market.key = 'totals'"
+_HAS_OVER = f"{_IS_TOTALS} AND array_contains(market.outcomes.name, 'Over')"
 _TWO_SIDED = f"{_HAS_OVER} AND array_contains(market.outcomes.name, 'Under')"
 
 
-def _totals_markets(bookmakers: str, condition: str) -> str:
-    """The totals markets that meet the condition, each with its bookmaker's key."""
-    return f"""flatten(transform({bookmakers}, book -> transform(
-        filter(coalesce(book.markets, array()), market -> market.key = 'totals' AND {condition}),
-        market -> named_struct('sportbook', book.key, 'outcomes', market.outcomes))))"""
-
-
-def _from_first(markets: str, quote: str) -> Column:
-    return F.expr(f"get(transform(slice({markets}, 1, 1), market -> {quote}), 0)")
-
-
-def _first(side: str, field: str) -> str:
-    position = f"CAST(array_position(market.outcomes.name, '{side}') AS int) - 1"
-    return f"nanvl(get(market.outcomes, {position}).{field}, NULL)"
+def first_complete_quote(bookmakers: str) -> Column:
+    """The quote of the first totals market that has both sides."""
+    return _first_quote(bookmakers, _TWO_SIDED, _quote_from_first_outcomes())
 
 
-def _last(sides: tuple[str, ...], field: str) -> str:
-    named = " OR ".join(f"outcome.name = '{side}'" for side in sides)
-    return f"nanvl(try_element_at(filter(market.outcomes, outcome -> {named}), -1).{field}, NULL)"
+def first_over_quote(bookmakers: str) -> Column:
+    """The quote of the first totals market that has an Over."""
+    return _first_quote(bookmakers, _HAS_OVER, _quote_from_first_outcomes())
 
 
-_TWO_SIDED_QUOTE = f"""named_struct(
-    'total_line', {_first("Over", "point")},
-    'over_odds', {_first("Over", "price")},
-    'under_odds', {_first("Under", "price")},
-    'sportbook', market.sportbook)"""
+def first_market_quote(bookmakers: str) -> Column:
+    """The quote of the very first totals market, even an empty one. Its last outcomes count."""
+    return _first_quote(bookmakers, _IS_TOTALS, _quote(_last("Over", "Under"), _last("Over"), _last("Under")))
 
 
 def complete_quotes(bookmakers: str) -> Column:
     """A quote for every totals market that has both sides, in feed order."""
-    markets = _totals_markets(bookmakers, _TWO_SIDED)
-    return F.expr(f"transform({markets}, market -> {_TWO_SIDED_QUOTE})")
+    of_book = _book_quotes(_TWO_SIDED, _quote_from_first_outcomes())
+    return F.expr(f"flatten(transform({bookmakers}, book -> coalesce({of_book}, array())))")
 
 
 def quoting_bookmakers(bookmakers: str) -> Column:
-    """The distinct keys of the bookmakers that offer both sides of a total."""
-    return F.array_distinct(F.expr(f"{_totals_markets(bookmakers, _TWO_SIDED)}.sportbook"))
-
-
-def first_complete_quote(bookmakers: str) -> Column:
-    """`total_line`, `over_odds`, `under_odds` and `sportbook` of the first two-sided market."""
-    return _from_first(_totals_markets(bookmakers, _TWO_SIDED), _TWO_SIDED_QUOTE)
-
-
-def first_over_quote(bookmakers: str) -> Column:
-    """`total_line` and `over_odds` of the first Over in any totals market."""
-    quote = f"""named_struct(
-        'total_line', {_first("Over", "point")}, 'over_odds', {_first("Over", "price")})"""
-    return _from_first(_totals_markets(bookmakers, _HAS_OVER), quote)
-
-
-def first_market_quote(bookmakers: str) -> Column:
-    """`total_line`, `over_odds` and `under_odds` of the very first totals market, gaps included.
-
-    Later outcomes override earlier ones. The quote itself is null only without a totals market.
-    """
-    quote = f"""named_struct(
-        'total_line', {_last(("Over", "Under"), "point")},
-        'over_odds', {_last(("Over",), "price")},
-        'under_odds', {_last(("Under",), "price")})"""
-    return _from_first(_totals_markets(bookmakers, "true"), quote)
+    """The keys of the bookmakers that offer both sides of a total."""
+    return F.expr(f"filter({bookmakers}, book -> exists(book.markets, market -> {_TWO_SIDED})).key")
 
 
 def is_full_quote(quote: str) -> Column:
@@ -86,9 +52,39 @@ def totals_outcomes(bookmakers: str) -> Column:
         flatten(transform({bookmakers}, (book, book_pos) ->
             flatten(transform(coalesce(book.markets, array()), (market, market_pos) ->
                 transform(
-                    coalesce(IF(market.key = 'totals', market.outcomes, NULL), array()),
+                    coalesce(IF({_IS_TOTALS}, market.outcomes, NULL), array()),
                     (outcome, outcome_pos) -> named_struct(
                         'book_pos', book_pos, 'market_pos', market_pos, 'outcome_pos', outcome_pos,
                         'sportbook', book.key, 'side', outcome.name,
                         'point', nanvl(outcome.point, NULL),
                         'price', nanvl(outcome.price, NULL)))))))""")
+
+
+def _first_quote(bookmakers: str, condition: str, quote: str) -> Column:
+    """Once a bookmaker yields a quote, `coalesce` spares looking into the later ones."""
+    of_book = f"get({_book_quotes(condition, quote)}, 0)"
+    nothing = f"CAST(NULL AS {_QUOTE_TYPE})"
+    return F.expr(f"aggregate({bookmakers}, {nothing}, (found, book) -> coalesce(found, {of_book}))")
+
+
+def _book_quotes(condition: str, quote: str) -> str:
+    return f"transform(filter(book.markets, market -> {condition}), market -> {quote})"
+
+
+def _quote(line_from: str, over: str, under: str) -> str:
+    return f"""named_struct(
+        'total_line', nanvl({line_from}.point, NULL), 'over_odds', nanvl({over}.price, NULL),
+        'under_odds', nanvl({under}.price, NULL), 'sportbook', book.key)"""
+
+
+def _quote_from_first_outcomes() -> str:
+    over, under = (
+        f"get(market.outcomes, int(array_position(market.outcomes.name, '{side}')) - 1)"
+        for side in ("Over", "Under")
+    )
+    return _quote(over, over, under)
+
+
+def _last(*sides: str) -> str:
+    named = " OR ".join(f"outcome.name = '{side}'" for side in sides)
+    return f"try_element_at(filter(market.outcomes, outcome -> {named}), -1)"

@@ -4,10 +4,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-# Tasks of a few million rows suit large inputs; small ones are still shared among some cores.
-ROWS_PER_TASK = 2_000_000
-MIN_ROWS_PER_TASK = 5_000
-SMALL_INPUT_TASKS = 8
+# Each task sends tree statistics of a fixed size, so tasks grow only with the root of the rows:
+# four for 20,000 rows, a hundred for 16 million and some 8,000 for 100 billion.
+ROOT_ROWS_PER_TASK = 40
 
 
 def training_layout(rows: DataFrame, row_id: str, row_count: int) -> DataFrame:
@@ -16,9 +15,5 @@ def training_layout(rows: DataFrame, row_id: str, row_count: int) -> DataFrame:
     MLlib draws its samples by position within a partition. With this layout a seed gives the same
     model whatever the file layout, and a task that is run again draws the same sample.
     """
-    tasks = max(
-        math.ceil(row_count / ROWS_PER_TASK),
-        min(math.ceil(row_count / MIN_ROWS_PER_TASK), SMALL_INPUT_TASKS),
-        1,
-    )
+    tasks = max(math.ceil(math.sqrt(row_count) / ROOT_ROWS_PER_TASK), 1)
     return rows.repartition(tasks, row_id).sortWithinPartitions(row_id)

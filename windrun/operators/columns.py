@@ -30,10 +30,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
 
 
-def unpacked(record: Column) -> Column:
-    """A struct's fields as columns, computing the struct exactly once per row.
+def computed_once(value: Column) -> Column:
+    """A costly value, such as parsed text, that is computed exactly once per row.
 
-    Spark copies an expression into each filter that it pushes down, but never pushes a filter
-    through a generator. Use this for structs that are costly to compute, such as parsed JSON.
+    Spark copies an expression into each filter and join key that it pushes down, but it never
+    pushes one through a generator.
     """
+    return F.explode(F.array(value))
+
+
+def unpacked(record: Column) -> Column:
+    """A struct's fields as columns, with the struct `computed_once`."""
     return F.inline(F.array(record))

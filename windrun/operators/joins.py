@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrun.functions.names import listed
@@ -10,12 +10,14 @@ from windrun.operators.bounded import is_small
 from windrun.operators.columns import union_all
 from windrun.operators.dedupe import keep_latest
 from windrun.operators.ordering import with_last_known
+from windrun.sources.workspace import checkpoint
 
 # A key gets one salt for this many rows, up to MAX_SALTS.
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4096
 # This bounds the broadcast list of hot keys. Any key beyond it has under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(
@@ -27,15 +29,24 @@ def lookup_join(
 ) -> DataFrame:
     """Join many facts to at most one lookup row each, however unevenly the keys occur.
 
-    A lookup within `limit_bytes` is broadcast. Otherwise the facts of each hot key are spread over
-    several salts, and only that key's lookup row is repeated for them.
+    A lookup within `limit_bytes` is broadcast, and a larger one takes a `salted_join`.
     """
-    keys = list(keys)
     if is_small(lookup, limit_bytes):
-        return facts.join(F.broadcast(lookup), keys, how)
+        return facts.join(F.broadcast(lookup), list(keys), how)
     if facts.isStreaming:
-        return facts.join(lookup, keys, how)
-    salts = F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
+        return facts.join(lookup, list(keys), how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """A shuffle join that spreads each hot key's facts over salts and repeats only its lookup row.
+
+    The hot keys are found by a pass over the facts' key columns.
+    """
+    keys = list(keys)
+    salts = F.expr(f"least(ceil(count(*) / {rows_per_salt}), {MAX_SALTS}) AS _salts")
     counted = facts.groupBy(*keys).agg(salts).where("_salts > 1")
     hot = F.broadcast(counted.orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS))
     # The input partition is the salt: it parts even identical rows, and a retried task keeps it.
@@ -48,14 +59,15 @@ def lookup_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def thin_out(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """Drop unwanted keys ahead of a shuffle when the wanted ones are few enough to broadcast.
+def thin_out(table: DataFrame, wanted_keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop unwanted keys ahead of a shuffle, if a count shows the wanted ones can be broadcast.
 
     This only saves work. Other keys may stay, so the caller must still join on the keys it wants.
     """
-    if is_small(wanted_keys):
-        return table.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
-    return table
+    wanted = checkpoint(wanted_keys.distinct())
+    if wanted.count() > max_keys:
+        return table
+    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 def left_join_where(
@@ -69,14 +81,20 @@ def left_join_where(
 
 
 def latest_until(
-    versions: DataFrame, deadlines: DataFrame, key: str, time: str, deadline: str, tiebreak: str
+    versions: DataFrame, deadlines: DataFrame, time: str, tiebreak: str, payload: Column
 ) -> DataFrame:
-    """Each key's last version at or before its one deadline, with the deadline row's columns.
+    """Each key's last version at or before its deadline: the key, `time`, `tiebreak` and `payload`.
 
-    With one deadline per key this needs fewer shuffles than `as_of_join`.
+    `deadlines` has two columns, a unique key and a time. With one time per key this needs fewer
+    shuffles than `as_of_join`. The payload is computed as late as possible, but before any shuffle.
     """
-    in_time = lookup_join(versions, deadlines, [key], "inner").where(f"{time} <= {deadline}")
-    return keep_latest(in_time, [key], [time, tiebreak])
+    key, deadline = deadlines.columns
+    narrow, in_time = [key, time, tiebreak, payload], f"{time} <= {deadline}"
+    if is_small(deadlines):
+        candidates = versions.join(F.broadcast(deadlines), key).where(in_time).select(*narrow)
+    else:
+        candidates = salted_join(versions.select(*narrow), deadlines, [key], "inner").where(in_time)
+    return keep_latest(candidates.drop(deadline), [key], [time, tiebreak])
 
 
 def as_of_join(

@@ -1,7 +1,5 @@
 """Jobs that run the whole chain from the landed feeds to the game table."""
 
-import hashlib
-import json
 from dataclasses import dataclass, fields, replace
 from datetime import date, datetime
 
@@ -15,7 +13,7 @@ from windrun.reports import weather as weather_reports
 from windrun.sources import files
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, GAME_TABLE
-from windrun.sources.tables import read_or_empty, read_table, require_columns, table_path
+from windrun.sources.tables import describe_tables, read_or_empty, read_table, require_columns, table_path
 from windrun.sources.versions import KeyedTable
 from windrun.sources.workspace import checkpoint, materialize
 from windrun.stages import events, games, matching, refresh
@@ -109,7 +107,7 @@ def game_table_build(
     """
     output = JobOutput(spark, output_dir, "game_table_build")
     feeds = Feeds.read(spark, data_dir)
-    inputs = _describe_inputs(spark, data_dir, first_season, end_date)
+    inputs = describe_tables(spark, data_dir, vars(feeds), first_season, end_date)
     master = output.stage("event_master", lambda: feeds.merged_master(first_season, end_date), inputs)
     located = output.stage("located", lambda: feeds.locate(master.select(*EVENT_MASTER)), inputs)
     enriched = output.stage(
@@ -213,10 +211,3 @@ def game_table_refresh(
 def live_game_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The game table that `game_table_refresh` keeps, with its `progress` among the details."""
     return KeyedTable(spark, f"{output_dir}/live_game_table", GAME_TABLE, ["event_id"])
-
-
-def _describe_inputs(spark: SparkSession, data_dir: str, *settings: object) -> str:
-    """A digest that changes when any feed or setting does."""
-    paths = [table_path(spark, data_dir, field.name) for field in fields(Feeds)]
-    state = [settings, {path: files.fingerprint(spark, path) for path in paths}]
-    return hashlib.sha256(json.dumps(state, default=str).encode()).hexdigest()

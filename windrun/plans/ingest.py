@@ -4,14 +4,16 @@ The three `*_feed_ingest` jobs read JSON Lines from `landing_dir`. Without one t
 data folder's stored feed in that form.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrun.parallel import run_concurrently
 from windrun.sources import landing
+from windrun.sources.landing import LandedFeed
 from windrun.sources.output import JobOutput
-from windrun.sources.schemas import EVENT_SNAPSHOTS, ODDS_SNAPSHOTS, WEATHER_COLUMNS, Columns
+from windrun.sources.schemas import WEATHER_COLUMNS
 from windrun.sources.tables import read_table, read_tables
 from windrun.sources.versions import KeyedTable
 from windrun.sources.workspace import cached
@@ -30,8 +32,8 @@ def event_feed_ingest(
 ) -> DataFrame:
     """Read event responses into a table of entries with parsed starts and normalised names."""
     output = JobOutput(spark, output_dir, "event_feed_ingest")
-    lines = landing_dir or _land(output, "events", read_table(spark, data_dir, "event_snapshots"))
-    return _ingest(output, lines, EVENT_SNAPSHOTS, "event_entries", events.typed_entries)
+    feed = _landed_feed(output, data_dir, "event_snapshots", landing_dir)
+    return _write_parsed(output, feed, events.typed_entries(feed.rows), "event_entries")
 
 
 def odds_feed_ingest(
@@ -39,8 +41,8 @@ def odds_feed_ingest(
 ) -> DataFrame:
     """Read odds responses into a table of totals outcomes with feed positions and decimal prices."""
     output = JobOutput(spark, output_dir, "odds_feed_ingest")
-    lines = landing_dir or _land(output, "odds", read_table(spark, data_dir, "odds_snapshots"))
-    return _ingest(output, lines, ODDS_SNAPSHOTS, "odds_outcomes", odds.outcomes_table)
+    feed = _landed_feed(output, data_dir, "odds_snapshots", landing_dir)
+    return _write_parsed(output, feed, odds.outcomes_table(feed.rows), "odds_outcomes")
 
 
 def schedule_feed_ingest(
@@ -54,17 +56,24 @@ def schedule_feed_ingest(
     scored_only: bool = False,
 ) -> DataFrame:
     """Read schedule pages into a table of regular-season results in feed order."""
+    output = JobOutput(spark, output_dir, "schedule_feed_ingest")
+    feed = _landed_feed(output, data_dir, "schedule_games", landing_dir)
+    listings = schedule.filter_schedule(feed.rows, schedule.REGULAR_SEASON, seasons, stadium_ids, scored_only)
+    # The folders go by a copy of the season, because a folder name cannot hold every text as it is.
+    results = schedule.results_table(listings).selectExpr("*", "try_cast(season AS smallint) AS season_year")
+    return _write_parsed(output, feed, results, "schedule_results", ["season_year"]).drop("season_year")
 
-    def results(pages: DataFrame) -> DataFrame:
-        listings = landing.page_listings(pages)
-        filters = (schedule.REGULAR_SEASON, seasons, stadium_ids, scored_only)
-        return schedule.results_table(schedule.filter_schedule(listings, *filters))
 
-    output = JobOutput(spark, output_dir, "schedule_feed_ingest")
-    lines = landing_dir or _land(
-        output, "schedule", landing.schedule_pages(read_table(spark, data_dir, "schedule_games"))
-    )
-    return _ingest(output, lines, landing.SCHEDULE_PAGES, "schedule_results", results, ["season"])
+def import_feed(spark: SparkSession, data_dir: str, *, feed: str, landing_dir: str) -> DataFrame:
+    """Append landed JSON Lines to one of the data folder's feeds, and return the unreadable lines.
+
+    Importing a delivery twice is harmless, because every job counts a repeated response once.
+    """
+    if feed not in landing.LINE_FORMATS:
+        raise ValueError(f"The feeds are {', '.join(landing.LINE_FORMATS)}, not {feed!r}.")
+    landed = landing.read_landed(spark, feed, landing_dir)
+    landed.rows.write.parquet(f"{data_dir}/{feed}.parquet", mode="append")
+    return landed.unreadable
 
 
 def boxscore_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,13 +98,13 @@ def weather_readings_upsert(
     output = JobOutput(spark, output_dir, "weather_readings_upsert")
     responses = read_table(spark, data_dir, "weather_hourly")
     table = readings_table(spark, output.folder)
-    first, last = responses.selectExpr("min(response_id)", "max(response_id)").first()
-    if first is not None:
-        width = (last - first) // batches + 1
-        for start in range(first, last + 1, width):
-            batch = responses.where(F.col("response_id").between(start, min(start + width - 1, last)))
+
+    def load() -> None:
+        for batch in _id_ranges(responses, batches):
             table.upsert(weather.latest_readings(weather.hourly_entries(batch)))
-    output.report(**weather.response_faults(responses).first().asDict())
+
+    _, faults = run_concurrently(spark, load, weather.response_faults(responses).first)
+    output.report(**faults.asDict())
     return table.read()
 
 
@@ -128,25 +137,29 @@ def venue_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.directory(read_table(spark, data_dir, "venue_feed"))
 
 
-def _land(output: JobOutput, feed: str, responses: DataFrame) -> str:
-    path = output.path(f"landed/{feed}")
-    landing.land(responses, path)
-    return path
+def _id_ranges(responses: DataFrame, count: int) -> list[DataFrame]:
+    """The responses cut into consecutive ranges of ids, which together hold all of them."""
+    first, last = responses.selectExpr("min(response_id)", "max(response_id)").first()
+    if first is None:
+        return []
+    width = (last - first) // count + 1
+    bounds = [(start, min(start + width - 1, last)) for start in range(first, last + 1, width)]
+    return [responses.where(F.col("response_id").between(*ends)) for ends in bounds]
+
+
+def _landed_feed(output: JobOutput, data_dir: str, name: str, landing_dir: str | None) -> LandedFeed:
+    if landing_dir is None:
+        landing_dir = output.path(f"landed/{name}")
+        landing.land(read_table(output.spark, data_dir, name), name, landing_dir)
+    return landing.read_landed(output.spark, name, landing_dir)
 
 
-def _ingest(
-    output: JobOutput,
-    lines: str,
-    columns: Columns,
-    name: str,
-    flatten: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
+def _write_parsed(
+    output: JobOutput, feed: LandedFeed, table: DataFrame, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Parse landed lines once, then write the flattened table and the unreadable lines."""
-    feed = landing.read_landed(output.spark, lines, columns)
+    """Write a table made from the feed, and the feed's unreadable lines, parsing the lines once."""
     with cached(feed.parsed):
-        table = output.measure(flatten(feed.responses), rows="count(*)")
-        written = output.write(table, name, partition_by)
+        written = output.write(output.measure(table, rows="count(*)"), name, partition_by)
         output.write(output.measure(feed.unreadable, unreadable_lines="count(*)"), f"{name}_unreadable")
     output.report()
     return written

@@ -15,7 +15,7 @@ from windrun.sources.schemas import (
     STADIUM_COLUMNS,
     WEATHER_COLUMNS,
 )
-from windrun.sources.tables import read_or_empty, read_table, read_tables
+from windrun.sources.tables import describe_tables, read_or_empty, read_table, read_tables
 from windrun.sources.versions import KeyedTable
 from windrun.stages import events, games, matching, odds, venues
 
@@ -124,12 +124,20 @@ def finalize_games(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def backfill_missing_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price the rows of the game sheet that have no odds at all, in a stored copy of the sheet."""
+    """Price the rows of the game sheet that have no odds at all, in a stored copy of the sheet.
+
+    The copy is written again only when the sheet has changed. Otherwise a run writes just the rows
+    that it retried.
+    """
     output = JobOutput(spark, output_dir, "backfill_missing_odds")
-    merged = odds.backfill_odds(*read_tables(spark, data_dir, "game_sheet", "odds_snapshots"))
-    counts = {"lacked_odds": "count_if(backfill != 'kept')", "filled": "count_if(backfill = 'filled')"}
+    sheet = odds.mark_missing_odds(read_table(spark, data_dir, "game_sheet"))
+    source = describe_tables(spark, data_dir, ["game_sheet"])
     table = priced_sheet_table(spark, output.folder)
-    table.replace(output.measure(merged, **counts))
+    if table.details.get("source") != source:
+        table.replace(sheet, source=source)
+    retried = odds.retry_missing_odds(sheet, read_table(spark, data_dir, "odds_snapshots"))
+    counts = {"lacked_odds": "count(*)", "filled": "count_if(backfill = 'filled')"}
+    table.upsert(output.measure(retried, **counts), source=source)
     output.report()
     return table.read().select("event_id", "backfill", *ODDS_COLUMNS, *SETTLEMENT_COLUMNS)
 

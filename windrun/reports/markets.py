@@ -9,11 +9,11 @@ from windrun.functions import quotes
 from windrun.functions.betting import STAKE
 from windrun.functions.times import floor_hour, seconds_between
 from windrun.functions.wind import STRONG_WIND_MPH
-from windrun.operators.columns import unpacked
+from windrun.operators.columns import computed_once, unpacked
 from windrun.operators.dedupe import keep_latest
 from windrun.operators.joins import lookup_join
 from windrun.operators.ordering import with_previous
-from windrun.stages.odds import at_start, snapshot_quotes
+from windrun.stages.odds import closing_quotes
 from windrun.stages.venues import OPEN_AIR
 
 SNAPSHOT = ["event_id", "snapshot_ts"]
@@ -119,12 +119,11 @@ def line_jumps(lines: DataFrame, runs: float = ALERT_RUNS) -> DataFrame:
 
 def closing_books(events: DataFrame, odds: DataFrame) -> DataFrame:
     """Per event, the list of `books`: each bookmaker's first quote at the start, if it is sound."""
-    snapshots = snapshot_quotes(odds, "decimal", quotes.complete_quotes("bookmakers"))
+    closing = closing_quotes(events, odds, quotes.complete_quotes("bookmakers"))
     sound = """filter(quote, (book, place) ->
         array_position(quote.sportbook, book.sportbook) = place + 1
         AND book.total_line IS NOT NULL AND book.over_odds > 1 AND book.under_odds > 1)"""
-    closing = at_start(snapshots, events).selectExpr("event_id", f"{sound} AS books")
-    return closing.where("array_size(books) > 0")
+    return closing.select("event_id", computed_once(F.expr(sound)).alias("books")).where("size(books) > 0")
 
 
 def consensus(closing: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a folder."""
+    """Whether the path is a folder."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).isDirectory()
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -1,34 +1,50 @@
-"""Feeds as JSON Lines, the form in which a collector lands them: one response or page per line."""
+"""Feeds as a collector lands them: JSON Lines, with one response or page per line.
 
+A line is the service's own document plus what only the collector knows, such as the response's
+number, its arrival time and the key that it asked for.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.operators.columns import unpacked
-from windrun.sources.schemas import SCHEDULE_GAMES, Columns, ddl, records
-
-# Spark's default would cut timestamps to milliseconds.
-_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_READ_OPTIONS = {"columnNameOfCorruptRecord": "corrupt"}
+from windrun.sources.schemas import INPUT_TABLES, Columns, ddl, records, struct
 
-LISTINGS_PER_PAGE = 50
-SCHEDULE_PAGES = {
-    "page_no": "bigint",
-    "dates": records(date="string", games=records(**SCHEDULE_GAMES)),
+_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'",
+    "columnNameOfCorruptRecord": "corrupt",
 }
+LISTINGS_PER_PAGE = 50
+
+
+def _unchanged(table: DataFrame) -> DataFrame:
+    return table
+
+
+@dataclass(frozen=True)
+class LineFormat:
+    """A feed's declared line, whose first field identifies it, and its mapping to table rows."""
+
+    fields: Columns
+    unpack: Callable[[DataFrame], DataFrame] = _unchanged
+    pack: Callable[[DataFrame], DataFrame] = _unchanged
 
 
 @dataclass(frozen=True)
 class LandedFeed:
-    """Parsed lines. `line` is null where the line was readable, and the other columns are set."""
+    """A feed's parsed lines. `line` holds the text of an unreadable line and is otherwise null."""
 
+    name: str
     parsed: DataFrame
 
     @property
-    def responses(self) -> DataFrame:
-        """The readable lines as typed rows."""
-        return self.parsed.where("line IS NULL").drop("line")
+    def rows(self) -> DataFrame:
+        """The readable lines as rows of the input table."""
+        documents = self.parsed.where("line IS NULL").drop("line")
+        return LINE_FORMATS[self.name].unpack(documents).select(*INPUT_TABLES[self.name])
 
     @property
     def unreadable(self) -> DataFrame:
@@ -36,35 +52,94 @@ class LandedFeed:
         return self.parsed.where("line IS NOT NULL").select("line")
 
 
-def land(responses: DataFrame, path: str) -> None:
-    """Write responses as JSON Lines."""
-    responses.write.options(**_WRITE_OPTIONS).json(path, mode="overwrite")
+def land(table: DataFrame, name: str, path: str) -> None:
+    """Write rows of the named input table as JSON Lines."""
+    LINE_FORMATS[name].pack(table).write.options(**_JSON_OPTIONS).json(path, mode="overwrite")
 
 
-def read_landed(spark: SparkSession, path: str, columns: Columns) -> LandedFeed:
-    """Parse JSON Lines with declared columns, of which the first identifies a line.
+def read_landed(spark: SparkSession, name: str, path: str) -> LandedFeed:
+    """Parse a feed's lines. One is unreadable if it is not JSON of the declared shape or has no id."""
+    fields = LINE_FORMATS[name].fields
+    document = F.from_json("value", ddl({**fields, "corrupt": "string"}), _JSON_OPTIONS)
+    parsed = spark.read.text(path).where("trim(value) != ''").select("value", unpacked(document))
+    readable = f"corrupt IS NULL AND {next(iter(fields))} IS NOT NULL"
+    return LandedFeed(name, parsed.selectExpr(*fields, f"IF({readable}, NULL, value) AS line"))
 
-    A line is unreadable if it is not JSON of that shape or lacks the first column.
-    """
-    lines = spark.read.text(path).where("trim(value) != ''")
-    document = F.from_json("value", ddl({**columns, "corrupt": "string"}), _READ_OPTIONS)
-    readable = f"corrupt IS NULL AND {next(iter(columns))} IS NOT NULL"
-    parsed = lines.select("value", unpacked(document))
-    return LandedFeed(parsed.selectExpr(*columns, f"IF({readable}, NULL, value) AS line"))
 
+def _camel_case(text: str) -> str:
+    """The services write `leftOnBase` where the tables have `left_on_base`."""
+    first, *rest = text.split("_")
+    return first + "".join(part[0].upper() + part[1:] for part in rest)
 
-def schedule_pages(listings: DataFrame) -> DataFrame:
-    """Listings as pages of dates that hold games. A page is a fixed range of listing ids."""
-    numbered = listings.selectExpr(f"listing_id div {LISTINGS_PER_PAGE} AS page_no", "struct(*) AS game")
-    pages = numbered.groupBy("page_no").agg(F.expr("sort_array(collect_set(game)) AS games"))
-    date_of_game = "left(game.game_date, 10)"
-    return pages.selectExpr(
-        "page_no",
-        f"""transform(array_distinct(transform(games, game -> {date_of_game})), day -> named_struct(
-            'date', day, 'games', filter(games, game -> {date_of_game} <=> day))) AS dates""",
+
+def _event_lines() -> LineFormat:
+    names = {"snapshot_ts": "timestamp", "event_list": "data"}
+    return LineFormat(
+        {names.get(name, name): kind for name, kind in INPUT_TABLES["event_snapshots"].items()},
+        lambda lines: lines.withColumnsRenamed({field: name for name, field in names.items()}),
+        lambda table: table.withColumnsRenamed(names),
     )
 
 
-def page_listings(pages: DataFrame) -> DataFrame:
-    """The listings on schedule pages. Each carries its place in the feed as `listing_id`."""
-    return pages.selectExpr("explode(dates) AS day").selectExpr("inline(day.games)")
+def _odds_lines() -> LineFormat:
+    columns = dict(INPUT_TABLES["odds_snapshots"])
+    document = {"timestamp": columns.pop("snapshot_ts"), "data": struct(bookmakers=columns.pop("bookmakers"))}
+    return LineFormat(
+        columns | document,
+        lambda lines: lines.selectExpr(*columns, "timestamp AS snapshot_ts", "data.bookmakers"),
+        lambda table: table.selectExpr(*columns, "snapshot_ts AS timestamp", "struct(bookmakers) AS data"),
+    )
+
+
+def _schedule_lines() -> LineFormat:
+    """Pages of dates that hold games. A struct cast renames the fields, which line up by position."""
+    columns = INPUT_TABLES["schedule_games"] | {"stadium_id": struct(id="bigint")}
+    names = {"stadium_id": "venue", "game_status": "status"}
+    game = _camel_case(struct(**{names.get(name, name): kind for name, kind in columns.items()}))
+
+    def unpack(pages: DataFrame) -> DataFrame:
+        # Where the collector did not number a game, its place on the page gives the feed order.
+        place = "shiftleft(page_no, 32) + shiftleft(date_pos, 16) + game_pos"
+        return (
+            pages.selectExpr("page_no", "posexplode(dates) AS (date_pos, day)")
+            .selectExpr("page_no", "date_pos", "posexplode(day.games) AS (game_pos, game)")
+            .selectExpr(f"{place} AS place", f"inline(array(CAST(game AS {struct(**columns)})))")
+            .withColumns({"listing_id": F.coalesce("listing_id", "place"), "stadium_id": F.col("stadium_id.id")})
+        )
+
+    def pack(listings: DataFrame) -> DataFrame:
+        day_of_game = "left(game.gameDate, 10)"
+        dates = f"""transform(array_distinct(transform(games, game -> {day_of_game})), day ->
+            named_struct('date', day, 'games', filter(games, game -> {day_of_game} <=> day)))"""
+        # A page is a fixed range of listing ids, which bounds what is collected for it.
+        return (
+            listings.withColumn("stadium_id", F.expr("named_struct('id', stadium_id)"))
+            .selectExpr(f"listing_id div {LISTINGS_PER_PAGE} AS page_no", f"CAST(struct(*) AS {game}) AS game")
+            .groupBy("page_no")
+            .agg(F.expr("sort_array(collect_set(game)) AS games"))
+            .selectExpr("page_no", f"{dates} AS dates")
+        )
+
+    return LineFormat({"page_no": "bigint", "dates": records(date="string", games=f"array<{game}>")}, unpack, pack)
+
+
+def _venue_lines() -> LineFormat:
+    """One venue per line."""
+    columns = INPUT_TABLES["venue_feed"]
+    names = dict(zip(columns, ("entry_id", "id", "name", "location", "fieldInfo")))
+    fields = {names[name]: _camel_case(kind) for name, kind in columns.items()}
+
+    def recast(table: DataFrame, target: Columns) -> DataFrame:
+        pairs = zip(table.columns, target.items())
+        return table.selectExpr(*(f"CAST({source} AS {kind}) AS {name}" for source, (name, kind) in pairs))
+
+    return LineFormat(fields, lambda lines: recast(lines, columns), lambda table: recast(table, fields))
+
+
+LINE_FORMATS = {
+    "event_snapshots": _event_lines(),
+    "odds_snapshots": _odds_lines(),
+    "schedule_games": _schedule_lines(),
+    "venue_feed": _venue_lines(),
+    **{name: LineFormat(INPUT_TABLES[name]) for name in ("boxscores", "weather_hourly", "weather_local")},
+}

@@ -47,7 +47,9 @@ class JobOutput:
     ) -> DataFrame:
         """Write a table in place of an earlier one of its name, and return what was written."""
         options = {"format": file_format, **FORMAT_OPTIONS[file_format]}
-        table.write.save(self.path(name), mode="overwrite", partitionBy=partition_by, **options)
+        # Static, whatever the session says: partitions that this run lacks must not survive it.
+        writer = table.write.option("partitionOverwriteMode", "static")
+        writer.save(self.path(name), mode="overwrite", partitionBy=partition_by, **options)
         written = self.spark.read.load(self.path(name), schema=table.schema, **options)
         return written.select(*map(quoted, table.columns)) if partition_by else written
 

@@ -1,5 +1,9 @@
 """Typed scans of the input tables in a data folder."""
 
+import hashlib
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +58,13 @@ def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
         raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
 
 
+def describe_tables(spark: SparkSession, data_dir: str, names: Iterable[str], *settings: object) -> str:
+    """A digest that changes when any of the stored tables or of the settings does."""
+    paths = [table_path(spark, data_dir, name) for name in names]
+    state = [settings, {path: files.fingerprint(spark, path) for path in paths}]
+    return hashlib.sha256(json.dumps(state, default=str).encode()).hexdigest()
+
+
 def without_nan(table: DataFrame, columns: Columns) -> DataFrame:
     """The table with NaN as null in all of its top-level double columns."""
     doubles = {name: nan_to_null(name) for name, kind in columns.items() if kind == "double"}

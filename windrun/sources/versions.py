@@ -133,7 +133,8 @@ class KeyedTable:
             rank = F.expr(f"2L * {version.number} + int({is_row})")
             changes.withColumn("_version", rank).write.parquet(version.folder, mode="overwrite")
         if len(self._versions.live) > MAX_CHANGE_SETS:
-            self.replace(self.read(), **details)
+            # In key order, so that a filter on the first key skips most files.
+            self.replace(self.read().orderBy(*self.keys), **details)
         return self._scan([version]).where("_removed IS NULL").select(*self.columns)
 
     def _scan(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:

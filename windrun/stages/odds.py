@@ -26,26 +26,19 @@ def with_era(games: DataFrame, cutoff: datetime = ODDS_HISTORY_START) -> DataFra
     return games.withColumn("era", F.expr(era))
 
 
-def snapshot_quotes(odds: DataFrame, odds_format: str, quote: Column) -> DataFrame:
-    """The snapshots of one format, with the bookmaker lists reduced to a `quote`."""
-    return odds.where(F.col("odds_format") == odds_format).select(
-        "event_id", "snapshot_ts", "response_id", quote.alias("quote")
-    )
-
-
-def at_start(snapshots: DataFrame, events: DataFrame) -> DataFrame:
-    """Each event's last snapshot at or before its start.
+def closing_quotes(events: DataFrame, odds: DataFrame, quote: Column) -> DataFrame:
+    """Each event's last decimal snapshot at or before its start, reduced to a `quote`.
 
     Snapshots without a quote take part, so that a withdrawn market is not filled from an older one.
     """
-    starts = events.select("event_id", "commence_time")
-    return latest_until(snapshots, starts, "event_id", "snapshot_ts", "commence_time", "response_id")
+    decimal, starts = odds.where("odds_format = 'decimal'"), events.select("event_id", "commence_time")
+    return latest_until(decimal, starts, "snapshot_ts", "response_id", quote.alias("quote"))
 
 
 def closing_odds(events: DataFrame, odds: DataFrame) -> DataFrame:
     """The four odds columns of each event that has a decimal snapshot by its start."""
-    snapshots = snapshot_quotes(odds, "decimal", quotes.first_complete_quote("bookmakers"))
-    return at_start(snapshots, events).select("event_id", "response_id", "snapshot_ts", "quote.*")
+    closing = closing_quotes(events, odds, quotes.first_complete_quote("bookmakers"))
+    return closing.select("event_id", "response_id", "snapshot_ts", "quote.*")
 
 
 def settle(games: DataFrame) -> DataFrame:
@@ -70,25 +63,20 @@ def price(games: DataFrame, closing: DataFrame) -> DataFrame:
     return settle(games.drop(*ODDS_COLUMNS).join(found, "event_id", "left"))
 
 
-def backfill_odds(sheet: DataFrame, odds: DataFrame) -> DataFrame:
-    """Price the rows that have no odds at all and settle every row.
-
-    `backfill` is `kept` for rows that had any odds, else `filled` or `still_missing`.
-    """
-    sheet = ensure_columns(sheet, ODDS_COLUMNS)
-    found = (
-        closing_odds(sheet.where(LACKS_ODDS), odds)
-        .where(f"NOT ({LACKS_ODDS})")
-        .selectExpr("event_id", f"struct({', '.join(ODDS_COLUMNS)}) AS found")
-    )
-    status = f"""CASE WHEN found IS NOT NULL THEN 'filled'
-                      WHEN {LACKS_ODDS} THEN 'still_missing' ELSE 'kept' END"""
-    updates = {
-        "backfill": F.expr(status),
+def mark_missing_odds(sheet: DataFrame) -> DataFrame:
+    """The sheet settled as it stands, with `backfill`: `still_missing` without any odds, else `kept`."""
+    marks = {
         "total_runs": F.expr("home_score + away_score"),
-        **{column: F.expr(f"coalesce({column}, found.{column})") for column in ODDS_COLUMNS},
+        "backfill": F.expr(f"IF({LACKS_ODDS}, 'still_missing', 'kept')"),
     }
-    return settle(sheet.join(found, "event_id", "left").withColumns(updates).drop("found"))
+    return settle(ensure_columns(sheet, ODDS_COLUMNS).withColumns(marks))
+
+
+def retry_missing_odds(marked: DataFrame, odds: DataFrame) -> DataFrame:
+    """The rows without any odds, priced again. `backfill` is `filled` where some value was found."""
+    missing = marked.where(LACKS_ODDS)
+    status = F.expr(f"IF({LACKS_ODDS}, 'still_missing', 'filled')")
+    return price(missing, closing_odds(missing, odds)).withColumn("backfill", status)
 
 
 def cap_enrichment(games: DataFrame, cap: int = ENRICHMENT_CAP) -> DataFrame:
@@ -105,7 +93,8 @@ def cap_enrichment(games: DataFrame, cap: int = ENRICHMENT_CAP) -> DataFrame:
 
 def attach_american_quote(listings: DataFrame, odds: DataFrame, quote: Column) -> DataFrame:
     """Add `snapshot_ts` and `quote` of the event's last American snapshot by each `game_date`."""
-    snapshots = snapshot_quotes(odds, "american", quote)
+    american = odds.where("odds_format = 'american'")
+    snapshots = american.select("event_id", "snapshot_ts", "response_id", quote.alias("quote"))
     return as_of_join(listings, snapshots, ["event_id"], "game_date", "snapshot_ts", "response_id")
 
 

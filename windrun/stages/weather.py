@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from windrun.functions.times import floor_hour, parse_hour_text
 from windrun.functions.wind import circular_direction, wind_along, wind_category
+from windrun.operators.columns import computed_once
 from windrun.operators.dedupe import keep_latest
 from windrun.operators.joins import left_join_where, thin_out
 from windrun.sources.schemas import HOURLY_LISTS, WEATHER_COLUMNS
@@ -23,7 +24,7 @@ _EACH_HOUR = f"explode(sequence(0, {len(HOUR_WEIGHTS) - 1})) AS hour_no"
 def listed_hours(responses: DataFrame) -> DataFrame:
     """One row per position of `hourly.time`: `list_pos`, and `clock_time` unless it is unreadable."""
     listed = responses.selectExpr("*", "posexplode(hourly.time) AS (list_pos, hour_text)")
-    return listed.withColumn("clock_time", parse_hour_text("hour_text"))
+    return listed.withColumn("clock_time", computed_once(parse_hour_text("hour_text")))
 
 
 def hourly_entries(responses: DataFrame) -> DataFrame:

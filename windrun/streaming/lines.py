@@ -48,12 +48,16 @@ def stream_line_windows(spark: SparkSession, data_dir: str, output_dir: str | No
     them, which takes in late snapshots and counts a repeated one once.
     """
     output = JobOutput(spark, output_dir, "stream_line_windows")
-    lines = KeyedTable(spark, output.path("window_lines"), _LINES | _WINDOW, [*_WINDOW, "response_id"])
+    line_key = ["window_start", "event_id", "response_id"]
+    lines = KeyedTable(spark, output.path("window_lines"), _LINES | _WINDOW, line_key)
     windows = KeyedTable(spark, output.path("live_line_windows"), LINE_WINDOWS, list(_WINDOW))
 
     def apply(batch: DataFrame) -> None:
         arrived = lines.upsert(batch.where("total_line IS NOT NULL").distinct())
-        windows.upsert(markets.hourly_windows(lines.read(arrived.select(*_WINDOW).distinct())))
+        touched = lines.read(matching=arrived.select(*_WINDOW).distinct())
+        # This bound reaches the scan, which then skips the files of all earlier hours.
+        earliest = arrived.selectExpr("min(window_start)").scalar()
+        windows.upsert(markets.hourly_windows(touched.where(F.col("window_start") >= earliest)))
 
     stream = markets.snapshot_lines(table_stream(output, data_dir, "odds_snapshots"))
     for_each_batch(markets.with_window_start(stream), output, apply)
