@@ -23,7 +23,9 @@ VALIDATION_SHARE = 0.2
 # Not the seed of the test split, whose draws are all high among the train rows.
 VALIDATION_SEED = SEED + 1
 ROUNDS_PER_LEG = 20
-TREE_SETTINGS = {"lossType": "squared", "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 20}
+# Every level of every tree is a pass over the data. Weather and stadium effects are close to
+# additive, so two levels with full steps get nearly all that deeper trees do, in half the passes.
+TREE_SETTINGS = {"lossType": "squared", "maxDepth": 2, "stepSize": 0.5, "minInstancesPerNode": 20}
 
 
 @dataclass(frozen=True)

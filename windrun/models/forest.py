@@ -24,7 +24,7 @@ FOREST_SETTINGS = {
     "numTrees": 100,
     "seed": SEED,
     "featureSubsetStrategy": "sqrt",
-    "maxDepth": 8,
+    "maxDepth": 6,
     "minInstancesPerNode": 10,
 }
 MODEL_INPUT = ("event_id", "label", *PICK_NUMERIC, *PICK_CATEGORIES)
