@@ -4,8 +4,9 @@ A line is the service's own document plus what only the collector knows, such as
 number, its arrival time and the key that it asked for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_ENVELOPE = ("response_id", "landed_at")
 LISTINGS_PER_PAGE = 50
 
 
@@ -26,9 +28,10 @@ def _unchanged(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineFormat:
-    """A feed's declared line, whose first field identifies it, and its mapping to table rows."""
+    """A feed's declared line, the fields that jobs rely on, and its mapping to table rows."""
 
     fields: Columns
+    required: Sequence[str]
     unpack: Callable[[DataFrame], DataFrame] = _unchanged
     pack: Callable[[DataFrame], DataFrame] = _unchanged
 
@@ -58,11 +61,11 @@ def land(table: DataFrame, name: str, path: str) -> None:
 
 
 def read_landed(spark: SparkSession, name: str, path: str) -> LandedFeed:
-    """Parse a feed's lines. One is unreadable if it is not JSON of the declared shape or has no id."""
-    fields = LINE_FORMATS[name].fields
+    """Parse a feed's lines. Only JSON of the declared shape with all required fields is readable."""
+    fields, required = LINE_FORMATS[name].fields, LINE_FORMATS[name].required
     document = F.from_json("value", ddl({**fields, "corrupt": "string"}), _JSON_OPTIONS)
     parsed = spark.read.text(path).where("trim(value) != ''").select("value", unpacked(document))
-    readable = f"corrupt IS NULL AND {next(iter(fields))} IS NOT NULL"
+    readable = " AND ".join(["corrupt IS NULL", *(f"{field} IS NOT NULL" for field in required)])
     return LandedFeed(name, parsed.selectExpr(*fields, f"IF({readable}, NULL, value) AS line"))
 
 
@@ -76,6 +79,7 @@ def _event_lines() -> LineFormat:
     names = {"snapshot_ts": "timestamp", "event_list": "data"}
     return LineFormat(
         {names.get(name, name): kind for name, kind in INPUT_TABLES["event_snapshots"].items()},
+        (*_ENVELOPE, "sport_key", "timestamp"),
         lambda lines: lines.withColumnsRenamed({field: name for name, field in names.items()}),
         lambda table: table.withColumnsRenamed(names),
     )
@@ -86,6 +90,7 @@ def _odds_lines() -> LineFormat:
     document = {"timestamp": columns.pop("snapshot_ts"), "data": struct(bookmakers=columns.pop("bookmakers"))}
     return LineFormat(
         columns | document,
+        (*_ENVELOPE, "event_id", "odds_format", "timestamp"),
         lambda lines: lines.selectExpr(*columns, "timestamp AS snapshot_ts", "data.bookmakers"),
         lambda table: table.selectExpr(*columns, "snapshot_ts AS timestamp", "struct(bookmakers) AS data"),
     )
@@ -120,7 +125,8 @@ def _schedule_lines() -> LineFormat:
             .selectExpr("page_no", f"{dates} AS dates")
         )
 
-    return LineFormat({"page_no": "bigint", "dates": records(date="string", games=f"array<{game}>")}, unpack, pack)
+    page = {"page_no": "bigint", "dates": records(date="string", games=f"array<{game}>")}
+    return LineFormat(page, ["page_no"], unpack, pack)
 
 
 def _venue_lines() -> LineFormat:
@@ -133,7 +139,7 @@ def _venue_lines() -> LineFormat:
         pairs = zip(table.columns, target.items())
         return table.selectExpr(*(f"CAST({source} AS {kind}) AS {name}" for source, (name, kind) in pairs))
 
-    return LineFormat(fields, lambda lines: recast(lines, columns), lambda table: recast(table, fields))
+    return LineFormat(fields, ["entry_id"], partial(recast, target=columns), partial(recast, target=fields))
 
 
 LINE_FORMATS = {
@@ -141,5 +147,7 @@ LINE_FORMATS = {
     "odds_snapshots": _odds_lines(),
     "schedule_games": _schedule_lines(),
     "venue_feed": _venue_lines(),
-    **{name: LineFormat(INPUT_TABLES[name]) for name in ("boxscores", "weather_hourly", "weather_local")},
+    "boxscores": LineFormat(INPUT_TABLES["boxscores"], (*_ENVELOPE, "game_pk")),
+    "weather_hourly": LineFormat(INPUT_TABLES["weather_hourly"], (*_ENVELOPE, "stadium_id")),
+    "weather_local": LineFormat(INPUT_TABLES["weather_local"], (*_ENVELOPE, "stadium_id")),
 }
