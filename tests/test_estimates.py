@@ -47,7 +47,8 @@ def assert_is_the_penalised_minimum(fit, margins, went_over):
 def test_a_push_counts_as_under_and_empty_ratios_are_zero(spark):
     picks = forecasts(spark, ("pushed", 8, 8.0, 8.0), ("unlined", 8, None, 6.0))
     judged = metrics.forecast_metrics(picks, ["g"]).select("g", "mse", "tn", "accuracy", "f1", "brier", "roc_auc")
-    assert_same_rows(judged.collect(), [("pushed", 0.0, 1, 1.0, 0.0, 0.25, None), ("unlined", 4.0, 0, 0.0, 0.0, None, None)])
+    expected = [("pushed", 0.0, 1, 1.0, 0.0, 0.25, None), ("unlined", 4.0, 0, 0.0, 0.0, None, None)]
+    assert_same_rows(judged.collect(), expected)
 
 
 def test_the_roc_area_equals_counting_all_pairs(spark):

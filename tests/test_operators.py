@@ -187,7 +187,7 @@ def test_only_a_groups_first_rows_are_numbered_and_all_stay(spark, unmerged):
 
 def test_duplicate_pairs_equal_comparing_every_row_with_every_other(spark, unmerged):
     draw = random.Random(7)
-    rows = [(f"{number:03}", draw.choice([None, None, 0.0, -0.0, number / 7]), draw.choice(KEYS)) for number in range(90)]
+    rows = [(f"{no:03}", draw.choice([None, None, 0.0, -0.0, no / 7]), draw.choice(KEYS)) for no in range(90)]
     members = duplicates.group_members(local_table(spark, rows, "id string, x double, y string"), "id", ["x", "y"])
     found = duplicates.spell_out_pairs(members, "id", tile_rows=4).select("a.id", "b.id", "pair_no")
     twins = [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1:] == b[1:]]

@@ -120,7 +120,8 @@ def test_picks_are_judged_against_the_train_majority_and_paid_at_their_odds(spar
 
 
 def test_a_fold_trains_only_on_earlier_seasons(spark):
-    games = local_table(spark, [("Main", at(f"{year}-06-01")) for year in (2022, 2024)], "segment string, commence_time timestamp_ntz")
+    rows = [("Main", at(f"{year}-06-01")) for year in (2022, 2024)]
+    games = local_table(spark, rows, "segment string, commence_time timestamp_ntz")
     folds = forest.walk_forward_folds(games).selectExpr("season", "year(commence_time)", "split")
     assert_same_rows(folds.collect(), [(2022, 2022, "test"), (2024, 2022, "train"), (2024, 2024, "test")])
 

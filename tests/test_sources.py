@@ -83,11 +83,11 @@ def test_a_rewritten_table_keeps_no_earlier_partition(spark, rows, out, configur
     assert_same_rows(output.write(rows(("a", 2, "y")), "table", ["key"]).collect(), [("a", 2, "y")])
 
 
-def test_the_last_write_wins_and_removals_yield_to_rows(spark, rows, out):
+def test_the_last_write_wins_and_can_remove_keys(spark, rows, out):
     table = KeyedTable(spark, out, COLUMNS, ["key"])
     assert not table.exists and table.read().isEmpty()
     table.replace(rows(("a", 9, "old"), ("b", 9, "old"), ("c", 9, "old")))
-    table.upsert(rows(("a", 1, None), ("d", 1, "new")), removed=rows(("a", 0, ""), ("b", 0, "")), read_to=5)
+    table.upsert(rows(("a", 1, None), ("b", 0, None), ("d", 1, "new")), remove_where="rank = 0", read_to=5)
     reopened = KeyedTable(spark, out, COLUMNS, ["key"])
     assert_same_rows(reopened.read().collect(), [("a", 1, None), ("c", 9, "old"), ("d", 1, "new")])
     assert_same_rows(reopened.read(matching=rows(("c", 0, "")).select("key")).collect(), [("c", 9, "old")])
@@ -102,7 +102,7 @@ def test_an_ordered_table_ignores_arrival_order_also_across_a_rewrite(spark, row
     assert_same_rows(table.read().collect(), [("a", 2, "best"), ("b", 3, "high")])
     assert len(versions.Versions(spark, out).live) <= 2
     with pytest.raises(ValueError, match="cannot be removed"):
-        table.upsert(rows(), removed=rows())
+        table.upsert(rows(), remove_where="true")
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, rows, out):

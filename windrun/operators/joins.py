@@ -1,4 +1,8 @@
-"""Joins for hot keys, and the joins by time that Spark lacks."""
+"""Joins for hot keys, and the joins by time that Spark lacks.
+
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle. A lookup
+side that was just aggregated by the join key does not, so hot keys are salted here instead.
+"""
 
 from collections.abc import Sequence
 
@@ -21,37 +25,44 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    limit_bytes: int | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", limit_bytes: int | None = None
 ) -> DataFrame:
     """Join many facts to at most one lookup row each, however unevenly the keys occur.
 
-    A lookup within `limit_bytes` is broadcast, and a larger one takes a `salted_join`.
+    A lookup within `limit_bytes` is broadcast, and facts that would fit one task need no care.
+    Anything else takes a `salted_join`, except a stream, whose keys cannot be counted ahead.
     """
     if is_small(lookup, limit_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    if facts.isStreaming:
+    if facts.isStreaming or is_small(facts):
         return facts.join(lookup, list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
 
+def lookup_where(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """A left `lookup_join` in which only the facts that meet `condition` find their row."""
+    asking, offered = facts.selectExpr("*", f"{condition} AS _wanted"), lookup.selectExpr("*", "true AS _wanted")
+    return lookup_join(asking, offered, [*keys, "_wanted"]).selectExpr(
+        *facts.columns, *(name for name in lookup.columns if name not in keys)
+    )
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """A shuffle join that spreads each hot key's facts over salts and repeats only its lookup row.
 
-    The hot keys are found by a pass over the facts' key columns.
+    The hot keys are found by a pass over the facts' key columns. Facts with a null key match
+    nothing and are always spread.
     """
     keys = list(keys)
     salts = F.expr(f"least(ceil(count(*) / {rows_per_salt}), {MAX_SALTS}) AS _salts")
     counted = facts.groupBy(*keys).agg(salts).where("_salts > 1")
     hot = F.broadcast(counted.orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS))
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     # The input partition is the salt: it parts even identical rows, and a retried task keeps it.
     spread = facts.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", "spark_partition_id() % coalesce(_salts, 1) AS _salt"
+        "* EXCEPT (_salts)", f"spark_partition_id() % IF({keyless}, {MAX_SALTS}, coalesce(_salts, 1)) AS _salt"
     )
     repeated = lookup.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
@@ -70,16 +81,6 @@ def thin_out(table: DataFrame, wanted_keys: DataFrame, max_keys: int = MAX_BROAD
     return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
-def left_join_where(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str
-) -> DataFrame:
-    """A left join in which only the left rows that meet `condition` find a partner."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    equal_keys = " AND ".join(f"{key} = {alias}" for key, alias in aliases.items())
-    on = F.expr(f"{equal_keys} AND ({condition})")
-    return left.join(right.withColumnsRenamed(aliases), on, "left").drop(*aliases.values())
-
-
 def latest_until(
     versions: DataFrame, deadlines: DataFrame, time: str, tiebreak: str, payload: Column
 ) -> DataFrame:
@@ -166,5 +167,5 @@ def _timeline(
 
 
 def _attach(left: DataFrame, answers: DataFrame, moment: list[str]) -> DataFrame:
-    joined = left.join(answers.select(*moment, "_match"), moment, "left")
+    joined = lookup_join(left, answers.select(*moment, "_match"), moment)
     return joined.selectExpr("* EXCEPT (_match)", "_match.*")

@@ -15,7 +15,7 @@ from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, GAME_TABLE
 from windrun.sources.tables import describe_tables, read_or_empty, read_table, require_columns, table_path
 from windrun.sources.versions import KeyedTable
-from windrun.sources.workspace import checkpoint, materialize
+from windrun.sources.workspace import materialize
 from windrun.stages import events, games, matching, refresh
 
 # The feeds whose responses record when they landed.
@@ -82,6 +82,10 @@ class Feeds:
         """The stored master with the snapshots' events merged in."""
         return events.backfill_events(self.event_master, self.event_snapshots, first_season, end_date)
 
+    def stored_master(self, first_season: int, end_date: date) -> DataFrame:
+        """`merged_master`, computed once for the several steps that read it."""
+        return materialize(self.merged_master(first_season, end_date), "master")
+
     def locate(self, master: DataFrame, seasons: list[int] | None = None) -> DataFrame:
         """A master's events, matched and located."""
         parsed = events.parse_starts(master)
@@ -132,7 +136,7 @@ def feeds_to_wind_report(
     """From the feeds: how often do games go Over in a headwind, a tailwind and a crosswind?"""
     output = JobOutput(spark, output_dir, "feeds_to_wind_report")
     feeds = Feeds.read(spark, data_dir)
-    located = feeds.locate(checkpoint(feeds.merged_master(first_season, end_date)))
+    located = feeds.locate(feeds.stored_master(first_season, end_date))
     needed = located.where(games.IS_ENRICHED).select(
         "event_id", "commence_time", "total_runs", "stadium_id", "compass_bearing", "segment", "era"
     )
@@ -153,7 +157,7 @@ def stage_audit(
 ) -> DataFrame:
     """Count what each stage of the chain keeps, drops and leaves incomplete."""
     feeds = Feeds.read(spark, data_dir)
-    built = feeds.game_rows(checkpoint(feeds.merged_master(first_season, end_date)))
+    built = feeds.game_rows(feeds.stored_master(first_season, end_date))
     return JobOutput(spark, output_dir, "stage_audit").write(games.stage_counts(built), "stage_audit")
 
 
@@ -177,7 +181,7 @@ def game_table_refresh(
     if not table.exists:
         first_load = dict.fromkeys(LANDED_FEEDS, first_load_before.isoformat())
         early = feeds.landed("<", first_load)
-        master = checkpoint(early.merged_master(first_season, end_date))
+        master = early.stored_master(first_season, end_date)
         seasons = matching.event_seasons(events.parse_starts(master))
         table.replace(early.game_rows(master, seasons), progress=first_load, seasons=seasons)
 
@@ -187,7 +191,7 @@ def game_table_refresh(
     current = feeds.landed("<", progress)
     arrived = current.landed(">=", read_so_far)
 
-    master = materialize(current.merged_master(first_season, end_date).select(*EVENT_MASTER), "master")
+    master = current.stored_master(first_season, end_date)
     seasons = matching.event_seasons(events.parse_starts(master))
     changes = refresh.affected_events(
         before,
@@ -198,12 +202,9 @@ def game_table_refresh(
         arrived.weather_hourly,
     )
     affected = materialize(output.measure(changes, affected_events="count(*)"), "affected")
-    table.upsert(
-        current.game_rows(master.join(affected, "event_id", "left_semi"), seasons),
-        removed=affected.join(master, "event_id", "left_anti"),
-        progress=progress,
-        seasons=seasons,
-    )
+    rebuilt = current.game_rows(master.join(affected, "event_id", "left_semi"), seasons)
+    # Every rebuilt row has a segment, so an affected event without one is no longer found.
+    table.upsert(affected.join(rebuilt, "event_id", "left"), "segment IS NULL", progress=progress, seasons=seasons)
     output.report(progress=progress)
     return refresh.label_changes(before, table.read(), REFRESH_COLUMNS)
 

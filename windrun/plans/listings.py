@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from windrun.operators.columns import empty_columns
+from windrun.operators.joins import lookup_join
 from windrun.plans.inputs import stored_events
 from windrun.sources.output import JobOutput
 from windrun.sources.tables import read_table, read_tables
-from windrun.sources.workspace import checkpoint, materialize
+from windrun.sources.workspace import materialize
 from windrun.stages import local_weather, matching, odds, schedule, strict, venues, weather
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ def odds_by_start_time(
     result = ("home_team", "away_team", "home_score", "away_score", "total_runs")
     competitive = schedule.flat_listings(schedule.filter_schedule(listings, schedule.COMPETITIVE))
     finished = competitive.where("detailed_state = 'Final'").select(*identity, *result)
-    identified = checkpoint(matching.attach_event_by_start(finished, snapshots, same_teams).distinct())
+    identified = materialize(matching.attach_event_by_start(finished, snapshots, same_teams).distinct(), "identified")
     priced = odds.price_by_first_over(identified, quotes)
     measured = output.measure(priced, games="count(*)", skipped="count(skip_reason)")
     written = output.write(measured, "games_with_odds")
@@ -94,7 +95,7 @@ def band_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the weather within an hour of each listing's start."""
     listings, responses = read_tables(spark, data_dir, "schedule_games", "weather_local")
     bands = local_weather.weather_around(schedule.flat_listings(listings), responses)
-    return schedule.listed_starts(listings).join(bands, local_weather.START).drop(*local_weather.START)
+    return lookup_join(schedule.listed_starts(listings), bands, local_weather.START, "inner").drop(*local_weather.START)
 
 
 def weather_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

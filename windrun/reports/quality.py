@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrun.operators.joins import lookup_join
 from windrun.sources.schemas import ODDS_COLUMNS, WEATHER_COLUMNS
 from windrun.stages.boxscores import latest_usable, parse_responses
 from windrun.stages.schedule import flat_listings
@@ -49,6 +50,6 @@ def reconcile_scores(schedule: DataFrame, boxscores: DataFrame) -> DataFrame:
     differ = " OR ".join(f"least({', '.join(runs)}) != greatest({', '.join(runs)})" for runs in sides)
     absent = " OR ".join(f"{column} IS NULL" for runs in sides for column in runs)
     finding = f"CASE WHEN {differ} THEN 'mismatch' WHEN {absent} THEN 'incomplete' ELSE 'agreed' END"
-    return listed.join(boxed, "game_pk", "left").selectExpr(
+    return lookup_join(listed, boxed, ["game_pk"]).selectExpr(
         *listed.columns, "box_home", "box_away", f"{finding} AS finding"
     )

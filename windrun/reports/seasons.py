@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windrun.operators.columns import ensure_columns
 from windrun.operators.dedupe import keep_latest
-from windrun.operators.joins import left_join_where
+from windrun.operators.joins import lookup_where
 from windrun.stages.boxscores import FIGURES, game_boxscores
 from windrun.stages.schedule import (
     COMPETITIVE,
@@ -73,7 +73,7 @@ def full_stats(
 ) -> DataFrame:
     """The listings with the box score of each finished game. Other rows keep nulls there."""
     games = game_boxscores(boxscores, figures)
-    return left_join_where(listings, games, ["game_pk"], "status_code = 'F'")
+    return lookup_where(listings, games, ["game_pk"], "status_code = 'F'")
 
 
 def final_games(listings: DataFrame) -> DataFrame:

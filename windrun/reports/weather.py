@@ -84,11 +84,13 @@ def by_temp_quartile(games: DataFrame) -> DataFrame:
 
 def correlations(games: DataFrame) -> DataFrame:
     """Pearson's correlation for every ordered pair of variables, over the games that have both."""
-    pairs = list(combinations_with_replacement(CORRELATED, 2))
     # One narrow aggregation over the pairs compiles and runs far faster than 55 wide ones.
-    values = ", ".join(f"{no}, double({a}), double({b})" for no, (a, b) in enumerate(pairs))
-    points = games.select("segment", *CORRELATED).selectExpr(
-        "segment", f"stack({len(pairs)}, {values}) AS (pair_no, x, y)"
+    pairs = list(combinations_with_replacement(range(len(CORRELATED)), 2))
+    places = ", ".join(f"struct({no} AS pair_no, {a} AS a, {b} AS b)" for no, (a, b) in enumerate(pairs))
+    points = (
+        games.selectExpr("segment", f"array({', '.join(CORRELATED)}) AS measured")
+        .selectExpr("*", f"inline(array({places}))")
+        .selectExpr("segment", "pair_no", "measured[a] AS x", "measured[b] AS y")
     )
     found = (
         line_fits(points, ["segment", "pair_no"], "x", "y")
@@ -96,15 +98,11 @@ def correlations(games: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(pair_no, correlation))) AS by_pair"))
     )
     cells = {ordered: no for no, pair in enumerate(pairs) for ordered in (pair, pair[::-1])}
-    grid = ", ".join(f"'{a}', '{b}', {no}" for (a, b), no in cells.items())
+    grid = ", ".join(f"'{CORRELATED[a]}', '{CORRELATED[b]}', {no}" for (a, b), no in cells.items())
+    matrix = found.selectExpr("*", f"stack({len(cells)}, {grid}) AS (variable_a, variable_b, pair_no)")
     value = "try_element_at(by_pair, pair_no)"
-    return found.selectExpr(
-        "*", f"stack({len(cells)}, {grid}) AS (variable_a, variable_b, pair_no)"
-    ).selectExpr(
-        "segment",
-        "variable_a",
-        "variable_b",
-        f"IF(variable_a = variable_b, signum({value}), {value}) AS correlation",
+    return matrix.selectExpr(
+        "segment", "variable_a", "variable_b", f"IF(variable_a = variable_b, signum({value}), {value}) AS correlation"
     )
 
 

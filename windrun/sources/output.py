@@ -55,9 +55,10 @@ class JobOutput:
 
     def measure(self, table: DataFrame, **aggregates: str) -> DataFrame:
         """Have the next action on the returned table compute SQL aggregates for the report."""
-        self._observations.append(Observation())
+        observation = Observation()
+        self._observations.append(observation)
         named = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-        return table.observe(self._observations[-1], *named)
+        return table.observe(observation, *named)
 
     def stage(self, name: str, build: Callable[[], DataFrame], inputs: str) -> DataFrame:
         """Store one step of a long job, unless a run over the same `inputs` already finished it."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrun.operators.dedupe import keep_latest
+from windrun.operators.joins import lookup_join
 from windrun.sources import files
 from windrun.sources.schemas import Columns, ddl
 from windrun.sources.tables import empty_table
@@ -83,6 +84,7 @@ class KeyedTable:
         self.spark = spark
         self.columns = columns
         self.keys = list(keys)
+        self._stored_columns = {**columns, "_version": "bigint", "_removed": "boolean"}
         self._order = order
         self._keep = keep
         self._versions = Versions(spark, path)
@@ -98,51 +100,50 @@ class KeyedTable:
         return self._versions.live[-1].details if self.exists else {}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. `matching` holds some of the key columns and limits them to those."""
+        """The current rows.
+
+        `matching` has distinct values of some of the keys. Only their rows are then merged and
+        returned, together with any other columns of `matching`.
+        """
         base = self._scan([version for version in self._versions.live if version.whole], matching)
+        columns = [*self.columns, *(name for name in base.columns if name not in self._stored_columns)]
         change_sets = [version for version in self._versions.live if not version.whole]
         if not change_sets:
-            return base.select(*self.columns)
-        contested = self._scan(change_sets, matching)
-        changed_keys = contested.select(*self.keys)
+            return base.select(*columns)
+        contested, changed_keys = self._scan(change_sets, matching), self._scan(change_sets).select(*self.keys)
         if self._order:
             contested = contested.unionByName(base.join(changed_keys, self.keys, "left_semi"))
-        winners = self._keep(contested, self.keys, self._order or ["_version"])
-        untouched = base.join(changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(winners.where("_removed IS NULL")).select(*self.columns)
+        winners = self._keep(contested, self.keys, self._order or ["_version"]).where("_removed IS NOT TRUE")
+        return base.join(changed_keys, self.keys, "left_anti").unionByName(winners).select(*columns)
 
     def replace(self, rows: DataFrame, **details: Any) -> None:
         """Make the rows the whole table. They may be computed from the table itself."""
         with self._versions.add(whole=True, details=details) as version:
             rows.select(*self.columns).write.parquet(version.folder, mode="overwrite")
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, **details: Any) -> DataFrame:
+    def upsert(self, rows: DataFrame, remove_where: str = "false", **details: Any) -> DataFrame:
         """Insert or replace rows, one per key, and return them as stored.
 
-        Keys in `removed` leave the table in the same step, unless `rows` has them.
+        A row that meets `remove_where` instead takes its key out of the table, in the same step.
         """
-        changes = rows.select(*self.columns)
-        if removed is not None:
-            if self._order:
-                raise ValueError("Rows cannot be removed from a table that is merged by order.")
-            tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        if self._order and remove_where != "false":
+            raise ValueError("Rows cannot be removed from a table that is merged by order.")
         with self._versions.add(whole=False, details=details) as version:
-            # A row outranks the removal of its key in the same change set.
-            is_row = "_removed IS NULL" if removed is not None else "true"
-            rank = F.expr(f"2L * {version.number} + int({is_row})")
-            changes.withColumn("_version", rank).write.parquet(version.folder, mode="overwrite")
+            changes = rows.selectExpr(*self.columns, f"{version.number}L AS _version", f"{remove_where} AS _removed")
+            changes.write.parquet(version.folder, mode="overwrite")
         if len(self._versions.live) > MAX_CHANGE_SETS:
             # In key order, so that a filter on the first key skips most files.
             self.replace(self.read().orderBy(*self.keys), **details)
-        return self._scan([version]).where("_removed IS NULL").select(*self.columns)
+        return self._scan([version]).where("NOT _removed").select(*self.columns)
 
     def _scan(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
-        stored = {**self.columns, "_version": "bigint", "_removed": "boolean"}
-        if not versions:
-            return empty_table(self.spark, stored)
-        rows = self.spark.read.schema(ddl(stored)).parquet(*(each.folder for each in versions))
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        if versions:
+            rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*(each.folder for each in versions))
+        else:
+            rows = empty_table(self.spark, self._stored_columns)
+        if matching is None:
+            return rows
+        return lookup_join(rows, matching, [key for key in self.keys if key in matching.columns], "inner")
 
 
 class SlicedTables:

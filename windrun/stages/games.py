@@ -47,23 +47,15 @@ def locate_events(
     return with_era(locate(matched, stadiums, eligible="sheet = 'Main'"))
 
 
-def price_located(located: DataFrame, odds: DataFrame) -> DataFrame:
-    """The located games with their closing odds, settled. `located` is read twice."""
-    return price(located, closing_odds(located.where(IS_ENRICHED), odds))
-
-
-def weather_located(
-    located: DataFrame, responses: DataFrame, circular_wind: bool = False
-) -> DataFrame:
-    """The located games with their weather and wind class. `located` is read twice."""
+def weather_located(located: DataFrame, responses: DataFrame, circular_wind: bool = False) -> DataFrame:
+    """The located games with their weather and wind class. Store `located` first: it is read again."""
     slots = weather_for(located.where(IS_ENRICHED), responses)
     return add_weather(located, slots, IS_ENRICHED, circular_wind)
 
 
 def enrich(located: DataFrame, odds: DataFrame, responses: DataFrame) -> DataFrame:
-    """Odds and weather in one plan, whose two branches run side by side. Store `located` first."""
-    slots = weather_for(located.where(IS_ENRICHED), responses)
-    return add_weather(price_located(located, odds), slots, IS_ENRICHED)
+    """`weather_located` with closing odds, settled. The two feeds are worked through side by side."""
+    return price(weather_located(located, responses), closing_odds(located.where(IS_ENRICHED), odds))
 
 
 def finalize(sheet: DataFrame, stadiums: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ team names, which turns the search into an equi-join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrun.functions.text import normalize_name
 from windrun.functions.times import seconds_between
 from windrun.operators.bounded import collect_bounded
 from windrun.operators.dedupe import keep_earliest
-from windrun.operators.joins import as_of_join, nearest_join
+from windrun.operators.joins import as_of_join, lookup_join, nearest_join
 from windrun.sources.schemas import MATCH_COLUMNS
 from windrun.stages.events import parse_starts, snapshot_entries
 from windrun.stages.schedule import REGULAR_SEASON, filter_schedule, flat_listings
@@ -68,7 +68,7 @@ def match_games(
     if nearest_start:
         matched = nearest_join(keyed, candidates, MEETING, "commence_time", "game_date", "listing_id")
     else:
-        matched = keyed.join(keep_earliest(candidates, MEETING, ["listing_id"]), MEETING, "left")
+        matched = lookup_join(keyed, keep_earliest(candidates, MEETING, ["listing_id"]), MEETING)
     return matched.selectExpr(
         *events.columns,
         "game_pk",
@@ -82,17 +82,16 @@ def match_games(
 
 def compare_with_nearest(events: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each event's game by nearest start, and whether feed order would have picked another."""
-    candidates = (
-        candidate_games(schedule, event_seasons(events))
-        .where("meeting_date IS NOT NULL")
-        .select(*MEETING, "listing_id", "game_date", "game_pk", "total_runs")
-    )
-    meetings = candidates.groupBy(*MEETING).agg(
-        F.expr("count(DISTINCT listing_id) AS listings"), F.expr("min(listing_id) AS first_listing")
+    listed = candidate_games(schedule, event_seasons(events)).where("meeting_date IS NOT NULL")
+    distinct = listed.select(*MEETING, "game_date", "listing_id", "game_pk", "total_runs").distinct()
+    per_start = keep_earliest(distinct, [*MEETING, "game_date"], ["listing_id"], F.expr("count(*) AS listings"))
+    # With one row per start, the seconds of a day bound a meeting's window.
+    meeting = Window.partitionBy(*MEETING)
+    candidates = per_start.withColumns(
+        {"listings": F.sum("listings").over(meeting), "first_listing": F.min("listing_id").over(meeting)}
     )
     keyed = with_meeting(events, "commence_time").select("event_id", "commence_time", *MEETING)
-    nearest = nearest_join(keyed, candidates, MEETING, "commence_time", "game_date", "listing_id")
-    return nearest.join(meetings, MEETING, "left").select(
+    return nearest_join(keyed, candidates, MEETING, "commence_time", "game_date", "listing_id").select(
         "event_id",
         F.expr("coalesce(listings, 0) AS candidates"),
         "listing_id",
@@ -118,13 +117,15 @@ def attach_event_by_start(
 
     Simultaneous games get the same event unless `same_teams` is set.
     """
+    start, teams = ["sport_key", "game_date"], MEETING if same_teams else []
+    games = with_meeting(listings, "game_date")
     versions = snapshots.select("sport_key", "snapshot_ts", "response_id")
-    games = as_of_join(listings, versions, ["sport_key"], "game_date", "snapshot_ts", "response_id")
-    entries = parse_starts(snapshot_entries(snapshots, "response_id"))
-    entries = entries.withColumnRenamed("commence_time", "game_date")
-    keys = ["response_id", "game_date"]
-    if same_teams:
-        games, entries = with_meeting(games, "game_date"), with_meeting(entries, "game_date")
-        keys += MEETING
-    firsts = keep_earliest(entries.select(*keys, "list_pos", "event_id"), keys, ["list_pos"])
-    return games.join(firsts, keys, "left").select(*listings.columns, "event_id")
+    in_force = as_of_join(
+        games.select(*start, *teams).distinct(), versions, ["sport_key"], "game_date", "snapshot_ts", "response_id"
+    ).where("response_id IS NOT NULL")
+
+    entries = parse_starts(snapshot_entries(snapshots, "response_id")).withColumnRenamed("commence_time", "game_date")
+    offer = ["response_id", "game_date", *teams]
+    offers = with_meeting(entries, "game_date").select(*offer, "list_pos", "event_id")
+    found = in_force.join(keep_earliest(offers, offer, ["list_pos"]), offer).select(*start, *teams, "event_id")
+    return lookup_join(games, found, [*start, *teams]).select(*listings.columns, "event_id")

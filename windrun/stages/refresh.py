@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windrun.functions.numbers import NEGLIGIBLE
 from windrun.operators.columns import union_all
+from windrun.operators.joins import lookup_join
 from windrun.sources.schemas import EVENT_TEXT, GAME_TABLE
 from windrun.stages.games import IS_ENRICHED
 from windrun.stages.matching import MEETING, candidate_games, with_meeting
@@ -33,13 +34,14 @@ def reweathered_events(stored: DataFrame, new_weather: DataFrame) -> DataFrame:
     """The ids of games with a new reading for one of their hours."""
     needed = needed_hours(with_start_hour(stored.where(IS_ENRICHED), "commence_time"))
     revised = hourly_entries(new_weather).select(*READING).distinct()
-    return needed.join(revised, READING).select("event_id")
+    return lookup_join(needed.select("event_id", *READING), revised, READING, "left_semi").select("event_id")
 
 
 def rematched_events(stored: DataFrame, schedule: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """The ids of events with a candidate game in seasons that are newly read, or no longer."""
     meetings = candidate_games(schedule, seasons).select(*MEETING).distinct()
-    return with_meeting(stored, "commence_time").join(meetings, MEETING).select("event_id")
+    keyed = with_meeting(stored, "commence_time").select("event_id", *MEETING)
+    return lookup_join(keyed, meetings, MEETING, "left_semi").select("event_id")
 
 
 def affected_events(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from windrun.functions.quotes import first_market_quote, is_full_quote
 from windrun.functions.wind import wind_into
-from windrun.sources.workspace import checkpoint
+from windrun.operators.joins import lookup_join
+from windrun.sources.workspace import materialize
 from windrun.stages.local_weather import START, weather_around
 from windrun.stages.matching import attach_nearest_event
 from windrun.stages.odds import attach_american_quote
@@ -57,15 +58,14 @@ def screen_games(
     listings = flat_listings(schedule).select(
         "listing_id", "game_pk", *START, "home_team", "away_team", "home_score", "away_score"
     )
-    # The as-of join reads its games twice; this keeps the nearest-start join from running twice.
-    games = checkpoint(attach_nearest_event(listings, events).distinct())
-    quote = F.struct(
-        F.expr("bookmakers IS NULL AS failed"), first_market_quote("bookmakers").alias("market")
-    )
+    # Stored, because the joins below each read the games again for their keys.
+    games = materialize(attach_nearest_event(listings, events).distinct(), "identified")
+    quote = F.struct(F.expr("bookmakers IS NULL AS failed"), first_market_quote("bookmakers").alias("market"))
+    quoted = attach_american_quote(games.select("listing_id", "event_id", "game_date"), odds, quote)
     bearings = stadiums.selectExpr("stadium_id", "compass_bearing", "true AS known_stadium")
     joined = (
-        attach_american_quote(join_venues(games, bearings), odds, quote)
-        .join(weather_around(listings, weather), START, "left")
+        join_venues(lookup_join(games, weather_around(games, weather), START), bearings)
+        .join(quoted.select("listing_id", "snapshot_ts", "quote"), "listing_id")
         .withColumns(
             {
                 "total_runs": F.expr("home_score + away_score"),

@@ -7,7 +7,7 @@ from windrun.functions.times import floor_hour, parse_hour_text
 from windrun.functions.wind import circular_direction, wind_along, wind_category
 from windrun.operators.columns import computed_once
 from windrun.operators.dedupe import keep_latest
-from windrun.operators.joins import left_join_where, thin_out
+from windrun.operators.joins import lookup_where, thin_out
 from windrun.sources.schemas import HOURLY_LISTS, WEATHER_COLUMNS
 
 # Weights of the hour in which a game starts and of the hours after it.
@@ -124,7 +124,7 @@ def add_weather(
     With `circular_wind`, 350° and 10° average to 0° instead of 180°.
     """
     bare = with_start_hour(games.drop(*WEATHER_COLUMNS, "circular_dir"), "commence_time")
-    joined = left_join_where(bare, slots.drop("readings"), SLOT, eligible).drop("start_hour")
+    joined = lookup_where(bare, slots.drop("readings"), SLOT, eligible).drop("start_hour")
     if circular_wind:
         joined = joined.withColumn("wind_dir", F.col("circular_dir"))
     return classify_wind(joined)

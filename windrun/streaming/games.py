@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrun.operators.columns import ensure_columns, union_all
 from windrun.operators.dedupe import keep_earliest
-from windrun.operators.joins import thin_out
+from windrun.operators.joins import lookup_join, thin_out
 from windrun.parallel import run_concurrently
 from windrun.plans.picks import saved_forests, score_slate
 from windrun.reports.weather import by_wind, drop_pushes
@@ -59,7 +59,7 @@ def stream_game_weather(spark: SparkSession, data_dir: str, output_dir: str | No
     listings = materialize(weather.with_start_hour(starts, "game_date").drop("game_date"), "listings")
 
     def apply(changed_slots: DataFrame) -> None:
-        table.upsert(changed_slots.join(listings, weather.SLOT))
+        table.upsert(lookup_join(listings, changed_slots, weather.SLOT, "inner"))
 
     needed = weather.needed_hours(listings).select(*weather.READING)
     entries = weather.hourly_entries(table_stream(output, data_dir, "weather_hourly"))
@@ -92,16 +92,16 @@ def stream_final_boxscores(spark: SparkSession, data_dir: str, output_dir: str |
     def apply(batch: DataFrame) -> None:
         with cached(batch):
             responses = batch.where("listing_id IS NULL").drop("listing_id", "stadium_id")
-            new_scores, _ = run_concurrently(
+            run_concurrently(
                 spark,
                 lambda: scores.upsert(boxscores.latest_usable(responses)),
                 lambda: quarantine.upsert(boxscores.unusable(responses)),
             )
-            waiting = paired.read().select(*_FINISHED).join(new_scores, "game_pk", "left_semi")
+            touched = batch.select("game_pk").distinct()
+            waiting = lookup_join(paired.read().select(*_FINISHED), touched, ["game_pk"], "left_semi")
             arrived = batch.where("listing_id IS NOT NULL").select(*_FINISHED)
             affected = union_all([waiting, arrived]).distinct()
-            known = scores.read(matching=batch.select("game_pk").distinct())
-            paired.upsert(affected.join(known, "game_pk", "left"))
+            paired.upsert(lookup_join(affected, scores.read(matching=touched), ["game_pk"]))
 
     listings = schedule.flat_listings(table_stream(output, data_dir, "schedule_games"))
     finished = listings.where("status_code = 'F'").select(*_FINISHED)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.operators.dedupe import keep_latest
-from windrun.operators.joins import lookup_join
 from windrun.plans.inputs import stored_events
 from windrun.reports import markets
 from windrun.reports.markets import SNAPSHOT
@@ -79,16 +78,15 @@ def stream_line_moves(
     def apply(batch: DataFrame) -> None:
         arrived = lines.upsert(keep_latest(batch, SNAPSHOT, ["response_id"]))
         touched = arrived.groupBy("event_id").agg(F.expr("min(snapshot_ts) AS since"))
-
-        def of_touched_events(table: KeyedTable) -> DataFrame:
-            return lookup_join(table.read(touched.select("event_id")), touched, ["event_id"], "inner")
-
         # Of the lines before `since` only the last matters, as the first new one's predecessor.
-        history = of_touched_events(lines).where("total_line IS NOT NULL")
+        history = lines.read(touched).where("total_line IS NOT NULL")
         placed = history.selectExpr("*", "IF(snapshot_ts >= since, snapshot_ts, NULL) AS place")
-        recent = keep_latest(placed, ["event_id", "place"], ["snapshot_ts"])
-        outdated = of_touched_events(alerts).where("snapshot_ts >= since")
-        alerts.upsert(markets.line_jumps(recent, runs), removed=outdated)
+        due = markets.line_jumps(keep_latest(placed, ["event_id", "place"], ["snapshot_ts"]), runs)
+
+        alert = "struct(previous_ts, previous_line, total_line)"
+        raised = alerts.read(touched).where("snapshot_ts >= since").selectExpr(*SNAPSHOT, f"{alert} AS raised")
+        corrections = due.join(raised, SNAPSHOT, "full").where(f"NOT {alert} <=> raised")
+        alerts.upsert(corrections, remove_where="total_line IS NULL")
 
     stream = markets.snapshot_lines(table_stream(output, data_dir, "odds_snapshots"))
     for_each_batch(stream, output, apply)
