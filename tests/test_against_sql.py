@@ -49,6 +49,7 @@ STATEMENTS = {
     steps.enrichment_cap: steps_sql.CAPPED_ENRICHMENT,
     chain.game_table_build: chain_sql.GAME_TABLE,
     chain.feeds_to_wind_report: chain_sql.WIND_REPORT,
+    chain.feeds_to_game_sheet: chain_sql.GAME_SHEET,
     chain.stage_audit: chain_sql.STAGE_COUNTS,
     chain.game_table_refresh: chain_sql.REFRESHED_GAMES,
     listings.odds_by_start_time: listings_sql.ODDS_BY_START,

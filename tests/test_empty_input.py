@@ -1,14 +1,13 @@
 """Tables without rows give results without rows, not errors."""
 
-import pytest
-
 from windrun.cli import find_jobs
+from windrun.parallel import map_concurrently
 
-JOBS = {name: job for name, job in find_jobs().items() if name != "import_feed"}
 # These report their counts even when all of them are zero.
 FIXED_ROWS = {"stage_audit": 12, "runs_regressor_evaluate": 1}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_survives_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_every_job_survives_empty_tables(spark, empty_dir):
+    jobs = {name: job for name, job in find_jobs().items() if name != "import_feed"}
+    rows = map_concurrently(spark, lambda name: len(jobs[name](spark, empty_dir).collect()), jobs)
+    assert rows == dict.fromkeys(jobs, 0) | FIXED_ROWS

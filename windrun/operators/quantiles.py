@@ -2,7 +2,7 @@
 
 Spark's `percentile` holds all distinct values of a group in one buffer. Here each pass counts the
 values per bin, and the next pass looks only into the bins that hold a wanted rank. A pass is a scan
-with a small aggregation. Two are usual, and each further one narrows the search 2,048 times.
+with a small aggregation. Each narrows the search 2,048 times, so two are usual and six the most.
 """
 
 import math
@@ -79,8 +79,9 @@ def exact_quantiles(
 
 
 def _outline(values: DataFrame) -> dict[Series, list[_Span]]:
-    """The first pass. Bins grow with magnitude, so they cover any range without knowing it."""
-    bins = _count_bins(values, ["group", "name"], "signum(value) * rint(64 * log1p(abs(value)))")
+    """The first pass. Each bin is 1.6% wide, so they cover any range without knowing it."""
+    # The logarithm of a double is above -745, so adding 746 keeps negative values' bins below 0.
+    bins = _count_bins(values, ["group", "name"], "IF(value = 0, 0, signum(value) * rint(64 * (ln(abs(value)) + 746)))")
     return {series: _spans(series, 0, rows) for series, rows in bins.items()}
 
 

@@ -27,37 +27,57 @@ def snapshot_day_coverage(
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
 ) -> DataFrame:
-    """Show for every league and day whether a fresh event snapshot exists."""
+    """Find the days on which the event backfill has nothing good to go on.
+
+    One row per league and day: the snapshot in force at midnight is `fresh`, `stale` (a day old or more),
+    `failed`, or there is `none`.
+    """
     return events.day_coverage(read_table(spark, data_dir, "event_snapshots"), first_season, end_date)
 
 
 def event_start_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each event's announced start, revealing reschedules that the master list hides."""
+    """Trace reschedules, which the master list hides by keeping each event as first seen.
+
+    One row per event and stretch of snapshots that announce the same start, with whether the master agrees.
+    """
     return events.start_history(*read_tables(spark, data_dir, "event_snapshots", "event_master"))
 
 
 def match_nearest_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match events to games by nearest start and show where feed order picks another game."""
+    """Find the events that matching by feed order gives the wrong game of a double-header.
+
+    One row per stored event, with the candidate that starts nearest to it and whether that is the first one
+    listed.
+    """
     schedule = read_table(spark, data_dir, "schedule_games")
     return matching.compare_with_nearest(stored_events(spark, data_dir), schedule)
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that schedule, linescore and box score agree on each finished game."""
+    """Catch doubtful scores before bets are settled on them.
+
+    One row per finished listing, with its runs by schedule, linescore and box score, and a `finding`:
+    `agreed`, `incomplete` or `mismatch`.
+    """
     return quality.reconcile_scores(*read_tables(spark, data_dir, "schedule_games", "boxscores"))
 
 
 def empty_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile how well each odds and weather column is filled per stadium."""
+    """Find stadiums for which a feed delivers nothing, or always the same value.
+
+    One row per stadium and odds, weather or bearing column of the sheet, with its filled rows and distinct
+    values.
+    """
     return quality.column_fill(venues.locate(*read_tables(spark, data_dir, "game_sheet", "stadiums")))
 
 
 def duplicate_group_audit(
     spark: SparkSession, data_dir: str, *, compared: Sequence[str] = COMPARED_COLUMNS
 ) -> DataFrame:
-    """List each group of model rows with identical features, and whether it spans both splits.
+    """Find games that the runs model sees more than once.
 
-    Unlike the list of pairs this stays linear in the games, however large a group is.
+    One row per group of rows that agree on the `compared` columns. `leaks` marks a group with rows in both
+    train and test, which flatters the test error. Unlike the list of pairs this stays linear in the games.
     """
     groups = duplicates.summarize_groups(
         _model_rows(spark, data_dir, compared),
@@ -77,7 +97,11 @@ def duplicate_row_audit(
     *,
     compared: Sequence[str] = COMPARED_COLUMNS,
 ) -> DataFrame:
-    """Find every pair of model rows with identical features, within and across the splits."""
+    """List every pair of games that agree on the `compared` columns, with their splits.
+
+    A group of k copies gives k(k-1)/2 rows, so look at `duplicate_group_audit` first. Writes
+    `duplicate_pairs` if there are any.
+    """
     output = JobOutput(spark, output_dir, "duplicate_row_audit")
     members = _duplicate_rows(output, data_dir, compared)
     pairs = duplicates.spell_out_pairs(members, "event_id").selectExpr(
@@ -99,7 +123,10 @@ def duplicate_pairs_side_by_side(
     *,
     compared: Sequence[str] = COMPARED_COLUMNS,
 ) -> DataFrame:
-    """Lay out each duplicate pair with both games' values, one row per compared feature."""
+    """Show the values on which the games of each duplicate pair agree.
+
+    One row per pair and compared column, which must be numeric. Writes `duplicate_pair_values`.
+    """
     output = JobOutput(spark, output_dir, "duplicate_pairs_side_by_side")
     pairs = duplicates.spell_out_pairs(_duplicate_rows(output, data_dir, compared), "event_id")
     laid_out = duplicates.side_by_side(pairs, compared).selectExpr(

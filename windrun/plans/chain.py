@@ -12,7 +12,7 @@ from windrun.parallel import map_concurrently
 from windrun.reports import weather as weather_reports
 from windrun.sources import files
 from windrun.sources.output import JobOutput
-from windrun.sources.schemas import EVENT_MASTER, GAME_TABLE
+from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, GAME_TABLE
 from windrun.sources.tables import describe_tables, read_or_empty, read_table, require_columns, table_path
 from windrun.sources.versions import KeyedTable
 from windrun.sources.workspace import materialize
@@ -107,7 +107,11 @@ def game_table_build(
 ) -> DataFrame:
     """Build the game table from the feeds: backfill, match, locate, price and add weather.
 
-    Each stage is stored. A run over unchanged feeds picks up after the last stage that finished.
+    One row per event, none dropped; only usable games of the odds era get odds and weather. Writes
+    `game_table` by segment and era, after checking that no event occurs twice.
+
+    Each stage is stored under `stages`. A run over unchanged feeds picks up after the last stage that
+    finished.
     """
     output = JobOutput(spark, output_dir, "game_table_build")
     feeds = Feeds.read(spark, data_dir)
@@ -133,7 +137,11 @@ def feeds_to_wind_report(
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
 ) -> DataFrame:
-    """From the feeds: how often do games go Over in a headwind, a tailwind and a crosswind?"""
+    """Go straight from the feeds to how often games go Over in each kind of wind.
+
+    One row per segment and wind category, pushes left out. `over_rate` counts games without a line as not
+    Over, and `decided_over_rate` leaves them out. Writes `wind_report`.
+    """
     output = JobOutput(spark, output_dir, "feeds_to_wind_report")
     feeds = Feeds.read(spark, data_dir)
     located = feeds.locate(feeds.stored_master(first_season, end_date))
@@ -147,6 +155,28 @@ def feeds_to_wind_report(
     return written
 
 
+def feeds_to_game_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_season: int = events.FIRST_SEASON,
+    end_date: date = events.END_DATE,
+) -> DataFrame:
+    """Make the game sheet that reports and models read from the feeds.
+
+    One row per usable game of the odds era. Writes `game_sheet.parquet`, so the output folder can serve as
+    a data folder once it also holds the stadiums.
+    """
+    output = JobOutput(spark, output_dir, "feeds_to_game_sheet")
+    feeds = Feeds.read(spark, data_dir)
+    built = feeds.game_rows(feeds.stored_master(first_season, end_date))
+    sheet = built.where(games.IS_ENRICHED).select(*GAME_SHEET)
+    written = output.write(output.measure(sheet, games="count(*)"), "game_sheet.parquet")
+    output.report()
+    return written
+
+
 def stage_audit(
     spark: SparkSession,
     data_dir: str,
@@ -155,7 +185,11 @@ def stage_audit(
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
 ) -> DataFrame:
-    """Count what each stage of the chain keeps, drops and leaves incomplete."""
+    """Account for every event on its way through the chain, to see where games are lost.
+
+    Twelve counts, from stored and new events to usable games that still lack odds or weather. Writes
+    `stage_audit`.
+    """
     feeds = Feeds.read(spark, data_dir)
     built = feeds.game_rows(feeds.stored_master(first_season, end_date))
     return JobOutput(spark, output_dir, "stage_audit").write(games.stage_counts(built), "stage_audit")
@@ -170,7 +204,11 @@ def game_table_refresh(
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
 ) -> DataFrame:
-    """Bring the stored game table up to date, rebuilding only the events that new responses affect.
+    """Bring the stored game table up to date without rebuilding it.
+
+    Only events that newly landed responses can change are built again, and those that a late snapshot
+    displaces are removed. Rows and reading progress are committed together. Corrections to the schedule or
+    the stadium list need a full build.
 
     Where no table is stored yet, one is first built from the responses that landed before
     `first_load_before`. Returns every event and whether this run inserted or updated it.

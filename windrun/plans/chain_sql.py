@@ -16,6 +16,13 @@ SELECT event_id, sport_key, sport_title, commence_time, home_team, away_team, ga
     segment, era
 FROM built"""
 
+GAME_SHEET = f"""
+WITH {BUILT}
+SELECT event_id, sport_key, commence_time, home_team, away_team, game_pk, home_score, away_score, stadium_id,
+    {ODDS}, {WEATHER}
+FROM built WHERE era = 'new' AND segment != 'Extras'
+"""
+
 WIND_REPORT = f"""
 WITH {BUILT}
 SELECT segment, wind_category, count(*) AS games, {OVER_MEASURES},

@@ -12,28 +12,46 @@ from windrun.sources.tables import read_table
 
 
 def baseline_pick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge a stadium-average forecast by the models' measures, as the mark they must beat."""
+    """Set the mark that the models must beat: forecasting a stadium's mean runs of earlier years.
+
+    One row per segment, with the same measures as `runs_regressor_evaluate`.
+    """
     picks = stadium_average_picks(sheet_games(spark, data_dir))
     return metrics.forecast_metrics(picks, ["segment"], "weight")
 
 
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the stadium-average forecast's picks against the results, per segment and season."""
+    """Show which way the stadium-average forecast errs, and whether that changes over time.
+
+    Per segment and season, the actual Unders and Overs by how they were picked.
+    """
     picks = stadium_average_picks(sheet_games(spark, data_dir))
     return metrics.confusion_matrix(picks, ["segment", "season"], "weight")
 
 
 def over_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the curve from a forecast's margin to a chance of Over, and compare it with the fixed one."""
+    """Check whether a margin over the line is turned into too confident a chance of Over.
+
+    Per segment, the logistic curve that fits the stadium-average forecast best, and its Brier score beside
+    that of the fixed curve.
+    """
     return calibrate(stadium_average_picks(sheet_games(spark, data_dir)), "segment", "weight")
 
 
 def team_park_run_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate how much each stadium adds to scoring from how much the teams playing there add."""
+    """Tell a stadium that favours hitters from one that merely hosts good ones.
+
+    One row per team and per stadium, with its mean runs per side as observed and as adjusted by a ridge
+    regression on both.
+    """
     return team_and_stadium_effects(read_table(spark, data_dir, "game_sheet"))
 
 
 def bootstrap_wind_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 95% intervals on each wind category's mean differential and Over rate."""
+    """Tell a real wind effect from chance, with 95% bootstrap intervals.
+
+    Per segment and wind category, the decided games' mean differential and Over rate with their bounds. The
+    draws are seeded.
+    """
     decided = "outcome IN ('Over', 'Under') AND wind_category IS NOT NULL"
     return bootstrap_intervals(sheet_games(spark, data_dir).where(decided), ["segment", "wind_category"])

@@ -30,7 +30,12 @@ READINGS_TABLE = {
 def event_feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:
-    """Read event responses into a table of entries with parsed starts and normalised names."""
+    """Flatten event responses into one typed row per list entry.
+
+    Each entry gets its start in UTC and team names in the form that matching compares. A response delivered
+    twice counts once; entries without an id stay. Writes `event_entries`, and the lines that could not be
+    parsed beside it.
+    """
     output = JobOutput(spark, output_dir, "event_feed_ingest")
     feed = _landed_feed(output, data_dir, "event_snapshots", landing_dir)
     return _write_parsed(output, feed, events.typed_entries(feed.rows), "event_entries")
@@ -39,7 +44,13 @@ def event_feed_ingest(
 def odds_feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:
-    """Read odds responses into a table of totals outcomes with feed positions and decimal prices."""
+    """Flatten odds responses into one row per outcome of a totals market.
+
+    Rows keep their positions in the nested lists, because feed order decides which quote is used, and
+    American prices are also given as decimal odds. A response without totals keeps one row at positions -1,
+    so that a withdrawn market stays visible. Writes `odds_outcomes`, and the lines that could not be parsed
+    beside it.
+    """
     output = JobOutput(spark, output_dir, "odds_feed_ingest")
     feed = _landed_feed(output, data_dir, "odds_snapshots", landing_dir)
     return _write_parsed(output, feed, odds.outcomes_table(feed.rows), "odds_outcomes")
@@ -55,7 +66,11 @@ def schedule_feed_ingest(
     stadium_ids: Sequence[int] | None = None,
     scored_only: bool = False,
 ) -> DataFrame:
-    """Read schedule pages into a table of regular-season results in feed order."""
+    """Flatten schedule pages into one row per regular-season listing.
+
+    `meeting_no` tells the games of a double-header apart. Unplayed games stay unless `scored_only` is set.
+    Writes `schedule_results` by season, and the lines that could not be parsed beside it.
+    """
     output = JobOutput(spark, output_dir, "schedule_feed_ingest")
     feed = _landed_feed(output, data_dir, "schedule_games", landing_dir)
     listings = schedule.filter_schedule(feed.rows, schedule.REGULAR_SEASON, seasons, stadium_ids, scored_only)
@@ -77,7 +92,11 @@ def import_feed(spark: SparkSession, data_dir: str, *, feed: str, landing_dir: s
 
 
 def boxscore_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse raw box scores into one typed row per game and quarantine unusable responses."""
+    """Parse raw box scores into one row of batting, pitching and crowd figures per game.
+
+    A game's last usable response wins whole, so a later error page never wipes out good figures. Writes
+    `game_boxscores`, and each unusable response with its reason to `game_boxscores_quarantine`.
+    """
     output = JobOutput(spark, output_dir, "boxscore_ingest")
     with cached(boxscores.parse_responses(read_table(spark, data_dir, "boxscores"))) as parsed:
         games = boxscores.with_defaults(boxscores.latest_usable(parsed))
@@ -91,9 +110,11 @@ def boxscore_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def weather_readings_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
-    """Merge overlapping weather responses into a stored table with one reading per stadium-hour.
+    """Keep a stored table with one weather reading per stadium and hour.
 
-    The responses are loaded as `batches` equal ranges of response ids, each committed on its own.
+    Responses overlap and get revised; the highest `response_id` wins whole, whenever it is loaded. They are
+    committed in `batches` ranges of ids, so a stop loses one batch at most. Reports failed responses and
+    unreadable hours.
     """
     output = JobOutput(spark, output_dir, "weather_readings_upsert")
     responses = read_table(spark, data_dir, "weather_hourly")
@@ -115,17 +136,28 @@ def readings_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def local_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the metric, local-clock weather feed into readings in UTC, °F and mph."""
+    """Put the metric, local-clock weather feed on the same footing as the main one.
+
+    One row per stadium and UTC time, in °F and mph, from the latest response that has it. A response
+    without an offset cannot be placed in time and gives nothing.
+    """
     return local_weather.local_readings(read_table(spark, data_dir, "weather_local"))
 
 
 def game_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten every listing into basics, teams, status, linescore, weather and pitcher decisions."""
+    """Flatten each listing's teams, status, linescore, weather and pitchers into one row.
+
+    Missing fields get defaults, but only inside a block that is present: a game without a linescore has
+    null scores, not 0.
+    """
     return schedule.listing_details(read_table(spark, data_dir, "schedule_games"))
 
 
 def venue_catalog(spark: SparkSession, data_dir: str, *, stadium_id: int | None = None) -> DataFrame:
-    """Flatten the venue feed and show which venues the hand-kept stadium list lacks."""
+    """List the venue feed's entries, flagging those that the stadium list lacks.
+
+    Games at such a venue have no bearing or roof and end up in `Extras` until someone adds it.
+    """
     feed, stadiums = read_tables(spark, data_dir, "venue_feed", "stadiums")
     if stadium_id is not None:
         feed = feed.where(F.col("stadium_id") == stadium_id)
@@ -133,7 +165,10 @@ def venue_catalog(spark: SparkSession, data_dir: str, *, stadium_id: int | None
 
 
 def venue_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the venues by name, for looking up a stadium's id."""
+    """List the venues alphabetically, to look up the id that other jobs ask for.
+
+    One numbered row per feed entry, with gaps spelled out and long names cut for display.
+    """
     return venues.directory(read_table(spark, data_dir, "venue_feed"))
 
 

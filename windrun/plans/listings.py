@@ -19,7 +19,12 @@ log = logging.getLogger(__name__)
 def odds_by_start_time(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, same_teams: bool = False
 ) -> DataFrame:
-    """Add a line and a decimal Over price to finished games, finding events by start time alone."""
+    """Price finished games from the schedule's side, without a master list.
+
+    A game's event is the first with the same start in its league's latest snapshot, and its quote the first
+    Over of that event's last American snapshot, as decimal odds. Games that cannot be priced stay, with a
+    `skip_reason`. Writes `games_with_odds`.
+    """
     output = JobOutput(spark, output_dir, "odds_by_start_time")
     listings, snapshots, quotes = read_tables(
         spark, data_dir, "schedule_games", "event_snapshots", "odds_snapshots"
@@ -44,9 +49,12 @@ def one_shot_game_table(
     seasons: Sequence[int] = strict.SEASONS,
     stadium_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Build the strict table of scored games with a full American quote and weather at the start.
+    """Build a table without gaps: only scored games with a full quote and weather.
+
+    It uses the first totals market of the last American snapshot, and the local weather feed within an hour
+    of the start. `one_shot_reject_reasons` explains every game that is missing.
 
-    The stored table leaves out columns without any value. If that would take away the runs or the
+    Writes `strict_games` without the columns that hold no value. If that would take away the runs or the
     line, nothing is written and the report holds an error.
     """
     output = JobOutput(spark, output_dir, "one_shot_game_table")
@@ -78,7 +86,11 @@ def one_shot_reject_reasons(
     seasons: Sequence[int] = strict.SEASONS,
     stadium_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Name the first reason why each scheduled game is missing from the strict table."""
+    """Explain each regular-season listing that `one_shot_game_table` leaves out.
+
+    `reason` is the first thing found wanting, from the stadium to the weather. Writes
+    `strict_games_quarantine` by reason.
+    """
     output = JobOutput(spark, output_dir, "one_shot_reject_reasons")
     rejected = _screened_games(spark, data_dir, seasons, stadium_ids).where("reason IS NOT NULL")
     reasons = [*strict.GAME_FAULTS, *strict.ODDS_FAULTS, *strict.WEATHER_FAULTS]
@@ -92,14 +104,22 @@ def one_shot_reject_reasons(
 
 
 def band_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the weather within an hour of each listing's start."""
+    """Describe the weather from an hour before each listing's start to an hour after.
+
+    One row per listing with readings: plain means, the wind direction averaged on the circle, and the
+    commonest condition code.
+    """
     listings, responses = read_tables(spark, data_dir, "schedule_games", "weather_local")
     bands = local_weather.weather_around(schedule.flat_listings(listings), responses)
     return lookup_join(schedule.listed_starts(listings), bands, local_weather.START, "inner").drop(*local_weather.START)
 
 
 def weather_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stadium time ranges to fetch again because scheduled games lack usable readings."""
+    """Tell the collector which hours of weather to fetch again.
+
+    One row per stadium and unbroken run of hours that some listing needs and that lack temperature or wind,
+    with the number of listings waiting for it.
+    """
     listings, stadiums, responses = read_tables(
         spark, data_dir, "schedule_games", "stadiums", "weather_hourly"
     )

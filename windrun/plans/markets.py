@@ -10,19 +10,30 @@ from windrun.stages.odds import compare_quote_rules
 
 
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise how each event's totals line moved from its first snapshot to the start."""
+    """Show how far and how often the market changed its mind before each event.
+
+    One row per stored event with a line: its opening, last, lowest, highest and time-weighted line, and the
+    number of moves.
+    """
     odds = read_table(spark, data_dir, "odds_snapshots")
     return reports.line_movement(stored_events(spark, data_dir), odds)
 
 
 def closing_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare all bookmakers at each event's start: the consensus line and the best prices on it."""
+    """Find the line that most bookmakers closed on, and who paid most for it.
+
+    One row per stored event, from its last decimal snapshot before the start, with the median line and the
+    spread between bookmakers.
+    """
     odds = read_table(spark, data_dir, "odds_snapshots")
     return reports.consensus(reports.closing_books(stored_events(spark, data_dir), odds))
 
 
 def bookmaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each bookmaker's closing lines per season by margin, bias and error."""
+    """Show which bookmakers are sharp, which lean one way and which are cheap.
+
+    Per bookmaker and season, its closing lines against the runs scored, and the margin in its prices.
+    """
     events = stored_events(spark, data_dir)
     closing = reports.closing_books(events, read_table(spark, data_dir, "odds_snapshots"))
     matched = match_games(events, read_table(spark, data_dir, "schedule_games"))
@@ -30,15 +41,27 @@ def bookmaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bookmaker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many events each bookmaker quotes totals for, per month and overall."""
+    """Estimate how many events each bookmaker offers totals on, to see who can be relied on.
+
+    One row per bookmaker and month, and one for `ALL`. Counts are exact up to 8,192 and about 1% off
+    beyond.
+    """
     return reports.approx_coverage(read_table(spark, data_dir, "odds_snapshots"))
 
 
 def quote_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each snapshot's quote by all three rules in use and show where they disagree."""
+    """Show how much the choice of quote rule matters.
+
+    One row per odds response, with the quotes that `price_games`, `odds_by_start_time` and
+    `one_shot_game_table` would each take from it.
+    """
     return compare_quote_rules(read_table(spark, data_dir, "odds_snapshots"))
 
 
 def wind_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the profit of betting with strong winds, beside always betting Over or Under."""
+    """Replay betting Over in strong tailwinds and Under in strong headwinds at open-air games.
+
+    One row per strategy and day, with running profit and drawdown on stakes of 100. Always Over and always
+    Under are there for comparison.
+    """
     return reports.wind_backtest(sheet_games(spark, data_dir))

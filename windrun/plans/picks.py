@@ -26,9 +26,10 @@ PICK_COLUMNS = ("slate_row", "event_id", "segment", "p_over", "pick")
 def classifier_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, removed: Sequence[str] = ()
 ) -> DataFrame:
-    """Build each segment's labelled, median-filled and indicator-encoded table for the forest.
+    """Show the decided games as a segment's forest sees them.
 
-    The run report holds each segment's ordered feature list.
+    One row per game that went Over or Under, with nulls filled by the segment's medians and its set
+    indicators listed by name. The run report holds each segment's ordered feature list.
     """
     games = _labelled_games(spark, data_dir)
     encodings = forest.pick_encodings(games, "segment", removed)
@@ -40,7 +41,11 @@ def classifier_features(
 
 
 def align_upcoming_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give upcoming games their segment's training features, with 0 for whatever is missing."""
+    """Put upcoming games into the shape of `classifier_features`, for a model kept elsewhere.
+
+    Levels that training never saw set no indicator. Missing numbers become 0, and `zero_filled` counts
+    them.
+    """
     levels = fit_levels(_labelled_games(spark, data_dir), PICK_CATEGORIES, "segment")
     encodings = {
         segment: replace(blank_encoding(PICK_NUMERIC), levels=known).without_first_levels()
@@ -53,7 +58,10 @@ def align_upcoming_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each segment's decided games 90/10, keeping the balance of Over and Under."""
+    """Choose the tenth of each segment's Overs and Unders on which the forests are tested.
+
+    The draw is seeded and depends only on the event ids.
+    """
     return _split(_labelled_games(spark, data_dir)).selectExpr(
         "event_id",
         "segment",
@@ -67,7 +75,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_train_evaluate(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, *, removed: Sequence[str] = ()
 ) -> DataFrame:
-    """Train, save and evaluate one Over/Under forest per segment, against a majority baseline."""
+    """Train and save one Over/Under forest per segment, and test it on held-out games.
+
+    Medians and levels are fitted on the train rows too. One row per segment, with accuracy and Brier score
+    beside always picking the commoner result. The run report ranks the features.
+    """
     games = _training_games(spark, data_dir)
     forests = _train_and_save(games, JobOutput(spark, model_dir, "forest_train_evaluate"), removed)
     return forest.evaluate_picks(forest.score_games(games, forests, "segment"), "segment").select(
@@ -84,16 +96,21 @@ def forest_train_evaluate(
 
 
 def forest_score_upcoming(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Add a pick and its probability to every upcoming game, from the saved forests.
+    """Pick Over or Under for every upcoming game with its segment's saved forest.
 
-    Where `model_dir` holds no forests yet, they are trained and saved first.
+    Gaps are filled with the saved medians, so a game's pick does not depend on the rest of the slate. Where
+    `model_dir` holds no forests yet, they are trained and saved first.
     """
     forests = saved_forests(spark, data_dir, model_dir)
     return score_slate(read_table(spark, data_dir, "upcoming_games"), data_dir, forests)
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Rank all features of each segment's forest: the saved one, or else one trained now."""
+    """Show what each segment's forest relies on.
+
+    One row per feature, ranked by its share of the impurity reduction. Without saved forests in
+    `model_dir`, they are trained for the purpose.
+    """
     forests = forest.load_forests(spark, model_dir) if model_dir else None
     if forests is None:
         forests = forest.train_forests(_training_games(spark, data_dir), "segment")
@@ -101,7 +118,11 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, model_dir: st
 
 
 def walk_forward_forest(spark: SparkSession, data_dir: str, *, removed: Sequence[str] = ()) -> DataFrame:
-    """Train on earlier seasons, bet the next one and count the profit, season by season."""
+    """Test the forests without hindsight: train on past seasons and bet on the next.
+
+    One row per segment and season that has earlier ones, with accuracy and the profit of staking 100 on
+    every pick.
+    """
     columns = ("segment", "commence_time", "under_odds", *forest.MODEL_INPUT)
     games = materialize(_labelled_games(spark, data_dir).select(*columns), "labelled")
     folds = forest.walk_forward_folds(games)

@@ -31,7 +31,11 @@ ENCODING_NOTE = "runs_encoding.json"
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the runs model's calendar, wind and orientation features, unscaled."""
+    """Show the usable games as the runs model sees them, before filling and scaling.
+
+    Month, weekday, wind and the field's orientation are turned into components, so that nearby angles get
+    nearby values.
+    """
     return runs_features(sheet_games(spark, data_dir)).select(
         "event_id", *RUNS_NUMERIC, "stadium_id", "is_indoor", "precip_flag", "total_runs"
     )
@@ -40,10 +44,11 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_feature_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, with_differential: bool = False
 ) -> DataFrame:
-    """Write the runs model's train and test tables: split 80/20, filled, scaled and encoded.
+    """Write the runs model's `train` and `test` tables: split 80/20, filled, scaled and encoded.
 
-    Only the test table carries the odds. The differential gives away the target, so it is no
-    feature unless `with_differential` asks for it.
+    Medians, means and deviations come from the train rows and are kept beside the tables. Only the test
+    table carries the odds. The differential gives away the target, so it is no feature unless
+    `with_differential` asks for it.
     """
     games, encoding = _fitted_split(spark, data_dir, with_differential)
     _write_split(games, encoding, JobOutput(spark, output_dir, "regression_feature_split"))
@@ -54,7 +59,11 @@ def regression_feature_split(
 
 
 def normalized_game_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all games filled, standardised and indicator-encoded, target and odds included."""
+    """Write all usable games on one scale, for exploring them in other tools.
+
+    Every number, runs and odds included, is filled with its median and standardised. Writes
+    `normalized_games` with a 0/1 column per level.
+    """
     output = JobOutput(spark, output_dir, "normalized_game_table")
     games = runs_features(sheet_games(spark, data_dir)).fillna({"sportbook": "nan"})
     encoding = fit_standardized(games, NORMALIZED_NUMERIC, sorted([*RUNS_CATEGORIES, "sportbook"]))
@@ -70,7 +79,8 @@ def runs_regressor_evaluate(
 ) -> DataFrame:
     """Train and save the runs model, and judge it on test games as a forecast and as picks.
 
-    `split_dir` is the output of `regression_feature_split`. Without it the split is written first.
+    One row: its errors beside always predicting the train mean, then its picks against the line.
+    `split_dir` is the output of `regression_feature_split`; without it the split is written first.
     """
     output = JobOutput(spark, model_dir, "runs_regressor_evaluate")
     if split_dir is None:
@@ -99,7 +109,11 @@ def runs_regressor_evaluate(
 
 
 def runs_regressor_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Give every game the runs model's forecast, its pick against the line and a chance of Over."""
+    """Train and save the runs model, and give its forecast for every game.
+
+    Games with a line also get a pick and a chance of Over. `split` tells which games the model learned
+    from.
+    """
     vectors, model = _train_and_save(spark, data_dir, model_dir)
     return metrics.picks_against_line(model.predict(vectors)).select(
         "event_id",
@@ -114,7 +128,11 @@ def runs_regressor_predictions(spark: SparkSession, data_dir: str, model_dir: st
 
 
 def regressor_early_stopping(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train the runs model until held-out error stops improving, and return its learning curve."""
+    """Train and save the runs model, and return its learning curve.
+
+    One row per tree, up to 100, ending with the fifth in a row that does not lower the held-out error. The
+    model is kept as it was at `is_best`.
+    """
     _, model = _train_and_save(spark, data_dir, model_dir)
     return model.curve_table(spark)
 

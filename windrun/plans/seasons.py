@@ -25,10 +25,10 @@ def venue_season_export(
     stadium_id: str | int | None = None,
     season: str | int | None = None,
 ) -> DataFrame:
-    """Export final games, full statistics, a summary and stadium facts per venue and season.
+    """Export a season report for every venue: final games, full statistics, summary and facts.
 
-    A run for one stadium or season replaces only that part of the export. Returns the row counts
-    of what this run wrote.
+    A run for one stadium or season replaces only that part of the export. Read the tables with
+    `season_export`. Returns the row counts of what this run wrote.
     """
     schedule, feed, boxscores = read_tables(spark, data_dir, *_SOURCES)
     part = _validated_slice(feed, stadium_id, season)
@@ -58,32 +58,49 @@ def season_export(spark: SparkSession, output_dir: str) -> SlicedTables:
 
 
 def season_full_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every competitive listing's details beside the box score of its game, if it finished."""
+    """Set every competitive listing's details beside the box score of its game.
+
+    Only listings with status `F` and a usable box score have the figures; the others keep nulls.
+    """
     schedule, feed, boxscores = read_tables(spark, data_dir, *_SOURCES)
     return reports.full_stats(reports.season_listings(schedule, feed), boxscores)
 
 
 def season_final_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List finished games with scores and total runs, and blank columns for later wind and odds."""
+    """List each venue's finished games as a worksheet for adding wind and odds.
+
+    Scores come from the linescore. The wind and odds columns are blank.
+    """
     schedule, feed = read_tables(spark, data_dir, "schedule_games", "venue_feed")
     return reports.final_games(reports.season_listings(schedule, feed, reports.FINAL_GAME_DETAILS))
 
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give ten figures for every venue and season: games, wins, attendance, runs and more."""
+    """Sum up each venue's season in ten figures, one row each.
+
+    They cover games, wins, attendance, runs, home runs, duration and day or night. Runs per game divides by
+    all listed games, played or not.
+    """
     schedule, feed, boxscores = read_tables(spark, data_dir, *_SOURCES)
     listings = reports.season_listings(schedule, feed, reports.SUMMARY_DETAILS)
     return reports.summary(reports.full_stats(listings, boxscores, reports.SUMMARY_FIGURES))
 
 
 def venue_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give nine facts for every venue and season: identity, location, field and number of games."""
+    """Describe each venue and season in nine facts, one row each.
+
+    Numbers and text have a column each. A venue that the feed lists twice is described by its first entry.
+    """
     schedule, feed = read_tables(spark, data_dir, "schedule_games", "venue_feed")
     return reports.profile(reports.season_listings(schedule, feed, details=()), feed)
 
 
 def team_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up box scores into each team's record, batting average and earned-run average."""
+    """Add up box scores into each team's regular season.
+
+    One row per league, season and team, with record, batting average and earned-run average. A game that
+    was listed twice counts once.
+    """
     return reports.team_totals(*read_tables(spark, data_dir, "schedule_games", "boxscores"))
 
 

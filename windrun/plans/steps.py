@@ -33,10 +33,14 @@ def event_backfill(
     end_date: date = events.END_DATE,
     master_dir: str | None = None,
 ) -> DataFrame:
-    """Merge each day's events from the snapshots into the master list, one row per event.
+    """Grow the master list of events from the landed snapshots, day by day.
 
-    The master is kept in `master_dir`, by default in the output folder. Its first version starts
-    from the data folder's `event_master`, or from nothing when there is none.
+    For each league and UTC midnight, the latest snapshot supplies the events that start by the next
+    midnight. A failed day supplies none. An event is kept as first seen, so stored rows never change and a
+    rerun adds nothing.
+
+    The master is kept in `master_dir`, by default in the output folder. Its first version starts from the
+    data folder's `event_master`, or from nothing when there is none.
     """
     output = JobOutput(spark, output_dir, "event_backfill")
     table = master_table(spark, master_dir or output.path("event_master"))
@@ -56,7 +60,11 @@ def master_table(spark: SparkSession, master_dir: str) -> KeyedTable:
 def match_events_to_games(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, nearest_start: bool = False
 ) -> DataFrame:
-    """Give each stored event its scheduled game, scores and stadium; set incomplete rows aside."""
+    """Find each stored event's game in the schedule, and with it the scores and stadium.
+
+    They match on UTC date and the two teams in either order, and scores are turned to the event's home
+    side. Writes `matched_games`, with complete rows under `sheet=Main` and the others under `sheet=Extras`.
+    """
     output = JobOutput(spark, output_dir, "match_events_to_games")
     schedule = read_table(spark, data_dir, "schedule_games")
     matched = matching.match_games(stored_events(spark, data_dir), schedule, nearest_start=nearest_start)
@@ -66,7 +74,11 @@ def match_events_to_games(
 
 
 def locate_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add stadium attributes to matched events and route them into three segments."""
+    """Sort matched events into open-air, roofed and unusable games.
+
+    Weather acts differently under a roof, so everything later is done per segment. One row per stored
+    event, with its stadium's position and bearing. Writes `located_games` by segment.
+    """
     output = JobOutput(spark, output_dir, "locate_games")
     located = located_events(spark, data_dir).drop("sheet", "era")
     written = output.write(output.measure(located, **games.SEGMENT_COUNTS), "located_games", ["segment"])
@@ -77,9 +89,10 @@ def locate_games(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def price_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Attach the totals quote in force at each game's start and settle the bet.
+    """Give each usable game its closing line and prices, and settle a bet on either side.
 
-    Games from before the odds history are stored unpriced, under `era=old`.
+    The quote is the first two-sided one in the last decimal snapshot before the start. Writes
+    `priced_games` by segment and era; games from before the odds history lie unpriced under `era=old`.
     """
     output = JobOutput(spark, output_dir, "price_games")
     usable = located_events(spark, data_dir).where(venues.IS_USABLE).drop("sheet")
@@ -100,7 +113,11 @@ def price_games(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def add_game_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, circular_wind: bool = False
 ) -> DataFrame:
-    """Add weighted game-time weather, and the wind as the batter meets it, to every located game."""
+    """Give each usable game of the odds era the weather of its first two and a half hours.
+
+    The wind is also classed as head, tail or cross from the batter's point of view. A game without readings
+    stays, with nulls. Writes `weather_games` by segment.
+    """
     output = JobOutput(spark, output_dir, "add_game_weather")
     measured = output.measure(
         weathered_games(spark, data_dir, circular_wind),
@@ -113,7 +130,11 @@ def add_game_weather(
 
 
 def finalize_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the game sheet into the analysis table: segment, settlement and wind class."""
+    """Derive what reports and models need from the stored game sheet.
+
+    One row per game, with segment, differential, outcome, payouts on a stake of 100 and wind class. The
+    sheet may be Parquet or CSV. Writes `final_games` by segment.
+    """
     output = JobOutput(spark, output_dir, "finalize_games")
     final = games.finalize(*read_tables(spark, data_dir, "game_sheet", "stadiums"))
     written = output.write(output.measure(final, **games.SEGMENT_COUNTS), "final_games", ["segment"])
@@ -124,10 +145,11 @@ def finalize_games(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def backfill_missing_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price the rows of the game sheet that have no odds at all, in a stored copy of the sheet.
+    """Try again to price the games of the sheet that have no odds at all.
 
-    The copy is written again only when the sheet has changed. Otherwise a run writes just the rows
-    that it retried.
+    A partly priced row is left alone, since it may have been corrected by hand. The result is a stored copy
+    of the sheet, `priced_sheet`, in which `backfill` tells what happened to each row. The copy is written
+    again only when the sheet has changed; otherwise a run writes just the rows that it retried.
     """
     output = JobOutput(spark, output_dir, "backfill_missing_odds")
     sheet = odds.mark_missing_odds(read_table(spark, data_dir, "game_sheet"))
@@ -148,6 +170,9 @@ def priced_sheet_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def enrichment_cap(spark: SparkSession, data_dir: str, *, cap: int = odds.ENRICHMENT_CAP) -> DataFrame:
-    """Limit odds enrichment to each segment's first games while keeping every game in the table."""
+    """Show the sheet as a run with an odds budget of `cap` games per segment would leave it.
+
+    The earliest games get a place in the queue and keep their odds. All later games stay, unpriced.
+    """
     capped = odds.cap_enrichment(sheet_games(spark, data_dir), cap)
     return capped.select("event_id", "segment", "within_cap", "queue_no", *ODDS_COLUMNS)

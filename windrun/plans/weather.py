@@ -23,7 +23,10 @@ def weather_report_bundle(
     decided_only: bool = False,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Write the six standard reports by segment, as Parquet or CSV, and return them in long form."""
+    """Write the six standard reports by segment, as Parquet or CSV.
+
+    Returns what was written as one long table of segment, report, group and measure.
+    """
     output = JobOutput(spark, output_dir, "weather_report_bundle")
     games = _reported_games(spark, data_dir, decided_only)
 
@@ -35,57 +38,92 @@ def weather_report_bundle(
 
 
 def stats_by_outcome(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:
-    """Compare differential, temperature, wind and rain between Overs and the other games."""
+    """Show what weather Overs were played in, beside all other games.
+
+    Per segment and outcome, the mean and deviation of differential, temperature, wind speed and rain.
+    """
     return reports.by_outcome(_reported_games(spark, data_dir, decided_only))
 
 
 def stats_by_wind(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:
-    """Report the differential and Over rate in a headwind, a tailwind and a crosswind."""
+    """Show whether wind blowing in, out or across moves games against the line.
+
+    Per segment and wind category, the differential and the Over rate.
+    """
     return reports.by_wind(_reported_games(spark, data_dir, decided_only))
 
 
 def stats_by_wind_strength(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:
-    """Report the differential and Over rate by wind category, strong and weak winds apart."""
+    """Show whether a wind's effect grows with its speed.
+
+    Like `stats_by_wind`, with winds above 10 mph apart from the rest.
+    """
     return reports.by_wind_strength(_reported_games(spark, data_dir, decided_only))
 
 
 def stats_by_temp_quartile(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:
-    """Report the differential and Over rate by temperature quartile within each segment."""
+    """Show whether warm games go Over more often than cold ones.
+
+    Per segment and exact temperature quartile, its range, the differential and the Over rate.
+    """
     return reports.by_temp_quartile(_reported_games(spark, data_dir, decided_only))
 
 
 def stats_by_precip(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:
-    """Report the differential and Over rate of wet and dry games."""
+    """Show whether rain moves games against the line.
+
+    Per segment, the differential and Over rate of wet and of dry games. Unknown rain counts as dry.
+    """
     return reports.by_precip(_reported_games(spark, data_dir, decided_only))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:
-    """Correlate the differential, the Over flag and eight weather measures with one another."""
+    """Show which weather measures move with the result, and with one another.
+
+    Per segment, Pearson's correlation for all 100 ordered pairs of differential, Over flag and eight
+    weather measures, each over the games that have both values.
+    """
     return reports.correlations(_reported_games(spark, data_dir, decided_only))
 
 
 def weather_payout_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give Over rates and mean payouts by segment, season, wind and rain, with all subtotals."""
+    """Show under which conditions betting Over or Under paid back more than its stake.
+
+    Mean payouts on a stake of 100, pushes included, for every combination of segment, season, wind and
+    rain. `ALL` marks a subtotal.
+    """
     return reports.payout_cube(sheet_games(spark, data_dir))
 
 
 def stadium_weather_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stadiums where temperature, wind and rain move scoring most against the line."""
+    """Show at which stadiums the line allows least for the weather.
+
+    Per stadium, the least-squares line of the differential on temperature, on rain and on the wind along
+    the field.
+    """
     return reports.stadium_slopes(sheet_games(spark, data_dir))
 
 
 def approx_weather_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of game weather in one pass, where exact ones would take several."""
+    """Sketch each weather column's quartiles in one pass, where exact ones take several.
+
+    One row per segment and column. Counts and extremes are exact, and quartiles are within 0.05% of their
+    rank.
+    """
     return reports.approx_quartiles(sheet_games(spark, data_dir))
 
 
 def wind_averaging_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many games change wind category when direction is averaged on the circle."""
+    """Measure the harm of averaging wind directions as plain numbers.
+
+    Counts games by the category that they get that way and the one that a mean on the circle gives, with
+    the angle between the two directions.
+    """
     return reports.averaging_gap(weathered_games(spark, data_dir))
 
 
 def weather_condition_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each stadium's readings per weather condition."""
+    """Describe each stadium's climate as the number of readings per condition, such as `Fog`."""
     return condition_counts(read_table(spark, data_dir, "weather_local"))
 
 

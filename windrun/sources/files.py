@@ -33,13 +33,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """Bytes, files and modification time under a path, to notice that it changed."""
+    """Numbers that change when a file does, or any file in a folder. No content is read."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    summary = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return [summary.getLength(), summary.getFileCount(), modified]
+    status = system.getFileStatus(location)
+    if not status.isDirectory():
+        return [status.getLen(), status.getModificationTime()]
+    # A folder's own time says nothing on an object store, and it may hold millions of files.
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return list(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:

@@ -20,6 +20,7 @@ _JSON_OPTIONS = {
 }
 _ENVELOPE = ("response_id", "landed_at")
 LISTINGS_PER_PAGE = 50
+LINES_PER_FILE = 250_000
 
 
 def _unchanged(table: DataFrame) -> DataFrame:
@@ -56,8 +57,10 @@ class LandedFeed:
 
 
 def land(table: DataFrame, name: str, path: str) -> None:
-    """Write rows of the named input table as JSON Lines."""
-    LINE_FORMATS[name].pack(table).write.options(**_JSON_OPTIONS).json(path, mode="overwrite")
+    """Write rows of the named input table as compressed JSON Lines."""
+    # A compressed file is read by one task, hence the limit on its lines.
+    writer = LINE_FORMATS[name].pack(table).write.options(maxRecordsPerFile=LINES_PER_FILE, **_JSON_OPTIONS)
+    writer.json(path, mode="overwrite", compression="lz4")
 
 
 def read_landed(spark: SparkSession, name: str, path: str) -> LandedFeed:

@@ -1,9 +1,11 @@
 """Input tables read as streams of files, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrun.sources import files
@@ -14,6 +16,8 @@ from windrun.sources.tables import without_nan
 # A backlog is taken in at least this many batches, and in more if it has very many files.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# Streams start one at a time, so that none copies a setting that was changed for another.
+_STARTING = threading.Lock()
 
 
 def table_stream(output: JobOutput, data_dir: str, name: str) -> DataFrame:
@@ -32,21 +36,43 @@ def table_stream(output: JobOutput, data_dir: str, name: str) -> DataFrame:
     return without_nan(reader.parquet(path), columns)
 
 
-def catch_up(writer: DataStreamWriter, output: JobOutput) -> None:
-    """Run the stream over all files that its checkpoint has not seen, then stop."""
+def catch_up(writer: DataStreamWriter, output: JobOutput, state_stores: int | None = None) -> None:
+    """Run the stream over all files that its checkpoint has not seen, then stop.
+
+    Spark commits one state store per shuffle partition in every batch, however little it holds.
+    `state_stores` limits their number for a stream whose state is known to be small.
+    """
     checkpointed = writer.option("checkpointLocation", output.path(f"progress/{output.job}"))
-    checkpointed.trigger(availableNow=True).start().awaitTermination()
+    with _STARTING, _partitions_limited_to(output.spark, state_stores) if state_stores else nullcontext():
+        query = checkpointed.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def for_each_batch(
-    stream: DataFrame, output: JobOutput, apply: Callable[[DataFrame], object], mode: str = "append"
+    stream: DataFrame,
+    output: JobOutput,
+    apply: Callable[[DataFrame], object],
+    mode: str = "append",
+    state_stores: int | None = None,
 ) -> None:
     """Catch up, handing each batch to `apply`."""
 
     def handle(batch: DataFrame, _number: int) -> None:
         apply(batch)
 
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle), output)
+    catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle), output, state_stores)
+
+
+@contextmanager
+def _partitions_limited_to(spark: SparkSession, limit: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the change is needed only that long."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(usual, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def _cut_into_deliveries(output: JobOutput, file: str, name: str) -> str:

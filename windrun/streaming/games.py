@@ -16,6 +16,7 @@ from windrun.sources.workspace import cached, materialize
 from windrun.stages import boxscores, events, games, schedule, weather
 from windrun.streaming.deliveries import catch_up, for_each_batch, table_stream
 
+MIN_STATE_STORES = 4
 # An event's first version: stored rows have nulls here and so come before every entry.
 _FIRST_SEEN = {"first_seen": "timestamp_ntz", "response_id": "bigint", "list_pos": "int"}
 GAME_WEATHER = {"listing_id": "bigint", "readings": "int", **WEATHER_COLUMNS}
@@ -34,7 +35,11 @@ _BOX_TOTALS = {
 
 
 def stream_event_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the master event list current, holding on to each event's first version."""
+    """Add events to the master list as their snapshots arrive.
+
+    `live_events` starts as the stored master, whose rows never change. Any other event is kept as its
+    earliest snapshot shows it, even if that one arrives last.
+    """
     output = JobOutput(spark, output_dir, "stream_event_master")
     columns, key, order = {**EVENT_MASTER, **_FIRST_SEEN}, ["event_id"], list(_FIRST_SEEN)
     master = KeyedTable(spark, output.path("live_events"), columns, key, order, keep_earliest)
@@ -49,9 +54,10 @@ def stream_event_master(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_game_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each scheduled game's weighted weather current as responses and revisions arrive.
+    """Keep each listing's weighted weather up to date as responses and revisions arrive.
 
-    The state is three readings per stadium and hour, which the calendar bounds.
+    A batch rewrites only the listings whose hours it touches, in `live_game_weather`. The state is three
+    readings per stadium and hour, which the calendar bounds.
     """
     output = JobOutput(spark, output_dir, "stream_game_weather")
     table = KeyedTable(spark, output.path("live_game_weather"), GAME_WEATHER, ["listing_id"])
@@ -63,26 +69,28 @@ def stream_game_weather(spark: SparkSession, data_dir: str, output_dir: str | No
 
     needed = weather.needed_hours(listings).select(*weather.READING)
     entries = weather.hourly_entries(table_stream(output, data_dir, "weather_hourly"))
-    for_each_batch(weather.slot_weather(thin_out(entries, needed)), output, apply, "update")
+    slots = weather.slot_weather(thin_out(entries, needed))
+    for_each_batch(slots, output, apply, "update", max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES))
     return table.read()
 
 
 def stream_wind_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the wind report current, season by season, as finished games arrive."""
+    """Publish `stats_by_wind` per season anew, as `live_wind_report`, with each batch of games."""
     output = JobOutput(spark, output_dir, "stream_wind_report")
     keys = ["segment", "season", "wind_category"]
     table = KeyedTable(spark, output.path("live_wind_report"), WIND_REPORT, keys)
     sheet = table_stream(output, data_dir, "game_sheet")
     finished = drop_pushes(games.usable_games(sheet, read_table(spark, data_dir, "stadiums")))
     report = by_wind(finished.selectExpr("*", "year(commence_time) AS season"), "season")
-    for_each_batch(report, output, table.replace, "complete")
+    for_each_batch(report, output, table.replace, "complete", MIN_STATE_STORES)
     return table.read()
 
 
 def stream_final_boxscores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pair finished games with their box scores as both feeds arrive, in either order.
+    """Give finished listings their box-score totals, whichever of the two arrives first.
 
-    Either side may come arbitrarily late, so both wait in stored tables, not in a stream join.
+    Either side may come arbitrarily late, so both wait in stored tables, not in a stream join. The result
+    is `live_final_games`; unusable bodies are quarantined.
     """
     output = JobOutput(spark, output_dir, "stream_final_boxscores")
     paired = KeyedTable(spark, output.path("live_final_games"), _FINISHED | _BOX_TOTALS, ["listing_id"])
@@ -119,9 +127,10 @@ def boxscore_quarantine(spark: SparkSession, output_dir: str) -> KeyedTable:
 def stream_score_upcoming(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Score upcoming games with the saved forests as slates arrive, and append the picks.
+    """Append a pick for each upcoming game to `picks` as slates arrive.
 
-    The forests are in `model_dir`, by default the output folder, and are trained if it has none.
+    The forests are loaded before the stream starts, from `model_dir` or else the output folder, and are
+    trained if it has none.
     """
     output = JobOutput(spark, output_dir, "stream_score_upcoming")
     forests = saved_forests(spark, data_dir, model_dir or output.folder)

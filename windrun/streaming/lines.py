@@ -30,7 +30,11 @@ LINE_ALERTS = {
 
 
 def stream_closing_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each event's latest pre-game totals quote current as odds snapshots arrive."""
+    """Keep each stored event's last quote before its start up to date, in `live_closing_odds`.
+
+    A batch writes only its own winners. The later snapshot prevails, with or without a quote, in whatever
+    order the two arrived.
+    """
     output = JobOutput(spark, output_dir, "stream_closing_odds")
     newest = ["snapshot_ts", "response_id"]
     table = KeyedTable(spark, output.path("live_closing_odds"), CLOSING_ODDS, ["event_id"], newest)
@@ -41,10 +45,10 @@ def stream_closing_odds(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_line_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarise each event's totals line per clock hour as odds snapshots arrive.
+    """Keep each event's open, close, low, high and mean line per hour, in `live_line_windows`.
 
-    The lines are stored too. A batch has only the windows that it touches summed up again from
-    them, which takes in late snapshots and counts a repeated one once.
+    The lines are stored too. A batch has only the windows that it touches summed up again from them, which
+    takes in late snapshots and counts a repeated one once.
     """
     output = JobOutput(spark, output_dir, "stream_line_windows")
     line_key = ["window_start", "event_id", "response_id"]
@@ -66,10 +70,10 @@ def stream_line_windows(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_line_moves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, runs: float = markets.ALERT_RUNS
 ) -> DataFrame:
-    """Raise an alert whenever an event's line jumps by a run or more between two snapshots.
+    """Keep an alert in `live_line_alerts` for each jump of a line by `runs` or more.
 
-    A late snapshot can fall between two others or replace one. An event's alerts are therefore
-    worked out again from its earliest new snapshot on, and those that no longer hold are withdrawn.
+    A late snapshot can fall between two others or replace one. An event's alerts are therefore worked out
+    again from its earliest new snapshot on, and those that no longer hold are withdrawn.
     """
     output = JobOutput(spark, output_dir, "stream_line_moves")
     lines = KeyedTable(spark, output.path("snapshot_lines"), _LINES, SNAPSHOT, ["response_id"])
