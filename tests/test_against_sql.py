@@ -18,6 +18,8 @@ from windrun.plans import (
     markets_sql,
     picks,
     picks_sql,
+    refresh,
+    refresh_sql,
     runs,
     runs_sql,
     seasons,
@@ -51,7 +53,7 @@ STATEMENTS = {
     chain.feeds_to_wind_report: chain_sql.WIND_REPORT,
     chain.feeds_to_game_sheet: chain_sql.GAME_SHEET,
     chain.stage_audit: chain_sql.STAGE_COUNTS,
-    chain.game_table_refresh: chain_sql.REFRESHED_GAMES,
+    refresh.game_table_refresh: refresh_sql.REFRESHED_GAMES,
     listings.odds_by_start_time: listings_sql.ODDS_BY_START,
     listings.one_shot_game_table: listings_sql.STRICT_GAMES,
     listings.one_shot_reject_reasons: listings_sql.REJECT_REASONS,

@@ -24,6 +24,9 @@ from tests.tables import (
 )
 from windrun import cli
 from windrun.plans import audits, chain, chain_sql, ingest, listings, seasons, steps, weather, weather_sql
+from windrun.plans.feeds import Feeds
+from windrun.plans.refresh import game_table_refresh, live_game_table
+from windrun.sources import files
 from windrun.sources.schemas import EVENT_MASTER, MATCH_COLUMNS, ODDS_COLUMNS
 from windrun.sources.tables import MissingColumnsError
 from windrun.stages import games
@@ -102,8 +105,8 @@ def test_a_stopped_build_resumes_and_changed_feeds_start_it_afresh(spark, feeds,
         patch.setattr(games, "enrich", stop)
         chain.game_table_build(spark, feeds, out)
     with monkeypatch.context() as patch:
-        patch.setattr(chain.Feeds, "merged_master", stop)
-        patch.setattr(chain.Feeds, "locate", stop)
+        patch.setattr(Feeds, "merged_master", stop)
+        patch.setattr(Feeds, "locate", stop)
         assert_matches_sql(chain.game_table_build(spark, feeds, out), feeds, chain_sql.GAME_TABLE)
     assert run_report(out, "game_table_build")["located_rows"] == 3
 
@@ -120,8 +123,8 @@ def test_a_build_names_the_columns_that_a_feed_lacks(spark, feeds, out):
 
 def test_a_refresh_rebuilds_only_affected_events_and_equals_a_full_build(spark, feeds, out, monkeypatch):
     def refresh():
-        labels = {row.event_id: row.refresh for row in chain.game_table_refresh(spark, feeds, out).collect()}
-        assert_matches_sql(chain.live_game_table(spark, out).read(), feeds, chain_sql.GAME_TABLE)
+        labels = {row.event_id: row.refresh for row in game_table_refresh(spark, feeds, out).collect()}
+        assert_matches_sql(live_game_table(spark, out).read(), feeds, chain_sql.GAME_TABLE)
         return labels, run_report(out, "game_table_refresh")["affected_events"]
 
     # This listing is a candidate only once some event starts in the year that its season names.
@@ -133,9 +136,10 @@ def test_a_refresh_rebuilds_only_affected_events_and_equals_a_full_build(spark,
     deliver(Path(feeds), "event_snapshots", displacing)
     deliver(Path(feeds), "odds_snapshots", odds_snapshot(2, "stored", "2024-06-01T18:00", 9.5, landed=late))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("windrun.sources.files.write_note", stop)
-        chain.game_table_refresh(spark, feeds, out)
-    assert {row.event_id for row in chain.live_game_table(spark, out).read().collect()} == {"stored", "old", "found"}
+        write_note = files.write_note
+        patch.setattr(files, "write_note", lambda *note: (stop if "live_game_table" in note[1] else write_note)(*note))
+        game_table_refresh(spark, feeds, out)
+    assert {row.event_id for row in live_game_table(spark, out).read().collect()} == {"stored", "old", "found"}
     assert refresh() == ({"stored": "updated", "old": "updated", "next_year": "inserted"}, 4)
 
     deliver(Path(feeds), "weather_hourly", weather_response(2, HOUR, "2025-09-01", temperature_2m=[65.0]))

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from windrun.plans import audits, ingest, inputs, listings, markets, seasons, steps, weather
-from windrun.plans.chain import Feeds
-from windrun.stages import events, games
+from windrun.plans.feeds import Feeds
+from windrun.stages import events
 
 LAZY_JOBS = [
     audits.event_start_history,
@@ -39,9 +39,8 @@ def plan_of(capsys, configure):
 
 
 def whole_chain(spark, data_dir):
-    feeds = Feeds.read(spark, data_dir)
-    located = feeds.locate(feeds.merged_master(events.FIRST_SEASON, events.END_DATE))
-    return games.enrich(located, feeds.odds_snapshots, feeds.weather_hourly)
+    feeds = Feeds.read(spark, data_dir, events.FIRST_SEASON, events.END_DATE)
+    return feeds.enrich(feeds.locate(events.parse_starts(feeds.merged_master())))
 
 
 def scans_of(plan, table):

@@ -110,8 +110,8 @@ def test_game_weather_is_weighted_across_midnight_and_replaces_earlier_values(sp
     )
     sheet = table(spark, "game_sheet", sheet_game("a", commence_time=at("2024-06-01T23:40"), precipitation=9.0))
     game = games.finalize(sheet, table(spark, "stadiums", stadium()))
-    slots = weather.weather_for(game, table(spark, "weather_hourly", response))
-    found = weather.add_weather(game, slots, circular_wind=circular_wind)
+    readings = weather.readings_for(game, weather.hourly_entries(table(spark, "weather_hourly", response)))
+    found = weather.add_weather(game, readings, circular_wind=circular_wind)
     columns = ("temp_f", "dew_point", "precipitation", "wind_dir", "wind_category")
     assert_same_rows(found.select(*columns).collect(), [(74.0, 70.0, None, *wind)])
 

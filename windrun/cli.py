@@ -11,14 +11,28 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from windrun.plans import audits, chain, estimates, ingest, listings, markets, picks, runs, seasons, steps, weather
+from windrun.plans import (
+    audits,
+    chain,
+    estimates,
+    ingest,
+    listings,
+    markets,
+    picks,
+    refresh,
+    runs,
+    seasons,
+    steps,
+    weather,
+)
 from windrun.session import build_session
 from windrun.sources.output import FORMAT_OPTIONS
 from windrun.streaming import games, lines
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (ingest, steps, chain, listings, weather, seasons, markets, audits, picks, runs, estimates)
+_BATCH_MODULES = (ingest, steps, chain, refresh, listings, weather, seasons, markets, audits, picks, runs, estimates)
+_STREAM_MODULES = (games, lines)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -26,7 +40,7 @@ def find_jobs() -> dict[str, Job]:
     """The public functions that take a session and a data folder and return a DataFrame."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, games, lines)
+        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
         for name, function in vars(module).items()
         if not name.startswith("_") and inspect.getmodule(function) is module and _is_job(function)
     }

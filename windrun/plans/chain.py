@@ -1,100 +1,17 @@
 """Jobs that run the whole chain from the landed feeds to the game table."""
 
-from dataclasses import dataclass, fields, replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrun.functions.times import time_literal
-from windrun.operators.columns import union_all
 from windrun.operators.dedupe import require_unique
-from windrun.parallel import map_concurrently
+from windrun.plans.feeds import FEED_TABLES, Feeds
 from windrun.reports import weather as weather_reports
-from windrun.sources import files
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, GAME_TABLE
-from windrun.sources.tables import describe_tables, read_or_empty, read_table, require_columns, table_path
-from windrun.sources.versions import KeyedTable
+from windrun.sources.tables import describe_tables
 from windrun.sources.workspace import materialize
-from windrun.stages import events, games, matching, refresh
-
-# The feeds whose responses record when they landed.
-LANDED_FEEDS = ("event_snapshots", "odds_snapshots", "weather_hourly")
-FIRST_LOAD_BEFORE = datetime(2025, 7, 1)
-REFRESH_COLUMNS = (
-    "segment",
-    "era",
-    "total_runs",
-    "total_line",
-    "over_odds",
-    "outcome",
-    "temp_f",
-    "wind_category",
-    "differential",
-)
-
-Progress = dict[str, str]
-"""For each landed feed, the moment before which its responses have been read, in ISO form."""
-
-
-@dataclass(frozen=True)
-class Feeds:
-    """The tables that a game table is built from."""
-
-    event_snapshots: DataFrame
-    event_master: DataFrame
-    schedule_games: DataFrame
-    stadiums: DataFrame
-    odds_snapshots: DataFrame
-    weather_hourly: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Feeds":
-        """Read all feeds, or raise if one lacks a column. Only the master may be absent."""
-
-        def read_feed(name: str) -> DataFrame:
-            if files.exists(spark, table_path(spark, data_dir, name)):
-                require_columns(spark, data_dir, name)
-            return (read_or_empty if name == "event_master" else read_table)(spark, data_dir, name)
-
-        return cls(**map_concurrently(spark, read_feed, [field.name for field in fields(cls)]))
-
-    def landed(self, comparison: str, progress: Progress) -> "Feeds":
-        """The feeds with only the responses landed before (`<`) or since (`>=`) the progress."""
-        kept = {
-            name: getattr(self, name).where(
-                f"landed_at {comparison} {time_literal(datetime.fromisoformat(moment))}"
-            )
-            for name, moment in progress.items()
-        }
-        return replace(self, **kept)
-
-    def progress(self, at_least: Progress) -> Progress:
-        """The progress that takes in every response now present."""
-        just_after_last = "max(landed_at) + INTERVAL 1 MICROSECOND AS moment"
-        ends = union_all(
-            getattr(self, name).selectExpr(f"'{name}' AS feed", just_after_last) for name in LANDED_FEEDS
-        )
-        found = {row.feed: row.moment.isoformat() for row in ends.collect() if row.moment}
-        return {name: max(moment, found.get(name, moment)) for name, moment in at_least.items()}
-
-    def merged_master(self, first_season: int, end_date: date) -> DataFrame:
-        """The stored master with the snapshots' events merged in."""
-        return events.backfill_events(self.event_master, self.event_snapshots, first_season, end_date)
-
-    def stored_master(self, first_season: int, end_date: date) -> DataFrame:
-        """`merged_master`, computed once for the several steps that read it."""
-        return materialize(self.merged_master(first_season, end_date), "master")
-
-    def locate(self, master: DataFrame, seasons: list[int] | None = None) -> DataFrame:
-        """A master's events, matched and located."""
-        parsed = events.parse_starts(master)
-        return games.locate_events(parsed, self.schedule_games, self.stadiums, seasons)
-
-    def game_rows(self, master: DataFrame, seasons: list[int] | None = None) -> DataFrame:
-        """The game table's rows for a master's events, with the master's other columns kept."""
-        located = materialize(self.locate(master, seasons), "located")
-        return games.enrich(located, self.odds_snapshots, self.weather_hourly)
+from windrun.stages import events, games
 
 
 def game_table_build(
@@ -114,13 +31,11 @@ def game_table_build(
     finished.
     """
     output = JobOutput(spark, output_dir, "game_table_build")
-    feeds = Feeds.read(spark, data_dir)
-    inputs = describe_tables(spark, data_dir, vars(feeds), first_season, end_date)
-    master = output.stage("event_master", lambda: feeds.merged_master(first_season, end_date), inputs)
-    located = output.stage("located", lambda: feeds.locate(master.select(*EVENT_MASTER)), inputs)
-    enriched = output.stage(
-        "enriched", lambda: games.enrich(located, feeds.odds_snapshots, feeds.weather_hourly), inputs
-    )
+    feeds = Feeds.read(spark, data_dir, first_season, end_date)
+    inputs = describe_tables(spark, data_dir, FEED_TABLES, first_season, end_date)
+    master = output.stage("event_master", feeds.merged_master, inputs).select(*EVENT_MASTER)
+    located = output.stage("located", lambda: feeds.locate(events.parse_starts(master)), inputs)
+    enriched = output.stage("enriched", lambda: feeds.enrich(located), inputs)
     require_unique(enriched, "event_id")
     counts = {"game_table_rows": "count(*)", **games.SEGMENT_COUNTS, **games.ENRICHMENT_COUNTS}
     table = output.measure(enriched.select(*GAME_TABLE), **counts)
@@ -143,12 +58,11 @@ def feeds_to_wind_report(
     Over, and `decided_over_rate` leaves them out. Writes `wind_report`.
     """
     output = JobOutput(spark, output_dir, "feeds_to_wind_report")
-    feeds = Feeds.read(spark, data_dir)
-    located = feeds.locate(feeds.stored_master(first_season, end_date))
-    needed = located.where(games.IS_ENRICHED).select(
+    feeds = Feeds.read(spark, data_dir, first_season, end_date)
+    needed = feeds.locate(feeds.all_events()).where(games.IS_ENRICHED).select(
         "event_id", "commence_time", "total_runs", "stadium_id", "compass_bearing", "segment", "era"
     )
-    enriched = games.enrich(materialize(needed, "located"), feeds.odds_snapshots, feeds.weather_hourly)
+    enriched = feeds.enrich(materialize(needed, "located"))
     report = weather_reports.wind_summary(weather_reports.drop_pushes(enriched))
     written = output.write(output.measure(report, games="sum(games)"), "wind_report")
     output.report()
@@ -169,8 +83,7 @@ def feeds_to_game_sheet(
     a data folder once it also holds the stadiums.
     """
     output = JobOutput(spark, output_dir, "feeds_to_game_sheet")
-    feeds = Feeds.read(spark, data_dir)
-    built = feeds.game_rows(feeds.stored_master(first_season, end_date))
+    built = Feeds.read(spark, data_dir, first_season, end_date).game_rows()
     sheet = built.where(games.IS_ENRICHED).select(*GAME_SHEET)
     written = output.write(output.measure(sheet, games="count(*)"), "game_sheet.parquet")
     output.report()
@@ -190,63 +103,5 @@ def stage_audit(
     Twelve counts, from stored and new events to usable games that still lack odds or weather. Writes
     `stage_audit`.
     """
-    feeds = Feeds.read(spark, data_dir)
-    built = feeds.game_rows(feeds.stored_master(first_season, end_date))
+    built = Feeds.read(spark, data_dir, first_season, end_date).game_rows()
     return JobOutput(spark, output_dir, "stage_audit").write(games.stage_counts(built), "stage_audit")
-
-
-def game_table_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    first_load_before: datetime = FIRST_LOAD_BEFORE,
-    first_season: int = events.FIRST_SEASON,
-    end_date: date = events.END_DATE,
-) -> DataFrame:
-    """Bring the stored game table up to date without rebuilding it.
-
-    Only events that newly landed responses can change are built again, and those that a late snapshot
-    displaces are removed. Rows and reading progress are committed together. Corrections to the schedule or
-    the stadium list need a full build.
-
-    Where no table is stored yet, one is first built from the responses that landed before
-    `first_load_before`. Returns every event and whether this run inserted or updated it.
-    """
-    output = JobOutput(spark, output_dir, "game_table_refresh")
-    feeds = Feeds.read(spark, data_dir)
-    table = live_game_table(spark, output.folder)
-    if not table.exists:
-        first_load = dict.fromkeys(LANDED_FEEDS, first_load_before.isoformat())
-        early = feeds.landed("<", first_load)
-        master = early.stored_master(first_season, end_date)
-        seasons = matching.event_seasons(events.parse_starts(master))
-        table.replace(early.game_rows(master, seasons), progress=first_load, seasons=seasons)
-
-    before, read_so_far = table.read(), table.details["progress"]
-    # Fixing the end first means that responses landing during the run wait for the next one.
-    progress = feeds.progress(at_least=read_so_far)
-    current = feeds.landed("<", progress)
-    arrived = current.landed(">=", read_so_far)
-
-    master = current.stored_master(first_season, end_date)
-    seasons = matching.event_seasons(events.parse_starts(master))
-    changes = refresh.affected_events(
-        before,
-        events.parse_starts(master),
-        current.schedule_games,
-        sorted(set(seasons) ^ set(table.details["seasons"])),
-        arrived.odds_snapshots,
-        arrived.weather_hourly,
-    )
-    affected = materialize(output.measure(changes, affected_events="count(*)"), "affected")
-    rebuilt = current.game_rows(master.join(affected, "event_id", "left_semi"), seasons)
-    # Every rebuilt row has a segment, so an affected event without one is no longer found.
-    table.upsert(affected.join(rebuilt, "event_id", "left"), "segment IS NULL", progress=progress, seasons=seasons)
-    output.report(progress=progress)
-    return refresh.label_changes(before, table.read(), REFRESH_COLUMNS)
-
-
-def live_game_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The game table that `game_table_refresh` keeps, with its `progress` among the details."""
-    return KeyedTable(spark, f"{output_dir}/live_game_table", GAME_TABLE, ["event_id"])

@@ -1,6 +1,6 @@
 """The results of the whole-chain jobs as SQL for DuckDB."""
 
-from windrun.plans.inputs_sql import ODDS, OVER_MEASURES, SETTLEMENT, WEATHER, WIND_CLASS, each
+from windrun.plans.inputs_sql import ODDS, OVER_MEASURES, SETTLEMENT, WEATHER, WIND_CLASS
 from windrun.plans.steps_sql import AVERAGED, CLOSING, LOCATED, MERGED_MASTER
 
 BUILT = f"""{MERGED_MASTER}, {LOCATED}, {CLOSING}, {AVERAGED},
@@ -50,19 +50,3 @@ counts AS (
             AS missing_weather
     FROM built)
 UNPIVOT counts ON COLUMNS(*) INTO NAME metric VALUE row_count"""
-
-_EARLY_FEEDS = each(
-    "{0} AS (FROM main.{0} WHERE landed_at < TIMESTAMP '2025-07-01')",
-    ("event_snapshots", "odds_snapshots", "weather_hourly"),
-)
-_SAME_TEXT = each("a.{0} IS NOT DISTINCT FROM b.{0}", ("segment", "era", "outcome", "wind_category"))
-_SAME_NUMBERS = each(
-    "coalesce(abs(a.{0} - b.{0}) <= 1e-9, a.{0} IS NULL AND b.{0} IS NULL)",
-    ("total_runs", "total_line", "over_odds", "temp_f", "differential"),
-)
-REFRESHED_GAMES = f"""
-SELECT event_id, a.segment, a.era, a.total_runs, a.total_line, a.over_odds, a.outcome, a.temp_f,
-    a.wind_category, a.differential,
-    CASE WHEN b.event_id IS NULL THEN 'inserted'
-        WHEN least({_SAME_TEXT}, {_SAME_NUMBERS}) THEN 'unchanged' ELSE 'updated' END AS refresh
-FROM ({GAME_TABLE}) a LEFT JOIN (WITH {_EARLY_FEEDS} FROM ({GAME_TABLE})) b USING (event_id)"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrun.sources.tables import read_table, read_tables
 from windrun.sources.workspace import materialize
-from windrun.stages import events, games
+from windrun.stages import events, games, weather
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,8 @@ def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def weathered_games(spark: SparkSession, data_dir: str, circular_wind: bool = False) -> DataFrame:
     """The stored events that are due weather, with it."""
     due = materialize(located_events(spark, data_dir).where(games.IS_ENRICHED), "located")
-    return games.weather_located(due, read_table(spark, data_dir, "weather_hourly"), circular_wind)
+    entries = weather.hourly_entries(read_table(spark, data_dir, "weather_hourly"))
+    return weather.add_weather(due, weather.readings_for(due, entries), circular_wind=circular_wind)
 
 
 def sheet_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ number, its arrival time and the key that it asked for.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,16 +132,22 @@ def _schedule_lines() -> LineFormat:
 
 
 def _venue_lines() -> LineFormat:
-    """One venue per line."""
+    """Pages of venues, numbered and renamed like the games of the schedule."""
     columns = INPUT_TABLES["venue_feed"]
-    names = dict(zip(columns, ("entry_id", "id", "name", "location", "fieldInfo")))
-    fields = {names[name]: _camel_case(kind) for name, kind in columns.items()}
+    names = {"stadium_id": "id", "venue_name": "name", "venue_location": "location"}
+    venue = _camel_case(struct(**{names.get(name, name): kind for name, kind in columns.items()}))
 
-    def recast(table: DataFrame, target: Columns) -> DataFrame:
-        pairs = zip(table.columns, target.items())
-        return table.selectExpr(*(f"CAST({source} AS {kind}) AS {name}" for source, (name, kind) in pairs))
+    def unpack(pages: DataFrame) -> DataFrame:
+        return (
+            pages.selectExpr("page_no", f"posexplode(CAST(venues AS {records(**columns)})) AS (place, venue)")
+            .selectExpr("shiftleft(page_no, 32) + place AS place", "venue.*")
+            .withColumn("entry_id", F.coalesce("entry_id", "place"))
+        )
+
+    def pack(entries: DataFrame) -> DataFrame:
+        return entries.selectExpr("entry_id AS page_no", f"array(CAST(struct(*) AS {venue})) AS venues")
 
-    return LineFormat(fields, ["entry_id"], partial(recast, target=columns), partial(recast, target=fields))
+    return LineFormat({"page_no": "bigint", "venues": f"array<{venue}>"}, ["page_no"], unpack, pack)
 
 
 LINE_FORMATS = {

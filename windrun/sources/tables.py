@@ -52,6 +52,8 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
 def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise when the stored table lacks a declared column, which a scan would fill with nulls."""
     path = table_path(spark, data_dir, name)
+    if not files.exists(spark, path):
+        return
     stored = _csv_text(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     missing = [column for column in INPUT_TABLES[name] if column not in stored.columns]
     if missing:

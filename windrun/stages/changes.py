@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrun.functions.numbers import NEGLIGIBLE
+from windrun.functions.times import time_literal
 from windrun.operators.columns import union_all
 from windrun.operators.joins import lookup_join
 from windrun.sources.schemas import EVENT_TEXT, GAME_TABLE
@@ -63,6 +64,16 @@ def affected_events(
     return union_all(causes).distinct()
 
 
+def odds_history_of(affected: DataFrame, odds: DataFrame) -> DataFrame:
+    """The odds that landed since any of the events was first quoted.
+
+    A scan of two columns finds that moment. The bookmaker lists in all older files are then skipped.
+    """
+    first_landed = odds.groupBy("event_id").agg(F.expr("min(landed_at) AS landed_at"))
+    (since,) = first_landed.join(affected, "event_id", "left_semi").selectExpr("min(landed_at)").first()
+    return odds.limit(0) if since is None else odds.where(f"landed_at >= {time_literal(since)}")
+
+
 def label_changes(before: DataFrame, after: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The later table's compared columns, and `refresh`: `inserted`, `updated` or `unchanged`."""
 

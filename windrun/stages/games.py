@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windrun.stages.matching import match_games
 from windrun.stages.odds import LACKS_ODDS, closing_odds, price, settle, with_era
 from windrun.stages.venues import IS_USABLE, OPEN_AIR, ROOFED, UNUSABLE, locate
-from windrun.stages.weather import LACKS_WEATHER, add_weather, classify_wind, weather_for
+from windrun.stages.weather import LACKS_WEATHER, add_weather, classify_wind
 
 # Only these games get odds and weather. All others stay in the table without them.
 IS_ENRICHED = f"{IS_USABLE} AND era = 'new'"
@@ -47,15 +47,9 @@ def locate_events(
     return with_era(locate(matched, stadiums, eligible="sheet = 'Main'"))
 
 
-def weather_located(located: DataFrame, responses: DataFrame, circular_wind: bool = False) -> DataFrame:
-    """The located games with their weather and wind class. Store `located` first: it is read again."""
-    slots = weather_for(located.where(IS_ENRICHED), responses)
-    return add_weather(located, slots, IS_ENRICHED, circular_wind)
-
-
-def enrich(located: DataFrame, odds: DataFrame, responses: DataFrame) -> DataFrame:
-    """`weather_located` with closing odds, settled. The two feeds are worked through side by side."""
-    return price(weather_located(located, responses), closing_odds(located.where(IS_ENRICHED), odds))
+def enrich(located: DataFrame, odds: DataFrame, readings: DataFrame) -> DataFrame:
+    """The located games with weather and closing odds, settled. Store `located` first: it is read again."""
+    return price(add_weather(located, readings, IS_ENRICHED), closing_odds(located.where(IS_ENRICHED), odds))
 
 
 def finalize(sheet: DataFrame, stadiums: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrun.functions.names import listed
 from windrun.functions.times import floor_hour, parse_hour_text
 from windrun.functions.wind import circular_direction, wind_along, wind_category
 from windrun.operators.columns import computed_once
@@ -23,8 +24,8 @@ _EACH_HOUR = f"explode(sequence(0, {len(HOUR_WEIGHTS) - 1})) AS hour_no"
 
 def listed_hours(responses: DataFrame) -> DataFrame:
     """One row per position of `hourly.time`: `list_pos`, and `clock_time` unless it is unreadable."""
-    listed = responses.selectExpr("*", "posexplode(hourly.time) AS (list_pos, hour_text)")
-    return listed.withColumn("clock_time", computed_once(parse_hour_text("hour_text")))
+    hours = responses.selectExpr("*", "posexplode(hourly.time) AS (list_pos, hour_text)")
+    return hours.withColumn("clock_time", computed_once(parse_hour_text("hour_text")))
 
 
 def hourly_entries(responses: DataFrame) -> DataFrame:
@@ -44,12 +45,12 @@ def latest_readings(entries: DataFrame) -> DataFrame:
 
 def response_faults(responses: DataFrame) -> DataFrame:
     """One row that counts failed responses and unreadable hours, each delivery only once."""
-    listed = responses.selectExpr(
+    hours = responses.selectExpr(
         "response_id",
         "hourly.time IS NULL AS failed",
         "posexplode_outer(hourly.time) AS (list_pos, hour_text)",
     )
-    faults = listed.where(parse_hour_text("hour_text").isNull()).distinct()
+    faults = hours.where(parse_hour_text("hour_text").isNull()).distinct()
     return faults.selectExpr(
         "count_if(failed) AS failed_responses", "count(list_pos) AS unreadable_hours"
     )
@@ -74,7 +75,9 @@ def slot_weather(entries: DataFrame) -> DataFrame:
     `circular_dir` on the circle. This is a single aggregation, so it also runs on a stream.
     """
     hours = {f"hour_{number}": weight for number, weight in enumerate(HOUR_WEIGHTS)}
-    reading = f"max_by(struct({', '.join(WEATHER_COLUMNS)}), struct({', '.join(PRECEDENCE)}))"
+    # Stored readings are already one per hour and no longer have a position.
+    order = listed(name for name in PRECEDENCE if name in entries.columns)
+    reading = f"max_by(struct({listed(WEATHER_COLUMNS)}), struct({order}))"
     picks = [
         F.expr(f"{reading} FILTER (WHERE hour_no = {number}) AS {hour}")
         for number, hour in enumerate(hours)
@@ -110,21 +113,25 @@ def classify_wind(games: DataFrame, require_bearing: bool = False) -> DataFrame:
     )
 
 
-def weather_for(games: DataFrame, responses: DataFrame) -> DataFrame:
-    """`slot_weather` that is complete for the slots of these games."""
-    wanted = needed_hours(with_start_hour(games, "commence_time")).select(*READING)
-    return slot_weather(latest_readings(thin_out(hourly_entries(responses), wanted)))
+def thin_to_games(entries: DataFrame, games: DataFrame) -> DataFrame:
+    """At least those entries or readings that the games' weather is made from."""
+    return thin_out(entries, needed_hours(with_start_hour(games, "commence_time")).select(*READING))
+
+
+def readings_for(games: DataFrame, entries: DataFrame) -> DataFrame:
+    """At least those readings that the games need, without merging all other hours as well."""
+    return latest_readings(thin_to_games(entries, games))
 
 
 def add_weather(
-    games: DataFrame, slots: DataFrame, eligible: str = "true", circular_wind: bool = False
+    games: DataFrame, readings: DataFrame, eligible: str = "true", circular_wind: bool = False
 ) -> DataFrame:
     """Give the games that meet `eligible` their slot's weather in place of any they had.
 
     With `circular_wind`, 350° and 10° average to 0° instead of 180°.
     """
     bare = with_start_hour(games.drop(*WEATHER_COLUMNS, "circular_dir"), "commence_time")
-    joined = lookup_where(bare, slots.drop("readings"), SLOT, eligible).drop("start_hour")
+    joined = lookup_where(bare, slot_weather(readings).drop("readings"), SLOT, eligible).drop("start_hour")
     if circular_wind:
         joined = joined.withColumn("wind_dir", F.col("circular_dir"))
     return classify_wind(joined)
