@@ -1,5 +1,7 @@
 """Every job with an exact result gives the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -103,6 +105,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, mixed_dir):
+    """The selected tests' comparisons, started together: one small job leaves most cores idle."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, mixed_dir), mixed_dir, STATEMENTS[job])
+
+    selected = [test.callspec.params["job"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, mixed_dir, job):
-    assert_matches_sql(job(spark, mixed_dir), mixed_dir, STATEMENTS[job])
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()

@@ -53,7 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -93,7 +95,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if parameter.default is parameter.empty:
         option = {"required": True}
     else:
-        option = {"default": parameter.default, "help": "default: %(default)s"}
+        option = {"default": parameter.default, "help": "default: %(default)s" if parameter.default else None}
     if typing.get_origin(kind) is Sequence:
         return {**option, "nargs": "+", "type": typing.get_args(kind)[0]}
     return {**option, "type": _PARSERS.get(kind, kind)}

@@ -27,8 +27,8 @@ def each(template: str, names: Iterable[str]) -> str:
 
 
 def number(value: str) -> str:
-    """A double with NaN as null."""
-    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    """A double with NaN as null. By way of text, as DuckDB folds `isnan` away on Parquet statistics."""
+    return f"CASE WHEN ({value})::VARCHAR NOT LIKE '%nan' THEN {value} END"
 
 
 def tidy(value: str) -> str:
