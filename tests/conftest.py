@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 from tests.odd_rows import odd_tables
 from tests.tables import write_tables
-from windrun.session import build_session
+from windrun.session import build_session, changed_settings
 from windrun.sources.schemas import INPUT_TABLES
 
 
@@ -65,13 +66,11 @@ def out(tmp_path):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings for one test."""
-    earlier = {}
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
 
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+@pytest.fixture
+def unmerged(configure):
+    """Keeps the many small partitions that a large input would have."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -31,6 +31,7 @@ from windrun.plans import (
     weather,
     weather_sql,
 )
+from windrun.session import changed_settings
 from windrun.streaming import games, games_sql, lines, lines_sql
 
 STATEMENTS = {
@@ -104,16 +105,24 @@ STATEMENTS = {
     lines.stream_line_moves: lines_sql.LIVE_LINE_ALERTS,
 }
 
+# The sample tables are small. The second choice makes the jobs take the paths meant for large ones:
+# salted joins instead of broadcasts, and windows over many blocks.
+PLANNING = {
+    "small": {},
+    "large": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
+}
+
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=PLANNING)
 def comparisons(request, spark, mixed_dir):
     """The selected tests' comparisons, started together: one small job leaves most cores idle."""
 
     def compare(job):
         assert_matches_sql(job(spark, mixed_dir), mixed_dir, STATEMENTS[job])
 
-    selected = [test.callspec.params["job"] for test in request.session.items if test.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    tests = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [test["job"] for test in tests if test["comparisons"] == request.param]
+    with changed_settings(spark, PLANNING[request.param]), ThreadPoolExecutor(4) as pool:
         yield {job: pool.submit(compare, job) for job in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -51,7 +51,7 @@ def test_a_push_counts_as_under_and_empty_ratios_are_zero(spark):
     assert_same_rows(judged.collect(), expected)
 
 
-def test_the_roc_area_equals_counting_all_pairs(spark):
+def test_the_roc_area_equals_counting_all_pairs(spark, unmerged):
     draw = np.random.default_rng(2)
     scores = np.append(draw.integers(-3, 4, 200), draw.normal(0, 0.002, 400))
     labels = (draw.random(600) < 1 / (1 + np.exp(-scores))).astype(int)

@@ -85,6 +85,12 @@ def test_wind_categories_include_their_boundaries(evaluate):
     assert [name.removesuffix("wind") for name in found] == "Head Cross Cross Tail Tail Cross Head Head".split()
 
 
+def test_rounding_noise_moves_no_wind_across_a_boundary(evaluate):
+    winds = [((cents + 13_000) / 100, cents / 100) for cents in range(1, 23_000, 7)]
+    assert any(direction - bearing < 130 for direction, bearing in winds)
+    assert set(evaluate(wind.wind_category("5", "x", "y"), "x double, y double", *winds)) == {"Tailwind"}
+
+
 def test_a_missing_bearing_is_a_crosswind_unless_it_is_required(evaluate):
     winds, schema = ((5.0, None), (None, 0.0)), "speed double, bearing double"
     assert evaluate(wind.wind_category("speed", "0", "bearing"), schema, *winds) == ["Crosswind", None]

@@ -20,12 +20,6 @@ from windrun.operators.regression import line_fits
 KEYS = ["hot"] * 6 + ["a", "b", "c", None]
 
 
-@pytest.fixture
-def unmerged(configure):
-    """Keeps the many small partitions that a large input would have."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
 @pytest.fixture
 def series(spark):
     draw = random.Random(1)
@@ -96,7 +90,7 @@ def test_too_many_wanted_keys_are_not_broadcast(spark, series):
         (joins.nearest_join, lambda gap: True, lambda gap, number: (abs(gap), number)),
     ],
 )
-def test_time_joins_equal_a_search_through_all_rows(spark, join, allowed, preference):
+def test_time_joins_equal_a_search_through_all_rows(spark, unmerged, join, allowed, preference):
     left, right = timed_rows(2, 150), timed_rows(3, 60)
 
     def partner(key, asked):
@@ -182,7 +176,7 @@ def test_only_a_groups_first_rows_are_numbered_and_all_stay(spark, unmerged):
     for row in rows:
         place = sum(other[0] == row[0] and other[1] is not None and other <= row for other in rows) if row[1] else 0
         expected.append((*row, place if 1 <= place <= 25 else None))
-    assert_same_rows(splits.number_first_rows(frame, "place", ["key"], "at", "no", 25).collect(), expected)
+    assert_same_rows(ordering.number_first_rows(frame, "place", ["key"], "at", "no", 25).collect(), expected)
 
 
 def test_duplicate_pairs_equal_comparing_every_row_with_every_other(spark, unmerged):

@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows
 from tests.tables import at, sheet_game, write_tables
+from windrun import workspace
 from windrun.operators.bounded import local_table
-from windrun.sources import landing, tables, versions, workspace
+from windrun.sources import landing, tables, versions
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, ddl
 from windrun.sources.versions import KeyedTable

@@ -19,6 +19,11 @@ def _relative(direction: str, bearing: str) -> str:
     return f"pmod({direction} - {bearing}, 360)"
 
 
+def _snapped(direction: str, bearing: str) -> str:
+    """The relative angle to nine decimals: 270.02 - 140.02 must not fall just short of a boundary at 130."""
+    return f"(rint({_relative(direction, bearing)} * 1e9) / 1e9)"
+
+
 def _facing(angle: str, cone: int) -> str:
     return f"({angle} <= {cone} OR {angle} >= {360 - cone})"
 
@@ -28,7 +33,7 @@ def wind_category(speed: str, direction: str, bearing: str, require_bearing: boo
 
     A field without a bearing gets `Crosswind`, or null with `require_bearing`.
     """
-    angle = _relative(direction, bearing)
+    angle = _snapped(direction, bearing)
     required = (speed, direction, bearing) if require_bearing else (speed, direction)
     unknown = " OR ".join(f"{value} IS NULL" for value in required)
     return F.expr(f"""
@@ -40,7 +45,7 @@ def wind_category(speed: str, direction: str, bearing: str, require_bearing: boo
 
 def wind_into(direction: str, bearing: str) -> Column:
     """`Yes` for wind straight in from the field, otherwise `No`, unknown wind included."""
-    return F.expr(f"IF({_facing(_relative(direction, bearing), INTO_CONE)}, 'Yes', 'No')")
+    return F.expr(f"IF({_facing(_snapped(direction, bearing), INTO_CONE)}, 'Yes', 'No')")
 
 
 def wind_strength(category: str, speed: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrun.models.metrics import picks_against_line
-from windrun.sources.workspace import checkpoint
+from windrun.workspace import checkpoint
 
 
 def stadium_average_picks(games: DataFrame) -> DataFrame:

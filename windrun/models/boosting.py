@@ -15,7 +15,7 @@ from windrun.models.layout import training_layout
 from windrun.operators.bounded import local_table
 from windrun.operators.splits import SEED, is_drawn
 from windrun.sources.versions import Versions
-from windrun.sources.workspace import cached, shared_root
+from windrun.workspace import cached, shared_root
 
 MAX_ROUNDS = 100
 PATIENCE = 5

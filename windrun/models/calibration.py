@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrun.functions.betting import over_probability
-from windrun.operators.bounded import broadcast_rows, collect_bounded
-from windrun.operators.splits import MAX_GROUPS
-from windrun.sources.workspace import checkpoint
+from windrun.operators.bounded import MAX_GROUPS, broadcast_rows, collect_bounded
+from windrun.workspace import checkpoint
 
 PENALTY = 1.0
 MAX_STEPS = 200

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrun.operators.bounded import TooLargeError, broadcast_rows, collect_bounded
-from windrun.sources.workspace import checkpoint
+from windrun.workspace import checkpoint
 
 PENALTY = 10.0
 # Up to this many stadiums, their system of equations (8 MB) is solved outright.

@@ -13,9 +13,9 @@ from windrun.functions.betting import STAKE
 from windrun.models.encoding import Encoding, fit_encodings
 from windrun.models.features import PICK_CATEGORIES, PICK_NUMERIC
 from windrun.models.layout import training_layout
-from windrun.operators.bounded import broadcast_bounded, collect_bounded, local_table
+from windrun.operators.bounded import MAX_GROUPS, broadcast_bounded, collect_bounded, local_table
 from windrun.operators.columns import union_all
-from windrun.operators.splits import MAX_GROUPS, SEED
+from windrun.operators.splits import SEED
 from windrun.parallel import map_concurrently
 from windrun.sources.versions import Versions
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from windrun.functions.betting import over_probability
 from windrun.operators.columns import union_all
+from windrun.operators.ordering import with_range_blocks
 
-# Scores are ranked within slices of this many per unit, and the slices then against one another.
-SLICES_PER_UNIT = 1024
 # The cells of the confusion matrix, Over being positive.
 CONFUSION_CELLS = {
     "tp": "actual_over = 1 AND predicted_over = 1",
@@ -81,7 +80,7 @@ def roc_auc(rows: DataFrame, score: str, label: str, keys: Sequence[str] = (), w
     """The exact area under the ROC curve per key, ties counting half; null without both classes.
 
     This is the share of (positive, negative) pairs that the score orders rightly. They are counted
-    from running totals, so no pair is formed and no task sees more than one slice of the scores.
+    from running totals, so no pair is formed and no task sees more than one block of the scores.
     """
     per_score = (
         rows.where(f"{label} IS NOT NULL")
@@ -90,12 +89,11 @@ def roc_auc(rows: DataFrame, score: str, label: str, keys: Sequence[str] = (), w
             F.expr(f"double(sum({weight} * {label})) AS positives"),
             F.expr(f"double(sum({weight} * (1 - {label}))) AS negatives"),
         )
-        .selectExpr("*", "positives * negatives / 2 AS wins", f"rint(position * {SLICES_PER_UNIT}) AS slice")
-    )
-    per_slice = _merge_ranked(per_score, [*keys, "slice"]).withColumnRenamed("slice", "position")
-    return _merge_ranked(per_slice, keys).selectExpr(
-        *keys, "try_divide(wins, positives * negatives) AS roc_auc"
+        .selectExpr("*", "positives * negatives / 2 AS wins")
     )
+    blocked = with_range_blocks(per_score, "block", [*keys, "position"])
+    per_block = _merge_ranked(blocked, [*keys, "block"]).withColumnRenamed("block", "position")
+    return _merge_ranked(per_block, keys).selectExpr(*keys, "try_divide(wins, positives * negatives) AS roc_auc")
 
 
 def _merge_ranked(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The most segments, strata or models for which a job keeps one summary row each.
+MAX_GROUPS = 10_000
+
 
 class TooLargeError(ValueError):
     """A table that must be small is not."""

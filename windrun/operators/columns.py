@@ -1,4 +1,4 @@
-"""Adding, dropping and stacking whole columns."""
+"""Shaping tables: their columns, their partitions and how they are stacked."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -30,6 +30,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
 
 
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """The rows over all shuffle partitions, ahead of a step that multiplies them.
+
+    Left alone, Spark merges partitions by the size of their input, blind to the larger output.
+    """
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def computed_once(value: Column) -> Column:
     """A costly value, such as parsed text, that is computed exactly once per row.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrun.functions.names import listed, quoted
+from windrun.operators.columns import spread
 from windrun.operators.joins import lookup_join
 from windrun.operators.ordering import with_range_blocks, with_running_total
-from windrun.sources.workspace import checkpoint, materialize
+from windrun.workspace import checkpoint, materialize
 
 # One join key pairs two tiles of a group's members, so it yields at most this number squared.
 TILE_ROWS = 256
@@ -60,9 +61,7 @@ def spell_out_pairs(members: DataFrame, row_id: str, tile_rows: int = TILE_ROWS)
         "_rank AS _rank_b",
     )
     tiles = ["group_id", "_tile_a", "_tile_b"]
-    # A fixed number of tasks: Spark would merge them by input size, blind to the larger output.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = firsts.repartition(tasks, *tiles).join(seconds, tiles).where("_rank_a < _rank_b")
+    pairs = spread(firsts, *tiles).join(seconds, tiles).where("_rank_a < _rank_b")
     return pairs.selectExpr("a", "b", "_offset + _rank_b AS pair_no")
 
 

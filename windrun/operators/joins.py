@@ -13,8 +13,8 @@ from windrun.functions.names import listed
 from windrun.operators.bounded import is_small
 from windrun.operators.columns import union_all
 from windrun.operators.dedupe import keep_latest
-from windrun.operators.ordering import with_last_known
-from windrun.sources.workspace import checkpoint
+from windrun.operators.ordering import with_last_known, with_range_blocks
+from windrun.workspace import checkpoint
 
 # A key gets one salt for this many rows, up to MAX_SALTS.
 ROWS_PER_SALT = 20_000
@@ -109,11 +109,11 @@ def as_of_join(
     """Give each left row its key's last right row at or before its time, or nulls.
 
     Ties go to the highest `tiebreak`. Both sides may have many rows per key: they are merged into
-    one timeline and read day by day, so no pairs are formed. `left` is read twice.
+    one timeline and read block by block, so no pairs are formed. `left` is read twice.
     """
     timeline = _timeline(left, right, keys, left_time, right_time, f"max_by(_row, _row.{tiebreak})")
-    by_day = timeline.withColumn("_day", F.expr(f"CAST({left_time} AS date)"))
-    answers = with_last_known(by_day, "_match", F.col("_row"), keys, "_day", [left_time], "_asked")
+    blocked = with_range_blocks(timeline, "_block", [*keys, left_time])
+    answers = with_last_known(blocked, "_match", F.col("_row"), keys, "_block", [left_time], "_asked")
     return _attach(left, answers, [*keys, left_time])
 
 

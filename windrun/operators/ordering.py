@@ -1,8 +1,8 @@
 """Window functions that never put a whole key into one task.
 
-A key's rows are cut into blocks that follow the order: days of a time series, or ranges from
-`with_range_blocks`. Each block is a window of its own. Only the rows at the blocks' edges then
-meet per key, to hand on what the earlier blocks add up to.
+`with_range_blocks` cuts the ordered rows into blocks of about equal size, however unevenly keys and times
+occur. A key's rows in one block are a window of their own. Only the rows at the blocks' edges then meet per
+key, to hand on what the earlier blocks add up to.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from windrun.operators.bounded import MAX_GROUPS, broadcast_bounded
+from windrun.operators.columns import union_all
+
 
 def with_range_blocks(table: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number blocks of about equal size that follow `order`, for orders with no natural blocks."""
+    """Number the rows' blocks along `order`. There are at most as many as shuffle partitions."""
     return table.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
 
 
@@ -65,6 +68,39 @@ def number_rows(
     return with_running_total(blocked, name, F.lit(1), keys, "_range", order).drop("_range")
 
 
+def number_first_rows(
+    table: DataFrame, name: str, keys: Sequence[str], time: str, tiebreak: str, places: int
+) -> DataFrame:
+    """Number each group's first `places` rows in time. All later rows stay, with a null number.
+
+    Counts per day tell when a group's places run out, and only rows up to that day are sorted.
+    """
+    keys = list(keys)
+    dated = table.withColumn("_day", F.expr(f"CAST({time} AS date)"))
+    last_days = (
+        cumulative_counts(dated.where("_day IS NOT NULL"), keys, "_day")
+        .where(f"_before < {places}")
+        .groupBy(*keys)
+        .agg(F.expr("max(_day) AS _last_day"))
+    )
+    marked = dated.join(broadcast_bounded(last_days, MAX_GROUPS, "groups"), keys, "left")
+    early = number_rows(marked.where("_day <= _last_day"), name, [time, tiebreak], keys)
+    placed = early.withColumn(name, F.expr(f"IF({name} <= {places}, {name}, NULL)"))
+    late = marked.where("(_day <= _last_day) IS NOT TRUE")
+    return union_all([placed, late]).drop("_day", "_last_day")
+
+
+def cumulative_counts(table: DataFrame, keys: list[str], step: str) -> DataFrame:
+    """Rows per group and step (`count`), in earlier steps (`_before`) and in all (`_all`)."""
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        "_before": F.sum("count").over(so_far) - F.col("count"),
+        "_all": F.sum("count").over(group),
+    }
+    return table.groupBy(*keys, step).count().withColumns(totals)
+
+
 def _accumulate(
     table: DataFrame,
     name: str,

@@ -6,12 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrun.operators.bounded import broadcast_bounded
-from windrun.operators.columns import union_all
-from windrun.operators.ordering import number_rows
+from windrun.operators.bounded import MAX_GROUPS, broadcast_bounded
+from windrun.operators.ordering import cumulative_counts
 
 SEED = 42
-MAX_GROUPS = 10_000
 
 
 def is_drawn(row_id: str, share: float, seed: int = SEED) -> Column:
@@ -40,9 +38,9 @@ def stratified_split(
         "*", f"struct({draw}, {row_id}) AS _draw", f"shiftright({draw}, 48) AS _slice"
     )
     share = Fraction(str(test_share))
-    quota = f"(2 * stratum_rows * {share.numerator} + {share.denominator})"
-    slices = _cumulative_counts(drawn, strata, "_slice").selectExpr(
-        "*", f"{quota} div {2 * share.denominator} AS stratum_test_rows"
+    quota = f"(2 * _all * {share.numerator} + {share.denominator})"
+    slices = cumulative_counts(drawn, strata, "_slice").selectExpr(
+        "*", "_all AS stratum_rows", f"{quota} div {2 * share.denominator} AS stratum_test_rows"
     )
     # A stratum whose quota is 0 keeps its first slice, so that it still has a row here.
     place = "greatest(stratum_test_rows, 1) - _before"
@@ -57,36 +55,3 @@ def stratified_split(
     return drawn.join(broadcast_bounded(last_draws, MAX_GROUPS, "strata"), strata).selectExpr(
         "* EXCEPT (_draw, _slice, _last_draw)", split
     )
-
-
-def number_first_rows(
-    table: DataFrame, name: str, keys: Sequence[str], time: str, tiebreak: str, places: int
-) -> DataFrame:
-    """Number each group's first `places` rows in time. All later rows stay, with a null number.
-
-    Counts per day tell when a group's places run out, and only rows up to that day are sorted.
-    """
-    keys = list(keys)
-    dated = table.withColumn("_day", F.expr(f"CAST({time} AS date)"))
-    last_days = (
-        _cumulative_counts(dated.where("_day IS NOT NULL"), keys, "_day")
-        .where(f"_before < {places}")
-        .groupBy(*keys)
-        .agg(F.expr("max(_day) AS _last_day"))
-    )
-    marked = dated.join(broadcast_bounded(last_days, MAX_GROUPS, "groups"), keys, "left")
-    early = number_rows(marked.where("_day <= _last_day"), name, [time, tiebreak], keys)
-    placed = early.withColumn(name, F.expr(f"IF({name} <= {places}, {name}, NULL)"))
-    late = marked.where("(_day <= _last_day) IS NOT TRUE")
-    return union_all([placed, late]).drop("_day", "_last_day")
-
-
-def _cumulative_counts(table: DataFrame, keys: list[str], step: str) -> DataFrame:
-    """Rows per group and step (`count`), in earlier steps (`_before`) and in the whole group."""
-    group = Window.partitionBy(*keys)
-    so_far = group.orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        "_before": F.sum("count").over(so_far) - F.col("count"),
-        "stratum_rows": F.sum("count").over(group),
-    }
-    return table.groupBy(*keys, step).count().withColumns(totals)

@@ -13,8 +13,8 @@ from windrun.reports import quality
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import WEATHER_COLUMNS
 from windrun.sources.tables import read_table, read_tables
-from windrun.sources.workspace import materialize
 from windrun.stages import events, matching, venues
+from windrun.workspace import materialize
 
 # The values that a game's model features are made from.
 COMPARED_COLUMNS = ("stadium_id", "month", "weekday", *WEATHER_COLUMNS, "differential")

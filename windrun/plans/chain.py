@@ -10,8 +10,8 @@ from windrun.reports import weather as weather_reports
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, GAME_TABLE
 from windrun.sources.tables import describe_tables
-from windrun.sources.workspace import materialize
 from windrun.stages import events, games
+from windrun.workspace import materialize
 
 
 def game_table_build(

@@ -3,15 +3,19 @@
 from windrun.plans.inputs_sql import SHEET
 
 FORECASTS = f"""{SHEET},
+seasons AS (
+    SELECT stadium_id, year(commence_time)::INT AS season, sum(total_runs) AS runs, count(*) AS played
+    FROM games GROUP BY ALL),
+means AS (
+    SELECT stadium_id, now.season, sum(earlier.runs) / sum(earlier.played) AS prediction
+    FROM seasons now JOIN seasons earlier USING (stadium_id) WHERE earlier.season < now.season GROUP BY ALL),
 predicted AS (
-    SELECT segment, year(commence_time)::INT AS season, total_runs, total_line, avg(total_runs) OVER (
-        PARTITION BY stadium_id ORDER BY year(commence_time)
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prediction
-    FROM games),
+    SELECT segment, season, total_runs, total_line, prediction
+    FROM games JOIN means USING (stadium_id) WHERE season = year(commence_time)),
 forecasts AS (
     SELECT *, round(prediction - total_line, 9) AS margin, margin > 0 AS picked,
         total_runs > total_line AS went_over, 1 / (1 + exp(-margin)) AS p
-    FROM predicted WHERE prediction IS NOT NULL)"""
+    FROM predicted)"""
 
 LINED_FORECASTS = f"""
 WITH {FORECASTS} SELECT segment, margin, went_over::INT AS went_over FROM forecasts WHERE margin IS NOT NULL"""

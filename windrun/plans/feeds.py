@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrun.parallel import map_concurrently
 from windrun.sources.tables import read_or_empty, read_table, require_columns
-from windrun.sources.workspace import materialize
 from windrun.stages import events, games, weather
+from windrun.workspace import materialize
 
 FEED_TABLES = ("event_snapshots", "event_master", "schedule_games", "stadiums", "odds_snapshots", "weather_hourly")
 

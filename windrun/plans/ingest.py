@@ -16,8 +16,8 @@ from windrun.sources.output import JobOutput
 from windrun.sources.schemas import WEATHER_COLUMNS
 from windrun.sources.tables import read_table, read_tables
 from windrun.sources.versions import KeyedTable
-from windrun.sources.workspace import cached
 from windrun.stages import boxscores, events, local_weather, odds, schedule, venues, weather
+from windrun.workspace import cached
 
 READINGS_TABLE = {
     "stadium_id": "bigint",

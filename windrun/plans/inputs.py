@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windrun.sources.tables import read_table, read_tables
-from windrun.sources.workspace import materialize
 from windrun.stages import events, games, weather
+from windrun.workspace import materialize
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:

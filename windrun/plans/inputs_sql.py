@@ -64,7 +64,7 @@ def angle(direction: str, bearing: str = "compass_bearing") -> str:
 
 def category(direction: str) -> str:
     """The wind category of a direction."""
-    relative = angle(direction)
+    relative = f"round({angle(direction)}, 9)"
     return f"""CASE WHEN wind_speed_mph IS NULL OR {direction} IS NULL THEN NULL
         WHEN {relative} <= 50 OR {relative} >= 310 THEN 'Headwind'
         WHEN {relative} BETWEEN 130 AND 230 THEN 'Tailwind' ELSE 'Crosswind' END"""

@@ -10,8 +10,8 @@ from windrun.operators.joins import lookup_join
 from windrun.plans.inputs import stored_events
 from windrun.sources.output import JobOutput
 from windrun.sources.tables import read_table, read_tables
-from windrun.sources.workspace import materialize
 from windrun.stages import local_weather, matching, odds, schedule, strict, venues, weather
+from windrun.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -96,8 +96,7 @@ SELECT listing_id, game_pk, start AS game_date, stadium_id, compass_bearing, tea
     teams.home.score AS home_score, total_runs, last_point AS total_line, last_over AS odds_over,
     last_under AS odds_under, wind_direction, wind_speed_mph, temp_f, humidity,
     total_runs - last_point AS differential,
-    CASE WHEN {angle("wind_direction")} <= 45 OR {angle("wind_direction")} >= 315 THEN 'Yes' ELSE 'No' END
-        AS wind_into
+    CASE WHEN abs(round({angle("wind_direction")}, 9) - 180) >= 135 THEN 'Yes' ELSE 'No' END AS wind_into
 FROM screened WHERE reason IS NULL"""
 
 REJECT_REASONS = f"""

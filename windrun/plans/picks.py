@@ -17,8 +17,8 @@ from windrun.operators.columns import union_all
 from windrun.plans.inputs import sheet_games
 from windrun.sources.output import JobOutput
 from windrun.sources.tables import read_table, read_tables
-from windrun.sources.workspace import materialize
 from windrun.stages.venues import SEGMENTS
+from windrun.workspace import materialize
 
 PICK_COLUMNS = ("slate_row", "event_id", "segment", "p_over", "pick")
 

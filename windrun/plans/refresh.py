@@ -13,8 +13,8 @@ from windrun.plans.ingest import readings_table
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import GAME_TABLE
 from windrun.sources.versions import KeyedTable
-from windrun.sources.workspace import materialize
 from windrun.stages import changes, events, games, matching, weather
+from windrun.workspace import materialize
 
 # The feeds whose responses record when they landed. They must become visible in that order.
 LANDED_FEEDS = ("event_snapshots", "odds_snapshots", "weather_hourly")

@@ -12,7 +12,7 @@ from windrun.functions.wind import STRONG_WIND_MPH
 from windrun.operators.columns import computed_once, unpacked
 from windrun.operators.dedupe import keep_latest
 from windrun.operators.joins import lookup_join
-from windrun.operators.ordering import with_previous
+from windrun.operators.ordering import with_previous, with_range_blocks
 from windrun.stages.odds import closing_quotes
 from windrun.stages.venues import OPEN_AIR
 
@@ -32,8 +32,8 @@ def snapshot_lines(odds: DataFrame) -> DataFrame:
 def line_movement(events: DataFrame, odds: DataFrame) -> DataFrame:
     """How each event's line moved from its first snapshot to its start.
 
-    Snapshots are summed up per day and the days then per event, so one task never reads all
-    snapshots of a heavily polled event.
+    Snapshots are summed up per block and the blocks then per event, so one task never reads all snapshots
+    of a heavily polled event.
     """
     starts = events.select("event_id", "commence_time")
     before_start = lookup_join(snapshot_lines(odds), starts, ["event_id"], "inner").where(
@@ -41,9 +41,9 @@ def line_movement(events: DataFrame, odds: DataFrame) -> DataFrame:
     )
     lines = keep_latest(before_start, SNAPSHOT, ["response_id"]).where("total_line IS NOT NULL")
     timed = lines.withColumn("at", seconds_between("commence_time", "snapshot_ts"))
-    points = timed.selectExpr(
+    points = with_range_blocks(timed, "block", SNAPSHOT).selectExpr(
         "event_id",
-        "CAST(snapshot_ts AS date) AS day",
+        "block",
         "at AS first_at",
         "at AS last_at",
         *(f"total_line AS {which}_line" for which in ("opening", "last", "low", "high")),
@@ -51,7 +51,7 @@ def line_movement(events: DataFrame, odds: DataFrame) -> DataFrame:
         "0L AS moves",
         "0D AS line_seconds",
     )
-    whole = _join_stretches(_join_stretches(points, ["event_id", "day"]), ["event_id"])
+    whole = _join_stretches(_join_stretches(points, ["event_id", "block"]), ["event_id"])
     # Times count from the start and so are negative: the last line holds for -last_at seconds.
     weighted = "try_divide(line_seconds - last_line * last_at, -first_at)"
     return whole.selectExpr(
@@ -105,9 +105,9 @@ def hourly_windows(lines: DataFrame) -> DataFrame:
 
 def line_jumps(lines: DataFrame, runs: float = ALERT_RUNS) -> DataFrame:
     """The lines, one per event and time, that differ from the one before by `runs` or more."""
-    dated = lines.selectExpr(*SNAPSHOT, "total_line", "CAST(snapshot_ts AS date) AS day")
+    blocked = with_range_blocks(lines.select(*SNAPSHOT, "total_line"), "block", SNAPSHOT)
     line = F.struct("snapshot_ts", "total_line")
-    linked = with_previous(dated, "previous", line, ["event_id"], "day", ["snapshot_ts"])
+    linked = with_previous(blocked, "previous", line, ["event_id"], "block", ["snapshot_ts"])
     return linked.selectExpr(
         *SNAPSHOT,
         "previous.snapshot_ts AS previous_ts",

@@ -92,6 +92,7 @@ def correlations(games: DataFrame) -> DataFrame:
         .selectExpr("*", f"inline(array({places}))")
         .selectExpr("segment", "pair_no", "measured[a] AS x", "measured[b] AS y")
     )
+    # A segment's 55 results go into one row, from which the full matrix is spelled out, gaps included.
     found = (
         line_fits(points, ["segment", "pair_no"], "x", "y")
         .groupBy("segment")

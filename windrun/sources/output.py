@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windrun.functions.names import quoted
 from windrun.sources import files
-from windrun.sources.workspace import scratch_dir
+from windrun.workspace import scratch_dir
 
 log = logging.getLogger(__name__)
 

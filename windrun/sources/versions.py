@@ -173,6 +173,8 @@ class SlicedTables:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a named table."""
+        if not self._versions.live:
+            raise FileNotFoundError(f"No tables are stored in {self._versions.path}.")
         table = self._scan(self._versions.live[0], name)
         for version in self._versions.live[1:]:
             tests = [F.col(key).eqNullSafe(value) for key, value in version.details["slice"].items()]

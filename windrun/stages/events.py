@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from windrun.functions.text import normalize_name
 from windrun.functions.times import format_iso, parse_time_text
-from windrun.operators.columns import union_all
+from windrun.operators.columns import spread, union_all
 from windrun.operators.dedupe import keep_earliest, keep_latest
 from windrun.operators.joins import lookup_join
-from windrun.operators.ordering import with_previous, with_running_total
+from windrun.operators.ordering import with_previous, with_range_blocks, with_running_total
 from windrun.sources.schemas import EVENT_MASTER, EVENT_TEXT
 
 # The days that a backfill covers unless told otherwise.
@@ -55,7 +55,7 @@ def typed_entries(snapshots: DataFrame) -> DataFrame:
 def day_spine(leagues: DataFrame, first_season: int, end_date: date) -> DataFrame:
     """Each row once per `utc_day` from 1 January of the first season through the end date."""
     first, last = _day_bounds(first_season, end_date)
-    return leagues.selectExpr("*", f"explode(sequence({first}, {last})) AS utc_day")
+    return spread(leagues, *leagues.columns).selectExpr("*", f"explode(sequence({first}, {last})) AS utc_day")
 
 
 def midnight_snapshots(snapshots: DataFrame, first_season: int, end_date: date) -> DataFrame:
@@ -158,9 +158,9 @@ def start_history(snapshots: DataFrame, master: DataFrame) -> DataFrame:
     )
     sightings = keep_latest(checked, ["event_id", "snapshot_ts"], ["response_id", "ahead"])
 
-    in_time = (["event_id"], "day", ["snapshot_ts"])
-    dated = sightings.withColumn("day", F.expr("CAST(snapshot_ts AS date)"))
-    compared = with_previous(dated, "previous", F.col("commence_time"), *in_time)
+    in_time = (["event_id"], "block", ["snapshot_ts"])
+    blocked = with_range_blocks(sightings, "block", ["event_id", "snapshot_ts"])
+    compared = with_previous(blocked, "previous", F.col("commence_time"), *in_time)
     marked = compared.selectExpr("*", "NOT commence_time <=> previous AS opens")
     numbered = with_running_total(marked, "version", F.expr("int(opens)"), *in_time)
 

@@ -10,7 +10,7 @@ from windrun.functions.betting import american_to_decimal, payout, settle_outcom
 from windrun.functions.times import time_literal
 from windrun.operators.columns import ensure_columns, unpacked
 from windrun.operators.joins import as_of_join, latest_until
-from windrun.operators.splits import number_first_rows
+from windrun.operators.ordering import number_first_rows
 from windrun.sources.schemas import ODDS_COLUMNS
 
 # The odds feed has no history before this moment, so earlier games are archived unpriced.

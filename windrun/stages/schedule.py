@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from windrun.functions.text import normalize_name
 from windrun.functions.times import parse_time_text
-from windrun.operators.ordering import with_running_total
+from windrun.operators.ordering import number_rows
 
 REGULAR_SEASON = ("R",)
 # Regular-season games and the four play-off stages; friendlies are left out.
@@ -121,14 +121,8 @@ def results_table(schedule: DataFrame) -> DataFrame:
         "away_score",
         "total_runs",
     )
-    keyed = listings.distinct().selectExpr(
-        "*",
-        "sort_array(array(home_norm, away_norm)) AS pairing",
-        "shiftright(listing_id, 16) AS id_block",
-    )
-    numbered = with_running_total(
-        keyed, "place", F.lit(1), ["start_date", "pairing"], "id_block", ["listing_id"]
-    )
+    paired = listings.distinct().selectExpr("*", "concat_ws('|', sort_array(array(home_norm, away_norm))) AS pairing")
+    numbered = number_rows(paired, "place", ["listing_id"], keys=["start_date", "pairing"])
     known = "start_date IS NOT NULL AND home_norm IS NOT NULL AND away_norm IS NOT NULL"
     return numbered.selectExpr(*listings.columns, f"IF({known}, int(place), NULL) AS meeting_no")
 

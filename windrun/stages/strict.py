@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from windrun.functions.quotes import first_market_quote, is_full_quote
 from windrun.functions.wind import wind_into
 from windrun.operators.joins import lookup_join
-from windrun.sources.workspace import materialize
 from windrun.stages.local_weather import START, weather_around
 from windrun.stages.matching import attach_nearest_event
 from windrun.stages.odds import attach_american_quote
 from windrun.stages.schedule import flat_listings
 from windrun.stages.venues import join_venues
+from windrun.workspace import materialize
 
 SEASONS = (2022, 2023, 2024, 2025)
 

@@ -2,12 +2,12 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from windrun.session import changed_settings
 from windrun.sources import files
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import INPUT_TABLES, ddl
@@ -43,8 +43,12 @@ def catch_up(writer: DataStreamWriter, output: JobOutput, state_stores: int | No
     `state_stores` limits their number for a stream whose state is known to be small.
     """
     checkpointed = writer.option("checkpointLocation", output.path(f"progress/{output.job}"))
-    with _STARTING, _partitions_limited_to(output.spark, state_stores) if state_stores else nullcontext():
-        query = checkpointed.trigger(availableNow=True).start()
+    partitions = "spark.sql.shuffle.partitions"
+    # A stream copies the session's settings as it starts, so the change is needed only that long.
+    with _STARTING:
+        too_many = state_stores is not None and state_stores < int(output.spark.conf.get(partitions))
+        with changed_settings(output.spark, {partitions: str(state_stores)} if too_many else {}):
+            query = checkpointed.trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -63,18 +67,6 @@ def for_each_batch(
     catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle), output, state_stores)
 
 
-@contextmanager
-def _partitions_limited_to(spark: SparkSession, limit: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the change is needed only that long."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = int(spark.conf.get(setting))
-    spark.conf.set(setting, min(usual, limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 def _cut_into_deliveries(output: JobOutput, file: str, name: str) -> str:
     spark, folder = output.spark, output.path(f"deliveries/{output.job}/{name}")
     source = {"file": file, "fingerprint": files.fingerprint(spark, file)}

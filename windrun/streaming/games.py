@@ -12,9 +12,9 @@ from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, WEATHER_COLUMNS, all_of
 from windrun.sources.tables import read_or_empty, read_table
 from windrun.sources.versions import KeyedTable
-from windrun.sources.workspace import cached, materialize
 from windrun.stages import boxscores, events, games, schedule, weather
 from windrun.streaming.deliveries import catch_up, for_each_batch, table_stream
+from windrun.workspace import cached, materialize
 
 MIN_STATE_STORES = 4
 # An event's first version: stored rows have nulls here and so come before every entry.
