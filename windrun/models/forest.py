@@ -26,6 +26,7 @@ FOREST_SETTINGS = {
     "featureSubsetStrategy": "sqrt",
     "maxDepth": 6,
     "minInstancesPerNode": 10,
+    "cacheNodeIds": True,
 }
 MODEL_INPUT = ("event_id", "label", *PICK_NUMERIC, *PICK_CATEGORIES)
 
