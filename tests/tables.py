@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from windrun.sources.schemas import INPUT_TABLES, ddl
+from windrun.sources.versions import KeyedTable
 
 at = datetime.fromisoformat
 
@@ -42,6 +43,10 @@ def run_report(folder: str, job: str) -> dict:
     return json.loads(Path(folder, f"{job}.report.json").read_text())
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    return KeyedTable.open(spark, path).read()
+
+
 def stadium(stadium_id=1, **fields):
     place = {"latitude": 40.0, "longitude": -70.0, "compass_bearing": 0.0, "outdoor_only": "Yes"}
     return {"stadium_id": stadium_id, "stadium_name": f"Park {stadium_id}", **place, **fields}

@@ -19,13 +19,14 @@ from tests.tables import (
     run_report,
     sheet_game,
     stadium,
+    stored_rows,
     weather_response,
     write_tables,
 )
 from windrun import cli
 from windrun.plans import audits, chain, chain_sql, ingest, listings, seasons, steps, weather, weather_sql
 from windrun.plans.feeds import Feeds
-from windrun.plans.refresh import game_table_refresh, live_game_table
+from windrun.plans.refresh import game_table_refresh
 from windrun.sources import files
 from windrun.sources.schemas import EVENT_MASTER, MATCH_COLUMNS, ODDS_COLUMNS
 from windrun.sources.tables import MissingColumnsError
@@ -91,7 +92,7 @@ def test_the_second_pass_leaves_partly_filled_rows_alone_and_is_repeatable(spark
     data_dir = write_tables(tmp_path, game_sheet=sheet, odds_snapshots=snapshots)
     for _ in range(2):
         steps.backfill_missing_odds(spark, data_dir, out)
-        stored = steps.priced_sheet_table(spark, out).read().select("backfill", "sportbook", "outcome", "temp_f")
+        stored = stored_rows(spark, f"{out}/priced_sheet").select("backfill", "sportbook", "outcome", "temp_f")
         assert_same_rows(stored.collect(), [("filled", "first", "Over", 70.0), ("kept", "own", None, None)])
         assert run_report(out, "backfill_missing_odds") == {"lacked_odds": 1, "filled": 1}
 
@@ -122,9 +123,11 @@ def test_a_build_names_the_columns_that_a_feed_lacks(spark, feeds, out):
 
 
 def test_a_refresh_rebuilds_only_affected_events_and_equals_a_full_build(spark, feeds, out, monkeypatch):
+    live = f"{out}/live_game_table"
+
     def refresh():
         labels = {row.event_id: row.refresh for row in game_table_refresh(spark, feeds, out).collect()}
-        assert_matches_sql(live_game_table(spark, out).read(), feeds, chain_sql.GAME_TABLE)
+        assert_matches_sql(stored_rows(spark, live), feeds, chain_sql.GAME_TABLE)
         return labels, run_report(out, "game_table_refresh")["affected_events"]
 
     # This listing is a candidate only once some event starts in the year that its season names.
@@ -139,7 +142,7 @@ def test_a_refresh_rebuilds_only_affected_events_and_equals_a_full_build(spark,
         write_note = files.write_note
         patch.setattr(files, "write_note", lambda *note: (stop if "live_game_table" in note[1] else write_note)(*note))
         game_table_refresh(spark, feeds, out)
-    assert {row.event_id for row in live_game_table(spark, out).read().collect()} == {"stored", "old", "found"}
+    assert {row.event_id for row in stored_rows(spark, live).collect()} == {"stored", "old", "found"}
     assert refresh() == ({"stored": "updated", "old": "updated", "next_year": "inserted"}, 4)
 
     deliver(Path(feeds), "weather_hourly", weather_response(2, HOUR, "2025-09-01", temperature_2m=[65.0]))

@@ -6,6 +6,7 @@ import pytest
 
 from windrun.plans import audits, ingest, inputs, listings, markets, seasons, steps, weather
 from windrun.plans.feeds import Feeds
+from windrun.sources.versions import KeyedTable
 from windrun.stages import events
 
 LAZY_JOBS = [
@@ -73,3 +74,11 @@ def test_bookmaker_lists_are_read_once_and_the_join_to_events_is_salted(spark, s
 
 def test_box_scores_are_parsed_once(spark, small_dir, plan_of):
     assert plan_of(audits.score_reconciliation(spark, small_dir)).count("from_json(") == 1
+
+
+def test_a_bound_on_an_updated_tables_keys_reaches_every_scan(spark, plan_of, out):
+    table = KeyedTable(spark, out, {"id": "bigint", "value": "int"}, ["id"])
+    table.replace(spark.range(9).selectExpr("id", "1 AS value"))
+    table.upsert(spark.range(3).selectExpr("id", "2 AS value"))
+    scans = [line for line in plan_of(table.read(spark.range(5), "id >= 2")).splitlines() if "FileScan" in line]
+    assert scans and all("GreaterThanOrEqual(id,2)" in scan for scan in scans)

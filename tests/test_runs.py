@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from tests.compare import run_sql
 from tests.tables import run_report
 from windrun.models import boosting
-from windrun.models.encoding import fit_standardized
+from windrun.models.encoding import blank_encoding, fit_standardized
 from windrun.models.features import RUNS_CATEGORIES, RUNS_NUMERIC
 from windrun.operators.bounded import local_table
 from windrun.operators.splits import is_drawn
@@ -75,7 +75,7 @@ def test_the_kept_model_is_that_of_the_best_point_on_the_curve(spark, out, monke
     games = local_table(spark, rows, "event_id string, features array<double>, total_runs double")
     games = games.withColumn("features", array_to_vector("features"))
 
-    boosting.train_runs_model(games, max_rounds=30, patience=2).save(spark, out)
+    boosting.train_runs_model(games, blank_encoding(["x", "y"]), max_rounds=30, patience=2).save(spark, out)
     model = boosting.RunsModel.load(spark, out)
     best = boosting.best_round(model.curve)
     assert 3 < best == model.trees.getNumTrees == len(model.curve) - 2
@@ -127,3 +127,6 @@ def test_the_model_beats_the_train_mean_and_its_measures_follow_from_its_forecas
     assert judged.asDict() == pytest.approx(expected)
     np.testing.assert_allclose(lined[["actual_over", "predicted_over", "p_over"]].T, [actual, picked, p_over])
     assert run_report(out, "runs_regressor_evaluate")["test_games_without_line"] == len(test) - len(lined)
+
+    from_saved = runs.runs_regressor_predictions(spark, medium_dir, out).toPandas().set_index("event_id")
+    np.testing.assert_allclose(from_saved.predicted_runs[games.event_id], games.predicted_runs)

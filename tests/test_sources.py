@@ -89,7 +89,7 @@ def test_the_last_write_wins_and_can_remove_keys(spark, rows, out):
     assert not table.exists and table.read().isEmpty()
     table.replace(rows(("a", 9, "old"), ("b", 9, "old"), ("c", 9, "old")))
     table.upsert(rows(("a", 1, None), ("b", 0, None), ("d", 1, "new")), remove_where="rank = 0", read_to=5)
-    reopened = KeyedTable(spark, out, COLUMNS, ["key"])
+    reopened = KeyedTable.open(spark, out)
     assert_same_rows(reopened.read().collect(), [("a", 1, None), ("c", 9, "old"), ("d", 1, "new")])
     assert_same_rows(reopened.read(matching=rows(("c", 0, "")).select("key")).collect(), [("c", 9, "old")])
     assert reopened.details == {"read_to": 5}

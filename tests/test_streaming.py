@@ -1,6 +1,7 @@
 """Streams under late, repeated and interrupted deliveries end with the same table as one batch."""
 
 import itertools
+import os
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_rows import odd_tables
-from tests.tables import box_body, boxscore, deliver, listing, odds_snapshot, write_tables
+from tests.tables import box_body, boxscore, deliver, listing, odds_snapshot, stored_rows, write_tables
 from windrun.sources import files
 from windrun.streaming import games, games_sql, lines, lines_sql
 
@@ -63,6 +64,15 @@ def test_a_late_snapshot_withdraws_one_alert_and_raises_another(spark, tmp_path,
     assert alerts_after(odds_snapshot(4, "e", "2024-06-03", None)) == [(8.0, 9.0)]
 
 
+def test_a_file_that_turns_up_months_late_still_counts(spark, tmp_path, out):
+    deliver(tmp_path, "odds_snapshots", odds_snapshot(2, "e", "2024-06-01T10:30", 9.0))
+    lines.stream_line_windows(spark, str(tmp_path), out)
+    deliver(tmp_path, "odds_snapshots", odds_snapshot(1, "e", "2024-06-01T10:00", 8.0))
+    os.utime(tmp_path / "odds_snapshots.parquet" / "part-1.parquet", (1e9, 1e9))
+    (window,) = lines.stream_line_windows(spark, str(tmp_path), out).collect()
+    assert (window.snapshots, window.open_line, window.close_line) == (2, 8.0, 9.0)
+
+
 def test_a_box_score_may_come_before_or_after_its_game(spark, tmp_path, out):
     deliver(tmp_path, "schedule_games", listing(1, "2024"))
     # The error page is made up for this test.
@@ -73,7 +83,7 @@ def test_a_box_score_may_come_before_or_after_its_game(spark, tmp_path, out):
     deliver(tmp_path, "boxscores", boxscore(3, 101, box_body(5, 3)), boxscore(2, 101, "<html>busy</html>"))
     paired = games.stream_final_boxscores(spark, str(tmp_path), out).select("listing_id", "total_runs")
     assert_same_rows(paired.collect(), [(1, 8), (2, 2)])
-    assert [row.response_id for row in games.boxscore_quarantine(spark, out).read().collect()] == [2]
+    assert [row.response_id for row in stored_rows(spark, f"{out}/live_boxscores_quarantine").collect()] == [2]
 
 
 def test_a_single_file_is_replayed_once_in_several_batches(spark, tmp_path, out):

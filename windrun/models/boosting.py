@@ -5,12 +5,13 @@ in legs, each on the residuals of those before it, and the learning curve is rea
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrun.models.encoding import Encoding
 from windrun.models.layout import training_layout
 from windrun.operators.bounded import local_table
 from windrun.operators.splits import SEED, is_drawn
@@ -35,12 +36,13 @@ class RunsModel:
     With too few rows to validate there are no trees, and the model predicts `train_mean`.
     """
 
+    encoding: Encoding
     trees: GBTRegressionModel | None
     train_mean: float
     curve: Sequence[Sequence[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted_runs` to rows with `features`."""
+        """Add `predicted_runs` to rows with the `features` that the encoding makes."""
         if self.trees is None:
             return rows.withColumn("predicted_runs", F.lit(self.train_mean))
         return self.trees.transform(rows).withColumnRenamed("prediction", "predicted_runs")
@@ -54,19 +56,20 @@ class RunsModel:
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Store the model in place of an earlier one."""
-        details = {"train_mean": self.train_mean, "curve": self.curve}
+        details = {"encoding": asdict(self.encoding), "train_mean": self.train_mean, "curve": self.curve}
         with Versions(spark, f"{model_dir}/runs_model").add(whole=True, details=details) as version:
             if self.trees is not None:
                 self.trees.write().overwrite().save(f"{version.folder}/trees")
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> "RunsModel":
-        """The model last stored in the folder."""
+    def load(cls, spark: SparkSession, model_dir: str) -> "RunsModel | None":
+        """The model last stored in the folder, or None if none was."""
         versions = Versions(spark, f"{model_dir}/runs_model").live
         if not versions:
-            raise FileNotFoundError(f"No runs model is stored in {model_dir}.")
+            return None
         folder, details = versions[-1].folder, versions[-1].details
-        return cls(GBTRegressionModel.load(f"{folder}/trees") if details["curve"] else None, **details)
+        trees = GBTRegressionModel.load(f"{folder}/trees") if details["curve"] else None
+        return cls(Encoding(**details["encoding"]), trees, details["train_mean"], details["curve"])
 
 
 def best_round(curve: Sequence[Sequence[float]]) -> int:
@@ -83,27 +86,29 @@ def last_round(curve: Sequence[Sequence[float]], patience: int, max_rounds: int)
     return None
 
 
-def train_runs_model(train: DataFrame, max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE) -> RunsModel:
-    """Fit `total_runs` from `features`, holding out a fifth of the `event_id`s to stop on."""
+def train_runs_model(
+    train: DataFrame, encoding: Encoding, max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE
+) -> RunsModel:
+    """Fit `total_runs` from the encoding's `features`, holding out a fifth of the `event_id`s to stop on."""
     # MLlib checkpoints its boosting state there, so a lost executor never replays all trees.
     shared_root(train.sparkSession)
     held_out = is_drawn("event_id", VALIDATION_SHARE, VALIDATION_SEED).alias("held_out")
     rows = train.select("event_id", "features", F.expr("double(total_runs) AS runs"), held_out)
     count, held, mean = rows.selectExpr("count(*)", "count_if(held_out)", "avg(runs)").first()
     if held in (0, count):
-        return RunsModel(None, mean or 0.0, [])
+        return RunsModel(encoding, None, mean or 0.0, [])
 
     legs: list[GBTRegressionModel] = []
     curve: list[Sequence[float]] = []
     with cached(training_layout(rows, "event_id", count).drop("event_id")) as rows:
         while (end := last_round(curve, patience, max_rounds)) is None:
-            so_far = RunsModel(_first_trees(legs, len(curve)) if legs else None, 0.0, curve)
+            so_far = RunsModel(encoding, _first_trees(legs, len(curve)) if legs else None, 0.0, curve)
             residuals = so_far.predict(rows).selectExpr("*", "runs - predicted_runs AS label")
             parts = residuals.where("NOT held_out"), residuals.where("held_out")
             rounds = min(ROUNDS_PER_LEG, max_rounds - len(curve))
             legs.append(GBTRegressor(maxIter=rounds, seed=SEED, **TREE_SETTINGS).fit(parts[0]))
             curve += zip(*(legs[-1].evaluateEachIteration(part, "squared") for part in parts))
-    return RunsModel(_first_trees(legs, best_round(curve[:end])), mean, curve[:end])
+    return RunsModel(encoding, _first_trees(legs, best_round(curve[:end])), mean, curve[:end])
 
 
 def _first_trees(legs: Sequence[GBTRegressionModel], count: int) -> GBTRegressionModel:

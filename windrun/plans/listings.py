@@ -49,7 +49,7 @@ def one_shot_game_table(
     seasons: Sequence[int] = strict.SEASONS,
     stadium_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Build a table without gaps: only scored games with a full quote and weather.
+    """Build a strict table of only the scored games with a full quote and weather.
 
     It uses the first totals market of the last American snapshot, and the local weather feed within an hour
     of the start. `one_shot_reject_reasons` explains every game that is missing.

@@ -44,7 +44,7 @@ def game_table_refresh(
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
 ) -> DataFrame:
-    """Bring the stored game table up to date without rebuilding it.
+    """Bring the stored game table, `live_game_table`, up to date without rebuilding it.
 
     Only events that newly landed responses can change are built again, and those that a late snapshot
     displaces are removed. Rows and reading progress are committed together. Corrections to the schedule or
@@ -55,7 +55,7 @@ def game_table_refresh(
     """
     output = JobOutput(spark, output_dir, "game_table_refresh")
     feeds = Feeds.read(spark, data_dir, first_season, end_date)
-    table = live_game_table(spark, output.folder)
+    table = KeyedTable(spark, output.path("live_game_table"), GAME_TABLE, ["event_id"])
     if not table.exists:
         _first_load(output, feeds, table, dict.fromkeys(LANDED_FEEDS, first_load_before.isoformat()))
     before = table.read()
@@ -64,11 +64,6 @@ def game_table_refresh(
     return changes.label_changes(before, table.read(), COMPARED_COLUMNS)
 
 
-def live_game_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The game table that `game_table_refresh` keeps, with its `progress` among the details."""
-    return KeyedTable(spark, f"{output_dir}/live_game_table", GAME_TABLE, ["event_id"])
-
-
 def _first_load(output: JobOutput, feeds: Feeds, table: KeyedTable, progress: Progress) -> None:
     early = _landed(feeds, "<", progress)
     all_events, readings = run_concurrently(output.spark, early.all_events, lambda: _merge_weather(output, early))

@@ -88,7 +88,7 @@ def runs_regressor_evaluate(
         split = JobOutput(spark, split_dir, "regression_feature_split")
         _write_split(*_fitted_split(spark, data_dir), split)
     train, test = (_read_split(spark, split_dir, part) for part in ("train", "test"))
-    model = train_runs_model(train)
+    model = train_runs_model(train, Encoding(**files.read_note(spark, f"{split_dir}/{ENCODING_NOTE}")))
     model.save(spark, output.folder)
 
     judged = metrics.forecast_metrics(
@@ -109,12 +109,13 @@ def runs_regressor_evaluate(
 
 
 def runs_regressor_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train and save the runs model, and give its forecast for every game.
+    """Give the saved runs model's forecast for every game of the sheet.
 
-    Games with a line also get a pick and a chance of Over. `split` tells which games the model learned
-    from.
+    Games with a line also get a pick and a chance of Over, and `split` tells which games a model may learn
+    from. Where `model_dir` holds no model yet, one is trained and saved first.
     """
-    vectors, model = _train_and_save(spark, data_dir, model_dir)
+    model = (model_dir and RunsModel.load(spark, model_dir)) or _train_and_save(spark, data_dir, model_dir)
+    vectors = model.encoding.vectorize(_split_games(spark, data_dir))
     return metrics.picks_against_line(model.predict(vectors)).select(
         "event_id",
         "split",
@@ -133,14 +134,17 @@ def regressor_early_stopping(spark: SparkSession, data_dir: str, model_dir: str
     One row per tree, up to 100, ending with the fifth in a row that does not lower the held-out error. The
     model is kept as it was at `is_best`.
     """
-    _, model = _train_and_save(spark, data_dir, model_dir)
-    return model.curve_table(spark)
+    return _train_and_save(spark, data_dir, model_dir).curve_table(spark)
+
+
+def _split_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return random_split(runs_features(sheet_games(spark, data_dir)), "event_id", RUNS_TEST_SHARE)
 
 
 def _fitted_split(
     spark: SparkSession, data_dir: str, with_differential: bool = False
 ) -> tuple[DataFrame, Encoding]:
-    games = random_split(runs_features(sheet_games(spark, data_dir)), "event_id", RUNS_TEST_SHARE)
+    games = _split_games(spark, data_dir)
     numeric = (*RUNS_NUMERIC, "differential") if with_differential else RUNS_NUMERIC
     return games, fit_standardized(games, numeric, RUNS_CATEGORIES, fit_on="split = 'train'")
 
@@ -166,11 +170,8 @@ def _read_split(spark: SparkSession, split_dir: str, part: str) -> DataFrame:
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(table).drop(*inputs)
 
 
-def _train_and_save(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, RunsModel]:
-    output = JobOutput(spark, model_dir, "runs_model")
+def _train_and_save(spark: SparkSession, data_dir: str, model_dir: str | None) -> RunsModel:
     games, encoding = _fitted_split(spark, data_dir)
-    vectors = encoding.vectorize(games)
-    model = train_runs_model(vectors.where("split = 'train'"))
-    model.save(spark, output.folder)
-    files.write_note(spark, output.path(ENCODING_NOTE), asdict(encoding))
-    return vectors, model
+    model = train_runs_model(encoding.vectorize(games.where("split = 'train'")), encoding)
+    model.save(spark, JobOutput(spark, model_dir, "runs_model").folder)
+    return model

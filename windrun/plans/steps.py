@@ -43,7 +43,7 @@ def event_backfill(
     data folder's `event_master`, or from nothing when there is none.
     """
     output = JobOutput(spark, output_dir, "event_backfill")
-    table = master_table(spark, master_dir or output.path("event_master"))
+    table = KeyedTable(spark, master_dir or output.path("event_master"), MASTER_TABLE, ["event_id"])
     stored = table.read() if table.exists else read_or_empty(spark, data_dir, "event_master")
     snapshots = read_table(spark, data_dir, "event_snapshots")
     merged = events.backfill_events(stored, snapshots, first_season, end_date)
@@ -52,11 +52,6 @@ def event_backfill(
     return table.read()
 
 
-def master_table(spark: SparkSession, master_dir: str) -> KeyedTable:
-    """The master list that `event_backfill` keeps."""
-    return KeyedTable(spark, master_dir, MASTER_TABLE, ["event_id"])
-
-
 def match_events_to_games(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, nearest_start: bool = False
 ) -> DataFrame:
@@ -154,7 +149,7 @@ def backfill_missing_odds(spark: SparkSession, data_dir: str, output_dir: str |
     output = JobOutput(spark, output_dir, "backfill_missing_odds")
     sheet = odds.mark_missing_odds(read_table(spark, data_dir, "game_sheet"))
     source = describe_tables(spark, data_dir, ["game_sheet"])
-    table = priced_sheet_table(spark, output.folder)
+    table = KeyedTable(spark, output.path("priced_sheet"), PRICED_SHEET, ["event_id"])
     if table.details.get("source") != source:
         table.replace(sheet, source=source)
     retried = odds.retry_missing_odds(sheet, read_table(spark, data_dir, "odds_snapshots"))
@@ -164,11 +159,6 @@ def backfill_missing_odds(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read().select("event_id", "backfill", *ODDS_COLUMNS, *SETTLEMENT_COLUMNS)
 
 
-def priced_sheet_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The copy of the game sheet that `backfill_missing_odds` keeps."""
-    return KeyedTable(spark, f"{output_dir}/priced_sheet", PRICED_SHEET, ["event_id"])
-
-
 def enrichment_cap(spark: SparkSession, data_dir: str, *, cap: int = odds.ENRICHMENT_CAP) -> DataFrame:
     """Show the sheet as a run with an odds budget of `cap` games per segment would leave it.
 

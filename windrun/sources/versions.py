@@ -6,7 +6,7 @@ folders before the last whole version are unused and may be expired by the stora
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windrun.operators.dedupe import keep_latest
+from windrun.operators.dedupe import keep_earliest, keep_latest
 from windrun.operators.joins import lookup_join
 from windrun.sources import files
 from windrun.sources.schemas import Columns, ddl
@@ -68,8 +68,8 @@ class Versions:
 class KeyedTable:
     """A table with one row per key. An upsert writes only the changed rows; reading merges them.
 
-    The row written last wins. With `order`, the row that `keep` picks by those columns wins
-    instead, so that changes may arrive in any order and any number of times.
+    The row written last wins. With `order`, the last row by those columns wins instead, or the `earliest`,
+    so that changes may arrive in any order and any number of times.
     """
 
     def __init__(
@@ -79,16 +79,25 @@ class KeyedTable:
         columns: Columns,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        keep: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = keep_latest,
+        earliest: bool = False,
     ) -> None:
         self.spark = spark
         self.columns = columns
         self.keys = list(keys)
+        self._layout = {"columns": dict(columns), "keys": self.keys, "order": list(order), "earliest": earliest}
         self._stored_columns = {**columns, "_version": "bigint", "_removed": "boolean"}
         self._order = order
-        self._keep = keep
+        self._keep = keep_earliest if earliest else keep_latest
         self._versions = Versions(spark, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table that some job has written, with the columns and keys that it recorded."""
+        live = Versions(spark, path).live
+        if not live:
+            raise FileNotFoundError(f"No table is stored in {path}.")
+        return cls(spark, path, **live[-1].details["layout"])
+
     @property
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -97,20 +106,22 @@ class KeyedTable:
     @property
     def details(self) -> dict[str, Any]:
         """What the last writer recorded together with its rows."""
-        return self._versions.live[-1].details if self.exists else {}
+        return self._versions.live[-1].details["recorded"] if self.exists else {}
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or only some of them, which spares merging the others.
 
-        `matching` has distinct values of some of the keys. Only their rows are then merged and
-        returned, together with any other columns of `matching`.
+        `matching` has distinct values of some of the keys, and any other columns of it are added to their
+        rows. `where` is a condition on the keys alone; it reaches the scan and so skips files.
         """
-        base = self._scan([version for version in self._versions.live if version.whole], matching)
-        columns = [*self.columns, *(name for name in base.columns if name not in self._stored_columns)]
+        whole = [version for version in self._versions.live if version.whole]
         change_sets = [version for version in self._versions.live if not version.whole]
+        base = self._matched(self._scan(whole).where(where), matching)
+        columns = [*self.columns, *(name for name in base.columns if name not in self._stored_columns)]
         if not change_sets:
             return base.select(*columns)
-        contested, changed_keys = self._scan(change_sets, matching), self._scan(change_sets).select(*self.keys)
+        changes = self._scan(change_sets).where(where)
+        contested, changed_keys = self._matched(changes, matching), changes.select(*self.keys)
         if self._order:
             contested = contested.unionByName(base.join(changed_keys, self.keys, "left_semi"))
         winners = self._keep(contested, self.keys, self._order or ["_version"]).where("_removed IS NOT TRUE")
@@ -118,7 +129,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **details: Any) -> None:
         """Make the rows the whole table. They may be computed from the table itself."""
-        with self._versions.add(whole=True, details=details) as version:
+        with self._next_version(whole=True, details=details) as version:
             rows.select(*self.columns).write.parquet(version.folder, mode="overwrite")
 
     def upsert(self, rows: DataFrame, remove_where: str = "false", **details: Any) -> DataFrame:
@@ -128,7 +139,7 @@ class KeyedTable:
         """
         if self._order and remove_where != "false":
             raise ValueError("Rows cannot be removed from a table that is merged by order.")
-        with self._versions.add(whole=False, details=details) as version:
+        with self._next_version(whole=False, details=details) as version:
             changes = rows.selectExpr(*self.columns, f"{version.number}L AS _version", f"{remove_where} AS _removed")
             changes.write.parquet(version.folder, mode="overwrite")
         if len(self._versions.live) > MAX_CHANGE_SETS:
@@ -136,11 +147,15 @@ class KeyedTable:
             self.replace(self.read().orderBy(*self.keys), **details)
         return self._scan([version]).where("NOT _removed").select(*self.columns)
 
-    def _scan(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
-        if versions:
-            rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*(each.folder for each in versions))
-        else:
-            rows = empty_table(self.spark, self._stored_columns)
+    def _next_version(self, whole: bool, details: dict[str, Any]) -> AbstractContextManager[Version]:
+        return self._versions.add(whole, {"layout": self._layout, "recorded": details})
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, self._stored_columns)
+        return self.spark.read.schema(ddl(self._stored_columns)).parquet(*(each.folder for each in versions))
+
+    def _matched(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         if matching is None:
             return rows
         return lookup_join(rows, matching, [key for key in self.keys if key in matching.columns], "inner")

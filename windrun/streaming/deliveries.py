@@ -32,7 +32,8 @@ def table_stream(output: JobOutput, data_dir: str, name: str) -> DataFrame:
         path = _cut_into_deliveries(output, path, name)
     file_count = len(spark.read.schema(ddl(columns)).parquet(path).inputFiles())
     files_per_batch = min(max(file_count // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that turns up a week older than the newest one.
+    reader = spark.readStream.schema(ddl(columns)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return without_nan(reader.parquet(path), columns)
 
 

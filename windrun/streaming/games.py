@@ -42,7 +42,7 @@ def stream_event_master(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output = JobOutput(spark, output_dir, "stream_event_master")
     columns, key, order = {**EVENT_MASTER, **_FIRST_SEEN}, ["event_id"], list(_FIRST_SEEN)
-    master = KeyedTable(spark, output.path("live_events"), columns, key, order, keep_earliest)
+    master = KeyedTable(spark, output.path("live_events"), columns, key, order, earliest=True)
     if not master.exists:
         master.replace(ensure_columns(read_or_empty(spark, data_dir, "event_master"), columns))
 
@@ -57,7 +57,8 @@ def stream_game_weather(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep each listing's weighted weather up to date as responses and revisions arrive.
 
     A batch rewrites only the listings whose hours it touches, in `live_game_weather`. The state is three
-    readings per stadium and hour, which the calendar bounds.
+    readings per stadium and hour, which the calendar bounds. A listing must be in the schedule before its
+    weather arrives.
     """
     output = JobOutput(spark, output_dir, "stream_game_weather")
     table = KeyedTable(spark, output.path("live_game_weather"), GAME_WEATHER, ["listing_id"])
@@ -90,12 +91,12 @@ def stream_final_boxscores(spark: SparkSession, data_dir: str, output_dir: str |
     """Give finished listings their box-score totals, whichever of the two arrives first.
 
     Either side may come arbitrarily late, so both wait in stored tables, not in a stream join. The result
-    is `live_final_games`; unusable bodies are quarantined.
+    is `live_final_games`; unusable bodies go to `live_boxscores_quarantine`.
     """
     output = JobOutput(spark, output_dir, "stream_final_boxscores")
     paired = KeyedTable(spark, output.path("live_final_games"), _FINISHED | _BOX_TOTALS, ["listing_id"])
     scores = KeyedTable(spark, output.path("live_boxscores"), _BOX_TOTALS, ["game_pk"], ["response_id"])
-    quarantine = boxscore_quarantine(spark, output.folder)
+    quarantine = KeyedTable(spark, output.path("live_boxscores_quarantine"), boxscores.QUARANTINE, ["response_id"])
 
     def apply(batch: DataFrame) -> None:
         with cached(batch):
@@ -118,12 +119,6 @@ def stream_final_boxscores(spark: SparkSession, data_dir: str, output_dir: str |
     return paired.read()
 
 
-def boxscore_quarantine(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The unusable responses that `stream_final_boxscores` has met."""
-    path = f"{output_dir}/live_boxscores_quarantine"
-    return KeyedTable(spark, path, boxscores.QUARANTINE, ["response_id"])
-
-
 def stream_score_upcoming(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrun.functions.times import time_literal
 from windrun.operators.dedupe import keep_latest
 from windrun.plans.inputs import stored_events
 from windrun.reports import markets
@@ -57,10 +58,10 @@ def stream_line_windows(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def apply(batch: DataFrame) -> None:
         arrived = lines.upsert(batch.where("total_line IS NOT NULL").distinct())
-        touched = lines.read(matching=arrived.select(*_WINDOW).distinct())
-        # This bound reaches the scan, which then skips the files of all earlier hours.
-        earliest = arrived.selectExpr("min(window_start)").scalar()
-        windows.upsert(markets.hourly_windows(touched.where(F.col("window_start") >= earliest)))
+        (earliest,) = arrived.selectExpr("min(window_start)").first()
+        if earliest is not None:
+            touched = lines.read(arrived.select(*_WINDOW).distinct(), f"window_start >= {time_literal(earliest)}")
+            windows.upsert(markets.hourly_windows(touched))
 
     stream = markets.snapshot_lines(table_stream(output, data_dir, "odds_snapshots"))
     for_each_batch(markets.with_window_start(stream), output, apply)
