@@ -1,5 +1,5 @@
 """Column functions, all built from Spark's own expressions.
 
-Arguments are column names or SQL expressions, as text. Each function hands Spark one expression to
-parse, which keeps wide plans quick to build.
+Arguments are text: a column name, a field path, or any larger SQL expression in parentheses. Each function
+hands Spark one expression to parse, which keeps wide plans quick to build.
 """

@@ -1,37 +1,35 @@
 """Exact quantiles without sorting the values or gathering a group in one task.
 
-Spark's `percentile` holds all distinct values of a group in one buffer. Here each pass counts the
-values per bin, and the next pass looks only into the bins that hold a wanted rank. A pass is a scan
-with a small aggregation. Each narrows the search 2,048 times, so two are usual and six the most.
+Spark's `percentile` holds all distinct values of a group in one buffer. Here each pass counts the values
+per bin, and the next pass looks only into the bins that hold a wanted rank. A pass is a scan with a small
+aggregation. Each narrows the search 2,048 times, so two are usual and six the most.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from windrun.functions.names import quoted
 from windrun.operators.bounded import broadcast_rows, collect_bounded
 
 BINS_PER_PASS = 2048
-MAX_BINS_FETCHED = 5_000_000
+MAX_WANTED_RANKS = 1_000_000
 
 Series = tuple[Any, str]
 """A group's value of `by`, and a column name."""
 
 
-@dataclass(frozen=True)
-class _Span:
-    """The `count` values of a series from `low` to `high`, which have `below` values under them."""
+class _Span(NamedTuple):
+    """`size` of a series' `total` values, from `low` to `high`, with `below` values under them."""
 
-    series: Series
+    group: Any
+    name: str
+    total: int
     below: int
-    count: int
+    size: int
     low: float
     high: float
 
@@ -39,7 +37,7 @@ class _Span:
         """The value of a rank inside the span, if the span's ends already tell it."""
         if rank == self.below or self.low == self.high:
             return self.low
-        return self.high if rank == self.below + self.count - 1 else None
+        return self.high if rank == self.below + self.size - 1 else None
 
 
 def exact_quantiles(
@@ -47,78 +45,67 @@ def exact_quantiles(
 ) -> dict[Series, list[float]]:
     """The quantiles of each column in each group, interpolated linearly between ranks.
 
-    Nulls and NaN are ignored, and a series without values is left out. Without `by` the one group
-    is None.
+    Nulls and NaN are ignored, and a series without values is left out. Without `by` the one group is None.
     """
     named = ", ".join(f"'{name}', CAST({quoted(name)} AS double)" for name in columns)
     values = table.selectExpr(
         f"{by or 'CAST(NULL AS int)'} AS group", f"stack({len(columns)}, {named}) AS (name, value)"
     ).where("value IS NOT NULL AND NOT isnan(value)")
 
-    outline = _outline(values)
-    positions = {
-        series: [share * (spans[-1].below + spans[-1].count - 1) for share in shares]
-        for series, spans in outline.items()
-    }
-    searches = {
-        (series, rank): _holding(rank, outline[series])
-        for series in outline
-        for position in positions[series]
-        for rank in (math.floor(position), math.ceil(position))
-    }
-    while unsettled := {key: span for key, span in searches.items() if span.value_at(key[1]) is None}:
-        parts = _subdivide(values, list(set(unsettled.values())))
-        searches.update({key: _holding(key[1], parts[span]) for key, span in unsettled.items()})
-
-    def interpolate(series: Series, position: float) -> float:
-        ranks = math.floor(position), math.ceil(position)
-        lower, upper = (searches[series, rank].value_at(rank) for rank in ranks)
-        return lower if lower == upper else lower + (upper - lower) * (position - ranks[0])
-
-    return {series: [interpolate(series, at) for at in positions[series]] for series in outline}
-
-
-def _outline(values: DataFrame) -> dict[Series, list[_Span]]:
-    """The first pass. Each bin is 1.6% wide, so they cover any range without knowing it."""
+    spans = _wanted_spans(_first_bins(values), shares)
+    positions = {(span.group, span.name): [share * (span.total - 1) for share in shares] for span in spans}
+    ranked: dict[Series, dict[int, float | None]] = {series: {} for series in positions}
+    while spans:
+        unsettled = []
+        for span in spans:
+            series = span.group, span.name
+            ranks = {neighbour(at) for at in positions[series] for neighbour in (math.floor, math.ceil)}
+            found = {rank: span.value_at(rank) for rank in ranks if 0 <= rank - span.below < span.size}
+            ranked[series].update(found)
+            if None in found.values():
+                unsettled.append(span)
+        spans = _wanted_spans(_finer_bins(values, unsettled), shares) if unsettled else []
+    return {series: [_interpolate(ranked[series], at) for at in positions[series]] for series in positions}
+
+
+def _first_bins(values: DataFrame) -> DataFrame:
+    """Bins that are each 1.6% wide, and so cover any range without knowing it."""
     # The logarithm of a double is above -745, so adding 746 keeps negative values' bins below 0.
-    bins = _count_bins(values, ["group", "name"], "IF(value = 0, 0, signum(value) * rint(64 * (ln(abs(value)) + 746)))")
-    return {series: _spans(series, 0, rows) for series, rows in bins.items()}
+    magnitude = "IF(value = 0, 0, signum(value) * rint(64 * (ln(abs(value)) + 746)))"
+    return values.selectExpr("*", "bigint(NULL) AS total", "0L AS below", f"{magnitude} AS bin")
 
 
-def _subdivide(values: DataFrame, spans: list[_Span]) -> dict[_Span, list[_Span]]:
-    """Cut each span into equal bins, or into its single values once it has few."""
-    schema = StructType().add("span_group", values.schema["group"].dataType)
-    schema.add("span_name", "string").add("span", "long").add("size", "long")
-    schema.add("low", "double").add("high", "double")
-    rows = [(*span.series, no, span.count, span.low, span.high) for no, span in enumerate(spans)]
+def _finer_bins(values: DataFrame, spans: list[_Span]) -> DataFrame:
+    """The spans' values in equal bins, or each in a bin of its own once a span has few."""
+    group_type = values.schema["group"].dataType.simpleString()
+    schema = f"of_group {group_type}, of_name string, total long, below long, size long, low double, high double"
     inside = values.join(
-        broadcast_rows(values.sparkSession, rows, schema),
-        F.expr("group <=> span_group AND name = span_name AND value BETWEEN low AND high"),
+        broadcast_rows(values.sparkSession, spans, schema),
+        F.expr("group <=> of_group AND name = of_name AND value BETWEEN low AND high"),
     )
-    share = "(value - low) / (high - low)"
-    bins = _count_bins(
-        inside, ["span"], f"IF(size <= {BINS_PER_PASS}, value, rint({BINS_PER_PASS} * {share}))"
-    )
-    return {span: _spans(span.series, span.below, bins[(no,)]) for no, span in enumerate(spans)}
+    step = f"rint({BINS_PER_PASS} * ((value - low) / (high - low)))"
+    return inside.selectExpr("*", f"IF(size <= {BINS_PER_PASS}, value, {step}) AS bin")
 
 
-def _count_bins(values: DataFrame, keys: list[str], bin_of: str) -> dict[tuple, list[Row]]:
-    counted = values.groupBy(*keys, F.expr(f"{bin_of} AS bin")).agg(
+def _wanted_spans(binned: DataFrame, shares: Sequence[float]) -> list[_Span]:
+    """Count the bins, and fetch only those that hold a rank next to a wanted position."""
+    parent = ["group", "name", "total", "below"]
+    counted = binned.groupBy(*parent, "bin").agg(
         F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
-    bins = defaultdict(list)
-    for row in collect_bounded(counted, MAX_BINS_FETCHED, "quantile bins"):
-        bins[row[: len(keys)]].append(row)
-    return bins
-
-
-def _spans(series: Series, below: int, bins: Iterable[Row]) -> list[_Span]:
-    spans = []
-    for row in sorted(bins, key=lambda row: row.bin):
-        spans.append(_Span(series, below, row.size, row.low, row.high))
-        below += row.size
-    return spans
+    siblings = Window.partitionBy(*parent)
+    placed = counted.withColumns(
+        {
+            "total": F.coalesce("total", F.sum("size").over(siblings)),
+            "below": F.expr("below - size") + F.sum("size").over(siblings.orderBy("bin")),
+        }
+    )
+    positions = [f"{share}D * (total - 1)" for share in shares]
+    wanted = " OR ".join(f"({at} > below - 1 AND {at} < below + size)" for at in positions)
+    rows = collect_bounded(placed.where(wanted).select(*_Span._fields), MAX_WANTED_RANKS, "wanted ranks")
+    return [_Span(*row) for row in rows]
 
 
-def _holding(rank: int, spans: list[_Span]) -> _Span:
-    return next(span for span in spans if rank < span.below + span.count)
+def _interpolate(ranked: dict[int, float], position: float) -> float:
+    lower, upper = ranked[math.floor(position)], ranked[math.ceil(position)]
+    return lower if lower == upper else lower + (upper - lower) * (position - math.floor(position))
