@@ -19,6 +19,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Many short queries: quick compilation matters more than fast compiled code.

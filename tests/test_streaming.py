@@ -52,7 +52,10 @@ def test_a_stream_stopped_inside_a_batch_resumes_without_loss_or_repeats(spark,
     assert_matches_sql(job(spark, data_dir, out), data_dir, statement)
 
 
-def test_a_late_snapshot_withdraws_one_alert_and_raises_another(spark, tmp_path, out):
+@pytest.mark.parametrize("small_bytes", ["10m", "-1"], ids=["short history", "long history"])
+def test_a_late_snapshot_withdraws_one_alert_and_raises_another(spark, tmp_path, out, configure, small_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": small_bytes})
+
     def alerts_after(*snapshots):
         deliver(tmp_path, "odds_snapshots", *snapshots)
         found = lines.stream_line_moves(spark, str(tmp_path), out).collect()

@@ -40,7 +40,7 @@ def format_iso(moment: str) -> Column:
 def floor_hour(moment: str) -> Column:
     """The start of the clock hour that holds the moment."""
     midnight = f"CAST(CAST({moment} AS date) AS timestamp_ntz)"
-    return F.expr(f"{midnight} + make_dt_interval(0, hour({moment}))")
+    return F.expr(f"{midnight} + hour({moment}) * INTERVAL 1 HOUR")
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -24,7 +24,7 @@ def local_entries(responses: DataFrame) -> DataFrame:
     placed = listed_hours(responses.where("utc_offset_seconds IS NOT NULL"))
     metric = placed.where("clock_time IS NOT NULL").selectExpr(
         "stadium_id",
-        "clock_time - make_dt_interval(0, 0, 0, utc_offset_seconds) AS reading_ts",
+        "clock_time - utc_offset_seconds * INTERVAL 1 SECOND AS reading_ts",
         *PRECEDENCE,
         "nanvl(get(hourly.temperature_2m, list_pos), NULL) AS temp_f",
         "nanvl(get(hourly.relativehumidity_2m, list_pos), NULL) AS humidity",
@@ -63,7 +63,7 @@ def weather_around(games: DataFrame, responses: DataFrame) -> DataFrame:
         games.select(*START)
         .distinct()
         .selectExpr("*", shifts)
-        .withColumn("hour", floor_hour("game_date + make_dt_interval(0, shift)"))
+        .withColumn("hour", floor_hour("(game_date + shift * INTERVAL 1 HOUR)"))
     )
     entries = local_entries(responses).withColumn("hour", floor_hour("reading_ts"))
     readings = latest_readings(thin_out(entries, wanted.select("stadium_id", "hour")))

@@ -64,7 +64,7 @@ def with_start_hour(games: DataFrame, start: str) -> DataFrame:
 def needed_hours(slots: DataFrame) -> DataFrame:
     """Each row once per `reading_ts` that its weather is made from."""
     return slots.selectExpr("*", _EACH_HOUR).selectExpr(
-        "* EXCEPT (hour_no)", "start_hour + make_dt_interval(0, hour_no) AS reading_ts"
+        "* EXCEPT (hour_no)", "start_hour + hour_no * INTERVAL 1 HOUR AS reading_ts"
     )
 
 
@@ -84,7 +84,7 @@ def slot_weather(entries: DataFrame) -> DataFrame:
     ]
     slots = (
         entries.selectExpr("*", _EACH_HOUR)
-        .groupBy("stadium_id", F.expr("reading_ts - make_dt_interval(0, hour_no) AS start_hour"))
+        .groupBy("stadium_id", F.expr("reading_ts - hour_no * INTERVAL 1 HOUR AS start_hour"))
         .agg(*picks)
     )
 
@@ -142,11 +142,13 @@ def missing_ranges(starts: DataFrame, responses: DataFrame) -> DataFrame:
     slots = with_start_hour(starts, "game_date").groupBy(*SLOT).agg(F.expr("count(*) AS listings"))
     is_usable = "temp_f IS NOT NULL AND wind_speed_mph IS NOT NULL AND wind_dir IS NOT NULL"
     judged = hourly_entries(responses).selectExpr(*READING, *PRECEDENCE, f"{is_usable} AS usable")
-    missing = needed_hours(slots).join(latest_readings(judged).where("usable"), READING, "left_anti")
+    needed = needed_hours(slots)
+    usable = latest_readings(thin_out(judged, needed.select(*READING))).where("usable")
+    missing = needed.join(usable, READING, "left_anti")
     # Listings are already counted per slot, so the calendar bounds a stadium's window.
     place = F.dense_rank().over(Window.partitionBy("stadium_id").orderBy("reading_ts"))
     runs = missing.withColumn("place", place).selectExpr(
-        "*", "reading_ts - make_dt_interval(0, place) AS run"
+        "*", "reading_ts - place * INTERVAL 1 HOUR AS run"
     )
     per_slot = runs.groupBy(*SLOT, "run", "listings").agg(
         F.expr("min(reading_ts) AS first_hour"), F.expr("max(reading_ts) AS last_hour")

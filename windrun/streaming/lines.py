@@ -1,9 +1,12 @@
 """Streams of odds snapshots."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.functions.times import time_literal
+from windrun.operators.bounded import is_small
 from windrun.operators.dedupe import keep_latest
 from windrun.plans.inputs import stored_events
 from windrun.reports import markets
@@ -14,6 +17,8 @@ from windrun.sources.versions import KeyedTable
 from windrun.stages.odds import closing_odds
 from windrun.streaming.deliveries import for_each_batch, table_stream
 
+LOOKBACK = timedelta(days=1)
+
 _SNAPSHOT = {"event_id": "string", "snapshot_ts": "timestamp_ntz"}
 _WINDOW = {"event_id": "string", "window_start": "timestamp_ntz"}
 _LINES = {**_SNAPSHOT, "response_id": "bigint", "total_line": "double"}
@@ -84,8 +89,7 @@ def stream_line_moves(
         arrived = lines.upsert(keep_latest(batch, SNAPSHOT, ["response_id"]))
         touched = arrived.groupBy("event_id").agg(F.expr("min(snapshot_ts) AS since"))
         # Of the lines before `since` only the last matters, as the first new one's predecessor.
-        history = lines.read(touched).where("total_line IS NOT NULL")
-        placed = history.selectExpr("*", "IF(snapshot_ts >= since, snapshot_ts, NULL) AS place")
+        placed = _history(lines, touched).selectExpr("*", "IF(snapshot_ts >= since, snapshot_ts, NULL) AS place")
         due = markets.line_jumps(keep_latest(placed, ["event_id", "place"], ["snapshot_ts"]), runs)
 
         alert = "struct(previous_ts, previous_line, total_line)"
@@ -96,3 +100,19 @@ def stream_line_moves(
     stream = markets.snapshot_lines(table_stream(output, data_dir, "odds_snapshots"))
     for_each_batch(stream, output, apply)
     return alerts.read()
+
+
+def _history(lines: KeyedTable, touched: DataFrame) -> DataFrame:
+    """The touched events' lines, back to at least one before `since` where there is one.
+
+    A heavily polled event has that line within the lookback, so its long history is not merged again.
+    """
+    has_line = "total_line IS NOT NULL"
+    earliest = None if is_small(lines.read()) else touched.selectExpr("min(since)").first()[0]
+    if earliest is None:
+        return lines.read(touched).where(has_line)
+    horizon = time_literal(earliest - LOOKBACK)
+    recent = lines.read(touched, f"snapshot_ts >= {horizon}").where(has_line)
+    preceded = recent.where("snapshot_ts < since").select("event_id").distinct()
+    older = lines.read(touched.join(preceded, "event_id", "left_anti"), f"snapshot_ts < {horizon}")
+    return recent.unionByName(older.where(has_line))
