@@ -1,6 +1,7 @@
 """What the batch jobs do beyond their result: storing, reporting, rerunning and resuming."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -24,11 +25,11 @@ from tests.tables import (
     write_tables,
 )
 from windrun import cli
-from windrun.plans import audits, chain, chain_sql, ingest, listings, seasons, steps, weather, weather_sql
+from windrun.plans import audits, chain, chain_sql, ingest, listings, seasons, steps, steps_sql, weather, weather_sql
 from windrun.plans.feeds import Feeds
 from windrun.plans.refresh import game_table_refresh
 from windrun.sources import files
-from windrun.sources.schemas import EVENT_MASTER, MATCH_COLUMNS, ODDS_COLUMNS
+from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, MATCH_COLUMNS, ODDS_COLUMNS
 from windrun.sources.tables import MissingColumnsError
 from windrun.stages import games
 
@@ -149,6 +150,43 @@ def test_a_refresh_rebuilds_only_affected_events_and_equals_a_full_build(spark,
     assert refresh() == ({"stored": "updated", "old": "unchanged", "next_year": "unchanged"}, 1)
 
 
+def test_reports_on_the_exported_sheet_agree_with_the_report_from_the_feeds(spark, medium_dir, out):
+    chain.feeds_to_game_sheet(spark, medium_dir, out)
+    shutil.copyfile(f"{medium_dir}/stadiums.parquet", f"{out}/stadiums.parquet")
+    direct = chain.feeds_to_wind_report(spark, medium_dir).drop("games", "decided_over_rate")
+    assert_same_rows(weather.stats_by_wind(spark, out).collect(), direct.collect())
+
+
+def test_a_csv_sheet_is_finalized_like_its_parquet_twin(spark, small_dir, tmp_path, out):
+    pq.read_table(f"{small_dir}/game_sheet.parquet").to_pandas().to_csv(tmp_path / "game_sheet.csv", index=False)
+    shutil.copyfile(f"{small_dir}/stadiums.parquet", tmp_path / "stadiums.parquet")
+    assert_matches_sql(steps.finalize_games(spark, str(tmp_path), out), small_dir, steps_sql.FINALIZED_GAMES)
+    assert set(GAME_SHEET) < set(spark.read.parquet(f"{out}/final_games/segment=Extras").columns)
+
+
+def test_rejected_listings_are_stored_and_counted_by_reason(spark, feeds, out):
+    deliver(Path(feeds), "weather_local", weather_response(1, HOUR))
+    listings.one_shot_reject_reasons(spark, feeds, out)
+    assert folders(f"{out}/strict_games_quarantine") == ["reason=no_event", "reason=no_snapshot"]
+    report = run_report(out, "one_shot_reject_reasons")
+    assert {reason: count for reason, count in report.items() if count} == {"no_event": 1, "no_snapshot": 2}
+
+
+def test_an_unusable_box_score_is_quarantined_once(spark, tmp_path, out):
+    # The error page is made up for this test.
+    failed = boxscore(2, 101, "<html>busy</html>")
+    data_dir = write_tables(tmp_path, boxscores=[boxscore(1, 101, box_body(5, 3)), failed, failed])
+    assert [row.home_runs for row in ingest.boxscore_ingest(spark, data_dir, out).collect()] == [5]
+    quarantined = spark.read.parquet(f"{out}/game_boxscores_quarantine").collect()
+    assert quarantined == [(2, 101, "<html>busy</html>", "broken_json")]
+
+
+def test_the_catalog_can_be_limited_to_one_stadium(spark, tmp_path):
+    entries = [{"entry_id": number, "stadium_id": number} for number in (1, 2)]
+    data_dir = write_tables(tmp_path, venue_feed=entries, stadiums=[stadium(1)])
+    assert [row.in_stadiums for row in ingest.venue_catalog(spark, data_dir, stadium_id=2).collect()] == [False]
+
+
 def test_the_strict_table_is_stored_without_empty_columns_or_not_at_all(spark, feeds, out):
     deliver(Path(feeds), "weather_local", weather_response(1, HOUR, temperature_2m=[20.0]))
     assert listings.one_shot_game_table(spark, feeds, out).isEmpty()
@@ -253,3 +291,8 @@ def test_the_command_line_reads_options_by_their_types():
     assert parse(["one_shot_game_table", "data", "--stadium-ids", "3", "4"]).stadium_ids == [3, 4]
     assert parse(["stats_by_wind", "data", "--decided-only"]).decided_only is True
     assert "bootstrap_wind_intervals" in cli.build_parser().format_help()
+
+
+def test_the_command_line_refuses_bad_input_with_a_message(spark, small_dir):
+    with pytest.raises(SystemExit, match="windrun: A season is a four-digit year"):
+        cli.main(["venue_season_export", small_dir, "--season", "24"])

@@ -71,7 +71,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save, save_format = (arguments.pop(name) for name in ("job", "save", "save_format"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("windrun").setLevel(logging.INFO)
-    result = job(build_session(f"windrun {job.__name__}"), **arguments)
+    try:
+        result = job(build_session(f"windrun {job.__name__}"), **arguments)
+    except ValueError as refusal:
+        raise SystemExit(f"windrun: {refusal}") from refusal
     if save:
         result.write.save(save, format=save_format, **FORMAT_OPTIONS[save_format])
     else:

@@ -100,7 +100,7 @@ def duplicate_row_audit(
     """List every pair of games that agree on the `compared` columns, with their splits.
 
     A group of k copies gives k(k-1)/2 rows, so look at `duplicate_group_audit` first. Writes
-    `duplicate_pairs` if there are any.
+    `duplicate_pairs` if there are any; the run report says how many this run found.
     """
     output = JobOutput(spark, output_dir, "duplicate_row_audit")
     members = _duplicate_rows(output, data_dir, compared)

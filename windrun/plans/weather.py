@@ -28,13 +28,12 @@ def weather_report_bundle(
     Returns what was written as one long table of segment, report, group and measure.
     """
     output = JobOutput(spark, output_dir, "weather_report_bundle")
-    games = _reported_games(spark, data_dir, decided_only)
+    tables = reports.standard_reports(_reported_games(spark, data_dir, decided_only))
 
     def write(name: str) -> DataFrame:
-        report = reports.STANDARD_REPORTS[name](games)
-        return reports.long_form(name, output.write(report, name, ["segment"], file_format))
+        return reports.long_form(name, output.write(tables[name], name, ["segment"], file_format))
 
-    return union_all(map_concurrently(spark, write, reports.STANDARD_REPORTS).values())
+    return union_all(map_concurrently(spark, write, tables).values())
 
 
 def stats_by_outcome(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:

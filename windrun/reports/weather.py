@@ -1,6 +1,6 @@
-"""How weather relates to beating the line. Every report is per segment."""
+"""How weather relates to beating the line. The standard reports take what `drop_pushes` returns."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from windrun.functions.wind import angle_gap, wind_category, wind_strength
 from windrun.operators.quantiles import exact_quantiles
 from windrun.operators.regression import line_fits
 from windrun.sources.schemas import WEATHER_COLUMNS
+from windrun.workspace import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 # The sketch's rank error is at most one over this.
@@ -25,6 +26,29 @@ CORRELATED = [
 SLOPE_VARIABLES = ["temp_f", "precipitation", "wind_vector"]
 CUBE_DIMENSIONS = ["segment", "season", "wind_category", "precip_flag"]
 
+DIFFERENTIAL_MEASURES = {
+    "diff_count": "count(differential)",
+    "diff_mean": "avg(differential)",
+    "diff_std": "stddev_samp(differential)",
+}
+OVER_MEASURES = {**DIFFERENTIAL_MEASURES, "over_rate": "avg(binary_outcome)"}
+WEATHER_MEASURES = {
+    "temp_mean": "avg(temp_f)",
+    "temp_std": "stddev_samp(temp_f)",
+    "wind_speed_mean": "avg(wind_speed_mph)",
+    "wind_speed_std": "stddev_samp(wind_speed_mph)",
+    "precip_mean": "avg(precipitation)",
+    "precip_std": "stddev_samp(precipitation)",
+}
+# The standard reports other than the correlations, each with its group and its measures.
+GROUPED_REPORTS = {
+    "stats_by_outcome": ("binary_outcome", DIFFERENTIAL_MEASURES | WEATHER_MEASURES),
+    "stats_by_wind": ("wind_category", OVER_MEASURES),
+    "stats_by_wind_strength": ("wind_strength", OVER_MEASURES),
+    "stats_by_temp_quartile": ("temp_quartile", {"temp_min": "min(temp_f)", "temp_max": "max(temp_f)"} | OVER_MEASURES),
+    "stats_by_precip": ("precip_flag", OVER_MEASURES),
+}
+
 
 def drop_pushes(games: DataFrame, decided_only: bool = False) -> DataFrame:
     """The games that did not push, with `binary_outcome` 1 for Over and otherwise 0.
@@ -37,32 +61,22 @@ def drop_pushes(games: DataFrame, decided_only: bool = False) -> DataFrame:
 
 def by_outcome(games: DataFrame) -> DataFrame:
     """Differential, temperature, wind and rain of the games that went Over, and of the rest."""
-    spreads = [
-        F.expr(f"{aggregate}({column}) AS {prefix}_{suffix}")
-        for prefix, column in (
-            ("temp", "temp_f"),
-            ("wind_speed", "wind_speed_mph"),
-            ("precip", "precipitation"),
-        )
-        for suffix, aggregate in (("mean", "avg"), ("std", "stddev_samp"))
-    ]
-    return games.groupBy("segment", "binary_outcome").agg(*_differential_measures(), *spreads)
+    return _summarize(games, *GROUPED_REPORTS["stats_by_outcome"])
 
 
 def by_wind(games: DataFrame, *keys: str) -> DataFrame:
     """Differential and Over rate per wind category, within any further keys."""
-    return _over_rates(games, *keys, "wind_category")
+    return _summarize(games, *GROUPED_REPORTS["stats_by_wind"], *keys)
 
 
 def by_wind_strength(games: DataFrame) -> DataFrame:
     """Differential and Over rate per wind category, strong and weak winds apart."""
-    strength = wind_strength("wind_category", "wind_speed_mph")
-    return _over_rates(games.withColumn("wind_strength", strength), "wind_strength")
+    return _summarize(_with_labels(games), *GROUPED_REPORTS["stats_by_wind_strength"])
 
 
 def by_precip(games: DataFrame) -> DataFrame:
     """Differential and Over rate of wet and dry games."""
-    return _over_rates(games.withColumn("precip_flag", precip_flag("precipitation")), "precip_flag")
+    return _summarize(_with_labels(games), *GROUPED_REPORTS["stats_by_precip"])
 
 
 def with_temp_quartile(games: DataFrame) -> DataFrame:
@@ -77,9 +91,7 @@ def with_temp_quartile(games: DataFrame) -> DataFrame:
 
 def by_temp_quartile(games: DataFrame) -> DataFrame:
     """Temperature range, differential and Over rate per temperature quartile."""
-    extremes = [F.expr("min(temp_f) AS temp_min"), F.expr("max(temp_f) AS temp_max")]
-    labelled = with_temp_quartile(games.where("temp_f IS NOT NULL"))
-    return labelled.groupBy("segment", "temp_quartile").agg(*extremes, *_over_measures())
+    return _summarize(with_temp_quartile(games), *GROUPED_REPORTS["stats_by_temp_quartile"])
 
 
 def correlations(games: DataFrame) -> DataFrame:
@@ -107,15 +119,18 @@ def correlations(games: DataFrame) -> DataFrame:
     )
 
 
-# The six standard reports. Each takes the games that `drop_pushes` returns.
-STANDARD_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "stats_by_outcome": by_outcome,
-    "stats_by_wind": by_wind,
-    "stats_by_wind_strength": by_wind_strength,
-    "stats_by_temp_quartile": by_temp_quartile,
-    "stats_by_precip": by_precip,
-    "correlation_matrix": correlations,
-}
+def standard_reports(games: DataFrame) -> dict[str, DataFrame]:
+    """All six reports by name. The five grouped ones share one pass over the games."""
+    groups = [group for group, _ in GROUPED_REPORTS.values()]
+    every_measure = {name: sql for _, measures in GROUPED_REPORTS.values() for name, sql in measures.items()}
+    labelled = with_temp_quartile(_with_labels(games))
+    sets = labelled.groupingSets([["segment", group] for group in groups], "segment", *groups)
+    totals = checkpoint(sets.agg(*_aggregates(every_measure)))
+    grouped = {
+        name: totals.where(f"{group} IS NOT NULL").select("segment", group, *measures)
+        for name, (group, measures) in GROUPED_REPORTS.items()
+    }
+    return grouped | {"correlation_matrix": correlations(games)}
 
 
 def long_form(name: str, report: DataFrame) -> DataFrame:
@@ -130,15 +145,8 @@ def long_form(name: str, report: DataFrame) -> DataFrame:
 
 def wind_summary(games: DataFrame) -> DataFrame:
     """`by_wind` with the number of games, and the Over rate among those that had a line."""
-    return (
-        games.where("wind_category IS NOT NULL")
-        .groupBy("segment", "wind_category")
-        .agg(
-            F.expr("count(*) AS games"),
-            *_over_measures(),
-            F.expr("try_divide(sum(binary_outcome), count(outcome)) AS decided_over_rate"),
-        )
-    )
+    decided = {"decided_over_rate": "try_divide(sum(binary_outcome), count(outcome))"}
+    return _summarize(games, "wind_category", {"games": "count(*)"} | OVER_MEASURES | decided)
 
 
 def averaging_gap(games: DataFrame) -> DataFrame:
@@ -208,17 +216,14 @@ def approx_quartiles(games: DataFrame) -> DataFrame:
     )
 
 
-def _differential_measures() -> list[Column]:
-    return [
-        F.expr("count(differential) AS diff_count"),
-        F.expr("avg(differential) AS diff_mean"),
-        F.expr("stddev_samp(differential) AS diff_std"),
-    ]
+def _with_labels(games: DataFrame) -> DataFrame:
+    strength = wind_strength("wind_category", "wind_speed_mph")
+    return games.withColumns({"wind_strength": strength, "precip_flag": precip_flag("precipitation")})
 
 
-def _over_measures() -> list[Column]:
-    return [*_differential_measures(), F.expr("avg(binary_outcome) AS over_rate")]
+def _summarize(games: DataFrame, group: str, measures: Mapping[str, str], *keys: str) -> DataFrame:
+    return games.where(f"{group} IS NOT NULL").groupBy("segment", *keys, group).agg(*_aggregates(measures))
 
 
-def _over_rates(games: DataFrame, *keys: str) -> DataFrame:
-    return games.where(f"{keys[-1]} IS NOT NULL").groupBy("segment", *keys).agg(*_over_measures())
+def _aggregates(measures: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
