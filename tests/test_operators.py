@@ -188,6 +188,13 @@ def test_duplicate_pairs_equal_comparing_every_row_with_every_other(spark, unmer
     assert_same_rows(found.collect(), [(*pair, number) for number, pair in enumerate(twins, start=1)])
 
 
+def test_the_pairs_of_one_large_group_are_spread_over_tasks(spark):
+    members = duplicates.group_members(spark.range(600).selectExpr("id", "0 AS x"), "id", ["x"])
+    pairs = duplicates.spell_out_pairs(members, "id", tile_rows=50)
+    per_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 599 // 2 and max(per_task) < sum(per_task) / 3
+
+
 def test_a_constant_has_no_slope_however_the_rows_are_partitioned(spark):
     points = spark.range(0, 999, 1, 7).selectExpr(
         "stack(3, 'line', id * 0.1D, 2 + id * 0.3D, 'flat_x', 0.1D, id * 1D, 'flat_y', id * 1D, 0.1D) AS (g, x, y)"

@@ -61,7 +61,8 @@ def spell_out_pairs(members: DataFrame, row_id: str, tile_rows: int = TILE_ROWS)
         "_rank AS _rank_b",
     )
     tiles = ["group_id", "_tile_a", "_tile_b"]
-    pairs = spread(firsts, *tiles).join(seconds, tiles).where("_rank_a < _rank_b")
+    # Both sides, because Spark may broadcast either one and then runs the other's partitions.
+    pairs = spread(firsts, *tiles).join(spread(seconds, *tiles), tiles).where("_rank_a < _rank_b")
     return pairs.selectExpr("a", "b", "_offset + _rank_b AS pair_no")
 
 

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrun.operators.bounded import MAX_GROUPS, broadcast_bounded
-from windrun.operators.ordering import cumulative_counts
+from windrun.operators.ordering import cumulative_counts, number_rows
 
 SEED = 42
 
@@ -29,13 +29,13 @@ def stratified_split(
     """Add `split`, with exactly `test_share` of each stratum, rounded half up, as `test`.
 
     Also adds `stratum_rows` and `stratum_test_rows`. The rows with the lowest draws are the test
-    rows. To find the last of them, the draws are counted in 65,536 slices and only the slice in
+    rows. To find the last of them, the draws are counted in 4,096 slices and only the slice in
     which a stratum's quota runs out is sorted. The table itself is never shuffled.
     """
     strata = list(strata)
     draw = f"xxhash64({seed}, {row_id})"
     drawn = table.selectExpr(
-        "*", f"struct({draw}, {row_id}) AS _draw", f"shiftright({draw}, 48) AS _slice"
+        "*", f"struct({draw}, {row_id}) AS _draw", f"shiftright({draw}, 52) AS _slice"
     )
     share = Fraction(str(test_share))
     quota = f"(2 * _all * {share.numerator} + {share.denominator})"
@@ -45,9 +45,9 @@ def stratified_split(
     # A stratum whose quota is 0 keeps its first slice, so that it still has a row here.
     place = "greatest(stratum_test_rows, 1) - _before"
     final_slices = slices.where(f"{place} BETWEEN 1 AND count")
+    borderline = drawn.join(broadcast_bounded(final_slices, MAX_GROUPS, "strata"), [*strata, "_slice"])
     last_draws = (
-        drawn.join(broadcast_bounded(final_slices, MAX_GROUPS, "strata"), [*strata, "_slice"])
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*strata).orderBy("_draw")))
+        number_rows(borderline, "_place", ["_draw"], strata)
         .where(f"_place = {place}")
         .selectExpr(*strata, "stratum_rows", "stratum_test_rows", "_draw AS _last_draw")
     )
