@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrun.llm.corpus import CarriedColumns, text_or_empty, text_version
-from windrun.llm.tasks import Batches, chunks, map_batches
+from windrun.llm.tasks import Batches, in_chunks, map_batches
 from windrun.llm.words import Words, bounds_of, covered, ragged_range, rolling_hashes, split_words
 from windrun.operators.columns import union_all
 from windrun.operators.ordering import with_range_blocks, with_running_total
@@ -243,7 +243,7 @@ def _search(batches: Batches, items: Broadcast, thresholds: Thresholds) -> Batch
     item_ids = items.value["item_id"].combine_chunks()
     index = _SeedIndex(items.value["text"].combine_chunks(), thresholds)
     tile_list = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+    for chunk in in_chunks(batches, "text"):
         words, found = _tokens(chunk["text"]), []
         tokens = words.hashes()
         for row, number in index.candidates(tokens, words.bounds):

@@ -1,10 +1,24 @@
 """The operators applied to the tables of a data folder, with their production settings."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrun.llm import decontamination, line_dedup, quality_rules, simhash, substring_dedup
-from windrun.llm.corpus import read_text_table, text_or_empty, words_of
+from windrun.llm import (
+    capture_index,
+    classifier,
+    decontamination,
+    line_dedup,
+    lm_scoring,
+    packing,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    warc,
+)
+from windrun.llm.corpus import in_fold, read_text_table, text_or_empty, words_of
+from windrun.workspace import scratch_dir
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +63,35 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Each document's probability of being good, by a classifier that never sees the labels of a held-out quarter."""
+    documents, held_out = _documents(spark, data_dir), in_fold(4, 2)
+    labels = read_text_table(spark, data_dir, "labels").where(~held_out)
+    model = classifier.train_classifier(classifier.labelled_sample(documents, labels, "quality"))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's log10 probability under a unigram and an attention model, with a seventh held out of both."""
+    return lm_scoring.score_documents(_documents(spark, data_dir), in_fold(7, 2), tokenizer_file=tokenizer_file)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, read those back into a capture index, and list what each page became."""
+    pages = read_text_table(spark, data_dir, "pages")
+    archives = warc.write_archives(pages, output_dir or scratch_dir(spark, "warc"), datetime.now(UTC))
+    index = capture_index.build_index(warc.read_archives(archives))
+    return warc.resolve_revisits(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "shard", "position"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(_documents(spark, data_dir), tokenizer_file)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents").select("doc_id", "text")

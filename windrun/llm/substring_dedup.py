@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrun.llm.corpus import CarriedColumns, text_version
-from windrun.llm.tasks import Batches, chunks, map_batches, text_function
+from windrun.llm.tasks import Batches, chunks, in_chunks, map_batches, text_function
 from windrun.llm.words import BASES, covered, rolling_hashes, split_words
 from windrun.operators.columns import computed_once
 
@@ -123,7 +123,7 @@ def _hash_anchors(batches: Batches, width: int, cover: DifferenceCover) -> Batch
 
 def _extend_anchors(batches: Batches, window: int, reach: int) -> Batches:
     """The different windows of each text that hold a shared anchor; `settled` if the chunk has an earlier holder."""
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+    for chunk in in_chunks(batches, "text"):
         words = split_words(chunk["text"])
         owners, anchors = _flatten(chunk["anchors"])
         last = np.maximum(words.counts[owners] - window + 1, 0)

@@ -1,7 +1,7 @@
 """Running this package's NumPy code inside Spark tasks, on Arrow batches."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Working arrays take several times the size of their text, so a batch is handled in parts of about this size.
 CHUNK_BYTES = 2 << 20
+ROWS_PER_BATCH = 4096
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,10 +29,10 @@ def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_
     """A column function whose first argument is text or binary. `compute` gets the Arrow arrays of one chunk."""
     _share_package(spark)
 
-    def in_chunks(*columns: pa.Array) -> pa.Array:
+    def chunk_by_chunk(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in chunks(columns[0])])
 
-    return F.arrow_udf(in_chunks, result_type)
+    return F.arrow_udf(chunk_by_chunk, result_type)
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
@@ -39,6 +42,29 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     return [slice(first, stop) for first, stop in zip(firsts, [*firsts[1:], len(texts)])]
 
 
+def in_chunks(batches: Batches, name: str) -> Batches:
+    """The batches cut into `chunks` by the size of the named column."""
+    return (batch[rows] for batch in batches for rows in chunks(batch[name]))
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema, for a task that builds its batches from rows."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def rows_to_batches(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Batches:
+    """Batches of the rows, each closed when the values named `bulky` add up to a chunk."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[bulky] or "")
+        if size >= CHUNK_BYTES or len(held) >= ROWS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def _share_package(spark: SparkSession) -> None:
     """Let a local session's workers import the package from where it lies. A cluster gets it by `--py-files`."""
     context, root = spark.sparkContext, str(Path(__file__).parents[2])

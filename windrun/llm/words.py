@@ -47,7 +47,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         distinct, places = self.distinct()
-        return np.fromiter(map(xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))[places]
+        return hash_values(distinct)[places]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the position in it of every run of `width` words."""
@@ -66,6 +66,11 @@ def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
     return Words(data, edges, np.searchsorted(edges, offsets) // 2)
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    return np.fromiter(map(xxh3_64_intdigest, values.to_pylist()), np.uint64, len(values))
+
+
 def rolling_hashes(hashes: np.ndarray, width: int, base: int = BASES[0]) -> np.ndarray:
     """The Karp-Rabin hash, modulo 2**64, of the `width` values that start at each place."""
     count = len(hashes) - width + 1
