@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from windrun.llm.averaging import train_round
 from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.tasks import chunks, text_function
-from windrun.llm.words import BASES, bounds_of, hash_values, ragged_range, split_words
+from windrun.llm.words import BASES, bounds_of, hash_values, python_values, ragged_range, split_words
 from windrun.workspace import materialize
 
 SAMPLE_SIZE = 16_000
@@ -96,7 +96,8 @@ def train_classifier(examples: DataFrame, settings: Settings = Settings()) -> Cl
 
 def word_features(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """For each feature, the word that has it and its bucket: the word itself, and its n-grams with its ends marked."""
-    points = np.frombuffer(b" ".join([b"", *words.to_pylist(), b""]).decode(errors="replace").encode("utf-32-le"), "<u4")
+    spaced = b" ".join([b"", *python_values(words), b""]).decode(errors="replace")
+    points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
     owner_at = np.cumsum(points == 0x20) - 1
     owners, hashes = [np.arange(len(words))], [hash_values(words)]
     running = np.ones(len(points) + 1, np.uint64)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from windrun.llm.corpus import CarriedColumns, text_version
 from windrun.llm.tasks import Batches, chunks, in_chunks, map_batches, text_function
-from windrun.llm.words import BASES, covered, rolling_hashes, split_words
+from windrun.llm.words import BASES, covered, python_values, rolling_hashes, split_words
 from windrun.operators.columns import computed_once
 
 WINDOW_WORDS = 50
@@ -152,7 +152,7 @@ def _extend_anchors(batches: Batches, window: int, reach: int) -> Batches:
 def _cut_windows(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
     """Cut the windows at `starts`, and their further copies in the same text."""
     words = split_words(texts)
-    kept, spans = texts.cast(pa.large_binary()).to_pylist(), [[] for _ in range(len(texts))]
+    kept, spans = python_values(texts.cast(pa.large_binary())), [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.list_value_length(starts).fill_null(0)):
         own = split_words(texts[row : row + 1])
         hashes = rolling_hashes(own.hashes(), window)

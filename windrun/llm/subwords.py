@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from windrun.llm.words import Words, binary_array, bounds_of, flat_values, split_words
+from windrun.llm.words import Words, binary_array, bounds_of, flat_values, python_values, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A worker forgets the words it has encoded when they and their ids take more than this.
@@ -60,7 +60,7 @@ class Encoder:
         if self._by_words:
             words = split_words(texts)
             return self.encode_words(words, *words.distinct())
-        return flat_values(self._ask(texts.cast(pa.large_binary()).fill_null(b"").to_pylist()), np.uint32)
+        return flat_values(self._ask(python_values(texts.cast(pa.large_binary()).fill_null(b""))), np.uint32)
 
     def encode_words(self, words: Words, distinct: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Like `encode`, but always word by word. `distinct` and `places` are `words.distinct()`."""
@@ -78,7 +78,7 @@ class Encoder:
         new_words = distinct.take(unmet)
         self._words, self._ids = (
             pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._ask(new_words.to_pylist())]),
+            pa.concat_arrays([self._ids, self._ask(python_values(new_words))]),
         )
         return self._ids.take(rows)
 

@@ -66,9 +66,14 @@ def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
     return Words(data, edges, np.searchsorted(edges, offsets) // 2)
 
 
+def python_values(values: pa.Array) -> list:
+    """Text or binary values as Python objects. The way through NumPy is many times faster than `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def hash_values(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each binary value."""
-    return np.fromiter(map(xxh3_64_intdigest, values.to_pylist()), np.uint64, len(values))
+    return np.fromiter(map(xxh3_64_intdigest, python_values(values)), np.uint64, len(values))
 
 
 def rolling_hashes(hashes: np.ndarray, width: int, base: int = BASES[0]) -> np.ndarray:
