@@ -1,7 +1,8 @@
 """A text classifier on subword embeddings (Joulin et al., 2016), trained by stochastic gradient descent in NumPy.
 
 Every word and every character n-gram of a word is hashed to a learned vector. A text is the average of its
-vectors, and a softmax layer turns that into class probabilities.
+vectors, and a softmax layer turns that into class probabilities. An average cannot see that a text goes in
+circles, so a word that repeats an earlier run of its text is followed by a marker word, with vectors of its own.
 """
 
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -17,11 +19,14 @@ from pyspark.sql import functions as F
 from windrun.llm.averaging import train_round
 from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.tasks import chunks, text_function
-from windrun.llm.words import BASES, bounds_of, hash_values, python_values, ragged_range, split_words
+from windrun.llm.words import BASES, bounds_of, hash_values, python_values, ragged_range, rolling_hashes, split_words
 from windrun.workspace import materialize
 
 SAMPLE_SIZE = 16_000
 
+_REPEAT_WORDS = 3
+_REPEAT_MARKER = pa.array([b"<repeated>"], pa.large_binary())
+
 
 class Settings(NamedTuple):
     """The model's shape and its training. Each of the `rounds` passes `epochs` times over shards of `shard_rows`."""
@@ -111,14 +116,26 @@ def word_features(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.n
     return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - settings.bucket_bits)).astype(np.int32)
 
 
-def _text_features(texts: pa.Array, settings: Settings) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's different buckets, and their shares in its average."""
+def _marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words, markers included, each word's place among them, and the number of words per text."""
     words = split_words(texts)
     distinct, places = words.distinct()
+    rows, positions = words.windows(_REPEAT_WORDS)
+    starts = words.bounds[rows] + positions
+    runs = rolling_hashes(hash_values(distinct)[places], _REPEAT_WORDS)[starts]
+    repeated = pd.Series(runs + rows.astype(np.uint64)).duplicated().to_numpy()
+    marked = np.insert(places, starts[repeated] + _REPEAT_WORDS, len(distinct))
+    counts = words.counts + np.bincount(rows[repeated], minlength=len(texts))
+    return pa.concat_arrays([distinct, _REPEAT_MARKER]), marked, counts
+
+
+def _text_features(texts: pa.Array, settings: Settings) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's different buckets, and their shares in its average."""
+    distinct, places, word_counts = _marked_words(texts)
     owners, buckets = word_features(distinct, settings)
     buckets, sizes = buckets[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(distinct))
     starts, features = bounds_of(sizes), []
-    for own in np.split(places, words.bounds[1:-1]):
+    for own in np.split(places, bounds_of(word_counts)[1:-1]):
         rows, steps = ragged_range(sizes[own])
         different, counts = np.unique(buckets[starts[own[rows]] + steps], return_counts=True)
         features.append((different, (counts / max(len(rows), 1)).astype(np.float32)))
@@ -147,10 +164,9 @@ def _descend(weights: np.ndarray, rows: pa.Table, settings: Settings, number: in
 
 
 def _probabilities(texts: pa.Array, settings: Settings, bucket_logits: Broadcast, bias: np.ndarray, label: int) -> pa.Array:
-    words = split_words(texts)
-    distinct, places = words.distinct()
+    distinct, places, word_counts = _marked_words(texts)
     owners, buckets = word_features(distinct, settings)
-    rows = np.repeat(np.arange(len(texts)), words.counts)
+    rows = np.repeat(np.arange(len(texts)), word_counts)
 
     def summed(per_feature: np.ndarray | None) -> np.ndarray:
         return np.bincount(rows, np.bincount(owners, per_feature, len(distinct))[places], len(texts))
