@@ -1,7 +1,8 @@
 """A small causal self-attention language model in NumPy: its forward pass, its gradient and its optimiser.
 
-One masked attention layer and one hidden layer predict the class of the next token, and the token's share of its
-class comes from counts (Goodman, 2001). That is a proper distribution over all ids at the cost of a small softmax.
+One masked attention layer predicts the class of the next token, and the token's share of its class comes from
+counts (Goodman, 2001). That is a proper distribution over all ids at the cost of a small softmax. The default
+sizes are small enough to train on every token of a corpus without accelerators.
 
 A text is read in overlapping windows of `context` ids. Each window predicts only its last `stride` tokens, so every
 token is scored once and has at least `context - stride` + 1 ids before it.
@@ -17,18 +18,17 @@ import numpy as np
 from windrun.llm.words import bounds_of, ragged_range
 
 # Logits are held within this bound in place of subtracting each row's maximum, which costs several times more.
-_LOGIT_BOUND = 30.0
+_LOGIT_BOUND = 32.0
 # A batch's arrays should stay in the processor's cache.
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 3072
 
 
 class Shape(NamedTuple):
     """The model's sizes. The `embedded` commonest ids have a vector each, and the others share their class's."""
 
-    context: int = 32
-    stride: int = 24
-    width: int = 16
-    hidden: int = 32
+    context: int = 16
+    stride: int = 12
+    width: int = 8
     classes: int = 64
     embedded: int = 1024
 
@@ -40,9 +40,7 @@ class Layers(NamedTuple):
     position: np.ndarray
     query: np.ndarray
     value: np.ndarray
-    hidden: np.ndarray
     output: np.ndarray
-    bias: np.ndarray
 
 
 class Windows(NamedTuple):
@@ -55,7 +53,7 @@ class Windows(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What the forward pass computes for one batch. From `mixed` on there is one column per predicted token."""
+    """What the forward pass computes for one batch. `raised` has a row per class and a column per predicted token."""
 
     rows: np.ndarray
     inputs: np.ndarray
@@ -63,20 +61,23 @@ class _Pass(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
-    mixed: np.ndarray
     active: np.ndarray
     raised: np.ndarray
+    totals: np.ndarray
 
 
 @dataclass(frozen=True)
 class Network:
-    """All of the model but its weights: each id's embedding row, its class and its log share of that class."""
+    """All of the model but its weights: each id's embedding row, its class and its log share of that class.
+
+    The logits shift the classes' `priors`, their shares in the counts.
+    """
 
     shape: Shape
     rows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
-    log_priors: np.ndarray
+    priors: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, shape: Shape) -> "Network":
@@ -89,14 +90,13 @@ class Network:
         smoothed = counts + 0.1
         totals = np.bincount(classes, smoothed)
         rows = np.where(ranks < shape.embedded, ranks, shape.embedded + classes)
-        log_priors = np.log(totals / totals.sum())
-        return cls(shape._replace(classes=len(totals)), rows, classes, np.log(smoothed / totals[classes]), log_priors)
+        priors = (totals / totals.sum()).astype(np.float32)
+        return cls(shape._replace(classes=len(totals)), rows, classes, np.log(smoothed / totals[classes]), priors)
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random weights under a silent output layer: before any training the model is the unigram model."""
         weights = np.random.default_rng(seed).normal(0, self.shape.width**-0.5, sum(map(math.prod, self._sizes())))
-        layers = self.layers(weights)
-        layers.output[:], layers.bias[:, 0] = 0, self.log_priors
+        self.layers(weights).output[:] = 0
         return weights.astype(np.float32)
 
     def layers(self, weights: np.ndarray) -> Layers:
@@ -120,9 +120,9 @@ class Network:
         layers, windows = self.layers(weights), self.windows(ids, bounds)
         totals = np.zeros(len(windows.starts))
         for chosen, seen, targets, real in self._batches(windows, np.arange(len(totals))):
-            raised = self._forward(layers, seen).raised
-            of_class = np.log(raised.ravel()[self._target_cells(targets)] / raised.sum(axis=0))
-            totals[chosen] = ((of_class.reshape(real.shape) + self.log_shares[targets]) * real).sum(axis=1)
+            state, (cells, priors) = self._forward(layers, seen), self._target_classes(targets)
+            of_class = np.log(priors * state.raised.take(cells)) - np.log(state.totals)
+            totals[chosen] = _row_sums((of_class.reshape(real.shape) + self.log_shares.take(targets)) * real)[:, 0]
         return np.bincount(windows.owners, totals, len(bounds) - 1)
 
     def train(self, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray, rate: float, seed: int) -> None:
@@ -138,35 +138,34 @@ class Network:
             square += 0.01 * (gradient * gradient - square + 1e-16)
             pace = rate * (1 - 0.9 * done / len(order)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             weights -= pace * mean / np.sqrt(square)
+            np.clip(layers.output, -_LOGIT_BOUND / self.shape.width, _LOGIT_BOUND / self.shape.width, out=layers.output)
             done += len(chosen)
 
     def differentiate(self, layers: Layers, into: Layers, seen: np.ndarray, targets: np.ndarray, real: np.ndarray) -> None:
         """Write the gradient of the real targets' mean negative log probability."""
-        state, width = self._forward(layers, seen), self.shape.width
-        shares = (real / real.sum()).astype(state.raised.dtype).ravel()
-        logits = state.raised
-        logits *= shares / logits.sum(axis=0)
-        logits.ravel()[self._target_cells(targets)] -= shares
-        into.bias[:, 0], into.output[:] = logits @ np.ones_like(shares), logits @ state.active.T
-
-        active = layers.output.T @ logits
-        active *= state.active > 0
-        into.hidden[:] = active @ state.mixed
-        mixed = active.T @ layers.hidden
+        state, (cells, priors) = self._forward(layers, seen), self._target_classes(targets)
+        # The logits' gradient is `raised` after this, times each row's prior and each column's scale. Those
+        # factors are applied to the narrow arrays instead.
+        state.raised.ravel()[cells] -= state.totals / priors
+        scales = np.repeat(real.ravel() / (state.totals * int(real.sum())), self.shape.width).reshape(state.active.shape)
+        into.output[:] = self.priors[:, None] * (state.raised @ (state.active * scales))
+        mixed = state.raised.T @ (self.priors[:, None] * layers.output)
+        mixed *= scales * (1 - state.active * state.active)
         into.value[:] = state.attended.T @ mixed
-        attended = (mixed @ layers.value.T).reshape(state.queries.shape)
+        attended = (mixed @ layers.value.T.copy()).reshape(state.queries.shape)
 
-        scores = attended @ state.inputs.transpose(0, 2, 1)
+        scores = attended @ _transposed(state.inputs)
         scores *= state.attention
         scores -= state.attention * _row_sums(scores)
-        queries = (scores @ state.inputs).reshape(-1, width)
+        queries = (scores @ state.inputs).reshape(mixed.shape)
         into.query[:] = state.current.T @ queries
         inputs = state.attention.transpose(0, 2, 1) @ attended
         inputs += scores.transpose(0, 2, 1) @ state.queries
-        inputs[:, -self.shape.stride :] += (mixed + queries @ layers.query.T).reshape(attended.shape)
+        inputs[:, -self.shape.stride :] += (mixed + queries @ layers.query.T.copy()).reshape(attended.shape)
 
-        into.position[:], into.embedding[:] = inputs.sum(axis=0), 0
-        np.add.at(into.embedding.ravel(), (state.rows.reshape(-1, 1) * width + np.arange(width)).ravel(), inputs.ravel())
+        into.position[:] = inputs.sum(axis=0)
+        for feature, gradients in enumerate(inputs.reshape(-1, self.shape.width).T):
+            into.embedding[:, feature] = np.bincount(state.rows.ravel(), gradients, len(into.embedding))
 
     def _forward(self, layers: Layers, seen: np.ndarray) -> _Pass:
         """With one head, the key projection folds into the query's and the value projection can follow the mixing."""
@@ -176,15 +175,15 @@ class Network:
         inputs += layers.position
         current = inputs[:, -stride:].reshape(-1, width)
         queries = (current @ layers.query).reshape(-1, stride, width)
-        attention = _bounded_exp(queries @ inputs.transpose(0, 2, 1))
+        attention = queries @ _transposed(inputs)
+        np.exp(attention.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=attention), out=attention)
         attention *= np.tri(stride, context, context - stride, attention.dtype)
-        attention *= 1 / _row_sums(attention)
+        attention /= _row_sums(attention)
         attended = (attention @ inputs).reshape(-1, width)
-        mixed = current + attended @ layers.value
-        active = np.maximum(layers.hidden @ mixed.T, 0)
-        logits = layers.output @ active
-        logits += layers.bias
-        return _Pass(rows, inputs, current, queries, attention, attended, mixed, active, _bounded_exp(logits))
+        active = np.tanh(current + attended @ layers.value)
+        logits = layers.output @ active.T.copy()
+        raised = np.exp(logits, out=logits)
+        return _Pass(rows, inputs, current, queries, attention, attended, active, raised, self.priors @ raised)
 
     def _batches(self, windows: Windows, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The windows' numbers, the ids they read, those they predict, and which of these are not padding."""
@@ -195,20 +194,22 @@ class Network:
                 ids = spans[windows.starts[chosen]]
                 yield chosen, ids[:, :-1], ids[:, -stride:], np.arange(stride) < windows.sizes[chosen, None]
 
-    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
-        return self.classes.take(targets).ravel() * targets.size + np.arange(targets.size)
+    def _target_classes(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each target's class lies in the flat `raised`, and that class's prior."""
+        classes = self.classes.take(targets).ravel()
+        return classes * targets.size + np.arange(targets.size), self.priors.take(classes)
 
     def _sizes(self) -> list[tuple[int, int]]:
-        context, _, width, hidden, classes, embedded = self.shape
-        square = (width, width)
-        return [(embedded + classes, width), (context, width), square, square, (hidden, width), (classes, hidden), (classes, 1)]
+        context, _, width, classes, embedded = self.shape
+        return [(rows, width) for rows in (embedded + classes, context, width, width, classes)]
 
 
-def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=logits)
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy, because products of small matrices are much faster when the right one lies row by row."""
+    return matrices.transpose(0, 2, 1).copy()
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, as a product: NumPy is slow at reducing short rows."""
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(*values.shape[:-1], 1)
+    """Each value's row sum, as a product: NumPy is slow at reducing and broadcasting short rows."""
+    ones = np.ones((values.shape[-1],) * 2, values.dtype)
+    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape)

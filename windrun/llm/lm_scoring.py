@@ -40,7 +40,7 @@ class Settings(NamedTuple):
     """A task trains on about `shard_tokens` subwords. At most `common_words` counts are broadcast."""
 
     shape: Shape = Shape()
-    learning_rate: float = 0.02
+    learning_rate: float = 0.04
     shard_tokens: int = 2_000_000
     common_words: int = 400_000
     seed: int = 42
