@@ -109,6 +109,28 @@ def test_time_joins_equal_a_search_through_all_rows(spark, unmerged, join, allow
     assert_same_rows(found.collect(), [(*row, *partner(*row[:2])) for row in left])
 
 
+def test_only_possible_answers_enter_the_as_of_timeline(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    timelines = []
+    monkeypatch.setattr(
+        joins, "with_range_blocks", lambda table, *rest: timelines.append(table) or ordering.with_range_blocks(table, *rest)
+    )
+    offers = spark.range(0, 90_000, 1, 6).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id AS offered", "0 AS tie")
+    asked = local_table(spark, [(-1, 60_001), (-1, 60_007), (7, 5000)], "key bigint, asked bigint")
+    found = joins.as_of_join(asked, offers, ["key"], "asked", "offered", "tie")
+    assert sorted(row.offered for row in found.collect()) == [4007, 60_000, 60_006]
+    assert sorted(row.asked for row in timelines[0].collect()) == [5000, 60_001, 60_003, 60_006, 60_007]
+
+
+def test_a_lookup_that_only_looks_small_is_counted_and_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_CELLS", 100)
+    monkeypatch.setattr(joins, "salted_join", lambda *_arguments, **_options: "salted")
+    facts = spark.range(10**9).toDF("key")
+    for size, is_salted in ((100, False), (101, True)):
+        lookup = spark.range(1).selectExpr(f"explode(sequence(1L, {size}L)) AS key")
+        assert isinstance(joins.lookup_join(facts, lookup, ["key"]), str) == is_salted
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_latest_until_is_the_same_by_broadcast_and_by_shuffle(spark, configure, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})

@@ -22,21 +22,21 @@ MAX_SALTS = 4096
 # This bounds the broadcast list of hot keys. Any key beyond it has under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_CELLS = 2_000_000
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", limit_bytes: int | None = None
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", fact_keys: DataFrame | None = None
 ) -> DataFrame:
     """Join many facts to at most one lookup row each, however unevenly the keys occur.
 
-    A lookup within `limit_bytes` is broadcast, and facts that would fit one task need no care.
-    Anything else takes a `salted_join`, except a stream, whose keys cannot be counted ahead.
+    Facts that would fit one task need no care, and a stream's keys cannot be counted ahead, so those joins are
+    left to Spark. Otherwise the lookup is broadcast if a count proves it small, or else takes a `salted_join`.
     """
-    if is_small(lookup, limit_bytes):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    if facts.isStreaming or is_small(facts):
-        return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    direct = _without_salts(facts, lookup)
+    if direct is None:
+        return salted_join(facts, lookup, keys, how, fact_keys=fact_keys)
+    return facts.join(direct, list(keys), how)
 
 
 def lookup_where(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
@@ -48,16 +48,21 @@ def lookup_where(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], condi
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    rows_per_salt: int | None = None,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key's facts over salts and repeats only its lookup row.
 
-    The hot keys are found by a pass over the facts' key columns. Facts with a null key match
-    nothing and are always spread.
+    The hot keys are found by a pass over the facts' key columns. Where the facts are costly to compute, pass
+    the table they come from as `fact_keys`. Facts with a null key match nothing and are always spread.
     """
     keys = list(keys)
-    salts = F.expr(f"least(ceil(count(*) / {rows_per_salt}), {MAX_SALTS}) AS _salts")
-    counted = facts.groupBy(*keys).agg(salts).where("_salts > 1")
+    salts = F.expr(f"least(ceil(count(*) / {rows_per_salt or ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
+    counted = (facts if fact_keys is None else fact_keys).groupBy(*keys).agg(salts).where("_salts > 1")
     hot = F.broadcast(counted.orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS))
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     # The input partition is the salt: it parts even identical rows, and a retried task keeps it.
@@ -70,13 +75,13 @@ def salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def thin_out(table: DataFrame, wanted_keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def thin_out(table: DataFrame, wanted_keys: DataFrame, max_keys: int | None = None) -> DataFrame:
     """Drop unwanted keys ahead of a shuffle, if a count shows the wanted ones can be broadcast.
 
     This only saves work. Other keys may stay, so the caller must still join on the keys it wants.
     """
     wanted = checkpoint(wanted_keys.distinct())
-    if wanted.count() > max_keys:
+    if wanted.count() > (max_keys or MAX_BROADCAST_KEYS):
         return table
     return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
@@ -91,8 +96,8 @@ def latest_until(
     """
     key, deadline = deadlines.columns
     narrow, in_time = [key, time, tiebreak, payload], f"{time} <= {deadline}"
-    if is_small(deadlines):
-        candidates = versions.join(F.broadcast(deadlines), key).where(in_time).select(*narrow)
+    if (direct := _without_salts(versions, deadlines)) is not None:
+        candidates = versions.join(direct, key).where(in_time).select(*narrow)
     else:
         candidates = salted_join(versions.select(*narrow), deadlines, [key], "inner").where(in_time)
     return keep_latest(candidates.drop(deadline), [key], [time, tiebreak])
@@ -109,9 +114,15 @@ def as_of_join(
     """Give each left row its key's last right row at or before its time, or nulls.
 
     Ties go to the highest `tiebreak`. Both sides may have many rows per key: they are merged into
-    one timeline and read block by block, so no pairs are formed. `left` is read twice.
+    one timeline and read block by block, so no pairs are formed. Only right rows that can be an answer
+    enter it: those of unasked keys and after a key's last question are dropped, and those before its first
+    question are reduced to the latest. `left` is read three times.
     """
-    timeline = _timeline(left, right, keys, left_time, right_time, f"max_by(_row, _row.{tiebreak})")
+    asked = left.groupBy(*keys).agg(F.min(left_time).alias("_earliest"), F.max(left_time).alias("_latest"))
+    reachable = lookup_join(right, asked, keys, "inner").where(f"{right_time} <= _latest")
+    offers = reachable.selectExpr(*keys, f"greatest({right_time}, _earliest) AS {left_time}", _packed(right, keys))
+    winner = f"max_by(_row, struct(_row.{right_time}, _row.{tiebreak})) FILTER (WHERE _row IS NOT NULL)"
+    timeline = _timeline(left, offers, [*keys, left_time], winner)
     blocked = with_range_blocks(timeline, "_block", [*keys, left_time])
     answers = with_last_known(blocked, "_match", F.col("_row"), keys, "_block", [left_time], "_asked")
     return _attach(left, answers, [*keys, left_time])
@@ -130,7 +141,8 @@ def nearest_join(
     Ties go to the lowest `tiebreak`. One task reads a key's distinct times, so the keys should
     include a date. `left` is read twice.
     """
-    timeline = _timeline(left, right, keys, left_time, right_time, f"min_by(_row, _row.{tiebreak})")
+    offers = right.selectExpr(*keys, f"{right_time} AS {left_time}", _packed(right, keys))
+    timeline = _timeline(left, offers, [*keys, left_time], f"min_by(_row, _row.{tiebreak})")
     passed = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     neighbours = {
         "_before": F.last("_row", ignorenulls=True).over(passed.orderBy(left_time)),
@@ -145,19 +157,26 @@ def nearest_join(
     return _attach(left, answers, [*keys, left_time])
 
 
-def _timeline(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_time: str,
-    right_time: str,
-    winner: str,
-) -> DataFrame:
-    """One row per key and instant: the winning right `_row`, and whether a left row `_asked`."""
-    moment = [*keys, left_time]
-    payload = listed(name for name in right.columns if name not in keys)
+def _without_salts(facts: DataFrame, lookup: DataFrame) -> DataFrame | None:
+    """The lookup as a plain join should take it, or None if that join could pile a hot key into one task.
+
+    Spark's size estimate is blind to compression and exploded lists, so it only nominates a lookup for counting.
+    """
+    if facts.isStreaming or is_small(facts):
+        return lookup
+    if not is_small(lookup):
+        return None
+    stored = checkpoint(lookup)
+    return F.broadcast(stored) if stored.count() * len(stored.columns) <= MAX_BROADCAST_CELLS else None
+
+
+def _packed(right: DataFrame, keys: Sequence[str]) -> str:
+    return f"struct({listed(name for name in right.columns if name not in keys)}) AS _row"
+
+
+def _timeline(left: DataFrame, offers: DataFrame, moment: list[str], winner: str) -> DataFrame:
+    """One row per key and instant: the winning `_row` among the offers, and whether a left row `_asked`."""
     questions = left.selectExpr(*moment, "true AS _asked")
-    offers = right.selectExpr(*keys, f"{right_time} AS {left_time}", f"struct({payload}) AS _row")
     return (
         union_all([offers, questions])
         .where(" AND ".join(f"{name} IS NOT NULL" for name in moment))

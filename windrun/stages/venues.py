@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrun.functions.text import shorten
+from windrun.operators.bounded import is_small
 from windrun.operators.dedupe import keep_earliest
 from windrun.operators.joins import lookup_join
 from windrun.operators.ordering import number_rows
@@ -21,7 +22,9 @@ NAME_WIDTH, CITY_WIDTH = 34, 19
 
 def join_venues(games: DataFrame, venues: DataFrame, how: str = "left") -> DataFrame:
     """Join a table with one row per `stadium_id`."""
-    return lookup_join(games, venues, ["stadium_id"], how, VENUE_LIST_BYTES)
+    if is_small(venues, VENUE_LIST_BYTES):
+        return games.join(F.broadcast(venues), "stadium_id", how)
+    return lookup_join(games, venues, ["stadium_id"], how)
 
 
 def locate(games: DataFrame, stadiums: DataFrame, eligible: str = "true") -> DataFrame:
