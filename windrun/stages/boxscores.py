@@ -61,9 +61,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_responses(responses: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:
     """Each response's figures, null where missing. Unusable ones keep `body` and get a `reason`."""
-    # Spark's parser stops at the first closing brace. The body is put inside an object whose last
-    # key is reached only if the body was one whole value with nothing after it.
-    wrapped = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"whole":true}'))
+    # Spark's parser stops at the first closing brace, and recovers from syntax errors in declared fields but
+    # not in those that it skips. So the body stands in an object twice, first in a skipped list. The last key is
+    # reached only if it was one well-formed value with nothing after it.
+    wrapped = F.concat(F.lit('{"skipped":['), "body", F.lit('],"document":'), "body", F.lit(',"whole":true}'))
     parsed = F.from_json(wrapped, ddl({"document": _DOCUMENT, "whole": "boolean"}), _STRICT_JSON)
     reason = """CASE WHEN body IS NULL THEN 'no_body'
                      WHEN whole IS NULL THEN 'broken_json'
