@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.operators.columns import union_all
+from windrun.operators.joins import thin_out
 from windrun.parallel import map_concurrently
 from windrun.reports import seasons as reports
 from windrun.reports.seasons import VENUE_SEASON
@@ -27,13 +28,15 @@ def venue_season_export(
 ) -> DataFrame:
     """Export a season report for every venue: final games, full statistics, summary and facts.
 
-    A run for one stadium or season replaces only that part of the export. Read the tables with
-    `season_export`. Returns the row counts of what this run wrote.
+    A run for one stadium or season parses only its own box scores and replaces only that part of the
+    export. Read the tables with `season_export`. Returns the row counts of what this run wrote.
     """
     schedule, feed, boxscores = read_tables(spark, data_dir, *_SOURCES)
     part = _validated_slice(feed, stadium_id, season)
     for column, value in part.items():
         schedule = schedule.where(F.col(column) == value)
+    if part:
+        boxscores = thin_out(boxscores, schedule.select("game_pk"))
     stats = reports.full_stats(reports.season_listings(schedule, feed), boxscores)
 
     # A folder per season with rows in stadium order lets readers skip to one stadium's season,
