@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -121,6 +122,37 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, rows, out):
     assert_same_rows(reopened.read().collect(), [("a", 1, "kept"), ("b", 1, "added")])
 
 
+def test_a_missing_base_raises_and_only_replaced_folders_are_unused(spark, rows, out):
+    table = KeyedTable(spark, out, COLUMNS, ["key"])
+    table.replace(rows(("a", 1, "replaced")))
+    table.replace(rows(("a", 1, "base")))
+    table.upsert(rows(("b", 1, "change")))
+    assert versions.Versions(spark, out).unused_folders() == [f"{out}/000001"]
+    shutil.rmtree(f"{out}/000002")
+    with pytest.raises(versions.MissingVersionError, match="000002"):
+        KeyedTable.open(spark, out)
+
+
+def test_small_changes_neither_read_nor_rewrite_the_rest_of_a_long_history(spark, rows, out, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(versions, "ROWS_PER_BUCKET", 100)
+    table = KeyedTable(spark, out, COLUMNS, ["key"], lookup_key="key")
+    table.replace(rows(*((str(number), 1, "old") for number in range(2000))))
+    (base,) = versions.Versions(spark, out).live
+    for change in [("1", 0, None), ("2", 2, "new"), ("2", 3, "newer"), ("x", 1, "added")]:
+        table.upsert(rows(change), remove_where="rank = 0")
+    live = versions.Versions(spark, out).live
+    assert live[0] == base and len(live) <= 3 and table.read().count() == 2000
+
+    # The buckets that hold none of the wanted keys are spoiled for this test: reading one would fail.
+    needed = {row._bucket for row in spark.read.parquet(base.folder).where("key IN ('1', '2', '3')").collect()}
+    for file in Path(base.folder).glob("*/*.parquet"):
+        if int(file.parent.name.split("=")[1]) not in needed:
+            file.write_text("spoiled")
+    found = table.read(matching=rows(*((key, 0, "") for key in "123")).select("key"))
+    assert_same_rows(found.collect(), [("2", 3, "newer"), ("3", 1, "old")])
+
+
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     stored = workspace.materialize(spark.range(3), "numbers").inputFiles()[0]
     assert spark.sparkContext.getCheckpointDir().removeprefix("file:") in stored

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_rows import odd_tables
-from tests.tables import box_body, boxscore, deliver, listing, odds_snapshot, stored_rows, write_tables
+from tests.tables import box_body, boxscore, deliver, listing, odds_snapshot, stored_rows, weather_response, write_tables
 from windrun.sources import files
 from windrun.streaming import games, games_sql, lines, lines_sql
 
@@ -89,6 +89,20 @@ def test_a_box_score_may_come_before_or_after_its_game(spark, tmp_path, out):
     assert [row.response_id for row in stored_rows(spark, f"{out}/live_boxscores_quarantine").collect()] == [2]
 
 
+def test_a_listing_that_comes_after_its_weather_gets_all_of_it(spark, tmp_path, out):
+    def weather_by_listing():
+        return {row.listing_id: row[1:3] for row in games.stream_game_weather(spark, str(tmp_path), out).collect()}
+
+    hours = [f"2024-06-01T{hour}:00" for hour in (19, 20, 21)]
+    deliver(tmp_path, "schedule_games", listing(1, "2024-05-01T19:00:00Z"))
+    deliver(tmp_path, "weather_hourly", weather_response(1, hours, temperature_2m=[60.0, 70.0, 80.0]))
+    assert weather_by_listing() == {}
+    deliver(tmp_path, "schedule_games", listing(2, "2024-06-01T19:05:00Z"))
+    assert weather_by_listing() == {2: (3, 68.0)}
+    deliver(tmp_path, "weather_hourly", weather_response(2, hours[1:2], temperature_2m=[85.0]))
+    assert weather_by_listing() == {2: (3, 74.0)}
+
+
 def test_a_single_file_is_replayed_once_in_several_batches(spark, tmp_path, out):
     tables = odd_tables(seed=3)
     data_dir = write_tables(tmp_path, game_sheet=tables["game_sheet"], stadiums=tables["stadiums"])

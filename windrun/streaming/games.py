@@ -1,16 +1,18 @@
 """Streams of events, weather, box scores and games."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windrun.operators.columns import ensure_columns, union_all
 from windrun.operators.dedupe import keep_earliest
-from windrun.operators.joins import lookup_join, thin_out
+from windrun.operators.joins import lookup_join
 from windrun.parallel import run_concurrently
 from windrun.plans.picks import saved_forests, score_slate
 from windrun.reports.weather import by_wind, drop_pushes
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, WEATHER_COLUMNS, all_of
-from windrun.sources.tables import read_or_empty, read_table
+from windrun.sources.tables import describe_tables, read_or_empty, read_table
 from windrun.sources.versions import KeyedTable
 from windrun.stages import boxscores, events, games, schedule, weather
 from windrun.streaming.deliveries import catch_up, for_each_batch, table_stream
@@ -20,6 +22,7 @@ MIN_STATE_STORES = 4
 # An event's first version: stored rows have nulls here and so come before every entry.
 _FIRST_SEEN = {"first_seen": "timestamp_ntz", "response_id": "bigint", "list_pos": "int"}
 GAME_WEATHER = {"listing_id": "bigint", "readings": "int", **WEATHER_COLUMNS}
+_SLOT_WEATHER = {"stadium_id": "bigint", "start_hour": "timestamp_ntz", "readings": "int", **WEATHER_COLUMNS}
 WIND_REPORT = {
     "segment": "string",
     "season": "int",
@@ -57,21 +60,25 @@ def stream_game_weather(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep each listing's weighted weather up to date as responses and revisions arrive.
 
     A batch rewrites only the listings whose hours it touches, in `live_game_weather`. The state is three
-    readings per stadium and hour, which the calendar bounds. A listing must be in the schedule before its
-    weather arrives.
+    readings per stadium and hour, which the calendar bounds. All hours are kept, wanted or not, so a listing
+    that joins the schedule later gets its whole weather from the next run.
     """
     output = JobOutput(spark, output_dir, "stream_game_weather")
     table = KeyedTable(spark, output.path("live_game_weather"), GAME_WEATHER, ["listing_id"])
+    slots = KeyedTable(spark, output.path("slot_weather"), _SLOT_WEATHER, weather.SLOT, lookup_key="start_hour")
     starts = schedule.listed_starts(read_table(spark, data_dir, "schedule_games"))
     listings = materialize(weather.with_start_hour(starts, "game_date").drop("game_date"), "listings")
+    listed = describe_tables(spark, data_dir, ["schedule_games"])
+    if slots.exists and table.details.get("listed") != listed:
+        unweathered = listings.join(table.read(), "listing_id", "left_anti")
+        known = slots.read(unweathered.select(*weather.SLOT).distinct())
+        table.upsert(lookup_join(unweathered, known, weather.SLOT, "inner"), listed=listed)
 
     def apply(changed_slots: DataFrame) -> None:
-        table.upsert(lookup_join(listings, changed_slots, weather.SLOT, "inner"))
+        table.upsert(lookup_join(listings, slots.upsert(changed_slots), weather.SLOT, "inner"), listed=listed)
 
-    needed = weather.needed_hours(listings).select(*weather.READING)
-    entries = weather.hourly_entries(table_stream(output, data_dir, "weather_hourly"))
-    slots = weather.slot_weather(thin_out(entries, needed))
-    for_each_batch(slots, output, apply, "update", max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES))
+    means = weather.slot_weather(weather.hourly_entries(table_stream(output, data_dir, "weather_hourly")))
+    for_each_batch(means, output, apply, "update", max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES))
     return table.read()
 
 
@@ -94,8 +101,9 @@ def stream_final_boxscores(spark: SparkSession, data_dir: str, output_dir: str |
     is `live_final_games`; unusable bodies go to `live_boxscores_quarantine`.
     """
     output = JobOutput(spark, output_dir, "stream_final_boxscores")
-    paired = KeyedTable(spark, output.path("live_final_games"), _FINISHED | _BOX_TOTALS, ["listing_id"])
-    scores = KeyedTable(spark, output.path("live_boxscores"), _BOX_TOTALS, ["game_pk"], ["response_id"])
+    by_game = partial(KeyedTable, spark, lookup_key="game_pk")
+    paired = by_game(output.path("live_final_games"), _FINISHED | _BOX_TOTALS, ["listing_id"])
+    scores = by_game(output.path("live_boxscores"), _BOX_TOTALS, ["game_pk"], ["response_id"])
     quarantine = KeyedTable(spark, output.path("live_boxscores_quarantine"), boxscores.QUARANTINE, ["response_id"])
 
     def apply(batch: DataFrame) -> None:
@@ -107,7 +115,7 @@ def stream_final_boxscores(spark: SparkSession, data_dir: str, output_dir: str |
                 lambda: quarantine.upsert(boxscores.unusable(responses)),
             )
             touched = batch.select("game_pk").distinct()
-            waiting = lookup_join(paired.read().select(*_FINISHED), touched, ["game_pk"], "left_semi")
+            waiting = paired.read(matching=touched).select(*_FINISHED)
             arrived = batch.where("listing_id IS NOT NULL").select(*_FINISHED)
             affected = union_all([waiting, arrived]).distinct()
             paired.upsert(lookup_join(affected, scores.read(matching=touched), ["game_pk"]))

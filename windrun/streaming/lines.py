@@ -58,7 +58,7 @@ def stream_line_windows(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output = JobOutput(spark, output_dir, "stream_line_windows")
     line_key = ["window_start", "event_id", "response_id"]
-    lines = KeyedTable(spark, output.path("window_lines"), _LINES | _WINDOW, line_key)
+    lines = KeyedTable(spark, output.path("window_lines"), _LINES | _WINDOW, line_key, lookup_key="window_start")
     windows = KeyedTable(spark, output.path("live_line_windows"), LINE_WINDOWS, list(_WINDOW))
 
     def apply(batch: DataFrame) -> None:
@@ -82,8 +82,8 @@ def stream_line_moves(
     again from its earliest new snapshot on, and those that no longer hold are withdrawn.
     """
     output = JobOutput(spark, output_dir, "stream_line_moves")
-    lines = KeyedTable(spark, output.path("snapshot_lines"), _LINES, SNAPSHOT, ["response_id"])
-    alerts = KeyedTable(spark, output.path("live_line_alerts"), LINE_ALERTS, SNAPSHOT)
+    lines = KeyedTable(spark, output.path("snapshot_lines"), _LINES, SNAPSHOT, ["response_id"], lookup_key="event_id")
+    alerts = KeyedTable(spark, output.path("live_line_alerts"), LINE_ALERTS, SNAPSHOT, lookup_key="event_id")
 
     def apply(batch: DataFrame) -> None:
         arrived = lines.upsert(keep_latest(batch, SNAPSHOT, ["response_id"]))
