@@ -1,29 +1,29 @@
 """Ridge regression of runs on one effect per team and one per stadium.
 
 Games are first summed into one cell per team and stadium. Teams grow with the number of leagues and
-stay on the cluster: given the stadium effects, each team's effect follows from its own cells.
+stay on the cluster: given the stadium effects, each team's effect follows from its own cells. What is left is
+one equation per stadium, solved by preconditioned conjugate gradients. Its matrix is never formed: each step
+multiplies by it in one pass over the teams.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrun.operators.bounded import TooLargeError, broadcast_rows, collect_bounded
+from windrun.operators.bounded import broadcast_rows, collect_bounded
 from windrun.workspace import checkpoint
 
 PENALTY = 10.0
-# Up to this many stadiums, their system of equations (8 MB) is solved outright.
-MAX_SOLVED_STADIUMS = 1000
-MAX_SWEEPS = 500
-SWEEP_TOLERANCE = 1e-9
+# Venues do not grow with games. This bounds the vectors that are broadcast, and more are refused.
+MAX_STADIUMS = 1_000_000
+# The solver stops when the residual has shrunk by this factor.
+TOLERANCE = 1e-13
 
 
-def team_and_stadium_effects(
-    sheet: DataFrame, penalty: float = PENALTY, max_solved_stadiums: int = MAX_SOLVED_STADIUMS
-) -> DataFrame:
+def team_and_stadium_effects(sheet: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Each team's and stadium's mean runs per side and game, raw and with the other taken out."""
     sides = "stack(2, home_team, home_score, away_team, away_score) AS (team, runs)"
     summed = checkpoint(
@@ -33,11 +33,7 @@ def team_and_stadium_effects(
     )
     mean = summed.selectExpr("try_divide(sum(runs), sum(size))").first()[0] or 0.0
     cells = summed.withColumn("excess", F.col("runs") - F.col("size") * mean)
-    try:
-        stadiums = _solve_stadiums(cells, penalty, max_solved_stadiums)
-    except TooLargeError:
-        stadiums = _sweep_stadiums(cells, penalty)
-    teams = _best_response(cells, "team", stadiums, "stadium", penalty)
+    teams = _best_response(cells, "team", _solve_stadiums(cells, penalty), "stadium", penalty)
     stadiums = _best_response(cells, "stadium", teams, "team", penalty)
 
     def describe(effects: DataFrame, kind: str) -> DataFrame:
@@ -67,57 +63,63 @@ def _best_response(
     )
 
 
-def _solve_stadiums(cells: DataFrame, penalty: float, max_stadiums: int) -> DataFrame:
+def _solve_stadiums(cells: DataFrame, penalty: float) -> DataFrame:
     """Eliminate the teams from the normal equations and solve what remains for the stadiums."""
+    spark = cells.sparkSession
     per_stadium = cells.groupBy("stadium").agg(F.expr("sum(size) AS size"), F.expr("sum(excess) AS excess"))
-    totals = collect_bounded(per_stadium, max_stadiums, "stadiums")
-    count, spark = len(totals), cells.sparkSession
+    totals = collect_bounded(per_stadium, MAX_STADIUMS, "stadiums")
     places = [(row.stadium, place) for place, row in enumerate(totals)]
     # A team's row has one entry per stadium, so the check above bounds it.
-    teams = (
+    teams = checkpoint(
         cells.join(broadcast_rows(spark, places, "stadium long, place int"), "stadium")
         .groupBy("team")
-        .agg(F.expr("collect_list(struct(place, size)) AS visits"), F.expr("sum(excess) AS excess"))
+        .agg(
+            F.expr("collect_list(struct(place, size)) AS visits"),
+            F.expr(f"sum(size) + {penalty}D AS weight"),
+            F.expr("sum(excess) AS excess"),
+        )
+        .drop("team")
     )
-
-    def eliminate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a task's teams take out of the stadiums' equations, right-hand side included."""
-        taken = np.zeros((count, count + 1))
-        for batch in batches:
-            visits, rows = batch["visits"].flatten(), np.zeros((batch.num_rows, count + 1))
-            team = batch["visits"].value_parent_indices().to_numpy()
-            rows[team, visits.field("place").to_numpy()] = visits.field("size").to_numpy()
-            rows[:, count] = batch["excess"].to_numpy()
-            sizes = rows[:, :count]
-            taken += (sizes / (sizes.sum(axis=1, keepdims=True) + penalty)).T @ rows
-        entries = np.flatnonzero(taken)
-        yield pa.record_batch({"entry": entries, "amount": taken.ravel()[entries]})
-
-    diagonal = np.diag([row.size + penalty for row in totals])
-    system = np.column_stack([diagonal, [row.excess for row in totals]])
-    amounts = teams.mapInArrow(eliminate, "entry long, amount double").groupBy("entry").sum("amount")
-    entries, taken = amounts.toArrow().columns
-    system.flat[entries.to_numpy()] -= taken.to_numpy()
-    effects = np.linalg.solve(system[:, :count], system[:, count]).tolist()
-    rows = [(row.stadium, effect) for row, effect in zip(totals, effects)]
+    shares = (F.expr("sum(size * excess / weight) AS excess"), F.expr("sum(size / weight * size) AS diagonal"))
+    taken = teams.selectExpr("inline(visits)", "weight", "excess").groupBy("place").agg(*shares).toArrow().sort_by("place")
+    weights = np.array([row.size + penalty for row in totals])
+    effects = conjugate_gradients(
+        lambda vector: weights * vector - _through_teams(teams, vector),
+        np.array([row.excess for row in totals]) - taken["excess"].to_numpy(),
+        weights - taken["diagonal"].to_numpy(),
+    )
+    rows = [(row.stadium, effect) for row, effect in zip(totals, effects.tolist())]
     return broadcast_rows(spark, rows, "stadium long, effect double")
 
 
-def _sweep_stadiums(cells: DataFrame, penalty: float) -> DataFrame:
-    """For any number of stadiums: fit teams and stadiums in turn until nothing moves."""
-    stadiums = cells.select("stadium").distinct().withColumn("effect", F.lit(0.0))
-    for _ in range(MAX_SWEEPS):
-        teams = checkpoint(_best_response(cells, "team", stadiums, "stadium", penalty))
-        refitted = checkpoint(_best_response(cells, "stadium", teams, "team", penalty))
-        # Moving all teams down and all stadiums up alike changes only the penalty, which is lowest
-        # when both kinds add up to the same. Sweeps alone would creep along this direction.
-        (team_sum, team_count), (stadium_sum, stadium_count) = (
-            effects.selectExpr("sum(effect)", "count(*)").first() for effects in (teams, refitted)
-        )
-        shift = (team_sum - stadium_sum) / (team_count + stadium_count)
-        previous = stadiums.selectExpr("stadium", "effect AS previous")
-        stadiums = refitted.withColumn("effect", F.col("effect") + shift)
-        moved = stadiums.join(previous, "stadium").selectExpr("max(abs(effect - previous))")
-        if moved.first()[0] < SWEEP_TOLERANCE:
-            return stadiums
-    raise ArithmeticError(f"The effects did not settle in {MAX_SWEEPS} sweeps.")
+def _through_teams(teams: DataFrame, vector: np.ndarray) -> np.ndarray:
+    """How much of the stadium effects in `vector` the teams would absorb, summed per stadium."""
+    shared = teams.sparkSession.sparkContext.broadcast(vector)
+
+    def absorb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        amounts = np.zeros(len(shared.value))
+        for batch in batches:
+            places, sizes = (field.to_numpy() for field in batch["visits"].flatten().flatten())
+            team = batch["visits"].value_parent_indices().to_numpy()
+            absorbed = np.bincount(team, sizes * shared.value[places]) / batch["weight"].to_numpy()
+            amounts += np.bincount(places, sizes * absorbed[team], len(amounts))
+        yield pa.record_batch({"place": np.flatnonzero(amounts), "amount": amounts[amounts != 0]})
+
+    places, amounts = teams.mapInArrow(absorb, "place long, amount double").groupBy("place").sum("amount").toArrow()
+    shared.unpersist()
+    return np.bincount(places.to_numpy(), amounts.to_numpy(), len(vector))
+
+
+def conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system that is known by its products, with its diagonal as preconditioner."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = initial_error = residual @ direction
+    while error > TOLERANCE**2 * initial_error:
+        product = multiply(direction)
+        step = error / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        error, previous = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous * direction
+    return solution
