@@ -94,6 +94,11 @@ def test_the_learning_curve_ends_five_steps_after_its_best(spark, small_dir):
     assert [row for row in curve if row.is_best] == [best]
 
 
+def test_the_trees_take_their_depth_and_step_from_the_job(spark, small_dir, out):
+    runs.regressor_early_stopping(spark, small_dir, out, max_depth=3, min_leaf=2, step=0.9)
+    assert boosting.RunsModel.load(spark, out).trees.trees[0].depth == 3
+
+
 def test_the_model_beats_the_train_mean_and_its_measures_follow_from_its_forecasts(spark, medium_dir, tmp_path, out):
     split_dir = str(tmp_path / "split")
     runs.regression_feature_split(spark, medium_dir, split_dir)

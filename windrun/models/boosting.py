@@ -6,6 +6,7 @@ in legs, each on the residuals of those before it, and the learning curve is rea
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,26 @@ VALIDATION_SHARE = 0.2
 # Not the seed of the test split, whose draws are all high among the train rows.
 VALIDATION_SEED = SEED + 1
 ROUNDS_PER_LEG = 20
-# Every level of every tree is a pass over the data. Weather and stadium effects are close to
-# additive, so two levels with full steps get nearly all that deeper trees do, in half the passes.
-TREE_SETTINGS = {"lossType": "squared", "maxDepth": 2, "stepSize": 0.5, "minInstancesPerNode": 20}
+
+
+class Boosting(NamedTuple):
+    """How deep each tree grows, the fewest rows in a leaf, and the share of a tree's correction that is applied.
+
+    Weather and stadium effects are close to additive: on held-out games, deeper trees with smaller steps
+    are no better than these defaults.
+    """
+
+    max_depth: int = 2
+    min_leaf: int = 20
+    step: float = 0.5
+
+    def fit(self, rows: DataFrame, rounds: int) -> GBTRegressionModel:
+        """Grow trees on `features` and `label`."""
+        shape = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf, "stepSize": self.step}
+        return GBTRegressor(maxIter=rounds, seed=SEED, lossType="squared", **shape).fit(rows)
+
+
+BOOSTING = Boosting()
 
 
 @dataclass(frozen=True)
@@ -87,7 +105,11 @@ def last_round(curve: Sequence[Sequence[float]], patience: int, max_rounds: int)
 
 
 def train_runs_model(
-    train: DataFrame, encoding: Encoding, max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE
+    train: DataFrame,
+    encoding: Encoding,
+    boosting: Boosting = BOOSTING,
+    max_rounds: int = MAX_ROUNDS,
+    patience: int = PATIENCE,
 ) -> RunsModel:
     """Fit `total_runs` from the encoding's `features`, holding out a fifth of the `event_id`s to stop on."""
     # MLlib checkpoints its boosting state there, so a lost executor never replays all trees.
@@ -103,11 +125,11 @@ def train_runs_model(
     with cached(training_layout(rows, "event_id", count).drop("event_id")) as rows:
         while (end := last_round(curve, patience, max_rounds)) is None:
             so_far = RunsModel(encoding, _first_trees(legs, len(curve)) if legs else None, 0.0, curve)
-            residuals = so_far.predict(rows).selectExpr("*", "runs - predicted_runs AS label")
-            parts = residuals.where("NOT held_out"), residuals.where("held_out")
-            rounds = min(ROUNDS_PER_LEG, max_rounds - len(curve))
-            legs.append(GBTRegressor(maxIter=rounds, seed=SEED, **TREE_SETTINGS).fit(parts[0]))
-            curve += zip(*(legs[-1].evaluateEachIteration(part, "squared") for part in parts))
+            unexplained = so_far.predict(rows).selectExpr("features", "held_out", "runs - predicted_runs AS label")
+            with cached(unexplained) as residuals:
+                parts = residuals.where("NOT held_out"), residuals.where("held_out")
+                legs.append(boosting.fit(parts[0], min(ROUNDS_PER_LEG, max_rounds - len(curve))))
+                curve += zip(*(legs[-1].evaluateEachIteration(part, "squared") for part in parts))
     return RunsModel(encoding, _first_trees(legs, best_round(curve[:end])), mean, curve[:end])
 
 

@@ -13,9 +13,9 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrun.functions.names import quoted
+from windrun.functions.names import listed, quoted
 from windrun.operators.bounded import collect_bounded
-from windrun.operators.quantiles import exact_quantiles
+from windrun.operators.quantiles import Summary, exact_quantiles, summarize
 from windrun.parallel import run_concurrently
 
 MAX_LEVELS = 100_000
@@ -75,16 +75,17 @@ class Encoding:
 
     def indicator_columns(self) -> list[Column]:
         """One 0/1 column per level, for a table that other tools read."""
-        columns, taken = [], set()
-        for name, known in self.levels.items():
-            for level in known:
-                # Stored column names ignore case, so a level that differs only in case is marked.
-                label = f"{name}_{level}"
-                while label.lower() in taken:
-                    label += "_"
-                taken.add(label.lower())
-                columns.append(F.expr(f"int(string({name}) <=> {_text(level)}) AS {quoted(label)}"))
-        return columns
+        return [
+            F.expr(f"int(string({name}) <=> {_text(level)}) AS {quoted(label)}")
+            for label, (name, level) in self._stored_labels().items()
+        ]
+
+    def stored_indicators(self) -> Column:
+        """`indicators` as `apply` lists them, from a table that has the `indicator_columns`."""
+        labels = self._stored_labels()
+        names = f"CAST(array({', '.join(map(_text, self.indicator_names))}) AS array<string>)"
+        flags = f"CAST(array({listed(labels)}) AS array<int>)"
+        return F.expr(f"array_compact(zip_with({names}, {flags}, (name, flag) -> IF(flag = 1, name, NULL))) AS indicators")
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """`apply`, and add the vector `features` in the order of `feature_names`."""
@@ -94,6 +95,18 @@ class Encoding:
             encoded, parts = marker.transform(encoded), [*parts, "_set"]
         return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).drop("_set")
 
+    def _stored_labels(self) -> dict[str, tuple[str, str]]:
+        """Stored column names ignore case, so a level that differs from another only in case is marked."""
+        labels, taken = {}, set()
+        for name, known in self.levels.items():
+            for level in known:
+                label = f"{name}_{level}"
+                while label.lower() in taken:
+                    label += "_"
+                taken.add(label.lower())
+                labels[label] = name, level
+        return labels
+
 
 def fit_encodings(
     rows: DataFrame, numeric: Sequence[str], categories: Sequence[str], by: str | None = None
@@ -135,18 +148,12 @@ def fit_standardized(
     A constant feature is divided by 1. Levels come from all rows, so that every part of a split
     has the same columns.
     """
-    fitted = rows.withColumns({name: F.expr(f"IF({fit_on}, {name}, NULL)") for name in numeric})
-    encoding = fit_encodings(fitted, numeric, categories).get(None) or blank_encoding(numeric)
-    filled = encoding.apply(rows.where(fit_on)).selectExpr(
-        f"posexplode(array({', '.join(numeric)})) AS (place, value)"
-    )
-    constant = "min(value) = max(value)"
-    scales = filled.groupBy("place").agg(
-        F.expr(f"IF({constant}, min(value), avg(value)) AS mean"),
-        F.expr(f"IF({constant}, 1D, stddev_pop(value)) AS deviation"),
+    summaries, levels = run_concurrently(
+        rows.sparkSession, lambda: summarize(rows.where(fit_on), numeric, [0.5]), lambda: fit_levels(rows, categories)
     )
-    found = {numeric[place]: [mean, deviation] for place, mean, deviation in sorted(scales.collect())}
-    return replace(encoding, scales=found)
+    found = {name: summaries.get((None, name), Summary([0.0], 0, 0, 0.0, 0.0, True)) for name in numeric}
+    fills = {name: summary.quantiles[0] for name, summary in found.items()}
+    return Encoding(fills, levels.get(None, {}), {name: _filled_scale(found[name], fills[name]) for name in numeric})
 
 
 def blank_encoding(numeric: Sequence[str]) -> Encoding:
@@ -154,6 +161,15 @@ def blank_encoding(numeric: Sequence[str]) -> Encoding:
     return Encoding(dict.fromkeys(numeric, 0.0), {})
 
 
+def _filled_scale(summary: Summary, fill: float) -> list[float]:
+    """The mean and deviation that a feature has once its gaps are filled, without another pass over it."""
+    if summary.constant:
+        return [fill, 1.0]
+    rows, gap = summary.total + summary.missing, fill - summary.mean
+    squares = summary.squares + gap * gap * summary.total * summary.missing / rows
+    return [summary.mean + gap * summary.missing / rows, (squares / rows) ** 0.5]
+
+
 def _double(value: float) -> str:
     return f"double('{value!r}')"
 

@@ -4,16 +4,21 @@ import math
 
 from pyspark.sql import DataFrame
 
-# Each task sends tree statistics of a fixed size, so tasks grow only with the root of the rows:
-# four for 20,000 rows, a hundred for 16 million and some 8,000 for 100 billion.
+# A forest holds about a kilobyte per row, so this bounds a task at some 100 MB.
+MAX_ROWS_PER_TASK = 100_000
+# Each task sends tree statistics of a fixed size, so below that ceiling tasks grow with the root of the rows.
 ROOT_ROWS_PER_TASK = 40
 
 
+def training_tasks(row_count: int) -> int:
+    """How many tasks share the rows."""
+    return math.ceil(max(math.sqrt(row_count) / ROOT_ROWS_PER_TASK, row_count / MAX_ROWS_PER_TASK, 1))
+
+
 def training_layout(rows: DataFrame, row_id: str, row_count: int) -> DataFrame:
     """The rows in partitions and an order that depend only on the rows themselves.
 
     MLlib draws its samples by position within a partition. With this layout a seed gives the same
     model whatever the file layout, and a task that is run again draws the same sample.
     """
-    tasks = max(math.ceil(math.sqrt(row_count) / ROOT_ROWS_PER_TASK), 1)
-    return rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
+    return rows.repartition(training_tasks(row_count), row_id).sortWithinPartitions(row_id)

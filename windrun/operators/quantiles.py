@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from windrun.functions.names import quoted
@@ -40,6 +40,17 @@ class _Span(NamedTuple):
         return self.high if rank == self.below + self.size - 1 else None
 
 
+class Summary(NamedTuple):
+    """A series' quantiles, how many values it has and lacks, their mean and their summed squared deviations."""
+
+    quantiles: list[float]
+    total: int
+    missing: int
+    mean: float
+    squares: float
+    constant: bool
+
+
 def exact_quantiles(
     table: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None = None
 ) -> dict[Series, list[float]]:
@@ -47,12 +58,21 @@ def exact_quantiles(
 
     Nulls and NaN are ignored, and a series without values is left out. Without `by` the one group is None.
     """
-    named = ", ".join(f"'{name}', CAST({quoted(name)} AS double)" for name in columns)
+    return {series: summary.quantiles for series, summary in summarize(table, columns, shares, by).items()}
+
+
+def summarize(
+    table: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None = None
+) -> dict[Series, Summary]:
+    """The `exact_quantiles` together with the moments, which the first pass gathers on the way."""
+    named = ", ".join(f"'{name}', nanvl(CAST({quoted(name)} AS double), NULL)" for name in columns)
     values = table.selectExpr(
         f"{by or 'CAST(NULL AS int)'} AS group", f"stack({len(columns)}, {named}) AS (name, value)"
-    ).where("value IS NOT NULL AND NOT isnan(value)")
+    )
 
-    spans = _wanted_spans(_first_bins(values), shares)
+    first = _wanted_bins(_with_moments(_placed(_first_bins(values))), shares, [*_Span._fields, *Summary._fields[2:]])
+    moments = {(row.group, row.name): [row[name] for name in Summary._fields[1:]] for row in first}
+    spans = [_Span(*row[: len(_Span._fields)]) for row in first]
     positions = {(span.group, span.name): [share * (span.total - 1) for share in shares] for span in spans}
     ranked: dict[Series, dict[int, float | None]] = {series: {} for series in positions}
     while spans:
@@ -64,8 +84,12 @@ def exact_quantiles(
             ranked[series].update(found)
             if None in found.values():
                 unsettled.append(span)
-        spans = _wanted_spans(_finer_bins(values, unsettled), shares) if unsettled else []
-    return {series: [_interpolate(ranked[series], at) for at in positions[series]] for series in positions}
+        finer = _wanted_bins(_placed(_finer_bins(values, unsettled)), shares, _Span._fields) if unsettled else []
+        spans = [_Span(*row) for row in finer]
+    return {
+        series: Summary([_interpolate(ranked[series], at) for at in positions[series]], *moments[series])
+        for series in positions
+    }
 
 
 def _first_bins(values: DataFrame) -> DataFrame:
@@ -87,23 +111,42 @@ def _finer_bins(values: DataFrame, spans: list[_Span]) -> DataFrame:
     return inside.selectExpr("*", f"IF(size <= {BINS_PER_PASS}, value, {step}) AS bin")
 
 
-def _wanted_spans(binned: DataFrame, shares: Sequence[float]) -> list[_Span]:
-    """Count the bins, and fetch only those that hold a rank next to a wanted position."""
+def _placed(binned: DataFrame) -> DataFrame:
+    """Count the bins, and find how many values lie below each."""
     parent = ["group", "name", "total", "below"]
     counted = binned.groupBy(*parent, "bin").agg(
-        F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
+        F.expr("count(value) AS size"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("count(*) AS bin_rows"),
+        F.expr("avg(value) AS bin_mean"),
+        F.expr("var_pop(value) AS bin_variance"),
     )
     siblings = Window.partitionBy(*parent)
-    placed = counted.withColumns(
+    # Dealt out by series, the bins need no further shuffle for `_with_moments`.
+    return counted.repartition("group", "name").withColumns(
         {
             "total": F.coalesce("total", F.sum("size").over(siblings)),
             "below": F.expr("below - size") + F.sum("size").over(siblings.orderBy("bin")),
         }
     )
+
+
+def _with_moments(bins: DataFrame) -> DataFrame:
+    series = "OVER (PARTITION BY group, name)"
+    return bins.selectExpr(
+        "*",
+        f"sum(bin_rows - size) {series} AS missing",
+        f"try_divide(sum(size * bin_mean) {series}, total) AS mean",
+        f"min(low) {series} = max(high) {series} AS constant",
+    ).selectExpr("*", f"sum(size * (bin_variance + pow(bin_mean - mean, 2))) {series} AS squares")
+
+
+def _wanted_bins(bins: DataFrame, shares: Sequence[float], columns: Sequence[str]) -> list[Row]:
+    """Fetch only the bins that hold a rank next to a wanted position."""
     positions = [f"{share}D * (total - 1)" for share in shares]
     wanted = " OR ".join(f"({at} > below - 1 AND {at} < below + size)" for at in positions)
-    rows = collect_bounded(placed.where(wanted).select(*_Span._fields), MAX_WANTED_RANKS, "wanted ranks")
-    return [_Span(*row) for row in rows]
+    return collect_bounded(bins.where(f"size > 0 AND ({wanted})").select(*columns), MAX_WANTED_RANKS, "wanted ranks")
 
 
 def _interpolate(ranked: dict[int, float], position: float) -> float:

@@ -1,4 +1,7 @@
-"""Jobs around the model of total runs."""
+"""Jobs around the model of total runs.
+
+`max_depth`, `min_leaf` and `step` shape the boosted trees, and `test_share` of the games are kept from them.
+"""
 
 from dataclasses import asdict
 
@@ -6,15 +9,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from windrun.models import metrics
-from windrun.models.boosting import RunsModel, train_runs_model
+from windrun.models.boosting import BOOSTING, Boosting, RunsModel, train_runs_model
 from windrun.models.encoding import Encoding, fit_standardized
 from windrun.models.features import RUNS_CATEGORIES, RUNS_NUMERIC, RUNS_TEST_SHARE, runs_features
+from windrun.operators.columns import union_all
 from windrun.operators.splits import random_split
 from windrun.parallel import map_concurrently
 from windrun.plans.inputs import sheet_games
 from windrun.sources import files
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import ODDS_COLUMNS, SETTLEMENT_COLUMNS
+from windrun.workspace import cached
 
 BET_COLUMNS = (*ODDS_COLUMNS, *SETTLEMENT_COLUMNS)
 NORMALIZED_NUMERIC = (
@@ -42,7 +47,12 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_feature_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, with_differential: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_share: float = RUNS_TEST_SHARE,
+    with_differential: bool = False,
 ) -> DataFrame:
     """Write the runs model's `train` and `test` tables: split 80/20, filled, scaled and encoded.
 
@@ -50,12 +60,9 @@ def regression_feature_split(
     table carries the odds. The differential gives away the target, so it is no feature unless
     `with_differential` asks for it.
     """
-    games, encoding = _fitted_split(spark, data_dir, with_differential)
-    _write_split(games, encoding, JobOutput(spark, output_dir, "regression_feature_split"))
-    bets = [f"IF(split = 'test', {column}, NULL) AS {column}" for column in BET_COLUMNS]
-    return encoding.apply(games).selectExpr(
-        "event_id", "split", *encoding.fills, "indicators", "total_runs", *bets
-    )
+    games, encoding = _fitted_split(spark, data_dir, test_share, with_differential)
+    written = _write_split(games, encoding, JobOutput(spark, output_dir, "regression_feature_split"))
+    return written.select("event_id", "split", *encoding.fills, encoding.stored_indicators(), "total_runs", *BET_COLUMNS)
 
 
 def normalized_game_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,15 +74,23 @@ def normalized_game_table(spark: SparkSession, data_dir: str, output_dir: str |
     output = JobOutput(spark, output_dir, "normalized_game_table")
     games = runs_features(sheet_games(spark, data_dir)).fillna({"sportbook": "nan"})
     encoding = fit_standardized(games, NORMALIZED_NUMERIC, sorted([*RUNS_CATEGORIES, "sportbook"]))
-    encoded, shared = encoding.apply(games), ("event_id", *NORMALIZED_NUMERIC, "outcome")
-    table = encoded.select(*shared, *encoding.indicator_columns())
-    output.write(output.measure(table, rows="count(*)"), "normalized_games")
+    shared = ("event_id", *NORMALIZED_NUMERIC, "outcome")
+    table = encoding.apply(games).select(*shared, *encoding.indicator_columns())
+    written = output.write(output.measure(table, rows="count(*)"), "normalized_games")
     output.report(features=len(encoding.feature_names), encoding=asdict(encoding))
-    return encoded.select(*shared, "indicators")
+    return written.select(*shared, encoding.stored_indicators())
 
 
 def runs_regressor_evaluate(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, *, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    *,
+    split_dir: str | None = None,
+    test_share: float = RUNS_TEST_SHARE,
+    max_depth: int = BOOSTING.max_depth,
+    min_leaf: int = BOOSTING.min_leaf,
+    step: float = BOOSTING.step,
 ) -> DataFrame:
     """Train and save the runs model, and judge it on test games as a forecast and as picks.
 
@@ -86,9 +101,10 @@ def runs_regressor_evaluate(
     if split_dir is None:
         split_dir = output.folder
         split = JobOutput(spark, split_dir, "regression_feature_split")
-        _write_split(*_fitted_split(spark, data_dir), split)
+        _write_split(*_fitted_split(spark, data_dir, test_share), split)
     train, test = (_read_split(spark, split_dir, part) for part in ("train", "test"))
-    model = train_runs_model(train, Encoding(**files.read_note(spark, f"{split_dir}/{ENCODING_NOTE}")))
+    encoding = Encoding(**files.read_note(spark, f"{split_dir}/{ENCODING_NOTE}"))
+    model = train_runs_model(train, encoding, Boosting(max_depth, min_leaf, step))
     model.save(spark, output.folder)
 
     judged = metrics.forecast_metrics(
@@ -108,14 +124,16 @@ def runs_regressor_evaluate(
     return written
 
 
-def runs_regressor_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def runs_regressor_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, *, test_share: float = RUNS_TEST_SHARE
+) -> DataFrame:
     """Give the saved runs model's forecast for every game of the sheet.
 
     Games with a line also get a pick and a chance of Over, and `split` tells which games a model may learn
     from. Where `model_dir` holds no model yet, one is trained and saved first.
     """
-    model = (model_dir and RunsModel.load(spark, model_dir)) or _train_and_save(spark, data_dir, model_dir)
-    vectors = model.encoding.vectorize(_split_games(spark, data_dir))
+    model = (model_dir and RunsModel.load(spark, model_dir)) or _train_and_save(spark, data_dir, model_dir, test_share)
+    vectors = model.encoding.vectorize(_split_games(spark, data_dir, test_share))
     return metrics.picks_against_line(model.predict(vectors)).select(
         "event_id",
         "split",
@@ -128,39 +146,53 @@ def runs_regressor_predictions(spark: SparkSession, data_dir: str, model_dir: st
     )
 
 
-def regressor_early_stopping(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def regressor_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    *,
+    test_share: float = RUNS_TEST_SHARE,
+    max_depth: int = BOOSTING.max_depth,
+    min_leaf: int = BOOSTING.min_leaf,
+    step: float = BOOSTING.step,
+) -> DataFrame:
     """Train and save the runs model, and return its learning curve.
 
     One row per tree, up to 100, ending with the fifth in a row that does not lower the held-out error. The
     model is kept as it was at `is_best`.
     """
-    return _train_and_save(spark, data_dir, model_dir).curve_table(spark)
+    model = _train_and_save(spark, data_dir, model_dir, test_share, Boosting(max_depth, min_leaf, step))
+    return model.curve_table(spark)
 
 
-def _split_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return random_split(runs_features(sheet_games(spark, data_dir)), "event_id", RUNS_TEST_SHARE)
+def _split_games(spark: SparkSession, data_dir: str, test_share: float) -> DataFrame:
+    return random_split(runs_features(sheet_games(spark, data_dir)), "event_id", test_share)
 
 
 def _fitted_split(
-    spark: SparkSession, data_dir: str, with_differential: bool = False
+    spark: SparkSession, data_dir: str, test_share: float, with_differential: bool = False
 ) -> tuple[DataFrame, Encoding]:
-    games = _split_games(spark, data_dir)
+    games = _split_games(spark, data_dir, test_share)
     numeric = (*RUNS_NUMERIC, "differential") if with_differential else RUNS_NUMERIC
     return games, fit_standardized(games, numeric, RUNS_CATEGORIES, fit_on="split = 'train'")
 
 
-def _write_split(games: DataFrame, encoding: Encoding, output: JobOutput) -> None:
+def _write_split(games: DataFrame, encoding: Encoding, output: JobOutput) -> DataFrame:
+    """Encode the games once, write both tables, and return them stacked with their `split`."""
     columns = ["event_id", *encoding.fills, *encoding.indicator_columns(), "total_runs"]
-    encoded = encoding.apply(games)
+    needed = ["event_id", "split", *encoding.fills, *RUNS_CATEGORIES, "total_runs", *BET_COLUMNS]
 
-    def write(part: str) -> None:
+    def write(part: str) -> DataFrame:
         bets = BET_COLUMNS if part == "test" else ()
         table = encoded.where(f"split = '{part}'").select(*columns, *bets)
-        output.write(output.measure(table, **{f"{part}_rows": "count(*)"}), part)
+        written = output.write(output.measure(table, **{f"{part}_rows": "count(*)"}), part)
+        return written.selectExpr("*", f"'{part}' AS split")
 
-    map_concurrently(output.spark, write, ("train", "test"))
+    with cached(encoding.apply(games).select(*needed)) as encoded:
+        parts = map_concurrently(output.spark, write, ("train", "test"))
     files.write_note(output.spark, output.path(ENCODING_NOTE), asdict(encoding))
     output.report(features=len(encoding.feature_names))
+    return union_all(parts.values())
 
 
 def _read_split(spark: SparkSession, split_dir: str, part: str) -> DataFrame:
@@ -170,8 +202,10 @@ def _read_split(spark: SparkSession, split_dir: str, part: str) -> DataFrame:
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(table).drop(*inputs)
 
 
-def _train_and_save(spark: SparkSession, data_dir: str, model_dir: str | None) -> RunsModel:
-    games, encoding = _fitted_split(spark, data_dir)
-    model = train_runs_model(encoding.vectorize(games.where("split = 'train'")), encoding)
+def _train_and_save(
+    spark: SparkSession, data_dir: str, model_dir: str | None, test_share: float, boosting: Boosting = BOOSTING
+) -> RunsModel:
+    games, encoding = _fitted_split(spark, data_dir, test_share)
+    model = train_runs_model(encoding.vectorize(games.where("split = 'train'")), encoding, boosting)
     model.save(spark, JobOutput(spark, model_dir, "runs_model").folder)
     return model
