@@ -35,6 +35,13 @@ def complete_quotes(bookmakers: str) -> Column:
     return F.expr(f"flatten(transform({bookmakers}, book -> coalesce({of_book}, array())))")
 
 
+def bookmaker_lines(quotes: str) -> Column:
+    """From `complete_quotes`, a map of each named bookmaker to the line of its first quote, if that has one."""
+    first = f"array_position({quotes}.sportbook, quote.sportbook) = place + 1"
+    lined = f"filter({quotes}, (quote, place) -> {first} AND quote.total_line IS NOT NULL)"
+    return F.expr(f"coalesce(map_from_entries(transform({lined}, quote -> (quote.sportbook, quote.total_line))), map())")
+
+
 def quoting_bookmakers(bookmakers: str) -> Column:
     """The keys of the bookmakers that offer both sides of a total."""
     return F.expr(f"filter({bookmakers}, book -> exists(book.markets, market -> {_TWO_SIDED})).key")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrun.plans.inputs import sheet_games, stored_events
 from windrun.reports import markets as reports
+from windrun.sources.output import JobOutput
 from windrun.sources.tables import read_table
 from windrun.stages.matching import match_games
 from windrun.stages.odds import compare_quote_rules
@@ -19,6 +20,19 @@ def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.line_movement(stored_events(spark, data_dir), odds)
 
 
+def bookmaker_line_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Condense the odds snapshots so that any bookmaker's line at any moment can be looked up.
+
+    One row per event, bookmaker and stretch of snapshots with the same line, valid from its first snapshot until
+    the one in which the line was `moved` or `withdrawn`. Writes `line_history`.
+    """
+    output = JobOutput(spark, output_dir, "bookmaker_line_history")
+    history = reports.line_history(read_table(spark, data_dir, "odds_snapshots"))
+    written = output.write(output.measure(history, versions="count(*)"), "line_history")
+    output.report()
+    return written
+
+
 def closing_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the line that most bookmakers closed on, and who paid most for it.
 

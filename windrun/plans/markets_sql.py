@@ -29,6 +29,27 @@ SELECT event_id, count(*) AS snapshots, arg_min(total_line, snapshot_ts) AS open
     coalesce(sum(total_line * seconds) / nullif(sum(seconds), 0), last_line) AS time_weighted_line
 FROM held GROUP BY event_id"""
 
+LINE_HISTORY = f"""
+WITH {QUOTES},
+moments AS (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY snapshot_ts) AS place
+    FROM (SELECT event_id, snapshot_ts, max(response_id) AS response_id FROM responses GROUP BY ALL)),
+book_lines AS (
+    FROM (
+        FROM moments JOIN two_sided USING (response_id) WHERE sportbook IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY response_id, sportbook ORDER BY book_pos, market_pos) = 1)
+    WHERE total_line IS NOT NULL),
+stretches AS (
+    SELECT event_id, sportbook, total_line, min(snapshot_ts) AS valid_from, count(*) AS snapshots,
+        max(place) + 1 AS place
+    FROM (SELECT *, place - row_number() OVER (PARTITION BY event_id, sportbook, total_line ORDER BY place) AS stretch
+        FROM book_lines)
+    GROUP BY event_id, sportbook, total_line, stretch)
+SELECT event_id, sportbook, row_number() OVER (PARTITION BY event_id, sportbook ORDER BY valid_from)::INT AS version_no,
+    s.total_line, valid_from, m.snapshot_ts AS valid_to, snapshots,
+    CASE WHEN b.total_line IS NOT NULL THEN 'moved' WHEN valid_to IS NOT NULL THEN 'withdrawn' END AS ended_by
+FROM stretches s LEFT JOIN moments m USING (event_id, place) LEFT JOIN book_lines b USING (event_id, place, sportbook)"""
+
 CLOSING_BOOKS = f"""{QUOTES},
 last_responses AS (
     SELECT event_id, response_id FROM events JOIN responses USING (event_id)

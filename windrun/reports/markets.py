@@ -12,9 +12,10 @@ from windrun.functions.wind import STRONG_WIND_MPH
 from windrun.operators.columns import computed_once, unpacked
 from windrun.operators.dedupe import keep_latest
 from windrun.operators.joins import lookup_join
-from windrun.operators.ordering import with_previous, with_range_blocks
+from windrun.operators.ordering import with_previous, with_range_blocks, with_running_total
 from windrun.stages.odds import closing_quotes
 from windrun.stages.venues import OPEN_AIR
+from windrun.workspace import materialize
 
 SNAPSHOT = ["event_id", "snapshot_ts"]
 # A line that changes by this many runs or more raises an alert.
@@ -36,7 +37,7 @@ def line_movement(events: DataFrame, odds: DataFrame) -> DataFrame:
     of a heavily polled event.
     """
     starts = events.select("event_id", "commence_time")
-    before_start = lookup_join(snapshot_lines(odds), starts, ["event_id"], "inner").where(
+    before_start = lookup_join(snapshot_lines(odds), starts, ["event_id"], "inner", fact_keys=odds).where(
         "snapshot_ts <= commence_time"
     )
     lines = keep_latest(before_start, SNAPSHOT, ["response_id"]).where("total_line IS NOT NULL")
@@ -85,6 +86,49 @@ def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def line_history(odds: DataFrame) -> DataFrame:
+    """One row per event, bookmaker and run of consecutive snapshots in which it offers the same line.
+
+    A snapshot stays one row until it has been compared with the one before, and only its changes go further.
+    """
+    quoted = odds.select(*SNAPSHOT, "response_id", computed_once(quotes.complete_quotes("bookmakers")).alias("quotes"))
+    lined = quoted.select(*SNAPSHOT, "response_id", quotes.bookmaker_lines("quotes").alias("lines"))
+    snapshots = materialize(keep_latest(lined, SNAPSHOT, ["response_id"]).drop("response_id"), "bookmaker-lines")
+
+    in_time = (["event_id"], "block", ["snapshot_ts"])
+    compared = with_previous(with_range_blocks(snapshots, "block", SNAPSHOT), "before", F.col("lines"), *in_time)
+    books = "explode(array_union(map_keys(lines), coalesce(map_keys(before), array()))) AS sportbook"
+    changes = (
+        with_running_total(compared, "snapshot_no", F.lit(1), *in_time)
+        .selectExpr("*", books)
+        .selectExpr("* EXCEPT (lines, before)", "lines[sportbook] AS line", "before[sportbook] AS line_before")
+        .where("NOT line <=> line_before")
+    )
+    opened = F.expr("int(line IS NOT NULL)")
+    numbered = with_running_total(changes, "opened", opened, ["event_id", "sportbook"], *in_time[1:])
+
+    # A change opens a version if it has a line, and closes one if there was a line before it.
+    roles = "stack(2, true, int(opened), false, int(opened) - int(line IS NOT NULL)) AS (opens, version_no)"
+    moment = "struct(snapshot_ts, snapshot_no, line)"
+    versions = (
+        numbered.selectExpr("*", roles)
+        .where("IF(opens, line, line_before) IS NOT NULL")
+        .groupBy("event_id", "sportbook", "version_no")
+        .agg(F.expr(f"max(IF(opens, {moment}, NULL)) AS first"), F.expr(f"max(IF(opens, NULL, {moment})) AS next"))
+    )
+    totals = snapshots.groupBy("event_id").agg(F.expr("count(*) AS all_snapshots"))
+    return lookup_join(versions, totals, ["event_id"], "inner", fact_keys=snapshots).selectExpr(
+        "event_id",
+        "sportbook",
+        "version_no",
+        "first.line AS total_line",
+        "first.snapshot_ts AS valid_from",
+        "next.snapshot_ts AS valid_to",
+        "coalesce(next.snapshot_no, all_snapshots + 1) - first.snapshot_no AS snapshots",
+        "CASE WHEN next.line IS NOT NULL THEN 'moved' WHEN next IS NOT NULL THEN 'withdrawn' END AS ended_by",
+    )
+
+
 def with_window_start(lines: DataFrame) -> DataFrame:
     """Add `window_start`, the clock hour of the snapshot."""
     return lines.withColumn("window_start", floor_hour("snapshot_ts"))
