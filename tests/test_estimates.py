@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.tables import sheet_game, table
+from tests.tables import sheet_game, stadium, table, write_tables
 from windrun.models import metrics
 from windrun.models.bootstrap import bootstrap_intervals
 from windrun.models.calibration import calibrate
@@ -82,14 +82,14 @@ def test_team_and_stadium_effects_are_the_exact_ridge_solution(spark, mixed_dir)
     assert_same_rows(estimates.team_park_run_effects(spark, mixed_dir).collect(), ridge_effects(sheet))
 
 
-def test_sweeps_reach_the_same_effects_when_stadiums_are_too_many_to_solve(spark):
-    draw = np.random.default_rng(3)
-    games = [
-        sheet_game(str(no), runs + park, stadium_id=park, home_team=f"T{home}", away_team=f"T{away}")
-        for no, (runs, park, home, away) in enumerate(draw.integers(0, 4, (300, 4)).tolist())
-    ]
-    swept = team_and_stadium_effects(table(spark, "game_sheet", *games), max_solved_stadiums=2)
-    assert_same_rows(swept.collect(), ridge_effects(pd.DataFrame(games)))
+def test_the_effects_are_exact_for_many_stadiums_in_separate_leagues(spark):
+    draw, games = np.random.default_rng(3), []
+    for number, (league, park, home, away, runs) in enumerate(draw.integers(0, [40, 30, 5, 5, 9], (9000, 5)).tolist()):
+        teams = {"home_team": f"{league}-{home}", "away_team": f"{league}-{away}"}
+        games.append(sheet_game(str(number), runs + league % 7 + park % 3, stadium_id=30 * league + park, **teams))
+    assert len({game["stadium_id"] for game in games}) > 1000
+    solved = team_and_stadium_effects(table(spark, "game_sheet", *games))
+    assert_same_rows(solved.collect(), ridge_effects(pd.DataFrame(games)))
 
 
 def test_bootstrap_bounds_agree_with_the_normal_interval_and_repeat(spark, mixed_dir):
@@ -151,3 +151,15 @@ def test_duplicate_audits_find_the_twins_and_name_the_models_own_splits(spark, m
     assert all((pair.split_a, pair.split_b) == (splits[pair.event_id_a], splits[pair.event_id_b]) for pair in listed)
     crossing = {pair.event_id_a for pair in listed if pair.split_a != pair.split_b}
     assert crossing and all(group.leaks == (group.group_id in crossing) for group in groups.collect())
+
+    members = audits.duplicate_group_members(spark, mixed_dir)
+    assert_matches_sql(members.drop("split"), mixed_dir, audits_sql.DUPLICATE_MEMBERS)
+    assert all(member.split == splits[member.event_id] for member in members.collect())
+
+
+def test_a_hundred_thousand_identical_games_give_linear_lists(spark, tmp_path, unmerged):
+    copies = [sheet_game(f"{number:06d}") for number in range(1, 100_001)]
+    data_dir = write_tables(tmp_path, game_sheet=copies, stadiums=[stadium()])
+    members = audits.duplicate_group_members(spark, data_dir)
+    assert members.count() == members.where("member_no = int(event_id) AND group_size = 100000").count() == 100_000
+    assert audits.duplicate_members_side_by_side(spark, data_dir).count() == 13 * 99_999

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windrun.functions.names import listed, quoted
 from windrun.operators.columns import spread
 from windrun.operators.joins import lookup_join
-from windrun.operators.ordering import with_range_blocks, with_running_total
+from windrun.operators.ordering import number_rows, with_range_blocks, with_running_total
 from windrun.workspace import checkpoint, materialize
 
 # One join key pairs two tiles of a group's members, so it yields at most this number squared.
@@ -30,6 +30,19 @@ def group_members(table: DataFrame, row_id: str, compared: Sequence[str]) -> Dat
     return lookup_join(table.selectExpr("*", values), known, ["_values"], "inner").drop("_values")
 
 
+def number_members(members: DataFrame, row_id: str) -> DataFrame:
+    """`group_members` with `member_no`, from 1 in the order of their ids. A huge group is numbered in blocks."""
+    return number_rows(members, "member_no", [row_id], ["group_id"])
+
+
+def pair_with_first(members: DataFrame, row_id: str) -> DataFrame:
+    """`group_members` as k - 1 pairs per group of k: its first row as struct `a`, each other one as `b`."""
+    row = f"struct({listed(members.columns)})"
+    firsts = members.where(f"{row_id} = group_id").selectExpr("group_id", f"{row} AS a")
+    others = members.where(f"{row_id} != group_id").selectExpr("group_id", f"{row} AS b")
+    return lookup_join(others, firsts, ["group_id"], "inner").select("a", "b")
+
+
 def spell_out_pairs(members: DataFrame, row_id: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """List `group_members` as pairs: structs `a` and `b`, and `pair_no` in the order of their ids.
 

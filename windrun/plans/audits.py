@@ -10,6 +10,7 @@ from windrun.operators import duplicates
 from windrun.operators.splits import random_split
 from windrun.plans.inputs import sheet_games, stored_events
 from windrun.reports import quality
+from windrun.sources import files
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import WEATHER_COLUMNS
 from windrun.sources.tables import read_table, read_tables
@@ -90,6 +91,46 @@ def duplicate_group_audit(
     return groups.drop(*compared).selectExpr("*", "train_rows > 0 AND test_rows > 0 AS leaks")
 
 
+def duplicate_group_members(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    compared: Sequence[str] = COMPARED_COLUMNS,
+) -> DataFrame:
+    """Name the games of each group of `duplicate_group_audit`, so that copies can be traced and removed.
+
+    One row per member, with its group, its number in it and its split. Keeping only members numbered 1 leaves no
+    duplicates. Writes `duplicate_members`.
+    """
+    output = JobOutput(spark, output_dir, "duplicate_group_members")
+    members = duplicates.number_members(_duplicate_rows(output, data_dir, compared), "event_id")
+    output.report()
+    columns = ("event_id", "group_id", "group_size", "member_no", "game_pk", "split")
+    return output.write(members.select(*columns), "duplicate_members")
+
+
+def duplicate_members_side_by_side(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    compared: Sequence[str] = COMPARED_COLUMNS,
+) -> DataFrame:
+    """Show each copy's values beside those of the first game of its group.
+
+    One row per copy and compared column, which must be numeric, so the result stays linear in the games. Writes
+    `duplicate_member_values`.
+    """
+    output = JobOutput(spark, output_dir, "duplicate_members_side_by_side")
+    pairs = duplicates.pair_with_first(_duplicate_rows(output, data_dir, compared), "event_id")
+    laid_out = duplicates.side_by_side(pairs, compared).selectExpr(
+        "a.group_id", "b.event_id", "feature_no", "feature", "value_a AS value_first", "value_b AS value_member"
+    )
+    output.report()
+    return output.write(laid_out, "duplicate_member_values")
+
+
 def duplicate_row_audit(
     spark: SparkSession,
     data_dir: str,
@@ -99,8 +140,8 @@ def duplicate_row_audit(
 ) -> DataFrame:
     """List every pair of games that agree on the `compared` columns, with their splits.
 
-    A group of k copies gives k(k-1)/2 rows, so look at `duplicate_group_audit` first. Writes
-    `duplicate_pairs` if there are any; the run report says how many this run found.
+    A group of k copies gives k(k-1)/2 rows, so prefer `duplicate_group_members`. Writes
+    `duplicate_pairs` if there are any, and empties an earlier run's if there are none.
     """
     output = JobOutput(spark, output_dir, "duplicate_row_audit")
     members = _duplicate_rows(output, data_dir, compared)
@@ -113,7 +154,9 @@ def duplicate_row_audit(
         "a.split AS split_a",
         "b.split AS split_b",
     )
-    return output.write(pairs, "duplicate_pairs") if output.report()["pairs"] else pairs
+    if output.report()["pairs"] or files.exists(spark, output.path("duplicate_pairs")):
+        return output.write(pairs, "duplicate_pairs")
+    return pairs
 
 
 def duplicate_pairs_side_by_side(

@@ -106,3 +106,15 @@ SELECT event_id_a, event_id_b, generate_subscripts(a.features, 1)::INT AS featur
     unnest(['stadium_id', 'month', 'weekday', {each("'{0}'", WEATHER_LISTS)}, 'differential']) AS feature,
     unnest(a.features) AS value_a, unnest(b.features) AS value_b
 FROM twins"""
+
+DUPLICATE_MEMBERS = f"""
+WITH {TWINS}
+SELECT event_id, min(event_id) OVER (PARTITION BY features) AS group_id, group_size,
+    row_number() OVER (PARTITION BY features ORDER BY event_id) AS member_no, game_pk
+FROM described WHERE group_size > 1"""
+
+DUPLICATE_MEMBER_VALUES = f"""
+WITH pair_values AS ({DUPLICATE_PAIR_VALUES})
+SELECT event_id_a AS group_id, event_id_b AS event_id, feature_no, feature,
+    value_a AS value_first, value_b AS value_member
+FROM pair_values WHERE event_id_a NOT IN (SELECT event_id_b FROM pair_values)"""
