@@ -32,6 +32,7 @@ from windrun.sources import files
 from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, MATCH_COLUMNS, ODDS_COLUMNS
 from windrun.sources.tables import MissingColumnsError
 from windrun.stages import games
+from windrun.streaming.games import stream_final_boxscores
 
 START = "2024-06-01T19:00:00Z"
 HOUR = ["2024-06-01T19:00"]
@@ -70,7 +71,7 @@ def test_a_backfill_starts_from_nothing_and_a_second_run_adds_no_event(spark, tm
         master = steps.event_backfill(spark, data_dir, out, first_season=2024, end_date=date(2024, 6, 4))
         assert [row.event_id for row in master.collect()] == ["a"]
         counts = {"unique_events": 1, "stored_events": stored, "new_events": new, "duplicates_dropped": dropped}
-        assert run_report(out, "event_backfill") == counts
+        assert run_report(out, "event_backfill") == counts | {"events_outside_window": 1}
 
 
 def test_matched_games_are_stored_by_sheet_without_helper_columns(spark, feeds, out):
@@ -181,6 +182,40 @@ def test_an_unusable_box_score_is_quarantined_once(spark, tmp_path, out):
     assert quarantined == [(2, 101, "<html>busy</html>", "broken_json")]
 
 
+# All made up for this test: slips of syntax that a lenient parser lets through, and oddities that are valid.
+GOOD_BODY = json.dumps(box_body(1, 1))
+TRICKY_BODIES = [
+    '{"teams":{"home":{"teamStats":{"batting":{"runs":5,}}}}}',
+    '{"teams":{},"gameInfo":{"attendance":"1",}}',
+    *(f'{{"teams":{{"home":{{"teamStats":{{"batting":{{"runs":{value}}}}}}}}}}}' for value in ("''", "05", "NaN", '"\t"', "[1,]")),
+    *(GOOD_BODY + tail for tail in (',"x":1', ",1", "}", '],"x":[1', GOOD_BODY, " \n")),
+    '{"teams":{},"teams":{},"gameInfo":7}',
+    f"[{GOOD_BODY}]",
+    "",
+]
+
+
+def is_usable(body):
+    try:
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return False
+    return isinstance(document, dict) and isinstance(document.get("teams"), dict)
+
+
+def test_only_well_formed_box_scores_replace_an_earlier_one(spark, tmp_path, out):
+    numbers = range(len(TRICKY_BODIES))
+    responses = [boxscore(number, 100 + number, box_body(5, 3)) for number in numbers]
+    responses += [boxscore(50 + number, 100 + number, TRICKY_BODIES[number]) for number in numbers]
+    data_dir = write_tables(tmp_path, boxscores=responses, schedule_games=[listing(number, START) for number in numbers])
+    winners = [number + 50 * is_usable(TRICKY_BODIES[number]) for number in numbers]
+    results = [job(spark, data_dir, out) for job in (ingest.boxscore_ingest, stream_final_boxscores)]
+    quarantines = spark.read.parquet(f"{out}/game_boxscores_quarantine"), stored_rows(spark, f"{out}/live_boxscores_quarantine")
+    for result, quarantine in zip(results, quarantines):
+        assert [row.response_id for row in result.orderBy("game_pk").collect()] == winners
+        assert {row.response_id for row in quarantine.collect()} == {50 + winner for winner in winners if winner < 50}
+
+
 def test_the_catalog_can_be_limited_to_one_stadium(spark, tmp_path):
     entries = [{"entry_id": number, "stadium_id": number} for number in (1, 2)]
     data_dir = write_tables(tmp_path, venue_feed=entries, stadiums=[stadium(1)])
@@ -197,7 +232,7 @@ def test_the_strict_table_is_stored_without_empty_columns_or_not_at_all(spark, f
     empty = ["wind_direction", "wind_speed_mph", "humidity"]
     assert spark.read.parquet(f"{out}/strict_games").columns == returned.drop(*empty).columns
     counts = {"games_found": 2, "games_priced": 1, "games_skipped": 1, "games_enriched": 1}
-    assert run_report(out, "one_shot_game_table") == counts | {"columns_left_out": empty}
+    assert run_report(out, "one_shot_game_table") == counts | {"listings_outside_seasons": 1, "columns_left_out": empty}
 
 
 def test_unreadable_lines_are_set_aside(spark, tmp_path, out):
@@ -280,6 +315,21 @@ def test_duplicate_pairs_are_stored_only_when_there_are_any(spark, tmp_path, out
     assert run_report(out, "duplicate_row_audit")["pairs"] == 3 and Path(out, "duplicate_pairs").exists()
 
 
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (audits.duplicate_row_audit, "duplicate_pairs"),
+        (audits.duplicate_group_members, "duplicate_members"),
+        (audits.duplicate_members_side_by_side, "duplicate_member_values"),
+    ],
+)
+def test_a_clean_rerun_leaves_no_earlier_duplicates_visible(spark, tmp_path, out, job, name):
+    for runs in (9, 3):
+        data_dir = write_tables(tmp_path, game_sheet=[sheet_game("a"), sheet_game("b", runs)], stadiums=[stadium()])
+        job(spark, data_dir, out)
+        assert spark.read.parquet(f"{out}/{name}").isEmpty() == (runs == 3)
+
+
 def test_the_command_line_passes_options_and_saves_the_result(spark, small_dir, out):
     cli.main(["enrichment_cap", small_dir, "--cap", "3", "--save", out])
     assert spark.read.parquet(out).where("within_cap").count() == 6
@@ -288,11 +338,18 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, small_dir,
 def test_the_command_line_reads_options_by_their_types():
     parse = cli.build_parser().parse_args
     assert parse(["event_backfill", "data", "--end-date", "2024-06-30"]).end_date == date(2024, 6, 30)
-    assert parse(["one_shot_game_table", "data", "--stadium-ids", "3", "4"]).stadium_ids == [3, 4]
+    assert parse(["one_shot_game_table", "data", "--seasons", "2024", "--stadium-ids", "3", "4"]).stadium_ids == [3, 4]
     assert parse(["stats_by_wind", "data", "--decided-only"]).decided_only is True
     assert "bootstrap_wind_intervals" in cli.build_parser().format_help()
 
 
+@pytest.mark.parametrize("job", ["event_backfill", "game_table_refresh", "one_shot_game_table", "enrichment_cap"])
+def test_the_command_line_assumes_no_window_or_cap(job, capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([job, "data"])
+    assert "required" in capsys.readouterr().err
+
+
 def test_the_command_line_refuses_bad_input_with_a_message(spark, small_dir):
     with pytest.raises(SystemExit, match="windrun: A season is a four-digit year"):
         cli.main(["venue_season_export", small_dir, "--season", "24"])

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from windrun.plans import audits, ingest, inputs, listings, markets, seasons, steps, weather
+from tests.tables import box_body, boxscore, listing, write_tables
+from windrun.models import layout
+from windrun.plans import audits, ingest, inputs, listings, markets, runs, seasons, steps, weather
 from windrun.plans.feeds import Feeds
 from windrun.sources.versions import KeyedTable
-from windrun.stages import events
+from windrun.stages import boxscores, events
 
 LAZY_JOBS = [
     audits.event_start_history,
@@ -76,6 +78,45 @@ def test_box_scores_are_parsed_once(spark, small_dir, plan_of):
     assert plan_of(audits.score_reconciliation(spark, small_dir)).count("from_json(") == 1
 
 
+@pytest.mark.parametrize(
+    "job, table, lists",
+    [(markets.line_movement, "odds_snapshots", "bookmakers"), (audits.event_start_history, "event_snapshots", "event_list")],
+)
+def test_a_feeds_lists_are_scanned_once(spark, small_dir, plan_of, job, table, lists):
+    assert sum(lists in scan for scan in scans_of(plan_of(job(spark, small_dir)), table)) == 1
+
+
+def test_an_export_of_one_stadium_parses_only_its_own_box_scores(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        venue_feed=[{"entry_id": park, "stadium_id": park} for park in (1, 2)],
+        schedule_games=[listing(park, "2024", stadium_id=park) for park in (1, 2)],
+        boxscores=[boxscore(park, 100 + park, box_body(5, 3)) for park in (1, 2)],
+    )
+    parse, parsed = boxscores.parse_responses, []
+    monkeypatch.setattr(boxscores, "parse_responses", lambda responses, *rest: parsed.append(responses) or parse(responses, *rest))
+    seasons.venue_season_export(spark, data_dir, stadium_id=2)
+    assert [row.game_pk for responses in parsed for row in responses.collect()] == [102]
+
+
+@pytest.mark.parametrize("job", [runs.regression_feature_split, runs.normalized_game_table], ids=lambda job: job.__name__)
+def test_a_feature_job_reads_the_sheet_at_most_four_times(spark, medium_dir, monkeypatch, job):
+    games, rows_read = inputs.sheet_games(spark, medium_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(runs, "sheet_games", lambda *_arguments: games.mapInArrow(counted, games.schema))
+    job(spark, medium_dir).collect()
+    assert 0 < rows_read.value <= 4 * games.count()
+
+
+def test_training_tasks_have_a_ceiling_of_rows():
+    assert all(rows / layout.training_tasks(rows) <= layout.MAX_ROWS_PER_TASK for rows in (0, 10**5, 10**8, 10**11))
+
+
 def test_a_bound_on_an_updated_tables_keys_reaches_every_scan(spark, plan_of, out):
     table = KeyedTable(spark, out, {"id": "bigint", "value": "int"}, ["id"])
     table.replace(spark.range(9).selectExpr("id", "1 AS value"))

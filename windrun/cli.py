@@ -6,7 +6,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -33,24 +33,27 @@ Job = Callable[..., DataFrame]
 
 _BATCH_MODULES = (ingest, steps, chain, refresh, listings, weather, seasons, markets, audits, picks, runs, estimates)
 _STREAM_MODULES = (games, lines)
+_MODULES = (*_BATCH_MODULES, *_STREAM_MODULES)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+# A fixed default for these would cut off later data in a scheduled run, so the command line asks for them.
+_ALWAYS_STATED = ("end_date", "seasons", "cap")
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """The public functions that take a session and a data folder and return a DataFrame."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if not name.startswith("_") and inspect.getmodule(function) is module and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One sub-command per job."""
-    parser = argparse.ArgumentParser(prog="windrun", description="Baseball totals analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="windrun", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -65,9 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, and save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, save, save_format = (arguments.pop(name) for name in ("job", "save", "save_format"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("windrun").setLevel(logging.INFO)
@@ -95,7 +98,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         kind = typing.get_args(kind)[0]
     if kind is bool:
         return {"action": "store_true"}
-    if parameter.default is parameter.empty:
+    if parameter.default is parameter.empty or (parameter.name in _ALWAYS_STATED and parameter.default is not None):
         option = {"required": True}
     else:
         option = {"default": parameter.default, "help": "default: %(default)s" if parameter.default else None}

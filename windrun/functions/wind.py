@@ -48,9 +48,9 @@ def wind_into(direction: str, bearing: str) -> Column:
     return F.expr(f"IF({_facing(_snapped(direction, bearing), INTO_CONE)}, 'Yes', 'No')")
 
 
-def wind_strength(category: str, speed: str) -> Column:
+def wind_strength(category: str, speed: str, strong_mph: float = STRONG_WIND_MPH) -> Column:
     """The category followed by `_Strong` or `_Weak`; null without a category."""
-    return F.expr(f"concat({category}, IF({speed} > {STRONG_WIND_MPH}, '_Strong', '_Weak'))")
+    return F.expr(f"concat({category}, IF({speed} > {strong_mph}D, '_Strong', '_Weak'))")
 
 
 def wind_along(speed: str, direction: str, bearing: str) -> Column:

@@ -1,18 +1,33 @@
-"""Jobs that run the whole chain from the landed feeds to the game table."""
+"""Jobs that run the whole chain from the landed feeds to the game table.
 
-from datetime import date
+Events are backfilled from `first_season` through `end_date`, and each run reports how many the feed announces
+outside those days. `games.Rules` explains the other options.
+"""
+
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrun.operators.columns import union_all
 from windrun.operators.dedupe import require_unique
 from windrun.plans.feeds import FEED_TABLES, Feeds
 from windrun.reports import weather as weather_reports
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, GAME_TABLE
 from windrun.sources.tables import describe_tables
-from windrun.stages import events, games
+from windrun.stages import events, games, odds, weather
 from windrun.workspace import materialize
 
+RULE_SETS = {
+    "standard": games.Rules(),
+    "nearest_start": games.Rules(nearest_start=True),
+    "circular_wind": games.Rules(circular_wind=True),
+    "require_bearing": games.Rules(require_bearing=True),
+    "all_three": games.Rules(nearest_start=True, circular_wind=True, require_bearing=True),
+}
+_REPORT_INPUT = ("event_id", "commence_time", "total_runs", "stadium_id", "compass_bearing", "segment", "era")
+
 
 def game_table_build(
     spark: SparkSession,
@@ -21,6 +36,10 @@ def game_table_build(
     *,
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
+    nearest_start: bool = False,
+    circular_wind: bool = False,
+    require_bearing: bool = False,
+    odds_cutoff: datetime = odds.ODDS_HISTORY_START,
 ) -> DataFrame:
     """Build the game table from the feeds: backfill, match, locate, price and add weather.
 
@@ -31,17 +50,19 @@ def game_table_build(
     finished.
     """
     output = JobOutput(spark, output_dir, "game_table_build")
-    feeds = Feeds.read(spark, data_dir, first_season, end_date)
-    inputs = describe_tables(spark, data_dir, FEED_TABLES, first_season, end_date)
-    master = output.stage("event_master", feeds.merged_master, inputs).select(*EVENT_MASTER)
-    located = output.stage("located", lambda: feeds.locate(events.parse_starts(master)), inputs)
-    enriched = output.stage("enriched", lambda: feeds.enrich(located), inputs)
-    require_unique(enriched, "event_id")
-    counts = {"game_table_rows": "count(*)", **games.SEGMENT_COUNTS, **games.ENRICHMENT_COUNTS}
-    table = output.measure(enriched.select(*GAME_TABLE), **counts)
-    written = output.write(table, "game_table", ["segment", "era"])
-    output.report()
-    return written
+    rules = games.Rules(nearest_start, circular_wind, require_bearing, odds_cutoff)
+    feeds = Feeds.read(spark, data_dir, first_season, end_date, rules)
+    inputs = describe_tables(spark, data_dir, FEED_TABLES, first_season, end_date, rules)
+
+    def build() -> DataFrame:
+        master = output.stage("event_master", feeds.merged_master, inputs).select(*EVENT_MASTER)
+        located = output.stage("located", lambda: feeds.locate(events.parse_starts(master)), inputs)
+        enriched = output.stage("enriched", lambda: feeds.enrich(located), inputs)
+        require_unique(enriched, "event_id")
+        counts = {"game_table_rows": "count(*)", **games.SEGMENT_COUNTS, **games.ENRICHMENT_COUNTS}
+        return output.write(output.measure(enriched.select(*GAME_TABLE), **counts), "game_table", ["segment", "era"])
+
+    return feeds.run_and_report(output, build)
 
 
 def feeds_to_wind_report(
@@ -51,6 +72,10 @@ def feeds_to_wind_report(
     *,
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
+    nearest_start: bool = False,
+    circular_wind: bool = False,
+    require_bearing: bool = False,
+    odds_cutoff: datetime = odds.ODDS_HISTORY_START,
 ) -> DataFrame:
     """Go straight from the feeds to how often games go Over in each kind of wind.
 
@@ -58,15 +83,50 @@ def feeds_to_wind_report(
     Over, and `decided_over_rate` leaves them out. Writes `wind_report`.
     """
     output = JobOutput(spark, output_dir, "feeds_to_wind_report")
+    rules = games.Rules(nearest_start, circular_wind, require_bearing, odds_cutoff)
+    feeds = Feeds.read(spark, data_dir, first_season, end_date, rules)
+
+    def summarize() -> DataFrame:
+        needed = feeds.locate(feeds.all_events()).where(games.IS_ENRICHED).select(*_REPORT_INPUT)
+        enriched = feeds.enrich(materialize(needed, "located"))
+        report = weather_reports.wind_summary(weather_reports.drop_pushes(enriched))
+        return output.write(output.measure(report, games="sum(games)"), "wind_report")
+
+    return feeds.run_and_report(output, summarize)
+
+
+def wind_report_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_season: int = events.FIRST_SEASON,
+    end_date: date = events.END_DATE,
+) -> DataFrame:
+    """Show whether the wind finding survives when the chain's simple rules are replaced by sounder ones.
+
+    The rows of `feeds_to_wind_report` under each of `RULE_SETS`. `changed_games` counts the events that the
+    standard report lacks or has with another segment, wind or differential. The feeds are merged, priced and
+    weathered once for all five. Writes `wind_sensitivity`.
+    """
+    output = JobOutput(spark, output_dir, "wind_report_sensitivity")
     feeds = Feeds.read(spark, data_dir, first_season, end_date)
-    needed = feeds.locate(feeds.all_events()).where(games.IS_ENRICHED).select(
-        "event_id", "commence_time", "total_runs", "stadium_id", "compass_bearing", "segment", "era"
-    )
-    enriched = feeds.enrich(materialize(needed, "located"))
-    report = weather_reports.wind_summary(weather_reports.drop_pushes(enriched))
-    written = output.write(output.measure(report, games="sum(games)"), "wind_report")
-    output.report()
-    return written
+
+    def compare() -> DataFrame:
+        all_events = feeds.all_events()
+        matchings = union_all(
+            replace(feeds, rules=games.Rules(nearest_start=nearest))
+            .locate(all_events)
+            .selectExpr(*_REPORT_INPUT, f"{nearest} AS nearest_start")
+            for nearest in (False, True)
+        )
+        located = materialize(matchings.where(games.IS_ENRICHED), "located")
+        readings = weather.readings_for(located, weather.hourly_entries(feeds.weather_hourly))
+        closing = odds.closing_odds(located.select("event_id", "commence_time").distinct(), feeds.odds_snapshots)
+        enriched = weather_reports.drop_pushes(odds.price(weather.add_weather(located, readings), closing))
+        return output.write(weather_reports.wind_sensitivity(enriched, RULE_SETS), "wind_sensitivity")
+
+    return feeds.run_and_report(output, compare)
 
 
 def feeds_to_game_sheet(
@@ -76,6 +136,10 @@ def feeds_to_game_sheet(
     *,
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
+    nearest_start: bool = False,
+    circular_wind: bool = False,
+    require_bearing: bool = False,
+    odds_cutoff: datetime = odds.ODDS_HISTORY_START,
 ) -> DataFrame:
     """Make the game sheet that reports and models read from the feeds.
 
@@ -83,11 +147,14 @@ def feeds_to_game_sheet(
     a data folder once it also holds the stadiums.
     """
     output = JobOutput(spark, output_dir, "feeds_to_game_sheet")
-    built = Feeds.read(spark, data_dir, first_season, end_date).game_rows()
-    sheet = built.where(games.IS_ENRICHED).select(*GAME_SHEET)
-    written = output.write(output.measure(sheet, games="count(*)"), "game_sheet.parquet")
-    output.report()
-    return written
+    rules = games.Rules(nearest_start, circular_wind, require_bearing, odds_cutoff)
+    feeds = Feeds.read(spark, data_dir, first_season, end_date, rules)
+
+    def export() -> DataFrame:
+        sheet = feeds.game_rows().where(games.IS_ENRICHED).select(*GAME_SHEET)
+        return output.write(output.measure(sheet, games="count(*)"), "game_sheet.parquet")
+
+    return feeds.run_and_report(output, export)
 
 
 def stage_audit(
@@ -97,11 +164,17 @@ def stage_audit(
     *,
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
+    nearest_start: bool = False,
+    circular_wind: bool = False,
+    require_bearing: bool = False,
+    odds_cutoff: datetime = odds.ODDS_HISTORY_START,
 ) -> DataFrame:
     """Account for every event on its way through the chain, to see where games are lost.
 
     Twelve counts, from stored and new events to usable games that still lack odds or weather. Writes
     `stage_audit`.
     """
-    built = Feeds.read(spark, data_dir, first_season, end_date).game_rows()
-    return JobOutput(spark, output_dir, "stage_audit").write(games.stage_counts(built), "stage_audit")
+    output = JobOutput(spark, output_dir, "stage_audit")
+    rules = games.Rules(nearest_start, circular_wind, require_bearing, odds_cutoff)
+    feeds = Feeds.read(spark, data_dir, first_season, end_date, rules)
+    return feeds.run_and_report(output, lambda: output.write(games.stage_counts(feeds.game_rows()), "stage_audit"))

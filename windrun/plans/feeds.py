@@ -1,11 +1,13 @@
 """The six tables that the game table is built from, read and checked together."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrun.parallel import map_concurrently
+from windrun.parallel import map_concurrently, run_concurrently
+from windrun.sources.output import JobOutput
 from windrun.sources.tables import read_or_empty, read_table, require_columns
 from windrun.stages import events, games, weather
 from windrun.workspace import materialize
@@ -15,7 +17,7 @@ FEED_TABLES = ("event_snapshots", "event_master", "schedule_games", "stadiums",
 
 @dataclass(frozen=True)
 class Feeds:
-    """The feeds, and the days for which their events are backfilled."""
+    """The feeds, the days for which their events are backfilled, and the rules to build by."""
 
     event_snapshots: DataFrame
     event_master: DataFrame
@@ -25,16 +27,28 @@ class Feeds:
     weather_hourly: DataFrame
     first_season: int
     end_date: date
+    rules: games.Rules
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, first_season: int, end_date: date) -> "Feeds":
+    def read(
+        cls, spark: SparkSession, data_dir: str, first_season: int, end_date: date, rules: games.Rules = games.Rules()
+    ) -> "Feeds":
         """Read all feeds, or raise if one lacks a column. Only the master may be absent."""
 
         def read_feed(name: str) -> DataFrame:
             require_columns(spark, data_dir, name)
             return (read_or_empty if name == "event_master" else read_table)(spark, data_dir, name)
 
-        return cls(**map_concurrently(spark, read_feed, FEED_TABLES), first_season=first_season, end_date=end_date)
+        tables = map_concurrently(spark, read_feed, FEED_TABLES)
+        return cls(**tables, first_season=first_season, end_date=end_date, rules=rules)
+
+    def run_and_report(self, output: JobOutput, work: Callable[[], DataFrame]) -> DataFrame:
+        """Do a job's work, and report its figures with the number of events that the backfill's days leave out."""
+        result, outside = run_concurrently(
+            output.spark, work, lambda: events.count_outside(self.event_snapshots, self.first_season, self.end_date)
+        )
+        output.report(events_outside_window=outside)
+        return result
 
     def merged_master(self) -> DataFrame:
         """The stored master with the snapshots' events merged in."""
@@ -46,12 +60,12 @@ class Feeds:
 
     def locate(self, parsed_events: DataFrame, seasons: list[int] | None = None) -> DataFrame:
         """The events, matched and located."""
-        return games.locate_events(parsed_events, self.schedule_games, self.stadiums, seasons)
+        return games.locate_events(parsed_events, self.schedule_games, self.stadiums, seasons, self.rules)
 
     def enrich(self, located: DataFrame) -> DataFrame:
         """Located games that have been stored, with their odds and weather."""
         readings = weather.readings_for(located.where(games.IS_ENRICHED), weather.hourly_entries(self.weather_hourly))
-        return games.enrich(located, self.odds_snapshots, readings)
+        return games.enrich(located, self.odds_snapshots, readings, self.rules)
 
     def game_rows(self) -> DataFrame:
         """All rows of the game table, with what the backfill noted about each event."""

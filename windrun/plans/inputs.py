@@ -12,17 +12,18 @@ def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.parse_starts(read_table(spark, data_dir, "event_master"))
 
 
-def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def located_events(spark: SparkSession, data_dir: str, rules: games.Rules = games.Rules()) -> DataFrame:
     """The stored events, matched and located."""
     schedule, stadiums = read_tables(spark, data_dir, "schedule_games", "stadiums")
-    return games.locate_events(stored_events(spark, data_dir), schedule, stadiums)
+    return games.locate_events(stored_events(spark, data_dir), schedule, stadiums, rules=rules)
 
 
-def weathered_games(spark: SparkSession, data_dir: str, circular_wind: bool = False) -> DataFrame:
+def weathered_games(spark: SparkSession, data_dir: str, rules: games.Rules = games.Rules()) -> DataFrame:
     """The stored events that are due weather, with it."""
-    due = materialize(located_events(spark, data_dir).where(games.IS_ENRICHED), "located")
+    due = materialize(located_events(spark, data_dir, rules).where(games.IS_ENRICHED), "located")
     entries = weather.hourly_entries(read_table(spark, data_dir, "weather_hourly"))
-    return weather.add_weather(due, weather.readings_for(due, entries), circular_wind=circular_wind)
+    readings = weather.readings_for(due, entries)
+    return weather.add_weather(due, readings, circular_wind=rules.circular_wind, require_bearing=rules.require_bearing)
 
 
 def sheet_games(spark: SparkSession, data_dir: str) -> DataFrame:

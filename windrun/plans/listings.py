@@ -4,9 +4,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrun.operators.columns import empty_columns
 from windrun.operators.joins import lookup_join
+from windrun.parallel import run_concurrently
 from windrun.plans.inputs import stored_events
 from windrun.sources.output import JobOutput
 from windrun.sources.tables import read_table, read_tables
@@ -52,7 +54,8 @@ def one_shot_game_table(
     """Build a strict table of only the scored games with a full quote and weather.
 
     It uses the first totals market of the last American snapshot, and the local weather feed within an hour
-    of the start. `one_shot_reject_reasons` explains every game that is missing.
+    of the start. `one_shot_reject_reasons` explains every game of the `seasons` that is missing, and the run
+    report counts the listings of other seasons.
 
     Writes `strict_games` without the columns that hold no value. If that would take away the runs or the
     line, nothing is written and the report holds an error.
@@ -67,14 +70,16 @@ def one_shot_game_table(
         games_enriched="count_if(reason IS NULL)",
     )
     table = materialize(screened.where("reason IS NULL").select(*strict.STRICT_COLUMNS), "strict")
-    empty = empty_columns(table)
+    empty, outside = run_concurrently(
+        spark, lambda: empty_columns(table), lambda: _count_other_seasons(spark, data_dir, seasons, stadium_ids)
+    )
     if {"total_runs", "total_line"} & set(empty):
         error = "No game has both runs and a line, so no table was written."
         log.error(error)
-        output.report(error=error)
+        output.report(listings_outside_seasons=outside, error=error)
     else:
         output.write(table.drop(*empty), "strict_games")
-        output.report(columns_left_out=empty)
+        output.report(listings_outside_seasons=outside, columns_left_out=empty)
     return table
 
 
@@ -99,7 +104,7 @@ def one_shot_reject_reasons(
         **{reason: f"count_if(reason = '{reason}')" for reason in reasons},
     )
     written = output.write(measured, "strict_games_quarantine", ["reason"])
-    output.report()
+    output.report(listings_outside_seasons=_count_other_seasons(spark, data_dir, seasons, stadium_ids))
     return written
 
 
@@ -128,6 +133,16 @@ def weather_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.missing_ranges(starts, responses)
 
 
+def _count_other_seasons(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int], stadium_ids: Sequence[int] | None
+) -> int:
+    """How many regular-season listings the choice of seasons leaves out."""
+    listings = read_table(spark, data_dir, "schedule_games")
+    regular = schedule.filter_schedule(listings, schedule.REGULAR_SEASON, None, stadium_ids)
+    chosen = F.col("season").isin([str(season) for season in seasons])
+    return regular.where(~chosen.eqNullSafe(True)).select("listing_id").distinct().count()
+
+
 def _screened_games(
     spark: SparkSession, data_dir: str, seasons: Sequence[int], stadium_ids: Sequence[int] | None
 ) -> DataFrame:

@@ -11,9 +11,10 @@ from windrun.parallel import run_concurrently
 from windrun.plans.feeds import Feeds
 from windrun.plans.ingest import readings_table
 from windrun.sources.output import JobOutput
-from windrun.sources.schemas import GAME_TABLE
+from windrun.sources.schemas import EVENT_MASTER, GAME_TABLE
+from windrun.sources.tables import describe_tables
 from windrun.sources.versions import KeyedTable
-from windrun.stages import changes, events, games, matching, weather
+from windrun.stages import changes, events, games, matching, odds, weather
 from windrun.workspace import materialize
 
 # The feeds whose responses record when they landed. They must become visible in that order.
@@ -43,56 +44,77 @@ def game_table_refresh(
     first_load_before: datetime = FIRST_LOAD_BEFORE,
     first_season: int = events.FIRST_SEASON,
     end_date: date = events.END_DATE,
+    nearest_start: bool = False,
+    circular_wind: bool = False,
+    require_bearing: bool = False,
+    odds_cutoff: datetime = odds.ODDS_HISTORY_START,
 ) -> DataFrame:
     """Bring the stored game table, `live_game_table`, up to date without rebuilding it.
 
     Only events that newly landed responses can change are built again, and those that a late snapshot
-    displaces are removed. Rows and reading progress are committed together. Corrections to the schedule or
-    the stadium list need a full build.
+    displaces are removed. Rows and reading progress are committed together. The event feed is merged again
+    only if it, the master or the days covered have changed. Corrections to the schedule or the stadium list, and
+    other rules than the table was built by, need a full build.
 
     Where no table is stored yet, one is first built from the responses that landed before
     `first_load_before`. Returns every event and whether this run inserted or updated it.
     """
     output = JobOutput(spark, output_dir, "game_table_refresh")
-    feeds = Feeds.read(spark, data_dir, first_season, end_date)
-    table = KeyedTable(spark, output.path("live_game_table"), GAME_TABLE, ["event_id"])
-    if not table.exists:
-        _first_load(output, feeds, table, dict.fromkeys(LANDED_FEEDS, first_load_before.isoformat()))
-    before = table.read()
-    _apply_new_responses(output, feeds, table)
-    output.report(progress=table.details["progress"])
-    return changes.label_changes(before, table.read(), COMPARED_COLUMNS)
+    rules = games.Rules(nearest_start, circular_wind, require_bearing, odds_cutoff)
+    feeds = Feeds.read(spark, data_dir, first_season, end_date, rules)
+    table = KeyedTable(spark, output.path("live_game_table"), GAME_TABLE, ["event_id"], lookup_key="event_id")
+    basis = {"rules": repr(rules), "events": describe_tables(spark, data_dir, ["event_master"], first_season, end_date)}
+    if table.exists and table.details["basis"]["rules"] != basis["rules"]:
+        raise ValueError(f"The stored table was built by other rules: {table.details['basis']['rules']}")
 
+    def refresh() -> DataFrame:
+        if not table.exists:
+            _first_load(output, feeds, table, dict.fromkeys(LANDED_FEEDS, first_load_before.isoformat()), basis)
+        before = table.read()
+        _apply_new_responses(output, feeds, table, basis)
+        output.report(progress=table.details["progress"])
+        return changes.label_changes(before, table.read(), COMPARED_COLUMNS)
 
-def _first_load(output: JobOutput, feeds: Feeds, table: KeyedTable, progress: Progress) -> None:
+    return feeds.run_and_report(output, refresh)
+
+
+def _first_load(output: JobOutput, feeds: Feeds, table: KeyedTable, progress: Progress, basis: dict[str, str]) -> None:
     early = _landed(feeds, "<", progress)
     all_events, readings = run_concurrently(output.spark, early.all_events, lambda: _merge_weather(output, early))
     seasons = matching.event_seasons(all_events)
-    table.replace(_build_rows(early, all_events, seasons, readings), progress=progress, seasons=seasons)
+    table.replace(_build_rows(early, all_events, seasons, readings), progress=progress, seasons=seasons, basis=basis)
 
 
-def _apply_new_responses(output: JobOutput, feeds: Feeds, table: KeyedTable) -> None:
+def _apply_new_responses(output: JobOutput, feeds: Feeds, table: KeyedTable, basis: dict[str, str]) -> None:
     # Fixing the end first means that responses landing during the run wait for the next one.
-    progress = _progress_when_caught_up(feeds, table.details["progress"])
+    so_far, seasons = table.details["progress"], table.details["seasons"]
+    progress = _progress_when_caught_up(feeds, so_far)
     current = _landed(feeds, "<", progress)
-    arrived = _landed(current, ">=", table.details["progress"])
-    all_events, readings = run_concurrently(output.spark, current.all_events, lambda: _merge_weather(output, arrived))
-    seasons = matching.event_seasons(all_events)
-
-    changed_seasons = sorted(set(seasons) ^ set(table.details["seasons"]))
-    touched = changes.affected_events(
-        table.read(), all_events, feeds.schedule_games, changed_seasons, arrived.odds_snapshots, arrived.weather_hourly
-    )
-    affected = materialize(output.measure(touched, affected_events="count(*)"), "affected")
+    arrived = _landed(current, ">=", so_far)
+    readings = _merge_weather(output, arrived)
+    causes = [changes.repriced_events(table.read(matching=changes.earliest_new_quotes(arrived.odds_snapshots)))]
+    if progress["weather_hourly"] != so_far["weather_hourly"]:
+        causes.append(changes.reweathered_events(table.read(), arrived.weather_hourly))
+    all_events = None
+    if progress["event_snapshots"] != so_far["event_snapshots"] or basis != table.details["basis"]:
+        all_events = current.all_events()
+        seasons = matching.event_seasons(all_events)
+        causes.append(changes.changed_events(table.read(), all_events))
+        if changed_seasons := sorted(set(seasons) ^ set(table.details["seasons"])):
+            causes.append(changes.rematched_events(table.read(), feeds.schedule_games, changed_seasons))
+
+    affected = materialize(output.measure(union_all(causes).distinct(), affected_events="count(*)"), "affected")
+    described = table.read(matching=affected) if all_events is None else all_events.join(affected, "event_id")
     relevant = replace(current, odds_snapshots=changes.odds_history_of(affected, current.odds_snapshots))
-    rebuilt = _build_rows(relevant, all_events.join(affected, "event_id", "left_semi"), seasons, readings)
+    rebuilt = _build_rows(relevant, described.select(*EVENT_MASTER), seasons, readings)
     # Every rebuilt row has a segment, so an affected event without one is no longer found.
-    table.upsert(affected.join(rebuilt, "event_id", "left"), "segment IS NULL", progress=progress, seasons=seasons)
+    rows = affected.join(rebuilt, "event_id", "left")
+    table.upsert(rows, "segment IS NULL", progress=progress, seasons=seasons, basis=basis)
 
 
 def _build_rows(feeds: Feeds, parsed_events: DataFrame, seasons: list[int], readings: DataFrame) -> DataFrame:
     located = materialize(feeds.locate(parsed_events, seasons), "located")
-    return games.enrich(located, feeds.odds_snapshots, weather.thin_to_games(readings, located))
+    return games.enrich(located, feeds.odds_snapshots, weather.thin_to_games(readings, located), feeds.rules)
 
 
 def _merge_weather(output: JobOutput, arrived: Feeds) -> DataFrame:
@@ -113,6 +135,7 @@ def _landed(feeds: Feeds, comparison: str, progress: Progress) -> Feeds:
 
 def _progress_when_caught_up(feeds: Feeds, so_far: Progress) -> Progress:
     just_after_last = "max(landed_at) + INTERVAL 1 MICROSECOND AS moment"
-    ends = union_all(getattr(feeds, name).selectExpr(f"'{name}' AS feed", just_after_last) for name in so_far)
+    unread = _landed(feeds, ">=", so_far)
+    ends = union_all(getattr(unread, name).selectExpr(f"'{name}' AS feed", just_after_last) for name in so_far)
     found = {row.feed: row.moment.isoformat() for row in ends.collect() if row.moment}
     return {name: max(moment, found.get(name, moment)) for name, moment in so_far.items()}

@@ -1,9 +1,10 @@
 """Jobs that each run the game table's chain up to one step and store that step's table."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrun.parallel import run_concurrently
 from windrun.plans.inputs import located_events, sheet_games, stored_events, weathered_games
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import (
@@ -37,7 +38,7 @@ def event_backfill(
 
     For each league and UTC midnight, the latest snapshot supplies the events that start by the next
     midnight. A failed day supplies none. An event is kept as first seen, so stored rows never change and a
-    rerun adds nothing.
+    rerun adds nothing. The run report counts the events announced outside the days covered.
 
     The master is kept in `master_dir`, by default in the output folder. Its first version starts from the
     data folder's `event_master`, or from nothing when there is none.
@@ -47,8 +48,12 @@ def event_backfill(
     stored = table.read() if table.exists else read_or_empty(spark, data_dir, "event_master")
     snapshots = read_table(spark, data_dir, "event_snapshots")
     merged = events.backfill_events(stored, snapshots, first_season, end_date)
-    table.replace(output.measure(merged, unique_events="count(*)", **games.BACKFILL_COUNTS))
-    output.report()
+    _, outside = run_concurrently(
+        spark,
+        lambda: table.replace(output.measure(merged, unique_events="count(*)", **games.BACKFILL_COUNTS)),
+        lambda: events.count_outside(snapshots, first_season, end_date),
+    )
+    output.report(events_outside_window=outside)
     return table.read()
 
 
@@ -83,16 +88,18 @@ def locate_games(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
-def price_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_games(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, odds_cutoff: datetime = odds.ODDS_HISTORY_START
+) -> DataFrame:
     """Give each usable game its closing line and prices, and settle a bet on either side.
 
     The quote is the first two-sided one in the last decimal snapshot before the start. Writes
     `priced_games` by segment and era; games from before the odds history lie unpriced under `era=old`.
     """
     output = JobOutput(spark, output_dir, "price_games")
-    usable = located_events(spark, data_dir).where(venues.IS_USABLE).drop("sheet")
+    usable = located_events(spark, data_dir, games.Rules(odds_cutoff=odds_cutoff)).where(venues.IS_USABLE).drop("sheet")
     # Quotes need only an event's start, so they are looked up while the games are being matched.
-    recent = odds.with_era(stored_events(spark, data_dir)).where("era = 'new'")
+    recent = odds.with_era(stored_events(spark, data_dir), odds_cutoff).where("era = 'new'")
     closing = odds.closing_odds(recent, read_table(spark, data_dir, "odds_snapshots"))
     counts = {
         f"{state}_{segment}": f"count_if(segment = '{segment}' AND era = '{era}')"
@@ -106,7 +113,12 @@ def price_games(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def add_game_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, circular_wind: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    circular_wind: bool = False,
+    require_bearing: bool = False,
 ) -> DataFrame:
     """Give each usable game of the odds era the weather of its first two and a half hours.
 
@@ -115,7 +127,7 @@ def add_game_weather(
     """
     output = JobOutput(spark, output_dir, "add_game_weather")
     measured = output.measure(
-        weathered_games(spark, data_dir, circular_wind),
+        weathered_games(spark, data_dir, games.Rules(circular_wind=circular_wind, require_bearing=require_bearing)),
         games="count(*)",
         missing_weather=games.ENRICHMENT_COUNTS["missing_weather"],
     )
@@ -159,7 +171,7 @@ def backfill_missing_odds(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read().select("event_id", "backfill", *ODDS_COLUMNS, *SETTLEMENT_COLUMNS)
 
 
-def enrichment_cap(spark: SparkSession, data_dir: str, *, cap: int = odds.ENRICHMENT_CAP) -> DataFrame:
+def enrichment_cap(spark: SparkSession, data_dir: str, *, cap: int = 10_000) -> DataFrame:
     """Show the sheet as a run with an odds budget of `cap` games per segment would leave it.
 
     The earliest games get a place in the queue and keep their odds. All later games stay, unpriced.

@@ -6,6 +6,7 @@ games out instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrun.functions.wind import STRONG_WIND_MPH
 from windrun.operators.columns import union_all
 from windrun.parallel import map_concurrently
 from windrun.plans.inputs import sheet_games, weathered_games
@@ -21,6 +22,8 @@ def weather_report_bundle(
     output_dir: str | None = None,
     *,
     decided_only: bool = False,
+    temp_bins: int = reports.TEMP_BINS,
+    strong_wind_mph: float = STRONG_WIND_MPH,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Write the six standard reports by segment, as Parquet or CSV.
@@ -28,7 +31,7 @@ def weather_report_bundle(
     Returns what was written as one long table of segment, report, group and measure.
     """
     output = JobOutput(spark, output_dir, "weather_report_bundle")
-    tables = reports.standard_reports(_reported_games(spark, data_dir, decided_only))
+    tables = reports.standard_reports(_reported_games(spark, data_dir, decided_only), temp_bins, strong_wind_mph)
 
     def write(name: str) -> DataFrame:
         return reports.long_form(name, output.write(tables[name], name, ["segment"], file_format))
@@ -52,20 +55,25 @@ def stats_by_wind(spark: SparkSession, data_dir: str, *, decided_only: bool = Fa
     return reports.by_wind(_reported_games(spark, data_dir, decided_only))
 
 
-def stats_by_wind_strength(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:
+def stats_by_wind_strength(
+    spark: SparkSession, data_dir: str, *, decided_only: bool = False, strong_wind_mph: float = STRONG_WIND_MPH
+) -> DataFrame:
     """Show whether a wind's effect grows with its speed.
 
-    Like `stats_by_wind`, with winds above 10 mph apart from the rest.
+    Like `stats_by_wind`, with winds above `strong_wind_mph` apart from the rest.
     """
-    return reports.by_wind_strength(_reported_games(spark, data_dir, decided_only))
+    return reports.by_wind_strength(_reported_games(spark, data_dir, decided_only), strong_wind_mph)
 
 
-def stats_by_temp_quartile(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:
+def stats_by_temp_quartile(
+    spark: SparkSession, data_dir: str, *, decided_only: bool = False, temp_bins: int = reports.TEMP_BINS
+) -> DataFrame:
     """Show whether warm games go Over more often than cold ones.
 
-    Per segment and exact temperature quartile, its range, the differential and the Over rate.
+    Per segment and exact temperature quartile, its range, the differential and the Over rate. `temp_bins`
+    asks for another number of equally full bins.
     """
-    return reports.by_temp_quartile(_reported_games(spark, data_dir, decided_only))
+    return reports.by_temp_quartile(_reported_games(spark, data_dir, decided_only), temp_bins)
 
 
 def stats_by_precip(spark: SparkSession, data_dir: str, *, decided_only: bool = False) -> DataFrame:

@@ -3,18 +3,20 @@
 from collections.abc import Mapping
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrun.functions.numbers import zero_if_tiny
 from windrun.functions.weather import precip_flag
-from windrun.functions.wind import angle_gap, wind_category, wind_strength
+from windrun.functions.wind import STRONG_WIND_MPH, angle_gap, wind_category, wind_strength
 from windrun.operators.quantiles import exact_quantiles
 from windrun.operators.regression import line_fits
 from windrun.sources.schemas import WEATHER_COLUMNS
+from windrun.stages.games import Rules
 from windrun.workspace import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
+TEMP_BINS = 4
 # The sketch's rank error is at most one over this.
 SKETCH_ACCURACY = 2000
 # Wind direction is left out: as an angle it has no linear relation to anything.
@@ -32,6 +34,11 @@ DIFFERENTIAL_MEASURES = {
     "diff_std": "stddev_samp(differential)",
 }
 OVER_MEASURES = {**DIFFERENTIAL_MEASURES, "over_rate": "avg(binary_outcome)"}
+WIND_SUMMARY_MEASURES = {
+    "games": "count(*)",
+    **OVER_MEASURES,
+    "decided_over_rate": "try_divide(sum(binary_outcome), count(outcome))",
+}
 WEATHER_MEASURES = {
     "temp_mean": "avg(temp_f)",
     "temp_std": "stddev_samp(temp_f)",
@@ -69,9 +76,9 @@ def by_wind(games: DataFrame, *keys: str) -> DataFrame:
     return _summarize(games, *GROUPED_REPORTS["stats_by_wind"], *keys)
 
 
-def by_wind_strength(games: DataFrame) -> DataFrame:
+def by_wind_strength(games: DataFrame, strong_mph: float = STRONG_WIND_MPH) -> DataFrame:
     """Differential and Over rate per wind category, strong and weak winds apart."""
-    return _summarize(_with_labels(games), *GROUPED_REPORTS["stats_by_wind_strength"])
+    return _summarize(_with_labels(games, strong_mph), *GROUPED_REPORTS["stats_by_wind_strength"])
 
 
 def by_precip(games: DataFrame) -> DataFrame:
@@ -79,19 +86,21 @@ def by_precip(games: DataFrame) -> DataFrame:
     return _summarize(_with_labels(games), *GROUPED_REPORTS["stats_by_precip"])
 
 
-def with_temp_quartile(games: DataFrame) -> DataFrame:
-    """Add `temp_quartile`, `Q1` to `Q4` within the segment. Equal temperatures share a quartile."""
-    quartile = F.when(F.expr("temp_f IS NULL"), None)
-    for (segment, _), edges in exact_quantiles(games, ["temp_f"], QUARTILES, "segment").items():
+def with_temp_quartile(games: DataFrame, bins: int = TEMP_BINS) -> DataFrame:
+    """Add `temp_quartile`: `Q1` and up, for equally full `bins` of the segment. Equal temperatures share one."""
+    if bins < 2:
+        raise ValueError("Temperatures are compared in at least two bins.")
+    quartile, shares = F.when(F.expr("temp_f IS NULL"), None), [number / bins for number in range(1, bins)]
+    for (segment, _), edges in exact_quantiles(games, ["temp_f"], shares, "segment").items():
         for number, edge in enumerate(edges, start=1):
             below = F.expr(f"segment = '{segment}' AND temp_f <= double('{edge!r}')")
             quartile = quartile.when(below, f"Q{number}")
-    return games.withColumn("temp_quartile", quartile.otherwise(f"Q{len(QUARTILES) + 1}"))
+    return games.withColumn("temp_quartile", quartile.otherwise(f"Q{bins}"))
 
 
-def by_temp_quartile(games: DataFrame) -> DataFrame:
+def by_temp_quartile(games: DataFrame, bins: int = TEMP_BINS) -> DataFrame:
     """Temperature range, differential and Over rate per temperature quartile."""
-    return _summarize(with_temp_quartile(games), *GROUPED_REPORTS["stats_by_temp_quartile"])
+    return _summarize(with_temp_quartile(games, bins), *GROUPED_REPORTS["stats_by_temp_quartile"])
 
 
 def correlations(games: DataFrame) -> DataFrame:
@@ -119,11 +128,13 @@ def correlations(games: DataFrame) -> DataFrame:
     )
 
 
-def standard_reports(games: DataFrame) -> dict[str, DataFrame]:
+def standard_reports(
+    games: DataFrame, temp_bins: int = TEMP_BINS, strong_mph: float = STRONG_WIND_MPH
+) -> dict[str, DataFrame]:
     """All six reports by name. The five grouped ones share one pass over the games."""
     groups = [group for group, _ in GROUPED_REPORTS.values()]
     every_measure = {name: sql for _, measures in GROUPED_REPORTS.values() for name, sql in measures.items()}
-    labelled = with_temp_quartile(_with_labels(games))
+    labelled = with_temp_quartile(_with_labels(games, strong_mph), temp_bins)
     sets = labelled.groupingSets([["segment", group] for group in groups], "segment", *groups)
     totals = checkpoint(sets.agg(*_aggregates(every_measure)))
     grouped = {
@@ -145,8 +156,28 @@ def long_form(name: str, report: DataFrame) -> DataFrame:
 
 def wind_summary(games: DataFrame) -> DataFrame:
     """`by_wind` with the number of games, and the Over rate among those that had a line."""
-    decided = {"decided_over_rate": "try_divide(sum(binary_outcome), count(outcome))"}
-    return _summarize(games, "wind_category", {"games": "count(*)"} | OVER_MEASURES | decided)
+    return _summarize(games, "wind_category", WIND_SUMMARY_MEASURES)
+
+
+def wind_sensitivity(games: DataFrame, rule_sets: Mapping[str, Rules]) -> DataFrame:
+    """`wind_summary` per rule set, with the games that the first rule set lacks or counts differently.
+
+    `games` has up to two rows per event, as it is matched with and without `nearest_start`.
+    """
+
+    def variant(name: str, rules: Rules) -> Column:
+        direction = "circular_dir" if rules.circular_wind else "wind_dir"
+        category = wind_category("wind_speed_mph", direction, "compass_bearing", rules.require_bearing)
+        applies = F.col("nearest_start") == rules.nearest_start
+        return F.struct(F.lit(name).alias("rule_set"), F.when(applies, category).alias("wind_category"))
+
+    variants = F.inline(F.array(*(variant(name, rules) for name, rules in rule_sets.items())))
+    counted = games.select("event_id", "segment", "differential", "outcome", "binary_outcome", variants)
+    own = F.struct("segment", "wind_category", "differential")
+    standard = F.max(F.when(F.col("rule_set") == next(iter(rule_sets)), own)).over(Window.partitionBy("event_id"))
+    compared = counted.where("wind_category IS NOT NULL").withColumn("changed", ~own.eqNullSafe(standard))
+    measures = WIND_SUMMARY_MEASURES | {"changed_games": "count_if(changed)"}
+    return _summarize(compared, "wind_category", measures, "rule_set").selectExpr("rule_set", "* EXCEPT (rule_set)")
 
 
 def averaging_gap(games: DataFrame) -> DataFrame:
@@ -216,8 +247,8 @@ def approx_quartiles(games: DataFrame) -> DataFrame:
     )
 
 
-def _with_labels(games: DataFrame) -> DataFrame:
-    strength = wind_strength("wind_category", "wind_speed_mph")
+def _with_labels(games: DataFrame, strong_mph: float = STRONG_WIND_MPH) -> DataFrame:
+    strength = wind_strength("wind_category", "wind_speed_mph", strong_mph)
     return games.withColumns({"wind_strength": strength, "precip_flag": precip_flag("precipitation")})
 
 

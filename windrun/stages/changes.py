@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from windrun.functions.numbers import NEGLIGIBLE
 from windrun.functions.times import time_literal
-from windrun.operators.columns import union_all
 from windrun.operators.joins import lookup_join
 from windrun.sources.schemas import EVENT_TEXT, GAME_TABLE
 from windrun.stages.games import IS_ENRICHED
@@ -23,12 +22,15 @@ def changed_events(stored: DataFrame, events: DataFrame) -> DataFrame:
     return before.join(after, "event_id", "full").where("NOT before <=> after").select("event_id")
 
 
-def repriced_events(stored: DataFrame, new_odds: DataFrame) -> DataFrame:
-    """The ids of games with a new decimal snapshot from before their start."""
+def earliest_new_quotes(new_odds: DataFrame) -> DataFrame:
+    """Each event with the `snapshot_ts` of its earliest new decimal snapshot."""
     decimal = new_odds.where("odds_format = 'decimal'")
-    earliest = decimal.groupBy("event_id").agg(F.expr("min(snapshot_ts) AS snapshot_ts"))
-    reached = stored.where(IS_ENRICHED).join(earliest, "event_id")
-    return reached.where("snapshot_ts <= commence_time").select("event_id")
+    return decimal.groupBy("event_id").agg(F.expr("min(snapshot_ts) AS snapshot_ts"))
+
+
+def repriced_events(quoted: DataFrame) -> DataFrame:
+    """Of stored games with their `earliest_new_quotes`, the ids of those for which it lies before the start."""
+    return quoted.where(f"{IS_ENRICHED} AND snapshot_ts <= commence_time").select("event_id")
 
 
 def reweathered_events(stored: DataFrame, new_weather: DataFrame) -> DataFrame:
@@ -45,25 +47,6 @@ def rematched_events(stored: DataFrame, schedule: DataFrame, seasons: Sequence[i
     return lookup_join(keyed, meetings, MEETING, "left_semi").select("event_id")
 
 
-def affected_events(
-    stored: DataFrame,
-    events: DataFrame,
-    schedule: DataFrame,
-    changed_seasons: Sequence[int],
-    new_odds: DataFrame,
-    new_weather: DataFrame,
-) -> DataFrame:
-    """The distinct ids whose rows must be built again or removed."""
-    causes = [
-        changed_events(stored, events),
-        repriced_events(stored, new_odds),
-        reweathered_events(stored, new_weather),
-    ]
-    if changed_seasons:
-        causes.append(rematched_events(stored, schedule, changed_seasons))
-    return union_all(causes).distinct()
-
-
 def odds_history_of(affected: DataFrame, odds: DataFrame) -> DataFrame:
     """The odds that landed since any of the events was first quoted.
 

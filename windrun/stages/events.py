@@ -9,11 +9,10 @@ from windrun.functions.text import normalize_name
 from windrun.functions.times import format_iso, parse_time_text
 from windrun.operators.columns import spread, union_all
 from windrun.operators.dedupe import keep_earliest, keep_latest
-from windrun.operators.joins import lookup_join
 from windrun.operators.ordering import with_previous, with_range_blocks, with_running_total
 from windrun.sources.schemas import EVENT_MASTER, EVENT_TEXT
 
-# The days that a backfill covers unless told otherwise.
+# The days that a backfill covers unless told otherwise. Jobs report the events that fall outside them.
 FIRST_SEASON = 2021
 END_DATE = date(2025, 12, 31)
 
@@ -114,6 +113,14 @@ def backfill_events(
     return merged.select(*EVENT_MASTER, "found_on", "sightings")
 
 
+def count_outside(snapshots: DataFrame, first_season: int, end_date: date) -> int:
+    """How many different events are announced for a start outside the days of a backfill."""
+    first, last = _day_bounds(first_season, end_date)
+    days = f"CAST({first} AS timestamp_ntz) AND CAST(date_add({last}, 1) AS timestamp_ntz)"
+    outside = parse_starts(snapshot_entries(snapshots)).where(f"commence_time NOT BETWEEN {days}")
+    return outside.selectExpr("count(DISTINCT event_id)").first()[0]
+
+
 def day_coverage(
     snapshots: DataFrame, first_season: int = FIRST_SEASON, end_date: date = END_DATE
 ) -> DataFrame:
@@ -152,11 +159,7 @@ def start_history(snapshots: DataFrame, master: DataFrame) -> DataFrame:
         .where("event_id IS NOT NULL AND commence_time IS NOT NULL")
         .selectExpr("event_id", "snapshot_ts", "commence_time", "response_id", "-list_pos AS ahead")
     )
-    stored = parse_starts(master).selectExpr("event_id", "commence_time AS stored_start")
-    checked = lookup_join(entries, stored, ["event_id"]).selectExpr(
-        "* EXCEPT (stored_start)", "commence_time <=> stored_start AS matches_master"
-    )
-    sightings = keep_latest(checked, ["event_id", "snapshot_ts"], ["response_id", "ahead"])
+    sightings = keep_latest(entries, ["event_id", "snapshot_ts"], ["response_id", "ahead"])
 
     in_time = (["event_id"], "block", ["snapshot_ts"])
     blocked = with_range_blocks(sightings, "block", ["event_id", "snapshot_ts"])
@@ -167,7 +170,7 @@ def start_history(snapshots: DataFrame, master: DataFrame) -> DataFrame:
     # An entry that opens a version also goes to the version before it, to close that one.
     versions = "sequence(IF(opens AND version > 1, version - 1, version), version)"
     own = "FILTER (WHERE version = version_no)"
-    return (
+    history = (
         numbered.selectExpr("*", f"explode(CAST({versions} AS array<int>)) AS version_no")
         .groupBy("event_id", "version_no")
         .agg(
@@ -175,9 +178,12 @@ def start_history(snapshots: DataFrame, master: DataFrame) -> DataFrame:
             F.expr("min(snapshot_ts) AS valid_from"),
             F.expr("min(snapshot_ts) FILTER (WHERE version > version_no) AS valid_to"),
             F.expr(f"count(*) {own} AS snapshots"),
-            F.expr(f"bool_or(matches_master) {own} AS matches_master"),
         )
     )
+    # Both sides come straight from a shuffle, so adaptive execution can split an event of very many versions.
+    stored = parse_starts(master).selectExpr("event_id", "commence_time", "true AS stored")
+    checked = history.join(stored, ["event_id", "commence_time"], "left")
+    return checked.selectExpr(*history.columns, "stored IS NOT NULL AS matches_master")
 
 
 def _day_bounds(first_season: int, end_date: date) -> tuple[str, str]:

@@ -1,12 +1,14 @@
 """The game table: events taken through matching, locating, pricing and weather."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrun.stages.matching import match_games
-from windrun.stages.odds import LACKS_ODDS, closing_odds, price, settle, with_era
+from windrun.stages.odds import LACKS_ODDS, ODDS_HISTORY_START, closing_odds, price, settle, with_era
 from windrun.stages.venues import IS_USABLE, OPEN_AIR, ROOFED, UNUSABLE, locate
 from windrun.stages.weather import LACKS_WEATHER, add_weather, classify_wind
 
@@ -35,21 +37,36 @@ ENRICHMENT_COUNTS = {
 }
 
 
+class Rules(NamedTuple):
+    """The choices in building the game table. Each switch replaces a simple rule by a sounder one.
+
+    `nearest_start` gives each event of a double-header its own game, `circular_wind` averages directions on the
+    circle, and `require_bearing` leaves the wind unclassed where a field's bearing is unknown. Games before
+    `odds_cutoff` are archived without odds and weather.
+    """
+
+    nearest_start: bool = False
+    circular_wind: bool = False
+    require_bearing: bool = False
+    odds_cutoff: datetime = ODDS_HISTORY_START
+
+
 def locate_events(
     events: DataFrame,
     schedule: DataFrame,
     stadiums: DataFrame,
     seasons: Sequence[int] | None = None,
-    nearest_start: bool = False,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """The events with their game, its stadium, their `segment` and their `era`."""
-    matched = match_games(events, schedule, seasons, nearest_start)
-    return with_era(locate(matched, stadiums, eligible="sheet = 'Main'"))
+    matched = match_games(events, schedule, seasons, rules.nearest_start)
+    return with_era(locate(matched, stadiums, eligible="sheet = 'Main'"), rules.odds_cutoff)
 
 
-def enrich(located: DataFrame, odds: DataFrame, readings: DataFrame) -> DataFrame:
+def enrich(located: DataFrame, odds: DataFrame, readings: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The located games with weather and closing odds, settled. Store `located` first: it is read again."""
-    return price(add_weather(located, readings, IS_ENRICHED), closing_odds(located.where(IS_ENRICHED), odds))
+    weathered = add_weather(located, readings, IS_ENRICHED, rules.circular_wind, rules.require_bearing)
+    return price(weathered, closing_odds(located.where(IS_ENRICHED), odds))
 
 
 def finalize(sheet: DataFrame, stadiums: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from windrun.sources.schemas import ODDS_COLUMNS
 
 # The odds feed has no history before this moment, so earlier games are archived unpriced.
 ODDS_HISTORY_START = datetime(2023, 5, 3, 5, 30)
-ENRICHMENT_CAP = 10_000
 LACKS_ODDS = " AND ".join(f"{column} IS NULL" for column in ODDS_COLUMNS)
 
 
@@ -79,7 +78,7 @@ def retry_missing_odds(marked: DataFrame, odds: DataFrame) -> DataFrame:
     return price(missing, closing_odds(missing, odds)).withColumn("backfill", status)
 
 
-def cap_enrichment(games: DataFrame, cap: int = ENRICHMENT_CAP) -> DataFrame:
+def cap_enrichment(games: DataFrame, cap: int) -> DataFrame:
     """Keep the odds of each segment's first `cap` games only. Adds `queue_no` and `within_cap`."""
     queued = number_first_rows(games, "queue_no", ["segment"], "commence_time", "event_id", cap)
     return queued.withColumns(

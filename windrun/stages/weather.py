@@ -124,7 +124,11 @@ def readings_for(games: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def add_weather(
-    games: DataFrame, readings: DataFrame, eligible: str = "true", circular_wind: bool = False
+    games: DataFrame,
+    readings: DataFrame,
+    eligible: str = "true",
+    circular_wind: bool = False,
+    require_bearing: bool = False,
 ) -> DataFrame:
     """Give the games that meet `eligible` their slot's weather in place of any they had.
 
@@ -134,7 +138,7 @@ def add_weather(
     joined = lookup_where(bare, slot_weather(readings).drop("readings"), SLOT, eligible).drop("start_hour")
     if circular_wind:
         joined = joined.withColumn("wind_dir", F.col("circular_dir"))
-    return classify_wind(joined)
+    return classify_wind(joined, require_bearing)
 
 
 def missing_ranges(starts: DataFrame, responses: DataFrame) -> DataFrame:
