@@ -13,6 +13,7 @@ from windrun.models.features import PICK_NUMERIC
 from windrun.operators.bounded import local_table
 from windrun.plans import picks, picks_sql
 from windrun.plans.inputs import sheet_games
+from windrun.sources.tables import read_table
 from windrun.streaming.games import stream_score_upcoming
 
 
@@ -131,3 +132,44 @@ def test_walking_forward_beats_the_majority_in_every_season(spark, large_dir):
     assert [row.season for row in seasons] == [2024, 2025]
     assert seasons[1].train_games == seasons[0].train_games + seasons[0].test_games
     assert all(row.accuracy > row.baseline_accuracy and row.bets <= row.test_games for row in seasons)
+
+
+def test_tuning_refits_and_saves_the_shape_with_the_lowest_validation_error(spark, medium_dir, out):
+    trials = picks.forest_tuning(spark, medium_dir, out, max_depths=[1, 5], min_leaves=[1]).collect()
+    train = Counter(row.segment for row in picks.stratified_split(spark, medium_dir).where("split = 'train'").collect())
+    saved = forest.load_forests(spark, out)
+    assert set(saved) == set(train)
+    for segment, games in train.items():
+        shallow, deep = (trial for trial in trials if trial.segment == segment)
+        best, other = sorted((shallow, deep), key=lambda trial: trial.validation_brier)
+        assert (best.fit_games, best.validation_games) == (games - games // 5, games // 5)
+        assert deep.fit_brier < shallow.fit_brier
+        assert best.is_best and 0 < best.test_brier < 0.3 and not other.is_best and other.test_brier is None
+        assert saved[segment].shape == (best.max_depth, best.min_leaf)
+
+
+def test_tied_shapes_go_to_the_simplest_and_a_tiny_segment_is_left_out(spark, tmp_path):
+    sheet = [sheet_game(str(number), runs=2, stadium_id=1 + number // 12) for number in range(17)]
+    data_dir = write_tables(tmp_path, stadiums=[stadium(1), stadium(2, outdoor_only="No")], game_sheet=sheet)
+    trials = picks.forest_tuning(spark, data_dir, max_depths=[4, 2], min_leaves=[1, 3]).collect()
+    assert len(trials) == 4 and [trial[:5] for trial in trials if trial.is_best] == [("Main", 2, 3, 9, 2)]
+
+
+def test_the_forests_take_their_shape_and_test_share_from_the_job(spark, small_dir, out):
+    judged = picks.forest_train_evaluate(spark, small_dir, out, test_share=0.5, max_depth=2, min_leaf=1).collect()
+    assert all(abs(row.train_games - row.test_games) <= 2 for row in judged)
+    assert {each.shape for each in forest.load_forests(spark, out).values()} == {(2, 1)}
+    picks.forest_score_upcoming(spark, small_dir, out)
+    assert {"home_team", "commence_time", "total_line", "pick"} < set(spark.read.parquet(f"{out}/scored_slate").columns)
+
+
+def test_the_pick_sheet_keeps_the_slate_and_favours_over_in_a_tailwind(spark, large_dir, out):
+    sheet, slate = picks.feeds_to_pick_sheet(spark, large_dir, out), read_table(spark, large_dir, "upcoming_games")
+    assert_same_rows(sheet.select(*slate.columns).collect(), slate.collect())
+    decided = spark.read.parquet(f"{out}/game_table").where("outcome IN ('Over', 'Under')")
+    history, rows = Counter(row.segment for row in decided.select("segment").collect()), sheet.collect()
+    assert all(row.history_games == history[row.segment] and (row.pick is None) == (not row.history_games) for row in rows)
+    by_wind = dict(sheet.where("segment = 'Main'").groupBy("wind_category").avg("p_over").collect())
+    assert by_wind["Tailwind"] > by_wind["Headwind"]
+    report = run_report(out, "feeds_to_pick_sheet")
+    assert {scores["segment"] for scores in report["forests"]} == set(history) and "events_outside_window" in report

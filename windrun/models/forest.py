@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -18,19 +18,26 @@ from windrun.operators.columns import union_all
 from windrun.operators.splits import SEED
 from windrun.parallel import map_concurrently
 from windrun.sources.versions import Versions
+from windrun.workspace import shared_root
 
-# One game says little, so leaves are kept large enough for their Over share to be a probability.
-FOREST_SETTINGS = {
-    "numTrees": 100,
-    "seed": SEED,
-    "featureSubsetStrategy": "sqrt",
-    "maxDepth": 6,
-    "minInstancesPerNode": 10,
-    "cacheNodeIds": True,
-}
+FOREST_SETTINGS = {"numTrees": 100, "seed": SEED, "featureSubsetStrategy": "sqrt", "cacheNodeIds": True}
 MODEL_INPUT = ("event_id", "label", *PICK_NUMERIC, *PICK_CATEGORIES)
 
 
+class TreeShape(NamedTuple):
+    """How deep the trees may grow, up to MLlib's 30, and the fewest rows in a leaf.
+
+    One game says little, so by default leaves stay large enough for their Over share to be a probability.
+    `tuning` compares shapes on held-out games.
+    """
+
+    max_depth: int = 6
+    min_leaf: int = 10
+
+
+SHAPE = TreeShape()
+
+
 @dataclass(frozen=True)
 class Forest:
     """A trained forest with the encoding that its features were made by."""
@@ -38,6 +45,21 @@ class Forest:
     encoding: Encoding
     model: RandomForestClassificationModel
 
+    @classmethod
+    def fit(cls, rows: DataFrame, row_count: int, encoding: Encoding, shape: TreeShape) -> "Forest":
+        """Train on all the rows."""
+        # MLlib checkpoints the node ids of deep trees there.
+        shared_root(rows.sparkSession)
+        vectors = encoding.vectorize(training_layout(rows.select(*MODEL_INPUT), "event_id", row_count))
+        trees = RandomForestClassifier(maxDepth=shape.max_depth, minInstancesPerNode=shape.min_leaf, **FOREST_SETTINGS)
+        # The copy has no training summary, which holds the session and cannot be sent to tasks.
+        return cls(encoding, trees.fit(_with_two_classes(vectors)).copy())
+
+    @property
+    def shape(self) -> TreeShape:
+        """The settings that the trees were grown with."""
+        return TreeShape(self.model.getMaxDepth(), self.model.getMinInstancesPerNode())
+
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows, unchanged, with `p_over`."""
         vectors = self.encoding.vectorize(rows.selectExpr("*", "struct(*) AS _row"))
@@ -56,7 +78,9 @@ def pick_encodings(games: DataFrame, by: str, removed: Collection[str] = ()) ->
     return {group: each.without_first_levels().without(removed) for group, each in fitted.items()}
 
 
-def train_forests(games: DataFrame, by: str, removed: Collection[str] = ()) -> dict[Any, Forest]:
+def train_forests(
+    games: DataFrame, by: str, removed: Collection[str] = (), shape: TreeShape = SHAPE
+) -> dict[Any, Forest]:
     """One forest per group that has train and test rows, fitted on its train rows alone."""
     sizes = games.groupBy(by).agg(
         F.expr("count_if(split = 'train') AS train_rows"), F.expr("count(*) AS all_rows")
@@ -67,11 +91,7 @@ def train_forests(games: DataFrame, by: str, removed: Collection[str] = ()) -> d
     encodings = pick_encodings(train, by, removed)
 
     def fit(group: Any) -> Forest:
-        rows = train.where(F.col(by) == group).select(*MODEL_INPUT)
-        vectors = encodings[group].vectorize(training_layout(rows, "event_id", train_rows[group]))
-        model = RandomForestClassifier(**FOREST_SETTINGS).fit(_with_two_classes(vectors))
-        # The copy has no training summary, which holds the session and cannot be sent to tasks.
-        return Forest(encodings[group], model.copy())
+        return Forest.fit(train.where(F.col(by) == group), train_rows[group], encodings[group], shape)
 
     return map_concurrently(games.sparkSession, fit, sorted(train_rows))
 
@@ -138,9 +158,10 @@ def importance_table(spark: SparkSession, forests: Mapping[str, Forest]) -> Data
 
 
 def save_forests(spark: SparkSession, forests: Mapping[str, Forest], model_dir: str) -> None:
-    """Store the segments' forests, with features, levels and medians, in place of earlier ones."""
+    """Store the segments' forests, with settings, features, levels and medians, in place of earlier ones."""
     details = {
         segment: {"features": forest.encoding.feature_names, "encoding": asdict(forest.encoding)}
+        | forest.shape._asdict()
         for segment, forest in forests.items()
     }
     with Versions(spark, f"{model_dir}/forests").add(whole=True, details=details) as version:

@@ -24,9 +24,9 @@ def random_split(table: DataFrame, row_id: str, test_share: float, seed: int = S
 
 
 def stratified_split(
-    table: DataFrame, row_id: str, strata: Sequence[str], test_share: float, seed: int = SEED
+    table: DataFrame, row_id: str, strata: Sequence[str], test_share: float, seed: int = SEED, round_down: bool = False
 ) -> DataFrame:
-    """Add `split`, with exactly `test_share` of each stratum, rounded half up, as `test`.
+    """Add `split`, with exactly `test_share` of each stratum, rounded half up or down, as `test`.
 
     Also adds `stratum_rows` and `stratum_test_rows`. The rows with the lowest draws are the test
     rows. To find the last of them, the draws are counted in 4,096 slices and only the slice in
@@ -38,7 +38,7 @@ def stratified_split(
         "*", f"struct({draw}, {row_id}) AS _draw", f"shiftright({draw}, 52) AS _slice"
     )
     share = Fraction(str(test_share))
-    quota = f"(2 * _all * {share.numerator} + {share.denominator})"
+    quota = f"(2 * _all * {share.numerator} + {0 if round_down else share.denominator})"
     slices = cumulative_counts(drawn, strata, "_slice").selectExpr(
         "*", "_all AS stratum_rows", f"{quota} div {2 * share.denominator} AS stratum_test_rows"
     )

@@ -1,26 +1,36 @@
 """Jobs around the Over/Under forests, one per segment.
 
-`removed` names further features, numeric ones or indicators, to keep from the forests.
+`removed` names further features, numeric ones or indicators, to keep from the forests. `max_depth` and
+`min_leaf` shape the trees, and `test_share` of the games are kept from them.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import UTC, date, datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrun.models import features, forest
+from windrun.models import features, forest, tuning
 from windrun.models.encoding import Encoding, blank_encoding, fit_levels
-from windrun.models.features import PICK_CATEGORIES, PICK_NUMERIC
+from windrun.models.features import PICK_CATEGORIES, PICK_NUMERIC, PICK_TEST_SHARE
+from windrun.models.forest import SHAPE, TreeShape
 from windrun.operators import splits
+from windrun.operators.bounded import MAX_GROUPS, broadcast_bounded, collect_bounded, local_table
 from windrun.operators.columns import union_all
+from windrun.plans.chain import game_table_build
 from windrun.plans.inputs import sheet_games
 from windrun.sources.output import JobOutput
+from windrun.sources.schemas import INPUT_TABLES
 from windrun.sources.tables import read_table, read_tables
+from windrun.stages.events import FIRST_SEASON
+from windrun.stages.odds import ODDS_HISTORY_START
 from windrun.stages.venues import SEGMENTS
 from windrun.workspace import materialize
 
 PICK_COLUMNS = ("slate_row", "event_id", "segment", "p_over", "pick")
+_SLATE_COLUMNS = (*INPUT_TABLES["upcoming_games"], "stadium_name", "segment", "wind_category")
 
 
 def classifier_features(
@@ -57,12 +67,12 @@ def align_upcoming_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned.select("slate_row", "segment", *PICK_NUMERIC, "indicators", "zero_filled")
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, *, test_share: float = PICK_TEST_SHARE) -> DataFrame:
     """Choose the tenth of each segment's Overs and Unders on which the forests are tested.
 
     The draw is seeded and depends only on the event ids.
     """
-    return _split(_labelled_games(spark, data_dir)).selectExpr(
+    return _split(_labelled_games(spark, data_dir), test_share).selectExpr(
         "event_id",
         "segment",
         "label",
@@ -73,15 +83,23 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_train_evaluate(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, *, removed: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    *,
+    removed: Sequence[str] = (),
+    test_share: float = PICK_TEST_SHARE,
+    max_depth: int = SHAPE.max_depth,
+    min_leaf: int = SHAPE.min_leaf,
 ) -> DataFrame:
     """Train and save one Over/Under forest per segment, and test it on held-out games.
 
     Medians and levels are fitted on the train rows too. One row per segment, with accuracy and Brier score
     beside always picking the commoner result. The run report ranks the features.
     """
-    games = _training_games(spark, data_dir)
-    forests = _train_and_save(games, JobOutput(spark, model_dir, "forest_train_evaluate"), removed)
+    games = _training_games(_labelled_games(spark, data_dir), test_share)
+    output = JobOutput(spark, model_dir, "forest_train_evaluate")
+    forests = _train_and_save(games, output, removed, TreeShape(max_depth, min_leaf))
     return forest.evaluate_picks(forest.score_games(games, forests, "segment"), "segment").select(
         "segment",
         "train_games",
@@ -95,14 +113,74 @@ def forest_train_evaluate(
     )
 
 
-def forest_score_upcoming(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def forest_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    *,
+    max_depths: Sequence[int] = (3, 6, 12),
+    min_leaves: Sequence[int] = (1, 50),
+    test_share: float = PICK_TEST_SHARE,
+) -> DataFrame:
+    """Find each segment's best depth and leaf size, and save a forest of that shape.
+
+    One row per segment and combination, with its Brier score on the games it was fitted on and on a fifth of
+    the train games that was held out. The best is refitted on all train games, and only it meets the test games.
+    """
+    shapes = [TreeShape(*shape) for shape in dict.fromkeys(product(max_depths, min_leaves))]
+    trials, forests = tuning.tune_forests(_training_games(_labelled_games(spark, data_dir), test_share), shapes)
+    output = JobOutput(spark, model_dir, "forest_tuning")
+    forest.save_forests(spark, forests, output.folder)
+    output.report(chosen={segment: each.shape._asdict() for segment, each in forests.items()})
+    return local_table(spark, trials, tuning.TRIALS)
+
+
+def feeds_to_pick_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_season: int = FIRST_SEASON,
+    end_date: date | None = None,
+    odds_cutoff: datetime = ODDS_HISTORY_START,
+    test_share: float = PICK_TEST_SHARE,
+) -> DataFrame:
+    """Go from the feeds to a pick for every upcoming game, in one run.
+
+    Builds `game_table` through `end_date`, by default today in UTC, trains and saves the forests on its decided
+    games, and writes the slate as `pick_sheet`. `history_games` says how many games stand behind a segment's
+    picks. The run report holds each forest's test scores and the events outside the backfill's days.
+    """
+    output = JobOutput(spark, output_dir, "feeds_to_pick_sheet")
+    window = {"first_season": first_season, "end_date": end_date or datetime.now(UTC).date()}
+    built = game_table_build(spark, data_dir, output.folder, **window, odds_cutoff=odds_cutoff)
+    games = _training_games(features.labelled_games(built), test_share)
+    forests = _train_and_save(games, output)
+    judged = forest.evaluate_picks(forest.score_games(games, forests, "segment"), "segment")
+    scores = collect_bounded(judged.select("segment", "baseline_accuracy", "test_accuracy", "brier"), MAX_GROUPS, "forests")
+
+    history = broadcast_bounded(games.groupBy("segment").count(), MAX_GROUPS, "segments")
+    picks = _scored(read_table(spark, data_dir, "upcoming_games"), data_dir, forests).join(history, "segment", "left")
+    sheet = picks.selectExpr(*_SLATE_COLUMNS, "coalesce(count, 0) AS history_games", "p_over", "pick")
+    written = output.write(sheet, "pick_sheet")
+    outside = JobOutput(spark, output.folder, "game_table_build").last_report()["events_outside_window"]
+    output.report(events_outside_window=outside, forests=[row.asDict() for row in scores])
+    return written
+
+
+def forest_score_upcoming(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, *, output_dir: str | None = None
+) -> DataFrame:
     """Pick Over or Under for every upcoming game with its segment's saved forest.
 
     Gaps are filled with the saved medians, so a game's pick does not depend on the rest of the slate. Where
-    `model_dir` holds no forests yet, they are trained and saved first.
+    `model_dir` holds no forests yet, they are trained and saved first. Writes `scored_slate`, with the teams,
+    start and line beside each pick, to `output_dir` or else the model folder.
     """
     forests = saved_forests(spark, data_dir, model_dir)
-    return score_slate(read_table(spark, data_dir, "upcoming_games"), data_dir, forests)
+    scored = _scored(read_table(spark, data_dir, "upcoming_games"), data_dir, forests)
+    output = JobOutput(spark, output_dir or model_dir, "forest_score_upcoming")
+    return output.write(scored.select(*_SLATE_COLUMNS, "p_over", "pick"), "scored_slate").select(*PICK_COLUMNS)
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -113,11 +191,18 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, model_dir: st
     """
     forests = forest.load_forests(spark, model_dir) if model_dir else None
     if forests is None:
-        forests = forest.train_forests(_training_games(spark, data_dir), "segment")
+        forests = forest.train_forests(_training_games(_labelled_games(spark, data_dir)), "segment")
     return forest.importance_table(spark, forests)
 
 
-def walk_forward_forest(spark: SparkSession, data_dir: str, *, removed: Sequence[str] = ()) -> DataFrame:
+def walk_forward_forest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    removed: Sequence[str] = (),
+    max_depth: int = SHAPE.max_depth,
+    min_leaf: int = SHAPE.min_leaf,
+) -> DataFrame:
     """Test the forests without hindsight: train on past seasons and bet on the next.
 
     One row per segment and season that has earlier ones, with accuracy and the profit of staking 100 on
@@ -126,7 +211,8 @@ def walk_forward_forest(spark: SparkSession, data_dir: str, *, removed: Sequence
     columns = ("segment", "commence_time", "under_odds", *forest.MODEL_INPUT)
     games = materialize(_labelled_games(spark, data_dir).select(*columns), "labelled")
     folds = forest.walk_forward_folds(games)
-    scored = forest.score_games(folds, forest.train_forests(folds, "fold", removed), "fold")
+    forests = forest.train_forests(folds, "fold", removed, TreeShape(max_depth, min_leaf))
+    scored = forest.score_games(folds, forests, "fold")
     return forest.evaluate_picks(scored, "segment", "season").selectExpr(
         "segment",
         "season",
@@ -145,33 +231,39 @@ def saved_forests(spark: SparkSession, data_dir: str, model_dir: str | None) ->
     output = JobOutput(spark, model_dir, "forest_train_evaluate")
     forests = forest.load_forests(spark, output.folder)
     if forests is None:
-        _train_and_save(_training_games(spark, data_dir), output)
+        _train_and_save(_training_games(_labelled_games(spark, data_dir)), output)
         forests = forest.load_forests(spark, output.folder)
     return forests
 
 
 def score_slate(slate: DataFrame, data_dir: str, forests: Mapping[str, forest.Forest]) -> DataFrame:
     """The picks for a slate of upcoming games, which may be a stream."""
+    return _scored(slate, data_dir, forests).select(*PICK_COLUMNS)
+
+
+def _scored(slate: DataFrame, data_dir: str, forests: Mapping[str, forest.Forest]) -> DataFrame:
     games = features.slate_features(slate, read_table(slate.sparkSession, data_dir, "stadiums"))
-    return forest.score_games(games, forests, "segment").select(*PICK_COLUMNS)
+    return forest.score_games(games, forests, "segment")
 
 
 def _labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.labelled_games(sheet_games(spark, data_dir))
 
 
-def _split(games: DataFrame) -> DataFrame:
-    return splits.stratified_split(games, "event_id", ["segment", "label"], features.PICK_TEST_SHARE)
+def _split(games: DataFrame, test_share: float) -> DataFrame:
+    return splits.stratified_split(games, "event_id", ["segment", "label"], test_share)
 
 
-def _training_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def _training_games(labelled: DataFrame, test_share: float = PICK_TEST_SHARE) -> DataFrame:
     """The split games, stored once for the many passes of fitting and scoring."""
-    games = _split(_labelled_games(spark, data_dir))
+    games = _split(labelled, test_share)
     return materialize(games.select("segment", "split", "under_odds", *forest.MODEL_INPUT), "split")
 
 
-def _train_and_save(games: DataFrame, output: JobOutput, removed: Sequence[str] = ()) -> dict[str, forest.Forest]:
-    forests = forest.train_forests(games, "segment", removed)
+def _train_and_save(
+    games: DataFrame, output: JobOutput, removed: Sequence[str] = (), shape: TreeShape = SHAPE
+) -> dict[str, forest.Forest]:
+    forests = forest.train_forests(games, "segment", removed, shape)
     forest.save_forests(output.spark, forests, output.folder)
     output.report(importances={segment: dict(each.ranked_importances()) for segment, each in forests.items()})
     return forests

@@ -80,3 +80,7 @@ class JobOutput:
         log.info("%s: %s", self.job, self._figures)
         files.write_note(self.spark, self.path(f"{self.job}.report.json"), self._figures)
         return self._figures
+
+    def last_report(self) -> dict[str, Any]:
+        """The figures that the job last reported in this folder."""
+        return files.read_note(self.spark, self.path(f"{self.job}.report.json")) or {}
