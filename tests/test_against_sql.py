@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
+from windrun.operators import joins
 from windrun.plans import (
     audits,
     audits_sql,
@@ -32,6 +33,7 @@ from windrun.plans import (
     weather_sql,
 )
 from windrun.session import changed_settings
+from windrun.sources import versions
 from windrun.streaming import games, games_sql, lines, lines_sql
 
 STATEMENTS = {
@@ -80,6 +82,7 @@ STATEMENTS = {
     seasons.venue_season_profile: seasons_sql.VENUE_PROFILES,
     seasons.team_season_totals: seasons_sql.TEAM_TOTALS,
     markets.line_movement: markets_sql.LINE_MOVEMENT,
+    markets.bookmaker_line_history: markets_sql.LINE_HISTORY,
     markets.closing_consensus: markets_sql.CLOSING_CONSENSUS,
     markets.bookmaker_scorecard: markets_sql.BOOKMAKER_SCORECARD,
     markets.quote_rule_comparison: markets_sql.QUOTE_RULES,
@@ -89,6 +92,7 @@ STATEMENTS = {
     audits.match_nearest_start: audits_sql.NEAREST_MATCHES,
     audits.score_reconciliation: audits_sql.SCORE_FINDINGS,
     audits.empty_column_audit: audits_sql.COLUMN_FILL,
+    audits.duplicate_members_side_by_side: audits_sql.DUPLICATE_MEMBER_VALUES,
     audits.duplicate_pairs_side_by_side: audits_sql.DUPLICATE_PAIR_VALUES,
     picks.classifier_features: picks_sql.CLASSIFIER_FEATURES,
     picks.align_upcoming_features: picks_sql.ALIGNED_FEATURES,
@@ -106,11 +110,15 @@ STATEMENTS = {
 }
 
 # The sample tables are small. The second choice makes the jobs take the paths meant for large ones:
-# salted joins instead of broadcasts, and windows over many blocks.
+# joins with many salts instead of broadcasts, no thinning, windows over many blocks and stored tables in buckets.
 PLANNING = {
     "small": {},
     "large": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
 }
+LIMITS = {
+    "small": [],
+    "large": [(joins, "ROWS_PER_SALT", 20), (joins, "MAX_BROADCAST_KEYS", 1), (versions, "ROWS_PER_BUCKET", 500)],
+}
 
 
 @pytest.fixture(scope="module", params=PLANNING)
@@ -122,7 +130,10 @@ def comparisons(request, spark, mixed_dir):
 
     tests = [test.callspec.params for test in request.session.items if test.module is request.module]
     selected = [test["job"] for test in tests if test["comparisons"] == request.param]
-    with changed_settings(spark, PLANNING[request.param]), ThreadPoolExecutor(4) as pool:
+    planning = changed_settings(spark, PLANNING[request.param])
+    with planning, pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        for limit in LIMITS[request.param]:
+            patch.setattr(*limit)
         yield {job: pool.submit(compare, job) for job in selected}
         pool.shutdown(cancel_futures=True)
 
