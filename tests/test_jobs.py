@@ -187,7 +187,10 @@ GOOD_BODY = json.dumps(box_body(1, 1))
 TRICKY_BODIES = [
     '{"teams":{"home":{"teamStats":{"batting":{"runs":5,}}}}}',
     '{"teams":{},"gameInfo":{"attendance":"1",}}',
-    *(f'{{"teams":{{"home":{{"teamStats":{{"batting":{{"runs":{value}}}}}}}}}}}' for value in ("''", "05", "NaN", '"\t"', "[1,]")),
+    *(
+        f'{{"teams":{{"home":{{"teamStats":{{"batting":{{"runs":{value}}}}}}}}}}}'
+        for value in ("''", "05", "NaN", '"\t"', "[1,]")
+    ),
     *(GOOD_BODY + tail for tail in (',"x":1', ",1", "}", '],"x":[1', GOOD_BODY, " \n")),
     '{"teams":{},"teams":{},"gameInfo":7}',
     f"[{GOOD_BODY}]",
@@ -207,10 +210,14 @@ def test_only_well_formed_box_scores_replace_an_earlier_one(spark, tmp_path, out
     numbers = range(len(TRICKY_BODIES))
     responses = [boxscore(number, 100 + number, box_body(5, 3)) for number in numbers]
     responses += [boxscore(50 + number, 100 + number, TRICKY_BODIES[number]) for number in numbers]
-    data_dir = write_tables(tmp_path, boxscores=responses, schedule_games=[listing(number, START) for number in numbers])
+    data_dir = write_tables(
+        tmp_path, boxscores=responses, schedule_games=[listing(number, START) for number in numbers]
+    )
     winners = [number + 50 * is_usable(TRICKY_BODIES[number]) for number in numbers]
     results = [job(spark, data_dir, out) for job in (ingest.boxscore_ingest, stream_final_boxscores)]
-    quarantines = spark.read.parquet(f"{out}/game_boxscores_quarantine"), stored_rows(spark, f"{out}/live_boxscores_quarantine")
+    quarantines = spark.read.parquet(f"{out}/game_boxscores_quarantine"), stored_rows(
+        spark, f"{out}/live_boxscores_quarantine"
+    )
     for result, quarantine in zip(results, quarantines):
         assert [row.response_id for row in result.orderBy("game_pk").collect()] == winners
         assert {row.response_id for row in quarantine.collect()} == {50 + winner for winner in winners if winner < 50}
@@ -252,6 +259,13 @@ def test_unreadable_lines_are_set_aside(spark, tmp_path, out):
     assert [row.event_id for row in steps.event_backfill(spark, str(tmp_path)).collect()] == ["a"]
 
 
+def test_a_feed_of_nothing_but_unreadable_lines_is_still_reported(spark, tmp_path, out):
+    # The error pages are made up for this test.
+    (tmp_path / "day.jsonl").write_text("<html>\n<html>\n")
+    assert ingest.schedule_feed_ingest(spark, str(tmp_path), out, landing_dir=str(tmp_path / "day.jsonl")).isEmpty()
+    assert run_report(out, "schedule_feed_ingest") == {"rows": 0, "unreadable_lines": 2}
+
+
 def test_schedule_filters_choose_the_listings(spark, tmp_path, out):
     rows = [listing(1, START), listing(2, START, stadium_id=2), listing(3, START, score=(1, None)), listing(4, "2023")]
     data_dir = write_tables(tmp_path, schedule_games=rows)

@@ -4,9 +4,10 @@ The three `*_feed_ingest` jobs read JSON Lines from `landing_dir`. Without one t
 data folder's stored feed in that form.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.parallel import run_concurrently
@@ -38,7 +39,7 @@ def event_feed_ingest(
     """
     output = JobOutput(spark, output_dir, "event_feed_ingest")
     feed = _landed_feed(output, data_dir, "event_snapshots", landing_dir)
-    return _write_parsed(output, feed, events.typed_entries(feed.rows), "event_entries")
+    return _write_parsed(output, feed, events.typed_entries, "event_entries")
 
 
 def odds_feed_ingest(
@@ -53,7 +54,7 @@ def odds_feed_ingest(
     """
     output = JobOutput(spark, output_dir, "odds_feed_ingest")
     feed = _landed_feed(output, data_dir, "odds_snapshots", landing_dir)
-    return _write_parsed(output, feed, odds.outcomes_table(feed.rows), "odds_outcomes")
+    return _write_parsed(output, feed, odds.outcomes_table, "odds_outcomes")
 
 
 def schedule_feed_ingest(
@@ -73,9 +74,12 @@ def schedule_feed_ingest(
     """
     output = JobOutput(spark, output_dir, "schedule_feed_ingest")
     feed = _landed_feed(output, data_dir, "schedule_games", landing_dir)
-    listings = schedule.filter_schedule(feed.rows, schedule.REGULAR_SEASON, seasons, stadium_ids, scored_only)
-    # The folders go by a copy of the season, because a folder name cannot hold every text as it is.
-    results = schedule.results_table(listings).selectExpr("*", "try_cast(season AS smallint) AS season_year")
+
+    def results(rows: DataFrame) -> DataFrame:
+        listings = schedule.filter_schedule(rows, schedule.REGULAR_SEASON, seasons, stadium_ids, scored_only)
+        # The folders go by a copy of the season, because a folder name cannot hold every text as it is.
+        return schedule.results_table(listings).selectExpr("*", "try_cast(season AS smallint) AS season_year")
+
     return _write_parsed(output, feed, results, "schedule_results", ["season_year"]).drop("season_year")
 
 
@@ -132,7 +136,7 @@ def weather_readings_upsert(
 def readings_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored readings. The highest response wins, in whatever order batches are loaded."""
     path = f"{output_dir}/weather_readings"
-    return KeyedTable(spark, path, READINGS_TABLE, weather.READING, order=["response_id"])
+    return KeyedTable(spark, path, READINGS_TABLE, weather.READING, order=["response_id"], lookup_key="reading_ts")
 
 
 def local_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,11 +194,22 @@ def _landed_feed(output: JobOutput, data_dir: str, name: str, landing_dir: str |
 
 
 def _write_parsed(
-    output: JobOutput, feed: LandedFeed, table: DataFrame, name: str, partition_by: Sequence[str] = ()
+    output: JobOutput,
+    feed: LandedFeed,
+    make_table: Callable[[DataFrame], DataFrame],
+    name: str,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write a table made from the feed, and the feed's unreadable lines, parsing the lines once."""
-    with cached(feed.parsed):
-        written = output.write(output.measure(table, rows="count(*)"), name, partition_by)
-        output.write(output.measure(feed.unreadable, unreadable_lines="count(*)"), f"{name}_unreadable")
+    """Write a table made from the feed's rows, and its unreadable lines.
+
+    Those are counted on the way, so the lines are read a second time only if there are any.
+    """
+    faults = Observation()
+    watched = replace(feed, parsed=feed.parsed.observe(faults, F.expr("count(line) AS lines")))
+    written = output.write(output.measure(make_table(watched.rows), rows="count(*)"), name, partition_by)
+    # Spark drops the parts of a plan that turn out empty, and their observations with them.
+    all_readable = output.report()["rows"] and not faults.get["lines"]
+    unreadable = feed.unreadable.limit(0) if all_readable else feed.unreadable
+    output.write(output.measure(unreadable, unreadable_lines="count(*)"), f"{name}_unreadable")
     output.report()
     return written
