@@ -112,16 +112,17 @@ def _apply_new_responses(output: JobOutput, feeds: Feeds, table: KeyedTable, bas
     table.upsert(rows, "segment IS NULL", progress=progress, seasons=seasons, basis=basis)
 
 
-def _build_rows(feeds: Feeds, parsed_events: DataFrame, seasons: list[int], readings: DataFrame) -> DataFrame:
+def _build_rows(feeds: Feeds, parsed_events: DataFrame, seasons: list[int], readings: KeyedTable) -> DataFrame:
     located = materialize(feeds.locate(parsed_events, seasons), "located")
-    return games.enrich(located, feeds.odds_snapshots, weather.thin_to_games(readings, located), feeds.rules)
+    needed = readings.read(matching=materialize(weather.game_hours(located).distinct(), "game-hours"))
+    return games.enrich(located, feeds.odds_snapshots, needed, feeds.rules)
 
 
-def _merge_weather(output: JobOutput, arrived: Feeds) -> DataFrame:
+def _merge_weather(output: JobOutput, arrived: Feeds) -> KeyedTable:
     """All readings so far. They are stored, so that no weather response is read by a later run."""
     readings = readings_table(output.spark, output.path("refresh_state"))
     readings.upsert(weather.latest_readings(weather.hourly_entries(arrived.weather_hourly)))
-    return readings.read()
+    return readings
 
 
 def _landed(feeds: Feeds, comparison: str, progress: Progress) -> Feeds:

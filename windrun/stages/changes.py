@@ -52,8 +52,8 @@ def odds_history_of(affected: DataFrame, odds: DataFrame) -> DataFrame:
 
     A scan of two columns finds that moment. The bookmaker lists in all older files are then skipped.
     """
-    first_landed = odds.groupBy("event_id").agg(F.expr("min(landed_at) AS landed_at"))
-    (since,) = first_landed.join(affected, "event_id", "left_semi").selectExpr("min(landed_at)").first()
+    own = lookup_join(odds.select("event_id", "landed_at"), affected, ["event_id"], "left_semi")
+    (since,) = own.selectExpr("min(landed_at)").first()
     return odds.limit(0) if since is None else odds.where(f"landed_at >= {time_literal(since)}")
 
 

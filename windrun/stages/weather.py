@@ -113,14 +113,14 @@ def classify_wind(games: DataFrame, require_bearing: bool = False) -> DataFrame:
     )
 
 
-def thin_to_games(entries: DataFrame, games: DataFrame) -> DataFrame:
-    """At least those entries or readings that the games' weather is made from."""
-    return thin_out(entries, needed_hours(with_start_hour(games, "commence_time")).select(*READING))
+def game_hours(games: DataFrame) -> DataFrame:
+    """The stadiums and hours that the games' weather is made from, once per game."""
+    return needed_hours(with_start_hour(games, "commence_time")).select(*READING)
 
 
 def readings_for(games: DataFrame, entries: DataFrame) -> DataFrame:
     """At least those readings that the games need, without merging all other hours as well."""
-    return latest_readings(thin_to_games(entries, games))
+    return latest_readings(thin_out(entries, game_hours(games)))
 
 
 def add_weather(
