@@ -113,9 +113,13 @@ def test_only_possible_answers_enter_the_as_of_timeline(spark, configure, monkey
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     timelines = []
     monkeypatch.setattr(
-        joins, "with_range_blocks", lambda table, *rest: timelines.append(table) or ordering.with_range_blocks(table, *rest)
+        joins, "with_range_blocks", lambda table, *rest: timelines.append(table) or ordering.with_range_blocks(
+            table, *rest
+        )
+    )
+    offers = spark.range(0, 90_000, 1, 6).selectExpr(
+        "IF(id % 3 = 0, -1, id % 1000) AS key", "id AS offered", "0 AS tie"
     )
-    offers = spark.range(0, 90_000, 1, 6).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id AS offered", "0 AS tie")
     asked = local_table(spark, [(-1, 60_001), (-1, 60_007), (7, 5000)], "key bigint, asked bigint")
     found = joins.as_of_join(asked, offers, ["key"], "asked", "offered", "tie")
     assert sorted(row.offered for row in found.collect()) == [4007, 60_000, 60_006]

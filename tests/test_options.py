@@ -33,7 +33,9 @@ def feeds(spark, tmp_path):
         tmp_path,
         event_master=[event("late", NIGHT), event("unknown", NIGHT, "Elks", "Newts")],
         event_snapshots=[event_snapshot(1, "2026-06-01", event("future", "2026-06-01T19:00:00Z"))],
-        schedule_games=[listing(1, NOON), listing(2, NIGHT, score=(1, 0)), listing(3, NIGHT, "Elks", "Newts", stadium_id=2)],
+        schedule_games=[
+            listing(1, NOON), listing(2, NIGHT, score=(1, 0)), listing(3, NIGHT, "Elks", "Newts", stadium_id=2)
+        ],
         stadiums=[stadium(1), stadium(2, compass_bearing=None)],
         odds_snapshots=[odds_snapshot(1, "late", "2024-06-01", 7.5)],
         weather_hourly=[wind, wind | {"response_id": 2, "stadium_id": 2}],
@@ -50,11 +52,15 @@ def test_the_sounder_rules_reach_the_game_table(spark, feeds, out, job):
             job(spark, feeds, out)
     else:
         rebuilt = job(spark, feeds, out, end_date=date(2026, 12, 31)).select("event_id", "total_runs", "wind_category")
-        assert_same_rows(rebuilt.collect(), [("late", 8, "Tailwind"), ("unknown", 8, "Crosswind"), ("future", None, None)])
+        assert_same_rows(
+            rebuilt.collect(), [("late", 8, "Tailwind"), ("unknown", 8, "Crosswind"), ("future", None, None)]
+        )
 
 
 def test_the_sensitivity_report_shows_what_each_rule_changes(spark, feeds):
-    report = chain.wind_report_sensitivity(spark, feeds).select("rule_set", "wind_category", "diff_mean", "changed_games")
+    report = chain.wind_report_sensitivity(spark, feeds).select(
+        "rule_set", "wind_category", "diff_mean", "changed_games"
+    )
     unknown = [(name, "Crosswind", None, 0) for name in ("standard", "nearest_start", "circular_wind")]
     late = [
         ("standard", "Tailwind", 0.5, 0),
@@ -70,7 +76,9 @@ def test_each_rule_set_equals_a_run_of_the_chain_with_those_options(spark, mixed
     def own_run(name):
         return chain.feeds_to_wind_report(spark, mixed_dir, **chain.RULE_SETS[name]._asdict()).collect()
 
-    expected = [(name, *row) for name, rows in map_concurrently(spark, own_run, chain.RULE_SETS).items() for row in rows]
+    expected = [
+        (name, *row) for name, rows in map_concurrently(spark, own_run, chain.RULE_SETS).items() for row in rows
+    ]
     assert_same_rows(chain.wind_report_sensitivity(spark, mixed_dir).drop("changed_games").collect(), expected)
 
 
@@ -86,8 +94,12 @@ def test_the_reports_take_their_thresholds(spark, tmp_path):
     expected = {"Q1": 2, "Q2": 2, "Headwind_Weak": 3, "Headwind_Strong": 1}
     singly = [
         *weather.stats_by_temp_quartile(spark, data_dir, temp_bins=2).select("temp_quartile", "diff_count").collect(),
-        *weather.stats_by_wind_strength(spark, data_dir, strong_wind_mph=3).select("wind_strength", "diff_count").collect(),
+        *weather.stats_by_wind_strength(
+            spark, data_dir, strong_wind_mph=3
+        ).select("wind_strength", "diff_count").collect(),
     ]
-    bundle = weather.weather_report_bundle(spark, data_dir, temp_bins=2, strong_wind_mph=3).where("measure = 'diff_count'")
+    bundle = weather.weather_report_bundle(
+        spark, data_dir, temp_bins=2, strong_wind_mph=3
+    ).where("measure = 'diff_count'")
     assert dict(singly) == expected
     assert expected.items() <= dict(bundle.select("group_label", "measure_value").collect()).items()

@@ -168,7 +168,9 @@ def test_the_pick_sheet_keeps_the_slate_and_favours_over_in_a_tailwind(spark, la
     assert_same_rows(sheet.select(*slate.columns).collect(), slate.collect())
     decided = spark.read.parquet(f"{out}/game_table").where("outcome IN ('Over', 'Under')")
     history, rows = Counter(row.segment for row in decided.select("segment").collect()), sheet.collect()
-    assert all(row.history_games == history[row.segment] and (row.pick is None) == (not row.history_games) for row in rows)
+    assert all(
+        row.history_games == history[row.segment] and (row.pick is None) == (not row.history_games) for row in rows
+    )
     by_wind = dict(sheet.where("segment = 'Main'").groupBy("wind_category").avg("p_over").collect())
     assert by_wind["Tailwind"] > by_wind["Headwind"]
     report = run_report(out, "feeds_to_pick_sheet")

@@ -80,7 +80,10 @@ def test_box_scores_are_parsed_once(spark, small_dir, plan_of):
 
 @pytest.mark.parametrize(
     "job, table, lists",
-    [(markets.line_movement, "odds_snapshots", "bookmakers"), (audits.event_start_history, "event_snapshots", "event_list")],
+    [
+        (markets.line_movement, "odds_snapshots", "bookmakers"),
+        (audits.event_start_history, "event_snapshots", "event_list"),
+    ],
 )
 def test_a_feeds_lists_are_scanned_once(spark, small_dir, plan_of, job, table, lists):
     assert sum(lists in scan for scan in scans_of(plan_of(job(spark, small_dir)), table)) == 1
@@ -94,12 +97,16 @@ def test_an_export_of_one_stadium_parses_only_its_own_box_scores(spark, tmp_path
         boxscores=[boxscore(park, 100 + park, box_body(5, 3)) for park in (1, 2)],
     )
     parse, parsed = boxscores.parse_responses, []
-    monkeypatch.setattr(boxscores, "parse_responses", lambda responses, *rest: parsed.append(responses) or parse(responses, *rest))
+    monkeypatch.setattr(
+        boxscores, "parse_responses", lambda responses, *rest: parsed.append(responses) or parse(responses, *rest)
+    )
     seasons.venue_season_export(spark, data_dir, stadium_id=2)
     assert [row.game_pk for responses in parsed for row in responses.collect()] == [102]
 
 
-@pytest.mark.parametrize("job", [runs.regression_feature_split, runs.normalized_game_table], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [runs.regression_feature_split, runs.normalized_game_table], ids=lambda job: job.__name__
+)
 def test_a_feature_job_reads_the_sheet_at_most_four_times(spark, medium_dir, monkeypatch, job):
     games, rows_read = inputs.sheet_games(spark, medium_dir), spark.sparkContext.accumulator(0)
 

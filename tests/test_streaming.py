@@ -9,7 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_rows import odd_tables
-from tests.tables import box_body, boxscore, deliver, listing, odds_snapshot, stored_rows, weather_response, write_tables
+from tests.tables import (
+    box_body,
+    boxscore,
+    deliver,
+    listing,
+    odds_snapshot,
+    stored_rows,
+    weather_response,
+    write_tables,
+)
 from windrun.sources import files
 from windrun.streaming import games, games_sql, lines, lines_sql
 

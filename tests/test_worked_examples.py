@@ -73,7 +73,9 @@ def test_a_bookmakers_history_parts_moves_from_withdrawals(run):
 
 
 def test_the_consensus_and_the_scorecard_use_each_bookmakers_closing_quote(run):
-    closing = [quote("b", 8.0, 2.0, 1.6), quote("a", 8.0, 2.0, 1.25), quote("c", 9.5), quote("d", 9.5), quote("e", 7.0, 1.0)]
+    closing = [
+        quote("b", 8.0, 2.0, 1.6), quote("a", 8.0, 2.0, 1.25), quote("c", 9.5), quote("d", 9.5), quote("e", 7.0, 1.0)
+    ]
     tables = {
         "event_master": [event("e", START)],
         "odds_snapshots": [books_at(1, quote("old", 3.0)), books_at(2, *closing), books_at(20, quote("live", 4.0))],
@@ -86,10 +88,19 @@ def test_the_consensus_and_the_scorecard_use_each_bookmakers_closing_quote(run):
 
 
 def test_following_the_wind_wins_pushes_and_draws_down(run):
-    played = [(1, 9, 180.0, 11.0), (1, 9, 180.0, 10.0), (2, 8, 0.0, 11.0), (2, 9, 0.0, 11.0), (3, 2, 90.0, 30.0), (4, 2, 310.0, 11.0)]
+    played = [
+        (1, 9, 180.0, 11.0),
+        (1, 9, 180.0, 10.0),
+        (2, 8, 0.0, 11.0),
+        (2, 9, 0.0, 11.0),
+        (3, 2, 90.0, 30.0),
+        (4, 2, 310.0, 11.0),
+    ]
     prices = {"over_odds": 1.8, "under_odds": 1.5}
     sheet = [
-        sheet_game(str(number), runs, 8.0, commence_time=at(f"2024-06-0{day}"), wind_dir=angle, wind_speed_mph=speed, **prices)
+        sheet_game(
+            str(number), runs, 8.0, commence_time=at(f"2024-06-0{day}"), wind_dir=angle, wind_speed_mph=speed, **prices
+        )
         for number, (day, runs, angle, speed) in enumerate(played)
     ]
     days = run(markets.wind_strategy_backtest, game_sheet=sheet).where("strategy = 'follow_wind'").collect()
@@ -104,7 +115,12 @@ def test_ingested_odds_keep_positions_and_convert_american_prices(run):
     outcomes = run(ingest.odds_feed_ingest, odds_snapshots=odds)
     assert_same_rows(
         outcomes.select("response_id", "book_pos", "market_pos", "outcome_pos", "side", "decimal_price").collect(),
-        [(1, 1, 1, 0, "Over", 1.62), (1, 1, 1, 1, "Under", 2.2), (1, 1, 1, 2, "Draw", None), (2, -1, -1, -1, None, None)],
+        [
+            (1, 1, 1, 0, "Over", 1.62),
+            (1, 1, 1, 1, "Under", 2.2),
+            (1, 1, 1, 2, "Draw", None),
+            (2, -1, -1, -1, None, None),
+        ],
     )
 
 
@@ -112,9 +128,15 @@ def test_a_game_that_cannot_be_priced_by_its_start_names_the_first_reason(run):
     later, last = f"{DAY}T20:00:00Z", f"{DAY}T21:00:00Z"
     priced = run(
         listings.odds_by_start_time,
-        schedule_games=[listing(1, START), listing(2, START, game_pk=None), listing(3, "TBD"), listing(4, last), listing(5, later)],
-        event_snapshots=[event_snapshot(1, DAY, event("e", START, "Elks"), event("second", START), event("bare", later))],
-        odds_snapshots=[books_at(1, book("a", ("Over", -110.0, 8.5)), odds_format="american"), odds_snapshot(2, "bare", DAY, 7.0)],
+        schedule_games=[
+            listing(1, START), listing(2, START, game_pk=None), listing(3, "TBD"), listing(4, last), listing(5, later)
+        ],
+        event_snapshots=[
+            event_snapshot(1, DAY, event("e", START, "Elks"), event("second", START), event("bare", later))
+        ],
+        odds_snapshots=[
+            books_at(1, book("a", ("Over", -110.0, 8.5)), odds_format="american"), odds_snapshot(2, "bare", DAY, 7.0)
+        ],
     )
     expected = [
         (1, 101, "e", 8.5, 1.91, None),
@@ -132,7 +154,9 @@ def test_a_days_snapshot_is_missing_fresh_stale_or_failed(run):
     window = {"first_season": 2024, "end_date": at("2024-06-05").date()}
     days = run(audits.snapshot_day_coverage, window, event_snapshots=[listed, failed]).orderBy("utc_day").collect()
     assert len(days) == 157
-    assert [day[2:] for day in days[-5:]] == [(None, "none", 0), (1, "fresh", 2), (1, "stale", 1), (2, "failed", 0), (2, "stale", 0)]
+    assert [day[2:] for day in days[-5:]] == [
+        (None, "none", 0), (1, "fresh", 2), (1, "stale", 1), (2, "failed", 0), (2, "stale", 0)
+    ]
 
 
 def test_a_start_that_moves_and_returns_has_three_versions(run):
@@ -154,21 +178,35 @@ def test_the_nearest_start_gives_a_double_header_its_own_games(run):
         event_master=[*events, event("other", START, "Elks")],
         schedule_games=[listing(1, f"{hour(12)}:00Z"), listing(2, f"{hour(20)}:00Z", "VOLES", "owls!", (1, 1))],
     )
-    expected = [("early", 2, 1, 101, 8, 3600, False), ("between", 2, 1, 101, 8, -14400, False), ("late", 2, 2, 102, 2, -3600, True)]
+    expected = [
+        ("early", 2, 1, 101, 8, 3600, False),
+        ("between", 2, 1, 101, 8, -14400, False),
+        ("late", 2, 2, 102, 2, -3600, True),
+    ]
     assert_same_rows(matched.collect(), [*expected, ("other", 0, *[None] * 5)])
 
 
 def test_scores_agree_disagree_or_are_incomplete(run):
     boxes = [boxscore(1, 101, box_body(5, 3)), boxscore(2, 102, box_body(4, None)), boxscore(3, 103, box_body(5, None))]
-    found = run(audits.score_reconciliation, schedule_games=[listing(number, START) for number in range(1, 5)], boxscores=boxes)
-    assert [row.finding for row in found.orderBy("listing_id").collect()] == ["agreed", "mismatch", "incomplete", "incomplete"]
+    found = run(
+        audits.score_reconciliation, schedule_games=[listing(number, START) for number in range(1, 5)], boxscores=boxes
+    )
+    assert [
+        row.finding for row in found.orderBy("listing_id").collect()
+    ] == ["agreed", "mismatch", "incomplete", "incomplete"]
 
 
 def test_a_column_audit_counts_nan_as_empty_and_empty_text_as_filled(run):
-    sheet = [sheet_game("a", temp_f=0.0, sportbook=""), sheet_game("b", temp_f=-0.0, dew_point=np.nan), sheet_game("c", stadium_id=9)]
+    sheet = [
+        sheet_game("a", temp_f=0.0, sportbook=""),
+        sheet_game("b", temp_f=-0.0, dew_point=np.nan),
+        sheet_game("c", stadium_id=9),
+    ]
     found = {row[:2]: row[2:] for row in run(audits.empty_column_audit, game_sheet=sheet).collect()}
     assert len(found) == 28 and found[9, "compass_bearing"] == (1, 0, 0, True)
-    assert [found[1, name] for name in ("temp_f", "sportbook", "dew_point")] == [(2, 2, 1, False), (2, 1, 1, False), (2, 0, 0, True)]
+    assert [
+        found[1, name] for name in ("temp_f", "sportbook", "dew_point")
+    ] == [(2, 2, 1, False), (2, 1, 1, False), (2, 0, 0, True)]
 
 
 def test_the_stage_audit_accounts_for_every_event(run):
@@ -190,7 +228,9 @@ def test_the_stage_audit_accounts_for_every_event(run):
 def test_duplicates_are_laid_out_by_pair_and_by_member(run):
     sheet = [sheet_game(name, temp_f=70.0) for name in "cab"] + [sheet_game("other", temp_f=71.0)]
     values = [1.0, 6.0, 5.0, 70.0, *[None] * 8, 0.5]
-    for job, pairs in ((audits.duplicate_pairs_side_by_side, ["ab", "ac", "bc"]), (audits.duplicate_members_side_by_side, ["ab", "ac"])):
+    for job, pairs in (
+        (audits.duplicate_pairs_side_by_side, ["ab", "ac", "bc"]), (audits.duplicate_members_side_by_side, ["ab", "ac"])
+    ):
         expected = [(*pair, number, value, value) for pair in pairs for number, value in enumerate(values, 1)]
         assert_same_rows(run(job, game_sheet=sheet).drop("feature").collect(), expected)
 
@@ -202,7 +242,9 @@ def test_missing_hours_form_ranges_across_midnight(run):
         schedule_games=[listing(1, f"{DAY}T19:30:00Z"), listing(2, f"{DAY}T22:05:00Z")],
         weather_hourly=[weather_response(1, [hour(20), hour(21)], **usable)],
     )
-    assert_same_rows(ranges.collect(), [(1, at(hour(19)), at(hour(19)), 1, 1), (1, at(hour(21)), at("2024-06-02"), 4, 2)])
+    assert_same_rows(
+        ranges.collect(), [(1, at(hour(19)), at(hour(19)), 1, 1), (1, at(hour(21)), at("2024-06-02"), 4, 2)]
+    )
 
 
 def test_correlations_and_outcome_statistics_equal_pandas(run):
@@ -214,7 +256,9 @@ def test_correlations_and_outcome_statistics_equal_pandas(run):
     games = games[games.differential != 0]
 
     matrix = games[CORRELATED].corr().stack()
-    assert_same_rows(run(weather.correlation_matrix, game_sheet=sheet).collect(), [("Main", *pair, r) for pair, r in matrix.items()])
+    assert_same_rows(
+        run(weather.correlation_matrix, game_sheet=sheet).collect(), [("Main", *pair, r) for pair, r in matrix.items()]
+    )
     measures = {name: ["mean", "std"] for name in ("temp_f", "wind_speed_mph", "precipitation")}
     by_outcome = games.groupby("binary_outcome").agg({"differential": ["count", "mean", "std"], **measures})
     assert_same_rows(run(weather.stats_by_outcome).drop("segment").collect(), by_outcome.itertuples())
@@ -243,9 +287,13 @@ def test_a_season_is_summed_up_for_its_venue_and_its_teams(run):
     body = {"teams": {"home": side(5, 2, "9.0"), "away": side(3, 1, "8.2")}, "gameInfo": {"attendance": "31,204"}}
     unplayed = listing(3, START, game_status={"status_code": "D"}, linescore=None, day_night="Day")
     tables = {
-        "schedule_games": [listing(1, START, day_night="day"), listing(2, START, score=(0, 4), day_night="night"), unplayed],
+        "schedule_games": [
+            listing(1, START, day_night="day"), listing(2, START, score=(0, 4), day_night="night"), unplayed
+        ],
         "boxscores": [boxscore(1, 101, body), boxscore(2, 102, box_body(0, 4)), boxscore(3, 103, body)],
-        "venue_feed": [{"entry_id": 1, "stadium_id": 1, "venue_name": "Old"}, {"entry_id": 2, "stadium_id": 1, "venue_name": "New"}],
+        "venue_feed": [
+            {"entry_id": 1, "stadium_id": 1, "venue_name": "Old"}, {"entry_id": 2, "stadium_id": 1, "venue_name": "New"}
+        ],
     }
     summary = run(seasons.season_summary, **tables).orderBy("metric_no").collect()
     assert [row.metric_value for row in summary] == [3, 1, 1, 31_204, 12, 4, 3, None, 1, 1]
@@ -262,7 +310,9 @@ def test_upcoming_games_get_only_indicators_that_training_has(run):
     slate = [{"slate_row": row, "sportbook": name, **wind} for row, name in enumerate(["first", "second", "unseen"])]
     aligned = run(picks.align_upcoming_features, game_sheet=sheet, upcoming_games=slate).orderBy("slate_row").collect()
     assert [row.indicators for row in aligned] == [[], ["sportbook_second"], []]
-    assert {(row.latitude, row.temp_f, row.wind_head, row.wind_cross, row.zero_filled) for row in aligned} == {(40, 0, 0, 10, 8)}
+    assert {
+        (row.latitude, row.temp_f, row.wind_head, row.wind_cross, row.zero_filled) for row in aligned
+    } == {(40, 0, 0, 10, 8)}
 
 
 def test_the_baseline_forecasts_a_stadiums_mean_of_earlier_years(run):

@@ -39,7 +39,8 @@ def bookmaker_lines(quotes: str) -> Column:
     """From `complete_quotes`, a map of each named bookmaker to the line of its first quote, if that has one."""
     first = f"array_position({quotes}.sportbook, quote.sportbook) = place + 1"
     lined = f"filter({quotes}, (quote, place) -> {first} AND quote.total_line IS NOT NULL)"
-    return F.expr(f"coalesce(map_from_entries(transform({lined}, quote -> (quote.sportbook, quote.total_line))), map())")
+    entries = f"transform({lined}, quote -> (quote.sportbook, quote.total_line))"
+    return F.expr(f"coalesce(map_from_entries({entries}), map())")
 
 
 def quoting_bookmakers(bookmakers: str) -> Column:

@@ -81,7 +81,8 @@ def _solve_stadiums(cells: DataFrame, penalty: float) -> DataFrame:
         .drop("team")
     )
     shares = (F.expr("sum(size * excess / weight) AS excess"), F.expr("sum(size / weight * size) AS diagonal"))
-    taken = teams.selectExpr("inline(visits)", "weight", "excess").groupBy("place").agg(*shares).toArrow().sort_by("place")
+    visits = teams.selectExpr("inline(visits)", "weight", "excess")
+    taken = visits.groupBy("place").agg(*shares).toArrow().sort_by("place")
     weights = np.array([row.size + penalty for row in totals])
     effects = conjugate_gradients(
         lambda vector: weights * vector - _through_teams(teams, vector),

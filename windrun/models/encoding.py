@@ -85,7 +85,8 @@ class Encoding:
         labels = self._stored_labels()
         names = f"CAST(array({', '.join(map(_text, self.indicator_names))}) AS array<string>)"
         flags = f"CAST(array({listed(labels)}) AS array<int>)"
-        return F.expr(f"array_compact(zip_with({names}, {flags}, (name, flag) -> IF(flag = 1, name, NULL))) AS indicators")
+        named = f"zip_with({names}, {flags}, (name, flag) -> IF(flag = 1, name, NULL))"
+        return F.expr(f"array_compact({named}) AS indicators")
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """`apply`, and add the vector `features` in the order of `feature_names`."""

@@ -52,14 +52,16 @@ def tune_forests(games: DataFrame, shapes: Sequence[TreeShape]) -> tuple[list[Tr
 
     def attempt(choice: tuple[str, TreeShape]) -> Trial:
         segment, shape = choice
-        forest = Forest.fit(rows_of(segment, "fit"), counts[segment].fit, fit_encodings[segment], shape)
+        count = counts[segment]
+        forest = Forest.fit(rows_of(segment, "fit"), count.fit, fit_encodings[segment], shape)
         scores = _brier_scores(forest, rows_of(segment, "fit", "validation"))
-        return Trial(segment, *shape, counts[segment].fit, counts[segment].validation, scores["fit"], scores["validation"])
+        return Trial(segment, *shape, count.fit, count.validation, scores["fit"], scores["validation"])
 
     trials = map_concurrently(spark, attempt, [(segment, shape) for segment in sorted(counts) for shape in shapes])
 
     def refit(segment: str) -> Forest:
-        best = min(shapes, key=lambda shape: (trials[segment, shape].validation_brier, shape.max_depth, -shape.min_leaf))
+        simplest_first = sorted(shapes, key=lambda shape: (shape.max_depth, -shape.min_leaf))
+        best = min(simplest_first, key=lambda shape: trials[segment, shape].validation_brier)
         train_games = counts[segment].fit + counts[segment].validation
         forest = Forest.fit(rows_of(segment, "fit", "validation"), train_games, train_encodings[segment], best)
         tested = _brier_scores(forest, rows_of(segment, "test"))["test"]

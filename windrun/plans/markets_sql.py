@@ -48,7 +48,8 @@ stretches AS (
 SELECT event_id, sportbook, row_number() OVER (PARTITION BY event_id, sportbook ORDER BY valid_from)::INT AS version_no,
     s.total_line, valid_from, m.snapshot_ts AS valid_to, snapshots,
     CASE WHEN b.total_line IS NOT NULL THEN 'moved' WHEN valid_to IS NOT NULL THEN 'withdrawn' END AS ended_by
-FROM stretches s LEFT JOIN moments m USING (event_id, place) LEFT JOIN book_lines b USING (event_id, place, sportbook)"""
+FROM stretches s LEFT JOIN moments m USING (event_id, place)
+    LEFT JOIN book_lines b USING (event_id, place, sportbook)"""
 
 CLOSING_BOOKS = f"""{QUOTES},
 last_responses AS (

@@ -157,7 +157,8 @@ def feeds_to_pick_sheet(
     games = _training_games(features.labelled_games(built), test_share)
     forests = _train_and_save(games, output)
     judged = forest.evaluate_picks(forest.score_games(games, forests, "segment"), "segment")
-    scores = collect_bounded(judged.select("segment", "baseline_accuracy", "test_accuracy", "brier"), MAX_GROUPS, "forests")
+    measures = judged.select("segment", "baseline_accuracy", "test_accuracy", "brier")
+    scores = collect_bounded(measures, MAX_GROUPS, "forests")
 
     history = broadcast_bounded(games.groupBy("segment").count(), MAX_GROUPS, "segments")
     picks = _scored(read_table(spark, data_dir, "upcoming_games"), data_dir, forests).join(history, "segment", "left")

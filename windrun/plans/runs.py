@@ -62,7 +62,8 @@ def regression_feature_split(
     """
     games, encoding = _fitted_split(spark, data_dir, test_share, with_differential)
     written = _write_split(games, encoding, JobOutput(spark, output_dir, "regression_feature_split"))
-    return written.select("event_id", "split", *encoding.fills, encoding.stored_indicators(), "total_runs", *BET_COLUMNS)
+    features = (*encoding.fills, encoding.stored_indicators())
+    return written.select("event_id", "split", *features, "total_runs", *BET_COLUMNS)
 
 
 def normalized_game_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

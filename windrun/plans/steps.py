@@ -89,7 +89,11 @@ def locate_games(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def price_games(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, odds_cutoff: datetime = odds.ODDS_HISTORY_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    odds_cutoff: datetime = odds.ODDS_HISTORY_START,
 ) -> DataFrame:
     """Give each usable game its closing line and prices, and settle a bet on either side.
 
