@@ -25,7 +25,7 @@ from windrun.llm.averaging import train_round
 from windrun.llm.corpus import text_or_empty
 from windrun.llm.subwords import Encoder, broadcast_tokenizer, load_encoder
 from windrun.llm.tasks import Batches, chunks, in_chunks, map_batches, text_function
-from windrun.llm.words import binary_array, bounds_of, flat_values, split_words
+from windrun.llm.words import WordIndex, binary_array, bounds_of, flat_values, split_words
 from windrun.workspace import materialize
 
 _COMMON_WORD_BYTES = 32
@@ -50,7 +50,7 @@ class _Unigrams(NamedTuple):
     """The training words' `counts`, the `common` part of them, and the numbers of all and of different words."""
 
     counts: DataFrame
-    common: pa.Table
+    common: tuple[WordIndex, np.ndarray]
     words: int
     distinct: int
 
@@ -73,9 +73,9 @@ def score_documents(
     )
     unigrams = _count_words(texts.where("NOT held_out").select("text"), settings.common_words)
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
-    vocabulary = Encoder(tokenizer.value).size
-    id_type = np.min_scalar_type(vocabulary)
-    task = partial(_encode, tokenizer=tokenizer, common=spark.sparkContext.broadcast(unigrams.common), id_type=id_type)
+    encoder = Encoder(tokenizer.value)
+    vocabulary, id_type = encoder.size, encoder.id_type
+    task = partial(_encode, tokenizer=tokenizer, common=spark.sparkContext.broadcast(unigrams.common))
     encoded = materialize(map_batches(texts, task, _ENCODED).withColumn("row", F.monotonically_increasing_id()), "encoded")
 
     training = encoded.where("NOT held_out")
@@ -114,7 +114,14 @@ def _count_words(texts: DataFrame, common_words: int) -> _Unigrams:
         if distinct <= common_words:
             cutoff = least
     common = counts.where((F.col("count") >= F.lit(cutoff)) & (F.octet_length("word") <= _COMMON_WORD_BYTES))
-    return _Unigrams(counts, common.toArrow().combine_chunks(), words, distinct)
+    return _Unigrams(counts, _indexed(common.toArrow()), words, distinct)
+
+
+def _indexed(counts: pa.Table) -> tuple[WordIndex, np.ndarray]:
+    """The words, and log10(count + 1) by their numbers. A last 0 stands for all other words."""
+    words = WordIndex()
+    words.add(counts["word"].combine_chunks())
+    return words, np.log10(np.append(counts["count"].to_numpy(), 0) + 1)
 
 
 def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
@@ -171,17 +178,14 @@ def _count_batches(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "count": totals})
 
 
-def _encode(batches: Batches, tokenizer: Broadcast, common: Broadcast, id_type: np.dtype) -> Batches:
+def _encode(batches: Batches, tokenizer: Broadcast, common: Broadcast) -> Batches:
     """Each text's subword ids, the baseline's sum over its common words, and its other words."""
-    common_words = common.value["word"].combine_chunks().cast(pa.large_binary())
-    common_logs = np.log10(common.value["count"].to_numpy() + 1)
+    common_words, common_logs = common.value
     for chunk in in_chunks(batches, "text"):
         words = split_words(pc.ascii_lower(chunk["text"]))
         distinct, places = words.distinct()
         ids, bounds = load_encoder(tokenizer.value).encode_words(words, distinct, places)
-        found, logs = pc.index_in(common_words, value_set=distinct), np.zeros(len(distinct))
-        logs[found.drop_null().to_numpy()] = common_logs[pc.indices_nonzero(found.is_valid()).to_numpy()]
-        logs, rows = logs[places], np.repeat(np.arange(len(chunk)), words.counts)
+        logs, rows = common_logs[common_words.find(distinct)][places], np.repeat(np.arange(len(chunk)), words.counts)
         rare = np.flatnonzero(logs == 0)
         rare_counts = np.bincount(rows[rare], minlength=len(chunk))
         yield pa.record_batch(
@@ -192,7 +196,7 @@ def _encode(batches: Batches, tokenizer: Broadcast, common: Broadcast, id_type:
                 "common_words": words.counts - rare_counts,
                 "common_sum": np.bincount(rows, logs, len(chunk)).astype(float),
                 "rare_words": pa.ListArray.from_arrays(bounds_of(rare_counts), distinct.take(places[rare]).cast(pa.binary())),
-                "ids": binary_array(ids.astype(id_type), bounds).cast(pa.binary()),
+                "ids": binary_array(ids, bounds).cast(pa.binary()),
             }
         )
 

@@ -2,26 +2,26 @@
 
 import json
 import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from windrun.llm.words import Words, binary_array, bounds_of, flat_values, python_values, split_words
+from windrun.llm.words import WordIndex, Words, binary_array, flat_values, python_values, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# A worker forgets the words it has encoded when they and their ids take more than this.
-CACHE_BYTES = 64 << 20
+# A worker forgets the pieces it has encoded when they and their ids take more than this.
+CACHE_BYTES = 40 << 20
 
-_WORDS_AT_ONCE = 4096
+_ASKED_AT_ONCE = 1024
+_IS_MARK = np.isin(np.arange(256), list(b'.,;:!?)"#$%&*'))
 # Every kind of character beside every kind of white space.
-_PROBE = " It's  1984,\tsaid\n\nÉlodie: \r\n'll 12 34 ... !! \x0b(x)\x0cΟΔΟΣ ́a 東京 <|endoftext|> end. "
+_PROBE = " It's  1984,\tsaid\n\nÉlodie: \r\n'll 12 34 ... !! \x0b(x)\x0cΟΔΟΣ ́a 東京 <|endoftext|> end.a?! "
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -39,8 +39,9 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadca
 class Encoder:
     """Encodes whole texts, without special tokens, truncation or padding.
 
-    A vocabulary that marks word ends and drops white space gives a text the ids of its words in a row. Such a
-    tokenizer is only asked about words that this worker has not met, which is about ten times faster.
+    A vocabulary that marks word ends, drops white space and parts letters from punctuation gives a text the ids of
+    those pieces in a row. Such a tokenizer is only asked about pieces that this worker has not met, which is
+    several times faster. A probe text decides whether it is one.
     """
 
     def __init__(self, definition: str) -> None:
@@ -50,46 +51,54 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
-        self._words = self._ids = pa.array([], pa.large_binary())
-        whole, by_words = (flat_values(self._ask(parts))[0] for parts in ([_PROBE.encode()], _PROBE.encode().split()))
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._by_words = marks_word_ends and np.array_equal(whole, by_words)
+        self.id_type = np.min_scalar_type(self.size)
+        self._forget()
+        probe = split_words(pa.array([_PROBE]))
+        agrees = np.array_equal(self.encode_words(probe, *probe.distinct())[0], self._ask([_PROBE.encode()])[0])
+        self._by_words = agrees and bool(json.loads(definition)["model"].get("end_of_word_suffix"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds of each text's. A null text has none."""
+        """The ids of all texts in a row, as `id_type`, and the bounds of each text's. A null text has none."""
         if self._by_words:
             words = split_words(texts)
             return self.encode_words(words, *words.distinct())
-        return flat_values(self._ask(python_values(texts.cast(pa.large_binary()).fill_null(b""))), np.uint32)
+        return self._ask(python_values(texts.cast(pa.large_binary()).fill_null(b"")))
 
     def encode_words(self, words: Words, distinct: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Like `encode`, but always word by word. `distinct` and `places` are `words.distinct()`."""
-        ids, bounds = flat_values(self._look_up(distinct).take(places), np.uint32)
+        """Like `encode`, but always piece by piece. `distinct` and `places` are `words.distinct()`."""
+        data, offsets = flat_values(distinct)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & _IS_MARK[data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = binary_array(data, cuts).dictionary_encode()
+        ids, bounds = flat_values(self._look_up(pieces.dictionary).take(pieces.indices), self.id_type)
+        per_word = binary_array(ids, bounds[np.searchsorted(cuts, offsets)])
+        ids, bounds = flat_values(per_word.take(places), self.id_type)
         return ids, bounds[words.bounds]
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._words = self._ids = pa.array([], pa.large_binary())
-        places = pc.index_in(self._words, value_set=distinct)
-        rows = np.full(len(distinct), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        unmet = np.flatnonzero(rows < 0)
-        rows[unmet] = len(self._words) + np.arange(len(unmet))
-        new_words = distinct.take(unmet)
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._ask(python_values(new_words))]),
-        )
-        return self._ids.take(rows)
-
-    def _ask(self, texts: list[bytes]) -> pa.Array:
-        """The tokenizer's ids for each text, as binary values."""
-        lists = []
-        for first in range(0, len(texts), _WORDS_AT_ONCE):
-            decoded = [text.decode(errors="replace") for text in texts[first : first + _WORDS_AT_ONCE]]
-            lists += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        bounds = bounds_of(np.fromiter(map(len, lists), np.int64, len(lists)))
-        return binary_array(np.fromiter(chain.from_iterable(lists), np.uint32, bounds[-1]), bounds)
+    def _forget(self) -> None:
+        self._known, self._known_ids = WordIndex(), pa.array([], pa.binary())
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        if self._known.words.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            self._forget()
+        numbers = self._known.find(pieces)
+        unmet = pieces.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known_ids) + np.arange(len(unmet))
+        new_ids = binary_array(*self._ask(python_values(unmet))).cast(pa.binary())
+        self._known.add(unmet)
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbers)
+
+    def _ask(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("I"), [0]
+        for first in range(0, len(texts), _ASKED_AT_ONCE):
+            decoded = [text.decode(errors="replace") for text in texts[first : first + _ASKED_AT_ONCE]]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return np.array(ids, self.id_type), np.array(bounds)
 
 
 @lru_cache(maxsize=1)

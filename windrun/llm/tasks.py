@@ -22,7 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 def map_batches(table: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a task that uses this package."""
     _share_package(table.sparkSession)
-    return table.mapInArrow(task, schema)
+    return table.mapInArrow(lambda batches: task(_releasing(batches)), schema)
 
 
 def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -44,7 +44,8 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
 
 def in_chunks(batches: Batches, name: str) -> Batches:
     """The batches cut into `chunks` by the size of the named column."""
-    return (batch[rows] for batch in batches for rows in chunks(batch[name]))
+    for batch in batches:
+        yield from (batch[rows] for rows in chunks(batch[name]))
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -65,6 +66,13 @@ def rows_to_batches(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Batc
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def _releasing(batches: Batches) -> Batches:
+    """Arrow's allocator keeps what it has freed, and a reused worker would carry that from task to task."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield batch
+
+
 def _share_package(spark: SparkSession) -> None:
     """Let a local session's workers import the package from where it lies. A cluster gets it by `--py-files`."""
     context, root = spark.sparkContext, str(Path(__file__).parents[2])

@@ -54,6 +54,32 @@ class Words:
         return ragged_range(np.maximum(self.counts - width + 1, 0))
 
 
+class WordIndex:
+    """Numbers words in the order in which they are added, in a fifth of the memory that a dictionary takes."""
+
+    def __init__(self) -> None:
+        self.words = pa.array([], pa.binary())
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def add(self, words: pa.Array) -> None:
+        """Add words that `find` does not know."""
+        hashes = hash_values(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, order + len(self.words))
+        self.words = pa.concat_arrays([self.words, words.cast(pa.binary())])
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's number, or -1. Of two words with one hash, one stays unknown; none is ever mistaken."""
+        if not len(self.words):
+            return np.full(len(words), -1)
+        hashes, numbers = hash_values(words), np.empty(len(words), np.int32)
+        order = np.argsort(hashes)
+        numbers[order] = self._numbers.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        return np.where(pc.equal(self.words.take(numbers), words.cast(pa.binary())), numbers, -1)
+
+
 def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
     """Split at ASCII white space, after mapping the bytes by `translation`. A null text has no words."""
     space, nothing = pa.scalar(b" ", pa.large_binary()), pa.scalar(b"", pa.large_binary())
