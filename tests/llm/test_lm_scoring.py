@@ -48,9 +48,8 @@ def test_batched_windows_score_each_token_once_from_earlier_tokens_only():
 def test_the_gradient_equals_finite_differences():
     ids, bounds, gradient = np.array([0, 3, 3, 2, 7, 1, 0, 4, 6]), np.array([0, 9]), np.zeros(len(WEIGHTS))
     windows = NETWORK.windows(ids, bounds)
-    spans = np.array([windows.padded[start : start + SHAPE.context + 1] for start in windows.starts])
-    real = np.arange(SHAPE.stride) < windows.sizes[:, None]
-    NETWORK.differentiate(NETWORK.layers(WEIGHTS), NETWORK.layers(gradient), spans[:, :-1], spans[:, -SHAPE.stride :], real)
+    ((_, *batch),) = NETWORK.batches(windows, np.arange(len(windows.starts)))
+    NETWORK.differentiate(NETWORK.layers(WEIGHTS), NETWORK.layers(gradient), *batch)
 
     def loss(weights):
         return -NETWORK.log_probabilities(weights, ids, bounds)[0] / 10

@@ -21,6 +21,8 @@ from windrun.llm.words import bounds_of, ragged_range
 _LOGIT_BOUND = 32.0
 # A batch's arrays should stay in the processor's cache.
 _BATCH_TOKENS = 3072
+# The output layer multiplies this many windows at a time: BLAS is three times faster on such small matrices.
+_GROUP = 16
 
 
 class Shape(NamedTuple):
@@ -53,7 +55,7 @@ class Windows(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What the forward pass computes for one batch. `raised` has a row per class and a column per predicted token."""
+    """What the forward pass computes for one batch. `raised` holds the exponentials of the class logits."""
 
     rows: np.ndarray
     inputs: np.ndarray
@@ -115,14 +117,26 @@ class Network:
         sizes = np.minimum(lengths[owners] + 1 - numbers * stride, stride)
         return Windows(padded, offsets[owners] + numbers * stride, sizes, owners)
 
+    def batches(self, windows: Windows, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The windows' numbers, the ids they read, those they predict, and which of these are not padding."""
+        context, stride = self.shape[:2]
+        if len(order):
+            spans = np.lib.stride_tricks.sliding_window_view(windows.padded, context + 1)
+            for chosen in np.array_split(order, min(len(order), -(-len(order) * stride // _BATCH_TOKENS))):
+                starts, sizes = np.zeros((2, -(-len(chosen) // _GROUP) * _GROUP), np.int64)
+                starts[: len(chosen)], sizes[: len(chosen)] = windows.starts[chosen], windows.sizes[chosen]
+                ids = spans[starts]
+                yield chosen, ids[:, :-1], ids[:, -stride:], np.arange(stride) < sizes[:, None]
+
     def log_probabilities(self, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability, its end included."""
         layers, windows = self.layers(weights), self.windows(ids, bounds)
         totals = np.zeros(len(windows.starts))
-        for chosen, seen, targets, real in self._batches(windows, np.arange(len(totals))):
+        for chosen, seen, targets, real in self.batches(windows, np.arange(len(totals))):
             state, (cells, priors) = self._forward(layers, seen), self._target_classes(targets)
             of_class = np.log(priors * state.raised.take(cells)) - np.log(state.totals)
-            totals[chosen] = _row_sums((of_class.reshape(real.shape) + self.log_shares.take(targets)) * real)[:, 0]
+            of_tokens = (of_class.reshape(real.shape) + self.log_shares.take(targets)) * real
+            totals[chosen] = of_tokens[: len(chosen)] @ np.ones(self.shape.stride)
         return np.bincount(windows.owners, totals, len(bounds) - 1)
 
     def train(self, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray, rate: float, seed: int) -> None:
@@ -131,7 +145,7 @@ class Network:
         order = np.random.default_rng(seed).permutation(len(windows.starts))
         gradient, mean, square = np.zeros((3, len(weights)), weights.dtype)
         layers, gradients, done = self.layers(weights), self.layers(gradient), 0
-        for step, (chosen, seen, targets, real) in enumerate(self._batches(windows, order), 1):
+        for step, (chosen, seen, targets, real) in enumerate(self.batches(windows, order), 1):
             self.differentiate(layers, gradients, seen, targets, real)
             # The tiny terms keep the moments of unused rows from decaying into slow subnormal numbers.
             mean += 0.1 * (gradient - mean + 1e-20)
@@ -141,15 +155,18 @@ class Network:
             np.clip(layers.output, -_LOGIT_BOUND / self.shape.width, _LOGIT_BOUND / self.shape.width, out=layers.output)
             done += len(chosen)
 
-    def differentiate(self, layers: Layers, into: Layers, seen: np.ndarray, targets: np.ndarray, real: np.ndarray) -> None:
+    def differentiate(
+        self, layers: Layers, into: Layers, seen: np.ndarray, targets: np.ndarray, real: np.ndarray
+    ) -> None:
         """Write the gradient of the real targets' mean negative log probability."""
         state, (cells, priors) = self._forward(layers, seen), self._target_classes(targets)
-        # The logits' gradient is `raised` after this, times each row's prior and each column's scale. Those
+        # The logits' gradient is `raised` after this, times each class's prior and each token's scale. Those
         # factors are applied to the narrow arrays instead.
         state.raised.ravel()[cells] -= state.totals / priors
-        scales = np.repeat(real.ravel() / (state.totals * int(real.sum())), self.shape.width).reshape(state.active.shape)
-        into.output[:] = self.priors[:, None] * (state.raised @ (state.active * scales))
-        mixed = state.raised.T @ (self.priors[:, None] * layers.output)
+        scales = (real.ravel() / (state.totals * int(real.sum()))).repeat(self.shape.width).reshape(state.active.shape)
+        by_group = state.raised.transpose(0, 2, 1) @ self._grouped(state.active * scales)
+        into.output[:] = self.priors[:, None] * by_group.sum(axis=0)
+        mixed = (state.raised @ (self.priors[:, None] * layers.output)).reshape(state.active.shape)
         mixed *= scales * (1 - state.active * state.active)
         into.value[:] = state.attended.T @ mixed
         attended = (mixed @ layers.value.T.copy()).reshape(state.queries.shape)
@@ -181,23 +198,18 @@ class Network:
         attention /= _row_sums(attention)
         attended = (attention @ inputs).reshape(-1, width)
         active = np.tanh(current + attended @ layers.value)
-        logits = layers.output @ active.T.copy()
-        raised = np.exp(logits, out=logits)
-        return _Pass(rows, inputs, current, queries, attention, attended, active, raised, self.priors @ raised)
+        exponents = self._grouped(active) @ (layers.output.T.copy() / math.log(2))
+        raised = np.exp2(exponents, out=exponents)
+        totals = raised.reshape(len(active), -1) @ self.priors
+        return _Pass(rows, inputs, current, queries, attention, attended, active, raised, totals)
 
-    def _batches(self, windows: Windows, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The windows' numbers, the ids they read, those they predict, and which of these are not padding."""
-        context, stride = self.shape[:2]
-        if len(order):
-            spans = np.lib.stride_tricks.sliding_window_view(windows.padded, context + 1)
-            for chosen in np.array_split(order, min(len(order), -(-len(order) * stride // _BATCH_TOKENS))):
-                ids = spans[windows.starts[chosen]]
-                yield chosen, ids[:, :-1], ids[:, -stride:], np.arange(stride) < windows.sizes[chosen, None]
+    def _grouped(self, per_token: np.ndarray) -> np.ndarray:
+        return per_token.reshape(-1, _GROUP * self.shape.stride, self.shape.width)
 
     def _target_classes(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each target's class lies in the flat `raised`, and that class's prior."""
         classes = self.classes.take(targets).ravel()
-        return classes * targets.size + np.arange(targets.size), self.priors.take(classes)
+        return np.arange(targets.size) * len(self.priors) + classes, self.priors.take(classes)
 
     def _sizes(self) -> list[tuple[int, int]]:
         context, _, width, classes, embedded = self.shape
