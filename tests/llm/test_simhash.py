@@ -42,8 +42,10 @@ def test_fingerprints_and_groups_equal_the_brute_force(spark, unmerged):
     assert_same_rows([(row[0], row[1] % 2**64, row[2]) for row in found], zip(ids, expected, components))
 
 
-@pytest.mark.parametrize("radius, tile_size", [(3, 1024), (3, 2), (5, 16), (0, 64)])
-def test_skipping_tiles_loses_no_link(spark, radius, tile_size):
+@pytest.mark.parametrize("radius, tile_size, fields", [(3, 1024, 16), (3, 2, None), (5, 16, None), (0, 64, None)])
+def test_skipping_tiles_loses_no_link(spark, monkeypatch, radius, tile_size, fields):
+    if fields:
+        monkeypatch.setattr(simhash, "_field_widths", lambda *_arguments: [64 // fields] * fields)
     draw = random.Random(radius)
     values = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(150))]
     while len(values) < 2000:

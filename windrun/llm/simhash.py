@@ -5,8 +5,8 @@ two tiles are compared whole by exclusive-or and a bit count. One differing bit
 so tiles whose counts differ by more than the radius hold no link and are never paired.
 
 The same holds for the summed differences of the counts of several fields of the fingerprint, and prunes much
-more: at radius 3 one field leaves 46% of all comparisons, four leave 4% and eight 0.1%. As many fields are used as
-keep the tiles well filled. That changes the work, never the result.
+more: at radius 3 one field leaves 46% of all comparisons, four leave 4%, eight 0.1% and sixteen 0.0003%. As many
+fields are used as keep the tiles well filled. That changes the work, never the result.
 """
 
 import math
@@ -33,9 +33,8 @@ RADIUS = 3
 SEED = 42
 TILE_SIZE = 1024
 
-# A cell packs each field's population count into one byte of a bigint.
-_MAX_FIELDS = 8
-_MAX_NEIGHBOURS = 1000
+_MAX_FIELDS = 16
+_MAX_NEIGHBOURS = 8000
 # This many rows of a tile are compared at a time, so that their distances stay in the processor's cache.
 _STRIP = 64
 
@@ -77,7 +76,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_size:
     if not 0 <= radius <= 64:
         raise ValueError("The radius is a number of bits from 0 to 64.")
     widths = _field_widths(fingerprints.count(), radius, tile_size)
-    celled = fingerprints.select("fingerprint", _cell(widths).alias("cell"))
+    radix = max(widths) + radius + 1
+    celled = fingerprints.select("fingerprint", _cell(widths, radix).alias("cell"))
     cells = materialize(celled.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles")), "cells")
     tiles = (
         salted_join(celled, cells, ["cell"], "inner")
@@ -87,9 +87,9 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tile_size:
 
     # Tiles are paired by name. Their members join in afterwards, so a crowded cell's pairs spread over tasks.
     names = cells.selectExpr("cell", "explode(transform(sequence(0, tiles - 1), part -> struct(cell, part))) AS tile")
-    steps = F.lit(sorted(step for step in _cell_steps(len(widths), radius) if step >= 0))
-    reaching = names.select("tile", F.explode(steps).alias("step")).selectExpr("tile AS own", "tile.cell + step AS cell")
-    pairs = reaching.join(names, "cell").where("own <= tile").select("own", "tile")
+    steps = ", ".join(f"{step}L" for step in _cell_steps(len(widths), radius, radix) if step >= 0)
+    reaching = names.selectExpr("tile AS own", f"explode(array({steps})) AS step")
+    pairs = reaching.selectExpr("own", "own.cell + step AS cell").join(names, "cell").where("own <= tile")
     loaded = spread(pairs.join(tiles.toDF("own", "own_members"), "own"), "tile").join(tiles, "tile")
     return map_batches(loaded.select("own_members", "members"), partial(_compare_tiles, radius=radius), EDGES)
 
@@ -123,7 +123,8 @@ def _components(documents: DataFrame, shingle_words: int, radius: int, tile_size
     """Each row's `doc_id`, `identity` and `fingerprint`, and the `first` identity of its component."""
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word.")
-    fingerprint = text_function(documents.sparkSession, partial(fingerprint_texts, shingle_words=shingle_words), "bigint")
+    compute = partial(fingerprint_texts, shingle_words=shingle_words)
+    fingerprint = text_function(documents.sparkSession, compute, "bigint")
     texts = CarriedColumns(documents, "doc_id", "text").table
     hashed = texts.select("doc_id", _identity().alias("identity"), fingerprint(text_or_empty()).alias("fingerprint"))
     rows = materialize(hashed, "fingerprints")
@@ -150,21 +151,22 @@ def _field_widths(count: int, radius: int, tile_size: int) -> list[int]:
     return widths
 
 
-def _cell(widths: list[int]) -> Column:
+def _cell(widths: list[int], radix: int) -> Column:
+    """The fields' population counts as the digits of one number."""
     counts = [
-        f"shiftleft(bigint(bit_count(shiftrightunsigned(shiftleft(fingerprint, {before}), {64 - width}))), {8 * field})"
+        f"bit_count(shiftrightunsigned(shiftleft(fingerprint, {before}), {64 - width})) * {radix**field}L"
         for field, (before, width) in enumerate(zip(bounds_of(np.array(widths)), widths))
     ]
     return F.expr(" + ".join(counts))
 
 
-def _cell_steps(fields: int, radius: int) -> Iterator[int]:
+def _cell_steps(fields: int, radius: int, radix: int) -> Iterator[int]:
     """What to add to a cell to reach each one whose counts differ from its own by at most `radius` in all."""
     if not fields:
         yield 0
         return
     for change in range(-radius, radius + 1):
-        yield from (256 * rest + change for rest in _cell_steps(fields - 1, radius - abs(change)))
+        yield from (radix * rest + change for rest in _cell_steps(fields - 1, radius - abs(change), radix))
 
 
 def _compare_tiles(batches: Batches, radius: int) -> Batches:
