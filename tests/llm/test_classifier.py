@@ -39,11 +39,13 @@ def test_held_out_documents_are_classed_far_better_than_by_the_majority(spark, l
     assert right[1] > 0.98 and right[0] > 0.9
 
 
-def test_unseen_words_are_classed_by_their_endings_whatever_the_layout(spark):
+def test_unseen_words_are_classed_by_their_endings_whatever_the_layout(spark, out):
     rows = [(marked(seed, seed % 3), seed % 3) for seed in range(240)] + [(None, 1), ("x", None), ("x", 7)]
     examples = local_table(spark, rows + rows[:9], "text string, label int")
     model, again = (classifier.train_classifier(examples.repartition(parts), SETTINGS) for parts in (1, 4))
     assert np.array_equal(model.weights, again.weights)
+    again.save(spark, out)
+    model = classifier.Classifier.load(spark, out)
 
     texts = [f"novel{suffix} other{suffix}" for suffix in SUFFIXES] + [*ODD_TEXTS, text(1, 400_000)]
     scored = model.score(with_clashes(documents(spark, enumerate(texts)), "score"), label=2).orderBy("doc_id")

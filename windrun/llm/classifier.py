@@ -5,6 +5,7 @@ vectors, and a softmax layer turns that into class probabilities. An average can
 circles, so a word that repeats an earlier run of its text is followed by a marker word, with vectors of its own.
 """
 
+import json
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -13,13 +14,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.llm.averaging import train_round
 from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.tasks import chunks, text_function
 from windrun.llm.words import BASES, bounds_of, hash_values, python_values, ragged_range, rolling_hashes, split_words
+from windrun.operators.bounded import local_table
+from windrun.operators.splits import is_drawn
 from windrun.workspace import materialize
 
 SAMPLE_SIZE = 16_000
@@ -41,6 +44,11 @@ class Settings(NamedTuple):
     learning_rate: float = 2.0
     seed: int = 42
 
+    def initial_weights(self) -> np.ndarray:
+        """Small random vectors under a silent output layer."""
+        vectors = np.random.default_rng(self.seed).uniform(-1, 1, self.dimensions << self.bucket_bits) / self.dimensions
+        return np.append(vectors, np.zeros(self.classes * (self.dimensions + 1))).astype(np.float32)
+
     def layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the flat weights: the vectors, the output layer and its bias."""
         matrix = weights[: -self.classes].reshape(-1, self.dimensions)
@@ -67,6 +75,17 @@ class Classifier:
         score = text_function(documents.sparkSession, compute, "double")(text_or_empty())
         return carried.restore(carried.table.withColumn("score", score), "score")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, as one Parquet row."""
+        row = json.dumps(self.settings._asdict()), self.weights.tobytes()
+        local_table(spark, [row], "settings string, weights binary").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """The model that `save` stored."""
+        settings, weights = spark.read.parquet(path).first()
+        return cls(Settings(**json.loads(settings)), np.frombuffer(weights, np.float32))
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """At most `size` rows of `text` and `label`, drawn by a hash of `doc_id` from the column `label` of `labels`.
@@ -75,7 +94,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     sort order. The texts are not shuffled to find the sample, for its ids are few enough to broadcast.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    labelled = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    # A generous first draw, so that the exact choice never has more than a few times `size` rows to look at.
+    likely = labelled.where(is_drawn("doc_id", (2 * size + 100) / max(labelled.count(), 1)))
+    drawn = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
 
@@ -86,12 +108,10 @@ def train_classifier(examples: DataFrame, settings: Settings = Settings()) -> Cl
     Rows whose label is null or no class are left out, and a null text is empty. Repeated rows count each time.
     Without any example, all classes are equally likely. The order and partitioning of the rows play no part.
     """
-    usable = examples.select(text_or_empty().alias("text"), "label").where(F.col("label").between(0, settings.classes - 1))
-    stored = materialize(usable, "examples")
+    usable = examples.where(F.col("label").between(0, settings.classes - 1))
+    stored = materialize(usable.select(text_or_empty().alias("text"), F.col("label").cast("int")), "examples")
     shards = max(1, -(-stored.count() // settings.shard_rows))
-    weights = np.zeros(((1 << settings.bucket_bits) + settings.classes) * settings.dimensions + settings.classes, np.float32)
-    vectors = settings.layers(weights)[0]
-    vectors[:] = np.random.default_rng(settings.seed).uniform(-1, 1, vectors.shape) / settings.dimensions
+    weights = settings.initial_weights()
     for number in range(settings.rounds):
         draw = F.xxhash64(F.lit(settings.seed + number), "text", "label")
         dealt = stored.select("*", draw.alias("draw"), F.pmod(draw, F.lit(shards)).alias("shard"))
@@ -163,7 +183,9 @@ def _descend(weights: np.ndarray, rows: pa.Table, settings: Settings, number: in
     return len(labels)
 
 
-def _probabilities(texts: pa.Array, settings: Settings, bucket_logits: Broadcast, bias: np.ndarray, label: int) -> pa.Array:
+def _probabilities(
+    texts: pa.Array, settings: Settings, bucket_logits: Broadcast, bias: np.ndarray, label: int
+) -> pa.Array:
     distinct, places, word_counts = _marked_words(texts)
     owners, buckets = word_features(distinct, settings)
     rows = np.repeat(np.arange(len(texts)), word_counts)
