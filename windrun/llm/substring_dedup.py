@@ -5,10 +5,10 @@ passages start, a shift of less than the period therefore puts both on cover pos
 at those positions are hashed, a fifth of all, and two equal windows are still certain to share an aligned one.
 
 An anchor that occurs twice is then extended to the left and right, into every full window around it. Extensions
-are compared by 128-bit hashes, all occurrences at once, so a passage with a million copies forms no pairs.
+are compared by 96-bit hashes, all occurrences at once, so a passage with a million copies forms no pairs.
 
-Both comparisons first settle within each batch what can be settled there, and send one row per hash and batch
-to meet the others. A text is shuffled by its id only.
+Whole texts that are equal take part once. Both comparisons first settle within each batch what can be settled
+there, and send one row per hash and batch to meet the others. A text is shuffled by its id only.
 """
 
 from collections.abc import Callable
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from windrun.llm.corpus import CarriedColumns, text_version
 from windrun.llm.tasks import Batches, chunks, in_chunks, map_batches, text_function
 from windrun.llm.words import BASES, covered, python_values, rolling_hashes, split_words
-from windrun.operators.columns import computed_once
+from windrun.operators.joins import salted_join
+from windrun.workspace import materialize
 
 WINDOW_WORDS = 50
 
@@ -67,24 +68,35 @@ def remove_repeated_passages(
     if window < cover.period:
         raise ValueError(f"A window of {window} words needs a cover whose period is no longer.")
     carried = CarriedColumns(documents, "doc_id", "text")
-    named, unnamed = carried.table.where("doc_id IS NOT NULL"), carried.table.where("doc_id IS NULL")
-    texts = named.select(F.col("doc_id").cast("bigint"), "text")
-
-    anchored = texts.join(_shared_anchors(texts, window, cover), "doc_id").withColumn("version", text_version())
-    repeats = _repeated_windows(anchored, window, cover)
-    marked = named.join(repeats, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
-    starts = F.filter("repeats", lambda repeat: repeat["version"] == F.col("version"))["position"]
+    # Rows without an id get a key all the same, which spreads them over the tasks.
+    keyed = carried.table.withColumn("key", F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
+    # Without further columns, the three passes below read one and the same shuffle of the texts.
+    texts = keyed.join(_later_copies(keyed.where("doc_id IS NOT NULL")).hint("merge"), "key", "left")
+    is_copy = F.array_contains("copies", text_version())
+    firsts = texts.where(~F.coalesce(is_copy, F.isnull("doc_id"))).selectExpr("key AS doc_id", "text")
+
+    anchored = firsts.join(_shared_anchors(firsts, window, cover), "doc_id").withColumn("version", text_version())
+    marked = texts.join(_repeated_windows(anchored, window, cover).toDF("key", "repeats"), "key", "left")
     cut = text_function(documents.sparkSession, partial(_cut_windows, window=window), _EDIT)
-    versioned = marked.select("*", computed_once(text_version()).alias("version"))
-    edited = versioned.withColumn("edit", cut("text", starts)).drop("text").select("*", "edit.*")
-    return carried.restore(edited, "n_words", "n_removed", "removed_spans")
+    edited = marked.withColumn("edit", cut("text", text_version(), "repeats", F.coalesce(is_copy, F.lit(False))))
+    return carried.restore(edited.drop("text").select("*", "edit.*"), "n_words", "n_removed", "removed_spans")
+
+
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """Per `key`, the versions of its text that an earlier document holds whole, as `copies`."""
+    hashed = texts.select("key", text_version().alias("version"), F.xxhash64("text").alias("digest"))
+    digests = materialize(hashed, "digests")
+    holders = digests.groupBy("digest", "version").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    later = salted_join(digests, holders.where("first < last"), ["digest", "version"], "inner").where("key > first")
+    return materialize(later.groupBy("key").agg(F.collect_set("version").alias("copies")), "copies")
 
 
 def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
     """Per document, the positions of its `anchors` that occur anywhere else."""
     task = partial(_hash_anchors, width=window - cover.period + 1, cover=cover)
     anchors = map_batches(texts, task, "hash bigint, doc_id bigint, position int, settled boolean")
-    shared = anchors.withColumn("meeting", F.count("*").over(Window.partitionBy("hash"))).where("settled OR meeting > 1")
+    meeting = F.count("*").over(Window.partitionBy("hash"))
+    shared = anchors.withColumn("meeting", meeting).where("settled OR meeting > 1")
     # A document's rows lie in as many partitions, so gathering them before the shuffle would gain nothing.
     by_document = shared.select("doc_id", "position").repartition("doc_id")
     return by_document.groupBy("doc_id").agg(F.collect_list("position").alias("anchors"))
@@ -92,7 +104,7 @@ def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> Da
 
 def _repeated_windows(anchored: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
     """Per document, its `repeats`: where each window that an earlier document holds first starts in it."""
-    schema = "hash bigint, check bigint, doc_id bigint, version int, position int, settled boolean"
+    schema = "hash bigint, check int, doc_id bigint, version int, position int, settled boolean"
     windows = map_batches(anchored, partial(_extend_anchors, window=window, reach=cover.period - 1), schema)
     earliest = F.min("doc_id").over(Window.partitionBy("hash", "check"))
     later = windows.withColumn("earliest", earliest).where("settled OR doc_id > earliest")
@@ -132,12 +144,15 @@ def _extend_anchors(batches: Batches, window: int, reach: int) -> Batches:
         rows = np.searchsorted(words.bounds, places, side="right") - 1
         word_hashes = words.hashes()
         hashes, checks = (rolling_hashes(word_hashes, window, base)[places].view(np.int64) for base in BASES)
-
-        order = np.lexsort((chunk["doc_id"].to_numpy()[rows], checks, hashes))
-        hashes, checks, rows, places = hashes[order], checks[order], rows[order], places[order]
-        doc_ids, positions = chunk["doc_id"].to_numpy()[rows], (places - words.bounds[rows]).astype(np.int32)
-        opens = _changes(hashes) | _changes(checks)
-        settled = doc_ids > doc_ids[opens][np.cumsum(opens) - 1]
+        checks, doc_ids = (checks >> 32).astype(np.int32), chunk["doc_id"].to_numpy()[rows]
+        positions = (places - words.bounds[rows]).astype(np.int32)
+
+        order = np.lexsort((doc_ids, checks, hashes))
+        opens = _changes(hashes[order]) | _changes(checks[order])
+        settled, first_in_text = np.zeros((2, len(order)), bool)
+        settled[order] = doc_ids[order] > doc_ids[order[opens]][np.cumsum(opens) - 1]
+        first_in_text[order] = opens | _changes(rows[order])
+        # The rows leave in the order of the texts, in which their ids compress well.
         columns = {
             "hash": _scatter(hashes, settled, doc_ids, positions),
             "check": np.where(settled, 0, checks),
@@ -146,17 +161,20 @@ def _extend_anchors(batches: Batches, window: int, reach: int) -> Batches:
             "position": positions,
             "settled": settled,
         }
-        yield pa.record_batch(columns).filter(opens | _changes(rows))
+        yield pa.record_batch(columns).filter(first_in_text)
 
 
-def _cut_windows(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
-    """Cut the windows at `starts`, and their further copies in the same text."""
+def _cut_windows(texts: pa.Array, versions: pa.Array, repeats: pa.Array, is_copy: pa.Array, window: int) -> pa.Array:
+    """Cut all windows of a copy, and otherwise the `repeats` of the text's version wherever they stand in it."""
     words = split_words(texts)
     kept, spans = python_values(texts.cast(pa.large_binary())), [[] for _ in range(len(texts))]
-    for row in np.flatnonzero(pc.list_value_length(starts).fill_null(0)):
+    for row in np.flatnonzero(np.logical_or(is_copy, pc.list_value_length(repeats).fill_null(0))):
         own = split_words(texts[row : row + 1])
-        hashes = rolling_hashes(own.hashes(), window)
-        repeated = np.flatnonzero(np.isin(hashes, hashes[starts[row].values.to_numpy()]))
+        repeated = own.windows(window)[1]
+        if not is_copy[row].as_py():
+            hashes = rolling_hashes(own.hashes(), window)
+            of_version, starts = (field.to_numpy() for field in repeats[row].values.flatten())
+            repeated = repeated[np.isin(hashes, hashes[starts[of_version == versions[row].as_py()]])]
         removed = covered(repeated, repeated + window, len(own.starts))
         turns = np.flatnonzero(np.diff(removed, prepend=False, append=False))
         spans[row] = list(zip(turns[0::2].tolist(), turns[1::2].tolist()))
