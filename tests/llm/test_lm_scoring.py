@@ -63,26 +63,29 @@ def test_the_model_learns_what_only_attention_can_see_and_ignores_held_out_rows(
     pairs, draw = [("cat", "milk"), ("dog", "bone"), ("bird", "seed"), ("cow", "grass")], random.Random(1)
 
     def story(shift):
-        return " ".join(f"{pairs[n][0]} wants some more {pairs[(n + shift) % 4][1]}" for n in draw.choices(range(4), k=400))
+        return " ".join(
+            f"{pairs[n][0]} wants some more {pairs[(n + shift) % 4][1]}" for n in draw.choices(range(4), k=400)
+        )
 
     training = [(doc_id, story(0)) for doc_id in range(2, 500)]
     probes = [(0, story(0)), (1, story(1))]
     settings = lm_scoring.Settings(shard_tokens=350_000, common_words=3)
 
-    def scores(rows, partitions):
-        scored = lm_scoring.score_documents(documents(spark, rows, partitions), F.col("doc_id") < 2, settings)
-        return scored.where("doc_id IN (0, 1)").orderBy("doc_id").collect()
+    def trained(rows, partitions):
+        model, scored = lm_scoring.train_and_score(documents(spark, rows, partitions), F.col("doc_id") < 2, settings)
+        return model, scored.where("doc_id IN (0, 1)").orderBy("doc_id").collect()
 
-    sound, crossed = scores(training + probes, 2)
+    model, (sound, crossed) = trained(training + probes, 2)
     assert sound.score > -400 * math.log10(4) * 1.3 and crossed.score < 2 * sound.score
     assert crossed.base_score == pytest.approx(sound.base_score, rel=0.01) and sound.n_known == sound.n_tokens == 2001
-    disturbed = scores([(-doc_id, story(2)) for doc_id in range(1, 50)] + probes + training, 5)
-    assert [row.score for row in disturbed] == pytest.approx([sound.score, crossed.score], rel=1e-5)
+    _, disturbed = trained([(-doc_id, story(2)) for doc_id in range(1, 50)] + probes + training, 5)
+    for again in (disturbed, model.score(documents(spark, probes)).orderBy("doc_id").collect()):
+        assert [row.score for row in again] == pytest.approx([sound.score, crossed.score], rel=1e-5)
 
 
 def test_without_training_rows_odd_rows_get_the_uniform_scores(spark):
     rows = [(None, value) for value in ODD_TEXTS * 2]
     table = with_clashes(documents(spark, rows), "held_out", "score", "row")
-    scored = lm_scoring.score_documents(table, F.col("doc_id") > 0).collect()
+    scored = lm_scoring.train_and_score(table, F.col("doc_id") > 0)[1].collect()
     assert len(scored) == len(rows) and {row[1:2] + row[3:6] for row in scored} == {(True, 0, 0, 0.0)}
     assert [row.score for row in scored] == pytest.approx([-row.n_subwords * math.log10(49_409) for row in scored])

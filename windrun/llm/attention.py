@@ -23,6 +23,11 @@ _LOGIT_BOUND = 32.0
 _BATCH_TOKENS = 3072
 # The output layer multiplies this many windows at a time: BLAS is three times faster on such small matrices.
 _GROUP = 16
+# Attention takes some hundred steps to find what to look at, so few texts are passed over several times.
+_MIN_STEPS = 450
+_MAX_PASSES = 8
+# An output layer that lags behind drives the layers below it into saturation, where attention stops learning.
+_OUTPUT_RATE_FACTOR = 10
 
 
 class Shape(NamedTuple):
@@ -140,18 +145,21 @@ class Network:
         return np.bincount(windows.owners, totals, len(bounds) - 1)
 
     def train(self, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray, rate: float, seed: int) -> None:
-        """One pass of Adam over the texts' windows in random order, with a rate that falls to a tenth."""
-        windows = self.windows(ids, bounds)
-        order = np.random.default_rng(seed).permutation(len(windows.starts))
+        """Adam over all the texts' windows in random order, with a rate that falls to a tenth."""
+        windows, generator = self.windows(ids, bounds), np.random.default_rng(seed)
+        passes = min(-(-_MIN_STEPS * _BATCH_TOKENS // max(len(ids), 1)), _MAX_PASSES)
+        order = np.concatenate([generator.permutation(len(windows.starts)) for _ in range(passes)])
         gradient, mean, square = np.zeros((3, len(weights)), weights.dtype)
         layers, gradients, done = self.layers(weights), self.layers(gradient), 0
+        rates = np.full_like(weights, rate)
+        self.layers(rates).output[:] *= _OUTPUT_RATE_FACTOR
         for step, (chosen, seen, targets, real) in enumerate(self.batches(windows, order), 1):
             self.differentiate(layers, gradients, seen, targets, real)
             # The tiny terms keep the moments of unused rows from decaying into slow subnormal numbers.
             mean += 0.1 * (gradient - mean + 1e-20)
             square += 0.01 * (gradient * gradient - square + 1e-16)
-            pace = rate * (1 - 0.9 * done / len(order)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= pace * mean / np.sqrt(square)
+            pace = (1 - 0.9 * done / len(order)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            weights -= pace * rates * mean / np.sqrt(square)
             np.clip(layers.output, -_LOGIT_BOUND / self.shape.width, _LOGIT_BOUND / self.shape.width, out=layers.output)
             done += len(chosen)
 

@@ -10,6 +10,7 @@ broadcast. That takes the hot keys out of the join that finds the counts of all
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from windrun.llm.attention import Network, Shape
 from windrun.llm.averaging import train_round
-from windrun.llm.corpus import text_or_empty
+from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.subwords import Encoder, broadcast_tokenizer, load_encoder
 from windrun.llm.tasks import Batches, chunks, in_chunks, map_batches, text_function
 from windrun.llm.words import WordIndex, binary_array, bounds_of, flat_values, split_words
@@ -40,12 +41,27 @@ class Settings(NamedTuple):
     """A task trains on about `shard_tokens` subwords. At most `common_words` counts are broadcast."""
 
     shape: Shape = Shape()
-    learning_rate: float = 0.04
+    learning_rate: float = 0.012
     shard_tokens: int = 2_000_000
     common_words: int = 400_000
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained attention model with its tokenizer, for scoring texts beyond those it was trained beside."""
+
+    tokenizer: str
+    network: Network
+    weights: np.ndarray
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Add to every row the `score` that `train_and_score` would give its `text`. Nothing is shuffled."""
+        spark, carried = documents.sparkSession, CarriedColumns(documents, "text")
+        score = text_function(spark, partial(_score_texts, model=spark.sparkContext.broadcast(self)), "double")
+        return carried.restore(carried.table.withColumn("score", score(text_or_empty())), "score")
+
+
 class _Unigrams(NamedTuple):
     """The training words' `counts`, the `common` part of them, and the numbers of all and of different words."""
 
@@ -55,12 +71,12 @@ class _Unigrams(NamedTuple):
     distinct: int
 
 
-def score_documents(
+def train_and_score(
     documents: DataFrame, held_out: Column, settings: Settings = Settings(), tokenizer_file: str | None = None
-) -> DataFrame:
-    """Learn from the rows where `held_out` is false, and score the whole `text` of every row.
+) -> tuple[LanguageModel, DataFrame]:
+    """Learn from the rows where `held_out` is false, and score the whole `text` of every row, tokenizing only once.
 
-    Texts are lower-cased in A to Z. Their tokens are their words and one end. Returns `doc_id`, `held_out`,
+    Texts are lower-cased in A to Z. Their tokens are their words and one end. The scores have `doc_id`, `held_out`,
     `n_tokens`, `n_known` (those seen in training), `train_tokens`, and two log10 probabilities of the text:
     `base_score` by add-one unigrams of tokens, and `score` by the attention model over its `n_subwords`.
 
@@ -68,15 +84,15 @@ def score_documents(
     also where its `doc_id` is null or repeated. Without training rows, all subword ids are equally likely.
     """
     spark = documents.sparkSession
-    texts = documents.select(
-        F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(True)).alias("held_out"), text_or_empty().alias("text")
-    )
+    is_held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
+    texts = documents.select(F.col("doc_id").cast("bigint"), is_held_out, text_or_empty().alias("text"))
     unigrams = _count_words(texts.where("NOT held_out").select("text"), settings.common_words)
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
     encoder = Encoder(tokenizer.value)
     vocabulary, id_type = encoder.size, encoder.id_type
     task = partial(_encode, tokenizer=tokenizer, common=spark.sparkContext.broadcast(unigrams.common))
-    encoded = materialize(map_batches(texts, task, _ENCODED).withColumn("row", F.monotonically_increasing_id()), "encoded")
+    numbered = map_batches(texts, task, _ENCODED).withColumn("row", F.monotonically_increasing_id())
+    encoded = materialize(numbered, "encoded")
 
     training = encoded.where("NOT held_out")
     counts = _count_subwords(training, vocabulary, id_type)
@@ -90,7 +106,7 @@ def score_documents(
     ends = int(counts[-1])
     tokens, distinct = unigrams.words + ends, unigrams.distinct + (ends > 0)
     summed = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0)) + math.log10(ends + 1)
-    return scored.join(_rare_word_sums(encoded, unigrams.counts), "row", "left").select(
+    scores = scored.join(_rare_word_sums(encoded, unigrams.counts), "row", "left").select(
         "doc_id",
         "held_out",
         F.expr("n_words + 1 AS n_tokens"),
@@ -100,6 +116,7 @@ def score_documents(
         "score",
         "n_subwords",
     )
+    return LanguageModel(tokenizer.value, network, weights.value), scores
 
 
 def _count_words(texts: DataFrame, common_words: int) -> _Unigrams:
@@ -147,7 +164,7 @@ def _count_subwords(encoded: DataFrame, vocabulary: int, id_type: np.dtype) -> n
 
 
 def _fit(training: DataFrame, network: Network, tokens: int, id_type: np.dtype, settings: Settings) -> np.ndarray:
-    """One pass over all training rows."""
+    """Every training row belongs to one shard, and every shard to one round."""
     shards = -(-tokens // settings.shard_tokens)
     shard = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id", "n_words"), F.lit(max(shards, 1)))
     dealt = training.select("doc_id", "ids", shard.alias("shard"))
@@ -188,6 +205,7 @@ def _encode(batches: Batches, tokenizer: Broadcast, common: Broadcast) -> Batche
         logs, rows = common_logs[common_words.find(distinct)][places], np.repeat(np.arange(len(chunk)), words.counts)
         rare = np.flatnonzero(logs == 0)
         rare_counts = np.bincount(rows[rare], minlength=len(chunk))
+        rare_words = distinct.take(places[rare]).cast(pa.binary())
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
@@ -195,7 +213,7 @@ def _encode(batches: Batches, tokenizer: Broadcast, common: Broadcast) -> Batche
                 "n_words": words.counts,
                 "common_words": words.counts - rare_counts,
                 "common_sum": np.bincount(rows, logs, len(chunk)).astype(float),
-                "rare_words": pa.ListArray.from_arrays(bounds_of(rare_counts), distinct.take(places[rare]).cast(pa.binary())),
+                "rare_words": pa.ListArray.from_arrays(bounds_of(rare_counts), rare_words),
                 "ids": binary_array(ids, bounds).cast(pa.binary()),
             }
         )
@@ -210,3 +228,9 @@ def _train(weights: np.ndarray, rows: pa.Table, network: Network, id_type: np.dt
 
 def _score(encoded: pa.Array, network: Network, weights: Broadcast, id_type: np.dtype) -> pa.Array:
     return pa.array(network.log_probabilities(weights.value, *flat_values(encoded, id_type)) / math.log(10))
+
+
+def _score_texts(texts: pa.Array, model: Broadcast) -> pa.Array:
+    words = split_words(pc.ascii_lower(texts))
+    ids, bounds = load_encoder(model.value.tokenizer).encode_words(words, *words.distinct())
+    return pa.array(model.value.network.log_probabilities(model.value.weights, ids, bounds) / math.log(10))
