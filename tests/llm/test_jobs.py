@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.llm.samples import assert_matches_sql
+from tests.test_lost_work import losing_shuffle_output
 from windrun import cli
 from windrun.llm import jobs, jobs_sql, line_dedup
 from windrun.parallel import map_concurrently
@@ -18,9 +19,13 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, text_dir, unmerged, job):
-    assert_matches_sql(job(spark, text_dir), text_dir, STATEMENTS[job])
+@pytest.mark.parametrize("losses", [0, 8], ids=["undisturbed", "losing shuffle output"])
+def test_jobs_match_their_statements(spark, text_dir, unmerged, losses):
+    def compare(job):
+        assert_matches_sql(job(spark, text_dir), text_dir, STATEMENTS[job])
+
+    with losing_shuffle_output(spark, losses, seconds_apart=1.5):
+        map_concurrently(spark, compare, STATEMENTS)
 
 
 def test_every_job_survives_empty_tables(spark, empty_text_dir):

@@ -25,7 +25,10 @@ SHARD_CAPTURES = 100_000
 
 _ORDER = ["url_key", "captured_at", "record_id", "archive", "offset"]
 # Host, port, path and query; the scheme, the user, a leading www and the fragment are passed over.
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*?)\.?(?::(\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"([^/?#]*?)\.?(?::(\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -64,7 +67,8 @@ def capture_histories(index: DataFrame) -> DataFrame:
     along = (["url_key"], "shard", ["shard", "position"])
     numbered = with_running_total(index, "capture_no", F.lit(1), *along)
     compared = with_previous(numbered, "_previous", F.col("payload_digest"), *along)
-    return compared.withColumn("changed", F.expr("capture_no = 1 OR NOT payload_digest <=> _previous")).drop("_previous")
+    changed = F.expr("capture_no = 1 OR NOT payload_digest <=> _previous")
+    return compared.withColumn("changed", changed).drop("_previous")
 
 
 def merge_sorted(runs: Sequence[Iterable[Key]]) -> Iterator[Key]:

@@ -1,12 +1,13 @@
 """The operators applied to the tables of a data folder, with their production settings."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.llm import (
     capture_index,
+    chat,
     classifier,
     decontamination,
     line_dedup,
@@ -57,8 +58,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and the largest share of one that it holds."""
-    flagged = decontamination.flag_contaminated(_documents(spark, data_dir), read_text_table(spark, data_dir, "benchmark"))
-    return flagged.selectExpr(
+    benchmark = read_text_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(_documents(spark, data_dir), benchmark).selectExpr(
         "doc_id", "contaminated", "size(item_ids) AS n_items", "max_coverage", "array_join(item_ids, ',') AS items"
     )
 
@@ -74,19 +75,29 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
 
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's log10 probability under a unigram and an attention model, with a seventh held out of both."""
-    return lm_scoring.score_documents(_documents(spark, data_dir), in_fold(7, 2), tokenizer_file=tokenizer_file)
+    return lm_scoring.train_and_score(_documents(spark, data_dir), in_fold(7, 2), tokenizer_file=tokenizer_file)[1]
 
 
-def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the pages as WARC archives, read those back into a capture index, and list what each page became."""
+def archived_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, captured_at: datetime = datetime(1970, 1, 1)
+) -> DataFrame:
+    """Write the pages as WARC archives, read those back into a capture index, and list what each page became.
+
+    `capture_no` is the page's place in its URL's history. The table has no times, so `captured_at` dates all records.
+    """
     pages = read_text_table(spark, data_dir, "pages")
-    archives = warc.write_archives(pages, output_dir or scratch_dir(spark, "warc"), datetime.now(UTC))
+    archives = warc.write_archives(pages, output_dir or scratch_dir(spark, "warc"), captured_at)
     index = capture_index.build_index(warc.read_archives(archives))
-    return warc.resolve_revisits(index).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "shard", "position"
+    return capture_index.capture_histories(warc.resolve_revisits(index)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_no"
     )
 
 
+def chat_windows(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The conversations as templated windows of at most 2048 tokens, each with the spans of its loss mask."""
+    return chat.format_conversations(read_text_table(spark, data_dir, "conversations"), tokenizer_file=tokenizer_file)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 4096 tokens, with a checksum of its ids."""
     pieces = packing.cut_pieces(_documents(spark, data_dir), tokenizer_file)

@@ -7,6 +7,7 @@ and only the table of archives that Spark commits says which files count, so a l
 
 import base64
 import hashlib
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from datetime import datetime
 from functools import partial
 from itertools import chain
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -72,7 +73,8 @@ def write_archives(
     records = lookup_join(payloads, repeated, ["digest"]).selectExpr(
         "capture", "digest", "payload", "IF(capture < original, original, NULL) AS original"
     )
-    task = partial(_write, folder=folder, archive_bytes=archive_bytes)
+    located = folder if urlparse(folder).scheme else os.path.abspath(folder)
+    task = partial(_write, folder=located, archive_bytes=archive_bytes)
     return materialize(map_batches(records, task, "archive string, records bigint, bytes bigint"), "archives")
 
 
@@ -100,7 +102,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .agg(F.expr("max(page_id) AS refers_to"), F.expr("max(payload_bytes) AS full_bytes"))
     )
     resolved = lookup_join(records, responses, ["refers_to_id"])
-    return resolved.withColumn("payload_bytes", F.coalesce("payload_bytes", "full_bytes")).select(*records.columns, "refers_to")
+    sized = resolved.withColumn("payload_bytes", F.coalesce("payload_bytes", "full_bytes"))
+    return sized.select(*records.columns, "refers_to")
 
 
 def read_record(archive: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
@@ -112,7 +115,10 @@ def read_record(archive: str, offset: int, length: int) -> tuple[dict[str, str],
 
 def _fetch_time(pages: DataFrame) -> Column:
     """`fetched_at` as UTC text, whatever the session's zone; null unless the pages have such a timestamp."""
-    in_utc = {"timestamp_ntz": "fetched_at", "timestamp": "timestampadd(SECOND, unix_seconds(fetched_at), TIMESTAMP_NTZ '1970')"}
+    in_utc = {
+        "timestamp_ntz": "fetched_at",
+        "timestamp": "timestampadd(SECOND, unix_seconds(fetched_at), TIMESTAMP_NTZ '1970')",
+    }
     moment = in_utc.get(dict(pages.dtypes).get("fetched_at"), "NULL")
     return F.expr(f"replace(left(string({moment}), 19), ' ', 'T') || 'Z'")
 
