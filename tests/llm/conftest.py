@@ -10,7 +10,7 @@ from windrun.llm.corpus import TABLES
 @pytest.fixture(scope="session")
 def text_dir(spark, small_dir, tmp_path_factory):
     """The small tables with made-up rows: odd and very long texts, and pages around the revisit limit."""
-    tables = {name: [tuple(row.values()) for row in pq.read_table(f"{small_dir}/{name}.parquet").to_pylist()] for name in TABLES}
+    tables = {name: list(zip(*pq.read_table(f"{small_dir}/{name}.parquet").to_pydict().values())) for name in TABLES}
     listed = "\n".join(f"- {text(line, 9)}..." for line in range(9))
     added = [*ODD_TEXTS, listed, text(1, 30_000), f"{text(2, 40)}\n{text(1, 700)}"]
     tables["documents"] += [(1000 + number, value) for number, value in enumerate(added)]

@@ -16,7 +16,9 @@ from windrun.operators.bounded import local_table
 
 SYLLABLES = "ka lo mi ren tu vés or ßa ing 東 pa".split()
 STOP_WORDS = "the of and to in".split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Two\u00a0words ÀB", "\n\nx\n\n", "nul\x00byte \x1f 😀 \x85 İ", "a " * 70]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c ", "one", "Two\u00a0words ÀB", "\n\nx\n\n", "nul\x00byte \x1f 😀 \x85 İ", "a " * 70
+]
 
 
 def prose(seed, count):

@@ -57,7 +57,9 @@ def test_unseen_words_are_classed_by_their_endings_whatever_the_layout(spark, ou
 def test_the_sample_is_bounded_and_counts_an_id_once(spark):
     texts = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d"), (5, "e")])
     labels = local_table(spark, [(1, 0), (1, 1), (2, 0), (3, None), (None, 1)], "doc_id bigint, good int")
-    assert_same_rows(classifier.labelled_sample(with_clashes(texts, "label"), labels, "good").collect(), [("a", 1), ("", 0)])
+    assert_same_rows(
+        classifier.labelled_sample(with_clashes(texts, "label"), labels, "good").collect(), [("a", 1), ("", 0)]
+    )
     assert classifier.labelled_sample(texts, labels, "good", size=1).count() == 1
 
 

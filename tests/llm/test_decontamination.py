@@ -40,19 +40,21 @@ def benchmark(spark, rows):
 @given(TOKENS, TOKENS, st.integers(1, 4))
 @settings(deadline=None, database=None, max_examples=300)
 def test_tiles_equal_the_textbook_algorithm(item, document, min_match):
-    assert decontamination.greedy_tiles(HASHES[item], HASHES[document], min_match) == brute_force(item, document, min_match)
+    assert decontamination.greedy_tiles(
+        HASHES[item], HASHES[document], min_match
+    ) == brute_force(item, document, min_match)
 
 
 @pytest.mark.parametrize("block_bytes", [10_000, 150])
 def test_the_seed_join_misses_no_pair_in_any_number_of_blocks(spark, block_bytes):
     draw = random.Random(2)
-    items, texts = ([draw.choices("abcd", k=draw.randrange(1, most)) for _ in range(count)] for count, most in ((12, 14), (60, 40)))
+    items = [draw.choices("abcd", k=draw.randrange(1, 14)) for _ in range(12)]
+    texts = [draw.choices("abcd", k=draw.randrange(1, 40)) for _ in range(60)]
     expected = [
         (doc_id, item_id, tiles)
         for doc_id, document in enumerate(texts)
         for item_id, item in enumerate(items)
-        if 2 * sum(tile[2] for tile in brute_force(item, document, 3)) >= len(item)
-        for tiles in [brute_force(item, document, 3)]
+        if (tiles := brute_force(item, document, 3)) and 2 * sum(tile[2] for tile in tiles) >= len(item)
     ]
     tables = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
     found = decontamination.find_overlaps(*tables, Thresholds(3, 0.5, 0), block_bytes).collect()
@@ -63,7 +65,8 @@ def test_the_seed_join_misses_no_pair_in_any_number_of_blocks(spark, block_bytes
 def test_verbatim_reordered_and_restyled_items_are_caught_and_a_shared_phrase_is_not(spark):
     item = prose("item", 40)
     reordered = [word for start in (30, 10, 20, 0) for word in (*item[start : start + 10], "filler")]
-    leaks = [item, reordered, [f"“{word.capitalize().replace('Ss', 'ß')}”," for word in item], [*prose(1, 200_000), *item]]
+    restyled = [f"“{word.capitalize().replace('Ss', 'ß')}”," for word in item]
+    leaks = [item, reordered, restyled, [*prose(1, 200_000), *item]]
     clean = [f"{text(2, 80)} {' '.join(item[:12])}", *ODD_TEXTS]
     texts = [f"{text(3, 30)} {' '.join(leak)} {text(4, 30)}" for leak in leaks] + clean
     items = benchmark(spark, [(7, " ".join(item))] * 2 + [(8, None), (9, ""), (10, "one")])

@@ -34,7 +34,9 @@ def test_deleted_lines_equal_the_brute_force(spark, unmerged, min_run, choices):
 def test_winnowing_keeps_few_lines_but_one_of_every_window(spark):
     table = documents(spark, [(1, "\n".join(map(str, range(2000))))]).selectExpr("*", "0 AS version")
     positions = sorted(row.position for row in line_dedup.winnow(table, 9).collect())
-    assert len(positions) < 500 and all(later - earlier <= 9 for earlier, later in zip([-1, *positions], [*positions, 2000]))
+    assert len(positions) < 500 and all(
+        later - earlier <= 9 for earlier, later in zip([-1, *positions], [*positions, 2000])
+    )
 
 
 def test_null_and_repeated_ids_emptied_texts_and_other_columns(spark):

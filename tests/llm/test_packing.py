@@ -64,7 +64,9 @@ def test_the_plan_for_a_trillion_pieces_is_small_and_nearly_full():
 def test_the_job_places_every_piece_in_as_few_sequences_as_the_tokens_need(spark, text_dir, unmerged):
     pieces = jobs.packed_pieces(spark, text_dir).collect()
     rows = spark.read.parquet(f"{text_dir}/documents.parquet").select("doc_id", "text").collect()
-    assert_same_rows([piece[:5] for piece in pieces], [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(rows, 4096)])
+    assert_same_rows(
+        [piece[:5] for piece in pieces], [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(rows, 4096)]
+    )
     assert assert_gapless(pieces, 4096) == -(-sum(piece.length for piece in pieces) // 4096)
 
 
@@ -75,7 +77,9 @@ def test_sequences_hold_the_ids_of_odd_and_repeated_rows(spark, unmerged):
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed).collect()}
     placed = packed.collect()
     assert assert_gapless(placed, 16) == len(sequences)
-    read_back = [(*row[:4], bytes(sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length])) for row in placed]
+    read_back = [
+        (*row[:4], bytes(sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length])) for row in placed
+    ]
     assert_same_rows(read_back, expected_pieces(rows, 16))
 
 

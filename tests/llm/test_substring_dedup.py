@@ -20,14 +20,18 @@ def brute_force(rows, width):
         first.update(dict.fromkeys(windows(words(value)), doc_id))
     for doc_id, value in rows:
         tokens = words(value)
-        starts = [start for start, window in enumerate(windows(tokens)) if doc_id is not None and first[window] < doc_id]
+        starts = [
+            start for start, window in enumerate(windows(tokens)) if doc_id is not None and first[window] < doc_id
+        ]
         gone = {place for start in starts for place in range(start, start + width)}
         yield doc_id, len(tokens), len(gone), [word for place, word in enumerate(tokens) if place not in gone]
 
 
 def assert_exact(spark, rows, width, *cover, partitions=3):
     found = remove_repeated_passages(documents(spark, rows, partitions), width, *cover).collect()
-    assert_same_rows([(row.doc_id, row.n_words, row.n_removed, words(row.text)) for row in found], brute_force(rows, width))
+    assert_same_rows(
+        [(row.doc_id, row.n_words, row.n_removed, words(row.text)) for row in found], brute_force(rows, width)
+    )
     return found
 
 
@@ -45,13 +49,17 @@ def test_fifty_shared_words_are_found_at_every_alignment_and_forty_nine_at_none(
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_dense_overlaps_equal_the_brute_force(spark, unmerged, partitions):
     draw = random.Random(partitions)
-    rows = [(doc_id, " ".join(draw.choices("ab", k=draw.randrange(45)))) for doc_id in draw.sample(range(-500, 500), 200)]
+    rows = [
+        (doc_id, " ".join(draw.choices("ab", k=draw.randrange(45)))) for doc_id in draw.sample(range(-500, 500), 200)
+    ]
     assert_exact(spark, rows, 11, SMALL_COVER, partitions=partitions)
 
 
 def test_odd_ids_and_texts_and_a_passage_in_a_third_of_the_rows(spark):
     passage, long = text(1, 60), text(2, 300_000)
-    rows = [(None, passage), (None, None), (5, passage), (5, passage), (7, f"x {passage}"), (7, text(3, 61)), (7, "short")]
+    rows = [
+        (None, passage), (None, None), (5, passage), (5, passage), (7, f"x {passage}"), (7, text(3, 61)), (7, "short")
+    ]
     rows += [(2**62, "a " * 200), (8, long), (9, f"x {long[:9000]}"), *enumerate(ODD_TEXTS, 10)]
     rows += [(number, passage if number % 3 == 0 else text(number, 60)) for number in range(100, 700)]
     assert_exact(spark, rows, 50)

@@ -36,8 +36,12 @@ def plain_records(archive):
 
 def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, out):
     long = text(1, 400_000)
-    rows = [(1, "http://a.example/é x\r\nForged: 1", BODY, datetime(2024, 3, 10, 2, 30, 0, 5)), (None, None, BODY, None)]
-    rows += [(3, "http://b.example/", BODY, None)] * 2 + [(4, "", None, None), (5, "u", "", None), (-6, "u", long, None)]
+    rows = [
+        (1, "http://a.example/é x\r\nForged: 1", BODY, datetime(2024, 3, 10, 2, 30, 0, 5)), (None, None, BODY, None)
+    ]
+    rows += [(3, "http://b.example/", BODY, None)] * 2 + [
+        (4, "", None, None), (5, "u", "", None), (-6, "u", long, None)
+    ]
     pages = with_clashes(local_table(spark, rows, PAGES), "payload", "digest").repartition(2)
     archives = warc.write_archives(pages, out, NOON, archive_bytes=700)
     stored = [record for row in archives.collect() for record in plain_records(row.archive)]
@@ -56,7 +60,9 @@ def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, out):
 
 
 def test_a_cut_off_archive_fails_and_a_zoned_time_is_written_in_utc(spark, out):
-    page = spark.range(1).selectExpr("id AS page_id", "'u' AS url", "'x' AS html", "timestamp_seconds(90) AS fetched_at")
+    page = spark.range(1).selectExpr(
+        "id AS page_id", "'u' AS url", "'x' AS html", "timestamp_seconds(90) AS fetched_at"
+    )
     archives = warc.write_archives(page, out, NOON)
     assert warc.read_archives(archives).first().captured_at == "1970-01-01T00:01:30Z"
     # The damage is made up for this test.
@@ -86,12 +92,21 @@ def test_spellings_of_a_url_share_a_key(spark):
 def test_the_index_is_in_global_order_and_a_hot_history_spans_shards(spark, unmerged):
     draw, hosts = random.Random(1), ["hot"] * 15 + ["é", "\U0001f600", "\uffee", *map(str, range(27))]
     rows = [
-        (f"http://{draw.choice(hosts)}.example/", f"2024-01-{draw.randint(10, 20)}", str(number % 7), "a", number, draw.choice("xy"))
+        (
+            f"http://{draw.choice(hosts)}.example/",
+            f"2024-01-{draw.randint(10, 20)}",
+            str(number % 7),
+            "a",
+            number,
+            draw.choice("xy"),
+        )
         for number in range(900)
     ]
     schema = "url string, captured_at string, record_id string, archive string, offset bigint, payload_digest string"
     records = with_clashes(local_table(spark, [*rows, *rows[:9], [None] * 6], schema), "shard").repartition(5)
-    index = capture_index.capture_histories(capture_index.build_index(records, 100)).orderBy("shard", "position").collect()
+    index = capture_index.capture_histories(
+        capture_index.build_index(records, 100)
+    ).orderBy("shard", "position").collect()
     keys = [(row.url_key, row.captured_at, row.record_id, row.offset) for row in index]
     assert len(keys) == 910 and keys == sorted(keys)
     assert len({row.shard for row in index if "hot" in row.url_key}) >= 3

@@ -24,7 +24,9 @@ Trainer = Callable[[np.ndarray, pa.Table], float]
 _COPIES = "shard int, share double, weights binary"
 
 
-def train_round(rows: DataFrame, shards: int, weights: np.ndarray, trainer: Trainer, fan_in: int = FAN_IN) -> np.ndarray:
+def train_round(
+    rows: DataFrame, shards: int, weights: np.ndarray, trainer: Trainer, fan_in: int = FAN_IN
+) -> np.ndarray:
     """The float32 `weights` after one round over `rows`, whose integer column `shard` runs from 0 to `shards` - 1."""
     start = rows.sparkSession.sparkContext.broadcast(weights)
     dealt = rows.repartitionById(shards, F.col("shard").cast("int"))
@@ -52,10 +54,10 @@ def _merge_copies(batches: Batches, fan_in: int) -> Batches:
 
 def _average(copies: pa.Table) -> tuple[float, np.ndarray]:
     ordered = copies.sort_by("shard")
-    shares = ordered["share"].to_numpy()
-    total = sum(share * np.frombuffer(weights.as_buffer(), np.float32) for share, weights in zip(shares, ordered["weights"]))
+    shares, weights = ordered["share"].to_numpy(), ordered["weights"]
+    total = sum(share * np.frombuffer(own.as_buffer(), np.float32) for share, own in zip(shares, weights))
     return shares.sum(), (total / shares.sum()).astype(np.float32)
 
 
 def _copy(shard: int, share: float, weights: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "share": [float(share)], "weights": [weights.tobytes()]})
+    return pa.record_batch({"shard": np.int32([shard]), "share": [float(share)], "weights": [weights.tobytes()]})

@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         stars = materialize(map_batches(dealt, _merge_partition, EDGES), "stars")
         lowest = stars.groupBy("node").agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest"))
         lifted = salted_join(stars, lowest.selectExpr("node AS parent", "lowest"), ["parent"], "left")
-        merged = lifted.groupBy("node", F.coalesce("lowest", "parent").alias("parent")).agg(F.count("lowest").alias("lifts"))
+        moved = lifted.withColumn("parent", F.coalesce("lowest", "parent"))
+        merged = moved.groupBy("node", "parent").agg(F.count("lowest").alias("lifts"))
         progress = Observation()
         observed = merged.observe(progress, F.expr("count(*) AS edges"), F.expr("count_if(lifts > 0) AS lifted"))
         edges = materialize(observed.drop("lifts"), "edges")
@@ -56,5 +57,5 @@ def star_edges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _merge_partition(batches: Batches) -> Batches:
     if held := list(batches):
-        edges = pa.Table.from_batches(held)
-        yield pa.record_batch(list(star_edges(edges["node"].to_numpy(), edges["parent"].to_numpy())), ["node", "parent"])
+        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        yield pa.record_batch(list(star_edges(*ends)), ["node", "parent"])

@@ -71,7 +71,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{available[None]} pieces have no length from 1 to {capacity}.")
     slots = broadcast_rows(pieces.sparkSession, list(_slots(plan_sequences(available, capacity))), _SLOTS)
 
-    ranked = number_rows(stored.select("length", "doc_id", "piece", "row"), "rank", ["doc_id", "piece", "row"], ["length"])
+    order = ["doc_id", "piece", "row"]
+    ranked = number_rows(stored.select("length", *order), "rank", order, ["length"])
     places = (
         ranked.join(slots, "length")
         .withColumn("turn", F.expr("rank - first_rank"))
@@ -159,7 +160,7 @@ def _cut(batches: Batches, tokenizer: Broadcast, capacity: int, end_id: int) ->
         sizes = np.diff(bounds) + 1
         rows, numbers = ragged_range(-(-sizes // capacity))
         lengths = np.minimum(sizes[rows] - numbers * capacity, capacity)
-        ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+        ended = np.insert(ids.astype("<u4"), bounds[1:], end_id)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(rows),

@@ -164,7 +164,7 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     return let(let(F.sort_array(F.transform(_window_starts(words), window_at)), repeated_starts), covered)
