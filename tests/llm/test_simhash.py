@@ -38,7 +38,9 @@ def test_fingerprints_and_groups_equal_the_brute_force(spark, unmerged):
     expected = list(map(fingerprint, texts))
     components = smallest_reachable(expected, ids)
     assert len(set(components)) < len(set(expected)) - 5
-    found = simhash.group_near_duplicates(with_clashes(documents(spark, zip(ids, texts)), "fingerprint", "first")).collect()
+    found = simhash.group_near_duplicates(
+        with_clashes(documents(spark, zip(ids, texts)), "fingerprint", "first")
+    ).collect()
     assert_same_rows([(row[0], row[1] % 2**64, row[2]) for row in found], zip(ids, expected, components))
 
 
@@ -49,24 +51,38 @@ def test_skipping_tiles_loses_no_link(spark, monkeypatch, radius, tile_size, fie
     draw = random.Random(radius)
     values = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(150))]
     while len(values) < 2000:
-        values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, radius + 2))))
+        values.append(
+            draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, radius + 2)))
+        )
     signed = np.unique(np.array(values, np.uint64)).view(np.int64)
     table = local_table(spark, list(zip(signed.tolist())), "fingerprint bigint")
     roots = dict(connected_components(simhash.link_fingerprints(table, radius, tile_size)).collect())
-    assert [roots.get(value, value) for value in signed.tolist()] == smallest_reachable(signed.view(np.uint64), signed, radius)
+    assert [
+        roots.get(value, value) for value in signed.tolist()
+    ] == smallest_reachable(signed.view(np.uint64), signed, radius)
 
 
 def test_a_long_chain_and_a_large_star_are_merged_over_many_tasks(spark):
     chain = random.Random(1).sample(range(1, 400), 300)
     edges = [*zip(chain, chain[1:]), *((9999, leaf) for leaf in range(1000, 1300)), (0, 0)]
     found = connected_components(local_table(spark, edges, "a bigint, b bigint"), edges_per_task=150)
-    expected = [(node, min(chain)) for node in sorted(chain)[1:]] + [(node, 1000) for node in (*range(1001, 1300), 9999)]
+    expected = [(node, min(chain)) for node in sorted(chain)[1:]] + [
+        (node, 1000) for node in (*range(1001, 1300), 9999)
+    ]
     assert_same_rows(found.collect(), expected)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three, four = (text(seed, 50) for seed in range(4))
-    rows = [(None, one), (4, one), (4, one), (6, one), (4, two), (None, three), (None, three), (6, four), (8, None), (9, "")]
+    rows = [
+        (None, one), (4, one), (4, one), (6, one), (4, two), (None, three), (None, three), (6, four), (8, None), (9, "")
+    ]
     kept = simhash.drop_near_duplicates(with_clashes(documents(spark, rows), "identity", "copy"))
     assert kept.columns == ["doc_id", "text", "identity", "copy", "a.b c", "_carried_0"]
     assert_same_rows([row[:2] for row in kept.collect()], [(4, one), (4, two), (None, three), (6, four), (8, None)])
+
+
+def test_choosing_among_repeated_rows_costs_no_second_shuffle_of_the_texts(spark, small_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    simhash.drop_near_duplicates(spark.read.parquet(f"{small_dir}/documents.parquet")).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("LeftSemi")[0]

@@ -65,7 +65,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     carried = CarriedColumns(documents, "doc_id", "text")
     groups = _components(carried.table, shingle_words, radius, TILE_SIZE)
     firsts = groups.where("identity = first").select("identity")
-    stayers = carried.table.withColumn("identity", _identity()).join(firsts, "identity", "left_semi")
+    # With exactly the stored type, the window below keeps the join's partitions and the texts are shuffled once.
+    identity = _identity().cast(firsts.schema["identity"].dataType)
+    stayers = carried.table.withColumn("identity", identity).join(firsts, "identity", "left_semi")
     others = F.struct(*(name for name in carried.table.columns if name != "text")).cast("string")
     copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(others)))
     return carried.restore(stayers.withColumn("copy", copy).where("copy = 1"))
