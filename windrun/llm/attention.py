@@ -11,6 +11,7 @@ token is scored once and has at least `context - stride` + 1 ids before it.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -139,7 +140,7 @@ class Network:
         totals = np.zeros(len(windows.starts))
         for chosen, seen, targets, real in self.batches(windows, np.arange(len(totals))):
             state, (cells, priors) = self._forward(layers, seen), self._target_classes(targets)
-            of_class = np.log(priors * state.raised.take(cells)) - np.log(state.totals)
+            of_class = np.log(priors * state.raised.take(cells) / state.totals)
             of_tokens = (of_class.reshape(real.shape) + self.log_shares.take(targets)) * real
             totals[chosen] = of_tokens[: len(chosen)] @ np.ones(self.shape.stride)
         return np.bincount(windows.owners, totals, len(bounds) - 1)
@@ -179,7 +180,7 @@ class Network:
         into.value[:] = state.attended.T @ mixed
         attended = (mixed @ layers.value.T.copy()).reshape(state.queries.shape)
 
-        scores = attended @ _transposed(state.inputs)
+        scores = attended @ state.inputs.transpose(0, 2, 1)
         scores *= state.attention
         scores -= state.attention * _row_sums(scores)
         queries = (scores @ state.inputs).reshape(mixed.shape)
@@ -189,8 +190,8 @@ class Network:
         inputs[:, -self.shape.stride :] += (mixed + queries @ layers.query.T.copy()).reshape(attended.shape)
 
         into.position[:] = inputs.sum(axis=0)
-        for feature, gradients in enumerate(inputs.reshape(-1, self.shape.width).T):
-            into.embedding[:, feature] = np.bincount(state.rows.ravel(), gradients, len(into.embedding))
+        places = _flat_places(*into.embedding.shape).take(state.rows, axis=0)
+        into.embedding.ravel()[:] = np.bincount(places.ravel(), inputs.ravel(), into.embedding.size)
 
     def _forward(self, layers: Layers, seen: np.ndarray) -> _Pass:
         """With one head, the key projection folds into the query's and the value projection can follow the mixing."""
@@ -200,14 +201,15 @@ class Network:
         inputs += layers.position
         current = inputs[:, -stride:].reshape(-1, width)
         queries = (current @ layers.query).reshape(-1, stride, width)
-        attention = queries @ _transposed(inputs)
+        attention = queries @ inputs.transpose(0, 2, 1)
         np.exp(attention.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=attention), out=attention)
-        attention *= np.tri(stride, context, context - stride, attention.dtype)
+        attention *= _causal_mask(stride, context)
         attention /= _row_sums(attention)
         attended = (attention @ inputs).reshape(-1, width)
         active = np.tanh(current + attended @ layers.value)
-        exponents = self._grouped(active) @ (layers.output.T.copy() / math.log(2))
-        raised = np.exp2(exponents, out=exponents)
+        logits = self._grouped(active) @ layers.output.T.copy()
+        # The costliest step. NumPy vectorises `exp` on AVX2 too, but `exp2` only on AVX-512.
+        raised = np.exp(logits, out=logits)
         totals = raised.reshape(len(active), -1) @ self.priors
         return _Pass(rows, inputs, current, queries, attention, attended, active, raised, totals)
 
@@ -224,12 +226,18 @@ class Network:
         return [(rows, width) for rows in (embedded + classes, context, width, width, classes)]
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    """A copy, because products of small matrices are much faster when the right one lies row by row."""
-    return matrices.transpose(0, 2, 1).copy()
+@cache
+def _causal_mask(stride: int, context: int) -> np.ndarray:
+    """For each of a window's last `stride` positions, 1 at itself and at the positions before it."""
+    return np.tri(stride, context, context - stride, np.float32)
+
+
+@cache
+def _flat_places(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Each value's row sum, as a product: NumPy is slow at reducing and broadcasting short rows."""
-    ones = np.ones((values.shape[-1],) * 2, values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape)
+    """Each value's row sum, by a product and a copy: NumPy is slow at reducing and broadcasting short rows."""
+    length = values.shape[-1]
+    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).repeat(length).reshape(values.shape)
