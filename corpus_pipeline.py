@@ -24,7 +24,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that consist of nothing else."""
+    """Delete later copies of lines and of runs of lines, and the documents that consist of nothing else."""
     return line_dedup.drop_repeated_runs(docs)
 
 

@@ -51,5 +51,13 @@ def test_stages_pass_on_columns_that_clash_with_their_own(spark, data_dir):
         assert result.dtypes == docs.dtypes and {row[5:] for row in result.collect()} == {tuple(docs.columns[5:])}
 
 
+def test_the_line_stage_deletes_a_one_line_footer_and_a_one_line_copy(spark, tmp_path):
+    footer = text("footer", 8)
+    texts = [f"{text(1, 60)}\n{footer}", f"{text(2, 60)}\n{footer}", text(1, 60)]
+    folder = write_text_tables(tmp_path, documents=list(enumerate(texts)))
+    left = corpus_pipeline.delete_repeated_lines(spark, read_text_table(spark, folder, "documents"), folder)
+    assert {row.doc_id: row.text for row in left.collect()} == {0: texts[0], 1: text(2, 60)}
+
+
 def test_no_documents_give_no_pieces(spark, empty_text_dir):
     assert corpus_pipeline.run(spark, empty_text_dir).isEmpty()

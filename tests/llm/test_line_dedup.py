@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, documents, with_clashes, words
+from tests.llm.samples import ODD_TEXTS, documents, text, with_clashes, words
 from windrun.llm import line_dedup
 
 
@@ -31,6 +31,34 @@ def test_deleted_lines_equal_the_brute_force(spark, unmerged, min_run, choices):
     assert_same_rows(found.select("doc_id", "text", "removed_lines").collect(), brute_force(rows, min_run))
 
 
+def test_by_default_repeats_of_one_and_two_lines_go(spark):
+    # The footer and all other lines are made up for this test.
+    footer, passage = "All rights reserved.", text("passage", 60)
+    cases = [
+        (f"{passage}\nleft\nright\nok\n{footer}", f"{passage}\nleft\nright\nok\n{footer}"),
+        (passage, ""),
+        (f"above\n{passage}\nbelow", "above\nbelow"),
+        ("left\n\nright\nend", "end"),
+        ("ok\n\ntwice\ntwice", "\ntwice"),
+        *((f"page {number}\n{footer}", f"page {number}") for number in range(30)),
+    ]
+    found = line_dedup.remove_repeated_runs(documents(spark, enumerate(given for given, _ in cases)))
+    assert_same_rows(found.select("doc_id", "text").collect(), enumerate(left for _, left in cases))
+
+
+def test_by_default_exactly_the_first_copy_of_each_line_stays(spark, unmerged):
+    draw, lines = random.Random(0), ["", " \r"] * 10 + [f"line {number}" for number in range(60)]
+    rows = list(enumerate([*("\n".join(draw.choices(lines, k=draw.randrange(16))) for _ in range(150)), *ODD_TEXTS]))
+    found = sorted(line_dedup.remove_repeated_runs(documents(spark, rows)).collect())
+
+    def filled(texts):
+        return [line for value in texts for line in (value or "").split("\n") if words(line)]
+
+    assert filled(row.text for row in found) == list(dict.fromkeys(filled(value for _, value in rows)))
+    expected = [sorted({*single[2], *run[2]}) for single, run in zip(brute_force(rows, 1), brute_force(rows, 2))]
+    assert [row.removed_lines for row in found] == expected
+
+
 def test_winnowing_keeps_few_lines_but_one_of_every_window(spark):
     table = documents(spark, [(1, "\n".join(map(str, range(2000))))]).selectExpr("*", "0 AS version")
     positions = sorted(row.position for row in line_dedup.winnow(table, 9).collect())
@@ -42,7 +70,8 @@ def test_winnowing_keeps_few_lines_but_one_of_every_window(spark):
 def test_null_and_repeated_ids_emptied_texts_and_other_columns(spark):
     run = "a\nb\nc"
     rows = [(None, run), (1, run), (1, run), (2, run), (2, "x\ny\nz"), (3, f"{run}\nmore"), (4, None), (5, "")]
-    table = with_clashes(documents(spark, rows), "n_removed", "starts", "version").selectExpr("*", "99L AS n_chars")
+    table = with_clashes(documents(spark, rows), "n_removed", "starts", "spans", "version")
+    table = table.selectExpr("*", "99L AS n_chars")
     kept = line_dedup.drop_repeated_runs(table)
     assert kept.dtypes == table.dtypes
     expected = [(*row, 99) for row in rows if row not in ((2, run), rows[5])] + [(3, "more", 4)]

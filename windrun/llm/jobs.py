@@ -36,7 +36,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that stand earlier in the corpus."""
+    """Each document's text without the lines and runs of lines that stand earlier in the corpus."""
     return line_dedup.remove_repeated_runs(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
 
 

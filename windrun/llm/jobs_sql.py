@@ -30,10 +30,11 @@ DEDUPLICATED_LINES = f"""
 WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text != '')),
+filled AS (FROM lines WHERE regexp_matches(line, '{_WORD}')),
 runs AS (
-    SELECT doc_id, place, lead(place, 2) OVER down AS last_place,
-        [line, lead(line) OVER down, lead(line, 2) OVER down] AS run
-    FROM lines WHERE regexp_matches(line, '{_WORD}')
+    SELECT doc_id, place, place AS last_place, [line] AS run FROM filled
+    UNION ALL
+    SELECT doc_id, place, lead(place) OVER down AS last_place, [line, lead(line) OVER down] AS run FROM filled
     WINDOW down AS (PARTITION BY doc_id ORDER BY place) QUALIFY last_place IS NOT NULL),
 removed AS (
     SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS gone

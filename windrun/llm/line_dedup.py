@@ -1,6 +1,9 @@
-"""Deleting later copies of runs of lines, found by winnowing (Schleimer et al., 2003). Built-in functions only.
+"""Deleting later copies of lines and of runs of lines. Built-in functions only.
 
-1. Every window of `min_run` line hashes selects its minimum as a fingerprint. Equal windows select the same line,
+A single line is joined to the earliest place of its hash. Runs, which take the blank lines inside them along, are
+found by winnowing (Schleimer et al., 2003):
+
+1. Every window of line hashes selects its minimum as a fingerprint. Equal windows select the same line,
    so every repeated run is certain to share a fingerprint with its first copy.
 2. Each position of a fingerprint is joined to the earliest one: one partner each, however common the line.
 3. The match is extended backwards and forwards. The windows inside it are later copies, and those of neighbouring
@@ -19,13 +22,17 @@ from windrun.operators.columns import unpacked
 from windrun.operators.joins import salted_join
 from windrun.workspace import materialize
 
-MIN_RUN = 3
+# The shortest run that can enclose a blank line. Longer runs are overlapping windows.
+WINDOW = 2
 
 _PLACE = "struct(doc_id, version, position)"
 
 
-def remove_repeated_runs(documents: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Delete from `text` every run of `min_run` or more lines that also starts at an earlier place.
+def remove_repeated_runs(documents: DataFrame, min_run: int | None = None) -> DataFrame:
+    """Delete from `text` every line and every run of lines that also stands at an earlier place.
+
+    Only the first copy of a line stays, however short or rare it is. With `min_run`, only the repeated windows of
+    that many lines go, so shorter repeats stay.
 
     Earlier means in a document with a smaller `doc_id`, or higher up in the same text; runs are judged on the
     input. Lines are split at line feeds and compared exactly. Blank lines neither count in a run nor break it,
@@ -36,20 +43,21 @@ def remove_repeated_runs(documents: DataFrame, min_run: int = MIN_RUN) -> DataFr
     is unchanged and affects no other. Repeated rows are one place and get equal results; different texts under
     one `doc_id` are ordered by their hash.
     """
-    if min_run < 1:
+    if min_run is not None and min_run < 1:
         raise ValueError("A run has at least one line.")
     carried = CarriedColumns(documents, "doc_id", "text")
     texts = carried.table.withColumn("version", text_version())
-    fingerprints = materialize(winnow(texts.where("doc_id IS NOT NULL"), min_run), "line-fingerprints")
-    windows = materialize(_extend_matches(fingerprints, min_run), "line-windows")
-    copies = windows.where("matched").unionByName(_later_copies(windows.where("NOT matched")))
-    starts = copies.groupBy("doc_id", "version").agg(F.collect_set("position").alias("starts"))
-    edited = texts.join(starts, ["doc_id", "version"], "left").select("*", unpacked(_delete_windows(min_run)))
+    placed = texts.where("doc_id IS NOT NULL")
+    copies = _repeated_windows(placed, min_run or WINDOW)
+    if min_run is None:
+        copies = copies.unionByName(_repeated_lines(placed))
+    spans = copies.groupBy("doc_id", "version").agg(F.expr("collect_set(struct(position, last)) AS spans"))
+    edited = texts.join(spans, ["doc_id", "version"], "left").select("*", unpacked(_delete_spans()))
     result = edited.withColumns({"text": F.col("kept_text"), "n_removed": F.size("removed_lines").cast("bigint")})
     return carried.restore(result, "n_lines", "n_removed", "removed_lines")
 
 
-def drop_repeated_runs(documents: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def drop_repeated_runs(documents: DataFrame, min_run: int | None = None) -> DataFrame:
     """The documents after `remove_repeated_runs`, with exactly the input's columns.
 
     A document that loses all its words goes. `n_chars`, if there is such a column, follows a changed text.
@@ -86,8 +94,26 @@ def winnow(texts: DataFrame, window: int) -> DataFrame:
         positions = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(hashes) - window), first_minimum))
         return F.when(F.size(hashes) >= window, F.transform(positions, described))
 
-    line_hashes = F.transform(F.filter(lines_of(text_or_empty()), has_word), lambda line: F.xxhash64(line))
-    return texts.select("doc_id", "version", F.inline(let(line_hashes, selected)))
+    return texts.select("doc_id", "version", F.inline(let(_line_hashes(), selected)))
+
+
+def _line_hashes() -> Column:
+    return F.transform(F.filter(lines_of(text_or_empty()), has_word), lambda line: F.xxhash64(line))
+
+
+def _repeated_lines(texts: DataFrame) -> DataFrame:
+    """The later copies of single lines, each as a span whose `position` is also its `last`."""
+    hashes = texts.select("doc_id", "version", F.posexplode(_line_hashes()).alias("position", "lines"))
+    copies = _later_copies(materialize(hashes, "line-hashes"))
+    return copies.selectExpr("doc_id", "version", "position", "position AS last")
+
+
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """The later copies of `window` lines in a row, each as a span from `position` to `last`."""
+    fingerprints = materialize(winnow(texts, window), "line-fingerprints")
+    windows = materialize(_extend_matches(fingerprints, window), "line-windows")
+    copies = windows.where("matched").unionByName(_later_copies(windows.where("NOT matched")))
+    return copies.selectExpr("doc_id", "version", "position", f"position + {window - 1} AS last")
 
 
 def _extend_matches(fingerprints: DataFrame, window: int) -> DataFrame:
@@ -125,14 +151,14 @@ def _later_copies(windows: DataFrame) -> DataFrame:
     return joined.where(f"{_PLACE} > first").select(*windows.columns)
 
 
-def _delete_windows(window: int) -> Column:
-    """`text` without the windows at `starts`, which number only its lines that hold a word."""
+def _delete_spans() -> Column:
+    """`text` without the `spans`, which number only its lines that hold a word."""
 
     def edited(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
         def spanned(filled: Column) -> Column:
-            spans = F.transform("starts", lambda start: F.sequence(filled[start], filled[start + window - 1]))
+            spans = F.transform("spans", lambda span: F.sequence(filled[span["position"]], filled[span["last"]]))
             return F.sort_array(F.array_distinct(F.flatten(spans)))
 
         def outcome(kept_text: Column, removed: Column) -> Column:
@@ -145,6 +171,6 @@ def _delete_windows(window: int) -> Column:
 
         removed_lines = let(F.filter(numbers, lambda number: has_word(lines[number])), spanned)
         unchanged = outcome(F.col("text"), F.array().cast("array<int>"))
-        return F.when(F.isnull("starts"), unchanged).otherwise(let(removed_lines, without))
+        return F.when(F.isnull("spans"), unchanged).otherwise(let(removed_lines, without))
 
     return let(lines_of(text_or_empty()), edited)
