@@ -16,6 +16,9 @@ STATEMENTS = {
     jobs.quality_verdicts: jobs_sql.QUALITY_VERDICTS,
     jobs.language_model_scores: jobs_sql.UNIGRAM_SCORES,
     jobs.archived_pages: jobs_sql.PAGE_RECORDS,
+    jobs.infilling_examples: jobs_sql.INFILLING_EXAMPLES,
+    jobs.embedding_clusters: jobs_sql.EMBEDDING_CLUSTERS,
+    jobs.similar_document_groups: jobs_sql.SIMILAR_DOCUMENTS,
 }
 
 

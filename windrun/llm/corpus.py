@@ -11,6 +11,7 @@ TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 # A word is a run of anything but ASCII white space.

@@ -9,9 +9,12 @@ from windrun.llm import (
     capture_index,
     chat,
     classifier,
+    clustering,
     decontamination,
+    fill_in_middle,
     line_dedup,
     lm_scoring,
+    minhash,
     packing,
     quality_rules,
     simhash,
@@ -104,5 +107,38 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut between lines for fill-in-the-middle, with digests of the output and of its undoing."""
+    restored = fill_in_middle.restore(F.col("text"), F.col("form"))
+    return fill_in_middle.rearrange(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 16 and its squared distance, with that cluster's inertia and centroid digest."""
+    assignments, clusters = clustering.cluster_vectors(read_text_table(spark, data_dir, "embeddings"))
+    (inertia,) = clusters.agg(F.sum("inertia")).first()
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("bigint").alias("cluster_inertia"),
+        F.lit(inertia).try_cast("bigint").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    joined = assignments.join(F.broadcast(described), "cluster")
+    return joined.select("vec_id", "cluster", "distance", *described.columns[1:], "n_measured")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% shared 5-word shingles, and whether it is the one to keep."""
+    return minhash.group_similar(_documents(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -96,3 +96,81 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
     if(payload_bytes >= 1000 AND page_id < largest, 'revisit', 'response') AS record_type,
     if(record_type = 'revisit', largest, NULL) AS refers_to
 FROM payloads"""
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS units, len(units) AS n,
+        [('0x' || substr(sha256('7:' || doc_id), 8 * part + 1, 8))::BIGINT FOR part IN range(4)] AS draws
+    FROM documents),
+cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+        greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+             WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn),
+parts AS (
+    SELECT *, coalesce(array_to_string(units[:low], ''), '') AS prefix,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:], ''), '') AS suffix
+    FROM cut)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                     WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                     ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM parts"""
+
+
+def _assigned(step: int) -> str:
+    return f"""assigned_{step} AS (
+    SELECT vec_id, cluster, sum((value - centre) * (value - centre))::BIGINT AS distance
+    FROM components JOIN centroids_{step} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _moved(step: int) -> str:
+    return f"""{_assigned(step)},
+centroids_{step + 1} AS (
+    SELECT cluster, place, coalesce(mean, centre) AS centre
+    FROM centroids_{step} LEFT JOIN (
+        SELECT cluster, place, floor(sum(value) / count(*))::BIGINT AS mean
+        FROM assigned_{step} JOIN components USING (vec_id) GROUP BY cluster, place) USING (cluster, place))"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS (FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+components AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS value
+    FROM vectors),
+centroids_0 AS (
+    SELECT cluster, place, value AS centre
+    FROM (SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster FROM vectors)
+    JOIN components USING (vec_id) WHERE cluster < 16),
+{", ".join(map(_moved, range(3)))}, {_assigned(3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN (
+    SELECT cluster, sha256(string_agg(centre, ',' ORDER BY place)) AS centroid_sha256 FROM centroids_3 GROUP BY cluster)
+    USING (cluster)"""
+
+SIMILAR_DOCUMENTS = f"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{_WORD}+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM lowered)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 5 OR place = 1),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT own.doc_id, other.doc_id AS partner FROM sized AS own JOIN sized AS other USING (shingle)
+    GROUP BY own.doc_id, other.doc_id, own.size, other.size
+    HAVING 100 * count(*) >= 85 * (own.size + other.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS member FROM documents
+    UNION SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = member)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(member) AS component_id, doc_id = component_id AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id"""
