@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, text, with_clashes
 from windrun.llm import classifier, jobs
-from windrun.llm.averaging import train_round
+from windrun.operators.averaging import train_round
 from windrun.operators.bounded import local_table
 
 SETTINGS = classifier.Settings(classes=3, bucket_bits=14, shard_rows=100)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from windrun.llm.corpus import text_or_empty
 from windrun.llm.subwords import broadcast_tokenizer, load_encoder
-from windrun.llm.tasks import Batches, arrow_schema, in_chunks, map_batches, rows_to_batches
+from windrun.llm.tasks import arrow_schema, in_chunks, rows_to_batches
 from windrun.llm.words import bounds_of
+from windrun.operators.batches import Batches, map_batches
 from windrun.operators.joins import lookup_join
 from windrun.operators.ordering import number_rows
 from windrun.workspace import materialize

@@ -17,10 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrun.llm.averaging import train_round
 from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.tasks import chunks, text_function
 from windrun.llm.words import BASES, bounds_of, hash_values, python_values, ragged_range, rolling_hashes, split_words
+from windrun.operators.averaging import train_round
 from windrun.operators.bounded import local_table
 from windrun.operators.splits import is_drawn
 from windrun.workspace import materialize

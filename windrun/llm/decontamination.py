@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrun.llm.corpus import CarriedColumns, text_or_empty, text_version
-from windrun.llm.tasks import Batches, in_chunks, map_batches
+from windrun.llm.tasks import in_chunks
 from windrun.llm.words import Words, bounds_of, covered, ragged_range, rolling_hashes, split_words
+from windrun.operators.batches import Batches, map_batches
 from windrun.operators.columns import union_all
 from windrun.operators.ordering import with_range_blocks, with_running_total
 from windrun.workspace import materialize

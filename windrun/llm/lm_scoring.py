@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrun.llm.attention import Network, Shape
-from windrun.llm.averaging import train_round
 from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.subwords import Encoder, broadcast_tokenizer, load_encoder
-from windrun.llm.tasks import Batches, chunks, in_chunks, map_batches, text_function
+from windrun.llm.tasks import chunks, in_chunks, text_function
 from windrun.llm.words import WordIndex, binary_array, bounds_of, flat_values, split_words
+from windrun.operators.averaging import train_round
+from windrun.operators.batches import Batches, map_batches
 from windrun.workspace import materialize
 
 _COMMON_WORD_BYTES = 32

@@ -26,8 +26,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from windrun.llm.components import connected_components
 from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.linking import TILE_SIZE, Closeness, link_within_groups
-from windrun.llm.tasks import Batches, in_chunks, map_batches
+from windrun.llm.tasks import in_chunks
 from windrun.llm.words import BASES, bounds_of, ragged_range, split_words
+from windrun.operators.batches import Batches, map_batches
 from windrun.operators.bloom import sift
 from windrun.operators.columns import spread
 from windrun.operators.joins import salted_join

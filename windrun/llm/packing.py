@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.subwords import broadcast_tokenizer, load_encoder
-from windrun.llm.tasks import Batches, in_chunks, map_batches
+from windrun.llm.tasks import in_chunks
 from windrun.llm.words import binary_array, bounds_of, ragged_range
+from windrun.operators.batches import Batches, map_batches
 from windrun.operators.bounded import broadcast_rows, collect_bounded
 from windrun.operators.ordering import number_rows
 from windrun.workspace import materialize

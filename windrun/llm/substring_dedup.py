@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrun.llm.corpus import CarriedColumns, text_version
-from windrun.llm.tasks import Batches, chunks, in_chunks, map_batches, text_function
+from windrun.llm.tasks import chunks, in_chunks, text_function
 from windrun.llm.words import BASES, covered, python_values, rolling_hashes, split_words
+from windrun.operators.batches import Batches, map_batches
 from windrun.operators.joins import salted_join
 from windrun.workspace import materialize
 

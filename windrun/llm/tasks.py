@@ -1,33 +1,25 @@
-"""Running this package's NumPy code inside Spark tasks, on Arrow batches."""
+"""Handling texts inside Spark tasks, in Arrow batches of bounded size."""
 
-import os
-from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from windrun.operators.batches import Batches, share_library
+
 # Working arrays take several times the size of their text, so a batch is handled in parts of about this size.
 CHUNK_BYTES = 2 << 20
 ROWS_PER_BATCH = 4096
 
-Batches = Iterator[pa.RecordBatch]
-
-
-def map_batches(table: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a task that uses this package."""
-    _share_package(table.sparkSession)
-    return table.mapInArrow(lambda batches: task(_releasing(batches)), schema)
-
 
 def text_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function whose first argument is text or binary. `compute` gets the Arrow arrays of one chunk."""
-    _share_package(spark)
+    share_library(spark)
 
     def chunk_by_chunk(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in chunks(columns[0])])
@@ -64,18 +56,3 @@ def rows_to_batches(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Batc
             held, size = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, schema)
-
-
-def _releasing(batches: Batches) -> Batches:
-    """Arrow's allocator keeps what it has freed, and a reused worker would carry that from task to task."""
-    for batch in batches:
-        pa.default_memory_pool().release_unused()
-        yield batch
-
-
-def _share_package(spark: SparkSession) -> None:
-    """Let a local session's workers import the package from where it lies. A cluster gets it by `--py-files`."""
-    context, root = spark.sparkContext, str(Path(__file__).parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

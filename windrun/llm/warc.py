@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrun.llm.corpus import text_or_empty
-from windrun.llm.tasks import Batches, arrow_schema, chunks, map_batches, rows_to_batches
+from windrun.llm.tasks import arrow_schema, chunks, rows_to_batches
+from windrun.operators.batches import Batches, map_batches
 from windrun.operators.joins import lookup_join
 from windrun.workspace import materialize
 
