@@ -5,6 +5,7 @@ import random
 import re
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -22,9 +23,13 @@ BODY = "<p>é\r\n\r\nWARC/1.1</p>" * 60
 PAGES = "page_id bigint, url string, html string, fetched_at timestamp_ntz"
 
 
+def local_file(archive):
+    return Path(unquote(urlparse(archive).path))
+
+
 def plain_records(archive):
     """A reader that knows nothing of members and offsets: the whole file is one gzip stream."""
-    rest = gzip.decompress(Path(archive).read_bytes())
+    rest = gzip.decompress(local_file(archive).read_bytes())
     while rest:
         head, rest = rest.split(b"\r\n\r\n", 1)
         fields = dict(re.findall(r"\r\n([\w-]+): (.*?)(?=\r\n|$)", head.decode()))
@@ -59,6 +64,39 @@ def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, out):
         assert (fields["warc-record-id"], payload) == (row.record_id, row.payload or b"")
 
 
+def test_revisits_equal_the_plain_rule_beside_clashing_columns(spark, out):
+    draw, bodies = random.Random(1), [None, "", "x" * 999, "x" * 1000, "é" * 499, "é" * 500, BODY, f"{BODY} "]
+    rows = [(page_id, "u", draw.choice(bodies), None) for page_id in draw.sample(range(-99, 99), 60)]
+    expected = []
+    for page_id, _, html, _ in rows:
+        payload = (html or "").encode()
+        largest = max(row[0] for row in rows if (row[2] or "").encode() == payload)
+        revisits = len(payload) >= 1000 and page_id < largest
+        expected.append((page_id, len(payload), *(("revisit", largest) if revisits else ("response", None))))
+
+    archives = warc.write_archives(local_table(spark, rows, PAGES).repartition(3), f"{out}/déjà vu", NOON)
+    resolved = warc.resolve_revisits(with_clashes(warc.read_archives(archives), "refers_to", "full_bytes"))
+    assert_same_rows(resolved.select("page_id", "payload_bytes", "record_type", "refers_to").collect(), expected)
+    assert resolved.first().full_bytes == "full_bytes" and len(list(Path(out, "déjà vu").iterdir())) == 3
+
+
+def test_a_folder_without_a_scheme_lies_on_the_default_file_system(spark, out, monkeypatch):
+    folders, qualified, hadoop = [], warc.files.qualified, spark._jsc.hadoopConfiguration()
+
+    def as_on_a_cluster(session, folder):
+        # The name node is made up for this test, and nothing connects to it.
+        hadoop.set("fs.defaultFS", "hdfs://localhost:1")
+        try:
+            folders.append(qualified(session, folder))
+        finally:
+            hadoop.set("fs.defaultFS", "file:///")
+        return qualified(session, out)
+
+    monkeypatch.setattr(warc.files, "qualified", as_on_a_cluster)
+    (archive,) = warc.write_archives(local_table(spark, [(1, "u", "x", None)], PAGES), "/crawl", NOON).collect()
+    assert folders == ["hdfs://localhost:1/crawl"] and local_file(archive.archive).parent == Path(out)
+
+
 def test_a_cut_off_archive_fails_and_a_zoned_time_is_written_in_utc(spark, out):
     page = spark.range(1).selectExpr(
         "id AS page_id", "'u' AS url", "'x' AS html", "timestamp_seconds(90) AS fetched_at"
@@ -66,7 +104,7 @@ def test_a_cut_off_archive_fails_and_a_zoned_time_is_written_in_utc(spark, out):
     archives = warc.write_archives(page, out, NOON)
     assert warc.read_archives(archives).first().captured_at == "1970-01-01T00:01:30Z"
     # The damage is made up for this test.
-    file = Path(archives.first().archive)
+    file = local_file(archives.first().archive)
     file.write_bytes(file.read_bytes()[:-9])
     with pytest.raises(PythonException, match="ends inside the record"):
         warc.read_archives(archives).collect()

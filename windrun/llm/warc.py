@@ -7,7 +7,6 @@ and only the table of archives that Spark commits says which files count, so a l
 
 import base64
 import hashlib
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -15,17 +14,18 @@ from datetime import datetime
 from functools import partial
 from itertools import chain
 from typing import BinaryIO
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrun.llm.corpus import text_or_empty
+from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.tasks import arrow_schema, chunks, rows_to_batches
 from windrun.operators.batches import Batches, map_batches
 from windrun.operators.joins import lookup_join
+from windrun.sources import files
 from windrun.workspace import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -53,11 +53,12 @@ def write_archives(
     """Write one record per row of `page_id`, `url` and `html`; return each new `archive`, its `records` and `bytes`.
 
     Of equal payloads of at least `min_revisit_bytes`, that with the largest `page_id` is a response and the others
-    revisit it. A timestamp column `fetched_at` dates the records, and `captured_at` (UTC) those without one.
+    revisit it. A timestamp column `fetched_at` dates the records, and `captured_at` (UTC) those without one. A `folder`
+    without a scheme lies on the session's default file system, like any other output of Spark.
 
     Null html is an empty payload. A null or empty URL is written as `about:blank`, and characters that no URL may
     hold are percent-encoded. A null `page_id` is smaller than any other. Repeated rows give a record each, of the
-    same type and id. An empty table writes no archive.
+    same type and id. Other columns are ignored, whatever their names. An empty table writes no archive.
     """
     payloads = pages.select(
         F.col("page_id").cast("bigint"),
@@ -74,8 +75,7 @@ def write_archives(
     records = lookup_join(payloads, repeated, ["digest"]).selectExpr(
         "capture", "digest", "payload", "IF(capture < original, original, NULL) AS original"
     )
-    located = folder if urlparse(folder).scheme else os.path.abspath(folder)
-    task = partial(_write, folder=located, archive_bytes=archive_bytes)
+    task = partial(_write, folder=files.qualified(pages.sparkSession, folder), archive_bytes=archive_bytes)
     return materialize(map_batches(records, task, "archive string, records bigint, bytes bigint"), "archives")
 
 
@@ -95,16 +95,18 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the `payload_bytes` of the response it names, and that response's page as `refers_to`.
 
-    Both stay null if the response is missing. `records` is read twice.
+    Both stay null if the response is missing. An earlier `refers_to` is replaced, and all other columns pass through.
+    `records` is read twice.
     """
+    carried = CarriedColumns(records, "record_id", "record_type", "page_id", "refers_to_id", "payload_bytes")
     responses = (
-        records.where("record_type = 'response'")
+        carried.table.where("record_type = 'response'")
         .groupBy(F.col("record_id").alias("refers_to_id"))
         .agg(F.expr("max(page_id) AS refers_to"), F.expr("max(payload_bytes) AS full_bytes"))
     )
-    resolved = lookup_join(records, responses, ["refers_to_id"])
+    resolved = lookup_join(carried.table, responses, ["refers_to_id"])
     sized = resolved.withColumn("payload_bytes", F.coalesce("payload_bytes", "full_bytes"))
-    return sized.select(*records.columns, "refers_to")
+    return carried.restore(sized, "refers_to")
 
 
 def read_record(archive: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
