@@ -1,14 +1,17 @@
 """The subword classifier: its features, its accuracy on held-out documents, and what may not affect it."""
 
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, documents, prose, text, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, prose, text, with_clashes, words
 from windrun.llm import classifier, jobs
+from windrun.llm.words import BASES
 from windrun.operators.averaging import train_round
 from windrun.operators.bounded import local_table
 
@@ -21,10 +24,47 @@ def marked(seed, label):
     return " ".join(word + SUFFIXES[label] for word in prose(seed, 12))
 
 
+def plain_probabilities(value, weights, chosen):
+    """Word by word and gram by gram, with nothing worked out beforehand."""
+    own, tokens, hashes = words(value), [], []
+    for place, word in enumerate(own):
+        repeats = any(own[start : start + 3] == own[place - 2 : place + 1] for start in range(place - 2))
+        tokens += [word, *["<repeated>"] * repeats]
+    for token in tokens:
+        grams = [f" {token} "[at : at + size] for size in chosen.gram_sizes for at in range(len(token) + 3 - size)]
+        hashes.append(xxh3_64_intdigest(token))
+        hashes += [reduce(lambda so_far, letter: (so_far + ord(letter)) * BASES[0] % 2**64, gram, 1) for gram in grams]
+    vectors, output, bias = chosen.layers(weights)
+    average = vectors[[number >> 64 - chosen.bucket_bits for number in hashes]].sum(axis=0) / max(len(hashes), 1)
+    raised = np.exp(output @ average + bias)
+    return raised / raised.sum()
+
+
+def test_scores_equal_the_softmax_of_the_plainly_averaged_vectors(spark):
+    weights = np.random.default_rng(1).normal(size=len(SETTINGS.initial_weights())).astype(np.float32)
+    texts = [*ODD_TEXTS, *(text(size, size) for size in range(1, 40, 3)), f"{text(1, 6)} and {text(1, 6)}"]
+    scored = classifier.Classifier(SETTINGS, weights).score(documents(spark, enumerate(texts))).orderBy("doc_id")
+    expected = [plain_probabilities(value, weights, SETTINGS)[1] for value in texts]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_training_step_follows_the_finite_differences_of_the_loss(spark, monkeypatch):
+    chosen = classifier.Settings(classes=3, bucket_bits=5, dimensions=3, rounds=1, epochs=1, learning_rate=1.0)
+    start, value = np.random.default_rng(1).normal(size=len(chosen.initial_weights())), "a b c a b c words"
+    monkeypatch.setattr(classifier.Settings, "initial_weights", lambda _: start.astype(np.float32))
+    trained = classifier.train_classifier(local_table(spark, [(value, 2)], "text string, label int"), chosen)
+
+    def loss(weights):
+        return -np.log(plain_probabilities(value, weights, chosen)[2])
+
+    slopes = [(loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(len(start))]
+    assert start - trained.weights == pytest.approx(slopes, abs=1e-5)
+
+
 def test_a_word_has_itself_and_its_grams_as_features_whatever_its_neighbours():
-    def features(*words):
-        owners, buckets = classifier.word_features(pa.array([word.encode() for word in words]), classifier.Settings())
-        return [Counter(buckets[owners == place].tolist()) for place in range(len(words))]
+    def features(*given):
+        owners, buckets = classifier.word_features(pa.array([word.encode() for word in given]), classifier.Settings())
+        return [Counter(buckets[owners == place].tolist()) for place in range(len(given))]
 
     short, first, second = features("é", "where", "here")
     assert [own.total() for own in (short, first, second)] == [2, 10, 8]

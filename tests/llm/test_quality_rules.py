@@ -1,10 +1,13 @@
 """The quality rules on texts made up to break one rule each, and on labelled documents."""
 
+import random
+from collections import Counter
+
 import pytest
 
-from tests.llm.samples import documents, prose, text, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, prose, text, with_clashes, words
 from windrun.llm import jobs
-from windrun.llm.quality_rules import COUNTS, Rule, apply_rules, drop_rejected
+from windrun.llm.quality_rules import COUNTS, RULES, STOP_WORDS, Rule, apply_rules, drop_rejected
 
 TWICE = f"{text(2, 15)} x {text(2, 15)}"
 CASES = [
@@ -24,6 +27,43 @@ CASES = [
 ]
 
 
+def brute_force(value):
+    own, lines = words(value), [line for line in (value or "").split("\n") if words(line)]
+    windows = [tuple(own[start : start + 8]) for start in range(len(own) - 7)]
+    seen = Counter(windows)
+    spellings = {form for word in STOP_WORDS for form in (word, word.capitalize(), word.upper())}
+    counts = {
+        "n_words": len(own),
+        "word_chars": sum(map(len, own)),
+        "n_symbols": sum(character in "#*$%&|<>" for character in value or ""),
+        "n_stop_words": sum(word in spellings for word in own),
+        "n_repeat_words": len({at + step for at, run in enumerate(windows) if seen[run] > 1 for step in range(8)}),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_bullet_lines": sum(line.lstrip(" ").startswith(("- ", "* ", "• ")) for line in lines),
+        "n_ellipsis_lines": sum(line.rstrip(" \r").endswith(("...", "…")) for line in lines),
+    }
+    failed = []
+    for rule in RULES:
+        if (divisor := counts.get(rule.per, 1)) and len(own) >= rule.from_words:
+            ratio = counts[rule.count] / divisor
+            failed += [rule.name] * (ratio < (rule.least or 0) or ratio > (rule.most or ratio))
+    return *(counts[name] for name in COUNTS), failed, not failed
+
+
+def test_counts_and_verdicts_equal_the_brute_force(spark):
+    draw = random.Random(1)
+    pieces = [text(1, 9), text(2, 5), "The", "tHE", "FÜR", "#", "<a>", "\n", "\n- ", "...\r\n", "…\n", "\x0b", "\xa0"]
+    texts = [
+        " ".join(draw.choice([text(draw.random(), 4), *draw.choices(pieces, k=noise)]) for _ in range(size))
+        for noise in (1, 2, 9)
+        for size in range(70)
+    ]
+    texts += [*ODD_TEXTS, *(value for value, _ in CASES)]
+    judged = apply_rules(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row[2:] for row in judged] == list(map(brute_force, texts))
+
+
 def test_each_rule_rejects_just_beyond_its_threshold(spark):
     judged = apply_rules(documents(spark, enumerate(value for value, _ in CASES))).orderBy("doc_id").collect()
     assert [(row.failed_rules, row.kept) for row in judged] == [(failed, not failed) for _, failed in CASES]

@@ -65,7 +65,8 @@ class Classifier:
     def score(self, documents: DataFrame, label: int = 1) -> DataFrame:
         """Add `score`: the probability of `label`, from each row's whole `text` and nothing else.
 
-        Nothing is shuffled. Null and wordless texts get the probability that the output bias gives.
+        Nothing is shuffled. Null and wordless texts get the probability that the output bias gives. An earlier `score`
+        is replaced, and all other columns pass through. An empty table stays empty.
         """
         vectors, output, bias = self.settings.layers(self.weights)
         # Averaging and the output layer are both linear, so each bucket's logits can be worked out beforehand.

@@ -48,7 +48,7 @@ def cut_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and `ids` as
     little-endian unsigned 32-bit numbers. A null or empty text gives the end id alone. Every row is a document of
-    its own, also where its `doc_id` is null or repeated.
+    its own, also where its `doc_id` is null or repeated. Other columns are ignored, and no rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
@@ -62,7 +62,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to each piece its `sequence_id`, numbered from 0, and its `offset` in that sequence.
 
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length is refused. Pieces of one
-    length take their places in the order of `doc_id` and `piece`, and repeated rows take one each.
+    length take their places in the order of `doc_id` and `piece`, and repeated rows take one each. The added columns
+    replace any of their names, and all others pass through. No pieces give no sequences.
     """
     carried = CarriedColumns(pieces, "doc_id", "piece", "length")
     stored = materialize(carried.table.withColumn("row", F.monotonically_increasing_id()), "pieces")

@@ -87,8 +87,16 @@ def apply_rules(
     languages other than English, German, French and Spanish.
 
     Each row is judged whole and alone, so repeated rows get equal verdicts and ids play no part. A null text
-    counts as empty: all counts are 0, and the default rules reject it as too short.
+    counts as empty: all counts are 0, and the default rules reject it as too short. The added columns replace any
+    of their names, and all others pass through. An empty table stays empty.
     """
+    carried = CarriedColumns(documents, "text")
+    judged = carried.table.select("*", unpacked(verdict(rules, stop_words)))
+    return carried.restore(judged, *COUNTS, "failed_rules", "kept")
+
+
+def verdict(rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> Column:
+    """The columns that `apply_rules` adds, as one struct computed from `text`."""
     unknown = {name for rule in rules for name in (rule.count, rule.per) if name is not None} - set(COUNTS)
     if unknown:
         raise ValueError(f"Rules name unknown counts: {', '.join(sorted(unknown))}")
@@ -98,9 +106,7 @@ def apply_rules(
         failed = F.array_compact(names)
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
-    carried = CarriedColumns(documents, "text")
-    verdict = let(_counts(text_or_empty(), stop_words), judged)
-    return carried.restore(carried.table.select("*", unpacked(verdict)), *COUNTS, "failed_rules", "kept")
+    return let(_counts(text_or_empty(), stop_words), judged)
 
 
 def drop_rejected(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -65,6 +65,7 @@ def remove_repeated_passages(
 
     Every row is returned. A null text stays null and has no words. A row without a `doc_id` is unchanged and
     affects no other. Rows that share a `doc_id` are each judged on their own text and never cut one another.
+    The added columns replace any of their names, and all others pass through. An empty table stays empty.
     """
     if window < cover.period:
         raise ValueError(f"A window of {window} words needs a cover whose period is no longer.")
