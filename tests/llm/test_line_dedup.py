@@ -1,6 +1,8 @@
 """Line deduplication against a set of all earlier runs."""
 
 import random
+import re
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -8,63 +10,76 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, text, with_clashes, words
 from windrun.llm import line_dedup
 
+# The footer and all other lines are made up for these tests.
+FOOTER, PASSAGE = "All rights reserved.", text("passage", 60)
 
-def brute_force(rows, min_run):
+
+def brute_force(rows, min_words):
     seen = set()
     for doc_id, value in sorted(rows):
         lines, gone = (value or "").split("\n"), set()
         filled = [number for number, line in enumerate(lines) if words(line)]
-        for numbers in zip(*(filled[shift:] for shift in range(min_run))):
-            if (run := tuple(lines[number] for number in numbers)) in seen:
-                gone.update(range(numbers[0], numbers[-1] + 1))
+        for start, stop in combinations(range(len(filled) + 1), 2):
+            run = tuple(lines[number] for number in filled[start:stop])
+            if run in seen and sum(len(re.findall(r"\w{1,12}", line)) or 0.25 for line in run) >= min_words:
+                gone.update(filled[start:stop])
             seen.add(run)
+        gone.update(*(range(*pair) for pair in pairwise(filled) if gone.issuperset(pair)))
         yield doc_id, value and "\n".join(line for number, line in enumerate(lines) if number not in gone), sorted(gone)
 
 
-@pytest.mark.parametrize("min_run, choices", [(1, 200), (3, 9), (5, 3)])
-def test_deleted_lines_equal_the_brute_force(spark, unmerged, min_run, choices):
-    draw, lines = random.Random(min_run), ["", " \r", *(f"line {number}" for number in range(choices))]
+def assert_texts_become(spark, cases, *settings):
+    found = line_dedup.remove_repeated_runs(documents(spark, enumerate(given for given, _ in cases)), *settings)
+    assert_same_rows(found.select("doc_id", "text").collect(), enumerate(left for _, left in cases))
+
+
+@pytest.mark.parametrize("min_words, choices", [(1, 60), (3, 5), (8, 1)])
+def test_deleted_lines_equal_the_brute_force(spark, unmerged, min_words, choices):
+    draw, lines = random.Random(min_words), ["", " \r", "}", "}"]
+    lines += [f"line{number} " * size for number in range(choices) for size in (1, 2, 4)]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(16))) for _ in range(150)]
-    long = "\n".join(f"row {number % 15_000}" for number in range(40_000))
-    rows = list(enumerate([*texts, *ODD_TEXTS, long], -20))
-    found = line_dedup.remove_repeated_runs(documents(spark, rows), min_run)
-    assert_same_rows(found.select("doc_id", "text", "removed_lines").collect(), brute_force(rows, min_run))
+    rows = list(enumerate([*texts, *ODD_TEXTS, "-\n" * 40], -20))
+    found = line_dedup.remove_repeated_runs(documents(spark, rows), min_words)
+    assert_same_rows(found.select("doc_id", "text", "removed_lines").collect(), brute_force(rows, min_words))
 
 
-def test_by_default_repeats_of_one_and_two_lines_go(spark):
-    # The footer and all other lines are made up for this test.
-    footer, passage = "All rights reserved.", text("passage", 60)
+def test_by_default_footers_passages_and_runs_of_short_lines_go_but_code_keeps_its_braces(spark):
+    code = "int one() {\n  return 1;\n}\nint also_one() {\n  return 1;\n}"
+    unspaced = "この文章には空白がありませんが同じ行として繰り返されています"
+    first = f"{PASSAGE}\nHome\nAbout\nContact\n{FOOTER}\n{unspaced}\n{code}"
     cases = [
-        (f"{passage}\nleft\nright\nok\n{footer}", f"{passage}\nleft\nright\nok\n{footer}"),
-        (passage, ""),
-        (f"above\n{passage}\nbelow", "above\nbelow"),
-        ("left\n\nright\nend", "end"),
-        ("ok\n\ntwice\ntwice", "\ntwice"),
-        *((f"page {number}\n{footer}", f"page {number}") for number in range(30)),
+        (first, first),
+        (PASSAGE, ""),
+        (f"above\n{PASSAGE}\nHome\nbelow\n{unspaced}", "above\nbelow"),
+        ("Home\n\nAbout\nContact\nend", "end"),
+        ("Home\nAbout\nend", "Home\nAbout\nend"),
+        tuple("\n".join(f"row {number % 15_000}" for number in range(count)) for count in (40_000, 15_000)),
+        *((f"page {number}\n{FOOTER}", f"page {number}") for number in range(30)),
     ]
-    found = line_dedup.remove_repeated_runs(documents(spark, enumerate(given for given, _ in cases)))
-    assert_same_rows(found.select("doc_id", "text").collect(), enumerate(left for _, left in cases))
+    assert_texts_become(spark, cases)
 
 
-def test_by_default_exactly_the_first_copy_of_each_line_stays(spark, unmerged):
-    draw, lines = random.Random(0), ["", " \r"] * 10 + [f"line {number}" for number in range(60)]
+def test_with_a_window_of_one_word_exactly_the_first_copy_of_each_line_stays(spark, unmerged):
+    draw, lines = random.Random(0), ["", " \r"] * 10 + [f"line{number}" for number in range(60)]
     rows = list(enumerate([*("\n".join(draw.choices(lines, k=draw.randrange(16))) for _ in range(150)), *ODD_TEXTS]))
-    found = sorted(line_dedup.remove_repeated_runs(documents(spark, rows)).collect())
+    found = sorted(line_dedup.remove_repeated_runs(documents(spark, rows), min_words=1).collect())
 
     def filled(texts):
         return [line for value in texts for line in (value or "").split("\n") if words(line)]
 
     assert filled(row.text for row in found) == list(dict.fromkeys(filled(value for _, value in rows)))
-    expected = [sorted({*single[2], *run[2]}) for single, run in zip(brute_force(rows, 1), brute_force(rows, 2))]
-    assert [row.removed_lines for row in found] == expected
+
+
+def test_without_fingerprints_nothing_is_deleted(spark, monkeypatch):
+    winnow = line_dedup.winnow
+    monkeypatch.setattr(line_dedup, "winnow", lambda *arguments: winnow(*arguments).limit(0))
+    assert_texts_become(spark, [(f"{PASSAGE}\n{FOOTER}",) * 2] * 3)
 
 
 def test_winnowing_keeps_few_lines_but_one_of_every_window(spark):
     table = documents(spark, [(1, "\n".join(map(str, range(2000))))]).selectExpr("*", "0 AS version")
-    positions = sorted(row.position for row in line_dedup.winnow(table, 9).collect())
-    assert len(positions) < 500 and all(
-        later - earlier <= 9 for earlier, later in zip([-1, *positions], [*positions, 2000])
-    )
+    positions = sorted({row.position for row in line_dedup.winnow(table, 9).collect()})
+    assert len(positions) < 500 and all(later - earlier <= 9 for earlier, later in pairwise([-1, *positions, 2000]))
 
 
 def test_null_and_repeated_ids_emptied_texts_and_other_columns(spark):

@@ -26,19 +26,27 @@ SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
 FROM (SELECT doc_id FROM documents) LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, place)
 GROUP BY doc_id"""
 
-DEDUPLICATED_LINES = f"""
+# A line counts as a quarter of a word at least, so longer runs than twelve lines need not be spelled out.
+DEDUPLICATED_LINES = rf"""
 WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text != '')),
-filled AS (FROM lines WHERE regexp_matches(line, '{_WORD}')),
+filled AS (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY place) AS line_no,
+        greatest(len(regexp_extract_all(line, '[\pL\pM\pN]{{1,12}}')), 0.25) AS words
+    FROM lines WHERE regexp_matches(line, '{_WORD}')),
 runs AS (
-    SELECT doc_id, place, place AS last_place, [line] AS run FROM filled
-    UNION ALL
-    SELECT doc_id, place, lead(place) OVER down AS last_place, [line, lead(line) OVER down] AS run FROM filled
-    WINDOW down AS (PARTITION BY doc_id ORDER BY place) QUALIFY last_place IS NOT NULL),
+    SELECT doc_id, line_no - back AS first, size, list(hash(line) ORDER BY line_no) AS run
+    FROM filled, range(1, 13) AS sizes (size), range(size) AS backs (back)
+    GROUP BY doc_id, first, size HAVING count(*) = size AND sum(words) >= 3),
+copies AS (
+    SELECT DISTINCT doc_id, unnest(range(first, first + size)) AS line_no, true AS copied
+    FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1)),
 removed AS (
-    SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS gone
-    FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1))
+    SELECT doc_id, unnest(range(place, stop)) AS place, true AS gone FROM (
+        SELECT doc_id, place, if(lead(copied) OVER down, lead(place) OVER down, place + 1) AS stop
+        FROM filled LEFT JOIN copies USING (doc_id, line_no)
+        WINDOW down AS (PARTITION BY doc_id ORDER BY place) QUALIFY copied))
 SELECT doc_id, count(line) AS n_lines, count(gone) AS n_removed,
     if(has_text, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone IS NULL), ''), NULL) AS text
 FROM (SELECT doc_id, text IS NOT NULL AS has_text FROM documents)
@@ -174,3 +182,14 @@ reached AS (
     UNION SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = member)
 SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(member) AS component_id, doc_id = component_id AS kept
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id"""
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS all_turns,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS targets
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(all_turns) AS turns_sha256, length(targets) AS loss_chars,
+    sha256(targets) AS loss_sha256
+FROM joined"""

@@ -1,15 +1,15 @@
-"""Deleting later copies of lines and of runs of lines. Built-in functions only.
+"""Deleting later copies of runs of lines, found by winnowing (Schleimer et al., 2003). Built-in functions only.
 
-A single line is joined to the earliest place of its hash. Runs, which take the blank lines inside them along, are
-found by winnowing (Schleimer et al., 2003):
+A window is the fewest lines, from any line forwards or backwards, that hold `min_words` words. A footer or a passage
+is thus a window of its own, while a closing brace counts only together with its neighbours.
 
-1. Every window of line hashes selects its minimum as a fingerprint. Equal windows select the same line,
-   so every repeated run is certain to share a fingerprint with its first copy.
+1. Every window selects its minimum line hash as a fingerprint. Equal windows select the same line, so every repeated
+   run of `min_words` is certain to share a fingerprint with its first copy. That is the method's guarantee.
 2. Each position of a fingerprint is joined to the earliest one: one partner each, however common the line.
-3. The match is extended backwards and forwards. The windows inside it are later copies, and those of neighbouring
-   fingerprints overlap into the whole run.
-4. A window that the match does not reach differs from the earliest position, so it can only equal another
-   such window. These few are compared among themselves, which makes the result exact.
+3. The match is extended backwards and forwards. A window inside it is a later copy, and the windows of neighbouring
+   fingerprints add up to the whole run.
+4. A window that the match does not span differs from the earliest position, so it can only equal another such
+   window. These few are compared among themselves, which makes the result exact.
 
 Only hashes move until the last step, which brings the numbers of the deleted lines to their texts.
 """
@@ -22,120 +22,140 @@ from windrun.operators.columns import unpacked
 from windrun.operators.joins import salted_join
 from windrun.workspace import materialize
 
-# The shortest run that can enclose a blank line. Longer runs are overlapping windows.
-WINDOW = 2
+MIN_WORDS = 3
+# What counts as a word here. A longer run of letters is several, so that text without spaces has words too.
+WORD_LETTERS = 12
+LETTERS = r"\p{L}\p{M}\p{N}"
+# A line of marks alone weighs 1 and a word this much. That bounds the lines of a window.
+WORD_WEIGHT = 4
 
 _PLACE = "struct(doc_id, version, position)"
 
 
-def remove_repeated_runs(documents: DataFrame, min_run: int | None = None) -> DataFrame:
-    """Delete from `text` every line and every run of lines that also stands at an earlier place.
-
-    Only the first copy of a line stays, however short or rare it is. With `min_run`, only the repeated windows of
-    that many lines go, so shorter repeats stay.
+def remove_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Delete from `text` every run of one or more lines that has `min_words` and also stands at an earlier place.
 
     Earlier means in a document with a smaller `doc_id`, or higher up in the same text; runs are judged on the
     input. Lines are split at line feeds and compared exactly. Blank lines neither count in a run nor break it,
-    and go with the run that encloses them. Adds `n_lines` (before, blank ones included), `n_removed` and
-    `removed_lines` (numbered from 0).
+    and go if they lie between deleted lines. Adds `n_lines` (before, blank ones included), `n_removed` and
+    `removed_lines` (numbered from 0), in place of any columns of those names; all others pass through.
 
-    Every row is returned. A null text stays null and, like an empty one, has 0 lines. A row without a `doc_id`
-    is unchanged and affects no other. Repeated rows are one place and get equal results; different texts under
-    one `doc_id` are ordered by their hash.
+    Every row is returned, and an empty table stays empty. A null text stays null and, like an empty one, has 0 lines.
+    A row without a `doc_id` is unchanged and affects no other. Repeated rows are one place and get equal results;
+    different texts under one `doc_id` are ordered by their hash.
     """
-    if min_run is not None and min_run < 1:
-        raise ValueError("A run has at least one line.")
+    if min_words < 1:
+        raise ValueError("A run has at least one word.")
     carried = CarriedColumns(documents, "doc_id", "text")
     texts = carried.table.withColumn("version", text_version())
-    placed = texts.where("doc_id IS NOT NULL")
-    copies = _repeated_windows(placed, min_run or WINDOW)
-    if min_run is None:
-        copies = copies.unionByName(_repeated_lines(placed))
+    fingerprints = materialize(winnow(texts.where("doc_id IS NOT NULL"), min_words), "line-fingerprints")
+    windows = materialize(_extend_matches(fingerprints), "line-windows")
+    copies = windows.where("matched").unionByName(_later_copies(windows.where("NOT matched")))
     spans = copies.groupBy("doc_id", "version").agg(F.expr("collect_set(struct(position, last)) AS spans"))
     edited = texts.join(spans, ["doc_id", "version"], "left").select("*", unpacked(_delete_spans()))
     result = edited.withColumns({"text": F.col("kept_text"), "n_removed": F.size("removed_lines").cast("bigint")})
     return carried.restore(result, "n_lines", "n_removed", "removed_lines")
 
 
-def drop_repeated_runs(documents: DataFrame, min_run: int | None = None) -> DataFrame:
+def drop_repeated_runs(
+    documents: DataFrame, min_words: int = MIN_WORDS, worth_keeping: Column | None = None
+) -> DataFrame:
     """The documents after `remove_repeated_runs`, with exactly the input's columns.
 
-    A document that loses all its words goes. `n_chars`, if there is such a column, follows a changed text.
+    A shortened document goes unless its `text` is still `worth_keeping`, by default if it is not blank. `n_chars`, if
+    there is such a column, follows a changed text.
     """
     carried = CarriedColumns(documents, "doc_id", "text", "n_chars")
-    untouched = F.col("n_removed") == 0
-    left = remove_repeated_runs(carried.table, min_run).where(untouched | has_word(F.col("text")))
+    untouched, stays = F.col("n_removed") == 0, has_word(F.col("text")) if worth_keeping is None else worth_keeping
+    left = remove_repeated_runs(carried.table, min_words).where(untouched | stays)
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         left = left.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
     return carried.restore(left)
 
 
-def winnow(texts: DataFrame, window: int) -> DataFrame:
-    """One row per line that is the first minimum of a window of line hashes.
+def winnow(texts: DataFrame, min_words: int) -> DataFrame:
+    """One row per window, with the `position` of its first minimum line hash, the `fingerprint`.
 
-    `before` and `after` hold the hashes of the lines that can share a window with it, nearest first.
+    `before` and `after` hold the hashes of the window's other lines, nearest first.
     """
 
-    def selected(hashes: Column) -> Column:
-        def first_minimum(start: Column) -> Column:
-            seen = F.slice(hashes, start + 1, window)
-            return (start + F.array_position(seen, F.array_min(seen)) - 1).cast("int")
-
-        def described(position: Column) -> Column:
-            reach = F.least(position, F.lit(window - 1))
+    def selected(lines: Column, hashes: Column) -> Column:
+        def described(first: Column, seen: Column) -> Column:
+            lead = (F.array_position(seen, F.array_min(seen)) - 1).cast("int")
             return F.struct(
-                position.alias("position"),
-                hashes[position].alias("fingerprint"),
-                F.reverse(F.slice(hashes, position - reach + 1, reach)).alias("before"),
-                F.slice(hashes, position + 2, window - 1).alias("after"),
+                (first + lead).alias("position"),
+                F.array_min(seen).alias("fingerprint"),
+                F.reverse(F.slice(seen, 1, lead)).alias("before"),
+                F.slice(seen, lead + 2, F.size(seen)).alias("after"),
             )
 
-        positions = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(hashes) - window), first_minimum))
-        return F.when(F.size(hashes) >= window, F.transform(positions, described))
+        def of_window(window: Column) -> Column:
+            seen = F.slice(hashes, window["first"] + 1, window["length"])
+            return let(seen, lambda bound: described(window["first"], bound))
 
-    return texts.select("doc_id", "version", F.inline(let(_line_hashes(), selected)))
+        weights = F.transform(lines, lambda line: _weight(line, min_words))
+        return F.transform(let(weights, lambda bound: _windows(bound, min_words * WORD_WEIGHT)), of_window)
 
+    def hashed(lines: Column) -> Column:
+        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: selected(lines, hashes))
 
-def _line_hashes() -> Column:
-    return F.transform(F.filter(lines_of(text_or_empty()), has_word), lambda line: F.xxhash64(line))
+    return texts.select("doc_id", "version", F.inline(let(F.filter(lines_of(text_or_empty()), has_word), hashed)))
 
 
-def _repeated_lines(texts: DataFrame) -> DataFrame:
-    """The later copies of single lines, each as a span whose `position` is also its `last`."""
-    hashes = texts.select("doc_id", "version", F.posexplode(_line_hashes()).alias("position", "lines"))
-    copies = _later_copies(materialize(hashes, "line-hashes"))
-    return copies.selectExpr("doc_id", "version", "position", "position AS last")
+def _weight(line: Column, min_words: int) -> Column:
+    """A line's words are counted only if a look at its start does not find enough for a whole window."""
+    word = f"[{LETTERS}]{{1,{WORD_LETTERS}}}+"
+    has_enough = line.rlike(f"^(?:[^{LETTERS}]*+{word}){{{min_words}}}")
+    words = F.when(has_enough, min_words).otherwise(F.regexp_count(line, F.lit(word)))
+    return F.greatest(words * WORD_WEIGHT, F.lit(1))
 
 
-def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """The later copies of `window` lines in a row, each as a span from `position` to `last`."""
-    fingerprints = materialize(winnow(texts, window), "line-fingerprints")
-    windows = materialize(_extend_matches(fingerprints, window), "line-windows")
-    copies = windows.where("matched").unionByName(_later_copies(windows.where("NOT matched")))
-    return copies.selectExpr("doc_id", "version", "position", f"position + {window - 1} AS last")
+def _windows(weights: Column, needed: int) -> Column:
+    """The `first` line and the `length` of every window. Each is one number at first: structs are slow to compare."""
+    radix = needed + 1
+
+    def lines_needed(ahead: Column) -> Column:
+        def add(so_far: Column, weight: Column) -> Column:
+            return F.when(so_far[0] < needed, F.array(so_far[0] + weight, so_far[1] + 1)).otherwise(so_far)
 
+        return F.aggregate(ahead, F.lit([0, 0]), add, lambda end: F.when(end[0] >= needed, end[1]))
 
-def _extend_matches(fingerprints: DataFrame, window: int) -> DataFrame:
-    """The windows around each later position of a fingerprint: `matched` by the earliest, or with their `lines`."""
+    def around(weight: Column, line: Column) -> Column:
+        forwards = lines_needed(F.slice(weights, line + 1, needed))
+        reach = F.least(line + 1, F.lit(needed))
+        backwards = lines_needed(F.reverse(F.slice(weights, line + 2 - reach, reach)))
+        start = line.cast("bigint") * radix
+        both_ways = F.array(start + forwards, start + radix - backwards * (radix - 1))
+        return F.when(weight >= needed, F.array(start + 1)).otherwise(F.array_compact(both_ways))
+
+    def spelled_out(number: Column) -> Column:
+        return F.struct((number / radix).cast("int").alias("first"), (number % radix).cast("int").alias("length"))
+
+    return F.transform(F.array_distinct(F.flatten(F.transform(weights, around))), spelled_out)
+
+
+def _extend_matches(fingerprints: DataFrame) -> DataFrame:
+    """The windows of each repeated fingerprint, from `position` to `last`: `matched`, or else with their `lines`."""
+    widest_first = f"struct({_PLACE} AS place, -size(before) - size(after), before, after)"
     earliest = (
         fingerprints.groupBy("fingerprint")
-        .agg(F.expr(f"min(struct({_PLACE} AS place, before, after)) AS earliest"), F.expr("count(*) AS positions"))
-        .where("positions > 1")
+        .agg(F.expr(f"min({widest_first}) AS earliest"), F.expr("count(*) AS windows"))
+        .where("windows > 1")
     )
-    later = salted_join(fingerprints, earliest, ["fingerprint"], "inner").where(f"{_PLACE} > earliest.place")
-    extended = later.select(
+    extended = salted_join(fingerprints, earliest, ["fingerprint"], "inner").select(
         "*",
+        F.expr(f"{_PLACE} > earliest.place AS is_later"),
         _common_prefix(F.col("before"), F.col("earliest.before")).alias("backwards"),
         _common_prefix(F.col("after"), F.col("earliest.after")).alias("forwards"),
     )
-    lines = f"concat(reverse(slice(before, 1, lead)), array(fingerprint), slice(after, 1, {window - 1} - lead))"
-    return extended.selectExpr("*", f"explode(sequence({window - 1} - size(after), size(before))) AS lead").selectExpr(
+    return extended.selectExpr(
         "doc_id",
         "version",
-        "position - lead AS position",
-        f"lead <= backwards AND {window - 1} - lead <= forwards AS matched",
-        f"IF(matched, NULL, {lines}) AS lines",
+        "position - size(before) AS position",
+        "position + size(after) AS last",
+        "is_later AND backwards = size(before) AND forwards = size(after) AS matched",
+        "IF(matched, NULL, concat(reverse(before), array(fingerprint), after)) AS lines",
     )
 
 
@@ -146,20 +166,25 @@ def _common_prefix(own: Column, other: Column) -> Column:
 
 def _later_copies(windows: DataFrame) -> DataFrame:
     """The windows whose `lines` also stand at an earlier place."""
-    firsts = windows.groupBy("lines").agg(F.expr(f"min({_PLACE}) AS first"), F.expr(f"max({_PLACE}) AS last"))
-    joined = salted_join(windows, firsts.where("first < last"), ["lines"], "inner")
+    firsts = windows.groupBy("lines").agg(F.expr(f"min({_PLACE}) AS first"), F.expr(f"max({_PLACE}) AS final"))
+    joined = salted_join(windows, firsts.where("first < final"), ["lines"], "inner")
     return joined.where(f"{_PLACE} > first").select(*windows.columns)
 
 
 def _delete_spans() -> Column:
-    """`text` without the `spans`, which number only its lines that hold a word."""
+    """`text` without the `spans`, which number only the lines that are not blank, and the blank lines between them."""
 
     def edited(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
         def spanned(filled: Column) -> Column:
-            spans = F.transform("spans", lambda span: F.sequence(filled[span["position"]], filled[span["last"]]))
-            return F.sort_array(F.array_distinct(F.flatten(spans)))
+            def with_blanks(gone: Column) -> Column:
+                followed = F.array_intersect(gone, F.transform(gone, lambda place: place - 1))
+                between = F.transform(followed, lambda place: F.sequence(filled[place], filled[place + 1]))
+                return F.sort_array(F.array_union(F.transform(gone, lambda place: filled[place]), F.flatten(between)))
+
+            spans = F.transform("spans", lambda span: F.sequence(span["position"], span["last"]))
+            return let(F.flatten(spans), with_blanks)
 
         def outcome(kept_text: Column, removed: Column) -> Column:
             n_lines = F.when(text_or_empty() == "", 0).otherwise(F.size(lines)).cast("bigint")
