@@ -5,12 +5,19 @@ turn and repeats a little history. Repeated turns are context only, so each assi
 
 A turn is written as `<|im_start|>role`, a line feed, the text, `<|im_end|>` and a line feed. Inside roles and texts
 a backslash is doubled and another is put into `<|`, so that no content can forge a marker.
+
+A long conversation is shared among tasks in sections, without changing its windows. Each section first tells, for
+every turn at which the windows might enter it, where they would leave it. Following these exits, one small row per
+section, gives the true entries, and from those all sections are formatted at once.
 """
 
+import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,24 +28,28 @@ from pyspark.sql import functions as F
 
 from windrun.llm.corpus import text_or_empty
 from windrun.llm.subwords import broadcast_tokenizer, load_encoder
-from windrun.llm.tasks import arrow_schema, in_chunks, rows_to_batches
-from windrun.llm.words import bounds_of
+from windrun.llm.tasks import arrow_schema, in_chunks, rows_to_batches, text_function
 from windrun.operators.batches import Batches, map_batches
 from windrun.operators.joins import lookup_join
-from windrun.operators.ordering import number_rows
+from windrun.operators.ordering import with_range_blocks, with_running_total
 from windrun.workspace import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, ASSISTANT = "system", "assistant"
-# A longer conversation is shared among tasks in sections of this many turns. Each section opens a new window.
-SECTION_TURNS = 256
 
 _MARKER_TOKENS = 2
 _WINDOWS = (
     "conv_id bigint, first_turn bigint, n_turns int, n_repeated int, n_tokens bigint, oversize boolean, "
     "text string, loss_spans array<struct<start: int, stop: int>>"
 )
+_EXITS = "conversation struct<id: bigint>, section bigint, first bigint, stop bigint, exits array<bigint>"
+_ROUTES = "conversation struct<id: bigint>, section bigint, route array<bigint>"
+_DIGESTS = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "formatted_chars bigint, n_windows bigint"
+)
 _ORDER = ["unnumbered", "turn", "role", "text"]
+_SECTION = ["conversation", "section"]
 _TURN = re.compile(f"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
 
 
@@ -50,36 +61,51 @@ class Budget(NamedTuple):
     history_tokens: int = 512
 
 
-class Turn(NamedTuple):
-    """A turn with its role and text escaped. A `borrowed` one is context from an earlier section."""
+class Sharing(NamedTuple):
+    """A conversation of more than `turns` is cut into sections of `tokens`. That changes the work, never the result."""
+
+    turns: int = 256
+    tokens: int = 16_384
+
 
-    conv_id: int | None
-    first_turn: int
-    borrowed: bool
-    role: str
-    text: str
-    opens: bool
-    tokens: int
+class _Spans:
+    """Chooses windows among consecutive turns. If `opens`, the first one is the conversation's first instead."""
+
+    def __init__(self, roles: Sequence[str], tokens: Sequence[int], opens: bool, budget: Budget) -> None:
+        self.roles, self.sums, self.budget = roles, [0, *accumulate(tokens)], budget
+        self.has_system = opens and roles[0] == SYSTEM
+
+    def window_from(self, start: int) -> tuple[list[int], int]:
+        """The turns that the window repeats, and where its new ones stop."""
+        sums, budget, retained = self.sums, self.budget, int(self.has_system and start > 0)
+        room = budget.tokens - sums[retained]
+        spare = min(budget.history_tokens, room - (sums[start + 1] - sums[start]))
+        history = min(start, max(retained, start - budget.history_turns, bisect_left(sums, sums[start] - spare)))
+        stop = max(start + 1, bisect_right(sums, sums[history] + room) - 1)
+        if stop < len(self.roles):
+            # A prompt whose answer does not fit moves on with that answer.
+            stop = next((end for end in range(stop, start, -1) if self.roles[end - 1] == ASSISTANT), stop)
+        return [*range(retained), *range(history, start)], stop
 
 
 def format_conversations(
-    conversations: DataFrame,
-    budget: Budget = Budget(),
-    tokenizer_file: str | None = None,
-    section_turns: int = SECTION_TURNS,
+    conversations: DataFrame, budget: Budget = Budget(), tokenizer_file: str | None = None, sharing: Sharing = Sharing()
 ) -> DataFrame:
     """One row per window of each conversation, from rows of `conv_id`, `turn`, `role` and `text`.
 
     A window's `text` holds `n_repeated` turns of context, then `n_turns` new ones, starting at the conversation's
     turn number `first_turn` (from 0). `loss_spans` are the half-open ranges of code points that hold the new
     assistant texts. A conversation's first turn is its system turn if it has that role. Nothing is truncated: a turn
-    that cannot fit beside the system turn gets a window that is marked `oversize`.
+    that cannot fit beside the system turn gets a window that is marked `oversize`. Unless a conversation is marked
+    `scattered`, its windows follow one another in one partition.
 
     Turns are ordered by `turn`, nulls last, and ties by role and text. Null roles and texts are empty. Every row
-    is a turn, repeated ones too, and the rows without a `conv_id` are one conversation.
+    is a turn, repeated ones too, and the rows without a `conv_id` are one conversation. Other columns are ignored,
+    whatever their names, and no turns give no windows.
     """
-    if not 0 <= budget.history_turns < section_turns:
-        raise ValueError("The repeated history must be shorter than a section.")
+    if min(budget.tokens, *sharing) < 1 or min(budget) < 0:
+        raise ValueError("Windows and sections hold at least one token, and the history is not negative.")
+    tokenizer = broadcast_tokenizer(conversations.sparkSession, tokenizer_file)
     turns = conversations.select(
         F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("conversation"),
         F.isnull("turn").alias("unnumbered"),
@@ -87,21 +113,34 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    sections = _sections(turns, section_turns, budget.history_turns)
-    ordered = sections.repartition("conversation", "section").sortWithinPartitions(
-        "conversation", "section", "number", *_ORDER
-    )
-    escaped = ordered.select(
-        F.col("conversation.id").alias("conv_id"),
-        (F.col("section") * section_turns).alias("first_turn"),
-        F.expr(f"number < section * {section_turns} AS borrowed"),
-        F.replace(_escape(F.col("role")), F.lit("\n"), F.lit("\\n")).alias("role"),
-        _escape(F.col("text")).alias("text"),
-        F.expr("number = 0 AS opens"),
-    )
-    tokenizer = broadcast_tokenizer(conversations.sparkSession, tokenizer_file)
-    task = partial(_format, budget=budget, tokenizer=tokenizer, schema=arrow_schema(_WINDOWS))
-    return map_batches(escaped, task, _WINDOWS)
+    sizes = turns.groupBy("conversation").agg(F.expr(f"count(*) > {sharing.turns} AS is_long"))
+    long = materialize(sizes.where("is_long"), "long-conversations")
+    sized = lookup_join(turns, long, ["conversation"])
+
+    def formatted(sections: DataFrame, scattered: bool) -> DataFrame:
+        ordered = sections.repartition(*_SECTION).sortWithinPartitions(*_SECTION, "number", *_ORDER)
+        task = partial(_format, budget=budget, tokenizer=tokenizer, schema=arrow_schema(_WINDOWS))
+        escaped = ordered.select(F.col("conversation.id").alias("conv_id"), "section", "number", "route", *_escaped())
+        return map_batches(escaped, task, _WINDOWS).withColumn("scattered", F.lit(scattered))
+
+    as_one_section = "0L AS section", "0L AS number", f"array(0L, {sharing.turns}L) AS route"
+    windows = formatted(sized.where("is_long IS NULL").selectExpr("*", *as_one_section), scattered=False)
+    if long.isEmpty():
+        return windows
+    return windows.union(formatted(_sections(sized.where("is_long"), budget, sharing.tokens, tokenizer), True))
+
+
+def digest_windows(windows: DataFrame, as_formatted: bool = False) -> DataFrame:
+    """Read windows back: per conversation, digests of its turns and of all text under its loss masks.
+
+    Compared with digests of the input, they prove that nothing was lost, forged or made a target twice. SHA-256 is
+    sequential, so a conversation's windows stream through one task, which holds none of them. If they come straight
+    from `format_conversations`, say so with `as_formatted`: then only the scattered ones are shuffled.
+    """
+    digest = partial(map_batches, task=partial(_digest_batches, schema=arrow_schema(_DIGESTS)), schema=_DIGESTS)
+    apart = F.col("scattered") if as_formatted else F.lit(True)
+    gathered = windows.where(apart).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return digest(windows.where(~apart)).union(digest(gathered))
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -114,78 +153,131 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", lambda escape: "\n" if escape[1] == "n" else escape[1], text)
 
 
-def choose_spans(turns: Sequence[Turn], budget: Budget) -> Iterator[tuple[list[Turn], int, int]]:
-    """For each window of a section: its repeated turns, and the half-open range of its new ones."""
-    sums = bounds_of(np.array([turn.tokens for turn in turns]))
-    has_system = turns[0].opens and turns[0].role == SYSTEM
-    start = sum(turn.borrowed for turn in turns)
-    while start < len(turns):
-        retained = int(has_system and start > 0)
-        room = budget.tokens - sums[retained]
-        spare = min(budget.history_tokens, room - turns[start].tokens)
-        history = min(start, max(retained, start - budget.history_turns, np.searchsorted(sums, sums[start] - spare)))
-        stop = max(start + 1, int(np.searchsorted(sums, sums[history] + room, side="right")) - 1)
-        if stop < len(turns):
-            # A prompt whose answer does not fit moves on with that answer.
-            stop = next((end for end in range(stop, start, -1) if turns[end - 1].role == ASSISTANT), stop)
-        yield [*turns[:retained], *turns[history:start]], start, stop
-        start = stop
+def _escaped() -> tuple[Column, Column]:
+    def escape(name: str) -> Column:
+        return F.replace(F.replace(name, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+
+    return F.replace(escape("role"), F.lit("\n"), F.lit("\\n")).alias("role"), escape("text").alias("text")
 
 
-def _escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+def _count_tokens(texts: pa.Array, roles: pa.Array, tokenizer: Broadcast) -> pa.Array:
+    _, bounds = load_encoder(tokenizer.value).encode(pa.concat_arrays([roles, texts]))
+    return pa.array(np.diff(bounds).reshape(2, -1).sum(axis=0) + _MARKER_TOKENS)
 
 
-def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """Give each turn its `section`, and copy the system turn and each section's last turns to the later ones.
+def _sections(turns: DataFrame, budget: Budget, section_tokens: int, tokenizer: Broadcast) -> DataFrame:
+    """Each turn with its `number`, once for every `section` whose windows can hold it.
 
-    Only the turns of long conversations need a true `number`. The others all get 0.
+    A section's `route` is the turn at which its first window starts and the one at which its last window stops.
     """
-    sizes = turns.groupBy("conversation").agg(F.expr(f"(count(*) - 1) DIV {section_turns} AS last_section"))
-    long = materialize(sizes.where("last_section > 0"), "long-conversations")
-    sized = lookup_join(turns, long, ["conversation"])
-    whole = sized.where("last_section IS NULL").selectExpr("*", "0L AS number", "0L AS section")
-    numbered = number_rows(sized.where("last_section IS NOT NULL"), "number", _ORDER, ["conversation"])
-    needed_until = f"""
-        CASE WHEN number = 0 AND role = '{SYSTEM}' THEN last_section
-             ELSE least((number + {history_turns}) DIV {section_turns}, last_section) END"""
-    parted = numbered.withColumn("number", F.col("number") - 1).selectExpr(
-        "*", f"explode(sequence(number DIV {section_turns}, {needed_until})) AS section"
+    count = text_function(turns.sparkSession, partial(_count_tokens, tokenizer=tokenizer), "bigint")
+    blocked = with_range_blocks(turns, "block", ["conversation", *_ORDER]).sortWithinPartitions("conversation", *_ORDER)
+    measures = {"place": F.monotonically_increasing_id(), "tokens": count(*reversed(_escaped()))}
+    stored = materialize(blocked.withColumns(measures), "long-turns")
+
+    along = (["conversation"], "block", ["place"])
+    narrow = stored.select("conversation", "block", "place", "role", "tokens")
+    summed = with_running_total(with_running_total(narrow, "count", F.lit(1), *along), "total", F.col("tokens"), *along)
+    numbered = materialize(summed.selectExpr("*", "count - 1 AS number", "total - tokens AS before"), "turn-sums")
+    reached = numbered.selectExpr(
+        "*",
+        f"""explode(sequence(greatest(before - {budget.tokens}, 0) DIV {section_tokens},
+                             (before + {budget.history_tokens}) DIV {section_tokens})) AS section""",
     )
-    return whole.unionByName(parted)
+    is_system = f"number = 0 AND role = '{SYSTEM}'"
+    systems = numbered.where(is_system).join(reached.select(*_SECTION).distinct(), "conversation")
+    members = reached.where(f"NOT ({is_system})").unionByName(systems)
+
+    own = f"before DIV {section_tokens} = section AS own"
+    listed = members.groupBy(*_SECTION).agg(F.expr(f"collect_list(struct(number, role, tokens, {own})) AS turns"))
+    exits = map_batches(listed, partial(_find_exits, budget=budget, schema=arrow_schema(_EXITS)), _EXITS)
+    in_order = exits.repartition("conversation").sortWithinPartitions(*_SECTION)
+    routes = materialize(map_batches(in_order, partial(_follow_exits, schema=arrow_schema(_ROUTES)), _ROUTES), "routes")
+    routed = materialize(members.join(routes, _SECTION).select("place", "section", "number", "route"), "section-turns")
+    return routed.join(stored, "place")
+
+
+def _find_exits(batches: Batches, budget: Budget, schema: pa.Schema) -> Batches:
+    def described(section: dict) -> Iterator[dict]:
+        numbers, roles, tokens, is_own = zip(*sorted(tuple(turn.values()) for turn in section["turns"]))
+        if own := [place for place, flag in enumerate(is_own) if flag]:
+            spans, exits = _Spans(roles, tokens, numbers[0] == 0, budget), {}
+            for start in reversed(own):
+                stop = spans.window_from(start)[1]
+                exits[start] = exits.get(stop, numbers[start] + stop - start)
+            entries = [start for start in own if spans.sums[start] <= spans.sums[own[0]] + budget.tokens]
+            bounds = {"first": numbers[own[0]], "stop": numbers[own[-1]] + 1}
+            yield section | bounds | {"exits": [exits[start] for start in entries], "turns": None}
+
+    sections = (row for batch in batches for number in range(len(batch)) for row in batch.slice(number, 1).to_pylist())
+    return rows_to_batches((row for section in sections for row in described(section)), schema, "exits")
+
+
+def _follow_exits(batches: Batches, schema: pa.Schema) -> Batches:
+    def routed(sections: Iterable[dict]) -> Iterator[dict]:
+        turn = 0
+        for section in sections:
+            if turn < section["stop"]:
+                entry, turn = turn, section["exits"][turn - section["first"]]
+                yield section | {"route": [entry, turn]}
+
+    conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conversation"))
+    return rows_to_batches((row for _, sections in conversations for row in routed(sections)), schema, "route")
 
 
 def _format(batches: Batches, budget: Budget, tokenizer: Broadcast, schema: pa.Schema) -> Batches:
-    sections = groupby(_measured_turns(batches, tokenizer), lambda turn: (turn.conv_id, turn.first_turn))
+    measured = (
+        chunk.append_column("tokens", _count_tokens(chunk["text"], chunk["role"], tokenizer))
+        for chunk in in_chunks(batches, "text")
+    )
+    sections = groupby((turn for chunk in measured for turn in chunk.to_pylist()), itemgetter("conv_id", "section"))
     windows = (window for _, turns in sections for window in _windows(list(turns), budget))
     return rows_to_batches(windows, schema, "text")
 
 
-def _measured_turns(batches: Batches, tokenizer: Broadcast) -> Iterator[Turn]:
-    for chunk in in_chunks(batches, "text"):
-        _, bounds = load_encoder(tokenizer.value).encode(pa.concat_arrays([chunk["role"], chunk["text"]]))
-        tokens = np.diff(bounds).reshape(2, -1).sum(axis=0) + _MARKER_TOKENS
-        yield from map(Turn, *(chunk[name].to_pylist() for name in Turn._fields[:-1]), tokens.tolist())
-
-
-def _windows(turns: list[Turn], budget: Budget) -> Iterator[dict]:
-    first_turn = turns[0].first_turn
-    for repeated, start, stop in choose_spans(turns, budget):
-        text, spans, shown = "", [], [*repeated, *turns[start:stop]]
-        for place, turn in enumerate(shown):
-            text += f"{START}{turn.role}\n"
-            if turn.role == ASSISTANT and place >= len(repeated):
-                spans.append((len(text), len(text) + len(turn.text)))
-            text += f"{turn.text}{END}\n"
-        tokens = sum(turn.tokens for turn in shown)
+def _windows(turns: list[dict], budget: Budget) -> Iterator[dict]:
+    numbers, roles, tokens = ([turn[name] for turn in turns] for name in ("number", "role", "tokens"))
+    spans, (first_turn, end) = _Spans(roles, tokens, numbers[0] == 0, budget), turns[0]["route"]
+    start = numbers.index(first_turn)
+    while start < len(turns) and first_turn < end:
+        repeated, stop = spans.window_from(start)
+        text, loss_spans, shown = "", [], [*repeated, *range(start, stop)]
+        for place in shown:
+            text += f"{START}{roles[place]}\n"
+            if roles[place] == ASSISTANT and place >= start:
+                loss_spans.append((len(text), len(text) + len(turns[place]["text"])))
+            text += f"{turns[place]['text']}{END}\n"
+        n_tokens = sum(tokens[place] for place in shown)
         yield {
-            "conv_id": turns[0].conv_id,
+            "conv_id": turns[0]["conv_id"],
             "first_turn": first_turn,
             "n_turns": stop - start,
             "n_repeated": len(repeated),
-            "n_tokens": tokens,
-            "oversize": tokens > budget.tokens,
+            "n_tokens": n_tokens,
+            "oversize": n_tokens > budget.tokens,
             "text": text,
-            "loss_spans": spans,
+            "loss_spans": loss_spans,
         }
-        first_turn += stop - start
+        first_turn, start = first_turn + stop - start, stop
+
+
+def _digest_batches(batches: Batches, schema: pa.Schema) -> Batches:
+    windows = (window for chunk in in_chunks(batches, "text") for window in chunk.to_pylist())
+    rows = (_digest(*conversation) for conversation in groupby(windows, itemgetter("conv_id")))
+    return rows_to_batches(rows, schema, "turns_sha256")
+
+
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
+    turns, targets = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
+    for window in windows:
+        for role, text in parse_turns(window["text"])[window["n_repeated"] :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            counts["n_turns"] += 1
+        for span in window["loss_spans"]:
+            target = unescape(window["text"][span["start"] : span["stop"]])
+            targets.update(target.encode())
+            counts["loss_chars"] += len(target)
+        counts["formatted_chars"] += len(window["text"])
+        counts["n_windows"] += 1
+    return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": targets.hexdigest(), **counts}
