@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrun.operators.bloom import sift
+from windrun.workspace import materialize
+
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -51,6 +54,25 @@ def text_version() -> Column:
     return F.hash(text_or_empty())
 
 
+def earlier_texts(documents: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each document that has been edited: its `doc_id`, its present `version`, and its `text` among the originals.
+
+    Deleting shared lines hides that a text was a near copy or a leak, so later steps should judge both. An id that is
+    null, or that has no original or several different ones, gives no row. Only the edited texts are shuffled.
+    """
+    known = originals.groupBy("doc_id").agg(F.min(text_version()).alias("first"), F.max(text_version()).alias("last"))
+    present = documents.select("doc_id", text_version().alias("version")).distinct().join(known, "doc_id")
+    edited = materialize(present.where("first = last AND version != first").select("doc_id", "version"), "edited")
+    return edited.join(sift(originals.select("doc_id", "text"), edited.select("doc_id")), "doc_id")
+
+
+def versioned_texts(documents: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each document's `doc_id`, `version` and non-null `text`, followed by any `earlier_texts`."""
+    texts = documents.select("doc_id", text_version().alias("version"), "text")
+    stacked = texts if earlier is None else texts.unionByName(earlier)
+    return stacked.select(F.col("doc_id").cast("bigint"), "version", text_or_empty().alias("text"))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves `fold` modulo `folds`. A null id counts as inside."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))

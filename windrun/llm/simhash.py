@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from windrun.llm.components import EDGES, connected_components, star_edges
-from windrun.llm.corpus import CarriedColumns, text_or_empty, text_version
+from windrun.llm.corpus import CarriedColumns, text_version, versioned_texts
 from windrun.llm.tasks import text_function
 from windrun.llm.words import bounds_of, flat_values, ragged_range, split_words
 from windrun.operators.batches import Batches, map_batches
@@ -50,24 +50,28 @@ def group_near_duplicates(
     differ in at most `radius` bits are linked, and `component_id` is the smallest `doc_id` that links reach.
 
     Null and wordless texts have fingerprint 0 and link like any other. Repeated rows are all returned. A row
-    without a `doc_id` links too; a component that has no id at all gets a null `component_id`.
+    without a `doc_id` links too; a component that has no id at all gets a null `component_id`. Other columns are
+    ignored, whatever their names, and no rows give no rows.
     """
-    return _components(documents, shingle_words, radius, tile_size).selectExpr(
+    return _components(versioned_texts(documents), shingle_words, radius, tile_size).selectExpr(
         "doc_id", "fingerprint", "first.doc_id AS component_id"
     )
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, earlier: DataFrame | None = None
+) -> DataFrame:
     """Exactly one row of each group of `group_near_duplicates`, that of its smallest `doc_id`, with all its columns.
 
     A row without an id stays only if its group has no other. Of repeated rows one stays, and rows that tie in
-    `doc_id` are decided by hashes of their text and of their other columns.
+    `doc_id` are decided by hashes of their text and of their other columns. The `corpus.earlier_texts` of edited
+    documents are grouped too, and such a document stays only if it comes first by both its texts.
     """
     carried = CarriedColumns(documents, "doc_id", "text")
-    groups = _components(carried.table, shingle_words, radius, TILE_SIZE)
-    firsts = groups.where("identity = first").select("identity")
+    groups = _components(versioned_texts(carried.table, earlier), shingle_words, radius, TILE_SIZE)
+    firsts = groups.groupBy("identity").agg(F.min("first").alias("first")).where("identity = first").select("identity")
     # With exactly the stored type, the window below keeps the join's partitions and the texts are shuffled once.
-    identity = _identity().cast(firsts.schema["identity"].dataType)
+    identity = _identity(text_version()).cast(firsts.schema["identity"].dataType)
     stayers = carried.table.withColumn("identity", identity).join(firsts, "identity", "left_semi")
     others = F.struct(*(name for name in carried.table.columns if name != "text")).cast("string")
     copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(others)))
@@ -117,19 +121,18 @@ def fingerprint_texts(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa
     return pa.array(fingerprints.view(np.int64))
 
 
-def _identity() -> Column:
+def _identity(version: Column) -> Column:
     """Orders rows by `doc_id`, nulls last, and parts different texts that share one."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_version().alias("version"))
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", version.alias("version"))
 
 
-def _components(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
+def _components(texts: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
     """Each row's `doc_id`, `identity` and `fingerprint`, and the `first` identity of its component."""
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word.")
     compute = partial(fingerprint_texts, shingle_words=shingle_words)
-    fingerprint = text_function(documents.sparkSession, compute, "bigint")
-    texts = CarriedColumns(documents, "doc_id", "text").table
-    hashed = texts.select("doc_id", _identity().alias("identity"), fingerprint(text_or_empty()).alias("fingerprint"))
+    fingerprint = text_function(texts.sparkSession, compute, "bigint")("text").alias("fingerprint")
+    hashed = texts.select("doc_id", _identity(F.col("version")).alias("identity"), fingerprint)
     rows = materialize(hashed, "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")), "distinct-fingerprints")
 
