@@ -45,20 +45,29 @@ def test_tiles_equal_the_textbook_algorithm(item, document, min_match):
     ) == brute_force(item, document, min_match)
 
 
-@pytest.mark.parametrize("block_bytes", [10_000, 150])
-def test_the_seed_join_misses_no_pair_in_any_number_of_blocks(spark, block_bytes):
+@pytest.mark.parametrize("sieve_bits", [28, 6], ids=["roomy sieve", "overfull sieve"])
+def test_one_scan_of_the_documents_misses_no_pair_however_large_the_benchmark(spark, monkeypatch, sieve_bits):
+    monkeypatch.setattr(decontamination, "MAX_SIEVE_BITS", sieve_bits)
     draw = random.Random(2)
-    items = [draw.choices("abcd", k=draw.randrange(1, 14)) for _ in range(12)]
+    items = [draw.choices("abcd", k=draw.randrange(1, 14)) for _ in range(40)]
     texts = [draw.choices("abcd", k=draw.randrange(1, 40)) for _ in range(60)]
     expected = [
         (doc_id, item_id, tiles)
         for doc_id, document in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (tiles := brute_force(item, document, 3)) and 2 * sum(tile[2] for tile in tiles) >= len(item)
+        if (tiles := brute_force(item, document, min(3, len(item)))) and 2 * sum(tile[2] for tile in tiles) >= len(item)
     ]
-    tables = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
-    found = decontamination.find_overlaps(*tables, Thresholds(3, 0.5, 0), block_bytes).collect()
-    assert len(expected) > 30
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = documents(spark, enumerate(map(" ".join, texts)))
+    tables = table.mapInArrow(counted, table.schema), benchmark(spark, enumerate(map(" ".join, items)))
+    found = decontamination.find_overlaps(*tables, Thresholds(3, 0.5, 0)).collect()
+    assert len(expected) > 300 and rows_read.value == len(texts)
     assert_same_rows([(row.doc_id, row.item_id, list(map(tuple, row.tiles))) for row in found], expected)
 
 
@@ -69,7 +78,7 @@ def test_verbatim_reordered_and_restyled_items_are_caught_and_a_shared_phrase_is
     leaks = [item, reordered, restyled, [*prose(1, 200_000), *item]]
     clean = [f"{text(2, 80)} {' '.join(item[:12])}", *ODD_TEXTS]
     texts = [f"{text(3, 30)} {' '.join(leak)} {text(4, 30)}" for leak in leaks] + clean
-    items = benchmark(spark, [(7, " ".join(item))] * 2 + [(8, None), (9, ""), (10, "one")])
+    items = benchmark(spark, [(7, " ".join(item))] * 2 + [(8, None), (9, ""), (10, "none")])
     table = with_clashes(documents(spark, enumerate(texts)), "contaminated", "coverage", "items")
     found = decontamination.flag_contaminated(table, with_clashes(items, "block")).orderBy("doc_id").collect()
     assert [row[-3:] for row in found] == [(True, [7], 1.0)] * len(leaks) + [(False, [], 0.0)] * len(clean)
@@ -81,3 +90,26 @@ def test_rows_with_null_or_shared_ids_are_judged_by_their_own_text(spark):
     kept = decontamination.drop_contaminated(table, benchmark(spark, [(None, leak)]))
     assert_same_rows(kept.collect(), [(None, clean), (1, clean), (1, clean), (2, None)])
     assert decontamination.drop_contaminated(table, benchmark(spark, [])).count() == 6
+
+
+def test_short_items_and_text_without_spaces_are_caught(spark):
+    sentence = "日本で一番高い山は何ですか"
+    items = benchmark(spark, [(1, "Who wrote Hamlet?"), (2, f"{sentence}？"), (3, "Xanadu")])
+    cases = [
+        (f"{text(1, 50)} who wrote “Hamlet” {text(2, 50)}", [1]),
+        ("Who wrote it? Hamlet.", []),
+        (f"今日の問題は{sentence}という質問です。", [2]),
+        ("日本で一番長い川を見に行きました。", []),
+        ("In Xanadu", [3]),
+    ]
+    found = decontamination.flag_contaminated(documents(spark, enumerate(value for value, _ in cases)), items)
+    assert [row.item_ids for row in found.orderBy("doc_id").collect()] == [held for _, held in cases]
+
+
+def test_a_stock_phrase_of_all_items_and_documents_pairs_none_of_them(spark, monkeypatch):
+    stock, stored, store = "which of the following is true", {}, decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda *table: stored.setdefault(table[1], store(*table)))
+    items = [f"{stock} {text(f'item {number}', 15)}" for number in range(200)]
+    texts = [f"{stock} {text(number, 30)}" for number in range(200)] + [items[7]]
+    found = decontamination.find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert found.select("doc_id", "item_id").collect() == [(200, 7)] and stored["pairs"].count() == 1

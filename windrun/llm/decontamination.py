@@ -1,13 +1,14 @@
 """Finding benchmark items in documents by greedy string tiling with Karp-Rabin hashes (Wise, 1993).
 
-Documents and items are joined on seeds: the hashes of their runs of `min_match` tokens. Where the shared seeds
-could cover enough of an item, the pair is tiled: the longest match among unmarked tokens is marked in both texts,
-again and again. Tiles may come in any order, so shuffled sentences and small edits do not hide an item.
+Documents and items are joined on seeds: the hashes of their runs of `min_match` tokens. A joined pair is tiled: the
+longest match among unmarked tokens is marked in both texts, again and again. Tiles may come in any order, so shuffled
+sentences and small edits do not hide an item.
 
-The benchmark is broadcast in blocks of bounded size, one pass over the documents each, and no text is shuffled.
+The documents are tokenized once, however large the benchmark. A sieve of bounded size keeps only the fragments that may
+lie in an item, and no text is shuffled. An item is joined only on its rarer seeds: the commoner ones cover too little
+of it, so whoever holds the item has a rare one as well. Stock phrases thus pair nothing, and no pair is lost.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,22 +19,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrun.llm.corpus import CarriedColumns, text_or_empty, text_version
+from windrun.llm.corpus import CarriedColumns, text_or_empty, text_version, versioned_texts
 from windrun.llm.tasks import in_chunks
-from windrun.llm.words import Words, bounds_of, covered, ragged_range, rolling_hashes, split_words
+from windrun.llm.words import Words, binary_array, covered, rolling_hashes, split_words
 from windrun.operators.batches import Batches, map_batches
-from windrun.operators.columns import union_all
-from windrun.operators.ordering import with_range_blocks, with_running_total
+from windrun.operators.columns import spread
+from windrun.operators.joins import lookup_join, salted_join
 from windrun.workspace import materialize
 
-BLOCK_BYTES = 8 << 20
-# A task expands this many matches of seeds at a time, or one document's if those are more.
-_MATCHES_AT_ONCE = 1 << 20
+# The sieve has about this many bits per seed, up to 2**MAX_SIEVE_BITS (32 MB). A fuller one only lets more through.
+BITS_PER_SEED = 256
+MAX_SIEVE_BITS = 28
 
 _ASCII_MARKS_AS_SPACES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
-_OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+# Each character of a script without spaces is set apart as a token. A mark beyond ASCII becomes a space.
+_UNSPACED_OR_MARK = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|[^\x00-\x7F\pL\pM\pN]"
+_ITEMS = "item_id bigint, item_tokens bigint, needed bigint, width bigint, item_hashes binary, seeds array<bigint>"
+_FRAGMENTS = "doc_id bigint, version int, hashes binary, places binary, seeds array<bigint>"
 _OVERLAPS = (
-    "doc_id bigint, version int, item_id bigint, item_tokens int, covered_tokens int, "
+    "doc_id bigint, version int, item_id bigint, item_tokens bigint, covered_tokens bigint, "
     "tiles array<struct<item_start: int, doc_start: int, length: int>>"
 )
 
@@ -41,7 +45,8 @@ _OVERLAPS = (
 class Thresholds(NamedTuple):
     """A document holds an item if tiles of `min_match` tokens or more cover `min_coverage` of it.
 
-    They must also cover `min_tokens`, or all of a shorter item: two stock phrases are half of a short item.
+    They must also cover `min_tokens`, or all of a shorter item: two stock phrases are half of a short item. An item of
+    fewer than `min_match` tokens must be there in one piece.
     """
 
     min_match: int = 4
@@ -50,8 +55,8 @@ class Thresholds(NamedTuple):
 
     def needed(self, item_tokens: np.ndarray) -> np.ndarray:
         """How many tokens of each item must be covered."""
-        share = np.ceil(np.round(item_tokens * self.min_coverage, 9))
-        return np.maximum(share, np.minimum(item_tokens, self.min_tokens))
+        share = np.ceil(np.round(item_tokens * self.min_coverage, 9)).astype(np.int64)
+        return np.maximum(share, np.minimum(item_tokens, max(self.min_tokens, 1)))
 
 
 class Tile(NamedTuple):
@@ -63,40 +68,46 @@ class Tile(NamedTuple):
 
 
 def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), earlier: DataFrame | None = None
 ) -> DataFrame:
     """One row per document and benchmark item that it holds, with the `coverage` and the `tiles` that show it.
 
-    `documents` has `doc_id` and `text`, `benchmark` has `item_id` and `text`. Tokens are lower-cased runs of
-    letters and digits. `version` tells apart different texts under one `doc_id`.
+    `documents` has `doc_id` and `text`, `benchmark` has `item_id` and `text`; other columns are ignored. Tokens are
+    lower-cased runs of letters and digits, or single characters in scripts without spaces. `version` tells apart
+    different texts under one `doc_id`. The `corpus.earlier_texts` of edited documents are searched in their names too.
 
-    Null and empty texts match nothing, nor do items of fewer than `min_match` tokens. Null ids are returned as
-    they are. Repeated rows of either table count once. Of equally long matches, the first in the item is
-    marked first, at its first place in the document.
+    Items of any length count, so leave out those as common as `yes`. Null and empty texts match nothing, and an empty
+    table gives no rows. Null ids are returned as they are. Repeated rows of either table count once. Of equally long
+    matches, the first in the item is marked first, at its first place in the document.
     """
     if thresholds.min_match < 1:
         raise ValueError("A tile has at least one token.")
-    context = documents.sparkSession.sparkContext
-    texts = CarriedColumns(documents, "doc_id", "text").table.select(
-        F.col("doc_id").cast("bigint"), text_version().alias("version"), text_or_empty().alias("text")
-    )
-    found = []
-    for block in _blocks(benchmark, block_bytes):
-        items = context.broadcast(block)
-        overlaps = map_batches(texts, partial(_search, items=items, thresholds=thresholds), _OVERLAPS)
-        found.append(materialize(overlaps.distinct(), "overlaps"))
-        items.unpersist()
-    return union_all(found).withColumn("coverage", F.expr("covered_tokens / item_tokens"))
+    named = CarriedColumns(benchmark, "item_id", "text").table.select(F.col("item_id").cast("bigint"), "text")
+    tokenized = map_batches(named.withColumn("text", text_or_empty()), partial(_items, thresholds=thresholds), _ITEMS)
+    items = materialize(tokenized.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    item_seeds = items.selectExpr("item", "needed", "width", "posexplode(seeds) AS (start, seed)")
+
+    sieve = documents.sparkSession.sparkContext.broadcast(_Sieve.of(item_seeds))
+    sifted = map_batches(versioned_texts(documents, earlier), partial(_fragments, sieve=sieve), _FRAGMENTS)
+    fragments = materialize(sifted.withColumn("row", F.monotonically_increasing_id()), "fragments")
+    pairs = materialize(_join_on_rare_seeds(fragments.selectExpr("row", "explode(seeds) AS seed"), item_seeds), "pairs")
+
+    with_items = spread(lookup_join(pairs, items.drop("seeds"), ["item"], "inner"), "row")
+    overlaps = map_batches(with_items.join(fragments.drop("seeds"), "row"), _tile_pairs, _OVERLAPS)
+    return overlaps.distinct().withColumn("coverage", F.expr("covered_tokens / item_tokens"))
 
 
-def flag_contaminated(documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def flag_contaminated(
+    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), earlier: DataFrame | None = None
+) -> DataFrame:
     """Add to every row `contaminated`, the `item_ids` that `find_overlaps` finds in it and their `max_coverage`.
 
-    A clean row has no items and coverage 0. Rows with null or repeated ids are judged by their own text.
+    A clean row has no items and coverage 0. Rows with null or repeated ids are judged by their own text. The added
+    columns replace any of their names, and all others pass through. With an empty benchmark, every row is clean.
     """
     identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "version").alias("identity")
     summaries = (
-        find_overlaps(documents, benchmark, thresholds)
+        find_overlaps(documents, benchmark, thresholds, earlier)
         .groupBy(identity)
         .agg(F.expr("sort_array(collect_set(item_id)) AS items"), F.expr("max(coverage) AS coverage"))
     )
@@ -111,10 +122,12 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, thresholds: Th
     return carried.restore(flagged, "contaminated", "item_ids", "max_coverage")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), earlier: DataFrame | None = None
+) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with exactly the input's columns."""
     carried = CarriedColumns(documents, "doc_id", "text")
-    return carried.restore(flag_contaminated(carried.table, benchmark, thresholds).where("NOT contaminated"))
+    return carried.restore(flag_contaminated(carried.table, benchmark, thresholds, earlier).where("NOT contaminated"))
 
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[Tile]:
@@ -175,92 +188,118 @@ def _longest_match(item: _Unmarked, document: _Unmarked, shortest: int, longest:
     return found
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in one block or more, each within `block_bytes` but for its last item."""
-    items = CarriedColumns(benchmark, "item_id", "text").table.select(
-        F.col("item_id").cast("bigint"), text_or_empty().alias("text")
-    )
-    order = ["item_id", "text"]
-    sized = with_range_blocks(items.selectExpr("*", "octet_length(text) + 16 AS bytes"), "range", order)
-    summed = with_running_total(sized, "total", F.col("bytes"), [], "range", order)
-    blocked = materialize(summed.selectExpr(*order, f"(total - bytes) DIV {block_bytes} AS block"), "benchmark")
-    for block in range((blocked.agg(F.max("block")).first()[0] or 0) + 1):
-        members = blocked.where(F.col("block") == block).drop("block").toArrow()
-        if len(members) or block == 0:
-            yield members
+class _Sieve(NamedTuple):
+    """A Bloom filter of 2**`bits` bits over the items' seeds, of all the `widths` that these have.
+
+    A seed sets the bits that the tops of its two halves name.
+    """
+
+    words: np.ndarray
+    bits: int
+    widths: list[int]
+
+    @classmethod
+    def of(cls, item_seeds: DataFrame) -> "_Sieve":
+        count, widths = item_seeds.selectExpr("count(*)", "collect_set(width)").first()
+        bits = min((BITS_PER_SEED * count + 64).bit_length(), MAX_SIEVE_BITS)
+        halves = ", ".join(f"shiftrightunsigned(shiftleft(seed, {half}), {64 - bits})" for half in (0, 32))
+        places = item_seeds.selectExpr(f"explode(array({halves})) AS place")
+        filled = places.groupBy(F.expr("place DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
+        words = np.zeros(1 << bits - 6, np.int64)
+        words[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(words.view(np.uint64), bits, widths)
+
+    def passing(self, seeds: np.ndarray) -> np.ndarray:
+        """The numbers of the seeds that may be an item's."""
+        numbers = np.flatnonzero(self._is_set(seeds))
+        return numbers[self._is_set(seeds[numbers] << 32)]
+
+    def _is_set(self, halves: np.ndarray) -> np.ndarray:
+        places = halves >> 64 - self.bits
+        return (self.words[(places >> 6).view(np.int64)] >> (places & 63) & 1).astype(bool)
 
 
 def _tokens(texts: pa.Array) -> Words:
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_MARKS, " "), _ASCII_MARKS_AS_SPACES)
-
-
-class _SeedIndex:
-    """The seeds of a block of items, sorted for joining."""
-
-    def __init__(self, texts: pa.Array, thresholds: Thresholds) -> None:
-        words = _tokens(texts)
-        self.width, self.needed = thresholds.min_match, thresholds.needed(words.counts)
-        self.tokens, self.bounds = words.hashes(), words.bounds
-        owners, positions = words.windows(self.width)
-        places = self.bounds[owners] + positions
-        seeds = rolling_hashes(self.tokens, self.width)[places]
-        order = np.argsort(seeds)
-        self.seeds, self.places = seeds[order], places[order]
-        # Nearly all of a document's seeds are in no item. A table of leading bits says so faster than a search.
-        bits = (8 * len(seeds) + 1024).bit_length()
-        self.shift, self.sieve = np.uint64(64 - bits), np.zeros(1 << bits, bool)
-        self.sieve[seeds >> self.shift] = True
-
-    def item(self, number: int) -> np.ndarray:
-        """An item's token hashes."""
-        return self.tokens[self.bounds[number] : self.bounds[number + 1]]
-
-    def candidates(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The documents and items whose shared seeds cover enough of the item. Tiles can only cover less."""
-        seeds = rolling_hashes(tokens, self.width)
-        hits = np.flatnonzero(self.sieve[seeds >> self.shift])
-        rows, firsts = np.searchsorted(bounds, hits, side="right") - 1, np.searchsorted(self.seeds, seeds[hits])
-        shared = (hits + self.width <= bounds[rows + 1]) & (self.seeds.take(firsts, mode="clip") == seeds[hits])
-        if not shared.any():
-            return
-        rows, firsts = np.divmod(np.unique(rows[shared] * len(self.seeds) + firsts[shared]), len(self.seeds))
-        matches = np.searchsorted(self.seeds, self.seeds[firsts], side="right") - firsts
-        turns = bounds_of(matches)[np.searchsorted(rows, rows)] // _MATCHES_AT_ONCE
-        for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(turns)) + 1):
-            owners, steps = ragged_range(matches[part])
-            yield from self._well_covered(rows[part][owners], self.places[firsts[part][owners] + steps])
-
-    def _well_covered(self, rows: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
-        ordered = np.sort(rows * len(self.tokens) + places)
-        gains = np.minimum(np.diff(ordered, prepend=-self.width), self.width)
-        rows, places = np.divmod(ordered, len(self.tokens))
-        items = np.searchsorted(self.bounds, places, side="right") - 1
-        opens = np.flatnonzero(np.diff(rows * len(self.needed) + items, prepend=-1))
-        enough = opens[np.add.reduceat(gains, opens) >= self.needed[items[opens]]]
-        return zip(rows[enough].tolist(), items[enough].tolist())
-
-
-def _search(batches: Batches, items: Broadcast, thresholds: Thresholds) -> Batches:
-    item_ids = items.value["item_id"].combine_chunks()
-    index = _SeedIndex(items.value["text"].combine_chunks(), thresholds)
-    tile_list = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED_OR_MARK, r" \1 ")
+    return split_words(spaced, _ASCII_MARKS_AS_SPACES)
+
+
+def _items(batches: Batches, thresholds: Thresholds) -> Batches:
     for chunk in in_chunks(batches, "text"):
-        words, found = _tokens(chunk["text"]), []
-        tokens = words.hashes()
-        for row, number in index.candidates(tokens, words.bounds):
-            item = index.item(number)
-            tiles = greedy_tiles(item, tokens[words.bounds[row] : words.bounds[row + 1]], thresholds.min_match)
-            if (tiled := sum(tile.length for tile in tiles)) >= index.needed[number]:
-                found.append((row, number, len(item), tiled, tiles))
-        if found:
-            rows, numbers, sizes, tiled, tiles = map(list, zip(*found))
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "version": chunk["version"].take(rows),
-                    "item_id": item_ids.take(numbers),
-                    "item_tokens": pa.array(sizes, pa.int32()),
-                    "covered_tokens": pa.array(tiled, pa.int32()),
-                    "tiles": pa.array(tiles, tile_list),
-                }
-            )
+        words = _tokens(chunk["text"])
+        hashes, widths = words.hashes(), np.clip(words.counts, 1, thresholds.min_match)
+        seeds = [rolling_hashes(*item).view(np.int64) for item in zip(np.split(hashes, words.bounds[1:-1]), widths)]
+        yield pa.record_batch(
+            {
+                "item_id": chunk["item_id"],
+                "item_tokens": words.counts,
+                "needed": thresholds.needed(words.counts),
+                "width": widths,
+                "item_hashes": binary_array(hashes, words.bounds).cast(pa.binary()),
+                "seeds": pa.array(seeds, pa.list_(pa.int64())),
+            }
+        )
+
+
+def _fragments(batches: Batches, sieve: Broadcast) -> Batches:
+    """Of each text with any seeds that pass the sieve: these, and the hashes and places of the tokens in them."""
+    for chunk in in_chunks(batches, "text") if sieve.value.widths else ():
+        words, passed = _tokens(chunk["text"]), []
+        hashes = words.hashes()
+        for width in sieve.value.widths:
+            seeds = rolling_hashes(hashes, width)
+            starts = sieve.value.passing(seeds)
+            starts = starts[starts + width <= words.bounds[np.searchsorted(words.bounds, starts, side="right")]]
+            passed.append(np.stack([starts, starts + width, seeds[starts].view(np.int64)]))
+        found = np.hstack(passed)
+        starts, stops, seeds = found[:, np.argsort(found[0])]
+        kept = np.flatnonzero(covered(starts, stops, len(hashes)))
+        bounds = np.searchsorted(kept, words.bounds)
+        places = (kept - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32)
+        columns = {
+            "doc_id": chunk["doc_id"],
+            "version": chunk["version"],
+            "hashes": binary_array(hashes[kept], bounds).cast(pa.binary()),
+            "places": binary_array(places, bounds).cast(pa.binary()),
+            "seeds": pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), seeds),
+        }
+        yield pa.record_batch(columns).filter(np.diff(bounds) > 0)
+
+
+def _join_on_rare_seeds(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The pairs of `row` and `item` that share a seed which is no commoner than the item's `cutoff`.
+
+    Rank an item's tokens by the commonest seed that covers each. The cutoff is the count at rank `needed`, so enough
+    tiles cannot avoid a token all of whose seeds are within it. An item without that rank is in no document.
+    """
+    counted = lookup_join(item_seeds, doc_seeds.groupBy("seed").count(), ["seed"], "inner")
+    counted = materialize(counted, "shared-seeds")
+    cutoffs = (
+        counted.selectExpr("item", "needed", "count", "explode(sequence(start, start + width - 1)) AS token")
+        .groupBy("item", "needed", "token")
+        .agg(F.max("count").alias("count"))
+        .groupBy("item", "needed")
+        .agg(F.expr("get(sort_array(collect_list(count), false), int(needed) - 1) AS cutoff"))
+    )
+    rare = counted.join(cutoffs, "item").where("count <= cutoff").select("seed", "item").distinct()
+    return salted_join(doc_seeds, rare, ["seed"], "inner").select("row", "item").distinct()
+
+
+def _tile_pairs(batches: Batches) -> Batches:
+    tile_list = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
+    for chunk in in_chunks(batches, "hashes"):
+        pairs = chunk.select(["item_hashes", "width", "hashes", "places"]).to_pylist()
+        tilings = [_tile_fragments(**pair) for pair in pairs]
+        tiled = pa.array([sum(tile.length for tile in tiles) for tiles in tilings], pa.int64())
+        described = chunk.select(["doc_id", "version", "item_id", "item_tokens"]).append_column("covered_tokens", tiled)
+        is_held = pc.greater_equal(tiled, chunk["needed"])
+        yield described.append_column("tiles", pa.array(tilings, tile_list)).filter(is_held)
+
+
+def _tile_fragments(item_hashes: bytes, width: int, hashes: bytes, places: bytes) -> list[Tile]:
+    """A hash that no token has stands for each gap between the fragments, so that no tile can span one."""
+    numbers = np.frombuffer(places, np.int32)
+    gaps = np.flatnonzero(np.diff(numbers) > 1) + 1
+    document, numbers = np.insert(np.frombuffer(hashes, np.uint64), gaps, 0), np.insert(numbers, gaps, -1)
+    tiles = greedy_tiles(np.frombuffer(item_hashes, np.uint64), document, width)
+    return [tile._replace(doc_start=int(numbers[tile.doc_start])) for tile in tiles]
