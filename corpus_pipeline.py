@@ -3,8 +3,12 @@
     spark-submit --py-files windrun.zip corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage's result is written as Parquet and read again by the next, so a lost executor costs one stage's tasks.
-All stages but the last return the columns they were given. What each does with null ids, null and empty texts
-and repeated rows is stated by the operator that it calls.
+All stages but the last return the columns they were given, whatever their names, and every stage turns an empty table
+into an empty one. What each does with null ids, null, empty and very long texts, ties and repeated rows is stated by
+the operator that it calls.
+
+Deleting repeated lines takes from a near copy or a leak the very lines that give it away. The two stages after it
+therefore judge a shortened document by its text in the data folder as well as by what is left of it.
 """
 
 import argparse
@@ -12,7 +16,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from windrun.llm import decontamination, line_dedup, packing, quality_rules, simhash
-from windrun.llm.corpus import read_text_table
+from windrun.llm.corpus import earlier_texts, read_text_table
+from windrun.llm.subwords import tokenizer_definition
 from windrun.session import build_session
 from windrun.sources.output import JobOutput
 from windrun.sources.tables import describe_tables
@@ -24,18 +29,19 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of lines and of runs of lines, and the documents that consist of nothing else."""
-    return line_dedup.drop_repeated_runs(docs)
+    """Delete later copies of runs of lines, and the documents whose remains would not have passed the first stage."""
+    return line_dedup.drop_repeated_runs(docs, worth_keeping=quality_rules.verdict()["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of texts with close SimHash fingerprints."""
-    return simhash.drop_near_duplicates(docs)
+    return simhash.drop_near_duplicates(docs, earlier=earlier_texts(docs, read_text_table(spark, sf_dir, "documents")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
-    return decontamination.drop_contaminated(docs, read_text_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold or held an item of the data folder's benchmark."""
+    originals, benchmark = (read_text_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.drop_contaminated(docs, benchmark, earlier=earlier_texts(docs, originals))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +62,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents and return the packed pieces.
 
     The stages' tables and a report of their row counts go to `output_dir`, by default a new folder under
-    `spark.checkpoint.dir`. A second run on the same input and output resumes after the last finished stage.
+    `spark.checkpoint.dir`. A second run with the same input, stages, settings and tokenizer resumes after the last
+    finished stage.
     """
     output = JobOutput(spark, output_dir, "corpus_pipeline")
-    inputs = describe_tables(spark, sf_dir, ["documents", "benchmark"])
+    inputs = describe_tables(spark, sf_dir, ["documents", "benchmark"], [name for name, _ in STAGES], *_settings())
     docs = read_text_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = output.stage(name, lambda: stage(spark, docs, sf_dir), inputs)
@@ -67,6 +74,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _settings() -> list[object]:
+    return [
+        (quality_rules.RULES, sorted(quality_rules.STOP_WORDS)),
+        line_dedup.MIN_WORDS,
+        (simhash.SHINGLE_WORDS, simhash.RADIUS),
+        decontamination.Thresholds(),
+        (packing.CAPACITY, packing.END_ID, tokenizer_definition()),
+    ]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
