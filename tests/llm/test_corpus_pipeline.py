@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, text, with_clashes, write_text_tables
 from tests.tables import run_report
+from windrun.llm import packing
 from windrun.llm.corpus import read_text_table
 
 FOOTER = "\n".join(text(f"footer {line}", 8) for line in range(3))
@@ -42,10 +43,30 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, data_dir, out, monke
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, data_dir, out).count() == len(packed)
+    monkeypatch.setattr(packing, "CAPACITY", 512)
+    with pytest.raises(TypeError, match="not callable"):
+        corpus_pipeline.run(spark, data_dir, out)
+
+
+def test_deleted_lines_hide_no_near_copy_or_leak_and_leave_no_stub(spark, tmp_path):
+    lines = [text(f"line {number}", 40) for number in range(150)]
+    halves = text("first half", 24), text("second half", 16)
+    texts = [
+        "\n".join(lines),
+        "\n".join([f"{lines[0]} edited", *lines[1:]]),
+        f"{text(2, 40)}\n{halves[0]}\n{halves[1]}",
+        f"{text(3, 40)}\n{halves[0]}\n{halves[1]} too",
+        f"{text(4, 10)}\n{lines[7]}",
+        f"{text(5, 40)}\n{lines[7]}",
+    ]
+    folder = write_text_tables(tmp_path, documents=list(enumerate(texts)), benchmark=[(1, " ".join(halves))])
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == {0, 5}
 
 
 def test_stages_pass_on_columns_that_clash_with_their_own(spark, data_dir):
-    docs = with_clashes(read_text_table(spark, data_dir, "documents"), "kept", "n_removed", "identity", "contaminated")
+    clashes = "kept", "n_removed", "identity", "version", "first", "contaminated", "length", "ids", "offset"
+    docs = with_clashes(read_text_table(spark, data_dir, "documents"), *clashes)
+    assert corpus_pipeline.pack_sequences(spark, docs, data_dir).where("piece = 0").count() == docs.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, data_dir)
         assert result.dtypes == docs.dtypes and {row[5:] for row in result.collect()} == {tuple(docs.columns[5:])}
