@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.tables import at
-from windrun.operators import bounded, columns, dedupe, duplicates, joins, ordering, quantiles, splits
+from windrun.operators import bloom, bounded, columns, dedupe, duplicates, joins, ordering, quantiles, splits
 from windrun.operators.bounded import local_table
 from windrun.operators.regression import line_fits
 
@@ -80,7 +80,16 @@ def test_salting_spreads_even_identical_rows_over_tasks(spark, configure, unmerg
 def test_too_many_wanted_keys_are_not_broadcast(spark, series):
     wanted = local_table(spark, [("a",), ("a",), ("b",)], "key string")
     assert {row.key for row in joins.thin_out(series, wanted, max_keys=2).collect()} == {"a", "b"}
-    assert joins.thin_out(series, wanted, max_keys=1) is series
+    assert_same_rows(*(joins.thin_out(series, wanted, max_keys).collect() for max_keys in (1, 2)))
+
+
+@pytest.mark.parametrize("max_blocks, passing_share", [(1 << 20, 0.005), (1000, 0.3)], ids=["roomy", "overfull"])
+def test_a_bloom_filter_loses_no_wanted_row_whatever_its_size(spark, monkeypatch, max_blocks, passing_share):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    table = spark.range(400_000).selectExpr("id AS number", "IF(id % 8 = 0, NULL, 'x') AS name", "id % 4 = 0 AS wanted")
+    sifted = bloom.sift(table, table.where("wanted").selectExpr("int(number) AS number", "name"))
+    passed = dict(sifted.groupBy("wanted").count().collect())
+    assert sifted.columns == table.columns and passed[True] == 100_000 and passed[False] < passing_share * 300_000
 
 
 @pytest.mark.parametrize(

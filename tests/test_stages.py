@@ -116,6 +116,19 @@ def test_game_weather_is_weighted_across_midnight_and_replaces_earlier_values(sp
     assert_same_rows(found.select(*columns).collect(), [(74.0, 70.0, None, *wind)])
 
 
+def test_above_a_million_wanted_hours_no_other_reading_is_averaged_and_few_are_shuffled(spark, monkeypatch):
+    hour = "TIMESTAMP_NTZ '2020-01-01' + (id DIV 100) * INTERVAL {} HOUR"
+    starts = spark.range(340_000).selectExpr("id % 100 AS stadium_id", f"{hour.format(6)} AS commence_time")
+    entries = spark.range(6 * 340_000).selectExpr(
+        "id % 100 AS stadium_id", f"{hour.format(1)} AS reading_ts", "1L AS response_id", "0 AS list_pos"
+    )
+    shuffled, merge = [], weather.latest_readings
+    monkeypatch.setattr(weather, "latest_readings", lambda thinned: shuffled.append(thinned) or merge(thinned))
+    counts = ["count_if(hour(reading_ts) % 6 < 3)", "count_if(hour(reading_ts) % 6 >= 3)"]
+    assert weather.readings_for(starts, entries).selectExpr(*counts).first() == (1_020_000, 0)
+    assert 0 < shuffled[0].selectExpr(*counts).first()[1] < 5000
+
+
 def test_the_band_includes_both_ends_and_a_tied_code_goes_to_the_earliest(spark):
     hours = [f"2024-06-01T{hour}:00" for hour in (18, 19, 20)]
     response = weather_response(1, hours, wind_direction_10m=[None, 350.0, 20.0], weathercode=[1, 3, 1])

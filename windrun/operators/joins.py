@@ -4,12 +4,13 @@ Adaptive execution splits a skewed join only when both sides come straight from
 side that was just aggregated by the join key does not, so hot keys are salted here instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrun.functions.names import listed
+from windrun.operators.bloom import sift
 from windrun.operators.bounded import is_small
 from windrun.operators.columns import union_all
 from windrun.operators.dedupe import keep_latest
@@ -76,14 +77,18 @@ def salted_join(
 
 
 def thin_out(table: DataFrame, wanted_keys: DataFrame, max_keys: int | None = None) -> DataFrame:
-    """Drop unwanted keys ahead of a shuffle, if a count shows the wanted ones can be broadcast.
+    """Drop unwanted keys ahead of a shuffle: exactly if the wanted ones can be broadcast, else by a Bloom filter.
 
-    This only saves work. Other keys may stay, so the caller must still join on the keys it wants.
+    This only saves work. A few other keys may stay, so the caller must still join on the keys it wants.
     """
-    wanted = checkpoint(wanted_keys.distinct())
-    if wanted.count() > (max_keys or MAX_BROADCAST_KEYS):
-        return table
-    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return _thinned(table, wanted_keys, max_keys or MAX_BROADCAST_KEYS)[0]
+
+
+def reduce_wanted(table: DataFrame, wanted_keys: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`thin_out` the table, `reduce` it to a few rows per key, and keep exactly the wanted keys of those."""
+    thinned, unmet_keys = _thinned(table, wanted_keys, MAX_BROADCAST_KEYS)
+    reduced = reduce(thinned)
+    return reduced if unmet_keys is None else reduced.join(unmet_keys, unmet_keys.columns, "left_semi")
 
 
 def latest_until(
@@ -157,6 +162,14 @@ def nearest_join(
     return _attach(left, answers, [*keys, left_time])
 
 
+def _thinned(table: DataFrame, wanted_keys: DataFrame, max_keys: int) -> tuple[DataFrame, DataFrame | None]:
+    """The thinned table and, if others may have stayed, the distinct wanted keys."""
+    wanted = checkpoint(wanted_keys.distinct())
+    if (count := wanted.count()) > max_keys:
+        return sift(table, wanted, count), wanted
+    return table.join(F.broadcast(wanted), wanted.columns, "left_semi"), None
+
+
 def _without_salts(facts: DataFrame, lookup: DataFrame) -> DataFrame | None:
     """The lookup as a plain join should take it, or None if that join could pile a hot key into one task.
 

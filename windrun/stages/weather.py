@@ -8,7 +8,7 @@ from windrun.functions.times import floor_hour, parse_hour_text
 from windrun.functions.wind import circular_direction, wind_along, wind_category
 from windrun.operators.columns import computed_once
 from windrun.operators.dedupe import keep_latest
-from windrun.operators.joins import lookup_where, thin_out
+from windrun.operators.joins import lookup_where, reduce_wanted, thin_out
 from windrun.sources.schemas import HOURLY_LISTS, WEATHER_COLUMNS
 
 # Weights of the hour in which a game starts and of the hours after it.
@@ -119,8 +119,8 @@ def game_hours(games: DataFrame) -> DataFrame:
 
 
 def readings_for(games: DataFrame, entries: DataFrame) -> DataFrame:
-    """At least those readings that the games need, without merging all other hours as well."""
-    return latest_readings(thin_out(entries, game_hours(games)))
+    """Exactly those readings that the games need. Nearly all other hours are dropped before any shuffle."""
+    return reduce_wanted(entries, game_hours(games), latest_readings)
 
 
 def add_weather(
