@@ -9,12 +9,13 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrun.functions.names import listed, quoted
-from windrun.operators.bounded import collect_bounded
+from windrun.operators.bounded import broadcast_rows, collect_bounded
 from windrun.operators.quantiles import Summary, exact_quantiles, summarize
 from windrun.parallel import run_concurrently
 
@@ -56,22 +57,21 @@ class Encoding:
         """The encoding in which a category's first level is told by none of its indicators."""
         return replace(self, levels={name: known[1:] for name, known in self.levels.items()})
 
+    def scale(self, rows: DataFrame) -> DataFrame:
+        """Fill and scale the numeric features."""
+        return rows.withColumns({name: F.expr(value) for name, value in self._numeric_values().items()})
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Fill and scale the numeric features and list each row's set `indicators` by name."""
-        columns = {}
-        for name, fill in self.fills.items():
-            value = f"coalesce(double({name}), {_double(fill)})"
-            if name in self.scales:
-                mean, deviation = map(_double, self.scales[name])
-                value = f"({value} - {mean}) / {deviation}"
-            columns[name] = F.expr(value)
-        candidates = ", ".join(
-            f"IF(string({name}) IN ({', '.join(map(_text, known))}), concat('{name}_', {name}), NULL)"
-            for name, known in self.levels.items()
-            if known
-        )
-        indicators = F.expr(f"array_compact(CAST(array({candidates}) AS array<string>))")
-        return rows.withColumns({**columns, "indicators": indicators})
+        """`scale`, and list each row's set `indicators` by name.
+
+        Each category's levels are joined as a table, so the plan is the same however many there are.
+        """
+        marked, marks = self.scale(rows), [f"_{name}_indicator" for name in self.levels]
+        for mark, (name, known) in zip(marks, self.levels.items()):
+            named = [(level, f"{name}_{level}") for level in known]
+            vocabulary = broadcast_rows(rows.sparkSession, named, f"_level string, {mark} string")
+            marked = marked.join(vocabulary, F.expr(f"string({name}) = _level"), "left").drop("_level")
+        return marked.withColumn("indicators", F.expr(_present(marks))).drop(*marks)
 
     def indicator_columns(self) -> list[Column]:
         """One 0/1 column per level, for a table that other tools read."""
@@ -89,12 +89,27 @@ class Encoding:
         return F.expr(f"array_compact({named}) AS indicators")
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        """`apply`, and add the vector `features` in the order of `feature_names`."""
-        encoded, parts = self.apply(rows), list(self.fills)
+        """`scale`, and add the vector `features` in the order of `feature_names`."""
+        vectors = PipelineModel(self.stages()).transform(rows)
+        return self.scale(vectors.select(*map(quoted, rows.columns), "features"))
+
+    def stages(self) -> list[Transformer]:
+        """Built-in MLlib stages that add `features`, so that a saved pipeline needs nothing of this library."""
+        inputs = {f"_{name}_input": value for name, value in self._numeric_values().items()}
+        levels = _present([f"concat('{name}_', {name})" for name in self.levels])
+        added = ", ".join(f"{value} AS {name}" for name, value in (inputs | {"_levels": levels}).items())
+        stages, parts = [SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")], list(inputs)
         if self.indicator_names:
-            marker = CountVectorizerModel.from_vocabulary(self.indicator_names, "indicators", "_set")
-            encoded, parts = marker.transform(encoded), [*parts, "_set"]
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).drop("_set")
+            stages.append(CountVectorizerModel.from_vocabulary(self.indicator_names, "_levels", "_indicators"))
+            parts.append("_indicators")
+        return [*stages, VectorAssembler(inputCols=parts, outputCol="features")]
+
+    def _numeric_values(self) -> dict[str, str]:
+        values = {name: f"coalesce(double({name}), {_double(fill)})" for name, fill in self.fills.items()}
+        for name in values.keys() & self.scales.keys():
+            mean, deviation = map(_double, self.scales[name])
+            values[name] = f"({values[name]} - {mean}) / {deviation}"
+        return values
 
     def _stored_labels(self) -> dict[str, tuple[str, str]]:
         """Stored column names ignore case, so a level that differs from another only in case is marked."""
@@ -171,6 +186,10 @@ def _filled_scale(summary: Summary, fill: float) -> list[float]:
     return [summary.mean + gap * summary.missing / rows, (squares / rows) ** 0.5]
 
 
+def _present(texts: Sequence[str]) -> str:
+    return f"array_compact(CAST(array({', '.join(texts)}) AS array<string>))"
+
+
 def _double(value: float) -> str:
     return f"double('{value!r}')"
 
