@@ -1,18 +1,20 @@
 """Small input tables built from rows written as dictionaries. Absent fields are null."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from windrun.sources import files
 from windrun.sources.schemas import INPUT_TABLES, ddl
-from windrun.sources.versions import KeyedTable
 
 at = datetime.fromisoformat
 
@@ -44,7 +46,37 @@ def run_report(folder: str, job: str) -> dict:
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    return KeyedTable.open(spark, path).read()
+    """An updated table as a reader sees it that knows nothing of this library."""
+    return spark.read.parquet(path).drop("period", "id_range")
+
+
+def files_by_folder(path: str) -> dict[str, set[str]]:
+    """The data files of each partition. Spark gives a rewritten file a new name."""
+    found: dict[str, set[str]] = {}
+    for file in Path(path).rglob("part-*.parquet"):
+        found.setdefault(str(file.parent.relative_to(path)), set()).add(file.name)
+    return found
+
+
+def rewritten(before: dict[str, set[str]], path: str) -> set[str]:
+    """The partitions that have changed, come or gone since `files_by_folder` gave `before`."""
+    after = files_by_folder(path)
+    return {folder for folder in before.keys() | after.keys() if before.get(folder) != after.get(folder)}
+
+
+@contextmanager
+def stopping_at_note(place: str) -> Iterator[None]:
+    """Expect a job to be stopped just as it would write a note whose path holds `place`."""
+    write_note = files.write_note
+
+    def write_or_stop(spark: SparkSession, path: str, note: dict) -> None:
+        if place in path:
+            raise InterruptedError("stopped for the test")
+        write_note(spark, path, note)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_note", write_or_stop)
+        yield
 
 
 def stadium(stadium_id=1, **fields):
@@ -98,9 +130,9 @@ def weather_response(response_id, hours, landed="2024-01-01", **lists):
     return {**identity, "landed_at": at(landed), "hourly": {"time": list(hours), **lists}}
 
 
-def boxscore(response_id, game_pk, body):
+def boxscore(response_id, game_pk, body, landed="2024-01-01"):
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"response_id": response_id, "game_pk": game_pk, "landed_at": at("2024-01-01"), "body": text}
+    return {"response_id": response_id, "game_pk": game_pk, "landed_at": at(landed), "body": text}
 
 
 def box_body(home_runs, away_runs):

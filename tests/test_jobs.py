@@ -10,16 +10,20 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import (
+    at,
     box_body,
     boxscore,
     deliver,
     event,
     event_snapshot,
+    files_by_folder,
     listing,
     odds_snapshot,
+    rewritten,
     run_report,
     sheet_game,
     stadium,
+    stopping_at_note,
     stored_rows,
     weather_response,
     write_tables,
@@ -28,7 +32,6 @@ from windrun import cli
 from windrun.plans import audits, chain, chain_sql, ingest, listings, seasons, steps, steps_sql, weather, weather_sql
 from windrun.plans.feeds import Feeds
 from windrun.plans.refresh import game_table_refresh
-from windrun.sources import files
 from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, MATCH_COLUMNS, ODDS_COLUMNS
 from windrun.sources.tables import MissingColumnsError
 from windrun.stages import games
@@ -103,6 +106,22 @@ def test_the_second_pass_leaves_partly_filled_rows_alone_and_is_repeatable(spark
     assert [row.backfill for row in steps.backfill_missing_odds(spark, data_dir, out).collect()] == ["filled"] * 2
 
 
+def test_the_second_pass_rewrites_only_months_with_new_prices_and_survives_a_stop(spark, tmp_path, out):
+    sheet = [sheet_game(f"e{month}", line=None, commence_time=at(f"2024-0{month}-09")) for month in (5, 6, 7)]
+    data_dir, path = write_tables(tmp_path, game_sheet=sheet), f"{out}/priced_sheet"
+    deliver(tmp_path, "odds_snapshots", odds_snapshot(1, "e5", "2024-05-01", 8.5))
+    steps.backfill_missing_odds(spark, data_dir, out)
+    before = files_by_folder(path)
+
+    deliver(tmp_path, "odds_snapshots", odds_snapshot(2, "e6", "2024-06-01", 9.5))
+    with stopping_at_note("priced_sheet"):
+        steps.backfill_missing_odds(spark, data_dir, out)
+    assert not rewritten(before, path)
+    steps.backfill_missing_odds(spark, data_dir, out)
+    assert rewritten(before, path) == {"period=20240601"}
+    assert pq.read_table(path)["total_line"].to_pylist() == [8.5, 9.5, None]
+
+
 def test_a_stopped_build_resumes_and_changed_feeds_start_it_afresh(spark, feeds, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(games, "enrich", stop)
@@ -137,18 +156,22 @@ def test_a_refresh_rebuilds_only_affected_events_and_equals_a_full_build(spark,
     assert refresh() == (dict.fromkeys(["stored", "old", "found"], "unchanged"), 0)
 
     late = "2025-08-01"
-    displacing = event_snapshot(2, "2024-06-01T23:00", event("next_year", "2025-05-01T19:00:00Z"), landed=late)
+    announced = event("next_year", "2025-05-01T19:00:00Z"), event("outside", "2026-05-01T19:00:00Z")
+    displacing = event_snapshot(2, "2024-06-01T23:00", *announced, landed=late)
     deliver(Path(feeds), "event_snapshots", displacing)
     deliver(Path(feeds), "odds_snapshots", odds_snapshot(2, "stored", "2024-06-01T18:00", 9.5, landed=late))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        write_note = files.write_note
-        patch.setattr(files, "write_note", lambda *note: (stop if "live_game_table" in note[1] else write_note)(*note))
+    with stopping_at_note("live_game_table"):
         game_table_refresh(spark, feeds, out)
     assert {row.event_id for row in stored_rows(spark, live).collect()} == {"stored", "old", "found"}
     assert refresh() == ({"stored": "updated", "old": "updated", "next_year": "inserted"}, 4)
 
     deliver(Path(feeds), "weather_hourly", weather_response(2, HOUR, "2025-09-01", temperature_2m=[65.0]))
+    before = files_by_folder(live)
+    for reading_the_event_lists in ("count_outside", "merged_master"):
+        monkeypatch.setattr(Feeds, reading_the_event_lists, stop)
     assert refresh() == ({"stored": "updated", "old": "unchanged", "next_year": "unchanged"}, 1)
+    assert rewritten(before, live) == {"period=20240601"}
+    assert run_report(out, "game_table_refresh")["events_outside_window"] == 1
 
 
 def test_reports_on_the_exported_sheet_agree_with_the_report_from_the_feeds(spark, medium_dir, out):
@@ -299,10 +322,12 @@ def test_exporting_one_stadiums_season_leaves_the_others_intact(spark, tmp_path,
     manifest = seasons.venue_season_export(spark, data_dir, out, stadium_id="1", season=2024)
     assert_same_rows(manifest.collect(), [(1, "2024", "Stadium_1", 1, 0, 0, 10, 9)])
 
-    export = seasons.season_export(spark, out)
-    assert {row.listing_id for row in export.read("Full_Stats").collect()} == {2, 3, 4, 5}
-    assert [row.listing_id for row in export.read("Primary").where("season = '2024'").collect()] == [4, 3]
-    assert (export.read("Summary").count(), export.read("Stadium_Info").count()) == (30, 27)
+    def stored(name):
+        return pq.read_table(f"{out}/venue_seasons/{name}")
+
+    assert set(stored("Full_Stats")["listing_id"].to_pylist()) == {2, 3, 4, 5}
+    assert stored("Primary/season=2024")["listing_id"].to_pylist() == [4, 3]
+    assert (len(stored("Summary")), len(stored("Stadium_Info"))) == (30, 27)
 
 
 @pytest.mark.parametrize(

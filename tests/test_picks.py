@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import at, deliver, run_report, sheet_game, stadium, write_tables
@@ -71,6 +72,17 @@ def test_a_streamed_slate_gets_the_picks_of_a_whole_one(spark, mixed_dir, model_
     assert_same_rows(streamed.collect(), whole)
 
 
+def test_a_saved_pipeline_alone_gives_the_scores_of_the_job(spark, mixed_dir, model_dir, evaluation):
+    scored = picks.forest_score_upcoming(spark, mixed_dir, model_dir).where("segment = 'Main'")
+    pipeline = PipelineModel.load(f"{model_dir}/forests/000001/Main")
+    slate = features.slate_features(*(read_table(spark, mixed_dir, name) for name in ("upcoming_games", "stadiums")))
+    transformed = pipeline.transform(slate.where("segment = 'Main'")).collect()
+    assert all(type(stage).__module__.startswith("pyspark.ml") for stage in pipeline.stages)
+    assert any(row.temp_f is None for row in transformed)
+    expected = [(row.slate_row, float(row.probability[1])) for row in transformed]
+    assert_same_rows(scored.select("slate_row", "p_over").collect(), expected)
+
+
 def test_a_forest_ignores_test_rows_and_layout_and_scores_alike_once_reloaded(spark, small_dir, out):
     games = features.labelled_games(sheet_games(spark, small_dir)).where("segment = 'Main'")
     games = games.selectExpr(*forest.MODEL_INPUT, "segment", "IF(event_id < '3', 'test', 'train') AS split")

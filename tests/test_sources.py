@@ -2,7 +2,6 @@
 
 import json
 import math
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -17,7 +16,6 @@ from windrun.operators.bounded import local_table
 from windrun.sources import landing, tables, versions
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, ddl
-from windrun.sources.versions import KeyedTable
 
 COLUMNS = {"key": "string", "rank": "int", "value": "string"}
 
@@ -85,72 +83,19 @@ def test_a_rewritten_table_keeps_no_earlier_partition(spark, rows, out, configur
     assert_same_rows(output.write(rows(("a", 2, "y")), "table", ["key"]).collect(), [("a", 2, "y")])
 
 
-def test_the_last_write_wins_and_can_remove_keys(spark, rows, out):
-    table = KeyedTable(spark, out, COLUMNS, ["key"])
-    assert not table.exists and table.read().isEmpty()
-    table.replace(rows(("a", 9, "old"), ("b", 9, "old"), ("c", 9, "old")))
-    table.upsert(rows(("a", 1, None), ("b", 0, None), ("d", 1, "new")), remove_where="rank = 0", read_to=5)
-    reopened = KeyedTable.open(spark, out)
-    assert_same_rows(reopened.read().collect(), [("a", 1, None), ("c", 9, "old"), ("d", 1, "new")])
-    assert_same_rows(reopened.read(matching=rows(("c", 0, "")).select("key")).collect(), [("c", 9, "old")])
-    assert reopened.details == {"read_to": 5}
-
-
-def test_an_ordered_table_ignores_arrival_order_also_across_a_rewrite(spark, rows, out, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_CHANGE_SETS", 2)
-    table = KeyedTable(spark, out, COLUMNS, ["key"], order=["rank"])
-    for change in [("a", 2, "best"), ("b", 1, "low"), ("a", 2, "best"), ("a", 1, "late"), ("b", 3, "high")]:
-        table.upsert(rows(change))
-    assert_same_rows(table.read().collect(), [("a", 2, "best"), ("b", 3, "high")])
-    assert len(versions.Versions(spark, out).live) <= 2
-    with pytest.raises(ValueError, match="cannot be removed"):
-        table.upsert(rows(), remove_where="true")
-
-
-def test_a_stopped_write_leaves_the_table_as_it_was(spark, rows, out):
-    table = KeyedTable(spark, out, COLUMNS, ["key"])
-    table.replace(rows(("a", 1, "kept")))
+def test_a_stopped_publication_leaves_the_earlier_version_in_force(spark, rows, out):
+    assert versions.published_table(spark, out, COLUMNS).isEmpty()
+    versions.publish_table(rows(("a", 1, "kept")), out)
+    published = versions.published_table(spark, out, COLUMNS)
     with pytest.raises(PySparkException):
-        table.replace(table.read().selectExpr("key", "rank", "string(raise_error(value)) AS value"))
+        versions.publish_table(published.selectExpr("key", "rank", "string(raise_error(value)) AS value"), out)
     # A note cut off in the middle, made up to stand for a writer that died while committing.
     Path(out, "000002").mkdir(exist_ok=True)
-    Path(out, "000002", "_version.json").write_text('{"whole": tr')
-
-    reopened = KeyedTable(spark, out, COLUMNS, ["key"])
-    assert_same_rows(reopened.read().collect(), [("a", 1, "kept")])
-    reopened.upsert(rows(("b", 1, "added")))
-    assert_same_rows(reopened.read().collect(), [("a", 1, "kept"), ("b", 1, "added")])
-
-
-def test_a_missing_base_raises_and_only_replaced_folders_are_unused(spark, rows, out):
-    table = KeyedTable(spark, out, COLUMNS, ["key"])
-    table.replace(rows(("a", 1, "replaced")))
-    table.replace(rows(("a", 1, "base")))
-    table.upsert(rows(("b", 1, "change")))
-    assert versions.Versions(spark, out).unused_folders() == [f"{out}/000001"]
-    shutil.rmtree(f"{out}/000002")
-    with pytest.raises(versions.MissingVersionError, match="000002"):
-        KeyedTable.open(spark, out)
-
-
-def test_small_changes_neither_read_nor_rewrite_the_rest_of_a_long_history(spark, rows, out, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_CHANGE_SETS", 3)
-    monkeypatch.setattr(versions, "ROWS_PER_BUCKET", 100)
-    table = KeyedTable(spark, out, COLUMNS, ["key"], lookup_key="key")
-    table.replace(rows(*((str(number), 1, "old") for number in range(2000))))
-    (base,) = versions.Versions(spark, out).live
-    for change in [("1", 0, None), ("2", 2, "new"), ("2", 3, "newer"), ("x", 1, "added")]:
-        table.upsert(rows(change), remove_where="rank = 0")
-    live = versions.Versions(spark, out).live
-    assert live[0] == base and len(live) <= 3 and table.read().count() == 2000
-
-    # The buckets that hold none of the wanted keys are spoiled for this test: reading one would fail.
-    needed = {row._bucket for row in spark.read.parquet(base.folder).where("key IN ('1', '2', '3')").collect()}
-    for file in Path(base.folder).glob("*/*.parquet"):
-        if int(file.parent.name.split("=")[1]) not in needed:
-            file.write_text("spoiled")
-    found = table.read(matching=rows(*((key, 0, "") for key in "123")).select("key"))
-    assert_same_rows(found.collect(), [("2", 3, "newer"), ("3", 1, "old")])
+    Path(out, "000002", "_version.json").write_text('{"details": {')
+    assert versions.published_table(spark, out, COLUMNS).collect() == [("a", 1, "kept")]
+
+    versions.publish_table(published.union(rows(("b", 1, "added"))), out)
+    assert_same_rows(versions.published_table(spark, out, COLUMNS).collect(), [("a", 1, "kept"), ("b", 1, "added")])
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):

@@ -37,9 +37,9 @@ def stopping_after_commits(count):
     """A `write_note` that dies just after a table's commit, before the stream records its batch."""
     write_note, calls = files.write_note, itertools.count(1)
 
-    def write_then_stop(*arguments):
-        write_note(*arguments)
-        if next(calls) == count:
+    def write_then_stop(spark, path, note):
+        write_note(spark, path, note)
+        if path.endswith((".staged/_table.json", "_version.json")) and next(calls) == count:
             raise InterruptedError("stopped for the test")
 
     return write_then_stop

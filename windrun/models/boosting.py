@@ -16,7 +16,7 @@ from windrun.models.encoding import Encoding
 from windrun.models.layout import training_layout
 from windrun.operators.bounded import local_table
 from windrun.operators.splits import SEED, is_drawn
-from windrun.sources.versions import Versions
+from windrun.sources.versions import latest_version, new_version
 from windrun.workspace import cached, shared_root
 
 MAX_ROUNDS = 100
@@ -75,17 +75,17 @@ class RunsModel:
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Store the model in place of an earlier one."""
         details = {"encoding": asdict(self.encoding), "train_mean": self.train_mean, "curve": self.curve}
-        with Versions(spark, f"{model_dir}/runs_model").add(whole=True, details=details) as version:
+        with new_version(spark, f"{model_dir}/runs_model", details) as folder:
             if self.trees is not None:
-                self.trees.write().overwrite().save(f"{version.folder}/trees")
+                self.trees.write().overwrite().save(f"{folder}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "RunsModel | None":
         """The model last stored in the folder, or None if none was."""
-        versions = Versions(spark, f"{model_dir}/runs_model").live
-        if not versions:
+        version = latest_version(spark, f"{model_dir}/runs_model")
+        if version is None:
             return None
-        folder, details = versions[-1].folder, versions[-1].details
+        _, folder, details = version
         trees = GBTRegressionModel.load(f"{folder}/trees") if details["curve"] else None
         return cls(Encoding(**details["encoding"]), trees, details["train_mean"], details["curve"])
 

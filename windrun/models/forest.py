@@ -4,12 +4,14 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.functions.betting import STAKE
+from windrun.functions.names import quoted
 from windrun.models.encoding import Encoding, fit_encodings
 from windrun.models.features import PICK_CATEGORIES, PICK_NUMERIC
 from windrun.models.layout import training_layout
@@ -17,7 +19,7 @@ from windrun.operators.bounded import MAX_GROUPS, broadcast_bounded, collect_bou
 from windrun.operators.columns import union_all
 from windrun.operators.splits import SEED
 from windrun.parallel import map_concurrently
-from windrun.sources.versions import Versions
+from windrun.sources.versions import latest_version, new_version
 from windrun.workspace import shared_root
 
 FOREST_SETTINGS = {"numTrees": 100, "seed": SEED, "featureSubsetStrategy": "sqrt", "cacheNodeIds": True}
@@ -60,11 +62,14 @@ class Forest:
         """The settings that the trees were grown with."""
         return TreeShape(self.model.getMaxDepth(), self.model.getMinInstancesPerNode())
 
+    def pipeline(self) -> PipelineModel:
+        """The fitted encoding and the trees as one model, which takes rows with the pick features as they are."""
+        return PipelineModel([*self.encoding.stages(), self.model])
+
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows, unchanged, with `p_over`."""
-        vectors = self.encoding.vectorize(rows.selectExpr("*", "struct(*) AS _row"))
-        scored = self.model.transform(vectors.select("_row", "features"))
-        return scored.select("_row.*", vector_to_array("probability")[1].alias("p_over"))
+        scored = self.pipeline().transform(rows)
+        return scored.select(*map(quoted, rows.columns), vector_to_array("probability")[1].alias("p_over"))
 
     def ranked_importances(self) -> list[tuple[str, float]]:
         """Every feature with its share of the impurity reduction, largest first."""
@@ -158,31 +163,31 @@ def importance_table(spark: SparkSession, forests: Mapping[str, Forest]) -> Data
 
 
 def save_forests(spark: SparkSession, forests: Mapping[str, Forest], model_dir: str) -> None:
-    """Store the segments' forests, with settings, features, levels and medians, in place of earlier ones."""
+    """Store each segment's `pipeline` in place of earlier ones. Any Spark can load it, also without this library."""
     details = {
         segment: {"features": forest.encoding.feature_names, "encoding": asdict(forest.encoding)}
         | forest.shape._asdict()
         for segment, forest in forests.items()
     }
-    with Versions(spark, f"{model_dir}/forests").add(whole=True, details=details) as version:
+    with new_version(spark, f"{model_dir}/forests", details) as folder:
 
         def save(segment: str) -> None:
-            forests[segment].model.write().overwrite().save(f"{version.folder}/{segment}")
+            forests[segment].pipeline().write().overwrite().save(f"{folder}/{segment}")
 
         map_concurrently(spark, save, forests)
 
 
 def load_forests(spark: SparkSession, model_dir: str) -> dict[str, Forest] | None:
     """The forests last stored in the folder, or None if none were."""
-    versions = Versions(spark, f"{model_dir}/forests").live
-    if not versions:
+    version = latest_version(spark, f"{model_dir}/forests")
+    if version is None:
         return None
 
     def load(segment: str) -> Forest:
-        model = RandomForestClassificationModel.load(f"{versions[-1].folder}/{segment}")
-        return Forest(Encoding(**versions[-1].details[segment]["encoding"]), model)
+        model = PipelineModel.load(f"{version.folder}/{segment}").stages[-1]
+        return Forest(Encoding(**version.details[segment]["encoding"]), model)
 
-    return map_concurrently(spark, load, versions[-1].details)
+    return map_concurrently(spark, load, version.details)
 
 
 def _with_two_classes(vectors: DataFrame) -> DataFrame:

@@ -44,12 +44,14 @@ class Feeds:
 
     def run_and_report(self, output: JobOutput, work: Callable[[], DataFrame]) -> DataFrame:
         """Do a job's work, and report its figures with the number of events that the backfill's days leave out."""
-        result, outside = run_concurrently(
-            output.spark, work, lambda: events.count_outside(self.event_snapshots, self.first_season, self.end_date)
-        )
+        result, outside = run_concurrently(output.spark, work, self.count_outside)
         output.report(events_outside_window=outside)
         return result
 
+    def count_outside(self) -> int:
+        """How many events the backfill's days leave out."""
+        return events.announced_outside(self.event_snapshots, self.first_season, self.end_date).count()
+
     def merged_master(self) -> DataFrame:
         """The stored master with the snapshots' events merged in."""
         return events.backfill_events(self.event_master, self.event_snapshots, self.first_season, self.end_date)

@@ -14,9 +14,9 @@ from windrun.parallel import run_concurrently
 from windrun.sources import landing
 from windrun.sources.landing import LandedFeed
 from windrun.sources.output import JobOutput
+from windrun.sources.partitioned import PERIOD, PartitionedTable, by_period
 from windrun.sources.schemas import WEATHER_COLUMNS
 from windrun.sources.tables import read_table, read_tables
-from windrun.sources.versions import KeyedTable
 from windrun.stages import boxscores, events, local_weather, odds, schedule, venues, weather
 from windrun.workspace import cached
 
@@ -112,7 +112,7 @@ def boxscore_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def weather_readings_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2, period: str = PERIOD
 ) -> DataFrame:
     """Keep a stored table with one weather reading per stadium and hour.
 
@@ -122,21 +122,26 @@ def weather_readings_upsert(
     """
     output = JobOutput(spark, output_dir, "weather_readings_upsert")
     responses = read_table(spark, data_dir, "weather_hourly")
-    table = readings_table(spark, output.folder)
+    table = readings_table(spark, output.folder, period)
 
     def load() -> None:
         for batch in _id_ranges(responses, batches):
-            table.upsert(weather.latest_readings(weather.hourly_entries(batch)))
+            merge_readings(table, batch)
 
     _, faults = run_concurrently(spark, load, weather.response_faults(responses).first)
     output.report(**faults.asDict())
     return table.read()
 
 
-def readings_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored readings. The highest response wins, in whatever order batches are loaded."""
+def readings_table(spark: SparkSession, output_dir: str, period: str = PERIOD) -> PartitionedTable:
+    """The stored readings, by the period of their hour."""
     path = f"{output_dir}/weather_readings"
-    return KeyedTable(spark, path, READINGS_TABLE, weather.READING, order=["response_id"], lookup_key="reading_ts")
+    return PartitionedTable(spark, path, READINGS_TABLE, weather.READING, by_period("reading_ts", period))
+
+
+def merge_readings(table: PartitionedTable, responses: DataFrame) -> None:
+    """Load weather responses. The highest one wins, in whatever order they are loaded."""
+    table.merge(weather.latest_readings(weather.hourly_entries(responses)), ["response_id"])
 
 
 def local_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:

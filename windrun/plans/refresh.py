@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrun.functions.times import time_literal
 from windrun.operators.columns import union_all
+from windrun.operators.joins import thin_out
 from windrun.parallel import run_concurrently
 from windrun.plans.feeds import Feeds
-from windrun.plans.ingest import readings_table
+from windrun.plans.ingest import merge_readings, readings_table
 from windrun.sources.output import JobOutput
+from windrun.sources.partitioned import PERIOD, PartitionedTable, by_period
 from windrun.sources.schemas import EVENT_MASTER, GAME_TABLE
 from windrun.sources.tables import describe_tables
-from windrun.sources.versions import KeyedTable
 from windrun.stages import changes, events, games, matching, odds, weather
 from windrun.workspace import materialize
 
@@ -48,13 +49,14 @@ def game_table_refresh(
     circular_wind: bool = False,
     require_bearing: bool = False,
     odds_cutoff: datetime = odds.ODDS_HISTORY_START,
+    period: str = PERIOD,
 ) -> DataFrame:
     """Bring the stored game table, `live_game_table`, up to date without rebuilding it.
 
     Only events that newly landed responses can change are built again, and those that a late snapshot
-    displaces are removed. Rows and reading progress are committed together. The event feed is merged again
-    only if it, the master or the days covered have changed. Corrections to the schedule or the stadium list, and
-    other rules than the table was built by, need a full build.
+    displaces are removed. Just their periods are rewritten, and rows and reading progress are committed together.
+    The event lists are read again only if the feed, the master or the days covered have changed. Corrections to the
+    schedule or the stadium list, and other rules than the table was built by, need a full build.
 
     Where no table is stored yet, one is first built from the responses that landed before
     `first_load_before`. Returns every event and whether this run inserted or updated it.
@@ -62,67 +64,71 @@ def game_table_refresh(
     output = JobOutput(spark, output_dir, "game_table_refresh")
     rules = games.Rules(nearest_start, circular_wind, require_bearing, odds_cutoff)
     feeds = Feeds.read(spark, data_dir, first_season, end_date, rules)
-    table = KeyedTable(spark, output.path("live_game_table"), GAME_TABLE, ["event_id"], lookup_key="event_id")
+    by_start = by_period("commence_time", period)
+    table = PartitionedTable(spark, output.path("live_game_table"), GAME_TABLE, ["event_id"], by_start)
+    # The readings are stored too, so that no weather response is read by a later run.
+    readings = readings_table(spark, output.path("refresh_state"), period)
     basis = {"rules": repr(rules), "events": describe_tables(spark, data_dir, ["event_master"], first_season, end_date)}
-    if table.exists and table.details["basis"]["rules"] != basis["rules"]:
+    if not table.exists:
+        _first_load(feeds, table, readings, dict.fromkeys(LANDED_FEEDS, first_load_before.isoformat()), basis)
+    elif table.details["basis"]["rules"] != basis["rules"]:
         raise ValueError(f"The stored table was built by other rules: {table.details['basis']['rules']}")
 
-    def refresh() -> DataFrame:
-        if not table.exists:
-            _first_load(output, feeds, table, dict.fromkeys(LANDED_FEEDS, first_load_before.isoformat()), basis)
-        before = table.read()
-        _apply_new_responses(output, feeds, table, basis)
-        output.report(progress=table.details["progress"])
-        return changes.label_changes(before, table.read(), COMPARED_COLUMNS)
+    labels = _apply_new_responses(output, feeds, table, readings, basis)
+    output.report(progress=table.details["progress"], events_outside_window=table.details["outside"])
+    labelled = table.read().select("event_id", *COMPARED_COLUMNS).join(labels, "event_id", "left")
+    return labelled.fillna({"refresh": "unchanged"})
 
-    return feeds.run_and_report(output, refresh)
 
-
-def _first_load(output: JobOutput, feeds: Feeds, table: KeyedTable, progress: Progress, basis: dict[str, str]) -> None:
+def _first_load(
+    feeds: Feeds, table: PartitionedTable, readings: PartitionedTable, progress: Progress, basis: dict[str, str]
+) -> None:
     early = _landed(feeds, "<", progress)
-    all_events, readings = run_concurrently(output.spark, early.all_events, lambda: _merge_weather(output, early))
+    all_events, outside, _ = run_concurrently(
+        table.spark, early.all_events, early.count_outside, lambda: merge_readings(readings, early.weather_hourly)
+    )
     seasons = matching.event_seasons(all_events)
-    table.replace(_build_rows(early, all_events, seasons, readings), progress=progress, seasons=seasons, basis=basis)
+    rows = _build_rows(early, all_events, seasons, readings)
+    table.replace(rows, progress=progress, seasons=seasons, basis=basis, outside=outside)
 
 
-def _apply_new_responses(output: JobOutput, feeds: Feeds, table: KeyedTable, basis: dict[str, str]) -> None:
+def _apply_new_responses(
+    output: JobOutput, feeds: Feeds, table: PartitionedTable, readings: PartitionedTable, basis: dict[str, str]
+) -> DataFrame:
+    """Update the table, and return what that did to each rebuilt event."""
     # Fixing the end first means that responses landing during the run wait for the next one.
-    so_far, seasons = table.details["progress"], table.details["seasons"]
+    so_far, seasons, outside = (table.details[name] for name in ("progress", "seasons", "outside"))
     progress = _progress_when_caught_up(feeds, so_far)
-    current = _landed(feeds, "<", progress)
+    current, stored = _landed(feeds, "<", progress), table.read()
     arrived = _landed(current, ">=", so_far)
-    readings = _merge_weather(output, arrived)
-    causes = [changes.repriced_events(table.read(matching=changes.earliest_new_quotes(arrived.odds_snapshots)))]
+    causes = [changes.repriced_events(stored.join(changes.earliest_new_quotes(arrived.odds_snapshots), "event_id"))]
     if progress["weather_hourly"] != so_far["weather_hourly"]:
-        causes.append(changes.reweathered_events(table.read(), arrived.weather_hourly))
-    all_events = None
+        merge_readings(readings, arrived.weather_hourly)
+        causes.append(changes.reweathered_events(stored, arrived.weather_hourly))
+    described = stored
     if progress["event_snapshots"] != so_far["event_snapshots"] or basis != table.details["basis"]:
-        all_events = current.all_events()
-        seasons = matching.event_seasons(all_events)
-        causes.append(changes.changed_events(table.read(), all_events))
+        described, outside = run_concurrently(output.spark, current.all_events, current.count_outside)
+        seasons = matching.event_seasons(described)
+        causes.append(changes.changed_events(stored, described))
         if changed_seasons := sorted(set(seasons) ^ set(table.details["seasons"])):
-            causes.append(changes.rematched_events(table.read(), feeds.schedule_games, changed_seasons))
+            causes.append(changes.rematched_events(stored, feeds.schedule_games, changed_seasons))
 
     affected = materialize(output.measure(union_all(causes).distinct(), affected_events="count(*)"), "affected")
-    described = table.read(matching=affected) if all_events is None else all_events.join(affected, "event_id")
     relevant = replace(current, odds_snapshots=changes.odds_history_of(affected, current.odds_snapshots))
-    rebuilt = _build_rows(relevant, described.select(*EVENT_MASTER), seasons, readings)
-    # Every rebuilt row has a segment, so an affected event without one is no longer found.
-    rows = affected.join(rebuilt, "event_id", "left")
-    table.upsert(rows, "segment IS NULL", progress=progress, seasons=seasons, basis=basis)
+    still_found = described.select(*EVENT_MASTER).join(affected, "event_id")
+    outdated, rebuilt = run_concurrently(
+        output.spark,
+        lambda: materialize(stored.join(affected, "event_id"), "outdated"),
+        lambda: materialize(_build_rows(relevant, still_found, seasons, readings), "rebuilt"),
+    )
+    table.upsert(rebuilt, outdated, progress=progress, seasons=seasons, basis=basis, outside=outside)
+    return changes.label_changes(outdated, rebuilt, COMPARED_COLUMNS).select("event_id", "refresh")
 
 
-def _build_rows(feeds: Feeds, parsed_events: DataFrame, seasons: list[int], readings: KeyedTable) -> DataFrame:
+def _build_rows(feeds: Feeds, parsed_events: DataFrame, seasons: list[int], readings: PartitionedTable) -> DataFrame:
     located = materialize(feeds.locate(parsed_events, seasons), "located")
-    needed = readings.read(matching=materialize(weather.game_hours(located).distinct(), "game-hours"))
-    return games.enrich(located, feeds.odds_snapshots, needed, feeds.rules)
-
-
-def _merge_weather(output: JobOutput, arrived: Feeds) -> KeyedTable:
-    """All readings so far. They are stored, so that no weather response is read by a later run."""
-    readings = readings_table(output.spark, output.path("refresh_state"))
-    readings.upsert(weather.latest_readings(weather.hourly_entries(arrived.weather_hourly)))
-    return readings
+    hours = weather.game_hours(located.where(games.IS_ENRICHED))
+    return games.enrich(located, feeds.odds_snapshots, thin_out(readings.read_beside(hours), hours), feeds.rules)
 
 
 def _landed(feeds: Feeds, comparison: str, progress: Progress) -> Feeds:

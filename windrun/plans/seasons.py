@@ -1,21 +1,33 @@
 """Jobs that report on the seasons of venues and teams."""
 
 import re
+from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrun.functions.times import time_literal
 from windrun.operators.columns import union_all
 from windrun.operators.joins import thin_out
-from windrun.parallel import map_concurrently
+from windrun.plans.refresh import FIRST_LOAD_BEFORE
 from windrun.reports import seasons as reports
+from windrun.reports.season_export import SeasonExport
 from windrun.reports.seasons import VENUE_SEASON
 from windrun.sources.output import JobOutput
 from windrun.sources.tables import read_tables
-from windrun.sources.versions import SlicedTables
 from windrun.stages.venues import venue_facts
 
 _SOURCES = ("schedule_games", "venue_feed", "boxscores")
+# Each count of a venue's season: the table that it is taken from, and the rows that count.
+_COUNTS = {
+    "full_rows": ("Full_Stats", "true"),
+    "primary_rows": ("Primary", "true"),
+    "boxscore_rows": ("Full_Stats", "response_id IS NOT NULL"),
+    "summary_rows": ("Summary", "true"),
+    "info_rows": ("Stadium_Info", "true"),
+}
 
 
 def venue_season_export(
@@ -28,36 +40,65 @@ def venue_season_export(
 ) -> DataFrame:
     """Export a season report for every venue: final games, full statistics, summary and facts.
 
-    A run for one stadium or season parses only its own box scores and replaces only that part of the
-    export. Read the tables with `season_export`. Returns the row counts of what this run wrote.
+    The four tables are plain partitioned Parquet under `venue_seasons`. A run for one stadium or season parses only
+    its own box scores and replaces only that part. Returns the row counts of what this run wrote.
     """
     schedule, feed, boxscores = read_tables(spark, data_dir, *_SOURCES)
-    part = _validated_slice(feed, stadium_id, season)
-    for column, value in part.items():
-        schedule = schedule.where(F.col(column) == value)
-    if part:
-        boxscores = thin_out(boxscores, schedule.select("game_pk"))
-    stats = reports.full_stats(reports.season_listings(schedule, feed), boxscores)
-
-    # A folder per season with rows in stadium order lets readers skip to one stadium's season,
-    # without a tiny file for each of them and without a busy stadium filling one task.
-    layout = ["season", "stadium_id"]
-    in_start_order = [*layout, F.asc_nulls_last("game_date"), "listing_id"]
-    export = season_export(spark, JobOutput(spark, output_dir, "venue_season_export").folder)
-    with export.replacing(part) as write:
-        stored = write("Full_Stats", stats.orderBy(*in_start_order))
-        derived = {
-            "Primary": reports.final_games(stored).orderBy(*in_start_order),
-            "Summary": reports.summary(stored).orderBy(*layout, "metric_no"),
-            "Stadium_Info": reports.profile(stored, feed).orderBy(*layout, "attribute_no"),
-        }
-        written = map_concurrently(spark, lambda name: write(name, derived[name]), derived)
-    return _manifest({"Full_Stats": stored, **written}, feed)
-
-
-def season_export(spark: SparkSession, output_dir: str) -> SlicedTables:
-    """The tables `Primary`, `Full_Stats`, `Summary` and `Stadium_Info` of `venue_season_export`."""
-    return SlicedTables(spark, f"{output_dir}/venue_seasons", partition_by="season")
+    tests = [F.col(column) == value for column, value in _validated_slice(feed, stadium_id, season).items()]
+    part = reduce(and_, tests, F.lit(True))
+    export = SeasonExport(spark, JobOutput(spark, output_dir, "venue_season_export").path("venue_seasons"))
+    if tests:
+        own = schedule.where(part)
+        export.store(own, feed, thin_out(boxscores, own.select("game_pk")), part)
+    else:
+        _export_all(export, schedule, feed, boxscores, _just_after_last(boxscores, datetime.min))
+
+    counted = _row_counts(export, *_COUNTS).where(part).join(venue_facts(feed), "stadium_id")
+    name = "coalesce(stadium_name, concat('Stadium_', stadium_id)) AS stadium_name"
+    return counted.selectExpr(*VENUE_SEASON, name, *_COUNTS)
+
+
+def season_export_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_load_before: datetime = FIRST_LOAD_BEFORE,
+) -> DataFrame:
+    """Bring the season export in `output_dir` up to date with the box scores that have landed since it was written.
+
+    Only those are parsed, and only the stadium seasons that they concern are rewritten. Where no export is stored yet,
+    one is first made from the box scores that landed before `first_load_before`. New listings need a new export.
+
+    One row per stadium and season, with how many games this run gave a box score or a corrected one.
+    """
+    schedule, feed, boxscores = read_tables(spark, data_dir, *_SOURCES)
+    output = JobOutput(spark, output_dir, "season_export_refresh")
+    export = SeasonExport(spark, output.path("venue_seasons"))
+    if not export.exists:
+        _export_all(export, schedule, feed, boxscores, first_load_before)
+
+    unread = boxscores.where(f"landed_at >= {time_literal(export.read_before)}")
+    end = _just_after_last(unread, export.read_before)
+    changed = export.apply_boxscores(unread.where(f"landed_at < {time_literal(end)}"), end)
+    output.report(read_before=end.isoformat(), updated_seasons=changed.count())
+
+    def metric(name: str) -> str:
+        return f"max(metric_value) FILTER (WHERE metric = '{name}')"
+
+    figures = export.read("Summary").groupBy(*VENUE_SEASON).agg(
+        F.expr(f"{metric('Average Attendance')} AS average_attendance"),
+        F.expr(f"{metric('Total Home Runs')} AS total_home_runs"),
+    )
+    counted = _row_counts(export, "full_rows", "primary_rows", "boxscore_rows")
+    return counted.join(changed, VENUE_SEASON, "left").join(figures, VENUE_SEASON).selectExpr(
+        *counted.columns,
+        "coalesce(added, 0) AS added_rows",
+        "coalesce(corrected, 0) AS corrected_rows",
+        "IF(added IS NULL, 'unchanged', 'updated') AS refresh",
+        "average_attendance",
+        "total_home_runs",
+    )
 
 
 def season_full_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,20 +165,22 @@ def _validated_slice(
     return part
 
 
-def _manifest(tables: dict[str, DataFrame], feed: DataFrame) -> DataFrame:
-    """The rows that each of the written tables holds per venue and season."""
-    marks = {
-        "Full_Stats": ["true AS full", "response_id IS NOT NULL AS boxscore"],
-        "Primary": ["true AS primary"],
-        "Summary": ["true AS summary"],
-        "Stadium_Info": ["true AS info"],
-    }
-    rows = union_all(tables[name].selectExpr(*VENUE_SEASON, *marks[name]) for name in marks)
-    kinds = ("full", "primary", "boxscore", "summary", "info")
-    counts = [F.expr(f"count_if({kind}) AS {kind}_rows") for kind in kinds]
-    named = rows.groupBy(*VENUE_SEASON).agg(*counts).join(venue_facts(feed), "stadium_id")
-    return named.selectExpr(
-        *VENUE_SEASON,
-        "coalesce(stadium_name, concat('Stadium_', stadium_id)) AS stadium_name",
-        *(f"{kind}_rows" for kind in kinds),
-    )
+def _export_all(
+    export: SeasonExport, schedule: DataFrame, feed: DataFrame, boxscores: DataFrame, end: datetime
+) -> None:
+    export.store(schedule, feed, boxscores.where(f"landed_at < {time_literal(end)}"), read_before=end)
+
+
+def _just_after_last(responses: DataFrame, otherwise: datetime) -> datetime:
+    """Fixing this end first means that responses landing during a run wait for the next one."""
+    return responses.selectExpr("max(landed_at) + INTERVAL 1 MICROSECOND").first()[0] or otherwise
+
+
+def _row_counts(export: SeasonExport, *counts: str) -> DataFrame:
+    """Some of `_COUNTS`, from one scan of each stored table that they need."""
+    marks: dict[str, list[str]] = {}
+    for count in counts:
+        table, condition = _COUNTS[count]
+        marks.setdefault(table, []).append(f"{condition} AS {count}")
+    rows = union_all(export.read(table).selectExpr(*VENUE_SEASON, *own) for table, own in marks.items())
+    return rows.groupBy(*VENUE_SEASON).agg(*(F.expr(f"count_if({count}) AS {count}") for count in counts))

@@ -61,6 +61,24 @@ SELECT stadium_id, season, coalesce(stadium_name, 'Stadium_' || stadium_id) AS s
     count(response_id) AS boxscore_rows, 10::BIGINT AS summary_rows, 9::BIGINT AS info_rows
 FROM ({FULL_STATS}) JOIN venues USING (stadium_id) GROUP BY stadium_id, season, stadium_name"""
 
+_FIGURES = f"""
+SELECT listing_id, stadium_id, season, response_id IS NOT NULL AS boxed, row(*COLUMNS(* EXCLUDE (response_id))) AS cells
+FROM ({FULL_STATS})"""
+REFRESHED_SEASONS = f"""
+WITH changes AS (
+    SELECT a.stadium_id, a.season, count(*) FILTER (a.boxed AND NOT b.boxed) AS added_rows,
+        count(*) FILTER (b.boxed AND a.cells IS DISTINCT FROM b.cells) AS corrected_rows
+    FROM ({_FIGURES}) a JOIN (
+        WITH boxscores AS (FROM main.boxscores WHERE landed_at < TIMESTAMP '2025-07-01') FROM ({_FIGURES})
+    ) b USING (listing_id) GROUP BY ALL),
+summed AS (
+    SELECT stadium_id, season, max(metric_value) FILTER (metric = 'Average Attendance') AS average_attendance,
+        max(metric_value) FILTER (metric = 'Total Home Runs') AS total_home_runs
+    FROM ({SEASON_SUMMARY}) GROUP BY ALL)
+SELECT stadium_id, season, full_rows, primary_rows, boxscore_rows, added_rows, corrected_rows,
+    if(added_rows + corrected_rows > 0, 'updated', 'unchanged') AS refresh, average_attendance, total_home_runs
+FROM ({EXPORT_MANIFEST}) JOIN changes USING (stadium_id, season) JOIN summed USING (stadium_id, season)"""
+
 TEAM_TOTALS = rf"""
 WITH played AS (
     FROM (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrun.parallel import run_concurrently
 from windrun.plans.inputs import located_events, sheet_games, stored_events, weathered_games
 from windrun.sources.output import JobOutput
+from windrun.sources.partitioned import PERIOD, PartitionedTable, by_period
 from windrun.sources.schemas import (
     EVENT_MASTER,
     GAME_SHEET,
@@ -17,8 +18,9 @@ from windrun.sources.schemas import (
     WEATHER_COLUMNS,
 )
 from windrun.sources.tables import describe_tables, read_or_empty, read_table, read_tables
-from windrun.sources.versions import KeyedTable
+from windrun.sources.versions import latest_version, publish_table, published_table
 from windrun.stages import events, games, matching, odds, venues
+from windrun.workspace import materialize
 
 MASTER_TABLE = {**EVENT_MASTER, "found_on": "date"}
 PRICED_SHEET = {**GAME_SHEET, **SETTLEMENT_COLUMNS, "backfill": "string"}
@@ -44,17 +46,19 @@ def event_backfill(
     data folder's `event_master`, or from nothing when there is none.
     """
     output = JobOutput(spark, output_dir, "event_backfill")
-    table = KeyedTable(spark, master_dir or output.path("event_master"), MASTER_TABLE, ["event_id"])
-    stored = table.read() if table.exists else read_or_empty(spark, data_dir, "event_master")
+    path = master_dir or output.path("event_master")
+    is_first = latest_version(spark, path) is None
+    stored = read_or_empty(spark, data_dir, "event_master") if is_first else published_table(spark, path, MASTER_TABLE)
     snapshots = read_table(spark, data_dir, "event_snapshots")
     merged = events.backfill_events(stored, snapshots, first_season, end_date)
+    measured = output.measure(merged, unique_events="count(*)", **games.BACKFILL_COUNTS)
     _, outside = run_concurrently(
         spark,
-        lambda: table.replace(output.measure(merged, unique_events="count(*)", **games.BACKFILL_COUNTS)),
-        lambda: events.count_outside(snapshots, first_season, end_date),
+        lambda: publish_table(measured.select(*MASTER_TABLE), path),
+        events.announced_outside(snapshots, first_season, end_date).count,
     )
     output.report(events_outside_window=outside)
-    return table.read()
+    return published_table(spark, path, MASTER_TABLE)
 
 
 def match_events_to_games(
@@ -155,22 +159,32 @@ def finalize_games(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def backfill_missing_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_missing_odds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: str = PERIOD
+) -> DataFrame:
     """Try again to price the games of the sheet that have no odds at all.
 
     A partly priced row is left alone, since it may have been corrected by hand. The result is a stored copy
     of the sheet, `priced_sheet`, in which `backfill` tells what happened to each row. The copy is written
-    again only when the sheet has changed; otherwise a run writes just the rows that it retried.
+    again only when the sheet has changed; otherwise a run rewrites just the periods in which some price did.
     """
     output = JobOutput(spark, output_dir, "backfill_missing_odds")
     sheet = odds.mark_missing_odds(read_table(spark, data_dir, "game_sheet"))
     source = describe_tables(spark, data_dir, ["game_sheet"])
-    table = KeyedTable(spark, output.path("priced_sheet"), PRICED_SHEET, ["event_id"])
-    if table.details.get("source") != source:
-        table.replace(sheet, source=source)
-    retried = odds.retry_missing_odds(sheet, read_table(spark, data_dir, "odds_snapshots"))
-    counts = {"lacked_odds": "count(*)", "filled": "count_if(backfill = 'filled')"}
-    table.upsert(output.measure(retried, **counts), source=source)
+    by_start = by_period("commence_time", period)
+    table = PartitionedTable(spark, output.path("priced_sheet"), PRICED_SHEET, ["event_id"], by_start)
+
+    def copy() -> None:
+        if table.details.get("source") != source:
+            table.replace(sheet, source=source)
+
+    def retry() -> DataFrame:
+        priced = odds.retry_missing_odds(sheet, read_table(spark, data_dir, "odds_snapshots"))
+        counts = {"lacked_odds": "count(*)", "filled": "count_if(backfill = 'filled')"}
+        return materialize(output.measure(priced.select(*PRICED_SHEET), **counts), "retried")
+
+    _, retried = run_concurrently(spark, copy, retry)
+    table.upsert(retried.subtract(table.read().where("backfill != 'kept'")))
     output.report()
     return table.read().select("event_id", "backfill", *ODDS_COLUMNS, *SETTLEMENT_COLUMNS)
 

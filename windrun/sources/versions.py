@@ -1,278 +1,52 @@
-"""Parquet tables that change without ever being half written.
+"""Results that are replaced whole, such as a saved model, without ever being half written.
 
-Every write goes to a new numbered folder and counts only once its note is there, so a stopped
-writer leaves readers the table as it was. One writer at a time is assumed. Nothing is deleted:
-`Versions.unused_folders` lists what may go. Age says nothing, for a table's oldest folder may be its base.
+Every write goes to a new numbered folder and counts only once its note is there, so a stopped writer leaves readers
+the earlier one. One writer at a time is assumed. Nothing is deleted; only the newest finished folder is needed.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from windrun.operators.columns import union_all
-from windrun.operators.dedupe import keep_earliest, keep_latest
-from windrun.operators.joins import lookup_join
 from windrun.sources import files
 from windrun.sources.schemas import Columns, ddl
 from windrun.sources.tables import empty_table
 
-# Readers merge at most this many writes. Beyond it the newest ones are stored as one.
-MAX_CHANGE_SETS = 32
-# A table with a lookup key keeps a larger write in buckets of about this many rows.
-ROWS_PER_BUCKET = 2_000_000
 
-
-class MissingVersionError(FileNotFoundError):
-    """A folder that the table still needs is gone."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """A finished write: the whole table, or a change to what came before."""
+class Version(NamedTuple):
+    """A finished write, and what its writer recorded with it."""
 
     number: int
     folder: str
-    whole: bool
     details: dict[str, Any]
 
 
-class Versions:
-    """The numbered folders under a path. `live` lists those in force, oldest first."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self.live: list[Version] = []
-        for number in sorted(self._numbers(), reverse=True):
-            if (note := self._note(number)) is not None:
-                self.live = [self._version(needed) for needed in (*note["after"], number)]
-                break
-
-    @contextmanager
-    def add(self, whole: bool, details: dict[str, Any], replacing: int = 0) -> Iterator[Version]:
-        """The next version, which comes into force when the block ends without an error.
-
-        Unless it is `whole`, it builds on those in force, but for the last `replacing` of them.
-        """
-        number = self.live[-1].number + 1 if self.live else 1
-        version = Version(number, self._folder(number), whole, details)
-        earlier = [] if whole else self.live[: len(self.live) - replacing]
-        yield version
-        note = {"whole": whole, "after": [each.number for each in earlier], "details": details}
-        files.write_note(self.spark, f"{version.folder}/_version.json", note)
-        self.live = [*earlier, version]
-
-    def unused_folders(self) -> list[str]:
-        """The folders that the table no longer needs. Delete them once no reader of an older state is running."""
-        needed = {version.number for version in self.live}
-        return [self._folder(number) for number in sorted(self._numbers() - needed) if number < max(needed, default=0)]
-
-    def _numbers(self) -> set[int]:
-        return {int(name) for name in files.child_names(self.spark, self.path) if name.isdecimal()}
-
-    def _note(self, number: int) -> dict[str, Any] | None:
-        return files.read_note(self.spark, f"{self._folder(number)}/_version.json")
-
-    def _version(self, number: int) -> Version:
-        if (note := self._note(number)) is None:
-            raise MissingVersionError(f"{self._folder(number)} is gone, but the table still builds on it.")
-        return Version(number, self._folder(number), note["whole"], note["details"])
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{number:06d}"
-
-
-class KeyedTable:
-    """A table with one row per key. An upsert writes only the changed rows; reading merges them.
-
-    The row written last wins. With `order`, the last row by those columns wins instead, or the `earliest`,
-    so that changes may arrive in any order and any number of times.
-
-    A `lookup_key` is a column that never changes for a key. Large writes are then kept in buckets of it, so that
-    reading the rows of a few of its values costs the same however long the history is.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        earliest: bool = False,
-        lookup_key: str | None = None,
-    ) -> None:
-        self.spark = spark
-        self.columns = columns
-        self.keys = list(keys)
-        self.lookup_key = lookup_key
-        self._layout = {
-            "columns": dict(columns),
-            "keys": self.keys,
-            "order": list(order),
-            "earliest": earliest,
-            "lookup_key": lookup_key,
-        }
-        self._stored_columns = {**columns, "_version": "bigint", "_removed": "boolean"}
-        self._order = order
-        self._keep = keep_earliest if earliest else keep_latest
-        self._versions = Versions(spark, path)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """A table that some job has written, with the columns and keys that it recorded."""
-        live = Versions(spark, path).live
-        if not live:
-            raise FileNotFoundError(f"No table is stored in {path}.")
-        return cls(spark, path, **live[-1].details["layout"])
-
-    @property
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._versions.live)
-
-    @property
-    def details(self) -> dict[str, Any]:
-        """What the last writer recorded together with its rows."""
-        return self._versions.live[-1].details["recorded"] if self.exists else {}
-
-    def read(self, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
-        """The current rows, or only some of them, which spares merging the others.
-
-        `matching` has distinct values of some of the keys or of the lookup key, and any other columns of it are
-        added to their rows. `where` is a condition on the keys alone; it reaches the scan and so skips files.
-        """
-        merged = self._merge(self._versions.live, matching, where).where("_removed IS NOT TRUE")
-        return merged.select(*self.columns, *(name for name in merged.columns if name not in self._stored_columns))
-
-    def replace(self, rows: DataFrame, **details: Any) -> None:
-        """Make the rows the whole table. They may be computed from the table itself."""
-        self._write(rows.selectExpr(*self.columns, "false AS _removed"), details, whole=True)
-        self._compact(details)
-
-    def upsert(self, rows: DataFrame, remove_where: str = "false", **details: Any) -> DataFrame:
-        """Insert or replace rows, one per key, and return them as stored.
-
-        A row that meets `remove_where` instead takes its key out of the table, in the same step.
-        """
-        if self._order and remove_where != "false":
-            raise ValueError("Rows cannot be removed from a table that is merged by order.")
-        version = self._write(rows.selectExpr(*self.columns, f"{remove_where} AS _removed"), details)
-        self._compact(details)
-        return self._scan([version]).where("NOT _removed").select(*self.columns)
-
-    def _write(
-        self, rows: DataFrame, recorded: dict[str, Any], whole: bool = False, replacing: int = 0, buckets: int = 1
-    ) -> Version:
-        details = {"layout": self._layout, "recorded": recorded, "buckets": buckets}
-        with self._versions.add(whole, details, replacing) as version:
-            stored = rows.selectExpr(*self.columns, f"{version.number}L AS _version", "_removed")
-            if buckets > 1:
-                # A sort, unlike a shuffle by bucket, shares a hot key's bucket among tasks.
-                stored = stored.withColumn("_bucket", self._bucket(buckets)).orderBy("_bucket", *self.keys)
-            stored.write.parquet(version.folder, "overwrite", ["_bucket"] if buckets > 1 else None)
-            details["rows"] = self.spark.read.schema("_version bigint").parquet(version.folder).count()
-        return version
-
-    def _compact(self, recorded: dict[str, Any]) -> None:
-        """Store the newest writes as one if there are too many, or a large one in buckets.
-
-        An older write joins in only if it is no larger than the newer ones together. A row is thus rewritten a
-        logarithmic number of times, and small changes leave a long history where it is.
-        """
-        sizes = [version.details["rows"] for version in self._versions.live]
-        crowded = len(sizes) > MAX_CHANGE_SETS
-        if not crowded and not (self.lookup_key and sizes[-1] > ROWS_PER_BUCKET):
-            return
-        taken = MAX_CHANGE_SETS // 2 + 1 if crowded else 1
-        while taken < len(sizes) and sizes[-taken - 1] <= sum(sizes[-taken:]):
-            taken += 1
-        merged, whole = self._merge(self._versions.live[-taken:]), taken == len(sizes)
-        buckets = -(-sum(sizes[-taken:]) // ROWS_PER_BUCKET) if self.lookup_key else 1
-        self._write(merged.where("_removed IS NOT TRUE") if whole else merged, recorded, whole, taken, buckets)
-
-    def _merge(self, versions: list[Version], matching: DataFrame | None = None, where: str = "true") -> DataFrame:
-        """Each key's winning row, removals included. Rows of a whole version that nothing contests are not grouped."""
-        base = self._matched(self._scan([each for each in versions if each.whole], matching).where(where), matching)
-        change_sets = [version for version in versions if not version.whole]
-        if not change_sets:
-            return base
-        contested = self._matched(self._scan(change_sets, matching).where(where), matching)
-        changed_keys = contested.select(*self.keys)
-        if self._order:
-            contested = contested.unionByName(base.join(changed_keys, self.keys, "left_semi"))
-        winners = self._keep(contested, self.keys, self._order or ["_version"])
-        return base.join(changed_keys, self.keys, "left_anti").unionByName(winners)
-
-    def _scan(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
-        """The versions' rows; of those in buckets, only the buckets that can hold a match."""
-        if not versions:
-            return empty_table(self.spark, self._stored_columns)
-        read = self.spark.read.schema(ddl(self._stored_columns)).parquet
-        flat = [version.folder for version in versions if version.details["buckets"] <= 1]
-        scans = [read(*flat)] if flat else []
-        for version in (version for version in versions if version.folder not in flat):
-            rows = read(version.folder)
-            if matching is not None and self.lookup_key in matching.columns and version.details["rows"]:
-                touched = matching.select(self._bucket(version.details["buckets"])).distinct().collect()
-                rows = rows.where(F.col("_bucket").isin([bucket for (bucket,) in touched]))
-            scans.append(rows.drop("_bucket"))
-        return union_all(scans)
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.hash(self.lookup_key), F.lit(buckets))
-
-    def _matched(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-        if matching is None:
-            return rows
-        shared = [name for name in matching.columns if name in (*self.keys, self.lookup_key)]
-        return lookup_join(rows, matching, shared, "inner")
-
-
-class SlicedTables:
-    """Tables that are replaced together, either whole or in a slice such as one stadium's season.
-
-    A slice is a mapping from columns to values. Replacing it writes only the slice's rows, and
-    readers leave that slice out of what earlier writes hold.
-    """
+def latest_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest finished folder under the path, if there is one."""
+    for name in sorted(filter(str.isdecimal, files.child_names(spark, path)), key=int, reverse=True):
+        if (note := files.read_note(spark, f"{path}/{name}/_version.json")) is not None:
+            return Version(int(name), f"{path}/{name}", note["details"])
+    return None
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str) -> None:
-        self.spark = spark
-        self._partition_by = partition_by
-        self._versions = Versions(spark, path)
 
-    @contextmanager
-    def replacing(self, part: dict[str, Any]) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
-        """A function that writes a named table's rows for the slice and returns them as stored."""
-        schemas: dict[str, str] = {}
-        with self._versions.add(not part, {"slice": part, "schemas": schemas}) as version:
+@contextmanager
+def new_version(spark: SparkSession, path: str, details: dict[str, Any]) -> Iterator[str]:
+    """The next folder, which comes into force when the block ends without an error."""
+    latest = latest_version(spark, path)
+    folder = f"{path}/{latest.number + 1 if latest else 1:06d}"
+    yield folder
+    files.write_note(spark, f"{folder}/_version.json", {"details": details})
 
-            def write(name: str, rows: DataFrame) -> DataFrame:
-                rows.write.parquet(f"{version.folder}/{name}", "overwrite", self._partition_by)
-                schemas[name] = ddl(dict(rows.dtypes))
-                return self._scan(version, name)
 
-            yield write
+def publish_table(rows: DataFrame, path: str) -> None:
+    """Store the rows as the next version. They may be computed from the one before."""
+    with new_version(rows.sparkSession, path, {}) as folder:
+        rows.write.parquet(folder, "overwrite")
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a named table."""
-        if not self._versions.live:
-            raise FileNotFoundError(f"No tables are stored in {self._versions.path}.")
-        table = self._scan(self._versions.live[0], name)
-        for version in self._versions.live[1:]:
-            tests = [F.col(key).eqNullSafe(value) for key, value in version.details["slice"].items()]
-            table = table.where(~reduce(and_, tests)).unionByName(self._scan(version, name))
-        return table
 
-    def _scan(self, version: Version, name: str) -> DataFrame:
-        schema = StructType.fromDDL(version.details["schemas"][name])
-        rows = self.spark.read.schema(schema).parquet(f"{version.folder}/{name}")
-        # A folder name cannot tell empty text from null; the partition column is never null.
-        return rows.fillna("", [self._partition_by]).select(*schema.names)
+def published_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """The rows last published; none before the first time."""
+    latest = latest_version(spark, path)
+    return spark.read.schema(ddl(columns)).parquet(latest.folder) if latest else empty_table(spark, columns)

@@ -113,12 +113,14 @@ def backfill_events(
     return merged.select(*EVENT_MASTER, "found_on", "sightings")
 
 
-def count_outside(snapshots: DataFrame, first_season: int, end_date: date) -> int:
-    """How many different events are announced for a start outside the days of a backfill."""
+def announced_outside(snapshots: DataFrame, first_season: int, end_date: date) -> DataFrame:
+    """The ids of the events that are announced for a start outside the days of a backfill."""
     first, last = _day_bounds(first_season, end_date)
     days = f"CAST({first} AS timestamp_ntz) AND CAST(date_add({last}, 1) AS timestamp_ntz)"
-    outside = parse_starts(snapshot_entries(snapshots)).where(f"commence_time NOT BETWEEN {days}")
-    return outside.selectExpr("count(DISTINCT event_id)").first()[0]
+    # Spark prunes a list's fields through an explode only if one field is used, so these two are picked ahead of it.
+    starts = snapshots.selectExpr("inline(arrays_zip(event_list.id, event_list.commence_time)) AS (id, commence_time)")
+    outside = parse_starts(starts).where(f"commence_time NOT BETWEEN {days}")
+    return outside.where("id IS NOT NULL").selectExpr("id AS event_id").distinct()
 
 
 def day_coverage(

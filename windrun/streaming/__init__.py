@@ -5,4 +5,7 @@ batches, and returns the table. No row is dropped for being late, so there are n
 must be remembered for good is kept in stored tables; Spark's state store holds only aggregates
 whose number does not grow with the feeds. Every batch can be applied twice without harm, so a
 stopped run is simply started again.
+
+The tables are partitioned by `period`, and a batch rewrites those periods that it touches. Choose
+`day` for a large feed.
 """

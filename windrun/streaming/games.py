@@ -1,7 +1,5 @@
 """Streams of events, weather, box scores and games."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from windrun.operators.columns import ensure_columns, union_all
@@ -11,9 +9,10 @@ from windrun.parallel import run_concurrently
 from windrun.plans.picks import saved_forests, score_slate
 from windrun.reports.weather import by_wind, drop_pushes
 from windrun.sources.output import JobOutput
+from windrun.sources.partitioned import PERIOD, PartitionedTable, by_id_range, by_period
 from windrun.sources.schemas import EVENT_MASTER, WEATHER_COLUMNS, all_of
 from windrun.sources.tables import describe_tables, read_or_empty, read_table
-from windrun.sources.versions import KeyedTable
+from windrun.sources.versions import publish_table, published_table
 from windrun.stages import boxscores, events, games, schedule, weather
 from windrun.streaming.deliveries import catch_up, for_each_batch, table_stream
 from windrun.workspace import cached, materialize
@@ -37,7 +36,9 @@ _BOX_TOTALS = {
 }
 
 
-def stream_event_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_event_master(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: str = PERIOD
+) -> DataFrame:
     """Add events to the master list as their snapshots arrive.
 
     `live_events` starts as the stored master, whose rows never change. Any other event is kept as its
@@ -45,18 +46,20 @@ def stream_event_master(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output = JobOutput(spark, output_dir, "stream_event_master")
     columns, key, order = {**EVENT_MASTER, **_FIRST_SEEN}, ["event_id"], list(_FIRST_SEEN)
-    master = KeyedTable(spark, output.path("live_events"), columns, key, order, earliest=True)
+    master = PartitionedTable(spark, output.path("live_events"), columns, key, by_period("first_seen", period))
     if not master.exists:
         master.replace(ensure_columns(read_or_empty(spark, data_dir, "event_master"), columns))
 
     snapshots = table_stream(output, data_dir, "event_snapshots")
     dated = snapshots.withColumnRenamed("snapshot_ts", "first_seen")
     entries = events.snapshot_entries(dated, "first_seen", "response_id").where("event_id IS NOT NULL")
-    for_each_batch(entries, output, lambda batch: master.upsert(keep_earliest(batch, key, order)))
+    for_each_batch(entries, output, lambda batch: master.merge(keep_earliest(batch, key, order), order, earliest=True))
     return master.read().select(*EVENT_MASTER, "first_seen")
 
 
-def stream_game_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_game_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: str = PERIOD
+) -> DataFrame:
     """Keep each listing's weighted weather up to date as responses and revisions arrive.
 
     A batch rewrites only the listings whose hours it touches, in `live_game_weather`. The state is three
@@ -64,34 +67,38 @@ def stream_game_weather(spark: SparkSession, data_dir: str, output_dir: str | No
     that joins the schedule later gets its whole weather from the next run.
     """
     output = JobOutput(spark, output_dir, "stream_game_weather")
-    table = KeyedTable(spark, output.path("live_game_weather"), GAME_WEATHER, ["listing_id"])
-    slots = KeyedTable(spark, output.path("slot_weather"), _SLOT_WEATHER, weather.SLOT, lookup_key="start_hour")
+    by_start, columns = by_period("start_hour", period), {**GAME_WEATHER, "start_hour": "timestamp_ntz"}
+    table = PartitionedTable(spark, output.path("live_game_weather"), columns, ["listing_id"], by_start)
+    slots = PartitionedTable(spark, output.path("slot_weather"), _SLOT_WEATHER, weather.SLOT, by_start)
     starts = schedule.listed_starts(read_table(spark, data_dir, "schedule_games"))
     listings = materialize(weather.with_start_hour(starts, "game_date").drop("game_date"), "listings")
     listed = describe_tables(spark, data_dir, ["schedule_games"])
     if slots.exists and table.details.get("listed") != listed:
         unweathered = listings.join(table.read(), "listing_id", "left_anti")
-        known = slots.read(unweathered.select(*weather.SLOT).distinct())
-        table.upsert(lookup_join(unweathered, known, weather.SLOT, "inner"), listed=listed)
+        table.upsert(lookup_join(unweathered, slots.read_beside(unweathered), weather.SLOT, "inner"), listed=listed)
 
-    def apply(changed_slots: DataFrame) -> None:
-        table.upsert(lookup_join(listings, slots.upsert(changed_slots), weather.SLOT, "inner"), listed=listed)
+    def apply(batch: DataFrame) -> None:
+        changed_slots = materialize(batch, "changed-slots")
+        run_concurrently(
+            spark,
+            lambda: slots.upsert(changed_slots),
+            lambda: table.upsert(lookup_join(listings, changed_slots, weather.SLOT, "inner"), listed=listed),
+        )
 
     means = weather.slot_weather(weather.hourly_entries(table_stream(output, data_dir, "weather_hourly")))
     for_each_batch(means, output, apply, "update", max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES))
-    return table.read()
+    return table.read().select(*GAME_WEATHER)
 
 
 def stream_wind_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish `stats_by_wind` per season anew, as `live_wind_report`, with each batch of games."""
     output = JobOutput(spark, output_dir, "stream_wind_report")
-    keys = ["segment", "season", "wind_category"]
-    table = KeyedTable(spark, output.path("live_wind_report"), WIND_REPORT, keys)
+    path = output.path("live_wind_report")
     sheet = table_stream(output, data_dir, "game_sheet")
     finished = drop_pushes(games.usable_games(sheet, read_table(spark, data_dir, "stadiums")))
     report = by_wind(finished.selectExpr("*", "year(commence_time) AS season"), "season")
-    for_each_batch(report, output, table.replace, "complete", MIN_STATE_STORES)
-    return table.read()
+    for_each_batch(report, output, lambda batch: publish_table(batch, path), "complete", MIN_STATE_STORES)
+    return published_table(spark, path, WIND_REPORT)
 
 
 def stream_final_boxscores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,24 +108,26 @@ def stream_final_boxscores(spark: SparkSession, data_dir: str, output_dir: str |
     is `live_final_games`; unusable bodies go to `live_boxscores_quarantine`.
     """
     output = JobOutput(spark, output_dir, "stream_final_boxscores")
-    by_game = partial(KeyedTable, spark, lookup_key="game_pk")
-    paired = by_game(output.path("live_final_games"), _FINISHED | _BOX_TOTALS, ["listing_id"])
-    scores = by_game(output.path("live_boxscores"), _BOX_TOTALS, ["game_pk"], ["response_id"])
-    quarantine = KeyedTable(spark, output.path("live_boxscores_quarantine"), boxscores.QUARANTINE, ["response_id"])
+    by_game, by_response = by_id_range("game_pk"), by_id_range("response_id")
+    paired = PartitionedTable(spark, output.path("live_final_games"), _FINISHED | _BOX_TOTALS, ["listing_id"], by_game)
+    scores = PartitionedTable(spark, output.path("live_boxscores"), _BOX_TOTALS, ["game_pk"], by_game)
+    quarantine = PartitionedTable(
+        spark, output.path("live_boxscores_quarantine"), boxscores.QUARANTINE, ["response_id"], by_response
+    )
 
     def apply(batch: DataFrame) -> None:
         with cached(batch):
             responses = batch.where("listing_id IS NULL").drop("listing_id", "stadium_id")
             run_concurrently(
                 spark,
-                lambda: scores.upsert(boxscores.latest_usable(responses)),
+                lambda: scores.merge(boxscores.latest_usable(responses), ["response_id"]),
                 lambda: quarantine.upsert(boxscores.unusable(responses)),
             )
             touched = batch.select("game_pk").distinct()
-            waiting = paired.read(matching=touched).select(*_FINISHED)
+            waiting = lookup_join(paired.read_beside(touched).select(*_FINISHED), touched, ["game_pk"], "left_semi")
             arrived = batch.where("listing_id IS NOT NULL").select(*_FINISHED)
             affected = union_all([waiting, arrived]).distinct()
-            paired.upsert(lookup_join(affected, scores.read(matching=touched), ["game_pk"]))
+            paired.upsert(lookup_join(affected, scores.read_beside(touched), ["game_pk"]))
 
     listings = schedule.flat_listings(table_stream(output, data_dir, "schedule_games"))
     finished = listings.where("status_code = 'F'").select(*_FINISHED)

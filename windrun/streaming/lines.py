@@ -1,6 +1,6 @@
 """Streams of odds snapshots."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from windrun.functions.times import time_literal
 from windrun.operators.bounded import is_small
 from windrun.operators.dedupe import keep_latest
+from windrun.operators.joins import lookup_join
 from windrun.plans.inputs import stored_events
 from windrun.reports import markets
 from windrun.reports.markets import SNAPSHOT
 from windrun.sources.output import JobOutput
+from windrun.sources.partitioned import PERIOD, PartitionedTable, by_period
 from windrun.sources.schemas import ODDS_COLUMNS, all_of
-from windrun.sources.versions import KeyedTable
 from windrun.stages.odds import closing_odds
 from windrun.streaming.deliveries import for_each_batch, table_stream
+from windrun.workspace import materialize
 
 LOOKBACK = timedelta(days=1)
 
@@ -35,38 +37,41 @@ LINE_ALERTS = {
 }
 
 
-def stream_closing_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_closing_odds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: str = PERIOD
+) -> DataFrame:
     """Keep each stored event's last quote before its start up to date, in `live_closing_odds`.
 
-    A batch writes only its own winners. The later snapshot prevails, with or without a quote, in whatever
-    order the two arrived.
+    A batch rewrites only the periods of its own winners and of those they displace. The later snapshot prevails,
+    with or without a quote, in whatever order the two arrived.
     """
     output = JobOutput(spark, output_dir, "stream_closing_odds")
-    newest = ["snapshot_ts", "response_id"]
-    table = KeyedTable(spark, output.path("live_closing_odds"), CLOSING_ODDS, ["event_id"], newest)
+    newest, by_time = ["snapshot_ts", "response_id"], by_period("snapshot_ts", period)
+    table = PartitionedTable(spark, output.path("live_closing_odds"), CLOSING_ODDS, ["event_id"], by_time)
     events = stored_events(spark, data_dir)
     odds = table_stream(output, data_dir, "odds_snapshots")
-    for_each_batch(odds, output, lambda batch: table.upsert(closing_odds(events, batch)))
+    for_each_batch(odds, output, lambda batch: table.merge(closing_odds(events, batch), newest))
     return table.read()
 
 
-def stream_line_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_line_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: str = PERIOD
+) -> DataFrame:
     """Keep each event's open, close, low, high and mean line per hour, in `live_line_windows`.
 
     The lines are stored too. A batch has only the windows that it touches summed up again from them, which
     takes in late snapshots and counts a repeated one once.
     """
     output = JobOutput(spark, output_dir, "stream_line_windows")
-    line_key = ["window_start", "event_id", "response_id"]
-    lines = KeyedTable(spark, output.path("window_lines"), _LINES | _WINDOW, line_key, lookup_key="window_start")
-    windows = KeyedTable(spark, output.path("live_line_windows"), LINE_WINDOWS, list(_WINDOW))
+    line_key, by_time = [*_WINDOW, "response_id"], by_period("window_start", period)
+    lines = PartitionedTable(spark, output.path("window_lines"), _LINES | _WINDOW, line_key, by_time)
+    windows = PartitionedTable(spark, output.path("live_line_windows"), LINE_WINDOWS, list(_WINDOW), by_time)
 
     def apply(batch: DataFrame) -> None:
-        arrived = lines.upsert(batch.where("total_line IS NOT NULL").distinct())
-        (earliest,) = arrived.selectExpr("min(window_start)").first()
-        if earliest is not None:
-            touched = lines.read(arrived.select(*_WINDOW).distinct(), f"window_start >= {time_literal(earliest)}")
-            windows.upsert(markets.hourly_windows(touched))
+        arrived = materialize(batch.where("total_line IS NOT NULL").distinct(), "arrived-lines")
+        lines.upsert(arrived)
+        touched = arrived.select(*_WINDOW).distinct()
+        windows.upsert(markets.hourly_windows(lookup_join(lines.read_beside(arrived), touched, _WINDOW, "left_semi")))
 
     stream = markets.snapshot_lines(table_stream(output, data_dir, "odds_snapshots"))
     for_each_batch(markets.with_window_start(stream), output, apply)
@@ -74,7 +79,12 @@ def stream_line_windows(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_line_moves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, runs: float = markets.ALERT_RUNS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    runs: float = markets.ALERT_RUNS,
+    period: str = PERIOD,
 ) -> DataFrame:
     """Keep an alert in `live_line_alerts` for each jump of a line by `runs` or more.
 
@@ -82,37 +92,46 @@ def stream_line_moves(
     again from its earliest new snapshot on, and those that no longer hold are withdrawn.
     """
     output = JobOutput(spark, output_dir, "stream_line_moves")
-    lines = KeyedTable(spark, output.path("snapshot_lines"), _LINES, SNAPSHOT, ["response_id"], lookup_key="event_id")
-    alerts = KeyedTable(spark, output.path("live_line_alerts"), LINE_ALERTS, SNAPSHOT, lookup_key="event_id")
+    by_time = by_period("snapshot_ts", period)
+    lines = PartitionedTable(spark, output.path("snapshot_lines"), _LINES, SNAPSHOT, by_time)
+    alerts = PartitionedTable(spark, output.path("live_line_alerts"), LINE_ALERTS, SNAPSHOT, by_time)
 
     def apply(batch: DataFrame) -> None:
-        arrived = lines.upsert(keep_latest(batch, SNAPSHOT, ["response_id"]))
+        arrived = materialize(keep_latest(batch, SNAPSHOT, ["response_id"]), "arrived-lines")
+        (earliest,) = arrived.selectExpr("min(snapshot_ts)").first()
+        if earliest is None:
+            return
+        lines.merge(arrived, ["response_id"])
         touched = arrived.groupBy("event_id").agg(F.expr("min(snapshot_ts) AS since"))
         # Of the lines before `since` only the last matters, as the first new one's predecessor.
-        placed = _history(lines, touched).selectExpr("*", "IF(snapshot_ts >= since, snapshot_ts, NULL) AS place")
+        place = "IF(snapshot_ts >= since, snapshot_ts, NULL) AS place"
+        placed = _history(lines, touched, earliest).selectExpr("*", place)
         due = markets.line_jumps(keep_latest(placed, ["event_id", "place"], ["snapshot_ts"]), runs)
 
         alert = "struct(previous_ts, previous_line, total_line)"
-        raised = alerts.read(touched).where("snapshot_ts >= since").selectExpr(*SNAPSHOT, f"{alert} AS raised")
-        corrections = due.join(raised, SNAPSHOT, "full").where(f"NOT {alert} <=> raised")
-        alerts.upsert(corrections, remove_where="total_line IS NULL")
+        standing = lookup_join(alerts.read_since(time_literal(earliest)), touched, ["event_id"], "inner")
+        raised = standing.where("snapshot_ts >= since").selectExpr(*SNAPSHOT, f"{alert} AS raised")
+        corrections = materialize(due.join(raised, SNAPSHOT, "full").where(f"NOT {alert} <=> raised"), "corrections")
+        alerts.upsert(corrections.where("total_line IS NOT NULL"), removed=corrections.where("total_line IS NULL"))
 
     stream = markets.snapshot_lines(table_stream(output, data_dir, "odds_snapshots"))
     for_each_batch(stream, output, apply)
     return alerts.read()
 
 
-def _history(lines: KeyedTable, touched: DataFrame) -> DataFrame:
+def _history(lines: PartitionedTable, touched: DataFrame, earliest: datetime) -> DataFrame:
     """The touched events' lines, back to at least one before `since` where there is one.
 
-    A heavily polled event has that line within the lookback, so its long history is not merged again.
+    A heavily polled event has that line within the lookback, so its long history is not shuffled again.
     """
-    has_line = "total_line IS NOT NULL"
-    earliest = None if is_small(lines.read()) else touched.selectExpr("min(since)").first()[0]
-    if earliest is None:
-        return lines.read(touched).where(has_line)
-    horizon = time_literal(earliest - LOOKBACK)
-    recent = lines.read(touched, f"snapshot_ts >= {horizon}").where(has_line)
+
+    def own(stored: DataFrame, events: DataFrame) -> DataFrame:
+        return lookup_join(stored.where("total_line IS NOT NULL"), events, ["event_id"], "inner")
+
+    everything, horizon = lines.read(), time_literal(earliest - LOOKBACK)
+    if is_small(everything):
+        return own(everything, touched)
+    recent = own(lines.read_since(horizon), touched)
     preceded = recent.where("snapshot_ts < since").select("event_id").distinct()
-    older = lines.read(touched.join(preceded, "event_id", "left_anti"), f"snapshot_ts < {horizon}")
-    return recent.unionByName(older.where(has_line))
+    older = everything.where(f"snapshot_ts < {horizon}")
+    return recent.unionByName(own(older, touched.join(preceded, "event_id", "left_anti")))
