@@ -20,6 +20,7 @@ from windrun.plans import (
     markets,
     picks,
     refresh,
+    repairs,
     runs,
     seasons,
     steps,
@@ -31,9 +32,10 @@ from windrun.streaming import games, lines
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (ingest, steps, chain, refresh, listings, weather, seasons, markets, audits, picks, runs, estimates)
+_TABLE_MODULES = (ingest, steps, chain, refresh, repairs, listings)
+_ANALYSIS_MODULES = (weather, seasons, markets, audits, picks, runs, estimates)
 _STREAM_MODULES = (games, lines)
-_MODULES = (*_BATCH_MODULES, *_STREAM_MODULES)
+_MODULES = (*_TABLE_MODULES, *_ANALYSIS_MODULES, *_STREAM_MODULES)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 # A fixed default for these would cut off later data in a scheduled run, so the command line asks for them.
 _ALWAYS_STATED = ("end_date", "seasons", "cap")

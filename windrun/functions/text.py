@@ -1,5 +1,9 @@
 """Cleaning of names."""
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +20,19 @@ def shorten(text: str, width: int) -> Column:
     """The text in at most `width` characters, ending in three dots when it had to be cut."""
     cut = f"concat(left({text}, {width - len(ELLIPSIS)}), '{ELLIPSIS}')"
     return F.expr(f"IF(length({text}) > {width}, {cut}, {text})")
+
+
+def fold_name(name: str) -> Column:
+    """`normalize_name` without spaces and accents."""
+    return F.translate(F.replace(normalize_name(name), F.lit(" ")), *_accented_and_bare())
+
+
+@cache
+def _accented_and_bare() -> tuple[str, str]:
+    """Every character that decomposes into one other and combining marks, and that other. Spark cannot decompose."""
+    bare = {}
+    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+        parts = [part for part in unicodedata.normalize("NFD", character) if unicodedata.category(part)[0] != "M"]
+        if len(parts) == 1 and parts != [character]:
+            bare[character] = parts[0]
+    return "".join(bare), "".join(bare.values())

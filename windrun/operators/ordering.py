@@ -101,6 +101,15 @@ def cumulative_counts(table: DataFrame, keys: list[str], step: str) -> DataFrame
     return table.groupBy(*keys, step).count().withColumns(totals)
 
 
+def sum_between(value: str, ordered: WindowSpec, low: int, high: int) -> Column:
+    """The sum over a range frame, 0 if it is empty. Spark would add up a sliding frame anew for every row."""
+
+    def up_to(bound: int) -> Column:
+        return F.coalesce(F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, bound)), F.lit(0))
+
+    return up_to(high) - up_to(low - 1)
+
+
 def _accumulate(
     table: DataFrame,
     name: str,
