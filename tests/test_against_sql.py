@@ -23,6 +23,8 @@ from windrun.plans import (
     picks_sql,
     refresh,
     refresh_sql,
+    repairs,
+    repairs_sql,
     runs,
     runs_sql,
     seasons,
@@ -33,7 +35,6 @@ from windrun.plans import (
     weather_sql,
 )
 from windrun.session import changed_settings
-from windrun.sources import versions
 from windrun.streaming import games, games_sql, lines, lines_sql
 
 STATEMENTS = {
@@ -59,6 +60,9 @@ STATEMENTS = {
     chain.feeds_to_game_sheet: chain_sql.GAME_SHEET,
     chain.stage_audit: chain_sql.STAGE_COUNTS,
     refresh.game_table_refresh: refresh_sql.REFRESHED_GAMES,
+    repairs.game_sheet_repair: repairs_sql.REPAIRED_SHEET,
+    repairs.extras_recovery: repairs_sql.EXTRAS_PROPOSALS,
+    repairs.stadium_bearing_audit: repairs_sql.ESTIMATED_BEARINGS,
     listings.odds_by_start_time: listings_sql.ODDS_BY_START,
     listings.one_shot_game_table: listings_sql.STRICT_GAMES,
     listings.one_shot_reject_reasons: listings_sql.REJECT_REASONS,
@@ -76,6 +80,7 @@ STATEMENTS = {
     weather.wind_averaging_gap: weather_sql.AVERAGING_GAP,
     weather.weather_condition_hours: weather_sql.CONDITION_HOURS,
     seasons.venue_season_export: seasons_sql.EXPORT_MANIFEST,
+    seasons.season_export_refresh: seasons_sql.REFRESHED_SEASONS,
     seasons.season_full_stats: seasons_sql.FULL_STATS,
     seasons.season_final_games: seasons_sql.FINAL_GAMES,
     seasons.season_summary: seasons_sql.SEASON_SUMMARY,
@@ -97,6 +102,7 @@ STATEMENTS = {
     picks.classifier_features: picks_sql.CLASSIFIER_FEATURES,
     picks.align_upcoming_features: picks_sql.ALIGNED_FEATURES,
     runs.engineered_features: runs_sql.ENGINEERED_FEATURES,
+    runs.pregame_form_features: runs_sql.PREGAME_FORM,
     runs.normalized_game_table: runs_sql.NORMALIZED_GAMES,
     estimates.baseline_pick_metrics: estimates_sql.BASELINE_METRICS,
     estimates.baseline_confusion_matrix: estimates_sql.BASELINE_CONFUSION,
@@ -110,14 +116,14 @@ STATEMENTS = {
 }
 
 # The sample tables are small. The second choice makes the jobs take the paths meant for large ones:
-# joins with many salts instead of broadcasts, no thinning, windows over many blocks and stored tables in buckets.
+# joins with many salts instead of broadcasts, thinning by Bloom filters and windows over many blocks.
 PLANNING = {
     "small": {},
     "large": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
 }
 LIMITS = {
     "small": [],
-    "large": [(joins, "ROWS_PER_SALT", 20), (joins, "MAX_BROADCAST_KEYS", 1), (versions, "ROWS_PER_BUCKET", 500)],
+    "large": [(joins, "ROWS_PER_SALT", 20), (joins, "MAX_BROADCAST_KEYS", 1)],
 }
 
 

@@ -6,9 +6,10 @@ import pytest
 
 from tests.tables import box_body, boxscore, listing, write_tables
 from windrun.models import layout
-from windrun.plans import audits, ingest, inputs, listings, markets, runs, seasons, steps, weather
+from windrun.models.encoding import Encoding
+from windrun.plans import audits, ingest, inputs, listings, markets, repairs, runs, seasons, steps, weather
 from windrun.plans.feeds import Feeds
-from windrun.sources.versions import KeyedTable
+from windrun.sources.tables import read_table
 from windrun.stages import boxscores, events
 
 LAZY_JOBS = [
@@ -21,6 +22,8 @@ LAZY_JOBS = [
     markets.bookmaker_scorecard,
     markets.closing_consensus,
     markets.line_movement,
+    repairs.stadium_bearing_audit,
+    runs.pregame_form_features,
     seasons.season_summary,
     seasons.team_season_totals,
     steps.enrichment_cap,
@@ -124,9 +127,21 @@ def test_training_tasks_have_a_ceiling_of_rows():
     assert all(rows / layout.training_tasks(rows) <= layout.MAX_ROWS_PER_TASK for rows in (0, 10**5, 10**8, 10**11))
 
 
-def test_a_bound_on_an_updated_tables_keys_reaches_every_scan(spark, plan_of, out):
-    table = KeyedTable(spark, out, {"id": "bigint", "value": "int"}, ["id"])
-    table.replace(spark.range(9).selectExpr("id", "1 AS value"))
-    table.upsert(spark.range(3).selectExpr("id", "2 AS value"))
-    scans = [line for line in plan_of(table.read(spark.range(5), "id >= 2")).splitlines() if "FileScan" in line]
-    assert scans and all("GreaterThanOrEqual(id,2)" in scan for scan in scans)
+def test_the_second_pass_reads_its_table_in_one_plain_scan(spark, small_dir, plan_of):
+    plan = plan_of(steps.backfill_missing_odds(spark, small_dir))
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Union|Join|Filter ", plan)
+
+
+def test_events_outside_the_window_are_found_from_two_fields_of_the_lists(spark, small_dir, plan_of):
+    outside = events.announced_outside(read_table(spark, small_dir, "event_snapshots"), 2022, events.END_DATE)
+    (scan,) = scans_of(plan_of(outside), "event_snapshots")
+    assert re.findall(r"(\w+):", scan.split("ReadSchema: ")[1]) == ["event_list", "id", "commence_time"]
+
+
+def test_the_plans_of_an_encoding_do_not_grow_with_its_levels(spark, plan_of, configure):
+    configure({"spark.sql.debug.maxToStringFields": "100000"})
+    rows = spark.range(3).selectExpr("1D AS value", "string(id * 1500) AS book")
+    few, many = (Encoding({"value": 0.0}, {"book": list(map(str, range(levels)))}) for levels in (2, 2000))
+    for step in (Encoding.apply, Encoding.vectorize):
+        assert len(plan_of(step(many, rows))) < len(plan_of(step(few, rows))) + 100
+    assert [row.indicators for row in many.apply(rows).collect()] == [["book_0"], ["book_1500"], []]

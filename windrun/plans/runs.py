@@ -7,19 +7,23 @@ from dataclasses import asdict
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrun.models import metrics
 from windrun.models.boosting import BOOSTING, Boosting, RunsModel, train_runs_model
 from windrun.models.encoding import Encoding, fit_standardized
 from windrun.models.features import RUNS_CATEGORIES, RUNS_NUMERIC, RUNS_TEST_SHARE, runs_features
+from windrun.models.form import PARK_DAYS, RECENT_GAMES, with_pregame_form
+from windrun.models.network import RunsNetwork, train_network
 from windrun.operators.columns import union_all
 from windrun.operators.splits import random_split
-from windrun.parallel import map_concurrently
+from windrun.parallel import map_concurrently, run_concurrently
 from windrun.plans.inputs import sheet_games
 from windrun.sources import files
 from windrun.sources.output import JobOutput
 from windrun.sources.schemas import ODDS_COLUMNS, SETTLEMENT_COLUMNS
-from windrun.workspace import cached
+from windrun.sources.tables import read_tables
+from windrun.workspace import cached, materialize
 
 BET_COLUMNS = (*ODDS_COLUMNS, *SETTLEMENT_COLUMNS)
 NORMALIZED_NUMERIC = (
@@ -46,6 +50,21 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pregame_form_features(
+    spark: SparkSession, data_dir: str, *, recent_games: int = RECENT_GAMES, park_days: int = PARK_DAYS
+) -> DataFrame:
+    """Give past and upcoming games the same features of form, from what was known before their day.
+
+    One row per game of the sheet and of the slate: each team's scoring, Over rate and rest over its `recent_games`,
+    and the stadium's scoring over the last `park_days`. No result of a game's own day leaks in.
+    """
+    sheet, slate = read_tables(spark, data_dir, "game_sheet", "upcoming_games")
+    fixture = ("commence_time", "home_team", "away_team", "stadium_id")
+    past = sheet.selectExpr("'sheet' AS origin", "event_id AS row_id", *fixture)
+    upcoming = slate.selectExpr("'slate' AS origin", "string(slate_row) AS row_id", *fixture)
+    return with_pregame_form(past.unionByName(upcoming), sheet, recent_games, park_days).drop(*fixture)
+
+
 def regression_feature_split(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +95,7 @@ def normalized_game_table(spark: SparkSession, data_dir: str, output_dir: str |
     games = runs_features(sheet_games(spark, data_dir)).fillna({"sportbook": "nan"})
     encoding = fit_standardized(games, NORMALIZED_NUMERIC, sorted([*RUNS_CATEGORIES, "sportbook"]))
     shared = ("event_id", *NORMALIZED_NUMERIC, "outcome")
-    table = encoding.apply(games).select(*shared, *encoding.indicator_columns())
+    table = encoding.scale(games).select(*shared, *encoding.indicator_columns())
     written = output.write(output.measure(table, rows="count(*)"), "normalized_games")
     output.report(features=len(encoding.feature_names), encoding=asdict(encoding))
     return written.select(*shared, encoding.stored_indicators())
@@ -99,32 +118,52 @@ def runs_regressor_evaluate(
     `split_dir` is the output of `regression_feature_split`; without it the split is written first.
     """
     output = JobOutput(spark, model_dir, "runs_regressor_evaluate")
-    if split_dir is None:
-        split_dir = output.folder
-        split = JobOutput(spark, split_dir, "regression_feature_split")
-        _write_split(*_fitted_split(spark, data_dir, test_share), split)
-    train, test = (_read_split(spark, split_dir, part) for part in ("train", "test"))
-    encoding = Encoding(**files.read_note(spark, f"{split_dir}/{ENCODING_NOTE}"))
+    train, test, encoding = _stored_split(output, data_dir, split_dir, test_share)
     model = train_runs_model(train, encoding, Boosting(max_depth, min_leaf, step))
     model.save(spark, output.folder)
 
-    judged = metrics.forecast_metrics(
-        metrics.picks_against_line(model.predict(test)),
-        baseline_mse=f"avg(pow(total_runs - {model.train_mean!r}D, 2))",
-    ).selectExpr(
-        f"games + {train.count()} AS games",
-        "games AS test_games",
-        "mse",
-        "mae",
-        "baseline_mse",
-        "* EXCEPT (games, mse, mae, baseline_mse, mean_p_over)",
-    )
+    judged = _judged(model, model.predict(test), train.count())
     measured = output.measure(judged, test_games_without_line="sum(test_games - lined_games)")
     written = output.write(measured, "runs_metrics")
     output.report(trees_grown=len(model.curve))
     return written
 
 
+def runs_network_train(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    *,
+    split_dir: str | None = None,
+    test_share: float = RUNS_TEST_SHARE,
+) -> DataFrame:
+    """Train, judge and save a 64-32-16-1 network for total runs, and list its weights for any tool to apply.
+
+    One row per layer and input. Fill a numeric feature with `input_median`, subtract `input_mean` and divide by
+    `input_divisor`; all layers but the last end in a ReLU. Each row repeats the network's errors. The run report holds
+    the learning curve and the measures of `runs_regressor_evaluate`, whose `split_dir` this job takes too.
+    """
+    output = JobOutput(spark, model_dir, "runs_network_train")
+    train, test, encoding = _stored_split(output, data_dir, split_dir, test_share)
+    network = train_network(train, encoding)
+    forecasts = materialize(network.predict(test).select("total_runs", "total_line", "predicted_runs"), "forecasts")
+    every_game = union_all([network.predict(train), forecasts])
+    measures, (all_mse,), _ = run_concurrently(
+        spark,
+        _judged(network, forecasts, train.count()).first,
+        every_game.selectExpr("avg(pow(predicted_runs - total_runs, 2))").first,
+        lambda: network.save(spark, output.folder),
+    )
+    output.report(
+        rounds=[dict(zip(("train_mse", "validation_mse"), errors)) for errors in network.curve],
+        test_games_without_line=measures.test_games - measures.lined_games,
+        **measures.asDict(),
+    )
+    errors = {"all_mse": all_mse, "test_mse": measures.mse, "baseline_mse": measures.baseline_mse}
+    figures = {name: F.lit(error).cast("double") for name, error in errors.items()}
+    return network.weights_table(spark).withColumns({"games": F.lit(measures.games).cast("bigint"), **figures})
+
+
 def runs_regressor_predictions(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, *, test_share: float = RUNS_TEST_SHARE
 ) -> DataFrame:
@@ -189,13 +228,40 @@ def _write_split(games: DataFrame, encoding: Encoding, output: JobOutput) -> Dat
         written = output.write(output.measure(table, **{f"{part}_rows": "count(*)"}), part)
         return written.selectExpr("*", f"'{part}' AS split")
 
-    with cached(encoding.apply(games).select(*needed)) as encoded:
+    with cached(encoding.scale(games).select(*needed)) as encoded:
         parts = map_concurrently(output.spark, write, ("train", "test"))
     files.write_note(output.spark, output.path(ENCODING_NOTE), asdict(encoding))
     output.report(features=len(encoding.feature_names))
     return union_all(parts.values())
 
 
+def _stored_split(
+    output: JobOutput, data_dir: str, split_dir: str | None, test_share: float
+) -> tuple[DataFrame, DataFrame, Encoding]:
+    """The written train and test tables and their encoding. Without `split_dir` they are written first."""
+    spark = output.spark
+    if split_dir is None:
+        split_dir = output.folder
+        split = JobOutput(spark, split_dir, "regression_feature_split")
+        _write_split(*_fitted_split(spark, data_dir, test_share), split)
+    train, test = (_read_split(spark, split_dir, part) for part in ("train", "test"))
+    return train, test, Encoding(**files.read_note(spark, f"{split_dir}/{ENCODING_NOTE}"))
+
+
+def _judged(model: RunsModel | RunsNetwork, forecasts: DataFrame, train_rows: int) -> DataFrame:
+    return metrics.forecast_metrics(
+        metrics.picks_against_line(forecasts),
+        baseline_mse=f"avg(pow(total_runs - {model.train_mean!r}D, 2))",
+    ).selectExpr(
+        f"games + {train_rows} AS games",
+        "games AS test_games",
+        "mse",
+        "mae",
+        "baseline_mse",
+        "* EXCEPT (games, mse, mae, baseline_mse, mean_p_over)",
+    )
+
+
 def _read_split(spark: SparkSession, split_dir: str, part: str) -> DataFrame:
     """A written table with all but its id, target and odds gathered into `features`."""
     table = spark.read.parquet(f"{split_dir}/{part}")

@@ -31,3 +31,35 @@ SELECT event_id, {each(_STANDARDIZED, _SCALED)}, outcome,
     ['is_indoor_' || is_indoor, 'precip_flag_' || precip_flag, 'sportbook_' || coalesce(sportbook, 'nan'),
         'stadium_id_' || stadium_id] AS indicators
 FROM filled"""
+
+
+def _side_form(side: str) -> str:
+    return f"""{side}_form AS (
+    SELECT origin, row_id, count(scored) AS {side}_games, avg(scored) AS {side}_scored, avg(allowed) AS {side}_allowed,
+        avg((total_runs > total_line)::INT) FILTER (total_runs != total_line) AS {side}_over_rate,
+        min(game_day - commence_time::DATE)::INT AS {side}_rest_days
+    FROM (
+        FROM asked LEFT JOIN appearances ON team = {side}_team AND commence_time::DATE < game_day
+        QUALIFY row_number() OVER (
+            PARTITION BY origin, row_id ORDER BY commence_time DESC, game_pk DESC, at_home DESC) <= 10)
+    GROUP BY origin, row_id)"""
+
+
+PREGAME_FORM = f"""
+WITH {SHEET},
+history AS (FROM sheet QUALIFY row_number() OVER (PARTITION BY game_pk, commence_time ORDER BY event_id) = 1),
+appearances AS (
+    SELECT commence_time, game_pk, total_runs, total_line, unnest([true, false]) AS at_home,
+        unnest([home_team, away_team]) AS team, unnest([home_score, away_score]) AS scored,
+        unnest([away_score, home_score]) AS allowed
+    FROM history),
+asked (origin, row_id, game_day, home_team, away_team, park) AS (
+    SELECT 'sheet', event_id, commence_time::DATE, home_team, away_team, stadium_id FROM game_sheet
+    UNION ALL
+    SELECT 'slate', slate_row::VARCHAR, commence_time::DATE, home_team, away_team, stadium_id FROM upcoming_games),
+{_side_form("home")}, {_side_form("away")},
+park_form AS (
+    SELECT origin, row_id, count(total_runs) AS park_games, avg(total_runs) AS park_runs
+    FROM asked LEFT JOIN history ON stadium_id = park AND commence_time::DATE BETWEEN game_day - 365 AND game_day - 1
+    GROUP BY origin, row_id)
+FROM home_form JOIN away_form USING (origin, row_id) JOIN park_form USING (origin, row_id)"""
