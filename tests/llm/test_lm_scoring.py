@@ -1,13 +1,15 @@
 """The attention model against a token-by-token version and numerical gradients, and its skill on held-out texts."""
 
 import math
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tests.llm.samples import ODD_TEXTS, documents, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, text, with_clashes
 from windrun.llm import lm_scoring
 from windrun.llm.attention import Network, Shape
 
@@ -58,6 +60,22 @@ def test_the_gradient_equals_finite_differences():
     assert gradient == pytest.approx(numerical, abs=1e-6)
 
 
+@pytest.mark.parametrize("tokens, epochs", [(7, 1), (7, 3), (90_000, 1), (90_000, 3)])
+def test_every_token_is_a_target_once_per_epoch_at_any_size(monkeypatch, tokens, epochs):
+    targets = []
+    monkeypatch.setattr(Network, "differentiate", lambda *arguments: targets.append(arguments[-1].sum()))
+    NETWORK.train(WEIGHTS.copy(), np.zeros(tokens, int), np.array([0, tokens]), 0.01, 1, epochs)
+    assert sum(targets) == epochs * (tokens + 1)
+
+
+def test_whole_texts_are_scored_on_the_ids_of_any_tokenizer(spark):
+    path, texts = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", ["the cat sat.", " a\n\nb  c", text(1, 30_000)]
+    model, scored = lm_scoring.train_and_score(documents(spark, enumerate(texts)), F.lit(False), tokenizer_file=path)
+    for row, encoding in zip(scored.orderBy("doc_id").collect(), Tokenizer.from_file(path).encode_batch(texts)):
+        (natural,) = model.network.log_probabilities(model.weights, encoding.ids, np.array([0, len(encoding)]))
+        assert (row.n_subwords, row.score) == (len(encoding) + 1, pytest.approx(natural / math.log(10)))
+
+
 def test_the_model_learns_what_only_attention_can_see_and_ignores_held_out_rows(spark):
     # Made-up sentences in which the last word depends on one four places before it.
     pairs, draw = [("cat", "milk"), ("dog", "bone"), ("bird", "seed"), ("cow", "grass")], random.Random(1)
@@ -67,9 +85,9 @@ def test_the_model_learns_what_only_attention_can_see_and_ignores_held_out_rows(
             f"{pairs[n][0]} wants some more {pairs[(n + shift) % 4][1]}" for n in draw.choices(range(4), k=400)
         )
 
-    training = [(doc_id, story(0)) for doc_id in range(2, 500)]
+    training = [(doc_id, story(0)) for doc_id in range(2, 1200)]
     probes = [(0, story(0)), (1, story(1))]
-    settings = lm_scoring.Settings(shard_tokens=350_000, common_words=3)
+    settings = lm_scoring.Settings(common_words=3)
 
     def trained(rows, partitions):
         model, scored = lm_scoring.train_and_score(documents(spark, rows, partitions), F.col("doc_id") < 2, settings)
@@ -84,7 +102,7 @@ def test_the_model_learns_what_only_attention_can_see_and_ignores_held_out_rows(
 
 
 def test_without_training_rows_odd_rows_get_the_uniform_scores(spark):
-    rows = [(None, value) for value in ODD_TEXTS * 2]
+    rows = [(None, value) for value in [*ODD_TEXTS * 2, text(1, 300_000)]]
     table = with_clashes(documents(spark, rows), "held_out", "score", "row")
     scored = lm_scoring.train_and_score(table, F.col("doc_id") > 0)[1].collect()
     assert len(scored) == len(rows) and {row[1:2] + row[3:6] for row in scored} == {(True, 0, 0, 0.0)}

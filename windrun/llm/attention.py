@@ -23,10 +23,7 @@ _LOGIT_BOUND = 32.0
 # A batch's arrays should stay in the processor's cache.
 _BATCH_TOKENS = 3072
 # The output layer multiplies this many windows at a time: BLAS is three times faster on such small matrices.
-_GROUP = 16
-# Attention takes some hundred steps to find what to look at, so few texts are passed over several times.
-_MIN_STEPS = 450
-_MAX_PASSES = 8
+_GROUP = 8
 # An output layer that lags behind drives the layers below it into saturation, where attention stops learning.
 _OUTPUT_RATE_FACTOR = 10
 
@@ -34,10 +31,10 @@ _OUTPUT_RATE_FACTOR = 10
 class Shape(NamedTuple):
     """The model's sizes. The `embedded` commonest ids have a vector each, and the others share their class's."""
 
-    context: int = 16
-    stride: int = 12
-    width: int = 8
-    classes: int = 64
+    context: int = 32
+    stride: int = 24
+    width: int = 16
+    classes: int = 96
     embedded: int = 1024
 
 
@@ -145,11 +142,12 @@ class Network:
             totals[chosen] = of_tokens[: len(chosen)] @ np.ones(self.shape.stride)
         return np.bincount(windows.owners, totals, len(bounds) - 1)
 
-    def train(self, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray, rate: float, seed: int) -> None:
-        """Adam over all the texts' windows in random order, with a rate that falls to a tenth."""
+    def train(
+        self, weights: np.ndarray, ids: np.ndarray, bounds: np.ndarray, rate: float, seed: int, epochs: int = 1
+    ) -> None:
+        """Adam over all the texts' windows in random order, `epochs` times, with a rate that falls to a tenth."""
         windows, generator = self.windows(ids, bounds), np.random.default_rng(seed)
-        passes = min(-(-_MIN_STEPS * _BATCH_TOKENS // max(len(ids), 1)), _MAX_PASSES)
-        order = np.concatenate([generator.permutation(len(windows.starts)) for _ in range(passes)])
+        order = np.concatenate([generator.permutation(len(windows.starts)) for _ in range(epochs)])
         gradient, mean, square = np.zeros((3, len(weights)), weights.dtype)
         layers, gradients, done = self.layers(weights), self.layers(gradient), 0
         rates = np.full_like(weights, rate)

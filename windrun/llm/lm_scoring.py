@@ -39,9 +39,13 @@ _ENCODED = (
 
 
 class Settings(NamedTuple):
-    """A task trains on about `shard_tokens` subwords. At most `common_words` counts are broadcast."""
+    """A task passes `epochs` times over about `shard_tokens` subwords. At most `common_words` counts are broadcast.
+
+    Attention takes about a million subwords to find what to look at, so give a smaller corpus more epochs.
+    """
 
     shape: Shape = Shape()
+    epochs: int = 1
     learning_rate: float = 0.012
     shard_tokens: int = 2_000_000
     common_words: int = 400_000
@@ -82,7 +86,8 @@ def train_and_score(
     `base_score` by add-one unigrams of tokens, and `score` by the attention model over its `n_subwords`.
 
     A null or empty text is its end alone. A null `held_out` counts as true. Every row counts and is returned,
-    also where its `doc_id` is null or repeated. Without training rows, all subword ids are equally likely.
+    also where its `doc_id` is null or repeated. Without training rows, all subword ids are equally likely. Other
+    columns are ignored, whatever their names, and no rows give no scores.
     """
     spark = documents.sparkSession
     is_held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
@@ -174,7 +179,7 @@ def _fit(training: DataFrame, network: Network, tokens: int, id_type: np.dtype,
         members = dealt.where(F.col("shard").between(first, stop - 1)).withColumn("shard", F.col("shard") - first)
         # Copies that start from trained weights take smaller steps, and so stay close enough to be averaged.
         rate = settings.learning_rate / (2 if first else 1)
-        trainer = partial(_train, network=network, id_type=id_type, rate=rate, seed=settings.seed)
+        trainer = partial(_train, network=network, id_type=id_type, rate=rate, settings=settings)
         weights = train_round(members, stop - first, weights, trainer)
     return weights
 
@@ -200,9 +205,9 @@ def _encode(batches: Batches, tokenizer: Broadcast, common: Broadcast) -> Batche
     """Each text's subword ids, the baseline's sum over its common words, and its other words."""
     common_words, common_logs = common.value
     for chunk in in_chunks(batches, "text"):
-        words = split_words(pc.ascii_lower(chunk["text"]))
+        words = split_words(lowered := pc.ascii_lower(chunk["text"]))
         distinct, places = words.distinct()
-        ids, bounds = load_encoder(tokenizer.value).encode_words(words, distinct, places)
+        ids, bounds = load_encoder(tokenizer.value).encode(lowered, words)
         logs, rows = common_logs[common_words.find(distinct)][places], np.repeat(np.arange(len(chunk)), words.counts)
         rare = np.flatnonzero(logs == 0)
         rare_counts = np.bincount(rows[rare], minlength=len(chunk))
@@ -220,10 +225,12 @@ def _encode(batches: Batches, tokenizer: Broadcast, common: Broadcast) -> Batche
         )
 
 
-def _train(weights: np.ndarray, rows: pa.Table, network: Network, id_type: np.dtype, rate: float, seed: int) -> float:
+def _train(
+    weights: np.ndarray, rows: pa.Table, network: Network, id_type: np.dtype, rate: float, settings: Settings
+) -> float:
     ordered = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     ids, bounds = flat_values(ordered["ids"].combine_chunks(), id_type)
-    network.train(weights, ids, bounds, rate, seed)
+    network.train(weights, ids, bounds, rate, settings.seed, settings.epochs)
     return len(ids) + len(rows)
 
 
@@ -232,6 +239,5 @@ def _score(encoded: pa.Array, network: Network, weights: Broadcast, id_type: np.
 
 
 def _score_texts(texts: pa.Array, model: Broadcast) -> pa.Array:
-    words = split_words(pc.ascii_lower(texts))
-    ids, bounds = load_encoder(model.value.tokenizer).encode_words(words, *words.distinct())
+    ids, bounds = load_encoder(model.value.tokenizer).encode(pc.ascii_lower(texts))
     return pa.array(model.value.network.log_probabilities(model.value.weights, ids, bounds) / math.log(10))

@@ -54,18 +54,20 @@ class Encoder:
         self.id_type = np.min_scalar_type(self.size)
         self._forget()
         probe = split_words(pa.array([_PROBE]))
-        agrees = np.array_equal(self.encode_words(probe, *probe.distinct())[0], self._ask([_PROBE.encode()])[0])
+        agrees = np.array_equal(self._encode_words(probe)[0], self._ask([_PROBE.encode()])[0])
         self._by_words = agrees and bool(json.loads(definition)["model"].get("end_of_word_suffix"))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, as `id_type`, and the bounds of each text's. A null text has none."""
+    def encode(self, texts: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, as `id_type`, and the bounds of each text's. A null text has none.
+
+        A caller that has the texts' `words` anyway can pass them, to spare splitting them again.
+        """
         if self._by_words:
-            words = split_words(texts)
-            return self.encode_words(words, *words.distinct())
+            return self._encode_words(words or split_words(texts))
         return self._ask(python_values(texts.cast(pa.large_binary()).fill_null(b"")))
 
-    def encode_words(self, words: Words, distinct: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Like `encode`, but always piece by piece. `distinct` and `places` are `words.distinct()`."""
+    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        distinct, places = words.distinct()
         data, offsets = flat_values(distinct)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & _IS_MARK[data[1:]]

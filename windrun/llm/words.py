@@ -1,6 +1,7 @@
 """The words of many texts at once, as flat NumPy arrays, and hashes of words and of runs of words."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,7 @@ class Words:
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, and each word's place among them."""
-        encoded = self.values().dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy()
+        return self._encoded.dictionary, self._encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
@@ -53,6 +53,10 @@ class Words:
         """The text and the position in it of every run of `width` words."""
         return ragged_range(np.maximum(self.counts - width + 1, 0))
 
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.values().dictionary_encode()
+
 
 class WordIndex:
     """Numbers words in the order in which they are added, in a fifth of the memory that a dictionary takes."""
