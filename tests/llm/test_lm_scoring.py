@@ -101,6 +101,19 @@ def test_the_model_learns_what_only_attention_can_see_and_ignores_held_out_rows(
         assert [row.score for row in again] == pytest.approx([sound.score, crossed.score], rel=1e-5)
 
 
+def test_many_repeats_of_one_row_are_shared_among_the_shards(spark, monkeypatch):
+    sizes = []
+
+    def count_shards(rows, _shards, weights, _trainer):
+        sizes.extend(size for _, size in rows.groupBy("shard").count().collect())
+        return weights
+
+    monkeypatch.setattr(lm_scoring, "train_round", count_shards)
+    repeats = documents(spark, [(1, "the cat sat")] * 3000)
+    lm_scoring.train_and_score(repeats, F.lit(False), lm_scoring.Settings(shard_tokens=2000))
+    assert sum(sizes) == 3000 and max(sizes) < 600
+
+
 def test_without_training_rows_odd_rows_get_the_uniform_scores(spark):
     rows = [(None, value) for value in [*ODD_TEXTS * 2, text(1, 300_000)]]
     table = with_clashes(documents(spark, rows), "held_out", "score", "row")

@@ -28,6 +28,7 @@ from windrun.llm.tasks import chunks, in_chunks, text_function
 from windrun.llm.words import WordIndex, binary_array, bounds_of, flat_values, split_words
 from windrun.operators.averaging import train_round
 from windrun.operators.batches import Batches, map_batches
+from windrun.operators.joins import lookup_join
 from windrun.workspace import materialize
 
 _COMMON_WORD_BYTES = 32
@@ -172,8 +173,7 @@ def _count_subwords(encoded: DataFrame, vocabulary: int, id_type: np.dtype) -> n
 def _fit(training: DataFrame, network: Network, tokens: int, id_type: np.dtype, settings: Settings) -> np.ndarray:
     """Every training row belongs to one shard, and every shard to one round."""
     shards = -(-tokens // settings.shard_tokens)
-    shard = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id", "n_words"), F.lit(max(shards, 1)))
-    dealt = training.select("doc_id", "ids", shard.alias("shard"))
+    dealt = _with_shards(training, max(shards, 1), settings)
     weights = network.initial_weights(settings.seed)
     for first, stop in _rounds(shards):
         members = dealt.where(F.col("shard").between(first, stop - 1)).withColumn("shard", F.col("shard") - first)
@@ -184,6 +184,15 @@ def _fit(training: DataFrame, network: Network, tokens: int, id_type: np.dtype,
     return weights
 
 
+def _with_shards(training: DataFrame, shards: int, settings: Settings) -> DataFrame:
+    """Rows are dealt out by id and length, whatever their layout. Only repeats that would crowd a shard go by row."""
+    drawn = training.selectExpr("*", f"xxhash64({settings.seed}, doc_id, n_words) AS draw")
+    crowded = F.expr(f"count(*) > 1 AND sum(n_words + 1) > {settings.shard_tokens // 4} AS crowded")
+    crowds = materialize(drawn.groupBy("draw").agg(crowded).where("crowded"), "repeated-rows")
+    shard = f"pmod(IF(crowded, xxhash64(row), draw), {shards}) AS shard"
+    return lookup_join(drawn, crowds, ["draw"]).selectExpr("doc_id", "ids", shard)
+
+
 def _rounds(shards: int) -> Iterator[tuple[int, int]]:
     first = 0
     while first < shards:
