@@ -51,7 +51,7 @@ def test_untouched_partitions_are_not_even_read(table, rows, out):
         file.write_text("spoiled")
     table().upsert(rows(("b", JUNE, "new")))
     assert table().read_beside(rows(("x", JUNE, None))).collect() == [("b", JUNE, "new")]
-    assert table().read_since("TIMESTAMP_NTZ '2024-06-02'").collect() == [("c", JULY, "old")]
+    assert table().read_since(at("2024-06-02")).collect() == [("c", JULY, "old")]
 
 
 @pytest.mark.parametrize("earliest", [False, True], ids=["latest", "earliest"])

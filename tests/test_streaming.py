@@ -33,13 +33,13 @@ STREAMS = {
 }
 
 
-def stopping_after_commits(count):
-    """A `write_note` that dies just after a table's commit, before the stream records its batch."""
-    write_note, calls = files.write_note, itertools.count(1)
+def stopping_after_a_commit():
+    """A `write_note` that dies just after a change to a table is committed, before the stream records its batch."""
+    write_note = files.write_note
 
     def write_then_stop(spark, path, note):
         write_note(spark, path, note)
-        if path.endswith((".staged/_table.json", "_version.json")) and next(calls) == count:
+        if path.endswith((".staged/_table.json", "000002/_version.json")):
             raise InterruptedError("stopped for the test")
 
     return write_then_stop
@@ -53,7 +53,7 @@ def test_a_stream_stopped_inside_a_batch_resumes_without_loss_or_repeats(spark,
     for feed, part in itertools.product(feeds, (0, 1)):
         deliver(tmp_path, feed, *tables[feed][part::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(files, "write_note", stopping_after_commits(2))
+        patch.setattr(files, "write_note", stopping_after_a_commit())
         job(spark, data_dir, out)
 
     for feed in feeds:

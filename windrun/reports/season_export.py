@@ -1,5 +1,6 @@
 """The four stored tables of the season report, and keeping them current."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from windrun.operators.joins import lookup_join
 from windrun.parallel import map_concurrently
 from windrun.reports import seasons
 from windrun.reports.seasons import VENUE_SEASON
-from windrun.sources.partitioned import PartitionedTable, by_value
+from windrun.sources.partitioned import Partition, PartitionedTable, by_value
 from windrun.sources.schemas import BOXSCORES, SCHEDULE_GAMES, VENUE_FEED
 from windrun.sources.tables import empty_table
 from windrun.stages.boxscores import FIGURES, game_boxscores
@@ -18,26 +19,26 @@ from windrun.workspace import materialize
 
 
 class SeasonExport:
-    """`Full_Stats` and `Primary` have a folder per season and stadium, with the games in start order.
+    """All tables have a folder per season, sorted by stadium and with the games in start order.
 
-    `Summary` and `Stadium_Info` hold a few rows per stadium, so they have a folder per season only.
+    `Full_Stats`, the wide one that box scores change, also has a folder per stadium.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schedule, feed, boxscores = (empty_table(spark, table) for table in (SCHEDULE_GAMES, VENUE_FEED, BOXSCORES))
         blanks = _report_tables(seasons.full_stats(seasons.season_listings(schedule, feed), boxscores), feed)
-        of_games = ["listing_id"], by_value("season"), by_value("stadium_id")
+
+        def table(name: str, keys: list[str], *finer: Partition, sort_by: Sequence = ()) -> PartitionedTable:
+            path, columns = f"{folder}/{name}", dict(blanks[name].dtypes)
+            return PartitionedTable(spark, path, columns, keys, by_value("season"), *finer, sort_by=sort_by)
+
         in_start_order = [F.asc_nulls_last("game_date"), "listing_id"]
-        layouts = {
-            "Full_Stats": (of_games, in_start_order),
-            "Primary": (of_games, in_start_order),
-            "Summary": (([*VENUE_SEASON, "metric_no"], by_value("season")), ()),
-            "Stadium_Info": (([*VENUE_SEASON, "attribute_no"], by_value("season")), ()),
-        }
         self.spark = spark
         self._tables = {
-            name: PartitionedTable(spark, f"{folder}/{name}", dict(blanks[name].dtypes), *layout, sort_by=order)
-            for name, (layout, order) in layouts.items()
+            "Full_Stats": table("Full_Stats", ["listing_id"], by_value("stadium_id"), sort_by=in_start_order),
+            "Primary": table("Primary", ["listing_id"], sort_by=["stadium_id", *in_start_order]),
+            "Summary": table("Summary", [*VENUE_SEASON, "metric_no"]),
+            "Stadium_Info": table("Stadium_Info", [*VENUE_SEASON, "attribute_no"]),
         }
 
     @property

@@ -7,6 +7,7 @@ of the folders loses nothing. One writer at a time is assumed.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrun.functions.names import listed
+from windrun.functions.times import time_literal
 from windrun.operators.bounded import collect_bounded
 from windrun.operators.columns import union_all
 from windrun.sources import files
@@ -30,29 +32,34 @@ _ID_PARTITIONS = 256
 
 
 class Partition(NamedTuple):
-    """A partition column with its SQL `value`, which is computed from the column `source` and is never null."""
+    """A partition column, which is never null. The SQL `template` computes it from the column `source`."""
 
     name: str
     source: str
-    value: str
+    template: str
+
+    @property
+    def value(self) -> str:
+        """The column's SQL."""
+        return self.template.format(self.source)
 
 
 def by_period(time: str, period: str = PERIOD) -> Partition:
     """`period=20240601`: the first day of the period that holds the time, or 0 without one."""
     if period not in PERIODS:
         raise ValueError(f"A period is one of {', '.join(PERIODS)}, not {period!r}.")
-    first = f"date({time})" if period == "day" else f"trunc(date({time}), '{period}')"
+    first = "date({0})" if period == "day" else f"trunc(date({{0}}), '{period}')"
     return Partition("period", time, f"coalesce(10000L * year({first}) + 100 * month({first}) + day({first}), 0)")
 
 
 def by_id_range(number: str) -> Partition:
     """A fixed number of partitions, in which ids that were issued together lie together."""
-    return Partition("id_range", number, f"coalesce(pmod({number} DIV {_IDS_PER_RANGE}, {_ID_PARTITIONS}), 0)")
+    return Partition("id_range", number, f"coalesce(pmod({{0}} DIV {_IDS_PER_RANGE}, {_ID_PARTITIONS}), 0)")
 
 
 def by_value(column: str) -> Partition:
     """One partition for each value of a column of the table."""
-    return Partition(column, column, column)
+    return Partition(column, column, "{0}")
 
 
 class PartitionedTable:
@@ -97,10 +104,10 @@ class PartitionedTable:
         """The stored rows of the partitions into which the given rows fall."""
         return self._scan().where(self._among(self._touched(self._placed(rows)))).select(*self.columns)
 
-    def read_since(self, moment: str) -> DataFrame:
-        """The rows of a table by period from an SQL `moment` on. Earlier periods are not opened."""
-        (period,) = self._partitions
-        recent = f"{period.name} >= {period.value.replace(period.source, moment)} AND {period.source} >= {moment}"
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows of a table by period from a moment on. Earlier periods are not opened."""
+        (period,), start = self._partitions, time_literal(moment)
+        recent = f"{period.name} >= {period.template.format(start)} AND {period.source} >= {start}"
         return self._scan().where(recent).select(*self.columns)
 
     def replace(self, rows: DataFrame, where: Column | None = None, **details: Any) -> None:
@@ -110,7 +117,7 @@ class PartitionedTable:
         if where is not None:
             others = stored.where(self._among(touched | self._touched(placed)) & ~where.eqNullSafe(True))
             placed = placed.unionByName(others)
-        self._publish(self._stage(placed, touched, details))
+        self._write(placed, touched, details)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, **details: Any) -> None:
         """Delete the stored rows `removed`, and insert or replace `rows`, one per key, in a single step.
@@ -124,8 +131,7 @@ class PartitionedTable:
                 return
             others = self._scan().where(self._among(touched)).join(changed, self.keys, "left_anti")
             rewritten = others.unionByName(changed.where("_stays").drop("_stays"))
-            note = self._stage(rewritten, set() if removed is None else touched, details)
-        self._publish(note)
+            self._write(rewritten, set() if removed is None else touched, details)
 
     def merge(self, rows: DataFrame, order: Sequence[str], earliest: bool = False, **details: Any) -> None:
         """Upsert the rows, one per key, that are new or later by `order` than the stored one, or else `earliest`.
@@ -133,8 +139,10 @@ class PartitionedTable:
         Changes may thus come in any order, and those that come again rewrite nothing. The table is partitioned by its
         keys, or by a column of `order`; then these columns of all partitions are read to find where a key lies.
         """
-        stays_put = all(partition.source in self.keys for partition in self._partitions)
-        rank = f"struct({listed(order)})"
+        sources, rank = {partition.source for partition in self._partitions}, f"struct({listed(order)})"
+        if not sources <= {*self.keys, *order}:
+            raise ValueError("A table that is merged by order is partitioned by its keys or by that order.")
+        stays_put = sources <= set(self.keys)
         with cached(rows.select(*self.columns)) as offered:
             held = (self.read_beside(offered) if stays_put else self.read()).selectExpr(*self.keys, f"{rank} AS _held")
             wins = f"_held IS NULL OR {rank} {'<' if earliest else '>'} _held"
@@ -146,7 +154,10 @@ class PartitionedTable:
         if not self.exists:
             return empty_table(self.spark, self._stored)
         # A folder's name cannot tell empty text from null.
-        return self.spark.read.schema(ddl(self._stored)).parquet(self.path).fillna("", self._names)
+        return self._rows_in(self.path).fillna("", self._names)
+
+    def _rows_in(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self._stored)).parquet(folder)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({partition.name: F.expr(partition.value) for partition in self._partitions})
@@ -158,40 +169,48 @@ class PartitionedTable:
         """A condition on the partition columns alone, by which Spark prunes the scan."""
         return F.concat_ws("/", *self._names).isin(["/".join(map(str, values)) for values in partitions])
 
-    def _stage(self, placed: DataFrame, shrinking: set[tuple], details: dict[str, Any]) -> dict[str, Any]:
-        """Commit the new rows of some partitions. Those `shrinking` ones that get none are to be emptied."""
-        placed.write.parquet(self._staged, "overwrite")
-        emptied = shrinking and shrinking - self._touched(self._staged_rows())
+    def _write(self, placed: DataFrame, shrinking: set[tuple], details: dict[str, Any]) -> None:
+        """Give some partitions their new rows. Those `shrinking` ones that get none are emptied."""
         note = {
             "number": self._note["number"] + 1 if self.exists else 1,
             "partitions": [partition.value for partition in self._partitions],
-            "emptied": sorted(map(list, emptied)),
             "details": self.details | details,
         }
+        if not self.exists:
+            self._overwrite(placed, "static")
+            self._record(note)
+            return
+        placed.write.parquet(self._staged, "overwrite")
+        emptied = shrinking and shrinking - self._touched(self._rows_in(self._staged))
+        note["emptied"] = sorted(map(list, emptied))
         files.write_note(self.spark, f"{self._staged}/_table.json", note)
-        return note
-
-    def _staged_rows(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self._stored)).parquet(self._staged)
+        self._publish(note)
 
     def _publish(self, note: dict[str, Any]) -> None:
         """Bring a committed change into the table. Doing so twice does no harm."""
-        staged, tasks = self._staged_rows(), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # Ranges, unlike a shuffle by partition, share a crowded partition among tasks.
-        ordered = staged.repartitionByRange(tasks, *self._order).sortWithinPartitions(*self._order)
-        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self._names)
+        staged = self._rows_in(self._staged)
+        self._overwrite(staged, "dynamic")
         for values in note["emptied"]:
             self._overwrite_with_nothing(dict(zip(self._names, values)))
-        files.write_note(self.spark, f"{self.path}/_table.json", note)
-        self._note = note
+        self._record(note)
         staged.limit(0).write.parquet(self._staged, "overwrite")
 
+    def _overwrite(self, placed: DataFrame, mode: str) -> None:
+        # Ranges, unlike a shuffle by partition, share a crowded partition among tasks.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = placed.repartitionByRange(tasks, *self._order).sortWithinPartitions(*self._order)
+        ordered.write.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", self._names)
+
     def _overwrite_with_nothing(self, partition: dict[str, Any]) -> None:
         """A dynamic overwrite leaves alone a partition for which it has no rows, so that one is named."""
-        table, view = self.spark.read.schema(ddl(self._stored)).parquet(self.path), f"table_{uuid4().hex}"
+        table, view = self._rows_in(self.path), f"table_{uuid4().hex}"
         if table.inputFiles():
             named = ", ".join(f"{name} = :{name}" for name in partition)
             table.createTempView(view)
             nothing = empty_table(self.spark, self._stored).drop(*partition)
             self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({named}) TABLE {{rows}}", partition, rows=nothing)
             self.spark.catalog.dropTempView(view)
+
+    def _record(self, note: dict[str, Any]) -> None:
+        files.write_note(self.spark, f"{self.path}/_table.json", note)
+        self._note = note

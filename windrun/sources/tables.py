@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path, columns = table_path(spark, data_dir, name), INPUT_TABLES[name]
     if path.endswith(".csv"):
         return without_nan(_typed(_csv_text(spark, path), columns), columns)
-    return without_nan(spark.read.schema(ddl(columns)).parquet(path), columns)
+    return without_nan(spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns), columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -109,7 +109,7 @@ def stream_line_moves(
         due = markets.line_jumps(keep_latest(placed, ["event_id", "place"], ["snapshot_ts"]), runs)
 
         alert = "struct(previous_ts, previous_line, total_line)"
-        standing = lookup_join(alerts.read_since(time_literal(earliest)), touched, ["event_id"], "inner")
+        standing = lookup_join(alerts.read_since(earliest), touched, ["event_id"], "inner")
         raised = standing.where("snapshot_ts >= since").selectExpr(*SNAPSHOT, f"{alert} AS raised")
         corrections = materialize(due.join(raised, SNAPSHOT, "full").where(f"NOT {alert} <=> raised"), "corrections")
         alerts.upsert(corrections.where("total_line IS NOT NULL"), removed=corrections.where("total_line IS NULL"))
@@ -128,10 +128,10 @@ def _history(lines: PartitionedTable, touched: DataFrame, earliest: datetime) ->
     def own(stored: DataFrame, events: DataFrame) -> DataFrame:
         return lookup_join(stored.where("total_line IS NOT NULL"), events, ["event_id"], "inner")
 
-    everything, horizon = lines.read(), time_literal(earliest - LOOKBACK)
+    everything, horizon = lines.read(), earliest - LOOKBACK
     if is_small(everything):
         return own(everything, touched)
     recent = own(lines.read_since(horizon), touched)
     preceded = recent.where("snapshot_ts < since").select("event_id").distinct()
-    older = everything.where(f"snapshot_ts < {horizon}")
+    older = everything.where(f"snapshot_ts < {time_literal(horizon)}")
     return recent.unionByName(own(older, touched.join(preceded, "event_id", "left_anti")))
