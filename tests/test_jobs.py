@@ -1,6 +1,7 @@
 """What the batch jobs do beyond their result: storing, reporting, rerunning and resuming."""
 
 import json
+import random
 import shutil
 from datetime import date
 from pathlib import Path
@@ -25,6 +26,7 @@ from tests.tables import (
     stadium,
     stopping_at_note,
     stored_rows,
+    table,
     weather_response,
     write_tables,
 )
@@ -34,7 +36,7 @@ from windrun.plans.feeds import Feeds
 from windrun.plans.refresh import game_table_refresh
 from windrun.sources.schemas import EVENT_MASTER, GAME_SHEET, MATCH_COLUMNS, ODDS_COLUMNS
 from windrun.sources.tables import MissingColumnsError
-from windrun.stages import games
+from windrun.stages import boxscores, games
 from windrun.streaming.games import stream_final_boxscores
 
 START = "2024-06-01T19:00:00Z"
@@ -229,6 +231,19 @@ def is_usable(body):
     return isinstance(document, dict) and isinstance(document.get("teams"), dict)
 
 
+def test_a_damaged_body_is_usable_exactly_if_a_strict_parser_says_so(spark):
+    # The damage is made up for this test: pieces of syntax put in at random.
+    draw, pieces = random.Random(1), [*'{}[],:" 0-.e\\', '"teams":{},', '"x":[1],', "null", '],"document":[', ""]
+    bodies = list(TRICKY_BODIES)
+    for _ in range(3000):
+        body = draw.choice([GOOD_BODY, GOOD_BODY, draw.choice(bodies)])
+        place = draw.randint(0, len(body))
+        bodies.append(body[:place] + draw.choice(pieces) + body[place + draw.randrange(3) :])
+    responses = table(spark, "boxscores", *(boxscore(number, 1, body) for number, body in enumerate(bodies)))
+    parsed = boxscores.parse_responses(responses).orderBy("response_id").collect()
+    assert [body for body, row in zip(bodies, parsed) if (row.reason is None) != is_usable(body)] == []
+
+
 def test_only_well_formed_box_scores_replace_an_earlier_one(spark, tmp_path, out):
     numbers = range(len(TRICKY_BODIES))
     responses = [boxscore(number, 100 + number, box_body(5, 3)) for number in numbers]
