@@ -54,23 +54,29 @@ def text_version() -> Column:
     return F.hash(text_or_empty())
 
 
-def earlier_texts(documents: DataFrame, originals: DataFrame) -> DataFrame:
-    """For each document that has been edited: its `doc_id`, its present `version`, and its `text` among the originals.
-
-    Deleting shared lines hides that a text was a near copy or a leak, so later steps should judge both. An id that is
-    null, or that has no original or several different ones, gives no row. Only the edited texts are shuffled.
+def measure_texts(
+    documents: DataFrame, measure: Callable[[DataFrame], DataFrame], originals: DataFrame | None = None
+) -> DataFrame:
+    """What `measure` makes of each document's `doc_id`, `version` and non-null `text`. It keeps the first two.
+
+    Deleting shared lines hides that a text was a near copy or a leak. A document that differs from its text among the
+    `originals` is therefore measured by that text too, under its present version. That leaves out null ids, and those
+    with several different originals. No text is shuffled.
     """
-    known = originals.groupBy("doc_id").agg(F.min(text_version()).alias("first"), F.max(text_version()).alias("last"))
-    present = documents.select("doc_id", text_version().alias("version")).distinct().join(known, "doc_id")
-    edited = materialize(present.where("first = last AND version != first").select("doc_id", "version"), "edited")
-    return edited.join(sift(originals.select("doc_id", "text"), edited.select("doc_id")), "doc_id")
-
 
-def versioned_texts(documents: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Each document's `doc_id`, `version` and non-null `text`, followed by any `earlier_texts`."""
-    texts = documents.select("doc_id", text_version().alias("version"), "text")
-    stacked = texts if earlier is None else texts.unionByName(earlier)
-    return stacked.select(F.col("doc_id").cast("bigint"), "version", text_or_empty().alias("text"))
+    def versioned(table: DataFrame) -> DataFrame:
+        columns = F.col("doc_id").cast("bigint"), text_version(), text_or_empty()
+        return table.select(*columns).toDF("doc_id", "version", "text")
+
+    present = versioned(documents)
+    if originals is None:
+        return measure(present)
+    earlier = versioned(originals)
+    known = earlier.groupBy("doc_id").agg(F.min("version").alias("first"), F.max("version").alias("last"))
+    compared = present.select("doc_id", "version").join(known, "doc_id").where("first = last AND version != first")
+    edited = materialize(compared.select("doc_id", "version").distinct(), "edited")
+    unedited = measure(sift(earlier, edited.select("doc_id"))).drop("version").join(edited, "doc_id")
+    return measure(present).unionByName(unedited)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrun.llm.corpus import CarriedColumns, text_or_empty, text_version, versioned_texts
+from windrun.llm.corpus import CarriedColumns, measure_texts, text_or_empty, text_version
 from windrun.llm.tasks import in_chunks
 from windrun.llm.words import Words, binary_array, covered, rolling_hashes, split_words
 from windrun.operators.batches import Batches, map_batches
@@ -59,6 +59,9 @@ class Thresholds(NamedTuple):
         return np.maximum(share, np.minimum(item_tokens, max(self.min_tokens, 1)))
 
 
+THRESHOLDS = Thresholds()
+
+
 class Tile(NamedTuple):
     """A run of equal tokens, by its first token's number in the item and in the document."""
 
@@ -68,13 +71,13 @@ class Tile(NamedTuple):
 
 
 def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), earlier: DataFrame | None = None
+    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = THRESHOLDS, originals: DataFrame | None = None
 ) -> DataFrame:
     """One row per document and benchmark item that it holds, with the `coverage` and the `tiles` that show it.
 
     `documents` has `doc_id` and `text`, `benchmark` has `item_id` and `text`; other columns are ignored. Tokens are
     lower-cased runs of letters and digits, or single characters in scripts without spaces. `version` tells apart
-    different texts under one `doc_id`. The `corpus.earlier_texts` of edited documents are searched in their names too.
+    different texts under one `doc_id`. The `originals` of edited documents are searched in their names too.
 
     Items of any length count, so leave out those as common as `yes`. Null and empty texts match nothing, and an empty
     table gives no rows. Null ids are returned as they are. Repeated rows of either table count once. Of equally long
@@ -88,7 +91,8 @@ def find_overlaps(
     item_seeds = items.selectExpr("item", "needed", "width", "posexplode(seeds) AS (start, seed)")
 
     sieve = documents.sparkSession.sparkContext.broadcast(_Sieve.of(item_seeds))
-    sifted = map_batches(versioned_texts(documents, earlier), partial(_fragments, sieve=sieve), _FRAGMENTS)
+    task = partial(_fragments, sieve=sieve)
+    sifted = measure_texts(documents, lambda texts: map_batches(texts, task, _FRAGMENTS), originals)
     fragments = materialize(sifted.withColumn("row", F.monotonically_increasing_id()), "fragments")
     pairs = materialize(_join_on_rare_seeds(fragments.selectExpr("row", "explode(seeds) AS seed"), item_seeds), "pairs")
 
@@ -98,7 +102,7 @@ def find_overlaps(
 
 
 def flag_contaminated(
-    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), earlier: DataFrame | None = None
+    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = THRESHOLDS, originals: DataFrame | None = None
 ) -> DataFrame:
     """Add to every row `contaminated`, the `item_ids` that `find_overlaps` finds in it and their `max_coverage`.
 
@@ -107,7 +111,7 @@ def flag_contaminated(
     """
     identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "version").alias("identity")
     summaries = (
-        find_overlaps(documents, benchmark, thresholds, earlier)
+        find_overlaps(documents, benchmark, thresholds, originals)
         .groupBy(identity)
         .agg(F.expr("sort_array(collect_set(item_id)) AS items"), F.expr("max(coverage) AS coverage"))
     )
@@ -123,11 +127,11 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds(), earlier: DataFrame | None = None
+    documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds = THRESHOLDS, originals: DataFrame | None = None
 ) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with exactly the input's columns."""
     carried = CarriedColumns(documents, "doc_id", "text")
-    return carried.restore(flag_contaminated(carried.table, benchmark, thresholds, earlier).where("NOT contaminated"))
+    return carried.restore(flag_contaminated(carried.table, benchmark, thresholds, originals).where("NOT contaminated"))
 
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[Tile]:

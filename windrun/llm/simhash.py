@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from windrun.llm.components import EDGES, connected_components, star_edges
-from windrun.llm.corpus import CarriedColumns, text_version, versioned_texts
+from windrun.llm.corpus import CarriedColumns, measure_texts, text_version
 from windrun.llm.tasks import text_function
 from windrun.llm.words import bounds_of, flat_values, ragged_range, split_words
 from windrun.operators.batches import Batches, map_batches
@@ -53,22 +53,22 @@ def group_near_duplicates(
     without a `doc_id` links too; a component that has no id at all gets a null `component_id`. Other columns are
     ignored, whatever their names, and no rows give no rows.
     """
-    return _components(versioned_texts(documents), shingle_words, radius, tile_size).selectExpr(
+    return _components(documents, shingle_words, radius, tile_size).selectExpr(
         "doc_id", "fingerprint", "first.doc_id AS component_id"
     )
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, earlier: DataFrame | None = None
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, originals: DataFrame | None = None
 ) -> DataFrame:
     """Exactly one row of each group of `group_near_duplicates`, that of its smallest `doc_id`, with all its columns.
 
     A row without an id stays only if its group has no other. Of repeated rows one stays, and rows that tie in
-    `doc_id` are decided by hashes of their text and of their other columns. The `corpus.earlier_texts` of edited
-    documents are grouped too, and such a document stays only if it comes first by both its texts.
+    `doc_id` are decided by hashes of their text and of their other columns. The `originals` of edited documents
+    are grouped too, and such a document stays only if it comes first by both its texts.
     """
     carried = CarriedColumns(documents, "doc_id", "text")
-    groups = _components(versioned_texts(carried.table, earlier), shingle_words, radius, TILE_SIZE)
+    groups = _components(carried.table, shingle_words, radius, TILE_SIZE, originals)
     firsts = groups.groupBy("identity").agg(F.min("first").alias("first")).where("identity = first").select("identity")
     # With exactly the stored type, the window below keeps the join's partitions and the texts are shuffled once.
     identity = _identity(text_version()).cast(firsts.schema["identity"].dataType)
@@ -126,14 +126,17 @@ def _identity(version: Column) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", version.alias("version"))
 
 
-def _components(texts: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
+def _components(
+    documents: DataFrame, shingle_words: int, radius: int, tile_size: int, originals: DataFrame | None = None
+) -> DataFrame:
     """Each row's `doc_id`, `identity` and `fingerprint`, and the `first` identity of its component."""
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word.")
     compute = partial(fingerprint_texts, shingle_words=shingle_words)
-    fingerprint = text_function(texts.sparkSession, compute, "bigint")("text").alias("fingerprint")
-    hashed = texts.select("doc_id", _identity(F.col("version")).alias("identity"), fingerprint)
-    rows = materialize(hashed, "fingerprints")
+    fingerprint = text_function(documents.sparkSession, compute, "bigint")("text").alias("fingerprint")
+    hashed = measure_texts(documents, lambda texts: texts.select("doc_id", "version", fingerprint), originals)
+    identity = _identity(F.col("version")).alias("identity")
+    rows = materialize(hashed.select("doc_id", identity, "fingerprint"), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")), "distinct-fingerprints")
 
     roots = connected_components(link_fingerprints(distinct, radius, tile_size)).toDF("fingerprint", "root")
