@@ -16,7 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from windrun.llm import decontamination, line_dedup, packing, quality_rules, simhash
-from windrun.llm.corpus import earlier_texts, read_text_table
+from windrun.llm.corpus import read_text_table
 from windrun.llm.subwords import tokenizer_definition
 from windrun.session import build_session
 from windrun.sources.output import JobOutput
@@ -35,13 +35,13 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of texts with close SimHash fingerprints."""
-    return simhash.drop_near_duplicates(docs, earlier=earlier_texts(docs, read_text_table(spark, sf_dir, "documents")))
+    return simhash.drop_near_duplicates(docs, originals=read_text_table(spark, sf_dir, "documents"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold or held an item of the data folder's benchmark."""
     originals, benchmark = (read_text_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.drop_contaminated(docs, benchmark, earlier=earlier_texts(docs, originals))
+    return decontamination.drop_contaminated(docs, benchmark, originals=originals)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def _settings() -> list[object]:
         (quality_rules.RULES, sorted(quality_rules.STOP_WORDS)),
         line_dedup.MIN_WORDS,
         (simhash.SHINGLE_WORDS, simhash.RADIUS),
-        decontamination.Thresholds(),
+        decontamination.THRESHOLDS,
         (packing.CAPACITY, packing.END_ID, tokenizer_definition()),
     ]
 
