@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -24,15 +25,20 @@ from pyspark.sql import functions as F
 from windrun.llm.attention import Network, Shape
 from windrun.llm.corpus import CarriedColumns, text_or_empty
 from windrun.llm.subwords import Encoder, broadcast_tokenizer, load_encoder
-from windrun.llm.tasks import chunks, in_chunks, text_function
+from windrun.llm.tasks import CHUNK_BYTES, in_chunks, text_function
 from windrun.llm.words import WordIndex, binary_array, bounds_of, flat_values, split_words
 from windrun.operators.averaging import train_round
 from windrun.operators.batches import Batches, map_batches
 from windrun.operators.joins import lookup_join
+from windrun.session import changed_settings
 from windrun.workspace import materialize
 
 _COMMON_WORD_BYTES = 32
 _ROUND_GROWTH = 8
+# A batch of texts is held several times over on its way to Python, outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
+# A task adds up the word counts of this many chunks before it sends them into the shuffle.
+_CHUNKS_PER_COUNT = 16
 _ENCODED = (
     "doc_id bigint, held_out boolean, n_words bigint, common_words bigint, common_sum double, "
     "rare_words array<binary>, ids binary"
@@ -93,13 +99,14 @@ def train_and_score(
     spark = documents.sparkSession
     is_held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     texts = documents.select(F.col("doc_id").cast("bigint"), is_held_out, text_or_empty().alias("text"))
-    unigrams = _count_words(texts.where("NOT held_out").select("text"), settings.common_words)
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
     encoder = Encoder(tokenizer.value)
     vocabulary, id_type = encoder.size, encoder.id_type
-    task = partial(_encode, tokenizer=tokenizer, common=spark.sparkContext.broadcast(unigrams.common))
-    numbered = map_batches(texts, task, _ENCODED).withColumn("row", F.monotonically_increasing_id())
-    encoded = materialize(numbered, "encoded")
+    with changed_settings(spark, _SMALL_BATCHES):
+        unigrams = _count_words(texts.where("NOT held_out").select("text"), settings.common_words)
+        task = partial(_encode, tokenizer=tokenizer, common=spark.sparkContext.broadcast(unigrams.common))
+        numbered = map_batches(texts, task, _ENCODED).withColumn("row", F.monotonically_increasing_id())
+        encoded = materialize(numbered, "encoded")
 
     training = encoded.where("NOT held_out")
     counts = _count_subwords(training, vocabulary, id_type)
@@ -202,9 +209,9 @@ def _rounds(shards: int) -> Iterator[tuple[int, int]]:
 
 
 def _count_batches(batches: Batches) -> Batches:
-    for batch in batches:
-        lowered = (pc.ascii_lower(batch["text"][rows]) for rows in chunks(batch["text"]))
-        counts = pa.concat_arrays([split_words(texts).values().value_counts() for texts in lowered])
+    lowered = (pc.ascii_lower(chunk["text"]) for chunk in in_chunks(batches, "text"))
+    per_chunk = (split_words(texts).values().value_counts() for texts in lowered)
+    for counts in map(pa.concat_arrays, batched(per_chunk, _CHUNKS_PER_COUNT)):
         words = counts.field("values").dictionary_encode()
         totals = np.bincount(words.indices, counts.field("counts")).astype(np.int64)
         yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "count": totals})
