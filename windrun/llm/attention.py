@@ -23,7 +23,7 @@ _LOGIT_BOUND = 32.0
 # A batch's arrays should stay in the processor's cache.
 _BATCH_TOKENS = 3072
 # The output layer multiplies this many windows at a time: BLAS is three times faster on such small matrices.
-_GROUP = 8
+_GROUP = 16
 # An output layer that lags behind drives the layers below it into saturation, where attention stops learning.
 _OUTPUT_RATE_FACTOR = 10
 
@@ -31,9 +31,9 @@ _OUTPUT_RATE_FACTOR = 10
 class Shape(NamedTuple):
     """The model's sizes. The `embedded` commonest ids have a vector each, and the others share their class's."""
 
-    context: int = 32
-    stride: int = 24
-    width: int = 16
+    context: int = 16
+    stride: int = 12
+    width: int = 8
     classes: int = 96
     embedded: int = 1024
 
@@ -62,6 +62,7 @@ class _Pass(NamedTuple):
 
     rows: np.ndarray
     inputs: np.ndarray
+    keys: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -171,14 +172,14 @@ class Network:
         # factors are applied to the narrow arrays instead.
         state.raised.ravel()[cells] -= state.totals / priors
         scales = (real.ravel() / (state.totals * int(real.sum()))).repeat(self.shape.width).reshape(state.active.shape)
-        by_group = state.raised.transpose(0, 2, 1) @ self._grouped(state.active * scales)
-        into.output[:] = self.priors[:, None] * by_group.sum(axis=0)
+        by_group = self._grouped(state.active * scales).transpose(0, 2, 1) @ state.raised
+        into.output[:] = (self.priors * by_group.sum(axis=0)).T
         mixed = (state.raised @ (self.priors[:, None] * layers.output)).reshape(state.active.shape)
         mixed *= scales * (1 - state.active * state.active)
         into.value[:] = state.attended.T @ mixed
         attended = (mixed @ layers.value.T.copy()).reshape(state.queries.shape)
 
-        scores = attended @ state.inputs.transpose(0, 2, 1)
+        scores = attended @ state.keys
         scores *= state.attention
         scores -= state.attention * _row_sums(scores)
         queries = (scores @ state.inputs).reshape(mixed.shape)
@@ -199,7 +200,9 @@ class Network:
         inputs += layers.position
         current = inputs[:, -stride:].reshape(-1, width)
         queries = (current @ layers.query).reshape(-1, stride, width)
-        attention = queries @ inputs.transpose(0, 2, 1)
+        # BLAS multiplies such small matrices much faster if they are not transposed views.
+        keys = inputs.transpose(0, 2, 1).copy()
+        attention = queries @ keys
         np.exp(attention.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=attention), out=attention)
         attention *= _causal_mask(stride, context)
         attention /= _row_sums(attention)
@@ -209,7 +212,7 @@ class Network:
         # The costliest step. NumPy vectorises `exp` on AVX2 too, but `exp2` only on AVX-512.
         raised = np.exp(logits, out=logits)
         totals = raised.reshape(len(active), -1) @ self.priors
-        return _Pass(rows, inputs, current, queries, attention, attended, active, raised, totals)
+        return _Pass(rows, inputs, keys, current, queries, attention, attended, active, raised, totals)
 
     def _grouped(self, per_token: np.ndarray) -> np.ndarray:
         return per_token.reshape(-1, _GROUP * self.shape.stride, self.shape.width)
