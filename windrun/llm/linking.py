@@ -54,7 +54,13 @@ def link_within_groups(
         "group", "explode(sequence(tile, all_tiles - 1)) AS tile", "members AS strays"
     )
     paired = spread(reaching, "group", "tile").join(tiles, ["group", "tile"]).select("strays", "members")
-    return map_batches(paired, partial(_compare_tiles, matrix=closeness.matrix), EDGES).union(linked)
+    return map_batches(paired, partial(_compare_tiles, matrix=closeness.matrix), EDGES).union(_around_lowest(linked))
+
+
+def _around_lowest(linked: DataFrame) -> DataFrame:
+    """Each hub's links as a star around their lowest node, for components gather edges at their higher end."""
+    lowest = linked.groupBy("hub").agg(F.expr("least(min(node), hub) AS lowest"))
+    return salted_join(linked, lowest, ["hub"], "inner").select("node", "lowest").union(lowest).where("node > lowest")
 
 
 def _tiles(judged: DataFrame, payloads: DataFrame, tile_size: int) -> DataFrame:
