@@ -102,6 +102,19 @@ def test_a_part_is_replaced_whatever_its_partitions_are_called(spark, rows, out)
     assert table.exists and table.read().isEmpty()
 
 
+def test_fifty_rewrites_of_single_parts_leave_the_others_intact_and_one_scan(spark, rows, out, configure, capsys):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"})
+    table = PartitionedTable(spark, out, COLUMNS, ["key"], by_value("key"))
+    table.replace(rows(*((key, MAY, "first") for key in "abc")))
+    before = files_by_folder(out)
+    for number, key in enumerate("ab" * 25):
+        table.replace(rows((key, MAY, str(number))), F.col("key") == key)
+    assert_holds(out, ("a", MAY, "48"), ("b", MAY, "49"), ("c", MAY, "first"))
+    assert rewritten(before, out) == {"key=a", "key=b"} and len(table.read().inputFiles()) == 3
+    table.read().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_a_crowded_partition_is_written_by_many_tasks(spark, table, out):
     crowd = spark.range(9000).selectExpr("string(id) AS key", "TIMESTAMP_NTZ '2024-06-09' AS seen", "'' AS value")
     table().replace(crowd)
