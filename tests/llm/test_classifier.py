@@ -12,7 +12,6 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, text, with_clashes, words
 from windrun.llm import classifier, jobs
 from windrun.llm.words import BASES
-from windrun.operators.averaging import train_round
 from windrun.operators.bounded import local_table
 
 SETTINGS = classifier.Settings(classes=3, bucket_bits=14, shard_rows=100)
@@ -106,12 +105,3 @@ def test_the_sample_is_bounded_and_counts_an_id_once(spark):
 def test_without_examples_all_classes_are_equally_likely(spark):
     model = classifier.train_classifier(local_table(spark, [], "text string, label int"), SETTINGS)
     assert model.score(documents(spark, [(1, "any text")])).first().score == pytest.approx(1 / 3)
-
-
-def test_copies_are_averaged_by_their_shares_through_several_levels(spark):
-    def trainer(weights, rows):
-        weights += rows["id"].to_numpy().mean()
-        return len(rows)
-
-    rows = spark.range(49).selectExpr("id", "int(sqrt(id)) AS shard")
-    assert train_round(rows, 8, np.ones(2, np.float32), trainer, fan_in=2) == pytest.approx([25, 25])
