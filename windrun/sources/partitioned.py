@@ -79,6 +79,7 @@ class PartitionedTable:
         self._stored = {**columns, **{name: "bigint" for name in self._names if name not in columns}}
         self._order = [*self._names, *(sort_by or keys)]
         self._staged = f"{path}.staged"
+        self._listed: DataFrame | None = None
         self._note = files.read_note(spark, f"{path}/_table.json")
         committed = files.read_note(spark, f"{self._staged}/_table.json") or self._note
         if committed and committed["partitions"] != [partition.value for partition in partitions]:
@@ -151,10 +152,13 @@ class PartitionedTable:
                 self.upsert(winners, beaten, **details)
 
     def _scan(self) -> DataFrame:
+        """The stored rows with their partition columns. The folders are listed once between changes."""
         if not self.exists:
             return empty_table(self.spark, self._stored)
+        if self._listed is None:
+            self._listed = self._rows_in(self.path)
         # A folder's name cannot tell empty text from null.
-        return self._rows_in(self.path).fillna("", self._names)
+        return self._listed.fillna("", self._names)
 
     def _rows_in(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self._stored)).parquet(folder)
@@ -213,4 +217,4 @@ class PartitionedTable:
 
     def _record(self, note: dict[str, Any]) -> None:
         files.write_note(self.spark, f"{self.path}/_table.json", note)
-        self._note = note
+        self._note, self._listed = note, None
