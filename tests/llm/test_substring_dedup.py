@@ -1,12 +1,16 @@
 """Substring deduplication against a dictionary of all windows."""
 
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, text, with_clashes, words
-from windrun.llm.substring_dedup import DifferenceCover, remove_repeated_passages
+from windrun.llm import substring_dedup
+from windrun.llm.substring_dedup import COVER, DifferenceCover, RecentHolders, remove_repeated_passages
 
 SMALL_COVER = DifferenceCover(7, (0, 1, 3))
 
@@ -55,6 +59,37 @@ def test_dense_overlaps_equal_the_brute_force(spark, unmerged, partitions):
     assert_exact(spark, rows, 11, SMALL_COVER, partitions=partitions)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_what_a_task_remembers_of_earlier_batches_changes_no_result(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    draw = random.Random(batch_rows)
+    doc_ids = [*draw.choices(range(-90, 90), k=200), 2**63 - 1, -(2**63)]
+    rows = [(doc_id, " ".join(draw.choices("ab", k=draw.randrange(45)))) for doc_id in doc_ids]
+    assert_exact(spark, rows, 11, SMALL_COVER)
+
+
+def test_a_passage_in_every_batch_of_a_task_is_sent_on_once():
+    def batch(doc_ids):
+        texts = [f"{text(1, 60)} own{doc_id}" for doc_id in doc_ids]
+        return pa.record_batch({"doc_id": doc_ids, "text": texts, "version": [0, 0], "anchors": [[12], [12]]})
+
+    batches = [batch([first, first + 1]) for first in range(0, 100, 2)]
+    anchors = substring_dedup._hash_anchors(iter(batches), 20, COVER)
+    windows = substring_dedup._extend_anchors(iter(batches), 50, 30)
+    for sent in (anchors, windows):
+        meetings = Counter(key for part in sent for key in part["hash"].to_pylist())
+        assert len(meetings) > 500 and max(meetings.values()) == 1
+
+
+def test_a_full_memory_forgets_hashes_but_never_confuses_them():
+    memory, holders = RecentHolders(slot_bits=4), np.arange(1000)
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 1000)
+    memory.remember(holders, hashes, holders % 7)
+    recalled = memory.recall(hashes, holders % 7)
+    assert (recalled == holders).sum() == (recalled < 1000).sum() == 16
+    assert (memory.recall(hashes, 7) >= 1000).all()
+
+
 def test_odd_ids_and_texts_and_a_passage_in_a_third_of_the_rows(spark):
     passage, long = text(1, 60), text(2, 300_000)
     rows = [

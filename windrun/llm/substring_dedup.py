@@ -7,8 +7,9 @@ at those positions are hashed, a fifth of all, and two equal windows are still c
 An anchor that occurs twice is then extended to the left and right, into every full window around it. Extensions
 are compared by 96-bit hashes, all occurrences at once, so a passage with a million copies forms no pairs.
 
-Whole texts that are equal take part once. Both comparisons first settle within each batch what can be settled
-there, and send one row per hash and batch to meet the others. A text is shuffled by its id only.
+Whole texts that are equal take part once. Both comparisons first settle within each task what can be settled there.
+As in any aggregation, a common passage thus sends about one row per task to meet the others. A text is shuffled by
+its id only.
 """
 
 from collections.abc import Callable
@@ -32,6 +33,9 @@ WINDOW_WORDS = 50
 
 _EDIT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+# A task remembers about a million hashes, in 20 MB.
+_SLOT_BITS = 20
+_NO_HOLDER = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,30 @@ class DifferenceCover:
 COVER = DifferenceCover(31, (0, 1, 3, 8, 12, 18))
 
 
+class RecentHolders:
+    """A task's memory of the hashes that it has sent, each with one document that holds it.
+
+    It has a fixed number of slots, and a hash displaces whichever had its slot. Forgetting only sends one row more.
+    """
+
+    def __init__(self, slot_bits: int = _SLOT_BITS) -> None:
+        self._shift = np.uint64(64 - slot_bits)
+        self._hashes, self._checks = np.zeros(1 << slot_bits, np.int64), np.zeros(1 << slot_bits, np.int32)
+        self._holders = np.full(1 << slot_bits, _NO_HOLDER)
+
+    def recall(self, hashes: np.ndarray, checks: np.ndarray | int = 0) -> np.ndarray:
+        """Each hash's holder, or the largest long where none is known."""
+        slots = hashes.view(np.uint64) >> self._shift
+        known = (self._hashes[slots] == hashes) & (self._checks[slots] == checks)
+        return np.where(known, self._holders[slots], _NO_HOLDER)
+
+    def remember(self, holders: np.ndarray, hashes: np.ndarray, checks: np.ndarray | int = 0) -> None:
+        """Note the holders. Of several hashes with one slot, the first is kept."""
+        slots, firsts = np.unique(hashes.view(np.uint64) >> self._shift, return_index=True)
+        self._hashes[slots], self._holders[slots] = hashes[firsts], holders[firsts]
+        self._checks[slots] = np.broadcast_to(checks, hashes.shape)[firsts]
+
+
 def remove_repeated_passages(
     documents: DataFrame, window: int = WINDOW_WORDS, cover: DifferenceCover = COVER
 ) -> DataFrame:
@@ -115,7 +143,7 @@ def _repeated_windows(anchored: DataFrame, window: int, cover: DifferenceCover)
 
 
 def _hash_anchors(batches: Batches, width: int, cover: DifferenceCover) -> Batches:
-    """An anchor that its own batch holds twice is `settled` as shared, and only the first keeps its hash."""
+    """An anchor that a batch holds twice is `settled` as shared from then on, and only the first keeps its hash."""
 
     def anchors_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         words = split_words(chunk["text"])
@@ -125,18 +153,22 @@ def _hash_anchors(batches: Batches, width: int, cover: DifferenceCover) -> Batch
         hashes = rolling_hashes(words.hashes(), width)[words.bounds[rows] + positions]
         return hashes.view(np.int64), chunk["doc_id"].to_numpy()[rows], positions.astype(np.int32)
 
+    shared = RecentHolders()
     for batch in batches:
         hashes, doc_ids, positions = _by_chunks(batch, anchors_of)
         order = np.argsort(hashes, kind="stable")
         twins = np.flatnonzero(np.diff(hashes[order]) == 0)
         settled, follows = np.zeros((2, len(hashes)), bool)
         settled[order[twins]] = follows[order[twins + 1]] = True
+        follows |= shared.recall(hashes) < _NO_HOLDER
+        shared.remember(doc_ids[settled & ~follows], hashes[settled & ~follows])
         columns = [_scatter(hashes, follows, doc_ids, positions), doc_ids, positions, settled | follows]
         yield pa.record_batch(columns, ["hash", "doc_id", "position", "settled"])
 
 
 def _extend_anchors(batches: Batches, window: int, reach: int) -> Batches:
-    """The different windows of each text that hold a shared anchor; `settled` if the chunk has an earlier holder."""
+    """The different windows of each text that hold a shared anchor; `settled` if the task has an earlier holder."""
+    sent = RecentHolders()
     for chunk in in_chunks(batches, "text"):
         words = split_words(chunk["text"])
         owners, anchors = _flatten(chunk["anchors"])
@@ -154,6 +186,8 @@ def _extend_anchors(batches: Batches, window: int, reach: int) -> Batches:
         settled, first_in_text = np.zeros((2, len(order)), bool)
         settled[order] = doc_ids[order] > doc_ids[order[opens]][np.cumsum(opens) - 1]
         first_in_text[order] = opens | _changes(rows[order])
+        settled |= doc_ids > sent.recall(hashes, checks)
+        sent.remember(doc_ids[~settled], hashes[~settled], checks[~settled])
         # The rows leave in the order of the texts, in which their ids compress well.
         columns = {
             "hash": _scatter(hashes, settled, doc_ids, positions),
