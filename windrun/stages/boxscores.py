@@ -1,6 +1,7 @@
 """Raw box-score bodies parsed into one typed row per game."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from windrun.functions.numbers import whole_number
 from windrun.functions.times import parse_time_text
 from windrun.operators.columns import unpacked
 from windrun.operators.dedupe import keep_latest
-from windrun.sources.schemas import all_of, ddl, struct
+from windrun.sources.schemas import all_of, ddl, records, struct
 from windrun.stages.schedule import SIDES
 
 # A side's figures and their keys in the body.
@@ -52,24 +53,21 @@ QUARANTINE = {"response_id": "bigint", "game_pk": "bigint", "body": "string", "r
 
 # Every value is declared as text, so that a quoted number is still read.
 _STATS = {block: struct(**all_of("string", *keys.values())) for block, keys in TEAM_FIGURES.items()}
-_DOCUMENT = struct(
-    teams=struct(**all_of(struct(teamStats=struct(**_STATS)), *SIDES)),
-    gameInfo=struct(**{key: "string" for _, key in _GAME_FIELDS.values()}),
-)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DOCUMENT = {
+    "teams": struct(**all_of(struct(teamStats=struct(**_STATS)), *SIDES)),
+    "gameInfo": struct(**{key: "string" for _, key in _GAME_FIELDS.values()}),
+}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# A key that no body can hold.
+_SEAL = f"seal_{uuid4().hex}"
 
 
 def parse_responses(responses: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:
     """Each response's figures, null where missing. Unusable ones keep `body` and get a `reason`."""
-    # Spark's parser stops at the first closing brace, and recovers from syntax errors in declared fields but
-    # not in those that it skips. So the body stands in an object twice, first in a skipped list. The last key is
-    # reached only if it was one well-formed value with nothing after it.
-    wrapped = F.concat(F.lit('{"skipped":['), "body", F.lit('],"document":'), "body", F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, ddl({"document": _DOCUMENT, "whole": "boolean"}), _STRICT_JSON)
     reason = """CASE WHEN body IS NULL THEN 'no_body'
                      WHEN whole IS NULL THEN 'broken_json'
                      WHEN document.teams IS NULL THEN 'no_teams' END"""
-    judged = responses.select("response_id", "game_pk", "body", unpacked(parsed))
+    judged = _with_documents(responses.select("response_id", "game_pk", "body"))
     return judged.withColumn("reason", F.expr(reason)).select(
         "game_pk",
         "response_id",
@@ -101,6 +99,30 @@ def game_boxscores(responses: DataFrame, figures: Sequence[str] = FIGURES) -> Da
     return with_defaults(latest_usable(parse_responses(responses, figures)))
 
 
+def _with_documents(responses: DataFrame) -> DataFrame:
+    """Add each body's `document`, and `whole`: true if it is one well-formed value with nothing after it, else null.
+
+    Spark's parser ignores whatever follows the value that it reads. So the body is read in a list, followed by a seal.
+    If the seal comes second and nothing went wrong, this one pass has both checked and parsed the body.
+    """
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = ddl({_SEAL: records(**_DOCUMENT, **{_SEAL: "boolean"}), "fault": "string"})
+    read = responses.select("*", unpacked(F.from_json(sealed, schema, _STRICT_JSON)).alias("entries", "fault"))
+    is_sound = F.expr(f"fault IS NULL AND size(entries) = 2 AND get(entries, 1).{_SEAL}")
+    sound = F.struct(F.get("entries", 0).dropFields(_SEAL).alias("document"), F.lit(True).alias("whole"))
+    return read.select(*responses.columns, unpacked(F.when(is_sound, sound).otherwise(_reread_after_fault())))
+
+
+def _reread_after_fault() -> Column:
+    """Tell a syntax error from a value of an unexpected type, which Spark reports alike.
+
+    Its parser recovers from syntax errors in declared fields but not in those that it skips. So the body stands in an
+    object twice, first in a skipped list, and the last key is reached only if the body is well-formed.
+    """
+    wrapped = F.concat(F.lit('{"skipped":['), "body", F.lit('],"document":'), "body", F.lit(',"whole":true}'))
+    return F.from_json(wrapped, ddl({"document": struct(**_DOCUMENT), "whole": "boolean"}), _STRICT_JSON)
+
+
 def _is_text(figure: str) -> bool:
     return figure.endswith("innings_pitched")
 
