@@ -165,8 +165,9 @@ def backfill_missing_odds(
     """Try again to price the games of the sheet that have no odds at all.
 
     A partly priced row is left alone, since it may have been corrected by hand. The result is a stored copy
-    of the sheet, `priced_sheet`, in which `backfill` tells what happened to each row. The copy is written
-    again only when the sheet has changed; otherwise a run rewrites just the periods in which some price did.
+    of the sheet, `priced_sheet`, in which `backfill` tells what happened to each row. A new or changed sheet is
+    copied in one write, with the retried rows already in their places. Any other run upserts them into the copy,
+    and rewrites just the periods in which some price changed.
     """
     output = JobOutput(spark, output_dir, "backfill_missing_odds")
     sheet = odds.mark_missing_odds(read_table(spark, data_dir, "game_sheet"))
@@ -174,17 +175,13 @@ def backfill_missing_odds(
     by_start = by_period("commence_time", period)
     table = PartitionedTable(spark, output.path("priced_sheet"), PRICED_SHEET, ["event_id"], by_start)
 
-    def copy() -> None:
-        if table.details.get("source") != source:
-            table.replace(sheet, source=source)
-
-    def retry() -> DataFrame:
-        priced = odds.retry_missing_odds(sheet, read_table(spark, data_dir, "odds_snapshots"))
-        counts = {"lacked_odds": "count(*)", "filled": "count_if(backfill = 'filled')"}
-        return materialize(output.measure(priced.select(*PRICED_SHEET), **counts), "retried")
-
-    _, retried = run_concurrently(spark, copy, retry)
-    table.upsert(retried.subtract(table.read().where("backfill != 'kept'")))
+    priced = odds.retry_missing_odds(sheet, read_table(spark, data_dir, "odds_snapshots"))
+    counts = {"lacked_odds": "count(*)", "filled": "count_if(backfill = 'filled')"}
+    retried = materialize(output.measure(priced.select(*PRICED_SHEET), **counts), "retried")
+    if table.details.get("source") == source:
+        table.upsert(retried.subtract(table.read().where("backfill != 'kept'")))
+    else:
+        table.replace(sheet.where("backfill = 'kept'").select(*PRICED_SHEET).union(retried), source=source)
     output.report()
     return table.read().select("event_id", "backfill", *ODDS_COLUMNS, *SETTLEMENT_COLUMNS)
 
