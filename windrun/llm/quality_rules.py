@@ -147,14 +147,26 @@ def _window_starts(words: Column) -> Column:
     return F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
 
 
-def _may_repeat(words: Column) -> Column:
-    """Whether two windows have one hash. Most texts have no such pair and are spared the exact count."""
+def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
+    """A hash of every `width` words in a row, a power of two, made from the hashes of its halves.
+
+    A few passes over the whole list cost less than a slice per word.
+    """
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
 
-    def collide(hashes: Column) -> Column:
-        windows = F.transform(_window_starts(hashes), lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)))
-        return F.size(F.array_distinct(windows)) <= F.size(hashes) - REPEAT_WINDOW
+    def doubled(halves: Column) -> Column:
+        firsts, seconds = (F.slice(halves, start, F.size(halves) - half) for start in (1, half + 1))
+        return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, half).bitwiseXOR(second))
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(F.transform(words, lambda word: F.xxhash64(word)), collide))
+    return let(_window_hashes(words, half), doubled)
+
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have one hash. Most texts have no such pair and are spared the exact count."""
+    different = F.size(F.array_distinct(_window_hashes(words)))
+    return F.when(F.size(words) > REPEAT_WINDOW, different <= F.size(words) - REPEAT_WINDOW)
 
 
 def _repeated_words(words: Column) -> Column:
