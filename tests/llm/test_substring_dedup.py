@@ -90,6 +90,14 @@ def test_a_full_memory_forgets_hashes_but_never_confuses_them():
     assert (memory.recall(hashes, 7) >= 1000).all()
 
 
+def test_a_hash_that_every_batch_asks_for_is_never_displaced():
+    memory, common, draw = RecentHolders(slot_bits=4), np.array([12345]), np.random.default_rng(0)
+    memory.remember(np.array([-1]), common)
+    for _ in range(20):
+        assert memory.recall(common).tolist() == [-1]
+        memory.remember(np.arange(1000), draw.integers(-(2**63), 2**63, 1000))
+
+
 def test_odd_ids_and_texts_and_a_passage_in_a_third_of_the_rows(spark):
     passage, long = text(1, 60), text(2, 300_000)
     rows = [

@@ -33,8 +33,8 @@ WINDOW_WORDS = 50
 
 _EDIT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-# A task remembers about a million hashes, in 20 MB.
-_SLOT_BITS = 20
+# A task remembers some 130,000 hashes, in under 3 MB.
+_SLOT_BITS = 17
 _NO_HOLDER = np.iinfo(np.int64).max
 
 
@@ -61,23 +61,28 @@ COVER = DifferenceCover(31, (0, 1, 3, 8, 12, 18))
 class RecentHolders:
     """A task's memory of the hashes that it has sent, each with one document that holds it.
 
-    It has a fixed number of slots, and a hash displaces whichever had its slot. Forgetting only sends one row more.
+    It has a fixed number of slots. A hash displaces whichever had its slot, unless the last `recall` found that one,
+    so the common hashes stay. Forgetting only sends one row more.
     """
 
     def __init__(self, slot_bits: int = _SLOT_BITS) -> None:
         self._shift = np.uint64(64 - slot_bits)
         self._hashes, self._checks = np.zeros(1 << slot_bits, np.int64), np.zeros(1 << slot_bits, np.int32)
-        self._holders = np.full(1 << slot_bits, _NO_HOLDER)
+        self._holders, self._in_use = np.full(1 << slot_bits, _NO_HOLDER), np.zeros(1 << slot_bits, bool)
 
     def recall(self, hashes: np.ndarray, checks: np.ndarray | int = 0) -> np.ndarray:
         """Each hash's holder, or the largest long where none is known."""
         slots = hashes.view(np.uint64) >> self._shift
         known = (self._hashes[slots] == hashes) & (self._checks[slots] == checks)
+        self._in_use.fill(False)
+        self._in_use[slots[known]] = True
         return np.where(known, self._holders[slots], _NO_HOLDER)
 
     def remember(self, holders: np.ndarray, hashes: np.ndarray, checks: np.ndarray | int = 0) -> None:
         """Note the holders. Of several hashes with one slot, the first is kept."""
         slots, firsts = np.unique(hashes.view(np.uint64) >> self._shift, return_index=True)
+        free = ~self._in_use[slots]
+        slots, firsts = slots[free], firsts[free]
         self._hashes[slots], self._holders[slots] = hashes[firsts], holders[firsts]
         self._checks[slots] = np.broadcast_to(checks, hashes.shape)[firsts]
 
