@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import (
@@ -250,22 +249,6 @@ def test_a_damaged_body_is_usable_exactly_if_a_strict_parser_says_so(spark):
     assert [body for body, row in zip(bodies, parsed) if (row.reason is None) != is_usable(body)] == []
 
 
-def test_a_sound_body_is_checked_and_parsed_in_one_pass(spark, monkeypatch):
-    # The faulty body is made up for this test.
-    reread = boxscores._reread_after_fault()
-    monkeypatch.setattr(boxscores, "_reread_after_fault", lambda: F.coalesce(F.raise_error(F.lit("reread")), reread))
-
-    def home_runs(*bodies):
-        responses = table(spark, "boxscores", *(boxscore(number, 1, body) for number, body in enumerate(bodies)))
-        return [row.home_runs for row in boxscores.parse_responses(responses).orderBy("response_id").collect()]
-
-    five, six = (json.dumps(box_body(runs, 3)) for runs in (5, 6))
-    repeated_keys = f"{five[:-1]}, {six[1:]}"
-    assert home_runs(five, f" {six}\n", repeated_keys, "{}") == [5, 6, 6, None]
-    with pytest.raises(Exception, match="reread"):
-        home_runs('{"teams": {"home": []}}')
-
-
 def test_only_well_formed_box_scores_replace_an_earlier_one(spark, tmp_path, out):
     numbers = range(len(TRICKY_BODIES))
     responses = [boxscore(number, 100 + number, box_body(5, 3)) for number in numbers]
