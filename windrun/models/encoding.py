@@ -88,6 +88,11 @@ class Encoding:
         named = f"zip_with({names}, {flags}, (name, flag) -> IF(flag = 1, name, NULL))"
         return F.expr(f"array_compact({named}) AS indicators")
 
+    def inputs(self) -> list[Column]:
+        """The numeric features as `scale` makes them, then the categories as text."""
+        values = self._numeric_values() | {name: f"string({name})" for name in self.levels}
+        return [F.expr(f"{value} AS {name}") for name, value in values.items()]
+
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """`scale`, and add the vector `features` in the order of `feature_names`."""
         vectors = PipelineModel(self.stages()).transform(rows)

@@ -1,7 +1,8 @@
 """Random forests that pick Over or Under."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windrun.functions.betting import STAKE
 from windrun.functions.names import quoted
+from windrun.models.binned_forest import BinnedForest, grow_forests
 from windrun.models.encoding import Encoding, fit_encodings
 from windrun.models.features import PICK_CATEGORIES, PICK_NUMERIC
 from windrun.models.layout import training_layout
@@ -24,6 +26,8 @@ from windrun.workspace import shared_root
 
 FOREST_SETTINGS = {"numTrees": 100, "seed": SEED, "featureSubsetStrategy": "sqrt", "cacheNodeIds": True}
 MODEL_INPUT = ("event_id", "label", *PICK_NUMERIC, *PICK_CATEGORIES)
+# MLlib grows the trees on up to this many rows. Beyond that `binned_forest` does, in much less time per row.
+MAX_MLLIB_ROWS = 100_000
 
 
 class TreeShape(NamedTuple):
@@ -45,11 +49,25 @@ class Forest:
     """A trained forest with the encoding that its features were made by."""
 
     encoding: Encoding
-    model: RandomForestClassificationModel
+    trees: RandomForestClassificationModel | BinnedForest
 
     @classmethod
     def fit(cls, rows: DataFrame, row_count: int, encoding: Encoding, shape: TreeShape) -> "Forest":
         """Train on all the rows."""
+        return cls.fit_shapes(rows, row_count, encoding, [shape])[shape]
+
+    @classmethod
+    def fit_shapes(
+        cls, rows: DataFrame, row_count: int, encoding: Encoding, shapes: Sequence[TreeShape]
+    ) -> dict[TreeShape, "Forest"]:
+        """Train a forest of each shape on all the rows."""
+        if row_count > MAX_MLLIB_ROWS:
+            grown = grow_forests(rows, row_count, encoding, shapes, FOREST_SETTINGS)
+            return {shape: cls(encoding, trees) for shape, trees in zip(shapes, grown)}
+        return map_concurrently(rows.sparkSession, partial(cls._fit_by_mllib, rows, row_count, encoding), shapes)
+
+    @classmethod
+    def _fit_by_mllib(cls, rows: DataFrame, row_count: int, encoding: Encoding, shape: TreeShape) -> "Forest":
         # MLlib checkpoints the node ids of deep trees there.
         shared_root(rows.sparkSession)
         vectors = encoding.vectorize(training_layout(rows.select(*MODEL_INPUT), "event_id", row_count))
@@ -57,6 +75,11 @@ class Forest:
         # The copy has no training summary, which holds the session and cannot be sent to tasks.
         return cls(encoding, trees.fit(_with_two_classes(vectors)).copy())
 
+    @property
+    def model(self) -> RandomForestClassificationModel:
+        """The trees as an MLlib model."""
+        return self.trees.model if isinstance(self.trees, BinnedForest) else self.trees
+
     @property
     def shape(self) -> TreeShape:
         """The settings that the trees were grown with."""
@@ -68,6 +91,8 @@ class Forest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows, unchanged, with `p_over`."""
+        if isinstance(self.trees, BinnedForest):
+            return rows.withColumn("p_over", self.trees.probability(self.encoding.inputs()))
         scored = self.pipeline().transform(rows)
         return scored.select(*map(quoted, rows.columns), vector_to_array("probability")[1].alias("p_over"))
 

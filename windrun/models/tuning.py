@@ -50,14 +50,18 @@ def tune_forests(games: DataFrame, shapes: Sequence[TreeShape]) -> tuple[list[Tr
     def rows_of(segment: str, *wanted: str) -> DataFrame:
         return parts.where((F.col("segment") == segment) & F.col("part").isin(*wanted))
 
-    def attempt(choice: tuple[str, TreeShape]) -> Trial:
-        segment, shape = choice
+    def attempt(segment: str) -> dict[TreeShape, Trial]:
         count = counts[segment]
-        forest = Forest.fit(rows_of(segment, "fit"), count.fit, fit_encodings[segment], shape)
-        scores = _brier_scores(forest, rows_of(segment, "fit", "validation"))
-        return Trial(segment, *shape, count.fit, count.validation, scores["fit"], scores["validation"])
+        candidates = Forest.fit_shapes(rows_of(segment, "fit"), count.fit, fit_encodings[segment], shapes)
 
-    trials = map_concurrently(spark, attempt, [(segment, shape) for segment in sorted(counts) for shape in shapes])
+        def judge(shape: TreeShape) -> Trial:
+            scores = _brier_scores(candidates[shape], rows_of(segment, "fit", "validation"))
+            return Trial(segment, *shape, count.fit, count.validation, scores["fit"], scores["validation"])
+
+        return map_concurrently(spark, judge, shapes)
+
+    # Segment by segment, so that only one segment's candidates are in memory.
+    trials = {(segment, shape): trial for segment in sorted(counts) for shape, trial in attempt(segment).items()}
 
     def refit(segment: str) -> Forest:
         simplest_first = sorted(shapes, key=lambda shape: (shape.max_depth, -shape.min_leaf))
